@@ -1,0 +1,37 @@
+"""The values that the named queries use for parameters that the caller leaves out."""
+
+from datetime import date, datetime, timezone
+
+from timepoint.functions.buckets import Bucket
+from timepoint.operators.lookups import ScoreFilter
+
+# The moment for which live views are drawn and scores are dated: Friday 3 April 2026, 15:30 UTC.
+NOW = 1775230200
+AS_OF = datetime.fromtimestamp(NOW, timezone.utc)
+
+# Incremental loads are cut where files landed before these moments.
+LOAD_CUTOFFS = (
+    datetime(2026, 3, 22, 2, tzinfo=timezone.utc),
+    datetime(2026, 3, 29, 2, tzinfo=timezone.utc),
+)
+
+# Models learn from the service dates before this one and are judged on the rest.
+FIRST_TEST_DATE = date(2026, 3, 30)
+
+# Journeys leave the central stop on this date at 16:00, and should arrive by 19:00.
+CENTRAL_STOP = "0001"
+JOURNEY_DATE = date(2026, 4, 1)
+JOURNEY_START_SECONDS = 16 * 3600
+JOURNEY_DEADLINE_SECONDS = 19 * 3600
+
+# Requests of the kinds that riders make.
+SCORE_FILTERS = (
+    ScoreFilter(route_id="1000_X1"),
+    ScoreFilter(day_type="saturday", confident_only=True),
+    ScoreFilter(route_id="", day_type="weekday", hour_bucket="am_peak"),
+    ScoreFilter(day_type="Weekday"),
+)
+ROUTE_SEARCHES = (" X ", "_1", "")
+STOP_SEARCHES = (" CROSS ", "Ó", "%", "")
+TABLE_BUCKET = Bucket("weekday", "pm_peak")
+TABLE_ROUTE_SEARCH = " X "
