@@ -1,9 +1,13 @@
 """Distances on the globe, and a grid for finding nearby points with an equi-join."""
 
+import math
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_METRES = 6_371_000.0
+AXES = ("x", "y", "z")
 
 
 def is_position(latitude: Column, longitude: Column) -> Column:
@@ -20,14 +24,31 @@ def distance_metres(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column)
     return F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine))) * (2 * EARTH_RADIUS_METRES)
 
 
-def space_point(latitude: Column, longitude: Column) -> dict[str, Column]:
-    """A position as ``x``, ``y`` and ``z`` metres from the centre of the Earth.
+def space_point(latitude: Column, longitude: Column) -> Column:
+    """A position as a struct of ``x``, ``y`` and ``z`` metres from the centre of the Earth.
 
     A grid of cubes over these axes has no seam at the date line and no crowding at the poles.
     """
-    ring = F.cos(F.radians(latitude)) * EARTH_RADIUS_METRES
-    return {
-        "x": ring * F.cos(F.radians(longitude)),
-        "y": ring * F.sin(F.radians(longitude)),
-        "z": F.sin(F.radians(latitude)) * EARTH_RADIUS_METRES,
-    }
+    north, east = F.radians(latitude), F.radians(longitude)
+    ring = F.cos(north) * EARTH_RADIUS_METRES
+    return F.struct(
+        (ring * F.cos(east)).alias("x"),
+        (ring * F.sin(east)).alias("y"),
+        (F.sin(north) * EARTH_RADIUS_METRES).alias("z"),
+    )
+
+
+def _cubes_per_axis(reach: float) -> int:
+    return 2 * math.ceil(EARTH_RADIUS_METRES / (2 * reach)) + 3
+
+
+def cube_of(point: Column, reach: float, shift: float = 0.0) -> Column:
+    """The number of the cube that holds a ``space_point``, in a grid for searches within ``reach``."""
+    x, y, z = (F.floor((point[axis] + shift) / (2 * reach)) for axis in AXES)
+    return (x * _cubes_per_axis(reach) + y) * _cubes_per_axis(reach) + z
+
+
+def cubes_around(point: Column, reach: float) -> Column:
+    """The numbers of the eight cubes that hold everything within ``reach`` metres of a point."""
+    lowest, row = cube_of(point, reach, shift=-reach), _cubes_per_axis(reach)
+    return F.array(*(lowest + ((x * row + y) * row + z) for x, y, z in product((0, 1), repeat=3)))

@@ -4,10 +4,12 @@ Both iterate until nothing changes. Every pass is written to the shared scratch
 plans short and lets a lost executor cost one pass at most.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,34 @@ from timepoint.sources.scratch import materialize
 MAX_BLOCK_LINKS = 500_000
 
 
+def _least_linked(edges: pd.DataFrame) -> pd.DataFrame:
+    """Edges that link the same nodes as the given ones, each straight to the least of its group."""
+    codes, nodes = pd.factorize(pd.concat([edges["node"], edges["neighbour"]]), sort=True)
+    ends, least = codes.reshape(2, -1), np.arange(len(nodes))
+    while (least[ends[0]] != least[ends[1]]).any():
+        np.minimum.at(least, least[ends].max(axis=0), least[ends].min(axis=0))
+        while (least != least[least]).any():
+            least = least[least]
+    return pd.DataFrame({"node": nodes, "neighbour": nodes[least]})[least != np.arange(len(nodes))]
+
+
+def _shortcut(edges: DataFrame, max_links: int) -> DataFrame:
+    """Resolve what each task can from its own edges, at most about ``max_links`` at a time."""
+
+    def in_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block = []
+        for batch in batches:
+            block.append(batch)
+            if sum(map(len, block)) >= max_links:
+                yield _least_linked(pd.concat(block))
+                block = []
+        if block:
+            yield _least_linked(pd.concat(block))
+
+    proper = edges.where(F.col("node") != F.col("neighbour"))
+    return proper.hint("rebalance", "node").mapInPandas(in_blocks, edges.schema.toNullable())
+
+
 def _point_at_least(neighbours: DataFrame) -> DataFrame:
     """Each ``(node, neighbour)`` with the ``least`` of that node and all its neighbours."""
     least = neighbours.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("least"))
@@ -28,7 +58,7 @@ def _contract(edges: DataFrame) -> DataFrame:
     larger = _point_at_least(both_ways).where(F.col("neighbour") > F.col("node"))
     hooked = larger.select("neighbour", "least").toDF("node", "neighbour")
     moved = _point_at_least(hooked).select(F.explode(F.array("node", "neighbour")), "least")
-    return moved.toDF("node", "neighbour").where(F.col("node") != F.col("neighbour")).distinct()
+    return moved.toDF("node", "neighbour").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -37,17 +67,18 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return degrees.where((F.col("is_leaf") == 1) & (F.col("degree") > 1)).isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_block_links: int = MAX_BLOCK_LINKS) -> DataFrame:
     """Label every ``node`` of a two-column edge table with the least node of its ``component``.
 
     Edges have no direction, and loops are ignored. This is the alternating star algorithm of
-    Kiveris et al. (2014), which needs a logarithmic number of passes even for long chains.
+    Kiveris et al. (2014), which needs a logarithmic number of passes even for long chains, with
+    each task resolving its own edges between the passes.
     """
     ends = edges.columns
     oriented = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
-    stars = materialize(oriented.where(F.col("node") != F.col("neighbour")).distinct())
+    stars = materialize(_shortcut(oriented, max_block_links))
     while not _is_star_forest(stars):
-        stars = materialize(_contract(stars))
+        stars = materialize(_shortcut(_contract(stars), max_block_links))
     members = F.explode(F.array("node", "neighbour")).alias("node")
     return stars.select(members, F.col("neighbour").alias("component")).distinct()
 
@@ -99,3 +130,7 @@ def shortest_paths(
         news = state.where(~F.col("old").eqNullSafe(F.struct(*weights))).drop("old")
         if news.isEmpty():
             return known
+
+
+# The helpers travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

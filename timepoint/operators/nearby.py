@@ -3,25 +3,68 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.functions import geo
 from timepoint.functions.buckets import BUCKET_COLUMNS
-from timepoint.functions.geo import distance_metres, is_position, space_point
 from timepoint.sources.scratch import materialize
 
 _SITE = [*BUCKET_COLUMNS, "stop_lat", "stop_lon", "score_1_to_5"]
+_CELL = [*BUCKET_COLUMNS, "cube"]
 
 
-def better_nearby_stops(stop_scores: DataFrame, walk_metres: float = 400.0) -> DataFrame:
-    """For each scored stop and bucket with better stops nearby: how many, and the best of them."""
-    latitude, longitude = F.col("stop_lat"), F.col("stop_lon")
-    usable = stop_scores.where(F.isnotnull("score_1_to_5") & is_position(latitude, longitude))
+def better_nearby_stops(
+    stop_scores: DataFrame, walk_metres: float = 400.0, sites_per_piece: int = 500
+) -> DataFrame:
+    """For each scored stop and bucket with better stops nearby: how many, and the best of them.
+
+    Stops with the same position and score, such as all those geocoded to one default point, are
+    folded into one *site*. A site is compared only with the grid cubes around it that hold a
+    better score, and a crowded cube is cut into pieces that go to different tasks.
+    """
+    latitude, longitude, score = F.col("stop_lat"), F.col("stop_lon"), F.col("score_1_to_5")
+    reach = max(walk_metres + 1, 10)
+    usable = stop_scores.where(score.isNotNull() & geo.is_position(latitude, longitude))
     stops = materialize(usable.select("stop_id", *_SITE))
-    sites = stops.groupBy(*_SITE).agg(F.count("*").alias("stops"), F.min("stop_id").alias("stop_id"))
-    point, side = space_point(latitude, longitude), 2 * walk_metres
-    offers = sites.select(*BUCKET_COLUMNS, *(F.floor(v / side).alias(a) for a, v in point.items()), F.struct("*").alias("other"))
-    askers = sites
-    for axis, value in point.items():
-        askers = askers.withColumn(axis, F.explode(F.sequence(F.floor((value - walk_metres) / side), F.floor((value + walk_metres) / side))))
-    distance = distance_metres(latitude, longitude, F.col("other.stop_lat"), F.col("other.stop_lon"))
-    pairs = askers.join(offers, [*BUCKET_COLUMNS, *point]).where((F.col("other.score_1_to_5") > F.col("score_1_to_5")) & (distance <= walk_metres))
-    best = pairs.groupBy(*_SITE).agg(F.sum("other.stops").alias("alternative_count"), F.min(F.struct((-F.col("other.score_1_to_5")).alias("s"), distance.alias("distance_metres"), F.col("other.stop_id").alias("better_stop_id"))).alias("best"))
-    return stops.join(best, _SITE).select("stop_id", *BUCKET_COLUMNS, "score_1_to_5", "alternative_count", "best.better_stop_id", (-F.col("best.s")).alias("better_score"), "best.distance_metres")
+    sites = materialize(
+        stops.groupBy(*_SITE)
+        .agg(F.count("*").alias("stop_count"), F.min("stop_id").alias("stop_id"))
+        .withColumn("point", geo.space_point(latitude, longitude))
+        .withColumn("cube", geo.cube_of(F.col("point"), reach))
+    )
+    cubes = sites.groupBy(*_CELL).agg(
+        F.ceil(F.count("*") / sites_per_piece).alias("pieces"), F.max(score).alias("top_score")
+    )
+    offers = sites.join(cubes, _CELL).select(
+        *_CELL,
+        (F.pmod(F.xxhash64("stop_id"), "pieces") + 1).alias("piece"),
+        F.struct("stop_id", "stop_count", latitude, longitude, score).alias("other"),
+    )
+    searches = (
+        sites.withColumn("cube", F.explode(geo.cubes_around(F.col("point"), reach)))
+        .join(cubes, _CELL)
+        .where(F.col("top_score") > score)
+        .select(*_SITE, "cube", F.explode(F.sequence(F.lit(1), "pieces")).alias("piece"))
+    )
+
+    other_score = F.col("other.score_1_to_5")
+    distance = geo.distance_metres(latitude, longitude, F.col("other.stop_lat"), F.col("other.stop_lon"))
+    preference = F.struct(
+        -other_score,
+        distance.alias("distance_metres"),
+        F.col("other.stop_id").alias("better_stop_id"),
+        other_score.alias("better_score"),
+    )
+    best = (
+        searches.join(offers.hint("merge"), [*_CELL, "piece"])
+        .where((other_score > score) & (distance <= walk_metres))
+        .groupBy(*_SITE)
+        .agg(F.sum("other.stop_count").alias("alternative_count"), F.min(preference).alias("best"))
+    )
+    return stops.join(best, _SITE).select(
+        "stop_id",
+        *BUCKET_COLUMNS,
+        "score_1_to_5",
+        "alternative_count",
+        "best.better_stop_id",
+        "best.better_score",
+        "best.distance_metres",
+    )

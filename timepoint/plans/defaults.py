@@ -3,6 +3,7 @@
 from datetime import date, datetime, timezone
 
 from timepoint.functions.buckets import Bucket
+from timepoint.operators.journeys import Departure
 from timepoint.operators.lookups import ScoreFilter
 
 # The moment for which live views are drawn and scores are dated: Friday 3 April 2026, 15:30 UTC.
@@ -18,11 +19,10 @@ LOAD_CUTOFFS = (
 # Models learn from the service dates before this one and are judged on the rest.
 FIRST_TEST_DATE = date(2026, 3, 30)
 
-# Journeys leave the central stop on this date at 16:00, and should arrive by 19:00.
+# Journeys leave the central stop on this date at 16:00, and should arrive by 18:00.
 CENTRAL_STOP = "0001"
-JOURNEY_DATE = date(2026, 4, 1)
-JOURNEY_START_SECONDS = 16 * 3600
-JOURNEY_DEADLINE_SECONDS = 19 * 3600
+DEPARTURE = Departure(CENTRAL_STOP, date(2026, 4, 1), seconds=16 * 3600)
+DEADLINE_SECONDS = 18 * 3600
 
 # Requests of the kinds that riders make.
 SCORE_FILTERS = (

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timepoint.operators import nearby, network
+from timepoint.operators import disruptions, journeys, nearby, network
+from timepoint.operators.vehicles import vehicle_stalls, vehicle_steps
 from timepoint.operators.visits import segment_delays
 from timepoint.plans import defaults
 from timepoint.plans.network_data import NetworkData
@@ -21,3 +22,33 @@ def delay_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
 def travel_times_from_hub(spark: SparkSession, data_dir: str, *, origin: str = defaults.CENTRAL_STOP) -> DataFrame:
     """Typical and cautious riding time from ``origin`` to every stop, by observed travel times."""
     return network.travel_times(segment_delays(NetworkData(spark, data_dir).visits()), origin)
+
+
+def earliest_arrivals(
+    spark: SparkSession, data_dir: str, *, start: journeys.Departure = defaults.DEPARTURE
+) -> DataFrame:
+    """The earliest timetabled arrival at every stop, with any number of changes."""
+    data = NetworkData(spark, data_dir)
+    calls = journeys.usable_calls(data.calls(), data.current("trips"), data.services(), start)
+    return journeys.earliest_arrivals(calls, start)
+
+
+def reliable_journey_planning(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: journeys.Departure = defaults.DEPARTURE,
+    deadline_seconds: int = defaults.DEADLINE_SECONDS,
+) -> DataFrame:
+    """For every stop, the journey likeliest to arrive by the deadline, given how trips really ran."""
+    data = NetworkData(spark, data_dir)
+    calls = journeys.usable_calls(data.calls(), data.current("trips"), data.services(), start)
+    risky = journeys.with_risks(calls, data.visits(), data.run_states())
+    return journeys.reliable_journeys(risky, start, deadline_seconds)
+
+
+def disruption_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents of unusual delays, stalls and cancellations, with the routes that they affect."""
+    data = NetworkData(spark, data_dir)
+    stalls = vehicle_stalls(vehicle_steps(data.fixes()))
+    return disruptions.incidents(disruptions.sightings(data.visits(), stalls, data.run_states(), data.current("stops")))
