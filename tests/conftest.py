@@ -1,6 +1,8 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from tests.compare import open_tables
 from tests.messy import write_messy_tables
 from timepoint.session import session_builder
+from timepoint.sources import files
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +71,23 @@ def messy_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def messy_sql(messy_dir):
     return open_tables(messy_dir)
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """A block that must die, as a lost process would, right after so many table commits."""
+
+    @contextmanager
+    def dying(after_commits: int):
+        create_text, commits = files.create_text, count(1)
+
+        def commit_then_die(*arguments) -> None:
+            create_text(*arguments)
+            if next(commits) == after_commits:
+                raise OSError("simulated crash")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+            patch.setattr(files, "create_text", commit_then_die)
+            yield
+
+    return dying

@@ -48,6 +48,11 @@ def floor_to(seconds: Column, step: int) -> Column:
     return seconds - F.pmod(seconds, F.lit(step))
 
 
+def slots_between(first: Column, last: Column, step: int) -> Column:
+    """The starts of the slots of ``step`` seconds that a period touches, which makes it joinable."""
+    return F.when(first <= last, F.sequence(floor_to(first, step), last, F.lit(step)))
+
+
 def wall_clock(instant: Column, zone: str) -> Column:
     """The seconds that a clock in ``zone`` has counted since 1970, at this instant."""
     if zone == UTC:

@@ -13,7 +13,7 @@ from timepoint.operators import entities
 from timepoint.session import side_by_side
 from timepoint.sources.deliveries import SOUND, check_deliveries, choose_deliveries
 from timepoint.sources.messages import decode_messages
-from timepoint.sources.partitioned import PartitionedTable, upsert_by
+from timepoint.sources.partitioned import PartitionedTable
 from timepoint.sources.scratch import materialize
 from timepoint.sources.snapshots import write_snapshots
 
@@ -23,8 +23,7 @@ _POLL = ["source_id", "run_timestamp"]
 def _quarantine(folder: DataFolder, name: str, rows: DataFrame, key: str) -> None:
     """Add rows to a quarantine table. Earlier ones stay, and a rerun adds nothing twice."""
     dated = rows.withColumn("poll_date", date_of(F.col("run_timestamp")))
-    table = PartitionedTable(folder.spark, folder.quarantine(name), dated.schema, "poll_date")
-    table.merge(dated, upsert_by(key))
+    PartitionedTable.shaped_like(dated, folder.quarantine(name), "poll_date").upsert(dated, [key])
 
 
 def _land_feed(folder: DataFolder, messages: DataFrame, feed: str) -> DataFrame:

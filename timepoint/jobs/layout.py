@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint import schemas
-from timepoint.functions.times import date_of, valid_date
+from timepoint.functions.times import date_of
 from timepoint.operators.entities import feed_entities
 from timepoint.operators.events import EVENT_SCHEMA
 from timepoint.sources.partitioned import PartitionedTable
@@ -56,7 +56,7 @@ class DataFolder:
 
     def event_table(self) -> PartitionedTable:
         """The stop events with the file that each came from, by service date."""
-        schema = schemas.extended(EVENT_SCHEMA, source_file=schemas.TEXT, invalid_date=schemas.TEXT)
+        schema = schemas.extended(EVENT_SCHEMA, source_file=schemas.TEXT, undated_text=schemas.TEXT)
         return PartitionedTable(self.spark, self.table("stop_events"), schema, "service_date")
 
 
@@ -71,17 +71,20 @@ def stored_events(events: DataFrame) -> DataFrame:
     """Events as rows of the event table.
 
     A folder name cannot tell null from empty text, and junk dates must not each open a partition.
-    So all invalid dates share one partition and keep their text in a column.
+    So whatever does not look like a date shares one partition and keeps its text in a column.
     """
     text = F.col("service_date")
-    is_invalid = valid_date(text).isNull()
+    is_datelike = (F.length(text) == 8) & text.try_cast("int").between(19700101, 20991231)
     return events.withColumns(
-        {"service_date": F.when(is_invalid, UNDATED).otherwise(text), "invalid_date": F.when(is_invalid, text)}
+        {
+            "service_date": F.when(is_datelike, text).otherwise(UNDATED),
+            "undated_text": F.when(is_datelike, None).otherwise(text),
+        }
     )
 
 
 def restored_events(rows: DataFrame) -> DataFrame:
     """Rows of the event table with ``service_date`` as the feed gave it."""
     partition = F.col("service_date")
-    text = F.when(partition == UNDATED, F.col("invalid_date")).otherwise(partition)
-    return rows.withColumn("service_date", text).drop("invalid_date")
+    text = F.when(partition == UNDATED, F.col("undated_text")).otherwise(partition)
+    return rows.withColumn("service_date", text).drop("undated_text")

@@ -22,7 +22,7 @@ from timepoint.session import side_by_side
 from timepoint.sources import schedule
 from timepoint.sources.exports import export_scores_csv
 from timepoint.sources.partitioned import PartitionedTable
-from timepoint.sources.snapshots import read_snapshots
+from timepoint.sources.snapshots import read_snapshots, snapshot_archive
 from timepoint.sources.tables import Timetable, read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -74,7 +74,8 @@ def run_nightly(
     def run_stage(stage: str) -> DataFrame:
         if stage in FEEDS:
             table = folder.entity_table(stage)
-            table.overwrite(stored_entities(read_snapshots(spark, folder.raw, stage)))
+            by_date = snapshot_archive(spark, folder.raw, stage).exists()
+            table.overwrite(stored_entities(read_snapshots(spark, folder.raw, stage)), clustered=by_date)
             return table.read()
         if stage == "stop_events":
             timetable = schedule.read_timetable(spark, folder.static, version)

@@ -14,7 +14,7 @@ from timepoint.jobs.layout import DataFolder, restored_events, stored_entities,
 from timepoint.operators.entities import feed_entities
 from timepoint.operators.events import stop_events
 from timepoint.sources.deliveries import SOUND, latest_deliveries, parse_deliveries
-from timepoint.sources.partitioned import PartitionedTable, upsert_by
+from timepoint.sources.partitioned import PartitionedTable
 from timepoint.sources.scratch import materialize
 from timepoint.sources.tables import Timetable
 
@@ -49,8 +49,8 @@ def _replace_files(
     added = materialize(rows_of(due).select(table.schema.names))
     touched = table.partitions_of(added.unionByName(table.read().join(due_files, "source_file", "left_semi")))
     stored = table.read(touched)
-    table.replace(stored.join(due_files, "source_file", "left_anti").unionByName(added), touched)
-    ledger.merge(due, upsert_by("source_file"))
+    table.replace(added, touched, staying=stored.join(due_files, "source_file", "left_anti"))
+    ledger.upsert(due, ["source_file"])
     return Repair(stored.join(due_files, "source_file", "left_semi"), added)
 
 

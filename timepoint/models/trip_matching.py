@@ -3,6 +3,9 @@
 A position fits a trip if it lies close to the line between two of its calls, at a time that implies
 a believable delay. One position fits many trips, so its neighbours on the vehicle's track vote as
 well: the right trip fits all three with nearly the same delay, and a neighbour may even name it.
+
+Place is settled before time. Positions are first snapped to *segments*, the distinct pairs of
+successive stops, and only then joined to the *legs* that trips make along those segments.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +13,8 @@ from pyspark.sql import functions as F
 
 from timepoint.config import LOCAL_ZONE
 from timepoint.functions import geo, times
-from timepoint.operators.ordering import least_row
 from timepoint.operators.scoring import stop_details
+from timepoint.operators.spreading import join_in_pieces, spread
 from timepoint.operators.vehicles import FIX_KEY, MAX_STEP_SECONDS, VEHICLE_KEY
 from timepoint.sources.scratch import materialize
 
@@ -20,12 +23,8 @@ MAX_OFFSET_METRES = 150
 MAX_EARLY_SECONDS = 600
 MAX_LATE_SECONDS = 2700
 
-# Legs are cut into pieces of at most this size, so that each lies in one place and time slot.
-# A leg of more pieces than the limit comes from a misplaced stop or a mistyped time.
-PIECE_METRES = 1000
-PIECE_SECONDS = 300
-MAX_PIECES = 200
-SLOT_SECONDS = 1800
+# A leg that is faster, even with a minute added for rounded times, has a misplaced stop.
+MAX_LEG_METRES_PER_SECOND = 60
 
 # Evidence, in natural-log odds: for a position that fits, and for a neighbour that names the trip.
 FIT_EVIDENCE = 4.0
@@ -36,8 +35,14 @@ EARLY_SECONDS = 120
 LATE_SECONDS = 500
 DRIFT_SECONDS = 120
 
-_REACH = PIECE_METRES / 2 + MAX_OFFSET_METRES
-_UNCLAIMED = "unclaimed"
+# Segments are indexed in stretches of this length, and legs in slots of this time.
+_STRETCH_METRES = 600
+_SLOT_SECONDS = 1800
+_REACH = _STRETCH_METRES / 2 + MAX_OFFSET_METRES
+
+_SEGMENT = ["from_stop_id", "stop_id"]
+_RUN = ["trip_id", "service_date"]
+_ANY_FLEET = "any"
 
 
 def _between(start: Column, end: Column, share: Column) -> Column:
@@ -49,127 +54,138 @@ def _dot(origin: Column, a: Column, b: Column) -> Column:
     return sum((a[axis] - origin[axis]) * (b[axis] - origin[axis]) for axis in geo.AXES)
 
 
-def _pieces(calls: DataFrame, stops: DataFrame) -> DataFrame:
-    """The legs between successive calls, repeated for the ``cube`` and ``slot`` of each piece."""
+def _legs(calls: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each trip's moves between successive calls that have a position and a time."""
     latitude, longitude = F.col("stop_lat"), F.col("stop_lon")
-    points = stop_details(stops).where(geo.is_position(latitude, longitude)).select(
-        "stop_id", geo.space_point(latitude, longitude).alias("end")
-    )
+    placed = stop_details(stops).where(geo.is_position(latitude, longitude))
+    points = placed.select("stop_id", geo.space_point(latitude, longitude).alias("end"))
     along_trip = Window.partitionBy("trip_id").orderBy("stop_sequence")
-    timed = calls.withColumn("arrives", F.coalesce("arrival_seconds", "departure_seconds"))
-    legs = timed.where(F.col("arrives").between(0, 2 * times.DAY)).join(points, "stop_id").select(
-        "trip_id",
-        F.lag("end").over(along_trip).alias("start"),
-        "end",
-        F.lag(F.coalesce("departure_seconds", "arrives")).over(along_trip).alias("leaves"),
-        "arrives",
-    )
-    start, end, duration = F.col("start"), F.col("end"), F.col("arrives") - F.col("leaves")
-    needed = F.floor(F.greatest(F.sqrt(_dot(start, end, end)) / PIECE_METRES, duration / PIECE_SECONDS)) + 1
-    sized = legs.where(F.col("leaves").between(0, F.col("arrives"))).withColumn("pieces", needed)
-    numbers = F.when(F.col("pieces") <= MAX_PIECES, F.sequence(F.lit(1), "pieces"))
-    middle = (F.col("piece") - 0.5) / F.col("pieces")
-    return sized.withColumn("piece", F.explode(numbers)).select(
-        *legs.columns,
-        geo.cube_of(_between(start, end, middle), _REACH).alias("cube"),
-        F.floor((F.col("leaves") + duration * middle) / SLOT_SECONDS).alias("slot"),
+    leaves, arrives, end = F.col("leaves"), F.col("arrives"), F.col("end")
+    return (
+        calls.withColumn("arrives", F.coalesce("arrival_seconds", "departure_seconds"))
+        .where(arrives.between(0, 2 * times.DAY))
+        .join(points, "stop_id")
+        .select(
+            "trip_id",
+            F.lag("stop_id").over(along_trip).alias("from_stop_id"),
+            F.lag(end).over(along_trip).alias("start"),
+            F.lag(F.coalesce("departure_seconds", arrives)).over(along_trip).alias("leaves"),
+            "stop_id",
+            end,
+            arrives,
+        )
+        .where(leaves.between(0, arrives))
+        .withColumn("length", F.sqrt(_dot(F.col("start"), end, end)))
+        .where(F.col("length") <= (arrives - leaves + 60) * MAX_LEG_METRES_PER_SECOND)
     )
 
 
-def _fleets(steps: DataFrame, calls: DataFrame, trips: DataFrame) -> DataFrame:
-    """For each trip, the sources that have named a trip of the same route and end stops.
+def _segment_index(legs: DataFrame, steps: DataFrame) -> DataFrame:
+    """The segments by grid ``cube`` and by ``fleet``, a source that has named a trip along them.
 
-    Only their vehicles are candidates for it, which keeps a shared interchange from matching every
-    region's vehicles with every region's trips. Lines that no source has named are open to all.
+    Fleets keep a shared interchange from matching every region's vehicles with every region's
+    trips. A segment that no source has named is open to all.
     """
-    ends = calls.groupBy("trip_id").agg(
-        F.min_by("stop_id", "stop_sequence").alias("first"), F.max_by("stop_id", "stop_sequence").alias("last")
-    )
-    line = F.xxhash64("route_id", F.least("first", "last"), F.greatest("first", "last")).alias("line")
-    lines = ends.join(least_row(trips, ["trip_id"], ["route_id"]), "trip_id").select("trip_id", line)
     named = steps.select("trip_id", F.col("source_id").cast("string").alias("fleet")).distinct()
-    claims = named.join(lines, "trip_id").select("line", "fleet").distinct()
-    return lines.join(claims, "line", "left").fillna({"fleet": _UNCLAIMED}).drop("line")
+    fleets = named.join(legs, "trip_id").select(*_SEGMENT, "fleet").distinct()
+    segments = legs.select(*_SEGMENT, "start", "end", "length").distinct().join(fleets, _SEGMENT, "left")
+    middle = _between(F.col("start"), F.col("end"), (F.col("stretch") - 0.5) / F.col("stretches"))
+    return (
+        spread(segments.fillna({"fleet": _ANY_FLEET}), *_SEGMENT, "fleet")
+        .withColumn("stretches", F.floor(F.col("length") / _STRETCH_METRES) + 1)
+        .withColumn("stretch", F.explode(F.sequence(F.lit(1), "stretches")))
+        .withColumn("cube", geo.cube_of(middle, _REACH))
+    )
 
 
-def _votes(steps: DataFrame, zone: str) -> DataFrame:
-    """For each unnamed fix, itself and its neighbours as ``voter``, with the keys to look each up by."""
+def _voters(steps: DataFrame) -> DataFrame:
+    """For each fix that names no trip, itself and its two neighbours as ``voter``."""
     this = F.struct("fix_time", "latitude", "longitude", "trip_id")
     before = F.when(F.col("step_seconds") <= MAX_STEP_SECONDS, F.col("previous"))
-    pairs = [F.struct(a.alias("subject"), b.alias("voter")) for a, b in ((this, this), (this, before), (before, this))]
-    voters = (
+    pairs = [
+        F.struct(subject.alias("subject"), voter.alias("voter"))
+        for subject, voter in ((this, this), (this, before), (before, this))
+    ]
+    return (
         steps.select(*VEHICLE_KEY, F.inline(F.array(*pairs)))
         .where(F.isnotnull("subject") & F.isnotnull("voter") & F.isnull("subject.trip_id"))
         .select(*VEHICLE_KEY, "subject.fix_time", "voter")
-        .withColumn("point", geo.space_point(F.col("voter.latitude"), F.col("voter.longitude")))
     )
-    today, clock = times.date_of(F.col("fix_time"), zone), F.col("clock")
-    slots = F.sequence(
-        F.floor((clock - MAX_LATE_SECONDS - PIECE_SECONDS / 2) / SLOT_SECONDS),
-        F.floor((clock + MAX_EARLY_SECONDS + PIECE_SECONDS / 2) / SLOT_SECONDS),
+
+
+def _snap(voters: DataFrame, index: DataFrame) -> DataFrame:
+    """The segments that each voter is on, how far ``along`` it is, and its ``offset`` from the line."""
+    start, end, point, along = map(F.col, ("start", "end", "point", "along"))
+    searches = (
+        voters.withColumn("point", geo.space_point(F.col("voter.latitude"), F.col("voter.longitude")))
+        .withColumn("cube", F.explode(geo.cubes_around(point, _REACH)))
+        .withColumn("fleet", F.explode(F.array(F.col("source_id").cast("string"), F.lit(_ANY_FLEET))))
     )
+    projected = F.try_divide(_dot(start, point, end), F.pow("length", 2))
     return (
-        voters.withColumn("service_date", F.explode(F.array(today, F.date_sub(today, 1))))
-        .withColumn("clock", F.col("voter.fix_time") - times.day_origin(F.col("service_date"), zone))
-        .withColumn("slot", F.explode(slots))
-        .withColumn("fleet", F.explode(F.array(F.col("source_id").cast("string"), F.lit(_UNCLAIMED))))
+        join_in_pieces(searches, index, ["fleet", "cube"])
+        .withColumn("along", F.least(F.greatest(projected, F.lit(0)), F.lit(1)))
+        .where(F.col("stretch") == F.greatest(F.ceil(along * F.col("stretches")), F.lit(1)))
+        .withColumn("nearest", _between(start, end, along))
+        .select(*voters.columns, *_SEGMENT, along, F.sqrt(_dot(F.col("nearest"), point, point)).alias("offset"))
     )
 
 
-def _fits(votes: DataFrame, pieces: DataFrame) -> DataFrame:
+def _fits(snapped: DataFrame, legs: DataFrame, zone: str) -> DataFrame:
     """How well each voter fits each run that passes it, at the best of the run's legs."""
-    start, end, point, delay = map(F.col, ("start", "end", "point", "delay"))
-    projected = F.coalesce(F.try_divide(_dot(start, point, end), _dot(start, end, end)), F.lit(0))
-    along = F.col("along")
-    in_service = votes.join(pieces.select("fleet", "slot").distinct(), ["fleet", "slot"], "left_semi")
-    near = (
-        in_service.withColumn("cube", F.explode(geo.cubes_around(point, _REACH)))
-        .join(pieces.hint("merge"), ["fleet", "slot", "cube"])
-        .withColumn("along", F.least(F.greatest(projected, F.lit(0)), F.lit(1)))
-        .withColumn("nearest", _between(start, end, along))
-        .withColumn("offset", F.sqrt(_dot(F.col("nearest"), point, point)))
-        .withColumn("delay", F.col("clock") - F.col("leaves") - (F.col("arrives") - F.col("leaves")) * along)
+    leaves, arrives, clock, delay = map(F.col, ("leaves", "arrives", "clock", "delay"))
+    today = times.date_of(F.col("fix_time"), zone)
+    searches = (
+        snapped.where(F.col("offset") <= MAX_OFFSET_METRES)
+        .withColumn("service_date", F.explode(F.array(today, F.date_sub(today, 1))))
+        .withColumn("clock", F.col("voter.fix_time") - times.day_origin(F.col("service_date"), zone))
+        .withColumn("slot", times.floor_to(clock, _SLOT_SECONDS))
     )
-    is_close = (F.col("offset") <= MAX_OFFSET_METRES) & delay.between(-MAX_EARLY_SECONDS, MAX_LATE_SECONDS)
+    slots = times.slots_between(leaves - MAX_EARLY_SECONDS, arrives + MAX_LATE_SECONDS, _SLOT_SECONDS)
+    offers = legs.select(*_SEGMENT, "trip_id", leaves, arrives, F.explode(slots).alias("slot"))
     evidence = (
         FIT_EVIDENCE
         - F.col("offset") / OFFSET_METRES
         - F.greatest(delay / LATE_SECONDS, -delay / EARLY_SECONDS)
         + F.when(F.col("voter.trip_id") == F.col("trip_id"), NAME_EVIDENCE).otherwise(0)
     )
-    fit = F.max(F.when(is_close, F.struct(evidence.alias("evidence"), "delay", "offset"))).alias("fit")
-    voted_at = F.col("voter.fix_time").alias("voted_at")
-    return near.groupBy(*FIX_KEY, "trip_id", "service_date", voted_at).agg(fit).where(F.isnotnull("fit"))
+    return (
+        join_in_pieces(searches, offers, [*_SEGMENT, "slot"])
+        .withColumn("delay", clock - leaves - (arrives - leaves) * F.col("along"))
+        .where(delay.between(-MAX_EARLY_SECONDS, MAX_LATE_SECONDS))
+        .groupBy(*FIX_KEY, *_RUN, F.col("voter.fix_time").alias("voted_at"))
+        .agg(F.max(F.struct(evidence.alias("evidence"), "delay", "offset")).alias("fit"))
+    )
 
 
 def match_vehicles_to_trips(
     steps: DataFrame,
     calls: DataFrame,
     trips: DataFrame,
-    stops: DataFrame,
     services: DataFrame,
+    stops: DataFrame,
     zone: str = LOCAL_ZONE,
 ) -> DataFrame:
     """Every fix of the ``vehicle_steps`` that names no trip, with the likeliest run or else nulls.
 
     ``confidence`` is that run's share of the odds of all ``candidate_count`` runs that fit.
     """
-    steps, calls = materialize(steps), materialize(calls)
-    pieces = materialize(_pieces(calls, stops).join(_fleets(steps, calls, trips), "trip_id"))
+    steps, legs = materialize(steps), materialize(_legs(calls, stops))
+    snapped = materialize(_snap(_voters(steps), materialize(_segment_index(legs, steps))))
     own_fit = F.max(F.when(F.col("voted_at") == F.col("fix_time"), F.col("fit")))
     drift = F.max("fit.delay") - F.min("fit.delay")
-    candidates = _fits(_votes(steps, zone), pieces).groupBy(*FIX_KEY, "trip_id", "service_date").agg(
-        own_fit.alias("own"), F.round(F.sum("fit.evidence") - drift / DRIFT_SECONDS, 6).alias("evidence")
-    )
-    running = (
-        candidates.where(F.isnotnull("own"))
+    candidates = (
+        _fits(snapped, legs, zone)
+        .groupBy(*FIX_KEY, *_RUN)
+        .agg(own_fit.alias("own"), F.round(F.sum("fit.evidence") - drift / DRIFT_SECONDS, 6).alias("evidence"))
+        .where(F.isnotnull("own"))
         .join(trips.select("trip_id", "service_id").distinct(), "trip_id")
         .join(services, ["service_id", "service_date"], "left_semi")
-        .select(*FIX_KEY, "evidence", "trip_id", "service_date", "own.delay", "own.offset")
+        .select(*FIX_KEY, *_RUN, "evidence", "own.delay", "own.offset")
         .distinct()
     )
-    chosen = running.groupBy(*FIX_KEY).agg(
-        F.max(F.struct("evidence", "trip_id", "service_date", "delay", "offset")).alias("best"),
+    chosen = candidates.groupBy(*FIX_KEY).agg(
+        F.max(F.struct("evidence", *_RUN, "delay", "offset")).alias("best"),
         F.sum(F.exp("evidence")).alias("all_odds"),
         F.count("*").alias("candidate_count"),
     )
@@ -181,5 +197,5 @@ def match_vehicles_to_trips(
         F.round("best.delay").cast("int").alias("delay_seconds"),
         F.round("best.offset", 1).alias("offset_metres"),
         F.round(F.exp("best.evidence") / F.col("all_odds"), 4).alias("confidence"),
-        F.coalesce("candidate_count", F.lit(0)).alias("candidate_count"),
+        F.zeroifnull("candidate_count").alias("candidate_count"),
     )

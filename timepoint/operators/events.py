@@ -14,7 +14,7 @@ from timepoint import schemas
 from timepoint.config import EARLIEST_DELAY, LATEST_DELAY, UTC
 from timepoint.functions import times
 from timepoint.functions.buckets import hour_bucket, service_day_type
-from timepoint.operators.entities import stop_observations, stop_updates, trip_reports
+from timepoint.operators.entities import feed_entities, stop_observations, stop_updates, trip_reports
 from timepoint.sources.tables import Timetable
 
 EVENT_SCHEMA = schemas.struct(
@@ -81,18 +81,16 @@ def with_timetable(updates: DataFrame, stop_times: DataFrame, scope: Sequence[st
     return updates.join(stop_times.select(*keys, seconds), keys, "left")
 
 
-def with_calendar(trips: DataFrame, calendar: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each trip with the weekend flags of its service.
+def with_service(updates: DataFrame, trips: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add the trip's ``service_id``. The route stays the feed's."""
+    keys = [*scope, "trip_id"]
+    return updates.join(trips.select(*keys, "service_id"), keys, "left")
 
-    A few services cover nearly all events, so the calendar is joined to the trips instead.
-    """
-    keys = [*scope, "service_id"]
-    return trips.select(*keys, "trip_id").join(calendar.select(*keys, "saturday", "sunday"), keys, "left")
 
-
-def with_service(updates: DataFrame, services: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add the trip's service from ``with_calendar``. The route stays the feed's."""
-    return updates.join(services, [*scope, "trip_id"], "left")
+def with_calendar(updates: DataFrame, calendar: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add the service's ``saturday`` and ``sunday`` flags."""
+    keys = [*scope, "service_id"]
+    return updates.join(calendar.select(*keys, "saturday", "sunday"), keys, "left")
 
 
 def classify_updates(
@@ -103,8 +101,11 @@ def classify_updates(
     A miss in the timetable gives nulls, and a repeated timetable key repeats the row. ``scope``
     names further columns that a lookup must match.
     """
-    services = with_calendar(timetable.trips, timetable.calendar, scope)
-    joined = with_service(with_timetable(updates, timetable.stop_times, scope), services, scope)
+    joined = (
+        updates.transform(with_timetable, timetable.stop_times, scope)
+        .transform(with_service, timetable.trips, scope)
+        .transform(with_calendar, timetable.calendar, scope)
+    )
     scheduled = times.scheduled_arrival(F.col("service_date"), F.col("arrival_seconds"), zone)
     observed = times.observed_arrival(F.col("reported_time"), scheduled, F.col("delay_seconds"))
     return joined.withColumns(
@@ -131,16 +132,23 @@ def stop_events(
     return _as_events(classify_updates(usable_updates(entities), timetable, zone), keep)
 
 
+def _version_at(polled: Column, versions: list[int | None]) -> Column:
+    """A binary search of the sorted versions, as an expression."""
+    middle = len(versions) // 2
+    if middle == 0:
+        return F.lit(versions[0])
+    earlier, later = _version_at(polled, versions[:middle]), _version_at(polled, versions[middle:])
+    return F.when(polled < versions[middle], earlier).otherwise(later)
+
+
 def events_by_timetable_in_force(
-    entities: DataFrame, all_versions: Timetable, versions: Sequence[int], zone: str = UTC
+    snapshots: DataFrame, all_versions: Timetable, versions: Sequence[int], zone: str = UTC
 ) -> DataFrame:
     """Events looked up in the version that was newest at their poll, not in today's.
 
     Polls from before the first version use the first.
     """
-    known = F.lit(list(versions)).cast("array<bigint>")
-    published = F.filter(known, lambda version: version <= F.col("run_timestamp"))
-    in_force = F.coalesce(F.array_max(published), F.array_min(known))
-    updates = usable_updates(entities.withColumn("schedule_version", in_force))
+    in_force = _version_at(F.col("run_timestamp"), sorted(versions) or [None]).cast("bigint")
+    updates = usable_updates(feed_entities(snapshots.withColumn("schedule_version", in_force)))
     scope = ["schedule_version"]
     return _as_events(classify_updates(updates, all_versions, zone, scope), scope)

@@ -4,6 +4,7 @@ Both iterate until nothing changes. Every pass is written to the shared scratch
 plans short and lets a lost executor cost one pass at most.
 """
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -13,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.operators.spreading import task_count
 from timepoint.sources.scratch import materialize
 
 MAX_BLOCK_LINKS = 500_000
@@ -83,11 +85,28 @@ def connected_components(edges: DataFrame, max_block_links: int = MAX_BLOCK_LINK
     return stars.select(members, F.col("neighbour").alias("component")).distinct()
 
 
-def _bounded_blocks(links: DataFrame, max_links: int) -> DataFrame:
-    """Add ``piece``, which cuts every region into blocks of about ``max_links`` links at most."""
+def _with_blocks(links: DataFrame, max_links: int) -> DataFrame:
+    """Add ``block``: large regions are cut and small ones packed, to about ``max_links`` links each."""
+    block_count = max(math.ceil(links.count() / max_links), task_count(links.sparkSession))
     pieces = links.groupBy("region").agg(F.ceil(F.count("*") / max_links).alias("pieces"))
     piece = F.pmod(F.xxhash64("tail", "head"), "pieces")
-    return links.join(pieces, "region").withColumn("piece", piece).drop("pieces")
+    block = F.pmod(F.xxhash64("region", piece), F.lit(block_count))
+    return links.join(pieces, "region").withColumn("block", block).drop("region", "pieces")
+
+
+def _settle(links: pd.DataFrame, seeds: pd.DataFrame, weights: list[str]) -> pd.DataFrame:
+    """The least weights at which the ``seeds`` reach the nodes of one block, by Bellman-Ford."""
+    codes, nodes = pd.factorize(pd.concat([links["tail"], links["head"], seeds["node"]]))
+    tails, heads, seeded = np.split(codes, [len(links), 2 * len(links)])
+    lengths, unreached = links[weights].to_numpy(np.int64), np.iinfo(np.int64).max
+    best = np.full((len(nodes), len(weights)), unreached)
+    best[seeded] = seeds[weights].to_numpy(np.int64)
+    has_news = best[:, 0] < unreached
+    while (active := has_news[tails]).any():
+        before = best.copy()
+        np.minimum.at(best, heads[active], before[tails[active]] + lengths[active])
+        has_news = (best < before).any(axis=1)
+    return pd.DataFrame(best, columns=weights).assign(node=nodes)[best[:, 0] < unreached]
 
 
 def shortest_paths(
@@ -100,36 +119,21 @@ def shortest_paths(
     so the number of passes is the number of blocks that a path crosses, not its number of links.
     Any choice of regions gives the same result.
     """
-    weights, block = list(weights), ["region", "piece"]
-    blocks = materialize(_bounded_blocks(materialize(links), max_block_links))
-    entrances = blocks.select("tail", *block).distinct().toDF("node", *block)
-
-    def settle(inside: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([inside["tail"], inside["head"], seeds["node"]]))
-        tails, heads, seeded = np.split(codes, [len(inside), 2 * len(inside)])
-        lengths, unreached = inside[weights].to_numpy(np.int64), np.iinfo(np.int64).max
-        best = np.full((len(nodes), len(weights)), unreached)
-        best[seeded] = seeds[weights].to_numpy(np.int64)
-        has_news = best[:, 0] < unreached
-        while (active := has_news[tails]).any():
-            before = best.copy()
-            np.minimum.at(best, heads[active], before[tails[active]] + lengths[active])
-            has_news = (best < before).any(axis=1)
-        return pd.DataFrame(best, columns=weights).assign(node=nodes)[best[:, 0] < unreached]
-
+    weights = list(weights)
+    blocks = materialize(_with_blocks(materialize(links), max_block_links))
+    entrances = blocks.select("tail", "block").distinct().toDF("node", "block")
     zeros = [F.lit(0).cast("bigint").alias(name) for name in weights]
+    least = [F.min(name).alias(name) for name in weights]
+
     known = news = links.sparkSession.range(1, numPartitions=1).select(F.lit(origin).alias("node"), *zeros)
-    while True:
+    while not news.isEmpty():
         seeds = news.join(entrances, "node")
-        busy = blocks.join(seeds.select(*block), block, "left_semi")
-        offers = busy.groupBy(*block).cogroup(seeds.groupBy(*block)).applyInPandas(settle, known.schema)
+        busy = blocks.join(seeds, "block", "left_semi").groupBy("block").cogroup(seeds.groupBy("block"))
+        offers = busy.applyInPandas(lambda inside, entering: _settle(inside, entering, weights), known.schema)
         stacked = known.withColumn("old", F.struct(*weights)).unionByName(offers, allowMissingColumns=True)
-        least = [F.min(name).alias(name) for name in weights]
         state = materialize(stacked.groupBy("node").agg(*least, F.max("old").alias("old")))
-        known = state.drop("old")
-        news = state.where(~F.col("old").eqNullSafe(F.struct(*weights))).drop("old")
-        if news.isEmpty():
-            return known
+        known, news = state.drop("old"), state.where(~F.col("old").eqNullSafe(F.struct(*weights))).drop("old")
+    return known
 
 
 # The helpers travel with their tasks, so executors do not need this package installed.

@@ -5,45 +5,39 @@ from pyspark.sql import functions as F
 
 from timepoint.functions import geo
 from timepoint.functions.buckets import BUCKET_COLUMNS
+from timepoint.operators.spreading import ROWS_PER_PIECE, join_in_pieces
 from timepoint.sources.scratch import materialize
 
 _SITE = [*BUCKET_COLUMNS, "stop_lat", "stop_lon", "score_1_to_5"]
-_CELL = [*BUCKET_COLUMNS, "cube"]
+
+# The search grid is never finer than this, so that cube numbers fit in 64 bits.
+_MIN_REACH_METRES = 10
 
 
 def better_nearby_stops(
-    stop_scores: DataFrame, walk_metres: float = 400.0, sites_per_piece: int = 500
+    stop_scores: DataFrame, walk_metres: float = 400.0, sites_per_piece: int = ROWS_PER_PIECE
 ) -> DataFrame:
     """For each scored stop and bucket with better stops nearby: how many, and the best of them.
 
     Stops with the same position and score, such as all those geocoded to one default point, are
-    folded into one *site*. A site is compared only with the grid cubes around it that hold a
-    better score, and a crowded cube is cut into pieces that go to different tasks.
+    folded into one *site*. A site is compared only with those in the grid cubes around it, and the
+    comparisons are reduced in the task that makes them.
     """
     latitude, longitude, score = F.col("stop_lat"), F.col("stop_lon"), F.col("score_1_to_5")
-    reach = max(walk_metres + 1, 10)
     usable = stop_scores.where(score.isNotNull() & geo.is_position(latitude, longitude))
     stops = materialize(usable.select("stop_id", *_SITE))
     sites = materialize(
         stops.groupBy(*_SITE)
         .agg(F.count("*").alias("stop_count"), F.min("stop_id").alias("stop_id"))
         .withColumn("point", geo.space_point(latitude, longitude))
-        .withColumn("cube", geo.cube_of(F.col("point"), reach))
-    )
-    cubes = sites.groupBy(*_CELL).agg(
-        F.ceil(F.count("*") / sites_per_piece).alias("pieces"), F.max(score).alias("top_score")
     )
-    offers = sites.join(cubes, _CELL).select(
-        *_CELL,
-        (F.pmod(F.xxhash64("stop_id"), "pieces") + 1).alias("piece"),
+    point, reach = F.col("point"), walk_metres + _MIN_REACH_METRES
+    searches = sites.select(*_SITE, F.explode(geo.cubes_around(point, reach)).alias("cube"))
+    offers = sites.select(
+        *BUCKET_COLUMNS,
+        geo.cube_of(point, reach).alias("cube"),
         F.struct("stop_id", "stop_count", latitude, longitude, score).alias("other"),
     )
-    searches = (
-        sites.withColumn("cube", F.explode(geo.cubes_around(F.col("point"), reach)))
-        .join(cubes, _CELL)
-        .where(F.col("top_score") > score)
-        .select(*_SITE, "cube", F.explode(F.sequence(F.lit(1), "pieces")).alias("piece"))
-    )
 
     other_score = F.col("other.score_1_to_5")
     distance = geo.distance_metres(latitude, longitude, F.col("other.stop_lat"), F.col("other.stop_lon"))
@@ -54,7 +48,7 @@ def better_nearby_stops(
         other_score.alias("better_score"),
     )
     best = (
-        searches.join(offers.hint("merge"), [*_CELL, "piece"])
+        join_in_pieces(searches, offers, [*BUCKET_COLUMNS, "cube"], sites_per_piece)
         .where((other_score > score) & (distance <= walk_metres))
         .groupBy(*_SITE)
         .agg(F.sum("other.stop_count").alias("alternative_count"), F.min(preference).alias("best"))

@@ -16,7 +16,7 @@ from timepoint.sources.scratch import materialize
 def least_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *more: Column) -> DataFrame:
     """Per key, the ``columns`` of the row that is least by them (nulls last), and ``more`` aggregates."""
     parts = [part for name in columns for part in (F.isnull(name), name)]
-    grouped = rows.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("_least"), *more)
+    grouped = rows.withColumn("_row", F.struct(*parts)).groupBy(*keys).agg(F.min("_row").alias("_least"), *more)
     others = grouped.columns[len(keys) + 1 :]
     return grouped.select(*keys, *(f"_least.{name}" for name in columns), *others)
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from timepoint.config import LOCAL_ZONE
 from timepoint.functions.buckets import date_day_type
-from timepoint.functions.times import day_origin, floor_to, valid_date
+from timepoint.functions.times import day_origin, floor_to, slots_between, valid_date
 from timepoint.operators.entities import trip_reports
+from timepoint.operators.spreading import spread
 from timepoint.schemas import WEEKDAYS
 from timepoint.sources.scratch import materialize
 
@@ -37,12 +38,6 @@ def _trip_services(trips: DataFrame) -> DataFrame:
     return trips.select("route_id", "trip_id", "service_id").dropna().distinct()
 
 
-def planned_runs(trips: DataFrame, services: DataFrame) -> DataFrame:
-    """Every distinct route, trip and date that the ``active_services`` call for."""
-    runs = _trip_services(trips).join(services, "service_id")
-    return runs.select("route_id", "trip_id", "service_date").distinct()
-
-
 def planned_service(trips: DataFrame, services: DataFrame) -> DataFrame:
     """How many runs each route should make on each date, and under how many services.
 
@@ -54,7 +49,8 @@ def planned_service(trips: DataFrame, services: DataFrame) -> DataFrame:
     pooled = marked.groupBy("route_id", "service_id", "shared_trip").agg(
         F.count_if(F.isnull("shared_trip")).alias("own_trips")
     )
-    return pooled.join(services, "service_id").groupBy("route_id", "service_date").agg(
+    dated = spread(pooled, "route_id", "service_id", "shared_trip").join(services, "service_id")
+    return dated.groupBy("route_id", "service_date").agg(
         (F.sum("own_trips") + F.count_distinct("shared_trip")).alias("run_count"),
         F.count_distinct("service_id").alias("service_count"),
     )
@@ -84,7 +80,7 @@ def missing_runs(
         (F.min("first_poll") - watch_seconds).alias("watched_from"),
         (F.max("last_poll") + watch_seconds).alias("watched_to"),
     )
-    nearby = F.sequence(F.col("slot") - watch_seconds, F.col("slot") + watch_seconds, F.lit(watch_seconds))
+    nearby = slots_between(F.col("watched_from"), F.col("watched_to"), watch_seconds)
     watched = slots.withColumn("slot", F.explode(nearby)).withColumnRenamed("route_id", "watched_route")
 
     departures = calls.groupBy("trip_id").agg(F.min("departure_seconds").alias("first_departure"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.geo import distance_metres, is_position
 from timepoint.functions.scores import is_on_time
-from timepoint.functions.times import DAY, date_of, floor_to, valid_date
+from timepoint.functions.times import DAY, date_of, floor_to, slots_between, valid_date
 from timepoint.operators.entities import vehicle_reports
 from timepoint.operators.ordering import number_chains, with_previous
 from timepoint.operators.visits import RUN_KEY
@@ -41,8 +41,9 @@ def vehicle_fixes(vehicle_entities: DataFrame) -> DataFrame:
         & F.col("fix_time").between(polled - DAY, polled + DAY)
         & is_position(F.col("latitude"), F.col("longitude"))
     )
-    first = F.min(F.struct(polled, "entity_position", "latitude", "longitude", "trip_id", "start_date"))
-    return usable.groupBy(*FIX_KEY).agg(first.alias("first")).select(
+    report = F.struct(polled, "entity_position", "latitude", "longitude", "trip_id", "start_date")
+    fixes = usable.withColumn("report", report).groupBy(*FIX_KEY).agg(F.min("report").alias("first"))
+    return fixes.select(
         *FIX_KEY,
         "first.latitude",
         "first.longitude",
@@ -115,8 +116,7 @@ def with_recent_delay(fixes: DataFrame, visits: DataFrame, max_age: int = 900) -
     by_time = Window.partitionBy(*RUN_KEY).orderBy(since, "stop_sequence")
     until = F.least(since + max_age, F.lead(since).over(by_time) - 1)
     periods = visits.where(since.isNotNull()).select(*RUN_KEY, "delay_seconds", since, until.alias("until"))
-    slots = F.sequence(floor_to(since, max_age), F.col("until"), F.lit(max_age))
-    slotted = periods.withColumn("slot", F.explode(F.when(F.col("until") >= since, slots)))
+    slotted = periods.withColumn("slot", F.explode(slots_between(since, F.col("until"), max_age)))
     return (
         fixes.withColumn("slot", floor_to(F.col("fix_time"), max_age))
         .join(slotted.hint("merge"), [*RUN_KEY, "slot"])

@@ -60,8 +60,9 @@ def visit_reports(trip_entities: DataFrame) -> DataFrame:
 
 def last_reports(reports: DataFrame, columns: tuple[str, ...] = _REPORTED) -> DataFrame:
     """Each visit's last report. Results can be stacked and reduced again, as a stream does."""
-    visits = reports.groupBy(*VISIT_KEY).agg(
-        F.max(F.struct(*REPORT_ORDER, *columns)).alias("last"), F.sum("report_count").alias("report_count")
+    packed = reports.select(*VISIT_KEY, F.struct(*REPORT_ORDER, *columns).alias("report"), "report_count")
+    visits = packed.groupBy(*VISIT_KEY).agg(
+        F.max("report").alias("last"), F.sum("report_count").alias("report_count")
     )
     return visits.select(*VISIT_KEY, "last.*", "report_count")
 

@@ -45,5 +45,5 @@ def route_profile_clusters(spark: SparkSession, data_dir: str, *, clusters: int
 def match_vehicles_to_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled trip that a vehicle is likeliest running, for every position that names none."""
     data = NetworkData(spark, data_dir)
-    trips, stops = data.all_current("trips", "stops")
-    return trip_matching.match_vehicles_to_trips(vehicle_steps(data.fixes()), data.calls(), trips, stops, data.services())
+    steps = vehicle_steps(data.fixes())
+    return trip_matching.match_vehicles_to_trips(steps, data.calls(), *data.planned(), data.current("stops"))

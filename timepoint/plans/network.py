@@ -29,7 +29,7 @@ def earliest_arrivals(
 ) -> DataFrame:
     """The earliest timetabled arrival at every stop, with any number of changes."""
     data = NetworkData(spark, data_dir)
-    calls = journeys.usable_calls(data.calls(), data.current("trips"), data.services(), start)
+    calls = journeys.usable_calls(data.calls(), *data.planned(), start)
     return journeys.earliest_arrivals(calls, start)
 
 
@@ -42,7 +42,7 @@ def reliable_journey_planning(
 ) -> DataFrame:
     """For every stop, the journey likeliest to arrive by the deadline, given how trips really ran."""
     data = NetworkData(spark, data_dir)
-    calls = journeys.usable_calls(data.calls(), data.current("trips"), data.services(), start)
+    calls = journeys.usable_calls(data.calls(), *data.planned(), start)
     risky = journeys.with_risks(calls, data.visits(), data.run_states())
     return journeys.reliable_journeys(risky, start, deadline_seconds)
 

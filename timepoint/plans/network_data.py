@@ -1,8 +1,10 @@
 """The derived tables that many queries start from, each reading only the feed fields it needs."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
-from timepoint.config import TRIP_UPDATES, VEHICLE_POSITIONS
+from timepoint.config import STANDARD_RULES, TRIP_UPDATES, VEHICLE_POSITIONS, ScoringRules
 from timepoint.operators import events, live, scoring, service, timetable, vehicles, visits
 from timepoint.operators.entities import feed_entities
 from timepoint.sources.tables import InputTables
@@ -19,14 +21,14 @@ class NetworkData(InputTables):
         """The stop events of all history, against the newest timetable."""
         return events.stop_events(self.trip_entities(), self.timetable())
 
-    def route_scores(self) -> DataFrame:
+    def route_scores(self, rules: ScoringRules = STANDARD_RULES, as_of: datetime | None = None) -> DataFrame:
         """The route scores of all history."""
-        return scoring.route_scores(self.events())
+        return scoring.route_scores(self.events(), rules, as_of)
 
-    def stop_scores(self) -> DataFrame:
+    def stop_scores(self, rules: ScoringRules = STANDARD_RULES, as_of: datetime | None = None) -> DataFrame:
         """The stop scores of all history."""
         *_, stops = self.all_current("stop_times", "trips", "calendar", "stops")
-        return scoring.stop_scores(self.events(), stops)
+        return scoring.stop_scores(self.events(), stops, rules, as_of)
 
     def live(self, feed: str) -> DataFrame:
         """Each source's newest snapshot of a feed."""
@@ -53,6 +55,7 @@ class NetworkData(InputTables):
         """The calls of the newest timetable."""
         return timetable.timetable_calls(self.current("stop_times"))
 
-    def services(self) -> DataFrame:
-        """The dates on which each service of the newest timetable runs."""
-        return service.active_services(*self.all_current("calendar", "calendar_dates"))
+    def planned(self) -> tuple[DataFrame, DataFrame]:
+        """The trips of the newest timetable, and the dates on which each service runs."""
+        trips, calendar, exceptions = self.all_current("trips", "calendar", "calendar_dates")
+        return trips, service.active_services(calendar, exceptions)

@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.config import STANDARD_RULES, UTC, ScoringRules
+from timepoint.config import STANDARD_RULES, TRIP_UPDATES, UTC, ScoringRules
 from timepoint.jobs.incremental import RouteScoreLoads
 from timepoint.jobs.layout import DataFolder
 from timepoint.jobs.nightly import publish_scores, write_stop_events
@@ -35,7 +35,7 @@ def route_scores(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Score every route by day type and time of day; overwrites the table and its CSV export."""
-    scores = scoring.route_scores(NetworkData(spark, data_dir).events(), rules, as_of)
+    scores = NetworkData(spark, data_dir).route_scores(rules, as_of)
     return publish_scores(DataFolder(spark, out_dir), "route_scores", scores)
 
 
@@ -48,8 +48,7 @@ def stop_scores(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Score every stop by day type and time of day; overwrites the table and its CSV export."""
-    data = NetworkData(spark, data_dir)
-    scores = scoring.stop_scores(data.events(), data.current("stops"), rules, as_of)
+    scores = NetworkData(spark, data_dir).stop_scores(rules, as_of)
     return publish_scores(DataFolder(spark, out_dir), "stop_scores", scores)
 
 
@@ -81,7 +80,8 @@ def events_by_timetable_in_force(spark: SparkSession, data_dir: str) -> DataFram
     """Stop events against the timetable of their day, so that withdrawn trips keep their schedule."""
     data = NetworkData(spark, data_dir)
     history = Timetable(data.read("stop_times"), data.read("trips"), data.read("calendar"))
-    return events.events_by_timetable_in_force(data.trip_entities(), history, versions_of(history.stop_times))
+    snapshots = data.snapshots(TRIP_UPDATES, skip=events.UNUSED_BY_EVENTS)
+    return events.events_by_timetable_in_force(snapshots, history, versions_of(history.stop_times))
 
 
 def visit_route_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from timepoint.operators.visits import UNUSED_BY_VISITS
 from timepoint.plans import defaults
 from timepoint.plans.network_data import NetworkData
 from timepoint.sources.scratch import materialize
-from timepoint.streaming import boards, delays, feeds, scores
+from timepoint.streaming import boards, delays, feeds, scores, vehicle_delays
 from timepoint.streaming.runner import StreamJob
 
 
@@ -106,4 +106,4 @@ def stream_vehicle_delays(spark: SparkSession, data_dir: str, *, out_dir: str |
     data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("vehicle_delays")
     vehicles = data.snapshot_stream(VEHICLE_POSITIONS, UNUSED_BY_TRACKS)
     trips = data.snapshot_stream(TRIP_UPDATES, UNUSED_BY_EVENTS)
-    return delays.stream_vehicle_delays(vehicles, trips, folder).wait()
+    return vehicle_delays.stream_vehicle_delays(vehicles, trips, folder).wait()

@@ -59,15 +59,14 @@ def stop_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
 
 def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many runs each route should make on each date, by the calendar and its exceptions."""
-    data = NetworkData(spark, data_dir)
-    return service.planned_service(data.current("trips"), data.services())
+    return service.planned_service(*NetworkData(spark, data_dir).planned())
 
 
 def missing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ghost trips: scheduled runs that never appeared although their route was being collected."""
     data = NetworkData(spark, data_dir)
     entities = feed_entities(data.snapshots(TRIP_UPDATES, skip=service.UNUSED_BY_TRIPS))
-    return service.missing_runs(entities, data.calls(), data.current("trips"), data.services())
+    return service.missing_runs(entities, data.calls(), *data.planned())
 
 
 def route_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:

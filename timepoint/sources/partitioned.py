@@ -53,6 +53,11 @@ class PartitionedTable:
         self.file_format = file_format
         self._written: list[files.OwnFolder] = []
 
+    @classmethod
+    def shaped_like(cls, rows: DataFrame, path: str, column: str) -> "PartitionedTable":
+        """The table at ``path`` with the schema of ``rows``, which are not computed."""
+        return cls(rows.sparkSession, path, rows.schema, column)
+
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been committed."""
         return self._last_commit().number > 0
@@ -80,11 +85,14 @@ class PartitionedTable:
         rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
         return rows.select(self.schema.names)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Rebuild the table from ``rows``. Until that has finished the table does not exist."""
+    def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Rebuild the table from ``rows``. Until that has finished the table does not exist.
+
+        Rows that are already ``clustered`` by partition are written without a shuffle.
+        """
         revision = files.OwnFolder(self.spark, self.path, "revision=r")
         (
-            self._by_partition(rows)
+            (rows.select(self.schema.names) if clustered else self._by_partition(rows))
             .withColumn("revision", F.lit(revision.name.removeprefix("revision=")))
             .write.option("partitionOverwriteMode", "static")
             .save(self.path, self.file_format, "overwrite", ["revision", self.column])
@@ -92,14 +100,22 @@ class PartitionedTable:
         self._written = [revision]
         self._commit(_Commit(1, self._content(revision), None))
 
-    def replace(self, rows: DataFrame, partitions: Iterable[object], progress: Any = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Iterable[object],
+        progress: Any = None,
+        staying: DataFrame | None = None,
+    ) -> None:
         """Make ``rows`` the whole content of ``partitions``; one left without rows is dropped.
 
-        ``rows`` may be computed from this very table, and may start new partitions.
+        ``rows`` may be computed from this very table, and may start new partitions. Stored rows
+        that are ``staying`` as they are get copied beside them, without a shuffle.
         """
         last = self._last_commit()
         revision = files.OwnFolder(self.spark, self.path, "revision=r")
-        self._by_partition(rows).write.save(revision.path, self.file_format, partitionBy=self.column)
+        content = self._by_partition(rows) if staying is None else staying.unionByName(self._by_partition(rows))
+        content.write.save(revision.path, self.file_format, partitionBy=self.column)
         replaced, written = set(map(str, partitions)), self._content(revision)
         kept = {value: name for value, name in last.revisions.items() if value not in replaced}
         if strays := sorted(kept.keys() & written.keys()):
@@ -114,13 +130,18 @@ class PartitionedTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         progress: Any = None,
-    ) -> list[str]:
+    ) -> None:
         """Rewrite the partitions that ``changes`` falls in as ``combine(stored, changes)``.
 
-        Returns those partitions. ``changes`` is read twice, so it should be materialized.
+        ``changes`` is read twice, so it should be materialized.
         """
         touched = self.partitions_of(changes)
         self.replace(combine(self.read(touched), changes), touched, progress)
+
+    def upsert(self, changes: DataFrame, keys: list[str]) -> list[str]:
+        """Let ``changes`` take the place of stored rows with the same keys; returns their partitions."""
+        touched = self.partitions_of(changes)
+        self.replace(changes, touched, staying=self.read(touched).join(changes.select(keys), keys, "left_anti"))
         return touched
 
     def superseded_folders(self) -> list[str]:
@@ -155,13 +176,3 @@ class PartitionedTable:
     def _commit(self, commit: _Commit) -> None:
         path = f"{self.path}/_commits/{commit.number:012d}.json"
         files.create_text(self.spark, path, json.dumps(commit._asdict()))
-
-
-def upsert_by(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """The ``merge`` rule by which changed rows take the place of stored rows with the same keys."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = stored.join(changes.select(*keys), list(keys), "left_anti")
-        return kept.unionByName(changes.select(stored.columns))
-
-    return combine

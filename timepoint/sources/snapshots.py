@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from timepoint import schemas
 from timepoint.functions.times import date_of
 from timepoint.sources import files
-from timepoint.sources.partitioned import PartitionedTable, upsert_by
+from timepoint.sources.partitioned import PartitionedTable
 from timepoint.sources.tables import no_rows
 
 _POLL_PATH = r"(?:^|/)(?:(\d+)/)?(\d+)\.json$"
@@ -36,7 +36,7 @@ def write_snapshots(snapshots: DataFrame, root: str, feed: str) -> DataFrame:
     document = snapshots.select("header", "entity").schema
     archive = snapshot_archive(snapshots.sparkSession, root, feed, document)
     dated = snapshots.withColumn("poll_date", date_of(F.col("run_timestamp")))
-    return archive.read(archive.merge(dated, upsert_by("source_id", "run_timestamp")))
+    return archive.read(archive.upsert(dated, ["source_id", "run_timestamp"]))
 
 
 def _with_poll_from_path(documents: DataFrame, feed: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streams whose results grow with time: visits, delay windows, alerts and vehicle delays.
+"""Streams whose results grow with time: visits, delay windows and alerts.
 
 A batch rewrites the stored periods that it falls in. ``period_seconds`` sets their length: a day
 suits one region, while a feed of terabytes a day wants an hour or less. It must stay the same for
@@ -13,25 +13,20 @@ from pyspark.sql import functions as F
 from timepoint.functions.scores import is_on_time
 from timepoint.functions.times import DAY, HOUR, floor_to, landed_later_than
 from timepoint.operators import visits
-from timepoint.operators.entities import feed_entities, first_update, update_delay, vehicle_reports
+from timepoint.operators.entities import feed_entities
 from timepoint.operators.events import usable_updates
 from timepoint.operators.ordering import number_chains
 from timepoint.sources.partitioned import PartitionedTable
 from timepoint.streaming.runner import StreamJob, has_batch, on_each_batch, start
 
 
-def _table(like: DataFrame, path: str, column: str = "period") -> PartitionedTable:
-    return PartitionedTable(like.sparkSession, path, like.schema, column)
-
-
 def stream_stop_visits(trip_snapshots: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep one row per stop visit. A later report replaces it; an earlier one only adds to its count."""
-    spark = trip_snapshots.sparkSession
 
     def visits_of(snapshots: DataFrame) -> DataFrame:
         return visits.last_reports(visits.visit_reports(feed_entities(snapshots)))
 
-    table = PartitionedTable(spark, f"{folder}/visits", visits_of(trip_snapshots).schema, "service_date")
+    table = PartitionedTable.shaped_like(visits_of(trip_snapshots), f"{folder}/visits", "service_date")
 
     def upsert(new: DataFrame, batch_id: int) -> None:
         if not has_batch(table, batch_id):
@@ -96,7 +91,8 @@ def stream_route_delay_windows(
         )
 
     shape = trips_of(trip_snapshots)
-    trips, windows = _table(shape, f"{folder}/window_trips"), _table(windows_of(shape), f"{folder}/windows")
+    trips = PartitionedTable.shaped_like(shape, f"{folder}/window_trips", "period")
+    windows = PartitionedTable.shaped_like(windows_of(shape), f"{folder}/windows", "period")
 
     def add(new: DataFrame, batch_id: int) -> None:
         touched = trips.partitions_of(new)
@@ -148,7 +144,8 @@ def stream_delay_alerts(
         )
 
     shape = sightings_of(trip_snapshots)
-    trips, alerts = _table(shape, f"{folder}/alert_trips"), _table(alerts_of(shape), f"{folder}/alerts")
+    trips = PartitionedTable.shaped_like(shape, f"{folder}/alert_trips", "period")
+    alerts = PartitionedTable.shaped_like(alerts_of(shape), f"{folder}/alerts", "period")
 
     def extend(new: DataFrame, batch_id: int) -> None:
         [reach] = new.agg(floor_to(F.min("alert_start") - quiet_seconds, period_seconds)).first()
@@ -163,68 +160,3 @@ def stream_delay_alerts(
 
     query = on_each_batch(trip_snapshots, folder, interval, extend, prepare=sightings_of)
     return StreamJob([query], lambda: alerts.read().drop("period"))
-
-
-def stream_vehicle_delays(
-    vehicle_snapshots: DataFrame,
-    trip_snapshots: DataFrame,
-    folder: str,
-    interval: str | None = None,
-    within_seconds: int = 90,
-    period_seconds: int = DAY,
-) -> StreamJob:
-    """Give every vehicle position the delay from its trip's latest poll within ``within_seconds``.
-
-    A position is published at once, with or without a match, and revised when its trip's poll lands.
-    """
-    trip, polled = ["source_id", "trip_id"], F.col("run_timestamp")
-    shown = ["source_file", "entity_position", "vehicle_id", "trip_id", "latitude", "longitude"]
-    position = [*shown, "source_id", "run_timestamp", "period"]
-    reports = vehicle_reports(feed_entities(vehicle_snapshots)).select(
-        *shown, "source_id", polled, F.lit(True).alias("is_vehicle")
-    ).unionByName(
-        feed_entities(trip_snapshots).select(
-            "source_id",
-            "trip_update.trip.trip_id",
-            polled,
-            "entity_position",
-            update_delay(first_update()).alias("delay_seconds"),
-            F.lit(False).alias("is_vehicle"),
-        ),
-        allowMissingColumns=True,
-    ).where(F.isnotnull("trip_id")).withColumn("period", floor_to(polled, period_seconds))
-
-    def polls_of(rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("is_vehicle")).groupBy("period", *trip, polled.alias("matched_at")).agg(
-            F.min_by("delay_seconds", "entity_position").alias("delay_seconds")
-        )
-
-    def matched(positions: DataFrame, polls: DataFrame) -> DataFrame:
-        slot, at = 2 * within_seconds + 1, F.col("matched_at")
-        slots = F.sequence(floor_to(at - within_seconds, slot), at + within_seconds, F.lit(slot))
-        offers = polls.drop("period").withColumn("slot", F.explode(slots))
-        paired = positions.withColumn("slot", floor_to(polled, slot)).join(offers, [*trip, "slot"], "left")
-        best = F.max(F.when(F.abs(at - polled) <= within_seconds, F.struct(at, "delay_seconds")))
-        return paired.groupBy(*position).agg(best.alias("best")).select(*position, "best.*")
-
-    polls = _table(polls_of(reports), f"{folder}/trip_polls")
-    delays = _table(matched(reports.select(position), polls_of(reports)), f"{folder}/vehicle_delays")
-
-    def join_feeds(new: DataFrame, batch_id: int) -> None:
-        if not has_batch(polls, batch_id):
-            polls.merge(polls_of(new), DataFrame.unionByName, batch_id)
-        if not has_batch(delays, batch_id):
-            reach = F.sequence(
-                floor_to(polled - within_seconds, period_seconds), polled + within_seconds, F.lit(period_seconds)
-            )
-            touched = delays.partitions_of(new.select(F.explode(reach).alias("period")))
-            nearby = [
-                value
-                for value in polls.partitions()
-                if any(abs(int(value) - int(other)) < period_seconds + within_seconds for other in touched)
-            ]
-            positions = delays.read(touched).select(position).union(new.where("is_vehicle").select(position))
-            delays.replace(matched(positions, polls.read(nearby)), touched, batch_id)
-
-    query = on_each_batch(reports, folder, interval, join_feeds)
-    return StreamJob([query], lambda: delays.read().select(*shown, "matched_at", "delay_seconds"))
