@@ -33,7 +33,8 @@ def add_rows(folder: Path | str, name: str, rows: list[dict]) -> None:
     """Add one file to an input table."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(INPUT_TABLES[name])), table / f"{uuid.uuid4().hex}.parquet")
+    content = pa.Table.from_pylist(rows, to_arrow_schema(INPUT_TABLES[name]))
+    pq.write_table(content, table / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

@@ -81,10 +81,11 @@ def crash(monkeypatch):
     def dying(after_commits: int):
         create_text, commits = files.create_text, count(1)
 
-        def commit_then_die(*arguments) -> None:
-            create_text(*arguments)
+        def commit_then_die(*arguments) -> files.OwnPath:
+            created = create_text(*arguments)
             if next(commits) == after_commits:
                 raise OSError("simulated crash")
+            return created
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
             patch.setattr(files, "create_text", commit_then_die)

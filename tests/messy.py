@@ -16,7 +16,8 @@ from timepoint.schemas import WEEKDAYS
 DAY = 86400
 CLOCK_CHANGE_MIDNIGHT = 1774742400
 VERSIONS = [CLOCK_CHANGE_MIDNIGHT + days * DAY for days in (-8, -3, 0, 2)]
-STRETCHES = [CLOCK_CHANGE_MIDNIGHT + hours * 3600 - 900 for hours in (-209, -158, -80, -29, 0, 1, 31, 64)] + [NOW - 1800]
+POLLED_HOURS = (-209, -158, -80, -29, 0, 1, 31, 64)
+STRETCHES = [CLOCK_CHANGE_MIDNIGHT + hours * 3600 - 900 for hours in POLLED_HOURS] + [NOW - 1800]
 
 TRIPS = ["007", "7", "", " 7", *(f"T{number}" for number in range(10))]
 ROUTES = ["1000_X1", "1000_X1", "2x_1", "N%", ""]
@@ -57,8 +58,14 @@ class _Draw(random.Random):
             delay = self.usually(self.choice(DELAYS), ODD_DELAYS, 0.04)
             return self.usually({"delay": delay, "time": text}, chance=0.2)
 
-        fields = {"stop_sequence": self.usually(self.randrange(1, 7), [None, 2**40]), "stop_id": self.usually(self.choice(STOPS))}
-        return self.usually({**fields, "arrival": event(), "departure": event()}, chance=0.02)
+        fields = {
+            "stop_sequence": self.usually(self.randrange(1, 7), [None, 2**40]),
+            "stop_id": self.usually(self.choice(STOPS)),
+            "arrival": event(),
+            "departure": event(),
+            "schedule_relationship": self.choice(["SCHEDULED", "SKIPPED", None]),
+        }
+        return self.usually(fields, chance=0.02)
 
     def entity(self, feed: str, polled: int) -> dict | None:
         payload = {"trip": self.descriptor(polled), "vehicle": self.usually({"id": self.choice(["1", "01", "", None])})}
@@ -137,16 +144,28 @@ class _Draw(random.Random):
             ]
             + [{"stop_id": "steady"}, {"stop_id": "returning" if version != VERSIONS[1] else None}],
             "routes": [
-                {"route_id": route_id, "agency_id": self.choice(["A", "B", None]), "route_type": self.choice([0, 3, None])}
+                {
+                    "route_id": route_id,
+                    "agency_id": self.choice(["A", "B", None]),
+                    "route_type": self.choice([0, 3, None]),
+                }
                 for route_id in ROUTES[:-1]
             ],
             "calendar": [
-                {name: self.usually(int(self.random() < (0.4 if name[0] == "s" else 0.8))) for name in WEEKDAYS}
-                | {"service_id": service, "start_date": day(["20260320", "20260326"]), "end_date": day(["20260325", "20260405", "20260405"])}
+                {
+                    **{name: self.usually(int(self.random() < (0.4 if name[0] == "s" else 0.8))) for name in WEEKDAYS},
+                    "service_id": service,
+                    "start_date": day(["20260320", "20260326"]),
+                    "end_date": day(["20260325", "20260405", "20260405"]),
+                }
                 for service in ["007", "007", "7", "", None]
             ],
             "calendar_dates": [
-                {"service_id": self.choice(services), "date": day(["20260329", "20260330", "20260401"]), "exception_type": self.choice([1, 1, 2, 3, None])}
+                {
+                    "service_id": self.choice(services),
+                    "date": day(["20260329", "20260330", "20260401"]),
+                    "exception_type": self.choice([1, 1, 2, 3, None]),
+                }
                 for _ in range(12)
             ],
         }

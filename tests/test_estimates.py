@@ -25,7 +25,9 @@ def test_network_delay_distribution(spark, sample_dir, sample_sql):
 
 
 def test_route_delay_percentiles(spark, sample_dir, sample_sql):
-    grouped = with_definitions("SELECT route_id, day_type, hour_bucket, list(delay_seconds) FROM stop_events GROUP BY ALL")
+    grouped = with_definitions(
+        "SELECT route_id, day_type, hour_bucket, list(delay_seconds) FROM stop_events GROUP BY ALL"
+    )
     delays = {row[:3]: row[3] for row in sample_sql.execute(grouped).fetchall()}
     result = rows_of(reports.route_delay_percentiles(spark, sample_dir))
     assert {row[:3]: row[3] for row in result} == {key: len(values) for key, values in delays.items()}

@@ -46,7 +46,9 @@ def test_a_graph_without_edges(spark):
 @pytest.mark.parametrize("max_block_links", [10, 1000])
 def test_shortest_paths_do_not_depend_on_the_blocks(spark, max_block_links):
     draw = random.Random(2)
-    links = [(f"n{draw.randrange(30)}", f"n{draw.randrange(32)}", draw.randrange(2), draw.randrange(9)) for _ in range(90)]
+    links = [
+        (f"n{draw.randrange(30)}", f"n{draw.randrange(32)}", draw.randrange(2), draw.randrange(9)) for _ in range(90)
+    ]
     reached = shortest_paths(frame(spark, LINK_COLUMNS, links), "n0", ["weight"], max_block_links)
     assert_rows(reached, dijkstra([(tail, head, weight) for tail, head, _, weight in links], "n0").items())
 

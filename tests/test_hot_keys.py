@@ -51,8 +51,10 @@ def test_a_join_in_pieces_equals_a_join(rows):
 
 def test_nearby_stops_across_the_date_line_at_a_pole_and_in_a_heap(spark):
     heap = [(f"heap{number:04}", 10.0, 10.0, 2.0 + number % 2) for number in range(3000)]
-    edges = [("east", 0.0, 179.999, 1.0), ("west", 0.0, -179.999, 4.0), ("p1", 89.999, 0.0, 1.0), ("p2", 89.999, 180.0, 2.0)]
+    edges = [("east", 0.0, 179.999, 1.0), ("west", 0.0, -179.999, 4.0)]
+    edges += [("p1", 89.999, 0.0, 1.0), ("p2", 89.999, 180.0, 2.0)]
     stops = frame(spark, "stop_id string, stop_lat double, stop_lon double, score_1_to_5 double", heap + edges)
     found = better_nearby_stops(stops.withColumns({"day_type": F.lit("sunday"), "hour_bucket": F.lit("night")}))
-    expected = [("east", 1, "west", 222.0), ("p1", 1, "p2", 222.0)] + [(row[0], 1500, "heap0001", 0.0) for row in heap[::2]]
+    expected = [("east", 1, "west", 222.0), ("p1", 1, "p2", 222.0)]
+    expected += [(row[0], 1500, "heap0001", 0.0) for row in heap[::2]]
     assert_rows(found.select("stop_id", "alternative_count", "better_stop_id", F.round("distance_metres")), expected)

@@ -88,7 +88,8 @@ def test_the_latest_decodable_attempt_lands_and_landing_again_overwrites(spark,
         (TRIP_UPDATES, 1, failed, 5, 5, None, None, None, None),
         (TRIP_UPDATES, 1, failed + 180, 1, 0, 5, 1000, 0, 0),
     ]
-    lines = [line for part in out_dir.glob("raw/trip_updates/*/*/*.json") for line in part.read_text().splitlines()]
+    parts = out_dir.glob("raw/archive/trip_updates/*/*/*.json")
+    lines = [line for part in parts for line in part.read_text().splitlines()]
     [landed] = [poll for poll in map(json.loads, lines) if "entity" in poll]
     assert landed["header"] == {"gtfs_realtime_version": "2.0", "timestamp": "1000"}
     assert landed["entity"][0] == {"id": "bare"}
@@ -96,7 +97,8 @@ def test_the_latest_decodable_attempt_lands_and_landing_again_overwrites(spark,
     quarantine = spark.read.parquet(str(out_dir / "quarantine/trip_updates_messages"))
     assert rows_of(quarantine, "message_id", "fault", "rejected_payload")[0] == (4, "malformed", BROKEN[3])
 
-    ingest.land_feed_snapshots(spark, write_tables(tmp_path / "next", feed_messages=[message(20, HEADER)]), out_dir=out_dir)
+    next_dir = write_tables(tmp_path / "next", feed_messages=[message(20, HEADER)])
+    ingest.land_feed_snapshots(spark, next_dir, out_dir=out_dir)
     archive = read_snapshots(spark, str(out_dir / "raw"), TRIP_UPDATES)
     assert rows_of(archive, "run_timestamp", "entity") == [(MONDAY_MIDNIGHT, None), (failed + 180, None)]
 

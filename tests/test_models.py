@@ -114,16 +114,17 @@ def test_clusters_are_settled_and_tighter_than_quartiles(events):
 def test_few_profiles_get_a_cluster_each_and_gaps_take_the_overall_share(spark):
     delays = {"good": [0] * 30, "twin": [0] * 40, "half": [0, 900] * 15, "rare": [900] * 29}
     rows = [(route, "night", delay) for route, values in delays.items() for delay in values]
-    profiles = route_profiles.route_profiles(frame(spark, "route_id string, hour_bucket string, delay_seconds int", rows))
+    night_events = frame(spark, "route_id string, hour_bucket string, delay_seconds int", rows)
+    profiles = route_profiles.route_profiles(night_events)
     expected = [("good", *[1.0] * 5, 0), ("twin", *[1.0] * 5, 0), ("half", *[0.5] * 5, 1)]
     assert_rows(route_profiles.cluster_profiles(profiles), expected)
     assert route_profiles.cluster_profiles(profiles.limit(0)).isEmpty()
 
 
-@pytest.mark.parametrize(("hidden_by", "accuracy"), [(FIX_KEY, 0.9), (RUN_KEY, 0.7)], ids=["fixes", "whole runs"])
+@pytest.mark.parametrize(("hidden_by", "accuracy"), [(FIX_KEY, 0.9), (RUN_KEY, 0.8)], ids=["fixes", "whole runs"])
 def test_hidden_trips_are_recovered(sample, hidden_by, accuracy):
     fixes = materialize(sample.fixes().withColumn("is_hidden", F.pmod(F.xxhash64(*hidden_by), F.lit(10)) == 0))
-    masked = fixes.withColumn("trip_id", F.when(~F.col("is_hidden"), F.col("trip_id"))).drop("service_date")
+    masked = fixes.withColumns({name: F.when(~F.col("is_hidden"), F.col(name)) for name in RUN_KEY})
     trips, services = sample.planned()
     matched = match_vehicles_to_trips(vehicle_steps(masked), sample.calls(), trips, services, sample.current("stops"))
     guesses = {row[:3]: row[3:] for row in rows_of(matched, *FIX_KEY, *RUN_KEY)}

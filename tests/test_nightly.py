@@ -6,15 +6,17 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import MONDAY, MONDAY_MIDNIGHT, frame, snapshot, trip, update
+from tests.builders import MONDAY, MONDAY_MIDNIGHT, frame, snapshot, trip, update, write_tables
 from tests.compare import assert_rows, rows_of
 from timepoint import cli, schemas
 from timepoint.config import TRIP_UPDATES
 from timepoint.jobs.layout import DataFolder
 from timepoint.jobs.nightly import read_all_scores, run_nightly
+from timepoint.operators.entities import entity_count
 from timepoint.sources.exports import export_scores_csv, read_scores_csv
-from timepoint.sources.snapshots import read_snapshots, stream_snapshots
-from timepoint.sources.tables import MissingTimetableError
+from timepoint.sources.schedule import read_timetable
+from timepoint.sources.snapshots import read_snapshots, stream_snapshots, write_snapshots
+from timepoint.sources.tables import InputTables, MissingTimetableError
 from timepoint.streaming.feeds import stream_entities
 
 SCORES = [
@@ -114,3 +116,27 @@ def test_a_large_export_is_split_and_blank_lines_are_skipped(spark, tmp_path):
     assert_rows(read_scores_csv(spark, str(tmp_path / "split"), scores.schema), scores)
     put(tmp_path, "edited.csv", "day_type,sample_size\n\nweekday,\n\n")
     assert rows_of(read_scores_csv(spark, str(tmp_path / "edited.csv"), scores.schema)) == [("weekday", None)]
+
+
+def test_any_text_survives_an_export(spark, tmp_path):
+    names = ["a\r\nb", "a\rb", "\r", "\n", '"', '\\"', "\\", "#", " ", "﻿", "null", "NaN", "day_type", "é" * 9000]
+    scores = frame(spark, "stop_id string, day_type string", [(name, name) for name in names])
+    export_scores_csv(scores, str(tmp_path / "export"))
+    assert_rows(read_scores_csv(spark, str(tmp_path / "export"), scores.schema), scores)
+
+
+def test_collected_files_and_the_archive_are_read_together(spark, root):
+    polls = [snapshot(source_id=5, polled=MONDAY_MIDNIGHT + seconds) for seconds in (180, 720)]
+    tables = InputTables(spark, write_tables(root / "tables", trip_snapshots=polls))
+    write_snapshots(tables.snapshots(TRIP_UPDATES), str(root / "raw"), TRIP_UPDATES)
+    both = read_snapshots(spark, str(root / "raw"), TRIP_UPDATES).where("source_id = 5")
+    sizes = both.select(both.run_timestamp - MONDAY_MIDNIGHT, entity_count())
+    assert rows_of(sizes) == [(180, 1), (360, 0), (720, 0)]
+
+
+def test_a_table_missing_from_the_newest_download_comes_from_the_one_before(spark, root, caplog):
+    put(root, "static/1001/stop_times.txt", "trip_id\nnewest\n")
+    timetable = read_timetable(spark, str(root / "static"))
+    assert rows_of(timetable.stop_times, "trip_id") == [("newest",)]
+    assert rows_of(timetable.trips, "trip_id") == [("007",), ("7",)]
+    assert "has no trips.txt" in caplog.text

@@ -31,7 +31,9 @@ def test_scoring_is_one_pruned_scan_and_one_shuffle_of_totals(spark, sample_dir,
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("query", [operations.vehicle_stalls, operations.headway_regularity, operations.knock_on_delays])
+@pytest.mark.parametrize(
+    "query", [operations.vehicle_stalls, operations.headway_regularity, operations.knock_on_delays]
+)
 def test_sliced_windows_read_their_feed_once(spark, sample_dir, final_plan, query):
     plan = final_plan(query(spark, sample_dir))
     assert plan.count("FileScan") == 1 and "SinglePartition" not in plan

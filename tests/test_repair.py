@@ -3,8 +3,6 @@
 import json
 from collections import Counter
 
-import pytest
-
 from tests.builders import MONDAY_MIDNIGHT, call, delivery, snapshot, trip, update, write_tables
 from tests.compare import assert_rows, rows_of
 from tests.messy import messy_tables

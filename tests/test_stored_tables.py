@@ -43,7 +43,7 @@ def test_a_change_that_dies_before_its_commit_is_invisible(spark, table, monkeyp
     with pytest.raises(OSError):
         table.replace(frame(spark, COLUMNS, [("c", 1)]), [1, 2], progress=1)
     assert (rows_of(table.read()), table.progress()) == ([("a", 1), ("b", 2)], None)
-    assert len(table.superseded_folders()) == 1
+    assert len(table.superseded_paths()) == 1
 
 
 def test_a_writer_removes_only_its_own_old_revisions(spark, table):
@@ -52,8 +52,8 @@ def test_a_writer_removes_only_its_own_old_revisions(spark, table):
         before = table.read()
         table.replace(frame(spark, COLUMNS, [(key, 1)]), [1, 2])
     assert rows_of(before) == [("y", 1)]
-    assert len(table.superseded_folders()) == 2
-    assert str(from_an_earlier_run) in table.superseded_folders()
+    assert len(list(Path(table.path).glob("revision=*"))) == 3
+    assert str(from_an_earlier_run) in table.superseded_paths()
 
 
 def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_block(spark):

@@ -70,10 +70,14 @@ def land_messages(folder: DataFolder, messages: DataFrame) -> DataFrame:
     return report.unionByName(refused, allowMissingColumns=True)
 
 
+def _decoded_entities(messages: DataFrame, feed: str) -> DataFrame:
+    own = messages.where(F.col("feed") == feed).select("message_id", "payload")
+    return entities.feed_entities(decode_messages(own, feed))
+
+
 def decoded_stop_updates(messages: DataFrame) -> DataFrame:
     """One flat row per stop update of the decodable trip messages, retries included."""
-    decoded = decode_messages(messages.where(F.col("feed") == TRIP_UPDATES).select("message_id", "payload"), TRIP_UPDATES)
-    return entities.stop_observations(entities.feed_entities(decoded)).select(
+    return entities.stop_observations(_decoded_entities(messages, TRIP_UPDATES)).select(
         "message_id",
         "entity_position",
         "update_position",
@@ -94,8 +98,7 @@ def decoded_stop_updates(messages: DataFrame) -> DataFrame:
 
 def decoded_vehicles(messages: DataFrame) -> DataFrame:
     """One flat row per vehicle position of the decodable vehicle messages, retries included."""
-    own = messages.where(F.col("feed") == VEHICLE_POSITIONS).select("message_id", "payload")
-    return entities.vehicle_reports(entities.feed_entities(decode_messages(own, VEHICLE_POSITIONS))).select(
+    return entities.vehicle_reports(_decoded_entities(messages, VEHICLE_POSITIONS)).select(
         "message_id",
         "entity_position",
         "feed_timestamp",

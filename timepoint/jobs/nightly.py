@@ -22,7 +22,7 @@ from timepoint.session import side_by_side
 from timepoint.sources import schedule
 from timepoint.sources.exports import export_scores_csv
 from timepoint.sources.partitioned import PartitionedTable
-from timepoint.sources.snapshots import read_snapshots, snapshot_archive
+from timepoint.sources.snapshots import has_poll_files, read_snapshots
 from timepoint.sources.tables import Timetable, read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -74,7 +74,7 @@ def run_nightly(
     def run_stage(stage: str) -> DataFrame:
         if stage in FEEDS:
             table = folder.entity_table(stage)
-            by_date = snapshot_archive(spark, folder.raw, stage).exists()
+            by_date = not has_poll_files(spark, folder.raw, stage)
             table.overwrite(stored_entities(read_snapshots(spark, folder.raw, stage)), clustered=by_date)
             return table.read()
         if stage == "stop_events":
@@ -83,7 +83,7 @@ def run_nightly(
         events = _earlier_stage(folder.event_table())
         if stage == "route_scores":
             return publish_scores(folder, stage, scoring.route_scores(events, rules, as_of))
-        stops = schedule.read_schedule_table(spark, folder.static, version, "stops")
+        stops = schedule.read_table_in_force(spark, folder.static, version, "stops")
         return publish_scores(folder, stage, scoring.stop_scores(events, stops, rules, as_of))
 
     written = {}

@@ -1,7 +1,7 @@
 """The chance that a run will end late, from what is known before it departs.
 
-A logistic regression weighs how often the trip and its route ended late before, whether it leaves
-in a weekday peak, and how many calls it makes.
+A logistic regression weighs how the trip and its route have ended before, when in the week it
+leaves, and how many calls it makes.
 """
 
 from datetime import date
@@ -16,51 +16,68 @@ from timepoint.models.fitting import Evaluated, evaluate, fit_linear, with_histo
 from timepoint.operators.visits import RUN_KEY
 from timepoint.sources.scratch import materialize
 
+# In a trip's history, a run that ends within about this much of the limit counts as partly late.
+NEAR_MISS_SECONDS = 120
+
+REGULARISATION = 0.06
+
 _HISTORY = {
-    "source_share": (["source_id"], 30),
-    "route_share": (["source_id", "route_id"], 8),
-    "trip_share": (["trip_id"], 10),
+    "source_lateness": (["source_id"], 30),
+    "route_lateness": (["source_id", "route_id"], 4),
+    "direction_lateness": (["route_id", "first_stop"], 8),
+    "trip_lateness": (["trip_id"], 8),
 }
 
 
-def _log_odds(share: str) -> Column:
-    return F.log(F.col(share) / (1 - F.col(share)))
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _outcomes(runs: DataFrame, calls: DataFrame, is_training: Column) -> DataFrame:
+    """The runs with their plan. Only those of the training dates have a ``label`` and ``lateness``."""
+    excess = F.col("last_delay") - ON_TIME_SECONDS
+    lateness = 0.001 + 0.998 * _logistic(excess / NEAR_MISS_SECONDS)
+    plans = calls.groupBy("trip_id").agg(
+        F.min("departure_seconds").alias("leaves"),
+        F.min_by("stop_id", "stop_sequence").alias("first_stop"),
+        F.count("*").alias("calls"),
+    )
+    return runs.select(
+        *RUN_KEY,
+        "route_id",
+        "source_id",
+        (excess > 0).alias("ended_late"),
+        F.when(is_training, (excess > 0).cast("int")).alias("label"),
+        F.when(is_training, lateness.cast("decimal(4,3)")).alias("lateness"),
+    ).join(plans, "trip_id", "left")
 
 
 def forecast_late_runs(runs: DataFrame, calls: DataFrame, first_test_date: date) -> Evaluated:
     """Learn from the ``run_summaries`` before ``first_test_date``, and forecast those from then on."""
-    is_training, late = F.col("service_date") < first_test_date, F.col("ended_late").cast("int")
-    plans = calls.groupBy("trip_id").agg(F.min("departure_seconds").alias("leaves"), F.count("*").alias("calls"))
-    outcomes = materialize(
-        runs.select(*RUN_KEY, "route_id", "source_id", (F.col("last_delay") > ON_TIME_SECONDS).alias("ended_late"))
-        .withColumn("label", F.when(is_training, late))
-        .join(plans, "trip_id", "left")
-    )
-    late_runs, all_runs, usual_calls = outcomes.where(is_training).agg(
-        F.count_if("ended_late"), F.count("*"), F.avg("calls")
-    ).first()
+    is_training, history = F.col("service_date") < first_test_date, F.col("trip_lateness")
+    outcomes = materialize(_outcomes(runs, calls, is_training))
+    late_share, usual_calls = outcomes.where(is_training).agg(F.avg("label"), F.avg("calls")).first()
+    late_share = 0.5 if late_share is None else late_share
 
     is_weekday = date_day_type(F.col("service_date")) == "weekday"
+    time_of_day = F.when(F.isnotnull("leaves"), hour_bucket(F.col("leaves"))).otherwise("unknown")
     features = {
-        "route_odds": _log_odds("route_share"),
-        "trip_odds": _log_odds("trip_share"),
+        "history_odds": F.log(F.try_divide(history, 1 - history)),
         "weekday": is_weekday.cast("int"),
-        "weekday_peak": (is_weekday & hour_bucket(F.col("leaves")).isin("am_peak", "pm_peak")).cast("int"),
+        "weekday_peak": (is_weekday & time_of_day.isin("am_peak", "pm_peak")).cast("int"),
+        "quiet_hours": time_of_day.isin("evening", "night").cast("int"),
         "length": F.log(F.coalesce("calls", F.lit(usual_calls or 1))),
     }
-    overall = (late_runs + 1) / (all_runs + 2)
-    described = materialize(with_history(outcomes, "label", _HISTORY, overall).withColumns(features))
+    described = materialize(with_history(outcomes, "lateness", _HISTORY, late_share).withColumns(features))
 
-    probability = F.col("trip_share")
-    if 0 < late_runs < all_runs:
-        log_odds = fit_linear(LogisticRegression(regParam=0.02), described.where(is_training), list(features))
-        probability = 1 / (1 + F.exp(-log_odds))
+    probability = history
+    if 0 < late_share < 1:
+        regression = LogisticRegression(regParam=REGULARISATION)
+        probability = _logistic(fit_linear(regression, described.where(is_training), list(features)))
 
     forecasts = described.where(~is_training).select(
         *RUN_KEY, "route_id", "ended_late", probability.alias("late_probability")
     )
-    errors = {
-        "model": F.pow(F.col("late_probability") - late, 2),
-        "constant": F.pow(late - late_runs / max(all_runs, 1), 2),
-    }
+    late = F.col("ended_late").cast("int")
+    errors = {"model": F.pow(F.col("late_probability") - late, 2), "constant": F.pow(late - late_share, 2)}
     return evaluate("Mean squared error of late probabilities", forecasts, errors)

@@ -1,8 +1,8 @@
 """Grouping routes by how their punctuality varies over the day."""
 
-from itertools import count
+from itertools import count, islice
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from timepoint.config import MIN_SAMPLES
 from timepoint.functions.buckets import HOUR_BUCKETS
 from timepoint.functions.scores import on_time_share
 from timepoint.operators.scoring import delay_totals
+from timepoint.session import side_by_side
 from timepoint.sources.scratch import materialize
 
 SHARES = [f"{bucket}_share" for bucket in HOUR_BUCKETS]
@@ -29,14 +30,26 @@ def route_profiles(events: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFra
 
 
 def _centres(points: DataFrame, clusters: int, starts: int) -> list[list[float]]:
-    """The centres of the best of ``starts`` k-means fits that leave no cluster empty."""
+    """The centres of the best of ``starts`` k-means fits that leave no cluster empty.
+
+    Should all leave one empty, they are tried again with a more thorough choice of first centres.
+    """
     first = points.select(SHARES).take(clusters + 1)
     if len(first) <= clusters:
         return sorted(map(list, first))
     vectors = points.select(array_to_vector(F.array(*SHARES)).alias("features"), "count")
-    models = (KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=1e-3).fit(vectors) for seed in count())
-    full = (model for model in models if len(model.clusterCenters()) == clusters and all(model.summary.clusterSizes))
-    best = min((next(full) for _ in range(starts)), key=lambda model: model.summary.trainingCost)
+
+    def fit(seed: int) -> KMeansModel:
+        means = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=1e-3)
+        return means.setInitSteps(2 + seed // starts).fit(vectors)
+
+    def is_full(model: KMeansModel) -> bool:
+        return len(model.clusterCenters()) == clusters and all(model.summary.clusterSizes)
+
+    seeds, full = count(), []
+    while not full:
+        full = list(filter(is_full, side_by_side(points.sparkSession, fit, islice(seeds, starts))))
+    best = min(full, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 

@@ -3,11 +3,14 @@
 A position fits a trip if it lies close to the line between two of its calls, at a time that implies
 a believable delay. One position fits many trips, so its neighbours on the vehicle's track vote as
 well: the right trip fits all three with nearly the same delay, and a neighbour may even name it.
+A run that another vehicle names is probably not this one's.
 
 Place is settled before time. Positions are first snapped to *segments*, the distinct pairs of
 successive stops, and only then joined to the *legs* that trips make along those segments.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from timepoint.functions import geo, times
 from timepoint.operators.scoring import stop_details
 from timepoint.operators.spreading import join_in_pieces, spread
 from timepoint.operators.vehicles import FIX_KEY, MAX_STEP_SECONDS, VEHICLE_KEY
+from timepoint.operators.visits import RUN_KEY
 from timepoint.sources.scratch import materialize
 
 # How far from its line, and from its timetable, a vehicle can be.
@@ -26,9 +30,17 @@ MAX_LATE_SECONDS = 2700
 # A leg that is faster, even with a minute added for rounded times, has a misplaced stop.
 MAX_LEG_METRES_PER_SECOND = 60
 
-# Evidence, in natural-log odds: for a position that fits, and for a neighbour that names the trip.
+# Evidence, in natural-log odds: for a position that fits, for a neighbour that names the trip,
+# and against a run that another vehicle names.
 FIT_EVIDENCE = 4.0
 NAME_EVIDENCE = 4.0
+TAKEN_EVIDENCE = 8.0
+# What a run must beat: the chance that the vehicle is on a trip that the timetable lacks.
+UNSCHEDULED_EVIDENCE = 2.0
+# A run also gains this much whenever the number of the vehicle's unnamed fixes that fit it, within
+# this time either way, doubles.
+TRACK_EVIDENCE = 3.0
+TRACK_SECONDS = 1200
 # One unit of evidence is lost per this much offset, earliness, lateness or drift of the delay.
 OFFSET_METRES = 50
 EARLY_SECONDS = 120
@@ -41,7 +53,6 @@ _SLOT_SECONDS = 1800
 _REACH = _STRETCH_METRES / 2 + MAX_OFFSET_METRES
 
 _SEGMENT = ["from_stop_id", "stop_id"]
-_RUN = ["trip_id", "service_date"]
 _ANY_FLEET = "any"
 
 
@@ -153,11 +164,38 @@ def _fits(snapped: DataFrame, legs: DataFrame, zone: str) -> DataFrame:
         join_in_pieces(searches, offers, [*_SEGMENT, "slot"])
         .withColumn("delay", clock - leaves - (arrives - leaves) * F.col("along"))
         .where(delay.between(-MAX_EARLY_SECONDS, MAX_LATE_SECONDS))
-        .groupBy(*FIX_KEY, *_RUN, F.col("voter.fix_time").alias("voted_at"))
+        .groupBy(*FIX_KEY, *RUN_KEY, F.col("voter.fix_time").alias("voted_at"))
         .agg(F.max(F.struct(evidence.alias("evidence"), "delay", "offset")).alias("fit"))
     )
 
 
+def _candidates(fits: DataFrame, steps: DataFrame, trips: DataFrame, services: DataFrame) -> DataFrame:
+    """The scheduled runs that fit each fix, with all the ``evidence`` for them."""
+    vehicle = F.struct(*VEHICLE_KEY)
+    sole_namer = F.when(F.min(vehicle) == F.max(vehicle), F.min(vehicle)).alias("named_by")
+    own_fit = F.max(F.when(F.col("voted_at") == F.col("fix_time"), F.col("fit")))
+    votes = F.sum("fit.evidence") - (F.max("fit.delay") - F.min("fit.delay")) / DRIFT_SECONDS
+    wider_track = (
+        Window.partitionBy(*VEHICLE_KEY, *RUN_KEY).orderBy("fix_time").rangeBetween(-TRACK_SECONDS, TRACK_SECONDS)
+    )
+    evidence = (
+        F.col("votes")
+        + F.log2(F.count("*").over(wider_track)) * TRACK_EVIDENCE
+        - F.when(F.col("named_by") != vehicle, TAKEN_EVIDENCE).otherwise(0)
+    )
+    return (
+        fits.groupBy(*FIX_KEY, *RUN_KEY)
+        .agg(own_fit.alias("own"), votes.alias("votes"))
+        .where(F.isnotnull("own"))
+        .join(trips.select("trip_id", "service_id").distinct(), "trip_id")
+        .join(services, ["service_id", "service_date"], "left_semi")
+        .drop("service_id")
+        .distinct()
+        .join(steps.groupBy(*RUN_KEY).agg(sole_namer), list(RUN_KEY), "left")
+        .select(*FIX_KEY, *RUN_KEY, F.round(evidence, 6).alias("evidence"), "own.delay", "own.offset")
+    )
+
+
 def match_vehicles_to_trips(
     steps: DataFrame,
     calls: DataFrame,
@@ -168,25 +206,15 @@ def match_vehicles_to_trips(
 ) -> DataFrame:
     """Every fix of the ``vehicle_steps`` that names no trip, with the likeliest run or else nulls.
 
-    ``confidence`` is that run's share of the odds of all ``candidate_count`` runs that fit.
+    ``confidence`` is that run's share of the odds, among the ``candidate_count`` runs that fit and
+    an unscheduled trip.
     """
     steps, legs = materialize(steps), materialize(_legs(calls, stops))
     snapped = materialize(_snap(_voters(steps), materialize(_segment_index(legs, steps))))
-    own_fit = F.max(F.when(F.col("voted_at") == F.col("fix_time"), F.col("fit")))
-    drift = F.max("fit.delay") - F.min("fit.delay")
-    candidates = (
-        _fits(snapped, legs, zone)
-        .groupBy(*FIX_KEY, *_RUN)
-        .agg(own_fit.alias("own"), F.round(F.sum("fit.evidence") - drift / DRIFT_SECONDS, 6).alias("evidence"))
-        .where(F.isnotnull("own"))
-        .join(trips.select("trip_id", "service_id").distinct(), "trip_id")
-        .join(services, ["service_id", "service_date"], "left_semi")
-        .select(*FIX_KEY, *_RUN, "evidence", "own.delay", "own.offset")
-        .distinct()
-    )
+    candidates = _candidates(_fits(snapped, legs, zone), steps, trips, services)
     chosen = candidates.groupBy(*FIX_KEY).agg(
-        F.max(F.struct("evidence", *_RUN, "delay", "offset")).alias("best"),
-        F.sum(F.exp("evidence")).alias("all_odds"),
+        F.max(F.struct("evidence", *RUN_KEY, "delay", "offset")).alias("best"),
+        (F.sum(F.exp("evidence")) + math.exp(UNSCHEDULED_EVIDENCE)).alias("all_odds"),
         F.count("*").alias("candidate_count"),
     )
     unnamed = steps.where(F.isnull("trip_id")).select(*FIX_KEY, "latitude", "longitude")

@@ -80,7 +80,7 @@ def _label_touching(cells: DataFrame) -> DataFrame:
     named = materialize(cells.withColumn("node", name(*map(F.col, _CELL))))
     steps = F.lit([list(step) for step in product((-1, 0, 1), repeat=3) if step > (0, 0, 0)])
     neighbour = name(*(F.col(axis) + F.col("step")[index] for index, axis in enumerate(_CELL)))
-    around = named.withColumn("step", F.explode(steps)).select(F.col("node").alias("from_node"), neighbour.alias("node"))
+    around = named.withColumn("step", F.explode(steps)).select("node", neighbour).toDF("from_node", "node")
     groups = connected_components(around.join(named.select("node"), "node", "left_semi"))
     return named.join(groups, "node", "left").select(*_CELL, F.coalesce("component", "node").alias("incident_id"))
 

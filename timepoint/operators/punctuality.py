@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from timepoint.config import LOCAL_ZONE
+from timepoint.functions.buckets import date_day_type, hour_bucket
 from timepoint.functions.scores import EXACT, exact_percentile, is_on_time
-from timepoint.operators.visits import RUN_KEY, VISIT_KEY, along_run, last_reports
+from timepoint.functions.times import date_of
+from timepoint.operators.visits import RUN_KEY, VISIT_KEY, along_run, hops, last_reports
 from timepoint.sources.scratch import materialize
 
 NORMAL_95 = 1.96
@@ -125,3 +128,30 @@ def prediction_accuracy(reports: DataFrame) -> DataFrame:
         F.avg(F.abs(error)).alias("mean_abs_error_seconds"),
         F.avg((F.abs(error) <= 60).cast("int")).alias("within_minute_share"),
     )
+
+
+def running_time_advice(
+    visits: DataFrame, min_hops: int = 10, step_seconds: int = 30, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """The segments of a route whose planned running time is wrong at some local time of day.
+
+    Advice is given only where three hops in four err the same way by at least ``step_seconds``. It
+    is the median time lost, in whole steps: positive to add running time, negative to remove slack.
+    """
+    planned = F.col("planned_time")
+    low, middle, high = (exact_percentile("gain_seconds", share).cast("int") for share in (0.25, 0.5, 0.75))
+    segments = hops(visits).where(planned.isNotNull()).groupBy(
+        "route_id",
+        "from_stop_id",
+        "to_stop_id",
+        date_day_type(date_of(planned, zone)).alias("day_type"),
+        hour_bucket(planned, zone).alias("hour_bucket"),
+    )
+    measured = segments.agg(
+        F.count("*").alias("hop_count"),
+        middle.alias("median_gain_seconds"),
+        ((low >= step_seconds) | (high <= -step_seconds)).alias("is_consistent"),
+    )
+    change = F.round(F.col("median_gain_seconds") / step_seconds).cast("int") * step_seconds
+    advised = measured.where(F.col("is_consistent") & (F.col("hop_count") >= min_hops))
+    return advised.drop("is_consistent").withColumn("change_seconds", change)

@@ -1,4 +1,4 @@
-"""The service that was planned, and the part of it that was cancelled or never appeared."""
+"""The service that was planned, and the part of it that was cancelled, skipped or never appeared."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from timepoint.config import LOCAL_ZONE
 from timepoint.functions.buckets import date_day_type
 from timepoint.functions.times import day_origin, floor_to, slots_between, valid_date
-from timepoint.operators.entities import trip_reports
+from timepoint.operators.entities import stop_updates, trip_reports
 from timepoint.operators.spreading import spread
 from timepoint.schemas import WEEKDAYS
 from timepoint.sources.scratch import materialize
@@ -134,3 +134,22 @@ def route_cancellation_rates(runs: DataFrame) -> DataFrame:
         F.count_if(~is_cancelled & F.isnotnull("cancelled_at")).alias("reinstated_runs"),
     )
     return counts.withColumn("cancellation_rate", F.col("cancelled_runs") / F.col("run_count"))
+
+
+def skipped_stop_rates(trip_entities: DataFrame) -> DataFrame:
+    """Per route and stop, how many visits ended as skipped.
+
+    A skipped stop seldom has a delay, so it leaves no event and the scores never see it.
+    """
+    trips = trip_reports(trip_entities).withColumn("service_date", valid_date(F.col("start_date")))
+    visit = ["trip_id", "service_date", "stop_sequence"]
+    is_skipped = F.col("update.schedule_relationship").eqNullSafe("SKIPPED").alias("is_skipped")
+    order = ["run_timestamp", "source_id", "entity_position", "update_position"]
+    reports = stop_updates(trips).dropna(subset=[*visit, "route_id"]).select(
+        *visit, F.struct(*order, "route_id", "stop_id", is_skipped).alias("report")
+    )
+    visits = reports.groupBy(visit).agg(F.max("report").alias("last")).select("last.*")
+    counts = visits.where(F.isnotnull("stop_id")).groupBy("route_id", "stop_id").agg(
+        F.count("*").alias("visit_count"), F.count_if("is_skipped").alias("skipped_visits")
+    )
+    return counts.withColumn("skip_rate", F.col("skipped_visits") / F.col("visit_count"))

@@ -131,6 +131,8 @@ def hops(visits: DataFrame) -> DataFrame:
     travel = F.col("observed_time") - F.col("before.observed_time")
     return visits.withColumn("before", before).where(F.col("before.stop_id") != F.col("stop_id")).select(
         "source_id",
+        "route_id",
+        (F.col("observed_time") - F.col("delay_seconds")).alias("planned_time"),
         F.col("before.stop_id").alias("from_stop_id"),
         F.col("stop_id").alias("to_stop_id"),
         (F.col("delay_seconds") - F.col("before.delay_seconds")).alias("gain_seconds"),

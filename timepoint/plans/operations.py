@@ -23,6 +23,11 @@ def segment_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.segment_delays(stop_visits(spark, data_dir)).drop("source_id")
 
 
+def running_time_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the timetable should add or remove running time, by route, segment and time of day."""
+    return punctuality.running_time_advice(stop_visits(spark, data_dir))
+
+
 def on_time_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's on-time share with error margins that allow for whole runs being late."""
     return punctuality.on_time_confidence(stop_visits(spark, data_dir))

@@ -1,5 +1,6 @@
 SELECT stop_id, row_number() OVER (PARTITION BY stop_id
-                                   ORDER BY predicted_time, source_id, entity_position, update_position) AS board_position,
+                                   ORDER BY predicted_time, source_id, entity_position, update_position)
+           AS board_position,
        source_id, trip_id, route_id, predicted_time, delay_seconds AS delay_sec,
        CASE WHEN predicted_time - 1775230200 <= 30 THEN 'Due'
             ELSE round((predicted_time - 1775230200) / 60)::BIGINT || ' min' END AS eta_label,

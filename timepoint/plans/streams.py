@@ -47,7 +47,8 @@ def stream_latest_snapshot(spark: SparkSession, data_dir: str, *, out_dir: str |
 def stream_feed_outages(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Track when a source's feed was not collected; late files withdraw the outages they fill."""
     data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("outages")
-    return feeds.stream_feed_outages({feed: data.snapshot_stream(feed, ["header", "entity"]) for feed in FEEDS}, folder).wait()
+    polls = {feed: data.snapshot_stream(feed, skip=["header", "entity"]) for feed in FEEDS}
+    return feeds.stream_feed_outages(polls, folder).wait()
 
 
 def stream_vehicle_map(

@@ -72,3 +72,9 @@ def missing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each route's runs that the feed cancelled, by day type."""
     return service.route_cancellation_rates(NetworkData(spark, data_dir).run_states())
+
+
+def skipped_stop_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each route drove past each of its stops, which delay scores cannot show."""
+    snapshots = NetworkData(spark, data_dir).snapshots(TRIP_UPDATES, skip=["id", "vehicle", "start_time"])
+    return service.skipped_stop_rates(feed_entities(snapshots))

@@ -47,7 +47,30 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+class OwnPath:
+    """A file or folder that this run made. Nothing else can be removed through this module."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self.name = path.rpartition("/")[2]
+        self._store, self._location = _locate(spark, path)
+
+    def remove(self) -> None:
+        """Remove it, with its content."""
+        self._store.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder now, and remove it when the application ends."""
+        self._store.mkdirs(self._location)
+        self._store.deleteOnExit(self._location)
+
+
+def new_folder(spark: SparkSession, parent: str, prefix: str) -> OwnPath:
+    """A folder with a fresh, random name, which comes to exist when it is first written to."""
+    return OwnPath(spark, f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}")
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> OwnPath:
     """Create a small text file that appears whole or not at all. It must not exist yet."""
     store, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
@@ -58,21 +81,4 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if store.exists(location) or not store.rename(draft, location):
         raise FileExistsError(f"{path} was created by another writer")
-
-
-class OwnFolder:
-    """A folder with a fresh, random name. Only such folders can be removed through this module."""
-
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.name = f"{prefix}{uuid.uuid4().hex}"
-        self.path = f"{parent.rstrip('/')}/{self.name}"
-        self._store, self._location = _locate(spark, self.path)
-
-    def remove(self) -> None:
-        """Remove the folder and its content."""
-        self._store.delete(self._location, True)
-
-    def remove_at_exit(self) -> None:
-        """Create the folder now, and remove it when the application ends."""
-        self._store.mkdirs(self._location)
-        self._store.deleteOnExit(self._location)
+    return OwnPath(spark, path)

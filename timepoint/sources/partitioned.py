@@ -51,7 +51,8 @@ class PartitionedTable:
         self.schema = schema
         self.column = column
         self.file_format = file_format
-        self._written: list[files.OwnFolder] = []
+        self._own_revisions: list[files.OwnPath] = []
+        self._own_commits: list[files.OwnPath] = []
 
     @classmethod
     def shaped_like(cls, rows: DataFrame, path: str, column: str) -> "PartitionedTable":
@@ -90,14 +91,14 @@ class PartitionedTable:
 
         Rows that are already ``clustered`` by partition are written without a shuffle.
         """
-        revision = files.OwnFolder(self.spark, self.path, "revision=r")
+        revision = files.new_folder(self.spark, self.path, "revision=r")
         (
             (rows.select(self.schema.names) if clustered else self._by_partition(rows))
             .withColumn("revision", F.lit(revision.name.removeprefix("revision=")))
             .write.option("partitionOverwriteMode", "static")
             .save(self.path, self.file_format, "overwrite", ["revision", self.column])
         )
-        self._written = [revision]
+        self._own_revisions, self._own_commits = [revision], []
         self._commit(_Commit(1, self._content(revision), None))
 
     def replace(
@@ -113,7 +114,7 @@ class PartitionedTable:
         that are ``staying`` as they are get copied beside them, without a shuffle.
         """
         last = self._last_commit()
-        revision = files.OwnFolder(self.spark, self.path, "revision=r")
+        revision = files.new_folder(self.spark, self.path, "revision=r")
         content = self._by_partition(rows) if staying is None else staying.unionByName(self._by_partition(rows))
         content.write.save(revision.path, self.file_format, partitionBy=self.column)
         replaced, written = set(map(str, partitions)), self._content(revision)
@@ -123,7 +124,7 @@ class PartitionedTable:
         progress = last.progress if progress is None else progress
         self._commit(_Commit(last.number + 1, kept | written, progress))
         self._release(in_use=set(last.revisions.values()))
-        self._written.append(revision)
+        self._own_revisions.append(revision)
 
     def merge(
         self,
@@ -144,35 +145,42 @@ class PartitionedTable:
         self.replace(changes, touched, staying=self.read(touched).join(changes.select(keys), keys, "left_anti"))
         return touched
 
-    def superseded_folders(self) -> list[str]:
-        """Revisions that nothing points at any more, for a retention policy to expire."""
+    def superseded_paths(self) -> list[str]:
+        """The revisions and commit files that the table no longer needs.
+
+        A writer removes only what it wrote itself. What earlier runs wrote is left to
+        the store's retention policy, which should act while no writer is running.
+        """
         in_use = set(self._last_commit().revisions.values())
-        names = set(files.list_names(self.spark, self.path)) - in_use
-        return [f"{self.path}/{name}" for name in sorted(names) if name.startswith("revision=")]
+        names = sorted(set(files.list_names(self.spark, self.path)) - in_use)
+        return [f"{self.path}/{name}" for name in names if name.startswith("revision=")] + self._commit_files()[:-1]
 
     def _by_partition(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files; Spark splits a large one over many tasks."""
         return rows.select(self.schema.names).hint("rebalance", self.column)
 
-    def _content(self, revision: files.OwnFolder) -> dict[str, str]:
+    def _content(self, revision: files.OwnPath) -> dict[str, str]:
         prefix = f"{self.column}="
         names = files.list_names(self.spark, revision.path)
         return {name.removeprefix(prefix): revision.name for name in names if name.startswith(prefix)}
 
     def _release(self, in_use: set[str]) -> None:
-        """Remove this writer's own revisions one commit after they were superseded."""
-        for revision in self._written:
+        """Remove what this writer made, one commit after it was superseded so that readers can finish."""
+        while len(self._own_commits) > 2:
+            self._own_commits.pop(0).remove()
+        for revision in self._own_revisions:
             if revision.name not in in_use:
                 revision.remove()
-        self._written = [revision for revision in self._written if revision.name in in_use]
+        self._own_revisions = [revision for revision in self._own_revisions if revision.name in in_use]
 
-    def _last_commit(self) -> _Commit:
+    def _commit_files(self) -> list[str]:
         folder = f"{self.path}/_commits"
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
-            return _NOTHING
-        return _Commit(**json.loads(files.read_text(self.spark, f"{folder}/{max(names)}")))
+        return sorted(f"{folder}/{name}" for name in files.list_names(self.spark, folder) if name.endswith(".json"))
+
+    def _last_commit(self) -> _Commit:
+        paths = self._commit_files()
+        return _Commit(**json.loads(files.read_text(self.spark, paths[-1]))) if paths else _NOTHING
 
     def _commit(self, commit: _Commit) -> None:
         path = f"{self.path}/_commits/{commit.number:012d}.json"
-        files.create_text(self.spark, path, json.dumps(commit._asdict()))
+        self._own_commits.append(files.create_text(self.spark, path, json.dumps(commit._asdict())))

@@ -6,15 +6,19 @@ column expressions, each against its own header. A network-wide file is large an
 it goes through the CSV reader, which splits it over tasks.
 """
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from timepoint import schemas
 from timepoint.sources import files
 from timepoint.sources.tables import MissingTimetableError, Timetable, no_rows
 
+log = logging.getLogger(__name__)
+
 WANTED_FILES = [f"{name}.txt" for name in schemas.TIMETABLE]
 
 # A cell may open with a quoted part, which can hold commas, line breaks and doubled quotes.
@@ -22,6 +26,9 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
 
+# A cast alone would also accept words such as "NaN" and "inf", and "5d".
+_PLAIN_NUMBER = r"^[\s\d.eE+-]+$"
+
 
 def _cells(record: Column) -> Column:
     """A record's cells, unquoted. Most records have no quotes and need only a split."""
@@ -87,12 +94,14 @@ def text_table(records: DataFrame, name: str) -> DataFrame:
 
 def with_declared_types(table: DataFrame, name: str) -> DataFrame:
     """Cast a table's text to its declared types; unreadable cells and absent columns are null."""
-    return table.withColumns(
-        {
-            field.name: (F.col(field.name) if field.name in table.columns else F.lit(None)).try_cast(field.dataType)
-            for field in schemas.TIMETABLE[name]
-        }
-    )
+
+    def typed(field: StructField) -> Column:
+        text = F.col(field.name) if field.name in table.columns else F.lit(None).cast("string")
+        if field.dataType == schemas.DOUBLE:
+            text = F.when(text.rlike(_PLAIN_NUMBER), text)
+        return text.try_cast(field.dataType)
+
+    return table.withColumns({field.name: typed(field) for field in schemas.TIMETABLE[name]})
 
 
 def read_schedule_files(
@@ -130,8 +139,8 @@ def read_schedule_table(spark: SparkSession, root: str, version: int, name: str)
     reader = spark.read.options(header=True, escape='"')
     if files.is_folder(spark, path):
         # With a null marker that never occurs, a quoted empty cell stays empty text.
-        text = reader.csv(path, multiLine=True, lineSep="\n", nullValue="\0")
-    elif files.exists(spark, path):
+        return reader.csv(path, declared, multiLine=True, lineSep="\n", nullValue="\0", enforceSchema=False)
+    if files.exists(spark, path):
         text = reader.csv(path)
     elif files.has_match(spark, f"{root}/{version}/*/{name}.txt"):
         text = text_table(file_records(read_schedule_files(spark, root, version, f"{name}.txt")), name)
@@ -149,11 +158,23 @@ def read_schedule_versions(spark: SparkSession, root: str, name: str) -> DataFra
     return reduce(DataFrame.union, downloads)
 
 
+def read_table_in_force(spark: SparkSession, root: str, version: int, name: str) -> DataFrame:
+    """A table of one download or, if that lacks it, of the newest earlier download that has it."""
+    for earlier in reversed(schedule_versions(spark, root)):
+        places = (f"{root}/{earlier}/{name}.txt", f"{root}/{earlier}/*/{name}.txt")
+        if earlier <= version and any(files.has_match(spark, place) for place in places):
+            if earlier < version:
+                log.warning("Timetable %d has no %s.txt; using that of %d", version, name, earlier)
+            return read_schedule_table(spark, root, earlier, name)
+    log.warning("No timetable up to %d has a %s.txt", version, name)
+    return no_rows(spark, schemas.TIMETABLE[name])
+
+
 def read_timetable(spark: SparkSession, root: str, version: int | None = None) -> Timetable:
     """The timetable in one dated folder, by default the newest."""
     if version is None:
         version = schedule_versions(spark, root)[-1]
-    tables = (read_schedule_table(spark, root, version, name) for name in ("stop_times", "trips", "calendar"))
+    tables = (read_table_in_force(spark, root, version, name) for name in ("stop_times", "trips", "calendar"))
     return Timetable(*tables, version=str(version))
 
 

@@ -12,20 +12,20 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timepoint.sources.files import OwnFolder
+from timepoint.sources.files import OwnPath, new_folder
 
-_application_folders: dict[tuple[str, str | None], OwnFolder] = {}
-_block_folder: ContextVar[OwnFolder | None] = ContextVar("scratch_block_folder", default=None)
+_application_folders: dict[tuple[str, str | None], OwnPath] = {}
+_block_folder: ContextVar[OwnPath | None] = ContextVar("scratch_block_folder", default=None)
 
 
-def _application_folder(spark: SparkSession) -> OwnFolder:
+def _application_folder(spark: SparkSession) -> OwnPath:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared and context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     key = (context.applicationId, shared)
     if key not in _application_folders:
-        folder = OwnFolder(spark, shared or tempfile.gettempdir(), "timepoint-")
+        folder = new_folder(spark, shared or tempfile.gettempdir(), "timepoint-")
         folder.remove_at_exit()
         _application_folders[key] = folder
     return _application_folders[key]
@@ -40,7 +40,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_block(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch data made inside the block on leaving it, as a stream must every batch."""
-    folder = OwnFolder(spark, _application_folder(spark).path, "block-")
+    folder = new_folder(spark, _application_folder(spark).path, "block-")
     token = _block_folder.set(folder)
     try:
         yield

@@ -1,9 +1,9 @@
-"""Feed snapshots as JSON documents under ``<root>/<feed>``.
+"""Feed snapshots as JSON documents, in two layouts under one root.
 
-A feed's folder has one of two layouts. A collector drops one file per poll, at
-``<run_timestamp>.json`` or ``<source_id>/<run_timestamp>.json``. ``write_snapshots`` keeps an
-*archive* instead, with one document per line and partitioned by poll date, because billions of
-tiny files can be neither listed nor scanned.
+A collector drops one file per poll, at ``<feed>/<run_timestamp>.json`` or
+``<feed>/<source_id>/<run_timestamp>.json``. ``write_snapshots`` keeps ``archive/<feed>`` instead,
+with one document per line and partitioned by poll date, because billions of tiny files can be
+neither listed nor scanned.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,8 @@ from timepoint import schemas
 from timepoint.functions.times import date_of
 from timepoint.sources import files
 from timepoint.sources.partitioned import PartitionedTable
-from timepoint.sources.tables import no_rows
 
+_POLL_KEY = ["source_id", "run_timestamp"]
 _POLL_PATH = r"(?:^|/)(?:(\d+)/)?(\d+)\.json$"
 _POLL_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 
@@ -25,7 +25,7 @@ def snapshot_archive(
 ) -> PartitionedTable:
     """The archive of one feed."""
     schema = schemas.extended(schemas.snapshot_schema(feed, document), poll_date=schemas.DATE)
-    return PartitionedTable(spark, f"{root}/{feed}", schema, "poll_date", "json")
+    return PartitionedTable(spark, f"{root}/archive/{feed}", schema, "poll_date", "json")
 
 
 def write_snapshots(snapshots: DataFrame, root: str, feed: str) -> DataFrame:
@@ -36,7 +36,12 @@ def write_snapshots(snapshots: DataFrame, root: str, feed: str) -> DataFrame:
     document = snapshots.select("header", "entity").schema
     archive = snapshot_archive(snapshots.sparkSession, root, feed, document)
     dated = snapshots.withColumn("poll_date", date_of(F.col("run_timestamp")))
-    return archive.read(archive.upsert(dated, ["source_id", "run_timestamp"]))
+    return archive.read(archive.upsert(dated, _POLL_KEY))
+
+
+def has_poll_files(spark: SparkSession, root: str, feed: str) -> bool:
+    """Whether a collector keeps a folder for this feed."""
+    return files.exists(spark, f"{root}/{feed}")
 
 
 def _with_poll_from_path(documents: DataFrame, feed: str) -> DataFrame:
@@ -55,17 +60,16 @@ def _with_poll_from_path(documents: DataFrame, feed: str) -> DataFrame:
 def read_snapshots(
     spark: SparkSession, root: str, feed: str, document: StructType | None = None
 ) -> DataFrame:
-    """All snapshots of a feed, in either layout; none if the feed has never been collected.
+    """All snapshots of a feed. Where both layouts hold a poll, the collector's file counts.
 
     Undeclared fields are dropped, unless ``document`` gives a wider schema.
     """
-    archive = snapshot_archive(spark, root, feed, document)
-    if archive.exists():
-        return archive.read().drop("poll_date")
-    if not files.exists(spark, archive.path):
-        return no_rows(spark, schemas.snapshot_schema(feed, document))
+    archived = snapshot_archive(spark, root, feed, document).read().drop("poll_date")
+    if not has_poll_files(spark, root, feed):
+        return archived
     reader = spark.read.schema(document or schemas.document_schema(feed))
-    return _with_poll_from_path(reader.options(**_POLL_FILE_OPTIONS).json(archive.path), feed)
+    loose = _with_poll_from_path(reader.options(**_POLL_FILE_OPTIONS).json(f"{root}/{feed}"), feed)
+    return loose.unionByName(archived.join(loose, _POLL_KEY, "left_anti"))
 
 
 def stream_snapshots(

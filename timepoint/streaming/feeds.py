@@ -18,7 +18,8 @@ def stream_entities(snapshots: DataFrame, folder: str, interval: str | None = No
     rows = entities.feed_entities(snapshots.withColumn("poll_date", date_of(F.col("run_timestamp"))))
     path = f"{folder}/entities"
     writer = rows.writeStream.format("parquet").partitionBy("poll_date").option("path", path)
-    return StreamJob([start(writer, folder, interval)], lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    query = start(writer, folder, interval)
+    return StreamJob([query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
 def live_state(snapshots: DataFrame) -> DataFrame:

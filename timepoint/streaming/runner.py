@@ -4,9 +4,9 @@ Every job takes a stream of snapshots and a folder, which holds its checkpoint t
 tables. With an ``interval`` such as ``"30 seconds"`` it runs continuously; without, it works off
 the files at hand and stops. Started again on the same folder it goes on where it left off.
 
-Files land days late and must still count, so no job has a watermark. State that is bounded by the
-size of the network (scores, the live feed) lives in Spark's state store. State that grows with
-time (visits, alerts) lives in tables partitioned by time, of which a batch touches only a few.
+Files land days late and must still count, so no job has a watermark. State that stays small
+beside the feed (scores, the live snapshots, outages) lives in Spark's state store. State that grows
+with the feed (visits, alerts) lives in tables partitioned by time, of which a batch touches few.
 """
 
 from collections.abc import Callable
