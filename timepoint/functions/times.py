@@ -37,10 +37,11 @@ def valid_date(text: Column) -> Column:
 
 def timetable_seconds(text: Column) -> Column:
     """``H:M:S`` as seconds. There is no range check, because night trips run past 24:00."""
-    parts = F.split(text, ":")
-    hours, minutes, seconds = (F.get(parts, index).try_cast("bigint") for index in range(3))
+    head = F.substring_index(text, ":", 2)
+    parts = F.substring_index(head, ":", 1), F.substring_index(head, ":", -1), F.substr(text, F.length(head) + 2)
+    hours, minutes, seconds = (part.try_cast("bigint") for part in parts)
     whole_minutes = F.try_add(F.try_multiply(hours, F.lit(60)), minutes)
-    return F.when(F.size(parts) == 3, F.try_add(F.try_multiply(whole_minutes, F.lit(60)), seconds))
+    return F.try_add(F.try_multiply(whole_minutes, F.lit(60)), seconds)
 
 
 def floor_to(seconds: Column, step: int) -> Column:

@@ -57,6 +57,7 @@ def forecast_late_runs(runs: DataFrame, calls: DataFrame, first_test_date: date)
     is_training, history = F.col("service_date") < first_test_date, F.col("trip_lateness")
     outcomes = materialize(_outcomes(runs, calls, is_training))
     late_share, usual_calls = outcomes.where(is_training).agg(F.avg("label"), F.avg("calls")).first()
+    saw_both_outcomes = late_share not in (None, 0, 1)
     late_share = 0.5 if late_share is None else late_share
 
     is_weekday = date_day_type(F.col("service_date")) == "weekday"
@@ -71,7 +72,7 @@ def forecast_late_runs(runs: DataFrame, calls: DataFrame, first_test_date: date)
     described = materialize(with_history(outcomes, "lateness", _HISTORY, late_share).withColumns(features))
 
     probability = history
-    if 0 < late_share < 1:
+    if saw_both_outcomes:
         regression = LogisticRegression(regParam=REGULARISATION)
         probability = _logistic(fit_linear(regression, described.where(is_training), list(features)))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from timepoint.config import LOCAL_ZONE
 from timepoint.functions import geo, times
 from timepoint.operators.scoring import stop_details
-from timepoint.operators.spreading import join_in_pieces, spread
+from timepoint.operators.spreading import join_in_pieces, look_up, spread
 from timepoint.operators.vehicles import FIX_KEY, MAX_STEP_SECONDS, VEHICLE_KEY
 from timepoint.operators.visits import RUN_KEY
 from timepoint.sources.scratch import materialize
@@ -75,7 +75,7 @@ def _legs(calls: DataFrame, stops: DataFrame) -> DataFrame:
     return (
         calls.withColumn("arrives", F.coalesce("arrival_seconds", "departure_seconds"))
         .where(arrives.between(0, 2 * times.DAY))
-        .join(points, "stop_id")
+        .transform(look_up, points, ["stop_id"])
         .select(
             "trip_id",
             F.lag("stop_id").over(along_trip).alias("from_stop_id"),

@@ -19,18 +19,27 @@ from timepoint.sources.tables import Timetable
 POLL_SECONDS = 180
 
 
-def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of each named table and, for score tables, how many have a score."""
+def _stage(name: str, row_count: Column, confident_count: Column | None = None) -> Column:
+    return F.struct(
+        F.lit(name).alias("stage"),
+        F.zeroifnull(row_count).alias("row_count"),
+        F.lit(confident_count).cast("bigint").alias("confident_count"),
+    )
+
+
+def _measure(rows: DataFrame, *stages: Column) -> DataFrame:
+    """One row for each of the ``stages``, all aggregated in one pass over ``rows``."""
+    return rows.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
 
-    def counted(stage: str, rows: DataFrame) -> DataFrame:
-        confident = F.count("score_1_to_5") if "score_1_to_5" in rows.columns else F.lit(None)
-        return rows.select(
-            F.lit(stage).alias("stage"),
-            F.count("*").alias("row_count"),
-            confident.cast("bigint").alias("confident_count"),
-        )
 
-    return reduce(DataFrame.union, (counted(stage, rows) for stage, rows in stages.items()))
+def stage_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of each named table and, for score tables, how many have a score."""
+    scored = F.count("score_1_to_5")
+    counts = (
+        _measure(rows, _stage(name, F.count("*"), scored if "score_1_to_5" in rows.columns else None))
+        for name, rows in tables.items()
+    )
+    return reduce(DataFrame.union, counts)
 
 
 def scoring_audit(trip_entities: DataFrame, vehicle_entities: DataFrame, timetable: Timetable) -> DataFrame:
@@ -40,21 +49,22 @@ def scoring_audit(trip_entities: DataFrame, vehicle_entities: DataFrame, timetab
     the route scores and the stop scores.
     """
     inputs = {
-        "trip_update_entities": trip_entities,
         "vehicle_entities": vehicle_entities,
-        "raw_stop_events": entities.stop_observations(trip_entities).where(has_trip_keys()),
         "stop_times": timetable.stop_times,
         "trips": timetable.trips,
         "calendar": timetable.calendar,
     }
+    rows, events, scored = F.count("*"), F.sum("count").alias("events"), F.count_if(F.col("events") >= MIN_SAMPLES)
+    named_updates = F.sum(F.when(has_trip_keys(), entities.list_length("stop_time_update")))
+    trips = entities.trip_reports(trip_entities)
     sizes = materialize(stop_events(trip_entities, timetable).groupBy("route_id", *STOP_KEY).count())
-    stand_in = F.when(F.sum("count") >= MIN_SAMPLES, True).alias("score_1_to_5")
-    scores = {
-        "route_scores": sizes.groupBy(*ROUTE_KEY).agg(stand_in),
-        "stop_scores": sizes.groupBy(*STOP_KEY).agg(stand_in),
-    }
-    events = sizes.select(F.lit("stop_events"), F.coalesce(F.sum("count"), F.lit(0)), F.lit(None))
-    return stage_counts(inputs | scores).union(events)
+    return (
+        stage_counts(inputs)
+        .union(_measure(trips, _stage("trip_update_entities", rows), _stage("raw_stop_events", named_updates)))
+        .union(_measure(sizes, _stage("stop_events", events)))
+        .union(_measure(sizes.groupBy(*ROUTE_KEY).agg(events), _stage("route_scores", rows, scored)))
+        .union(_measure(sizes.groupBy(*STOP_KEY).agg(events), _stage("stop_scores", rows, scored)))
+    )
 
 
 def snapshot_inventory(snapshots: DataFrame, feed: str) -> DataFrame:
@@ -86,7 +96,7 @@ def feed_health(snapshots_by_feed: Mapping[str, DataFrame], late_seconds: int =
             "source_id",
             "run_timestamp",
             positive_epoch(F.col("header.timestamp")).alias("made_at"),
-            (entities.list_length("entity.id") == 0).alias("is_empty"),
+            (entities.entity_count() == 0).alias("is_empty"),
             landed_later_than(late_seconds).alias("is_late"),
         ),
     )

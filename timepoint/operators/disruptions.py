@@ -14,6 +14,7 @@ from timepoint.functions.geo import is_position
 from timepoint.functions.scores import exact_percentile
 from timepoint.operators.graph import connected_components
 from timepoint.operators.scoring import stop_details
+from timepoint.operators.spreading import look_up
 from timepoint.sources.scratch import materialize
 
 # Cells are about two kilometres wide and a quarter of an hour long.
@@ -39,7 +40,7 @@ def sightings(visits: DataFrame, stalls: DataFrame, runs: DataFrame, stops: Data
     places = stop_details(stops).where(is_position(F.col("stop_lat"), F.col("stop_lon"))).select(
         "stop_id", F.struct(F.col("stop_lat").alias("latitude"), F.col("stop_lon").alias("longitude")).alias("place")
     )
-    placed, runs = materialize(visits.join(places, "stop_id")), materialize(runs)
+    placed, runs = materialize(look_up(visits, places, ["stop_id"])), materialize(runs)
 
     def seen(rows: DataFrame, at: Column, trouble: Column) -> DataFrame:
         return rows.select("trip_id", "route_id", "place.*", at.alias("at"), trouble.alias("trouble"))
@@ -49,7 +50,7 @@ def sightings(visits: DataFrame, stalls: DataFrame, runs: DataFrame, stops: Data
         (median + F.greatest((quartile - median) * UNUSUAL_SPREADS, F.lit(UNUSUAL_SECONDS))).alias("limit")
     )
     calls = seen(
-        placed.join(limits, "route_id"),
+        look_up(placed, limits, ["route_id"]),
         F.coalesce("observed_time", "reported_at"),
         F.when(F.col("delay_seconds") > F.col("limit"), "delay"),
     )
@@ -58,7 +59,7 @@ def sightings(visits: DataFrame, stalls: DataFrame, runs: DataFrame, stops: Data
     cancelled = (
         runs.where(F.col("state") == "CANCELED")
         .join(placed.groupBy("trip_id").agg(first_place.alias("trip_start")), "trip_id", "left")
-        .join(placed.groupBy("route_id").agg(first_place.alias("route_start")), "route_id", "left")
+        .transform(look_up, placed.groupBy("route_id").agg(first_place.alias("route_start")), ["route_id"], "left")
         .withColumn("place", F.coalesce("trip_start", "route_start"))
         .where(F.isnotnull("place"))
     )

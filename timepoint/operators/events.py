@@ -31,8 +31,8 @@ EVENT_SCHEMA = schemas.struct(
     feed_timestamp=schemas.LONG,
 )
 
-# Feed fields that events do not use, and that a scan can therefore skip.
-UNUSED_BY_EVENTS = ("id", "vehicle", "start_time", "direction_id", "schedule_relationship")
+# The entity fields that events are made from. A scan can skip all others.
+EVENT_FIELDS = ("trip_id", "route_id", "start_date", "stop_sequence", "stop_id", "delay", "time")
 
 
 def has_trip_keys() -> Column:

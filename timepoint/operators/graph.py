@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.operators.spreading import task_count
+from timepoint.operators.spreading import look_up, task_count
 from timepoint.sources.scratch import materialize
 
 MAX_BLOCK_LINKS = 500_000
@@ -51,14 +51,14 @@ def _shortcut(edges: DataFrame, max_links: int) -> DataFrame:
 def _point_at_least(neighbours: DataFrame) -> DataFrame:
     """Each ``(node, neighbour)`` with the ``least`` of that node and all its neighbours."""
     least = neighbours.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("least"))
-    return neighbours.join(least, "node")
+    return look_up(neighbours, least, ["node"])
 
 
 def _contract(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step on edges whose ``node`` exceeds their ``neighbour``."""
     both_ways = edges.union(edges.select("neighbour", "node"))
     larger = _point_at_least(both_ways).where(F.col("neighbour") > F.col("node"))
-    hooked = larger.select("neighbour", "least").toDF("node", "neighbour")
+    hooked = materialize(larger.select("neighbour", "least").toDF("node", "neighbour"))
     moved = _point_at_least(hooked).select(F.explode(F.array("node", "neighbour")), "least")
     return moved.toDF("node", "neighbour").distinct()
 
@@ -91,7 +91,7 @@ def _with_blocks(links: DataFrame, max_links: int) -> DataFrame:
     pieces = links.groupBy("region").agg(F.ceil(F.count("*") / max_links).alias("pieces"))
     piece = F.pmod(F.xxhash64("tail", "head"), "pieces")
     block = F.pmod(F.xxhash64("region", piece), F.lit(block_count))
-    return links.join(pieces, "region").withColumn("block", block).drop("region", "pieces")
+    return look_up(links, pieces, ["region"]).withColumn("block", block).drop("region", "pieces")
 
 
 def _settle(links: pd.DataFrame, seeds: pd.DataFrame, weights: list[str]) -> pd.DataFrame:

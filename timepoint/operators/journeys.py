@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from timepoint.operators.ordering import least_row
+from timepoint.operators.spreading import look_up
 from timepoint.sources.scratch import materialize
 
 # An arrival is described by the delays that it stays within with these probabilities.
@@ -82,24 +83,25 @@ def with_risks(calls: DataFrame, visits: DataFrame, runs: DataFrame) -> DataFram
     """
     at_stop = ["route_id", "direction_id", "stop_id"]
     quantiles = F.percentile(F.greatest("delay_seconds", F.lit(0)), list(CONFIDENCES)).cast("array<int>")
-    spreads = materialize(
+    observed = materialize(
         visits.groupingSets([at_stop, ["route_id"], []], *at_stop)
         .agg(F.bit_count(F.grouping_id()).alias("widened"), quantiles.alias("delays"), F.count("*").alias("visits"))
         .where((F.col("visits") >= MIN_VISITS) | (F.col("widened") == len(at_stop)))
     )
 
-    def spread(keys: list[str], name: str) -> DataFrame:
-        return spreads.where(F.col("widened") == len(at_stop) - len(keys)).select(*keys, F.col("delays").alias(name))
+    def delays_by(keys: list[str], name: str) -> DataFrame:
+        return observed.where(F.col("widened") == len(at_stop) - len(keys)).select(*keys, F.col("delays").alias(name))
 
     cancelled = (F.count_if(F.col("state") == "CANCELED") + PRIOR_CANCELLED) / (F.count("*") + PRIOR_RUNS)
+    rates = runs.groupBy("route_id").agg(cancelled.alias("cancelled"))
+    routes = rates.join(delays_by(["route_id"], "on_route"), "route_id", "full")
     punctual = F.lit([0] * len(CONFIDENCES))
     return (
-        calls.join(spread(at_stop, "here"), at_stop, "left")
-        .join(spread(["route_id"], "on_route"), "route_id", "left")
-        .join(runs.groupBy("route_id").agg(cancelled.alias("cancelled")), "route_id", "left")
+        calls.join(delays_by(at_stop, "here"), at_stop, "left")
+        .transform(look_up, routes, ["route_id"], "left")
         .select(
             *calls.columns,
-            F.coalesce("here", "on_route", spread([], "anywhere").scalar(), punctual).alias("delays"),
+            F.coalesce("here", "on_route", delays_by([], "anywhere").scalar(), punctual).alias("delays"),
             (1 - F.coalesce("cancelled", F.lit(PRIOR_CANCELLED / PRIOR_RUNS))).alias("run_chance"),
         )
     )

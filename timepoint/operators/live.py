@@ -14,14 +14,14 @@ from timepoint.operators.entities import (
     update_delay,
     vehicle_reports,
 )
-from timepoint.operators.events import is_plausible
+from timepoint.operators.events import EVENT_FIELDS, is_plausible
 from timepoint.sources.scratch import materialize
 
 # An arrival stays on the board for this long after its predicted time.
 GRACE_SECONDS = 60
 
-# Feed fields that no live view uses, and that a scan can therefore skip.
-UNUSED_BY_LIVE_VIEWS = ("start_time", "direction_id", "schedule_relationship", "trip_update.vehicle")
+# The entity fields that live views show. A scan can skip all others.
+LIVE_FIELDS = (*EVENT_FIELDS, "id", "latitude", "longitude", "bearing", "speed", "timestamp")
 
 
 def live_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from timepoint.functions import geo
 from timepoint.functions.buckets import BUCKET_COLUMNS
-from timepoint.operators.spreading import ROWS_PER_PIECE, join_in_pieces
+from timepoint.operators.spreading import ROWS_PER_PIECE, join_in_pieces, look_up
 from timepoint.sources.scratch import materialize
 
 _SITE = [*BUCKET_COLUMNS, "stop_lat", "stop_lon", "score_1_to_5"]
@@ -53,7 +53,7 @@ def better_nearby_stops(
         .groupBy(*_SITE)
         .agg(F.sum("other.stop_count").alias("alternative_count"), F.min(preference).alias("best"))
     )
-    return stops.join(best, _SITE).select(
+    return look_up(stops, best, _SITE).select(
         "stop_id",
         *BUCKET_COLUMNS,
         "score_1_to_5",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.operators.graph import connected_components, shortest_paths
+from timepoint.operators.spreading import look_up
 from timepoint.sources.scratch import materialize
 
 
@@ -16,7 +17,7 @@ def delay_corridors(segments: DataFrame, min_hops: int = 5, min_gain_seconds: fl
     sizes = stops.groupBy("corridor_id").agg(
         F.count("*").alias("corridor_stops"), F.sum("count").alias("corridor_segments")
     )
-    return stops.join(sizes, "corridor_id").select("stop_id", *sizes.columns)
+    return look_up(stops, sizes, ["corridor_id"]).select("stop_id", *sizes.columns)
 
 
 def travel_times(segments: DataFrame, origin: str) -> DataFrame:

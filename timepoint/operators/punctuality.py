@@ -138,7 +138,7 @@ def running_time_advice(
     Advice is given only where three hops in four err the same way by at least ``step_seconds``. It
     is the median time lost, in whole steps: positive to add running time, negative to remove slack.
     """
-    planned = F.col("planned_time")
+    planned = F.col("observed_time") - F.col("delay_seconds")
     low, middle, high = (exact_percentile("gain_seconds", share).cast("int") for share in (0.25, 0.5, 0.75))
     segments = hops(visits).where(planned.isNotNull()).groupBy(
         "route_id",

@@ -7,6 +7,7 @@ from timepoint.config import LOCAL_ZONE
 from timepoint.functions.buckets import date_day_type
 from timepoint.functions.times import day_origin, floor_to, slots_between, valid_date
 from timepoint.operators.entities import stop_updates, trip_reports
+from timepoint.operators.events import EVENT_FIELDS
 from timepoint.operators.spreading import spread
 from timepoint.schemas import WEEKDAYS
 from timepoint.sources.scratch import materialize
@@ -15,8 +16,9 @@ from timepoint.sources.scratch import materialize
 SERVICE_ADDED = 1
 SERVICE_REMOVED = 2
 
-# Feed fields below the level of the trip, which a scan for these operators can skip.
-UNUSED_BY_TRIPS = ("id", "vehicle", "stop_time_update", "start_time", "direction_id")
+# The entity fields that tell of runs and of skipped stops. A scan can skip all others.
+RUN_FIELDS = ("trip_id", "route_id", "start_date", "trip.schedule_relationship")
+SKIP_FIELDS = (*EVENT_FIELDS, "stop_time_update.schedule_relationship")
 
 
 def active_services(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Spreading work that is much larger than its input.
+"""Joins and repartitions for the cases in which Spark's own handling of skew falls short.
 
 Spark sizes tasks, and detects skew, by the bytes that they read. That misjudges a step that
 multiplies rows, such as expanding trips to dates or comparing the points of a crowded grid cell.
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timepoint.sources.scratch import materialize
+
 ROWS_PER_PIECE = 200
 
 
@@ -22,6 +24,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``summary`` that was grouped by the same keys.
+
+    Spark cannot split a hot key of a join that shares its shuffle with an aggregate. Once written
+    out, the summary is broadcast if it is small, and shuffled anew, and so splittably, if it is not.
+    """
+    return rows.join(materialize(summary), list(keys), how)
+
+
 def join_in_pieces(
     searches: DataFrame, offers: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE
 ) -> DataFrame:
@@ -30,7 +41,7 @@ def join_in_pieces(
     Every search is sent to each piece of its key, so no match is lost. ``offers`` is read twice.
     """
     keys = list(keys)
-    sizes = offers.groupBy(keys).agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
+    sizes = materialize(offers.groupBy(keys).agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces")))
     own_piece = F.pmod(F.xxhash64(*offers.columns), "_pieces") + 1
     dealt = offers.join(sizes, keys).select(*offers.columns, own_piece.alias("_piece"))
     all_pieces = F.explode(F.sequence(F.lit(1), "_pieces"))

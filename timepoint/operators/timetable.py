@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from timepoint.functions.times import timetable_seconds
 from timepoint.operators.ordering import least_row
 from timepoint.operators.scoring import STOP_DETAILS, stop_details
+from timepoint.operators.spreading import look_up
 
 CALL_KEY = ("trip_id", "stop_sequence")
 VERSION = "schedule_version"
@@ -37,7 +38,7 @@ def timetable_calls(stop_times: DataFrame) -> DataFrame:
 def calls_with_stops(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     """Each source's ``stop_times`` rows with the name and position that the same source gives."""
     details = stop_details(stops, scope=["source_id"])
-    named = normalize_stop_times(stop_times).join(details, ["source_id", "stop_id"], "left")
+    named = look_up(normalize_stop_times(stop_times), details, ["source_id", "stop_id"], "left")
     return named.select("source_id", *CALL_KEY, "stop_id", "arrival_seconds", *STOP_DETAILS)
 
 

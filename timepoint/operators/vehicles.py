@@ -13,16 +13,8 @@ from timepoint.operators.visits import RUN_KEY
 VEHICLE_KEY = ("source_id", "vehicle_id")
 FIX_KEY = (*VEHICLE_KEY, "fix_time")
 
-# Feed fields that tracks do not use, and that a scan can therefore skip.
-UNUSED_BY_TRACKS = (
-    "entity.id",
-    "route_id",
-    "start_time",
-    "direction_id",
-    "schedule_relationship",
-    "bearing",
-    "speed",
-)
+# The entity fields that tracks are made from. A scan can skip all others.
+TRACK_FIELDS = ("vehicle.id", "trip_id", "start_date", "latitude", "longitude", "timestamp")
 
 # A longer step is a gap in tracking, and a faster one a jump of the receiver.
 MAX_STEP_SECONDS = 600

@@ -5,6 +5,8 @@ update about a visit. A run has no more visits than its trip has calls, so once
 to visits a window over a run is small.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,14 +14,15 @@ from timepoint.config import LOCAL_ZONE
 from timepoint.functions import times
 from timepoint.functions.buckets import date_day_type, hour_bucket
 from timepoint.functions.scores import exact_percentile, is_on_time
-from timepoint.operators.events import classify_updates, usable_updates
+from timepoint.operators.events import EVENT_FIELDS, classify_updates, usable_updates
 from timepoint.sources.tables import Timetable
 
 RUN_KEY = ("trip_id", "service_date")
 VISIT_KEY = (*RUN_KEY, "stop_sequence")
 REPORT_ORDER = ("reported_at", "source_id", "entity_position", "update_position")
-VISIT_COLUMNS = (
-    *VISIT_KEY,
+
+# What a visit takes from its last report.
+REPORTED = (
     "route_id",
     "direction_id",
     "stop_id",
@@ -28,13 +31,10 @@ VISIT_COLUMNS = (
     "delay_seconds",
     "observed_time",
     "reported_at",
-    "report_count",
 )
 
-# Feed fields that visits do not use, and that a scan can therefore skip.
-UNUSED_BY_VISITS = ("entity.id", "start_time", "schedule_relationship")
-
-_REPORTED = ("route_id", "direction_id", "stop_id", "vehicle_id", "delay_seconds", "observed_time")
+# The entity fields that visits are made from. A scan can skip all others.
+VISIT_FIELDS = (*EVENT_FIELDS, "direction_id", "vehicle.id")
 
 
 def along_run() -> WindowSpec:
@@ -58,18 +58,18 @@ def visit_reports(trip_entities: DataFrame) -> DataFrame:
     )
 
 
-def last_reports(reports: DataFrame, columns: tuple[str, ...] = _REPORTED) -> DataFrame:
-    """Each visit's last report. Results can be stacked and reduced again, as a stream does."""
-    packed = reports.select(*VISIT_KEY, F.struct(*REPORT_ORDER, *columns).alias("report"), "report_count")
-    visits = packed.groupBy(*VISIT_KEY).agg(
+def last_reports(reports: DataFrame, columns: Sequence[str] = REPORTED) -> DataFrame:
+    """Each visit's last report with its place in order, so that results can be stacked and reduced again."""
+    report = F.struct(*dict.fromkeys([*REPORT_ORDER, *columns]))
+    visits = reports.withColumn("report", report).groupBy(*VISIT_KEY).agg(
         F.max("report").alias("last"), F.sum("report_count").alias("report_count")
     )
     return visits.select(*VISIT_KEY, "last.*", "report_count")
 
 
-def stop_visits(reports: DataFrame) -> DataFrame:
-    """One row per visit, taken wholly from its last report."""
-    return last_reports(reports).select(*VISIT_COLUMNS)
+def stop_visits(reports: DataFrame, columns: Sequence[str] = REPORTED) -> DataFrame:
+    """One row per visit, with the ``columns`` of its last report. The fewer, the less is sorted."""
+    return last_reports(reports, columns).select(*VISIT_KEY, *columns, "report_count")
 
 
 def visit_events(reports: DataFrame, timetable: Timetable) -> DataFrame:
@@ -129,14 +129,13 @@ def hops(visits: DataFrame) -> DataFrame:
     """
     before = F.lag(F.struct("stop_id", "delay_seconds", "observed_time")).over(along_run())
     travel = F.col("observed_time") - F.col("before.observed_time")
-    return visits.withColumn("before", before).where(F.col("before.stop_id") != F.col("stop_id")).select(
-        "source_id",
-        "route_id",
-        (F.col("observed_time") - F.col("delay_seconds")).alias("planned_time"),
-        F.col("before.stop_id").alias("from_stop_id"),
-        F.col("stop_id").alias("to_stop_id"),
-        (F.col("delay_seconds") - F.col("before.delay_seconds")).alias("gain_seconds"),
-        F.when(travel > 0, travel).alias("travel_seconds"),
+    return visits.withColumn("before", before).where(F.col("before.stop_id") != F.col("stop_id")).withColumns(
+        {
+            "from_stop_id": F.col("before.stop_id"),
+            "to_stop_id": F.col("stop_id"),
+            "gain_seconds": F.col("delay_seconds") - F.col("before.delay_seconds"),
+            "travel_seconds": F.when(travel > 0, travel),
+        }
     )
 
 

@@ -19,7 +19,7 @@ def end_delay_model(
     spark: SparkSession, data_dir: str, *, first_test_date: date = defaults.FIRST_TEST_DATE
 ) -> DataFrame:
     """Forecast each later run's delay at its last stop from its first three stops."""
-    return forecast_end_delays(NetworkData(spark, data_dir).visits(), first_test_date).rows
+    return forecast_end_delays(NetworkData(spark, data_dir).visits("route_id", "stop_id"), first_test_date).rows
 
 
 def late_run_model(

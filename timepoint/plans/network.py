@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.operators import disruptions, journeys, nearby, network
 from timepoint.operators.vehicles import vehicle_stalls, vehicle_steps
-from timepoint.operators.visits import segment_delays
 from timepoint.plans import defaults
 from timepoint.plans.network_data import NetworkData
 
@@ -16,12 +15,12 @@ def better_nearby_stops(spark: SparkSession, data_dir: str, *, walk_metres: floa
 
 def delay_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbouring segments on which vehicles lose time, joined into connected corridors."""
-    return network.delay_corridors(segment_delays(NetworkData(spark, data_dir).visits()))
+    return network.delay_corridors(NetworkData(spark, data_dir).segments())
 
 
 def travel_times_from_hub(spark: SparkSession, data_dir: str, *, origin: str = defaults.CENTRAL_STOP) -> DataFrame:
     """Typical and cautious riding time from ``origin`` to every stop, by observed travel times."""
-    return network.travel_times(segment_delays(NetworkData(spark, data_dir).visits()), origin)
+    return network.travel_times(NetworkData(spark, data_dir).segments(), origin)
 
 
 def earliest_arrivals(
@@ -43,7 +42,7 @@ def reliable_journey_planning(
     """For every stop, the journey likeliest to arrive by the deadline, given how trips really ran."""
     data = NetworkData(spark, data_dir)
     calls = journeys.usable_calls(data.calls(), *data.planned(), start)
-    risky = journeys.with_risks(calls, data.visits(), data.run_states())
+    risky = journeys.with_risks(calls, data.visits("route_id", "direction_id", "stop_id"), data.run_states())
     return journeys.reliable_journeys(risky, start, deadline_seconds)
 
 

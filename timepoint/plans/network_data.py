@@ -15,7 +15,7 @@ class NetworkData(InputTables):
 
     def trip_entities(self) -> DataFrame:
         """The trip entities, as far as delays are concerned."""
-        return feed_entities(self.snapshots(TRIP_UPDATES, skip=events.UNUSED_BY_EVENTS))
+        return feed_entities(self.snapshots(TRIP_UPDATES, events.EVENT_FIELDS))
 
     def events(self) -> DataFrame:
         """The stop events of all history, against the newest timetable."""
@@ -32,23 +32,27 @@ class NetworkData(InputTables):
 
     def live(self, feed: str) -> DataFrame:
         """Each source's newest snapshot of a feed."""
-        return live.live_snapshots(self.snapshots(feed, skip=live.UNUSED_BY_LIVE_VIEWS))
+        return live.live_snapshots(self.snapshots(feed, live.LIVE_FIELDS))
 
     def reports(self) -> DataFrame:
         """Every report of a stop visit."""
-        return visits.visit_reports(feed_entities(self.snapshots(TRIP_UPDATES, skip=visits.UNUSED_BY_VISITS)))
+        return visits.visit_reports(feed_entities(self.snapshots(TRIP_UPDATES, visits.VISIT_FIELDS)))
 
-    def visits(self) -> DataFrame:
-        """One row per stop visit."""
-        return visits.stop_visits(self.reports())
+    def visits(self, *columns: str) -> DataFrame:
+        """One row per stop visit, with its delay and the given columns, or else with all."""
+        return visits.stop_visits(self.reports(), (*columns, "delay_seconds") if columns else visits.REPORTED)
+
+    def segments(self) -> DataFrame:
+        """The time lost and taken between successive stops."""
+        return visits.segment_delays(self.visits("stop_id", "source_id", "observed_time"))
 
     def run_states(self) -> DataFrame:
         """The last state of every reported run."""
-        return service.run_states(feed_entities(self.snapshots(TRIP_UPDATES, skip=service.UNUSED_BY_TRIPS)))
+        return service.run_states(feed_entities(self.snapshots(TRIP_UPDATES, service.RUN_FIELDS)))
 
     def fixes(self) -> DataFrame:
         """The believable vehicle positions."""
-        snapshots = self.snapshots(VEHICLE_POSITIONS, skip=vehicles.UNUSED_BY_TRACKS)
+        snapshots = self.snapshots(VEHICLE_POSITIONS, vehicles.TRACK_FIELDS)
         return vehicles.vehicle_fixes(feed_entities(snapshots))
 
     def calls(self) -> DataFrame:

@@ -20,32 +20,32 @@ def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where delay builds up: time lost and travel time between each pair of successive stops."""
-    return visits.segment_delays(stop_visits(spark, data_dir)).drop("source_id")
+    return NetworkData(spark, data_dir).segments().drop("source_id")
 
 
 def running_time_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the timetable should add or remove running time, by route, segment and time of day."""
-    return punctuality.running_time_advice(stop_visits(spark, data_dir))
+    return punctuality.running_time_advice(NetworkData(spark, data_dir).visits("route_id", "stop_id", "observed_time"))
 
 
 def on_time_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's on-time share with error margins that allow for whole runs being late."""
-    return punctuality.on_time_confidence(stop_visits(spark, data_dir))
+    return punctuality.on_time_confidence(NetworkData(spark, data_dir).visits("route_id"))
 
 
 def route_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's punctuality day by day, with a trailing seven-day figure."""
-    return punctuality.route_daily_trend(stop_visits(spark, data_dir))
+    return punctuality.route_daily_trend(NetworkData(spark, data_dir).visits("route_id"))
 
 
 def unusual_route_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every route's days, with those flagged on which it ran far later than it usually does."""
-    return punctuality.unusual_route_days(stop_visits(spark, data_dir))
+    return punctuality.unusual_route_days(NetworkData(spark, data_dir).visits("route_id"))
 
 
 def route_delay_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """A line per route and direction that separates starting late from losing time on the way."""
-    return punctuality.route_delay_growth(stop_visits(spark, data_dir))
+    return punctuality.route_delay_growth(NetworkData(spark, data_dir).visits("route_id", "direction_id"))
 
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the next planned connection to another route at the same stop is really made."""
-    return connections.transfer_reliability(stop_visits(spark, data_dir))
+    return connections.transfer_reliability(NetworkData(spark, data_dir).visits("route_id", "stop_id", "observed_time"))
 
 
 def knock_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,18 +52,18 @@ def next_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_preview(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
     """The first entities of each feed, as a quick check after a load."""
-    snapshots = NetworkData(spark, data_dir).snapshots_by_feed()
+    snapshots = NetworkData(spark, data_dir).snapshots_by_feed(["entity.id", "trip_id", "route_id"])
     return stack_feeds(snapshots, lambda rows, feed: audits.preview_entities(rows, feed, count))
 
 
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed snapshots of both feeds, with their timestamps and sizes."""
-    return stack_feeds(NetworkData(spark, data_dir).snapshots_by_feed(), audits.snapshot_inventory)
+    return stack_feeds(NetworkData(spark, data_dir).snapshots_by_feed(["trip_id"]), audits.snapshot_inventory)
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily report per feed and source of empty, undated, frozen, stale and late snapshots."""
-    return audits.feed_health(NetworkData(spark, data_dir).snapshots_by_feed())
+    return audits.feed_health(NetworkData(spark, data_dir).snapshots_by_feed(["entity.id"]))
 
 
 def rejected_stop_updates(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -82,6 +82,6 @@ def stage_row_counts(spark: SparkSession, data_dir: str, *, out_dir: str | None
     """Store an audit of scoring: the rows at every stage, and how many scores are confident."""
     data = NetworkData(spark, data_dir)
     timetable = Timetable(*data.all_current("stop_times", "trips", "calendar"))
-    vehicles = feed_entities(data.snapshots(VEHICLE_POSITIONS, skip=["vehicle"]))
+    vehicles = feed_entities(data.snapshots(VEHICLE_POSITIONS, ["entity.id"]))
     counts = audits.scoring_audit(data.trip_entities(), vehicles, timetable)
     return write_table(counts, DataFolder(spark, out_dir).table("stage_counts"))

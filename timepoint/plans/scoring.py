@@ -80,7 +80,7 @@ def events_by_timetable_in_force(spark: SparkSession, data_dir: str) -> DataFram
     """Stop events against the timetable of their day, so that withdrawn trips keep their schedule."""
     data = NetworkData(spark, data_dir)
     history = Timetable(data.read("stop_times"), data.read("trips"), data.read("calendar"))
-    snapshots = data.snapshots(TRIP_UPDATES, skip=events.UNUSED_BY_EVENTS)
+    snapshots = data.snapshots(TRIP_UPDATES, events.EVENT_FIELDS)
     return events.events_by_timetable_in_force(snapshots, history, versions_of(history.stop_times))
 
 

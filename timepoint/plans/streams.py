@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from timepoint.config import FEEDS, TRIP_UPDATES, VEHICLE_POSITIONS
 from timepoint.jobs.layout import DataFolder
 from timepoint.operators.entities import entity_outline, stack_feeds
-from timepoint.operators.events import UNUSED_BY_EVENTS
-from timepoint.operators.live import UNUSED_BY_LIVE_VIEWS
-from timepoint.operators.vehicles import UNUSED_BY_TRACKS
-from timepoint.operators.visits import UNUSED_BY_VISITS
+from timepoint.operators.events import EVENT_FIELDS
+from timepoint.operators.live import LIVE_FIELDS
+from timepoint.operators.vehicles import TRACK_FIELDS
+from timepoint.operators.visits import VISIT_FIELDS
 from timepoint.plans import defaults
 from timepoint.plans.network_data import NetworkData
 from timepoint.sources.scratch import materialize
@@ -47,7 +47,7 @@ def stream_latest_snapshot(spark: SparkSession, data_dir: str, *, out_dir: str |
 def stream_feed_outages(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Track when a source's feed was not collected; late files withdraw the outages they fill."""
     data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("outages")
-    polls = {feed: data.snapshot_stream(feed, skip=["header", "entity"]) for feed in FEEDS}
+    polls = {feed: data.snapshot_stream(feed, fields=()) for feed in FEEDS}
     return feeds.stream_feed_outages(polls, folder).wait()
 
 
@@ -56,7 +56,7 @@ def stream_vehicle_map(
 ) -> DataFrame:
     """Refresh the scored vehicle map whenever vehicle snapshots arrive."""
     data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("vehicle_map")
-    snapshots = data.snapshot_stream(VEHICLE_POSITIONS, UNUSED_BY_LIVE_VIEWS)
+    snapshots = data.snapshot_stream(VEHICLE_POSITIONS, LIVE_FIELDS)
     return boards.stream_vehicle_map(snapshots, materialize(data.route_scores()), folder, clock=lambda: now).wait()
 
 
@@ -65,28 +65,28 @@ def stream_stop_boards(
 ) -> DataFrame:
     """Refresh every stop's arrivals, with its usual reliability, whenever trip snapshots arrive."""
     data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("stop_boards")
-    snapshots = data.snapshot_stream(TRIP_UPDATES, UNUSED_BY_EVENTS)
+    snapshots = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
     return boards.stream_stop_boards(snapshots, materialize(data.stop_scores()), folder, clock=lambda: now).wait()
 
 
 def stream_route_scores(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Keep the all-history route scores current as snapshots arrive."""
     data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("route_scores")
-    snapshots = data.snapshot_stream(TRIP_UPDATES, UNUSED_BY_EVENTS)
+    snapshots = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
     return scores.stream_route_scores(snapshots, data.timetable(), folder).wait().drop("last_updated")
 
 
 def stream_stop_scores(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Keep the all-history stop scores current as snapshots arrive."""
     data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("stop_scores")
-    snapshots = data.snapshot_stream(TRIP_UPDATES, UNUSED_BY_EVENTS)
+    snapshots = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
     job = scores.stream_stop_scores(snapshots, data.timetable(), data.current("stops"), folder)
     return job.wait().drop("last_updated")
 
 
 def stream_stop_visits(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Maintain one row per stop visit, each newer report replacing the earlier forecast."""
-    snapshots = NetworkData(spark, data_dir).snapshot_stream(TRIP_UPDATES, UNUSED_BY_VISITS)
+    snapshots = NetworkData(spark, data_dir).snapshot_stream(TRIP_UPDATES, VISIT_FIELDS)
     return delays.stream_stop_visits(snapshots, DataFolder(spark, out_dir).stream("stop_visits")).wait()
 
 
@@ -98,13 +98,13 @@ def stream_route_delay_windows(spark: SparkSession, data_dir: str, *, out_dir: s
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Raise one alert per spell of late running on a route, and extend it while lateness continues."""
-    snapshots = NetworkData(spark, data_dir).snapshot_stream(TRIP_UPDATES, UNUSED_BY_EVENTS)
+    snapshots = NetworkData(spark, data_dir).snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
     return delays.stream_delay_alerts(snapshots, DataFolder(spark, out_dir).stream("delay_alerts")).wait()
 
 
 def stream_vehicle_delays(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Join the two feeds, so that each position carries the delay its trip reported at that moment."""
     data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("vehicle_delays")
-    vehicles = data.snapshot_stream(VEHICLE_POSITIONS, UNUSED_BY_TRACKS)
-    trips = data.snapshot_stream(TRIP_UPDATES, UNUSED_BY_EVENTS)
+    vehicles = data.snapshot_stream(VEHICLE_POSITIONS, TRACK_FIELDS)
+    trips = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
     return vehicle_delays.stream_vehicle_delays(vehicles, trips, folder).wait()

@@ -65,7 +65,7 @@ def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ghost trips: scheduled runs that never appeared although their route was being collected."""
     data = NetworkData(spark, data_dir)
-    entities = feed_entities(data.snapshots(TRIP_UPDATES, skip=service.UNUSED_BY_TRIPS))
+    entities = feed_entities(data.snapshots(TRIP_UPDATES, service.RUN_FIELDS))
     return service.missing_runs(entities, data.calls(), *data.planned())
 
 
@@ -76,5 +76,5 @@ def route_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_stop_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each route drove past each of its stops, which delay scores cannot show."""
-    snapshots = NetworkData(spark, data_dir).snapshots(TRIP_UPDATES, skip=["id", "vehicle", "start_time"])
+    snapshots = NetworkData(spark, data_dir).snapshots(TRIP_UPDATES, service.SKIP_FIELDS)
     return service.skipped_stop_rates(feed_entities(snapshots))

@@ -29,18 +29,24 @@ def extended(schema: T.StructType, **fields: T.DataType) -> T.StructType:
     return T.StructType(schema.fields + struct(**fields).fields)
 
 
-def without(kind: T.DataType, names: Collection[str], parent: str = "") -> T.DataType:
-    """A copy of ``kind`` lacking, at any depth, the fields named ``field`` or ``parent.field``.
-
-    Spark does not prune several nested fields through ``explode``, so a scan skips them only if
-    the schema it is given leaves them out.
-    """
+def _pruned(kind: T.DataType, leaves: Collection[str], path: str) -> T.DataType | None:
     if isinstance(kind, T.ArrayType):
-        return T.ArrayType(without(kind.elementType, names, parent))
+        element = _pruned(kind.elementType, leaves, path)
+        return element and T.ArrayType(element)
     if isinstance(kind, T.StructType):
-        kept = [f for f in kind if f.name not in names and f"{parent}.{f.name}" not in names]
-        return struct(**{f.name: without(f.dataType, names, f.name) for f in kept})
-    return kind
+        parts = {field.name: _pruned(field.dataType, leaves, f"{path}.{field.name}") for field in kind}
+        return struct(**{name: part for name, part in parts.items() if part}) or None
+    is_wanted = not path.startswith(".entity.") or any(path.endswith(f".{leaf}") for leaf in leaves)
+    return kind if is_wanted else None
+
+
+def narrowed(snapshots: T.StructType, fields: Collection[str] | None) -> T.StructType:
+    """A snapshot schema whose entities have only the ``fields``, named as ``field`` or ``parent.field``.
+
+    Spark does not prune several nested fields through ``explode``, so a scan skips the others only
+    if the schema that it is given leaves them out. None keeps all.
+    """
+    return snapshots if fields is None else _pruned(snapshots, fields, "")
 
 
 HEADER = struct(gtfs_realtime_version=TEXT, timestamp=TEXT)

@@ -37,26 +37,26 @@ class InputTables:
         self.folder = str(folder).rstrip("/")
         self._newest: dict[str, int | None] = {}
 
-    def read(self, name: str, skip: Collection[str] = ()) -> DataFrame:
-        """A table with its declared schema, less the fields in ``skip`` at any depth."""
-        schema = schemas.without(schemas.INPUT_TABLES[name], skip)
+    def read(self, name: str, fields: Collection[str] | None = None) -> DataFrame:
+        """A table with its declared schema. ``fields`` narrows the entities of a snapshot table."""
+        schema = schemas.narrowed(schemas.INPUT_TABLES[name], fields)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
-    def snapshots(self, feed: str, skip: Collection[str] = ()) -> DataFrame:
+    def snapshots(self, feed: str, fields: Collection[str] | None = None) -> DataFrame:
         """All snapshots of one feed."""
-        return self.read(schemas.SNAPSHOT_TABLE[feed], skip)
+        return self.read(schemas.SNAPSHOT_TABLE[feed], fields)
 
-    def snapshots_by_feed(self) -> dict[str, DataFrame]:
+    def snapshots_by_feed(self, fields: Collection[str] | None = None) -> dict[str, DataFrame]:
         """The snapshots of both feeds."""
-        return {feed: self.snapshots(feed) for feed in FEEDS}
+        return {feed: self.snapshots(feed, fields) for feed in FEEDS}
 
-    def snapshot_stream(self, feed: str, skip: Collection[str] = ()) -> DataFrame:
+    def snapshot_stream(self, feed: str, fields: Collection[str] | None = None) -> DataFrame:
         """The snapshots of one feed as a stream that picks up every new file of the table."""
         name = schemas.SNAPSHOT_TABLE[feed]
         batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         # A file stream accepts a single file only if its path is a pattern, hence the braces.
         return (
-            self.spark.readStream.schema(schemas.without(schemas.INPUT_TABLES[name], skip))
+            self.spark.readStream.schema(schemas.narrowed(schemas.INPUT_TABLES[name], fields))
             .option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{self.folder}/{{{name}.parquet}}")
         )

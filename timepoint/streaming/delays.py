@@ -33,7 +33,7 @@ def stream_stop_visits(trip_snapshots: DataFrame, folder: str, interval: str | N
             table.merge(new, lambda stored, rows: visits.last_reports(stored.unionByName(rows)), batch_id)
 
     query = on_each_batch(trip_snapshots, folder, interval, upsert, prepare=visits_of)
-    return StreamJob([query], lambda: table.read().select(*visits.VISIT_COLUMNS))
+    return StreamJob([query], lambda: table.read().select(*visits.VISIT_KEY, *visits.REPORTED, "report_count"))
 
 
 def _add_up(rows: DataFrame, keys: Sequence[Column | str], *more: Column) -> DataFrame:

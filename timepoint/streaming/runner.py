@@ -4,15 +4,15 @@ Every job takes a stream of snapshots and a folder, which holds its checkpoint t
 tables. With an ``interval`` such as ``"30 seconds"`` it runs continuously; without, it works off
 the files at hand and stops. Started again on the same folder it goes on where it left off.
 
-Files land days late and must still count, so no job has a watermark. State that stays small
-beside the feed (scores, the live snapshots, outages) lives in Spark's state store. State that grows
-with the feed (visits, alerts) lives in tables partitioned by time, of which a batch touches few.
+Files land days late and must still count, so no job has a watermark. The live snapshots and the
+stretches between outages stay small, and live in Spark's state store. State that grows with the feed
+(visits, alerts) lives in tables partitioned by time, of which a batch touches few.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -60,8 +60,8 @@ def on_each_batch(
 ) -> StreamingQuery:
     """Call ``handle(prepare(batch), batch_id)`` for every batch.
 
-    The prepared rows are computed once and handed over in the caller's session, because a stream's
-    own session runs without adaptive execution and so without its handling of skew.
+    The prepared rows are computed once and handed over in the caller's session, because a stateful
+    stream's session runs without adaptive execution and so without its handling of skew.
     """
     spark = stream.sparkSession
 
@@ -80,6 +80,21 @@ def has_batch(table: PartitionedTable, batch_id: int) -> bool:
     return last == batch_id
 
 
+class RefreshedTable:
+    """A table that every batch replaces whole. Readers see the old rows until the new are complete."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.stored = PartitionedTable(spark, path, schemas.extended(schema, batch_id=schemas.LONG), "batch_id")
+
+    def read(self) -> DataFrame:
+        """The rows as of the last refresh."""
+        return self.stored.read().drop("batch_id")
+
+    def refresh(self, rows: DataFrame, batch_id: int) -> None:
+        """Swap the content for ``rows``, which may be computed from it."""
+        self.stored.replace(rows.withColumn("batch_id", F.lit(batch_id)), self.stored.partitions(), batch_id)
+
+
 def publish_state(
     state: DataFrame,
     folder: str,
@@ -91,11 +106,9 @@ def publish_state(
 
     ``schema`` is that of the view, and is needed if the view cannot be applied to a stream.
     """
-    stored = schemas.extended(schema or view(state).schema, batch_id=schemas.LONG)
-    table = PartitionedTable(state.sparkSession, f"{folder}/result", stored, "batch_id")
+    result = RefreshedTable(state.sparkSession, f"{folder}/result", schema or view(state).schema)
 
     def publish(rows: DataFrame, batch_id: int) -> None:
-        table.replace(view(rows).withColumn("batch_id", F.lit(batch_id)), table.partitions())
+        result.refresh(view(rows), batch_id)
 
-    query = on_each_batch(state, folder, interval, publish, output_mode="complete")
-    return StreamJob([query], lambda: table.read().drop("batch_id"))
+    return StreamJob([on_each_batch(state, folder, interval, publish, output_mode="complete")], result.read)

@@ -3,6 +3,9 @@
 The state is the additive totals of the batch job, at most fifteen rows per route or stop, so the
 scores equal the nightly ones exactly. Totals hold for one timetable and one meaning of on time: when
 either changes the job starts afresh in a subfolder of its own and reads all snapshots again.
+
+The totals are kept in a table rather than in a streaming aggregate, because Spark does not split a
+hot trip in the timetable joins of a stateful query.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,11 +13,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from timepoint.config import STANDARD_RULES, ScoringRules
+from timepoint.functions.scores import summed_totals
 from timepoint.operators import scoring
 from timepoint.operators.entities import feed_entities
 from timepoint.operators.events import stop_events
 from timepoint.sources.tables import Timetable
-from timepoint.streaming.runner import StreamJob, publish_state
+from timepoint.streaming.runner import RefreshedTable, StreamJob, has_batch, on_each_batch
 
 
 def _stream_scores(
@@ -26,9 +30,20 @@ def _stream_scores(
     interval: str | None,
     rules: ScoringRules,
 ) -> StreamJob:
-    totals = scoring.delay_totals(stop_events(feed_entities(snapshots), timetable), keys, rules)
+    def totals_of(batch: DataFrame) -> DataFrame:
+        return scoring.delay_totals(stop_events(feed_entities(batch), timetable), keys, rules)
+
+    spark, shape = snapshots.sparkSession, totals_of(snapshots)
     own_folder = f"{folder}/timetable-{timetable.version}-within-{rules.on_time_seconds}"
-    return publish_state(totals, own_folder, interval, publish)
+    totals = RefreshedTable(spark, f"{own_folder}/totals", shape.schema)
+    scores = RefreshedTable(spark, f"{own_folder}/scores", publish(shape).schema)
+
+    def add(new: DataFrame, batch_id: int) -> None:
+        if not has_batch(totals.stored, batch_id):
+            totals.refresh(totals.read().unionByName(new).groupBy(*keys).agg(*summed_totals()), batch_id)
+        scores.refresh(publish(totals.read()), batch_id)
+
+    return StreamJob([on_each_batch(snapshots, own_folder, interval, add, prepare=totals_of)], scores.read)
 
 
 def stream_route_scores(
