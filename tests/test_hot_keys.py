@@ -8,14 +8,14 @@ from tests.builders import frame
 from tests.compare import assert_rows, rows_of
 from timepoint.operators.nearby import better_nearby_stops
 from timepoint.operators.ordering import number_rows, with_previous
-from timepoint.operators.spreading import join_in_pieces
+from timepoint.operators.spreading import join_in_pieces, look_up
 
 
 @pytest.fixture
 def rows(spark, spread_out):
     """Two thirds of the rows share one key."""
     number = F.col("id")
-    return spark.range(6000).select(
+    return spark.range(6000, numPartitions=8).select(
         "id",
         F.when(number % 3 > 0, -1).otherwise(number % 50).alias("key"),
         F.when(number % 5 > 0, number * 7919 % 100).alias("value"),
@@ -58,3 +58,17 @@ def test_nearby_stops_across_the_date_line_at_a_pole_and_in_a_heap(spark):
     expected = [("east", 1, "west", 222.0), ("p1", 1, "p2", 222.0)]
     expected += [(row[0], 1500, "heap0001", 0.0) for row in heap[::2]]
     assert_rows(found.select("stop_id", "alternative_count", "better_stop_id", F.round("distance_metres")), expected)
+
+
+def test_a_hot_key_is_split_in_a_look_up(rows, settings):
+    adaptive = "spark.sql.adaptive"
+    settings(
+        {
+            f"{adaptive}.skewJoin.skewedPartitionThresholdInBytes": "4k",
+            f"{adaptive}.advisoryPartitionSizeInBytes": "4k",
+            f"{adaptive}.skewJoin.skewedPartitionFactor": "2",
+        }
+    )
+    sizes = rows.groupBy("key").count()
+    assert largest_task_share(rows.join(sizes, "key").where("time + id > count")) > 0.6
+    assert largest_task_share(look_up(rows, sizes, ["key"]).where("time + id > count")) < 0.5

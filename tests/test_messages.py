@@ -3,6 +3,7 @@
 Payloads are encoded by hand, so that the field numbers are checked too. The broken ones are made up.
 """
 
+import gzip
 import json
 import struct
 
@@ -88,8 +89,8 @@ def test_the_latest_decodable_attempt_lands_and_landing_again_overwrites(spark,
         (TRIP_UPDATES, 1, failed, 5, 5, None, None, None, None),
         (TRIP_UPDATES, 1, failed + 180, 1, 0, 5, 1000, 0, 0),
     ]
-    parts = out_dir.glob("raw/archive/trip_updates/*/*/*.json")
-    lines = [line for part in parts for line in part.read_text().splitlines()]
+    parts = out_dir.glob("raw/archive/trip_updates/*/*/*.json.gz")
+    lines = [line for part in parts for line in gzip.decompress(part.read_bytes()).splitlines()]
     [landed] = [poll for poll in map(json.loads, lines) if "entity" in poll]
     assert landed["header"] == {"gtfs_realtime_version": "2.0", "timestamp": "1000"}
     assert landed["entity"][0] == {"id": "bare"}

@@ -10,9 +10,9 @@ from tests.builders import MONDAY, MONDAY_MIDNIGHT, frame, snapshot, trip, updat
 from tests.compare import assert_rows, rows_of
 from timepoint import cli, schemas
 from timepoint.config import TRIP_UPDATES
+from timepoint.functions.feeds import entity_count
 from timepoint.jobs.layout import DataFolder
 from timepoint.jobs.nightly import read_all_scores, run_nightly
-from timepoint.operators.entities import entity_count
 from timepoint.sources.exports import export_scores_csv, read_scores_csv
 from timepoint.sources.schedule import read_timetable
 from timepoint.sources.snapshots import read_snapshots, stream_snapshots, write_snapshots

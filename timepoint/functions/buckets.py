@@ -32,6 +32,8 @@ HOUR_LABELS = {
     "night": "Night",
 }
 
+BUCKET_COUNT = len(DAY_LABELS) * len(HOUR_LABELS)
+
 _DAY_TYPES_FROM_MONDAY = ["weekday"] * 5 + ["saturday", "sunday"]
 _BUCKETS_FROM_MIDNIGHT = [
     next((name for name, hours in DAYTIME_HOURS.items() if hour in hours), NIGHT)

@@ -100,8 +100,3 @@ def observed_arrival(reported: Column, scheduled: Column, delay: Column) -> Colu
 def week_start(date: Column) -> Column:
     """The Monday on or before ``date``."""
     return F.trunc(date, "week")
-
-
-def landed_later_than(seconds: int) -> Column:
-    """Whether a snapshot's file arrived more than ``seconds`` after its poll."""
-    return F.unix_micros("landed_at") > (F.col("run_timestamp") + seconds) * 1_000_000

@@ -82,7 +82,8 @@ class StopRunSketches:
             F.hll_sketch_agg(F.xxhash64(*RUN_KEY), SKETCH_BITS).alias("runs"),
             F.hll_sketch_agg(F.xxhash64("trip_id"), SKETCH_BITS).alias("trips"),
         )
-        self.table.merge(materialize(daily), lambda stored, new: new)
+        stored = materialize(daily)
+        self.table.replace(stored, self.table.partitions_of(stored))
 
     def distinct_runs(self) -> DataFrame:
         """Estimated different runs and trips per stop and week; a null week stands for all weeks."""

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from timepoint.config import FEEDS, TRIP_UPDATES, VEHICLE_POSITIONS
-from timepoint.functions.times import date_of, epoch
+from timepoint.config import FEEDS
+from timepoint.functions.feeds import entity_count, header_epoch, stop_update_count
+from timepoint.functions.times import date_of
 from timepoint.jobs.layout import DataFolder
-from timepoint.operators import entities
+from timepoint.operators.entities import stack_feeds
 from timepoint.session import side_by_side
 from timepoint.sources.deliveries import SOUND, check_deliveries, choose_deliveries
 from timepoint.sources.messages import decode_messages
@@ -48,9 +49,9 @@ def _land_feed(folder: DataFolder, messages: DataFrame, feed: str) -> DataFrame:
     )
     read_back = landed.select(
         *_POLL,
-        entities.header_epoch().alias("feed_timestamp"),
-        entities.entity_count().alias("entity_count"),
-        entities.stop_update_count(feed).alias("stop_update_count"),
+        header_epoch().alias("feed_timestamp"),
+        entity_count().alias("entity_count"),
+        stop_update_count(feed).alias("stop_update_count"),
     )
     return polls.select(*_POLL, "attempts", "rejected", "message_id").join(read_back, _POLL, "left")
 
@@ -61,7 +62,7 @@ def land_messages(folder: DataFolder, messages: DataFrame) -> DataFrame:
     Returns one row per poll, with the size of the document as read back from the archive.
     """
     reports = side_by_side(folder.spark, lambda feed: _land_feed(folder, messages, feed), FEEDS)
-    report = entities.stack_feeds(dict(zip(FEEDS, reports)), lambda rows, _: rows)
+    report = stack_feeds(dict(zip(FEEDS, reports)), lambda rows, _: rows)
     foreign = messages.where(~F.col("feed").isin(*FEEDS))
     if foreign.isEmpty():
         return report
@@ -70,50 +71,6 @@ def land_messages(folder: DataFolder, messages: DataFrame) -> DataFrame:
     return report.unionByName(refused, allowMissingColumns=True)
 
 
-def _decoded_entities(messages: DataFrame, feed: str) -> DataFrame:
-    own = messages.where(F.col("feed") == feed).select("message_id", "payload")
-    return entities.feed_entities(decode_messages(own, feed))
-
-
-def decoded_stop_updates(messages: DataFrame) -> DataFrame:
-    """One flat row per stop update of the decodable trip messages, retries included."""
-    return entities.stop_observations(_decoded_entities(messages, TRIP_UPDATES)).select(
-        "message_id",
-        "entity_position",
-        "update_position",
-        "feed_timestamp",
-        "entity_id",
-        "trip_id",
-        "route_id",
-        "start_date",
-        "stop_sequence",
-        "stop_id",
-        F.col("update.arrival.delay").alias("arrival_delay"),
-        epoch(F.col("update.arrival.time")).alias("arrival_time"),
-        F.col("update.departure.delay").alias("departure_delay"),
-        epoch(F.col("update.departure.time")).alias("departure_time"),
-        "update.schedule_relationship",
-    )
-
-
-def decoded_vehicles(messages: DataFrame) -> DataFrame:
-    """One flat row per vehicle position of the decodable vehicle messages, retries included."""
-    return entities.vehicle_reports(_decoded_entities(messages, VEHICLE_POSITIONS)).select(
-        "message_id",
-        "entity_position",
-        "feed_timestamp",
-        "entity_id",
-        "vehicle_id",
-        "trip_id",
-        "route_id",
-        "latitude",
-        "longitude",
-        "bearing",
-        "speed",
-        "fix_time",
-    )
-
-
 def validate_deliveries(
     folder: DataFolder, deliveries: DataFrame, documents: Mapping[str, StructType] | None = None
 ) -> DataFrame:

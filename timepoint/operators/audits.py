@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.config import MIN_SAMPLES
-from timepoint.functions.times import date_of, landed_later_than, positive_epoch, timetable_seconds
+from timepoint.functions.feeds import entity_count, header_epoch, landed_later_than, list_length, payload_count
+from timepoint.functions.times import date_of, positive_epoch, timetable_seconds
 from timepoint.operators import entities
 from timepoint.operators.events import has_trip_keys, stop_events
 from timepoint.operators.ordering import first_rows, with_previous
@@ -55,7 +56,7 @@ def scoring_audit(trip_entities: DataFrame, vehicle_entities: DataFrame, timetab
         "calendar": timetable.calendar,
     }
     rows, events, scored = F.count("*"), F.sum("count").alias("events"), F.count_if(F.col("events") >= MIN_SAMPLES)
-    named_updates = F.sum(F.when(has_trip_keys(), entities.list_length("stop_time_update")))
+    named_updates = F.sum(F.when(has_trip_keys(), list_length("stop_time_update")))
     trips = entities.trip_reports(trip_entities)
     sizes = materialize(stop_events(trip_entities, timetable).groupBy("route_id", *STOP_KEY).count())
     return (
@@ -71,9 +72,9 @@ def snapshot_inventory(snapshots: DataFrame, feed: str) -> DataFrame:
     """One feed's snapshots with their timestamps and sizes, and how many there are."""
     return snapshots.select(
         "source_file",
-        entities.header_epoch().alias("feed_timestamp"),
-        entities.entity_count().alias("entity_count"),
-        entities.payload_count(feed).alias("payload_count"),
+        header_epoch().alias("feed_timestamp"),
+        entity_count().alias("entity_count"),
+        payload_count(feed).alias("payload_count"),
         snapshots.select(F.count("*")).scalar().alias("feed_snapshots"),
     )
 
@@ -96,7 +97,7 @@ def feed_health(snapshots_by_feed: Mapping[str, DataFrame], late_seconds: int =
             "source_id",
             "run_timestamp",
             positive_epoch(F.col("header.timestamp")).alias("made_at"),
-            (entities.entity_count() == 0).alias("is_empty"),
+            (entity_count() == 0).alias("is_empty"),
             landed_later_than(late_seconds).alias("is_late"),
         ),
     )

@@ -7,49 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.config import TRIP_UPDATES
+from timepoint.functions.feeds import header_epoch, list_length, update_delay
 from timepoint.functions.times import epoch
 from timepoint.schemas import PAYLOAD_FIELD
 
 
-def header_epoch() -> Column:
-    """When the publisher made a snapshot."""
-    return epoch(F.col("header.timestamp"))
-
-
-def list_length(elements: Column | str) -> Column:
-    """The length of a list; a null list is empty."""
-    return F.coalesce(F.array_size(elements), F.lit(0)).cast("bigint")
-
-
-def entity_count() -> Column:
-    """How many entities a snapshot holds."""
-    return list_length("entity")
-
-
-def payload_count(feed: str) -> Column:
-    """How many of a snapshot's entities carry the payload of ``feed``."""
-    return list_length(F.array_compact(f"entity.{PAYLOAD_FIELD[feed]}"))
-
-
-def stop_update_count(feed: str) -> Column:
-    """How many stop updates a snapshot holds over all its entities."""
-    none = F.lit(0).cast("bigint")
-    if feed != TRIP_UPDATES:
-        return none
-    lists = "entity.trip_update.stop_time_update"
-    return F.coalesce(F.aggregate(lists, none, lambda total, one: total + list_length(one)), none)
-
-
-def update_delay(update: Column) -> Column:
-    """A stop update's arrival delay, or else its departure delay."""
-    return F.coalesce(update["arrival"]["delay"], update["departure"]["delay"])
-
-
-def first_update() -> Column:
-    """The first listed stop update of a trip entity, which is the stop that it reaches next."""
-    return F.get("trip_update.stop_time_update", 0)
-
-
 def feed_entities(snapshots: DataFrame) -> DataFrame:
     """One row per entity of either feed, with its payload still nested.
 

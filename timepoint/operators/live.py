@@ -5,15 +5,9 @@ from pyspark.sql import functions as F
 
 from timepoint.config import LOCAL_ZONE
 from timepoint.functions import labels
+from timepoint.functions.feeds import first_update, update_delay
 from timepoint.functions.times import day_origin, positive_epoch, valid_date
-from timepoint.operators.entities import (
-    feed_entities,
-    first_update,
-    stop_observations,
-    trip_reports,
-    update_delay,
-    vehicle_reports,
-)
+from timepoint.operators.entities import feed_entities, stop_observations, trip_reports, vehicle_reports
 from timepoint.operators.events import EVENT_FIELDS, is_plausible
 from timepoint.sources.scratch import materialize
 

@@ -1,18 +1,19 @@
 """Summaries and rankings of events and scores."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.config import STANDARD_RULES, ScoringRules
 from timepoint.functions import scores
-from timepoint.functions.buckets import BUCKET_COLUMNS
+from timepoint.functions.buckets import BUCKET_COLUMNS, BUCKET_COUNT
 from timepoint.operators.ordering import first_rows, first_rows_per
 from timepoint.operators.scoring import ROUTE_KEY, delay_totals
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95}
 
 # Approximate percentiles are off by at most one part in this many, by rank.
-PERCENTILE_ACCURACY = 10_000
+NETWORK_ACCURACY = 10_000
+ROUTE_ACCURACY = 1_000
 
 
 def _percentile_sketch(accuracy: int) -> Column:
@@ -23,7 +24,7 @@ def _percentile_columns() -> list[Column]:
     return [F.get("percentiles", index).alias(name) for index, name in enumerate(PERCENTILES)]
 
 
-def delay_distribution(events: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+def delay_distribution(events: DataFrame, accuracy: int = NETWORK_ACCURACY) -> DataFrame:
     """One row for the network: exact count, mean and deviation, and approximate percentiles."""
     return events.agg(*scores.delay_totals(), _percentile_sketch(accuracy)).select(
         F.col("sample_size").alias("n"),
@@ -33,7 +34,7 @@ def delay_distribution(events: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -
     )
 
 
-def route_delay_percentiles(events: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+def route_delay_percentiles(events: DataFrame, accuracy: int = ROUTE_ACCURACY) -> DataFrame:
     """Typical and bad-day delay per route and bucket, from sketches of bounded size."""
     sketched = events.groupBy(*ROUTE_KEY).agg(F.count("*").alias("sample_size"), _percentile_sketch(accuracy))
     return sketched.select(*ROUTE_KEY, "sample_size", *_percentile_columns())
@@ -42,7 +43,7 @@ def route_delay_percentiles(events: DataFrame, accuracy: int = PERCENTILE_ACCURA
 def bucket_coverage(events: DataFrame) -> DataFrame:
     """How many events back each of the fifteen buckets, in alphabetical order."""
     counts = events.groupBy(*BUCKET_COLUMNS).agg(F.count("*").alias("event_count"))
-    return counts.withColumn("row_position", F.row_number().over(Window.orderBy(*BUCKET_COLUMNS)))
+    return first_rows(counts, BUCKET_COLUMNS, BUCKET_COUNT).select(*counts.columns, "row_position")
 
 
 def score_histogram(score_rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from timepoint.config import LOCAL_ZONE
 from timepoint.functions.buckets import date_day_type
-from timepoint.functions.times import day_origin, floor_to, slots_between, valid_date
+from timepoint.functions.times import DAY, date_of, day_origin, floor_to, slots_between, valid_date
 from timepoint.operators.entities import stop_updates, trip_reports
 from timepoint.operators.events import EVENT_FIELDS
 from timepoint.operators.spreading import spread
@@ -58,6 +58,24 @@ def planned_service(trips: DataFrame, services: DataFrame) -> DataFrame:
     )
 
 
+def _runs_starting_near(
+    calls: DataFrame, trips: DataFrame, services: DataFrame, since: int, until: int, zone: str
+) -> DataFrame:
+    """The planned runs, with their ``planned_start``, that start in a period or within a day of it.
+
+    Dates are drawn from the period rather than from the calendar, which may run on for decades.
+    """
+    departure = F.col("first_departure")
+    first, last = (date_of(F.try_subtract(F.lit(bound), departure)) for bound in (since - DAY, until + DAY))
+    return (
+        _trip_services(trips)
+        .join(calls.groupBy("trip_id").agg(F.min("departure_seconds").alias("first_departure")), "trip_id")
+        .withColumn("service_date", F.explode(F.sequence(first, last)))
+        .join(services.withColumn("origin", day_origin(F.col("service_date"), zone)), ["service_id", "service_date"])
+        .select("route_id", "trip_id", "service_date", (F.col("origin") + departure).alias("planned_start"))
+    )
+
+
 def missing_runs(
     trip_entities: DataFrame,
     calls: DataFrame,
@@ -71,42 +89,28 @@ def missing_runs(
     Polls are reduced to the first and last of every route in each slot of ``watch_seconds``, so a
     run is compared with at most three rows however often its route is polled.
     """
-    polled = F.col("run_timestamp")
+    polled, since, until = F.col("run_timestamp"), F.col("since"), F.col("until")
     reported = materialize(
         trip_reports(trip_entities)
         .groupBy("route_id", "trip_id", "start_date", floor_to(polled, watch_seconds).alias("slot"))
-        .agg(F.min(polled).alias("first_poll"), F.max(polled).alias("last_poll"))
+        .agg((F.min(polled) - watch_seconds).alias("since"), (F.max(polled) + watch_seconds).alias("until"))
     )
     seen = reported.select("trip_id", valid_date(F.col("start_date")).alias("service_date")).distinct()
-    slots = reported.groupBy("route_id", "slot").agg(
-        (F.min("first_poll") - watch_seconds).alias("watched_from"),
-        (F.max("last_poll") + watch_seconds).alias("watched_to"),
+    watched = (
+        reported.groupBy(F.col("route_id").alias("watched_route"), "slot")
+        .agg(F.min(since).alias("since"), F.max(until).alias("until"))
+        .withColumn("slot", F.explode(slots_between(since, until, watch_seconds)))
     )
-    nearby = slots_between(F.col("watched_from"), F.col("watched_to"), watch_seconds)
-    watched = slots.withColumn("slot", F.explode(nearby)).withColumnRenamed("route_id", "watched_route")
-
-    departures = calls.groupBy("trip_id").agg(F.min("departure_seconds").alias("first_departure"))
     start = F.col("planned_start")
-    in_archive = start.between(
-        reported.agg(F.min("first_poll") - watch_seconds).scalar(),
-        reported.agg(F.max("last_poll") + watch_seconds).scalar(),
-    )
     is_watched = (
         (F.col("route_id") == F.col("watched_route"))
         & (floor_to(start, watch_seconds) == F.col("slot"))
-        & start.between(F.col("watched_from"), F.col("watched_to"))
-    )
-    return (
-        _trip_services(trips)
-        .join(departures, "trip_id")
-        .join(services.withColumn("origin", day_origin(F.col("service_date"), zone)), "service_id")
-        .withColumn("planned_start", F.try_add("origin", "first_departure"))
-        .where(in_archive)
-        .join(watched, is_watched, "left_semi")
-        .join(seen, ["trip_id", "service_date"], "left_anti")
-        .select("route_id", "trip_id", "service_date", "planned_start")
-        .distinct()
+        & start.between(since, until)
     )
+    period = reported.agg(F.zeroifnull(F.min(since)), F.zeroifnull(F.max(until))).first()
+    runs = _runs_starting_near(calls, trips, services, *period, zone)
+    unseen = runs.join(watched, is_watched, "left_semi").join(seen, ["trip_id", "service_date"], "left_anti")
+    return unseen.select(runs.columns).distinct()
 
 
 def run_states(trip_entities: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from timepoint.config import FEEDS, TRIP_UPDATES, VEHICLE_POSITIONS
 from timepoint.jobs import ingest, repair
 from timepoint.jobs.layout import DataFolder, stored_entities
 from timepoint.jobs.nightly import write_stop_events
+from timepoint.operators import decoding
 from timepoint.operators.entities import entity_outline, feed_entities, stack_feeds
 from timepoint.plans.network_data import NetworkData
 from timepoint.session import side_by_side
@@ -32,12 +33,12 @@ def land_feed_snapshots(spark: SparkSession, data_dir: str, *, out_dir: str | No
 
 def decode_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop updates in the binary trip messages."""
-    return ingest.decoded_stop_updates(NetworkData(spark, data_dir).read("feed_messages"))
+    return decoding.decoded_stop_updates(NetworkData(spark, data_dir).read("feed_messages"))
 
 
 def decode_vehicle_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions in the binary vehicle messages."""
-    return ingest.decoded_vehicles(NetworkData(spark, data_dir).read("feed_messages"))
+    return decoding.decoded_vehicles(NetworkData(spark, data_dir).read("feed_messages"))
 
 
 def validate_landed_files(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from timepoint import schemas
 from timepoint.config import FEEDS
-from timepoint.operators.entities import entity_count, header_epoch, payload_count
+from timepoint.functions.feeds import entity_count, header_epoch, payload_count
 
 SOUND = ("ok", "empty")
 

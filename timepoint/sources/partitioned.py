@@ -11,7 +11,7 @@ Readers see a change whole or not at all. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Mapping
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,12 +45,14 @@ class PartitionedTable:
         schema: StructType,
         column: str,
         file_format: str = "parquet",
+        write_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.column = column
         self.file_format = file_format
+        self.write_options = write_options or {}
         self._own_revisions: list[files.OwnPath] = []
         self._own_commits: list[files.OwnPath] = []
 
@@ -92,12 +94,10 @@ class PartitionedTable:
         Rows that are already ``clustered`` by partition are written without a shuffle.
         """
         revision = files.new_folder(self.spark, self.path, "revision=r")
-        (
-            (rows.select(self.schema.names) if clustered else self._by_partition(rows))
-            .withColumn("revision", F.lit(revision.name.removeprefix("revision=")))
-            .write.option("partitionOverwriteMode", "static")
-            .save(self.path, self.file_format, "overwrite", ["revision", self.column])
-        )
+        content = rows.select(self.schema.names) if clustered else self._by_partition(rows)
+        named = content.withColumn("revision", F.lit(revision.name.removeprefix("revision=")))
+        writer = named.write.options(**self.write_options, partitionOverwriteMode="static")
+        writer.save(self.path, self.file_format, "overwrite", ["revision", self.column])
         self._own_revisions, self._own_commits = [revision], []
         self._commit(_Commit(1, self._content(revision), None))
 
@@ -116,7 +116,7 @@ class PartitionedTable:
         last = self._last_commit()
         revision = files.new_folder(self.spark, self.path, "revision=r")
         content = self._by_partition(rows) if staying is None else staying.unionByName(self._by_partition(rows))
-        content.write.save(revision.path, self.file_format, partitionBy=self.column)
+        content.write.options(**self.write_options).save(revision.path, self.file_format, partitionBy=self.column)
         replaced, written = set(map(str, partitions)), self._content(revision)
         kept = {value: name for value, name in last.revisions.items() if value not in replaced}
         if strays := sorted(kept.keys() & written.keys()):
@@ -126,30 +126,20 @@ class PartitionedTable:
         self._release(in_use=set(last.revisions.values()))
         self._own_revisions.append(revision)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        progress: Any = None,
-    ) -> None:
-        """Rewrite the partitions that ``changes`` falls in as ``combine(stored, changes)``.
+    def upsert(self, changes: DataFrame, keys: list[str]) -> list[str]:
+        """Let ``changes`` take the place of stored rows with the same keys; returns their partitions.
 
-        ``changes`` is read twice, so it should be materialized.
+        ``changes`` is read several times, so it should be a stored table.
         """
         touched = self.partitions_of(changes)
-        self.replace(combine(self.read(touched), changes), touched, progress)
-
-    def upsert(self, changes: DataFrame, keys: list[str]) -> list[str]:
-        """Let ``changes`` take the place of stored rows with the same keys; returns their partitions."""
-        touched = self.partitions_of(changes)
         self.replace(changes, touched, staying=self.read(touched).join(changes.select(keys), keys, "left_anti"))
         return touched
 
     def superseded_paths(self) -> list[str]:
         """The revisions and commit files that the table no longer needs.
 
-        A writer removes only what it wrote itself. What earlier runs wrote is left to
-        the store's retention policy, which should act while no writer is running.
+        A writer removes only what it wrote itself. What earlier runs wrote is left to the store's
+        retention policy, which should act while no writer is running.
         """
         in_use = set(self._last_commit().revisions.values())
         names = sorted(set(files.list_names(self.spark, self.path)) - in_use)

@@ -2,8 +2,8 @@
 
 A collector drops one file per poll, at ``<feed>/<run_timestamp>.json`` or
 ``<feed>/<source_id>/<run_timestamp>.json``. ``write_snapshots`` keeps ``archive/<feed>`` instead,
-with one document per line and partitioned by poll date, because billions of tiny files can be
-neither listed nor scanned.
+compressed, with one document per line and partitioned by poll date, because billions of tiny files
+can be neither listed nor scanned.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from timepoint.sources.partitioned import PartitionedTable
 _POLL_KEY = ["source_id", "run_timestamp"]
 _POLL_PATH = r"(?:^|/)(?:(\d+)/)?(\d+)\.json$"
 _POLL_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+_ARCHIVE_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def snapshot_archive(
@@ -25,7 +26,7 @@ def snapshot_archive(
 ) -> PartitionedTable:
     """The archive of one feed."""
     schema = schemas.extended(schemas.snapshot_schema(feed, document), poll_date=schemas.DATE)
-    return PartitionedTable(spark, f"{root}/archive/{feed}", schema, "poll_date", "json")
+    return PartitionedTable(spark, f"{root}/archive/{feed}", schema, "poll_date", "json", _ARCHIVE_OPTIONS)
 
 
 def write_snapshots(snapshots: DataFrame, root: str, feed: str) -> DataFrame:

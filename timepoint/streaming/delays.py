@@ -5,17 +5,13 @@ suits one region, while a feed of terabytes a day wants an hour or less. It must
 the life of a folder.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.functions.scores import is_on_time
-from timepoint.functions.times import DAY, HOUR, floor_to, landed_later_than
-from timepoint.operators import visits
+from timepoint.functions.feeds import landed_later_than
+from timepoint.functions.times import DAY, HOUR, floor_to
+from timepoint.operators import lateness, visits
 from timepoint.operators.entities import feed_entities
-from timepoint.operators.events import usable_updates
-from timepoint.operators.ordering import number_chains
 from timepoint.sources.partitioned import PartitionedTable
 from timepoint.streaming.runner import StreamJob, has_batch, on_each_batch, start
 
@@ -29,36 +25,17 @@ def stream_stop_visits(trip_snapshots: DataFrame, folder: str, interval: str | N
     table = PartitionedTable.shaped_like(visits_of(trip_snapshots), f"{folder}/visits", "service_date")
 
     def upsert(new: DataFrame, batch_id: int) -> None:
-        if not has_batch(table, batch_id):
-            table.merge(new, lambda stored, rows: visits.last_reports(stored.unionByName(rows)), batch_id)
+        if has_batch(table, batch_id):
+            return
+        touched, key = table.partitions_of(new), list(visits.VISIT_KEY)
+        stored = table.read(touched)
+        revised = visits.last_reports(stored.join(new, key, "left_semi").unionByName(new))
+        table.replace(revised, touched, batch_id, staying=stored.join(new, key, "left_anti"))
 
     query = on_each_batch(trip_snapshots, folder, interval, upsert, prepare=visits_of)
     return StreamJob([query], lambda: table.read().select(*visits.VISIT_KEY, *visits.REPORTED, "report_count"))
 
 
-def _add_up(rows: DataFrame, keys: Sequence[Column | str], *more: Column) -> DataFrame:
-    """Group rows that each stand for some stop updates."""
-    return rows.groupBy(*keys).agg(
-        F.sum("update_count").alias("update_count"),
-        F.sum("on_time_count").alias("on_time_count"),
-        F.sum("delay_sum").alias("delay_sum"),
-        F.max("max_delay_seconds").alias("max_delay_seconds"),
-        *more,
-    )
-
-
-def _countable(updates: DataFrame) -> DataFrame:
-    delay = F.col("delay_seconds")
-    return updates.withColumns(
-        {
-            "update_count": F.lit(1),
-            "on_time_count": is_on_time().cast("int"),
-            "delay_sum": delay,
-            "max_delay_seconds": delay,
-        }
-    )
-
-
 def stream_route_delay_windows(
     trip_snapshots: DataFrame,
     folder: str,
@@ -72,37 +49,28 @@ def stream_route_delay_windows(
     A snapshot that lands more than ``too_late_seconds`` after its poll goes to ``<folder>/too_late``
     instead. That is a fact about the file, unlike a watermark, so reading order does not matter.
     """
-    is_too_late = landed_later_than(too_late_seconds)
-    window = ["period", "route_id", "window_start"]
-
-    def trips_of(snapshots: DataFrame) -> DataFrame:
-        opening = floor_to(F.col("run_timestamp"), window_seconds)
-        timed = snapshots.withColumns({"window_start": opening, "period": floor_to(opening, period_seconds)})
-        return _add_up(_countable(usable_updates(feed_entities(timed))), [*window, "trip_id"])
-
-    def windows_of(trips: DataFrame) -> DataFrame:
-        return _add_up(trips, window, F.count("*").alias("trip_count")).select(
-            *window,
-            "update_count",
-            "on_time_count",
-            "trip_count",
-            (F.col("delay_sum") / F.col("update_count")).alias("avg_delay_seconds"),
-            "max_delay_seconds",
-        )
-
-    shape = trips_of(trip_snapshots)
-    trips = PartitionedTable.shaped_like(shape, f"{folder}/window_trips", "period")
-    windows = PartitionedTable.shaped_like(windows_of(shape), f"{folder}/windows", "period")
+    is_too_late, period = landed_later_than(too_late_seconds), floor_to(F.col("window_start"), period_seconds)
+
+    def parts_of(snapshots: DataFrame) -> DataFrame:
+        return lateness.window_parts(feed_entities(snapshots), window_seconds)
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("period", period)
+
+    shape = parts_of(trip_snapshots)
+    parts = PartitionedTable.shaped_like(dated(shape), f"{folder}/window_parts", "period")
+    windows = PartitionedTable.shaped_like(dated(lateness.delay_windows(shape)), f"{folder}/windows", "period")
 
     def add(new: DataFrame, batch_id: int) -> None:
-        touched = trips.partitions_of(new)
-        if not has_batch(trips, batch_id):
-            trips.replace(_add_up(trips.read(touched).unionByName(new), [*window, "trip_id"]), touched, batch_id)
-        windows.replace(windows_of(trips.read(touched)), touched)
+        touched = parts.partitions_of(dated(new))
+        if not has_batch(parts, batch_id):
+            stacked = parts.read(touched).unionByName(dated(new))
+            parts.replace(dated(lateness.combine_window_parts(stacked)), touched, batch_id)
+        windows.replace(dated(lateness.delay_windows(parts.read(touched))), touched)
 
     set_aside = trip_snapshots.where(is_too_late).writeStream.format("parquet").option("path", f"{folder}/too_late")
     queries = [
-        on_each_batch(trip_snapshots.where(~is_too_late), folder, interval, add, prepare=trips_of),
+        on_each_batch(trip_snapshots.where(~is_too_late), folder, interval, add, prepare=parts_of),
         start(set_aside, f"{folder}/set_aside", interval),
     ]
     return StreamJob(queries, lambda: windows.read().drop("period"))
@@ -117,46 +85,31 @@ def stream_delay_alerts(
 ) -> StreamJob:
     """Keep one alert per spell of late running on a route; ``quiet_seconds`` without one ends it.
 
-    Every new sighting starts as an alert of no length and is chained with the stored alerts. These
-    are partitioned by their end, so those that ended before a batch began are never read.
+    Alerts are partitioned by their end, so those that ended before a batch began are never read.
     """
-    alert = ["route_id", "alert_start", "alert_end"]
-    period = floor_to(F.col("alert_end"), period_seconds).alias("period")
-
-    def sightings_of(snapshots: DataFrame) -> DataFrame:
-        polled = F.col("run_timestamp")
-        late = usable_updates(feed_entities(snapshots)).where(~is_on_time())
-        timed = _countable(late).withColumns({"alert_start": polled, "alert_end": polled})
-        return _add_up(timed, [period, *alert, "trip_id"])
-
-    def chained(parts: DataFrame) -> DataFrame:
-        spans = number_chains(parts.select(alert).distinct(), ["route_id"], *alert[1:], quiet_seconds - 1)
-        chain = Window.partitionBy("route_id", "chain")
-        bounds = spans.select(
-            *alert, F.min("alert_start").over(chain).alias("first"), F.max("alert_end").over(chain).alias("last")
-        )
-        moved = parts.join(bounds, alert).withColumns({"alert_start": F.col("first"), "alert_end": F.col("last")})
-        return _add_up(moved, [period, *alert, "trip_id"])
-
-    def alerts_of(trips: DataFrame) -> DataFrame:
-        return _add_up(trips, ["period", *alert], F.count("*").alias("trip_count")).select(
-            "period", *alert, F.col("update_count").alias("sightings"), "trip_count", "max_delay_seconds"
-        )
-
-    shape = sightings_of(trip_snapshots)
-    trips = PartitionedTable.shaped_like(shape, f"{folder}/alert_trips", "period")
-    alerts = PartitionedTable.shaped_like(alerts_of(shape), f"{folder}/alerts", "period")
+
+    def parts_of(snapshots: DataFrame) -> DataFrame:
+        return lateness.alert_parts(feed_entities(snapshots))
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("period", floor_to(F.col("alert_end"), period_seconds))
+
+    shape = parts_of(trip_snapshots)
+    parts = PartitionedTable.shaped_like(dated(shape), f"{folder}/alert_parts", "period")
+    alerts = PartitionedTable.shaped_like(dated(lateness.delay_alerts(shape)), f"{folder}/alerts", "period")
 
     def extend(new: DataFrame, batch_id: int) -> None:
         [reach] = new.agg(floor_to(F.min("alert_start") - quiet_seconds, period_seconds)).first()
+        if reach is None:
+            return
 
         def in_reach(table: PartitionedTable) -> list[str]:
-            return [value for value in table.partitions() if reach is not None and int(value) >= reach]
+            return [period for period in table.partitions() if int(period) >= reach]
 
-        if not has_batch(trips, batch_id):
-            touched = in_reach(trips)
-            trips.replace(chained(trips.read(touched).unionByName(new)), touched, batch_id)
-        alerts.replace(alerts_of(trips.read(in_reach(trips))), in_reach(alerts))
+        if not has_batch(parts, batch_id):
+            stacked = parts.read(in_reach(parts)).unionByName(dated(new))
+            parts.replace(dated(lateness.combine_alert_parts(stacked, quiet_seconds)), in_reach(parts), batch_id)
+        alerts.replace(dated(lateness.delay_alerts(parts.read(in_reach(parts)))), in_reach(alerts))
 
-    query = on_each_batch(trip_snapshots, folder, interval, extend, prepare=sightings_of)
+    query = on_each_batch(trip_snapshots, folder, interval, extend, prepare=parts_of)
     return StreamJob([query], lambda: alerts.read().drop("period"))

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from timepoint.functions.feeds import list_length, payload_count
 from timepoint.functions.times import date_of, positive_epoch
 from timepoint.operators import entities
 from timepoint.schemas import PAYLOAD_FIELD
@@ -41,8 +42,8 @@ def describe_live(live: DataFrame, feed: str) -> DataFrame:
         "source_file",
         "run_timestamp",
         positive_epoch(F.col("header.timestamp")).alias("feed_timestamp"),
-        entities.payload_count(feed).alias("live_entities"),
-        entities.list_length(trip_ids).alias("live_trips"),
+        payload_count(feed).alias("live_entities"),
+        list_length(trip_ids).alias("live_trips"),
     )
 
 

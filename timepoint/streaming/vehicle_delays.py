@@ -7,8 +7,9 @@ unmatched position. Here a position is published at once and revised when its tr
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from timepoint.functions.feeds import first_update, update_delay
 from timepoint.functions.times import DAY, HOUR, floor_to, slots_between
-from timepoint.operators.entities import feed_entities, first_update, update_delay, vehicle_reports
+from timepoint.operators.entities import feed_entities, vehicle_reports
 from timepoint.sources.partitioned import PartitionedTable
 from timepoint.streaming.runner import StreamJob, has_batch, on_each_batch
 
@@ -77,7 +78,8 @@ def stream_vehicle_delays(
 
     def join_feeds(new: DataFrame, batch_id: int) -> None:
         if not has_batch(polls, batch_id):
-            polls.merge(_trip_polls(new), DataFrame.unionByName, batch_id)
+            periods = polls.partitions_of(new)
+            polls.replace(_trip_polls(new), periods, batch_id, staying=polls.read(periods))
         if not has_batch(delays, batch_id):
             touched = delays.partitions_of(new.select(F.explode(in_reach).alias("period")))
             nearby = polls.read(period for period in polls.partitions() if is_near(period, touched))
