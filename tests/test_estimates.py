@@ -1,4 +1,4 @@
-"""Approximate results stay within their error bounds."""
+"""Percentiles are exact, and sketches stay within their error bounds."""
 
 import math
 from statistics import mean, stdev
@@ -10,18 +10,15 @@ from timepoint.plans import operations, reports
 from timepoint.plans.sql import with_definitions
 
 
-def assert_near_percentiles(estimates, delays: list[int], error: float) -> None:
-    delays = sorted(delays)
-    for share, estimate in zip((0.5, 0.9, 0.95), estimates, strict=True):
-        low, high = (delays[math.ceil((share + off) * len(delays)) - 1] for off in (-error, error))
-        assert low <= estimate <= high and estimate in delays
+def assert_percentiles(found, delays: list[int]) -> None:
+    assert list(found) == [sorted(delays)[math.ceil(percent * len(delays) / 100) - 1] for percent in (50, 90, 95)]
 
 
 def test_network_delay_distribution(spark, sample_dir, sample_sql):
     [delays] = sample_sql.execute(with_definitions("SELECT list(delay_seconds) FROM stop_events")).fetchone()
     [(count, average, deviation, *percentiles)] = rows_of(reports.delay_distribution(spark, sample_dir))
     assert (count, average, deviation) == pytest.approx((len(delays), mean(delays), stdev(delays)), rel=1e-12)
-    assert_near_percentiles(percentiles, delays, 0.001)
+    assert_percentiles(percentiles, delays)
 
 
 def test_route_delay_percentiles(spark, sample_dir, sample_sql):
@@ -32,7 +29,7 @@ def test_route_delay_percentiles(spark, sample_dir, sample_sql):
     result = rows_of(reports.route_delay_percentiles(spark, sample_dir))
     assert {row[:3]: row[3] for row in result} == {key: len(values) for key, values in delays.items()}
     for row in result:
-        assert_near_percentiles(row[4:], delays[row[:3]], 0.01)
+        assert_percentiles(row[4:], delays[row[:3]])
 
 
 @pytest.mark.parametrize("network", ["sample", "messy"])

@@ -3,9 +3,11 @@
 import pytest
 
 from tests.builders import MONDAY_MIDNIGHT, call, snapshot, trip, update, write_tables
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
+from timepoint.operators.scoring import ROUTE_KEY, STOP_KEY, delay_totals, feed_totals
 from timepoint.plans import reports, scoring
-from timepoint.sources.tables import MissingTimetableError
+from timepoint.plans.network_data import NetworkData
+from timepoint.sources.schedule import MissingTimetableError
 
 
 def at(hour: float) -> int:
@@ -62,3 +64,32 @@ def test_an_audit_of_nothing_counts_zeros(spark, tmp_path):
 def test_the_distribution_of_no_events_is_one_empty_row(spark, tmp_path):
     distribution = reports.delay_distribution(spark, write_tables(tmp_path, stop_times=[call()]))
     assert rows_of(distribution) == [(0, None, None, None, None, None)]
+
+
+@pytest.mark.parametrize("keys", [ROUTE_KEY, (*STOP_KEY, "trip_id", "service_date"), ("delay_seconds",)], ids=str)
+def test_pooled_totals_equal_those_of_the_events(spark, messy_dir, keys):
+    data = NetworkData(spark, messy_dir)
+    pooled = feed_totals(data.trip_entities(), data.timetable()._replace(is_small=False), keys)
+    direct = delay_totals(data.events(), keys)
+    assert pooled.dtypes == direct.dtypes
+    assert_rows(pooled, direct)
+
+
+def test_heaps_of_copies_are_multiplied_without_being_paired(spark, tmp_path, spread_out):
+    copies = 3000
+    data_dir = write_tables(
+        tmp_path,
+        trip_snapshots=[snapshot(*[trip(update(delay=60))] * copies)],
+        stop_times=[call()] * copies,
+        trips=[{"schedule_version": 1, "trip_id": "T1"}] * copies,
+    )
+    scores = scoring.route_scores(spark, data_dir)
+    assert rows_of(scores, "sample_size", "avg_delay_minutes", "score_1_to_5") == [(copies**3, 1.0, 4.5)]
+
+
+def test_only_a_counted_timetable_within_the_limit_is_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("timepoint.sources.tables.BROADCAST_ROWS", 2)
+    data_dir = write_tables(tmp_path, stop_times=[call(version=1)] * 3 + [call(version=2)] * 2)
+    assert NetworkData(spark, data_dir).timetable().is_small
+    write_tables(tmp_path, stop_times=[call(version=2)])
+    assert not NetworkData(spark, data_dir).timetable().is_small

@@ -59,6 +59,11 @@ def test_trip_messages_keep_zeros_and_leave_absent_fields_null(spark, tmp_path):
     ]
 
 
+def test_text_that_is_not_utf_8_makes_a_message_undecodable(spark, tmp_path):
+    payload = TRIP_MESSAGE + field(2, field(1, b"\xff"))
+    assert ingest.decode_trip_messages(spark, write_tables(tmp_path, feed_messages=[message(1, payload)])).isEmpty()
+
+
 def test_vehicle_messages_keep_the_32_bit_values_sent(spark, tmp_path):
     place = field(2, field(1, 53.35), field(2, -6.25), field(5, 0.0))
     vehicle = field(2, field(1, "V"), field(4, TRIP, place, field(5, 2**63), field(8, field(1, "01"))))
@@ -79,12 +84,12 @@ def test_the_latest_decodable_attempt_lands_and_landing_again_overwrites(spark,
         message(2, TRIP_MESSAGE, received=5),
         message(4, BROKEN[3], received=9),
         message(5, HEADER, polled=failed + 180),
-        message(6, HEADER, feed="alerts"),
+        message(6, TRIP_MESSAGE, feed="../alerts"),
         *(message(10 + number, payload, polled=failed) for number, payload in enumerate(BROKEN)),
     ]
     first_dir = write_tables(tmp_path / "first", feed_messages=messages)
     assert rows_of(ingest.land_feed_snapshots(spark, first_dir, out_dir=out_dir)) == [
-        ("alerts", 1, MONDAY_MIDNIGHT, 1, 1, None, None, None, None),
+        ("../alerts", 1, MONDAY_MIDNIGHT, 1, 0, 6, 1000, 2, 2),
         (TRIP_UPDATES, 1, MONDAY_MIDNIGHT, 4, 1, 2, 1000, 2, 2),
         (TRIP_UPDATES, 1, failed, 5, 5, None, None, None, None),
         (TRIP_UPDATES, 1, failed + 180, 1, 0, 5, 1000, 0, 0),
@@ -95,7 +100,7 @@ def test_the_latest_decodable_attempt_lands_and_landing_again_overwrites(spark,
     assert landed["header"] == {"gtfs_realtime_version": "2.0", "timestamp": "1000"}
     assert landed["entity"][0] == {"id": "bare"}
     assert landed["entity"][1]["trip_update"]["trip"]["schedule_relationship"] == "CANCELED"
-    quarantine = spark.read.parquet(str(out_dir / "quarantine/trip_updates_messages"))
+    quarantine = spark.read.parquet(str(out_dir / "quarantine/messages"))
     assert rows_of(quarantine, "message_id", "fault", "rejected_payload")[0] == (4, "malformed", BROKEN[3])
 
     next_dir = write_tables(tmp_path / "next", feed_messages=[message(20, HEADER)])

@@ -11,8 +11,9 @@ from tests.compare import assert_rows, rows_of
 from timepoint.models import route_profiles
 from timepoint.models.end_delay import forecast_end_delays
 from timepoint.models.late_runs import forecast_late_runs
-from timepoint.models.sparse_buckets import estimate_sparse_buckets
+from timepoint.models.sparse_buckets import EVIDENCE_KEY, estimate_sparse_buckets
 from timepoint.models.trip_matching import match_vehicles_to_trips
+from timepoint.operators.scoring import delay_totals
 from timepoint.operators.vehicles import FIX_KEY, vehicle_steps
 from timepoint.operators.visits import RUN_KEY, along_run, run_summaries
 from timepoint.plans.defaults import FIRST_TEST_DATE
@@ -76,7 +77,7 @@ def test_late_probabilities_beat_the_constant(sample, visits, sample_sql):
 
 
 def test_sparse_buckets_beat_both_baselines(events, sample_sql):
-    estimates = estimate_sparse_buckets(events, FIRST_TEST_DATE)
+    estimates = estimate_sparse_buckets(delay_totals(events, EVIDENCE_KEY), FIRST_TEST_DATE)
     buckets = with_definitions(
         """SELECT stop_id, day_type, hour_bucket, count(*) FILTER (NOT is_test) AS train_count,
                   count(*) FILTER (is_test), avg((delay_seconds <= 300)::INT) FILTER (is_test)
@@ -86,7 +87,8 @@ def test_sparse_buckets_beat_both_baselines(events, sample_sql):
     assert_rows(estimates.rows.drop("estimated_share"), sample_sql.execute(buckets).fetchall())
     assert estimates.errors["model"] < min(estimates.errors["network_share"], estimates.errors["own_share"])
 
-    blind = estimate_sparse_buckets(spoiled(events, F.col("service_date") >= "20260330"), FIRST_TEST_DATE)
+    other_outcomes = spoiled(events, F.col("service_date") >= "20260330")
+    blind = estimate_sparse_buckets(delay_totals(other_outcomes, EVIDENCE_KEY), FIRST_TEST_DATE)
     assert_rows(blind.rows.drop("test_share"), estimates.rows.drop("test_share"))
 
 
@@ -97,11 +99,13 @@ def test_models_answer_without_any_training_data(spark, messy_dir):
     assert end_delays and all(known == predicted for known, predicted in end_delays)
     late_runs = forecast_late_runs(run_summaries(stop_visits), messy.calls(), long_ago)
     assert set(rows_of(late_runs.rows, "late_probability")) == {(0.5,)}
-    assert set(rows_of(estimate_sparse_buckets(messy.events(), long_ago).rows, "estimated_share")) == {(0.5,)}
+    sparse = estimate_sparse_buckets(messy.totals(*EVIDENCE_KEY), long_ago)
+    assert set(rows_of(sparse.rows, "estimated_share")) == {(0.5,)}
 
 
 def test_clusters_are_settled_and_tighter_than_quartiles(events):
-    rows = rows_of(route_profiles.cluster_profiles(route_profiles.route_profiles(events)))
+    totals = delay_totals(events, route_profiles.PROFILE_KEY)
+    rows = rows_of(route_profiles.cluster_profiles(route_profiles.route_profiles(totals)))
     profiles, labels = np.array([row[1:6] for row in rows]), np.array([row[6] for row in rows])
     assert set(labels) == {0, 1, 2, 3}
     means = np.array([profiles[labels == label].mean(axis=0) for label in range(4)])
@@ -115,7 +119,7 @@ def test_few_profiles_get_a_cluster_each_and_gaps_take_the_overall_share(spark):
     delays = {"good": [0] * 30, "twin": [0] * 40, "half": [0, 900] * 15, "rare": [900] * 29}
     rows = [(route, "night", delay) for route, values in delays.items() for delay in values]
     night_events = frame(spark, "route_id string, hour_bucket string, delay_seconds int", rows)
-    profiles = route_profiles.route_profiles(night_events)
+    profiles = route_profiles.route_profiles(delay_totals(night_events, route_profiles.PROFILE_KEY))
     expected = [("good", *[1.0] * 5, 0), ("twin", *[1.0] * 5, 0), ("half", *[0.5] * 5, 1)]
     assert_rows(route_profiles.cluster_profiles(profiles), expected)
     assert route_profiles.cluster_profiles(profiles.limit(0)).isEmpty()

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import MONDAY, MONDAY_MIDNIGHT, frame, snapshot, trip, update, write_tables
+from tests.builders import MONDAY, MONDAY_MIDNIGHT, frame, put, snapshot, trip, update, write_tables
 from tests.compare import assert_rows, rows_of
 from timepoint import cli, schemas
 from timepoint.config import TRIP_UPDATES
@@ -14,9 +14,9 @@ from timepoint.functions.feeds import entity_count
 from timepoint.jobs.layout import DataFolder
 from timepoint.jobs.nightly import read_all_scores, run_nightly
 from timepoint.sources.exports import export_scores_csv, read_scores_csv
-from timepoint.sources.schedule import read_timetable
+from timepoint.sources.inputs import InputTables
+from timepoint.sources.schedule import MissingTimetableError, read_timetable
 from timepoint.sources.snapshots import read_snapshots, stream_snapshots, write_snapshots
-from timepoint.sources.tables import InputTables, MissingTimetableError
 from timepoint.streaming.feeds import stream_entities
 
 SCORES = [
@@ -27,11 +27,6 @@ SCORES = [
 ]
 
 
-def put(root: Path, name: str, text: str) -> None:
-    (root / name).parent.mkdir(parents=True, exist_ok=True)
-    (root / name).write_bytes(text.encode())
-
-
 def document(*stop_ids) -> str:
     poll = snapshot(trip(*(update(1, 60, stop_id) for stop_id in stop_ids), trip_id="007", route_id="046"))
     return json.dumps({"header": poll["header"] | {"incrementality": "FULL_DATASET"}, "entity": poll["entity"]})
@@ -44,7 +39,7 @@ def root(tmp_path) -> Path:
     # Made up for the test: a file that was cut off while it was being written.
     put(tmp_path, f"raw/trip_updates/5/{MONDAY_MIDNIGHT + 360}.json", document("01", "01")[:-1])
     put(tmp_path, "static/999/stop_times.txt", "trip_id,stop_sequence,arrival_time\n007,1,20:00:00\n")
-    put(tmp_path, "static/1000/stop_times.txt", "﻿arrival_time,trip_id,stop_sequence\r\n8:00:00,007,1\r\n")
+    put(tmp_path, "static/1000/stop_times.txt", "\ufeffarrival_time,trip_id,stop_sequence\r\n8:00:00,007,1\r\n")
     put(tmp_path, "static/1000/1/trips.txt", "service_id,trip_id\nweekdays,7\n")
     put(tmp_path, "static/1000/2/trips.txt", "trip_id,service_id\n007,sundays\n")
     put(tmp_path, "static/1000/calendar.txt", "service_id,saturday,sunday\nsundays,0,1\nweekdays,0,0\n")
@@ -119,7 +114,7 @@ def test_a_large_export_is_split_and_blank_lines_are_skipped(spark, tmp_path):
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
-    names = ["a\r\nb", "a\rb", "\r", "\n", '"', '\\"', "\\", "#", " ", "﻿", "null", "NaN", "day_type", "é" * 9000]
+    names = ["a\r\nb", "a\rb", "\r", "\n", '"', '\\"', "\\", "#", " ", "\ufeff", "null", "NaN", "day_type", "é" * 9000]
     scores = frame(spark, "stop_id string, day_type string", [(name, name) for name in names])
     export_scores_csv(scores, str(tmp_path / "export"))
     assert_rows(read_scores_csv(spark, str(tmp_path / "export"), scores.schema), scores)

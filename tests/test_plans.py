@@ -1,10 +1,9 @@
-"""The shape of the physical plans, and the command line that runs them."""
+"""The shape of the physical plans."""
 
 import re
 
 import pytest
 
-from timepoint import cli
 from timepoint.plans import operations, reports
 from timepoint.plans.network_data import NetworkData
 
@@ -41,14 +40,3 @@ def test_sliced_windows_read_their_feed_once(spark, sample_dir, final_plan, quer
 
 def test_feed_health_does_not_read_payloads(spark, sample_dir, final_plan):
     assert not re.search("stop_time_update|latitude", final_plan(reports.feed_health(spark, sample_dir)))
-
-
-def test_queries_are_listed_and_run_by_name(spark, messy_dir, tmp_path, capsys):
-    cli.main(["list"])
-    assert len(capsys.readouterr().out.splitlines()) == len(cli.named_queries())
-    saturday_morning = "1774686600"
-    cli.main(["query", "stop_reliability_now", messy_dir, "--now", saturday_morning, "--save", str(tmp_path / "out")])
-    labels = spark.read.parquet(str(tmp_path / "out")).select("day_label", "bucket_label")
-    assert labels.distinct().collect() == [("Saturday", "AM Peak")]
-    with pytest.raises(SystemExit, match="does not take now"):
-        cli.main(["query", "feed_health", messy_dir, "--now", saturday_morning])

@@ -15,7 +15,7 @@ from timepoint.jobs.timetables import schedule_table
 from timepoint.plans import timetables
 from timepoint.schemas import TIMETABLE
 from timepoint.sources import schedule
-from timepoint.sources.tables import InputTables, MissingTimetableError
+from timepoint.sources.inputs import InputTables
 
 
 def file(name: str, body: str | None, source_id=1, version=2) -> dict:
@@ -25,7 +25,7 @@ def file(name: str, body: str | None, source_id=1, version=2) -> dict:
 
 # Made up for the test: every way in which publishers bend the format.
 ODD_FILES = [
-    file("stops.txt", '﻿\r\nstop_name,stop_id,stop_lat\r\n" Mill, ""Old"" ",007, 53.5 \r\n\r\n"",7,north\r\n'),
+    file("stops.txt", '\ufeff\r\nstop_name,stop_id,stop_lat\r\n" Mill, ""Old"" ",007, 53.5 \r\n\r\n"",7,north\r\n'),
     file("stops.txt", 'stop_id,stop_name,stop_id,Stop_Id,source_id\n007,"two\nlines",x,y,z,surplus\n007,Zoo\n,\n', 2),
     file("stops.txt", 'stop_id,stop_name,a.b,\n1,5" pole,"""",\n \n2,"a"b,"$1\\"\n""\n3,last', 3),
     file("stop_times.txt", "stop_id,arrival_time,stop_sequence,trip_id\n007,25:00:00, 2 ,01\n7,soon,two,01\n7"),
@@ -43,7 +43,7 @@ ODD_FILES = [
 def expected_profile(files: list[dict]) -> list[tuple]:
     file_counts, row_counts, cells = Counter(), Counter(), defaultdict(list)
     for one in files:
-        records = [row for row in csv.reader(io.StringIO((one["body"] or "").removeprefix("﻿"))) if row]
+        records = [row for row in csv.reader(io.StringIO((one["body"] or "").removeprefix("\ufeff"))) if row]
         if one["file_name"] not in schedule.WANTED_FILES or not records:
             continue
         header, table = records[0], (one["schedule_version"], one["file_name"][:-4])
@@ -92,7 +92,7 @@ def test_a_very_long_quoted_cell_is_read_whole(spark, tmp_path):
 
 
 def test_no_download_fails_clearly(spark, tmp_path):
-    with pytest.raises(MissingTimetableError):
+    with pytest.raises(schedule.MissingTimetableError):
         timetables.read_newest_schedule(spark, write_tables(tmp_path))
 
 

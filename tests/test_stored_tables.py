@@ -9,6 +9,7 @@ from tests.compare import rows_of
 from timepoint.jobs.incremental import RouteScoreLoads
 from timepoint.jobs.layout import DataFolder
 from timepoint.jobs.timetables import StopHistory
+from timepoint.operators.scoring import ROUTE_KEY, delay_totals
 from timepoint.sources import files
 from timepoint.sources.partitioned import PartitionedTable
 from timepoint.sources.scratch import materialize, scratch_block
@@ -66,7 +67,7 @@ def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_block(spark):
 def test_a_load_counts_once_however_often_it_is_offered(spark, tmp_path, crash):
     def events(count: int):
         columns = "route_id string, day_type string, hour_bucket string, delay_seconds int"
-        return frame(spark, columns, [("R", "weekday", "night", 60)] * count)
+        return delay_totals(frame(spark, columns, [("R", "weekday", "night", 60)] * count), ROUTE_KEY)
 
     with crash(after_commits=1):
         RouteScoreLoads(DataFolder(spark, tmp_path)).apply(1, events(29))

@@ -2,8 +2,12 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
+from types import UnionType
+from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,14 +55,49 @@ def _load_timetable(spark: SparkSession, options: argparse.Namespace) -> None:
     profile_schedules(folder, files).groupBy("table_name").max("row_count").show(truncate=False)
 
 
+def _as_type(kind: Any, value: Any) -> Any:
+    """A command-line value as the annotated type of a parameter. Lists and records come as JSON."""
+    origin, parts = get_origin(kind), get_args(kind)
+    if origin is UnionType:
+        return _as_type(parts[0], value)
+    if kind is not str and isinstance(value, str) and value.startswith(("[", "{")):
+        value = json.loads(value)
+    if origin is Sequence:
+        return [_as_type(parts[0], element) for element in (value if isinstance(value, list) else [value])]
+    if isinstance(value, dict):
+        return kind(**{name: _as_type(get_type_hints(kind)[name], part) for name, part in value.items()})
+    return kind.fromisoformat(value) if kind in (date, datetime) else kind(value)
+
+
+def query_arguments(query: Callable[..., DataFrame], given: dict[str, Any]) -> dict[str, Any]:
+    """The keyword arguments for a named query. Its clocks show the present unless they are given."""
+    kinds = {
+        name: parameter.annotation
+        for name, parameter in inspect.signature(query).parameters.items()
+        if parameter.kind is parameter.KEYWORD_ONLY
+    }
+    if unknown := given.keys() - kinds.keys():
+        raise SystemExit(f"{query.__name__} does not take {', '.join(sorted(unknown))}; it takes {list(kinds)}")
+    present = datetime.now(timezone.utc)
+    clocks = {"now": int(present.timestamp()), "as_of": present}
+    arguments = {name: value for name, value in clocks.items() if name in kinds}
+    for name, value in given.items():
+        try:
+            arguments[name] = _as_type(kinds[name], value)
+        except (KeyError, TypeError, ValueError) as error:
+            raise SystemExit(f"Cannot read {name}={value}: {error!r}") from error
+    return arguments
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = named_queries()[options.name]
-    given = {name: value for name in ("now", "out_dir") if (value := getattr(options, name)) is not None}
-    if unknown := given.keys() - inspect.signature(query).parameters.keys():
-        raise SystemExit(f"{options.name} does not take {', '.join(sorted(unknown))}")
-    result = query(spark, options.data_dir, **given)
+    given = {name: value for name in ("now", "out_dir", "interval") if (value := getattr(options, name)) is not None}
+    given |= {name: value for name, _, value in (setting.partition("=") for setting in options.set)}
+    if "interval" in given and "out_dir" not in given:
+        raise SystemExit("A stream that keeps running needs --out-dir")
+    result = query(spark, options.data_dir, **query_arguments(query, given))
     if options.save:
-        result.write.parquet(options.save)
+        result.write.format(options.format).save(options.save)
     else:
         result.show(truncate=60)
 
@@ -81,18 +120,21 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("messages", help="a folder of <feed>/<source_id>/<run_timestamp>.pb files")
     land.add_argument("root", help="the data folder")
 
-    load = commands.add_parser("load-timetable", help="load a download's per-source CSV files as tables")
+    load = commands.add_parser("load-timetable", help="load a download's CSV files as tables")
     load.set_defaults(run=_load_timetable)
-    load.add_argument("root", help="the folder that holds static/<version>/<source_id>/")
+    load.add_argument("root", help="the folder that holds static/<version>/")
     load.add_argument("--version", type=int, help="the download to load; by default the newest")
 
-    query = commands.add_parser("query", help="run a named query over a folder of input tables")
+    query = commands.add_parser("query", help="run a named query")
     query.set_defaults(run=_query)
     query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("data_dir", help="the folder of <table>.parquet inputs")
-    query.add_argument("--now", type=int, help="the epoch for which a live view is drawn")
+    query.add_argument("data_dir", help="a data folder, or a folder of <table>.parquet inputs")
+    query.add_argument("--now", type=int, help="the epoch for which a live view is drawn; by default the present")
     query.add_argument("--out-dir", help="where the query keeps its stored tables and checkpoints")
-    query.add_argument("--save", help="write the result as Parquet to this new path instead of showing it")
+    query.add_argument("--interval", help='keep a stream running, with a batch every so often, such as "30 seconds"')
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="any other parameter")
+    query.add_argument("--save", help="write the result to this new path instead of showing it")
+    query.add_argument("--format", choices=("parquet", "json"), default="parquet", help="the format of --save")
     return parser
 
 

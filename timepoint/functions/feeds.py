@@ -3,11 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from timepoint.config import TRIP_UPDATES
-from timepoint.functions.times import epoch
+from timepoint.functions.times import date_of, epoch
 from timepoint.schemas import PAYLOAD_FIELD
 
 
+def poll_date() -> Column:
+    """The UTC date on which a snapshot was polled, by which feed tables are partitioned."""
+    return date_of(F.col("run_timestamp")).alias("poll_date")
+
+
 def landed_later_than(seconds: int) -> Column:
     """Whether a snapshot's file arrived more than ``seconds`` after its poll."""
     return F.unix_micros("landed_at") > (F.col("run_timestamp") + seconds) * 1_000_000
@@ -33,11 +37,9 @@ def payload_count(feed: str) -> Column:
     return list_length(F.array_compact(f"entity.{PAYLOAD_FIELD[feed]}"))
 
 
-def stop_update_count(feed: str) -> Column:
+def stop_update_count() -> Column:
     """How many stop updates a snapshot holds over all its entities."""
     none = F.lit(0).cast("bigint")
-    if feed != TRIP_UPDATES:
-        return none
     lists = "entity.trip_update.stop_time_update"
     return F.coalesce(F.aggregate(lists, none, lambda total, one: total + list_length(one)), none)
 

@@ -9,7 +9,7 @@ from timepoint.config import STANDARD_RULES, ScoringRules
 from timepoint.functions.scores import METRICS, summed_totals
 from timepoint.functions.times import week_start
 from timepoint.jobs.layout import DataFolder
-from timepoint.operators.scoring import ROUTE_KEY, delay_totals, with_metrics
+from timepoint.operators.scoring import ROUTE_KEY, with_metrics
 from timepoint.operators.visits import RUN_KEY
 from timepoint.sources.partitioned import PartitionedTable
 from timepoint.sources.scratch import materialize
@@ -48,15 +48,15 @@ class RouteScoreLoads:
         """The loads that are counted, in the order in which they were applied."""
         return self.table.progress() or []
 
-    def apply(self, load_number: int, events: DataFrame) -> None:
-        """Add a load's events to the latest totals. A load that is already applied is ignored."""
+    def apply(self, load_number: int, totals: DataFrame) -> None:
+        """Add a load's totals per route and bucket to the latest. One that is already applied is ignored."""
         applied = self.applied_loads()
         if load_number in applied:
             return
-        new = delay_totals(events, ROUTE_KEY, self.rules).withColumn("new_events", F.col("sample_size"))
+        new = totals.withColumn("new_events", F.col("sample_size"))
         old = self.table.read(applied[-1:]).withColumn("new_events", F.lit(0)).select(new.columns)
-        totals = old.union(new).groupBy(*ROUTE_KEY).agg(F.sum("new_events").alias("new_events"), *summed_totals())
-        scores = with_metrics(totals, self.rules).withColumn("load_number", F.lit(load_number))
+        summed = old.union(new).groupBy(*ROUTE_KEY).agg(F.sum("new_events").alias("new_events"), *summed_totals())
+        scores = with_metrics(summed, self.rules).withColumn("load_number", F.lit(load_number))
         self.table.replace(scores, [load_number], progress=[*applied, load_number])
 
     def history(self) -> DataFrame:

@@ -1,74 +1,66 @@
 """Getting polls in: decoding fetched messages, and checking delivered JSON files."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from timepoint.config import FEEDS
-from timepoint.functions.feeds import entity_count, header_epoch, stop_update_count
-from timepoint.functions.times import date_of
+from timepoint.functions.feeds import entity_count, header_epoch, poll_date, stop_update_count
 from timepoint.jobs.layout import DataFolder
-from timepoint.operators.entities import stack_feeds
 from timepoint.session import side_by_side
 from timepoint.sources.deliveries import SOUND, check_deliveries, choose_deliveries
 from timepoint.sources.messages import decode_messages
 from timepoint.sources.partitioned import PartitionedTable
 from timepoint.sources.scratch import materialize
 from timepoint.sources.snapshots import write_snapshots
+from timepoint.sources.tables import broadcast_if_small
 
-_POLL = ["source_id", "run_timestamp"]
+_POLL = ["feed", "source_id", "run_timestamp"]
+
+# A name from the data must not become a path, so all unknown feeds share this archive.
+OTHER_FEEDS = "other"
 
 
 def _quarantine(folder: DataFolder, name: str, rows: DataFrame, key: str) -> None:
     """Add rows to a quarantine table. Earlier ones stay, and a rerun adds nothing twice."""
-    dated = rows.withColumn("poll_date", date_of(F.col("run_timestamp")))
+    dated = rows.select("*", poll_date())
     PartitionedTable.shaped_like(dated, folder.quarantine(name), "poll_date").upsert(dated, [key])
 
 
-def _land_feed(folder: DataFolder, messages: DataFrame, feed: str) -> DataFrame:
-    own = messages.where(F.col("feed") == feed)
-    is_decoded = F.isnull("fault")
-    decoded = materialize(decode_messages(own, feed))
-    _quarantine(folder, f"{feed}_messages", decoded.where(~is_decoded).drop("header", "entity"), "message_id")
-
-    document = F.struct("message_id", F.col("received_at").alias("landed_at"), "header", "entity")
-    polls = materialize(
-        decoded.groupBy(*_POLL)
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count("fault").alias("rejected"),
-            F.max_by(document, F.when(is_decoded, F.struct("received_at", "message_id"))).alias("latest"),
-        )
-        .select(*_POLL, "attempts", "rejected", "latest.*")
-    )
-    source_file = F.format_string(f"raw/{feed}/%d/%d.json", *_POLL)
-    landed = write_snapshots(
-        polls.where(F.isnotnull("message_id")).withColumn("source_file", source_file), folder.raw, feed
-    )
-    read_back = landed.select(
-        *_POLL,
-        header_epoch().alias("feed_timestamp"),
-        entity_count().alias("entity_count"),
-        stop_update_count(feed).alias("stop_update_count"),
-    )
-    return polls.select(*_POLL, "attempts", "rejected", "message_id").join(read_back, _POLL, "left")
-
-
 def land_messages(folder: DataFolder, messages: DataFrame) -> DataFrame:
     """Land the latest decodable attempt of every poll as a JSON snapshot; quarantine the undecodable.
 
     Returns one row per poll, with the size of the document as read back from the archive.
     """
-    reports = side_by_side(folder.spark, lambda feed: _land_feed(folder, messages, feed), FEEDS)
-    report = stack_feeds(dict(zip(FEEDS, reports)), lambda rows, _: rows)
-    foreign = messages.where(~F.col("feed").isin(*FEEDS))
-    if foreign.isEmpty():
-        return report
-    _quarantine(folder, "other_messages", foreign.withColumn("fault", F.lit("unknown_feed")), "message_id")
-    refused = foreign.groupBy("feed", *_POLL).agg(F.count("*").alias("attempts"), F.count("*").alias("rejected"))
-    return report.unionByName(refused, allowMissingColumns=True)
+    decoded, is_decoded = materialize(decode_messages(messages, *FEEDS)), F.isnull("fault")
+    _quarantine(folder, "messages", decoded.where(~is_decoded).drop("header", "entity"), "message_id")
+
+    # Attempts are ranked by their ids alone. Few are superseded, so the documents need not move.
+    latest = F.max(F.when(is_decoded, F.struct("received_at", "message_id")))["message_id"]
+    polls = decoded.groupBy(*_POLL).agg(
+        F.count("*").alias("attempts"), F.count("fault").alias("rejected"), latest.alias("message_id")
+    )
+    sound, source_file = decoded.where(is_decoded), F.format_string("raw/%s/%d/%d.json", *_POLL)
+    superseded = materialize(sound.select("message_id").join(polls, "message_id", "left_anti"))
+    snapshots = sound.join(broadcast_if_small(superseded), "message_id", "left_anti").withColumns(
+        {"source_file": source_file, "landed_at": F.col("received_at")}
+    )
+
+    def land(archive: str) -> DataFrame:
+        belongs = ~F.col("feed").isin(*FEEDS) if archive == OTHER_FEEDS else F.col("feed") == archive
+        return write_snapshots(snapshots.where(belongs), folder.raw, archive)
+
+    read_back = reduce(DataFrame.union, side_by_side(folder.spark, land, [*FEEDS, OTHER_FEEDS])).select(
+        "source_file",
+        header_epoch().alias("feed_timestamp"),
+        entity_count().alias("entity_count"),
+        stop_update_count().alias("stop_update_count"),
+    )
+    landed_file = F.when(F.isnotnull("message_id"), source_file)
+    return polls.withColumn("source_file", landed_file).join(read_back, "source_file", "left").drop("source_file")
 
 
 def validate_deliveries(

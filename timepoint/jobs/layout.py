@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint import schemas
-from timepoint.functions.times import date_of
+from timepoint.functions.feeds import poll_date
 from timepoint.operators.entities import feed_entities
 from timepoint.operators.events import EVENT_SCHEMA
 from timepoint.sources.partitioned import PartitionedTable
@@ -64,7 +64,7 @@ def stored_entities(snapshots: DataFrame) -> DataFrame:
     """Snapshots as rows of an entity table. Only a later delivery has a ``delivery_id``."""
     if "delivery_id" not in snapshots.columns:
         snapshots = snapshots.withColumn("delivery_id", F.lit(None).cast("bigint"))
-    return feed_entities(snapshots.withColumn("poll_date", date_of(F.col("run_timestamp"))))
+    return feed_entities(snapshots.withColumn("poll_date", poll_date()))
 
 
 def stored_events(events: DataFrame) -> DataFrame:

@@ -22,8 +22,9 @@ from timepoint.session import side_by_side
 from timepoint.sources import schedule
 from timepoint.sources.exports import export_scores_csv
 from timepoint.sources.partitioned import PartitionedTable
+from timepoint.sources.schedule import Timetable
 from timepoint.sources.snapshots import has_poll_files, read_snapshots
-from timepoint.sources.tables import Timetable, read_table, write_table
+from timepoint.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from timepoint import schemas
 from timepoint.config import TRIP_UPDATES, UTC
-from timepoint.functions.times import date_of
+from timepoint.functions.feeds import poll_date
 from timepoint.jobs.layout import DataFolder, restored_events, stored_entities, stored_events
 from timepoint.operators.entities import feed_entities
 from timepoint.operators.events import stop_events
 from timepoint.sources.deliveries import SOUND, latest_deliveries, parse_deliveries
 from timepoint.sources.partitioned import PartitionedTable
+from timepoint.sources.schedule import Timetable
 from timepoint.sources.scratch import materialize
-from timepoint.sources.tables import Timetable
+from timepoint.sources.tables import broadcast_if_small
 
 _LEDGER = schemas.struct(
     source_file=schemas.TEXT, landed_at=schemas.TIMESTAMP, delivery_id=schemas.LONG, poll_date=schemas.DATE
@@ -40,13 +41,14 @@ def _replace_files(
     """
     ledger = PartitionedTable(table.spark, f"{table.path}/_deliveries", _LEDGER, "poll_date")
     parsed = parse_deliveries(deliveries, feed).where(F.col("status").isin(*SOUND)).drop("body")
-    sound = materialize(parsed.withColumn("poll_date", date_of(F.col("run_timestamp"))))
+    sound = materialize(parsed.select("*", poll_date()))
     loaded = ledger.read(ledger.partitions_of(sound))
     latest = latest_deliveries(sound.select(_LEDGER.names).union(loaded))
-    due = materialize(sound.join(latest.join(loaded, "delivery_id", "left_anti"), "delivery_id", "left_semi"))
+    newer = latest.select("delivery_id").join(loaded, "delivery_id", "left_anti")
+    due = materialize(sound.join(newer, "delivery_id", "left_semi").select(_LEDGER.names))
 
-    due_files = due.select("source_file")
-    added = materialize(rows_of(due).select(table.schema.names))
+    due_files = broadcast_if_small(due)
+    added = materialize(rows_of(sound.join(due_files, "delivery_id", "left_semi")).select(table.schema.names))
     touched = table.partitions_of(added.unionByName(table.read().join(due_files, "source_file", "left_semi")))
     stored = table.read(touched)
     table.replace(added, touched, staying=stored.join(due_files, "source_file", "left_anti"))

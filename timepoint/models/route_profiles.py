@@ -10,22 +10,24 @@ from pyspark.sql import functions as F
 from timepoint.config import MIN_SAMPLES
 from timepoint.functions.buckets import HOUR_BUCKETS
 from timepoint.functions.scores import on_time_share
-from timepoint.operators.scoring import delay_totals
 from timepoint.session import side_by_side
 from timepoint.sources.scratch import materialize
 
+PROFILE_KEY = ("route_id", "hour_bucket")
 SHARES = [f"{bucket}_share" for bucket in HOUR_BUCKETS]
 
 
-def route_profiles(events: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
-    """Each route's on-time share at the five times of day; its overall share stands in for a gap."""
+def route_profiles(totals: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
+    """Each route's on-time share at the five times of day; its overall share stands in for a gap.
+
+    ``totals`` has one row per ``PROFILE_KEY``.
+    """
     overall = F.sum("on_time_count") / F.sum("sample_size")
     shares = [
         F.coalesce(F.max(F.when(F.col("hour_bucket") == bucket, on_time_share())), overall).alias(name)
         for bucket, name in zip(HOUR_BUCKETS, SHARES)
     ]
-    routes = delay_totals(events, ["route_id", "hour_bucket"]).groupBy("route_id")
-    profiles = routes.agg(*shares, F.sum("sample_size").alias("events"))
+    profiles = totals.groupBy("route_id").agg(*shares, F.sum("sample_size").alias("events"))
     return profiles.where(F.col("events") >= min_samples).drop("events")
 
 

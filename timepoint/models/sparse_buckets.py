@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from timepoint.config import MIN_SAMPLES
 from timepoint.functions.buckets import BUCKET_COLUMNS
-from timepoint.functions.scores import is_on_time
 from timepoint.functions.times import valid_date
 from timepoint.models.fitting import Evaluated, evaluate
 from timepoint.operators.scoring import STOP_KEY
 from timepoint.sources.scratch import materialize
 
+EVIDENCE_KEY = (*STOP_KEY, "trip_id", "service_date")
+
 # How many runs' worth of weight the broader estimate has at each level.
 NETWORK_STRENGTH = 200
 STOP_STRENGTH = 5
@@ -32,17 +33,14 @@ def _odds(share: Column) -> Column:
     return share / (1 - share)
 
 
-def _bucket_totals(events: DataFrame, first_test_date: date) -> DataFrame:
-    runs = events.where(F.isnotnull("stop_id")).groupBy(*STOP_KEY, "trip_id", "service_date").agg(
-        F.count("*").alias("events"), F.count_if(is_on_time()).alias("on_time")
-    )
+def _bucket_totals(runs: DataFrame, first_test_date: date) -> DataFrame:
     dated = runs.withColumn("is_training", valid_date(F.col("service_date")) < first_test_date)
-    is_training, count, on_time = F.col("is_training"), F.col("events"), F.col("on_time")
+    is_training, count, on_time = F.col("is_training"), F.col("sample_size"), F.col("on_time_count")
 
     def total(condition: Column, value: Column) -> Column:
         return F.sum(F.when(condition, value).otherwise(0))
 
-    return dated.where(is_training.isNotNull()).groupBy(*STOP_KEY).agg(
+    return dated.dropna(subset=["stop_id", "is_training"]).groupBy(*STOP_KEY).agg(
         total(is_training, count).alias("train_count"),
         total(is_training, on_time).alias("train_on_time"),
         total(~is_training, count).alias("test_count"),
@@ -52,9 +50,12 @@ def _bucket_totals(events: DataFrame, first_test_date: date) -> DataFrame:
     )
 
 
-def estimate_sparse_buckets(events: DataFrame, first_test_date: date, min_samples: int = MIN_SAMPLES) -> Evaluated:
-    """Estimate from the events before ``first_test_date``, and check against those from then on."""
-    buckets = materialize(_bucket_totals(events, first_test_date))
+def estimate_sparse_buckets(runs: DataFrame, first_test_date: date, min_samples: int = MIN_SAMPLES) -> Evaluated:
+    """Estimate from the dates before ``first_test_date``, and check against those from then on.
+
+    ``runs`` has the totals of the events per ``EVIDENCE_KEY``.
+    """
+    buckets = materialize(_bucket_totals(runs, first_test_date))
     on_time, count = buckets.agg(F.zeroifnull(F.sum("train_on_time")), F.zeroifnull(F.sum("train_count"))).first()
     overall = (on_time + 1) / (count + 2)
 

@@ -7,15 +7,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.config import MIN_SAMPLES
-from timepoint.functions.feeds import entity_count, header_epoch, landed_later_than, list_length, payload_count
-from timepoint.functions.times import date_of, positive_epoch, timetable_seconds
+from timepoint.functions.feeds import (
+    entity_count,
+    header_epoch,
+    landed_later_than,
+    list_length,
+    payload_count,
+    poll_date,
+)
+from timepoint.functions.times import positive_epoch, timetable_seconds
 from timepoint.operators import entities
-from timepoint.operators.events import has_trip_keys, stop_events
+from timepoint.operators.events import event_totals, has_trip_keys
 from timepoint.operators.ordering import first_rows, with_previous
 from timepoint.operators.scoring import ROUTE_KEY, STOP_KEY
 from timepoint.schemas import PAYLOAD_FIELD
+from timepoint.sources.schedule import Timetable
 from timepoint.sources.scratch import materialize
-from timepoint.sources.tables import Timetable
 
 POLL_SECONDS = 180
 
@@ -58,7 +65,7 @@ def scoring_audit(trip_entities: DataFrame, vehicle_entities: DataFrame, timetab
     rows, events, scored = F.count("*"), F.sum("count").alias("events"), F.count_if(F.col("events") >= MIN_SAMPLES)
     named_updates = F.sum(F.when(has_trip_keys(), list_length("stop_time_update")))
     trips = entities.trip_reports(trip_entities)
-    sizes = materialize(stop_events(trip_entities, timetable).groupBy("route_id", *STOP_KEY).count())
+    sizes = materialize(event_totals(trip_entities, timetable, ["route_id", *STOP_KEY], [rows.alias("count")]))
     return (
         stage_counts(inputs)
         .union(_measure(trips, _stage("trip_update_entities", rows), _stage("raw_stop_events", named_updates)))
@@ -103,7 +110,7 @@ def feed_health(snapshots_by_feed: Mapping[str, DataFrame], late_seconds: int =
     )
     polled_at, made_at = F.col("run_timestamp"), F.col("made_at")
     linked = with_previous(polls, ["feed", "source_id"], ["run_timestamp"], ["made_at"])
-    return linked.groupBy("feed", "source_id", date_of(polled_at).alias("poll_date")).agg(
+    return linked.groupBy("feed", "source_id", poll_date()).agg(
         F.count("*").alias("polls"),
         F.count_if("is_empty").alias("empty_polls"),
         F.count_if(made_at.isNull()).alias("undated_polls"),

@@ -36,10 +36,15 @@ def vehicle_map(vehicles: DataFrame, route_scores: DataFrame, bucket: Bucket) ->
     )
 
 
-def upcoming_arrivals(live: DataFrame, now: int) -> DataFrame:
-    """Every stop's pending arrivals, numbered by predicted time (unknown last) and labelled."""
+def at_stop(rows: DataFrame, stop_id: str | None) -> DataFrame:
+    """The rows of one stop, or all rows if none is named."""
+    return rows if stop_id is None else rows.where(F.col("stop_id") == stop_id)
+
+
+def upcoming_arrivals(live: DataFrame, now: int, stop_id: str | None = None) -> DataFrame:
+    """The pending arrivals of one stop or of all, numbered by predicted time (unknown last) and labelled."""
     order = [F.asc_nulls_last("predicted_time"), *_FEED_ORDER]
-    return number_rows(pending_arrivals(live, now), ["stop_id"], order, "board_position").select(
+    return number_rows(at_stop(pending_arrivals(live, now), stop_id), ["stop_id"], order, "board_position").select(
         "stop_id",
         "board_position",
         "source_id",

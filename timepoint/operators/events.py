@@ -1,21 +1,23 @@
 """Stop events: usable stop updates, joined to the timetable and classed by day and time.
 
-Nothing is deduplicated: a stop that is forecast in twenty polls gives twenty events. The joins are
-plain left joins without hints, so Spark broadcasts a timetable that it finds small, and otherwise
-shuffles and splits skewed partitions.
+Nothing is deduplicated: a stop that is forecast in twenty polls gives twenty events. A miss in the
+timetable gives nulls, and a repeated timetable key repeats the event.
+
+A timetable that was counted and found small is broadcast, so events are never shuffled. With a large
+one, ``event_totals`` adds up alike updates before they meet it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from timepoint import schemas
 from timepoint.config import EARLIEST_DELAY, LATEST_DELAY, UTC
 from timepoint.functions import times
-from timepoint.functions.buckets import hour_bucket, service_day_type
+from timepoint.functions.buckets import BUCKET_COLUMNS, hour_bucket, service_day_type
 from timepoint.operators.entities import feed_entities, stop_observations, stop_updates, trip_reports
-from timepoint.sources.tables import Timetable
+from timepoint.sources.schedule import Timetable
 
 EVENT_SCHEMA = schemas.struct(
     route_id=schemas.TEXT,
@@ -34,6 +36,8 @@ EVENT_SCHEMA = schemas.struct(
 # The entity fields that events are made from. A scan can skip all others.
 EVENT_FIELDS = ("trip_id", "route_id", "start_date", "stop_sequence", "stop_id", "delay", "time")
 
+_CALL = ("trip_id", "stop_sequence")
+
 
 def has_trip_keys() -> Column:
     """Whether a row names both its route and its trip. Empty text is a name."""
@@ -45,6 +49,23 @@ def is_plausible(delay: Column, low: int = EARLIEST_DELAY, high: int = LATEST_DE
     return (delay > low) & (delay < high)
 
 
+def named_updates(entities: DataFrame) -> DataFrame:
+    """The stop updates that name their route and trip, flat and otherwise as the feed gave them."""
+    return stop_observations(entities).where(has_trip_keys()).select(
+        "source_file",
+        "entity_position",
+        "update_position",
+        "feed_timestamp",
+        "route_id",
+        "trip_id",
+        "start_date",
+        "stop_id",
+        "stop_sequence",
+        "delay_seconds",
+        "reported_time",
+    )
+
+
 def usable_updates(entities: DataFrame) -> DataFrame:
     """The stop updates that scoring accepts; ``service_date`` is the start date, if valid."""
     trips = trip_reports(entities).where(has_trip_keys())
@@ -74,11 +95,23 @@ def rejected_updates(entities: DataFrame) -> DataFrame:
     )
 
 
-def with_timetable(updates: DataFrame, stop_times: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add the timetable's ``arrival_seconds``, parsed once per call rather than once per event."""
-    keys = [*scope, "trip_id", "stop_sequence"]
+def _call_times(timetable: Timetable, scope: Sequence[str] = ()) -> DataFrame:
+    """Each call's ``arrival_seconds``, parsed here once rather than once per event."""
     seconds = times.timetable_seconds(F.col("arrival_time")).alias("arrival_seconds")
-    return updates.join(stop_times.select(*keys, seconds), keys, "left")
+    return timetable.stop_times.select(*scope, *_CALL, seconds)
+
+
+def with_timetable(updates: DataFrame, calls: DataFrame, zone: str = UTC, scope: Sequence[str] = ()) -> DataFrame:
+    """Add the scheduled and observed times and the ``hour_bucket``, by the calls' ``arrival_seconds``."""
+    scheduled = times.scheduled_arrival(F.col("service_date"), F.col("arrival_seconds"), zone)
+    observed = times.observed_arrival(F.col("reported_time"), scheduled, F.col("delay_seconds"))
+    return updates.join(calls, [*scope, *_CALL], "left").withColumns(
+        {
+            "scheduled_arrival_unix": scheduled,
+            "observed_arrival_unix": observed,
+            "hour_bucket": hour_bucket(observed, zone),
+        }
+    )
 
 
 def with_service(updates: DataFrame, trips: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -87,10 +120,11 @@ def with_service(updates: DataFrame, trips: DataFrame, scope: Sequence[str] = ()
     return updates.join(trips.select(*keys, "service_id"), keys, "left")
 
 
-def with_calendar(updates: DataFrame, calendar: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add the service's ``saturday`` and ``sunday`` flags."""
+def with_calendar(rows: DataFrame, calendar: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add the ``day_type`` of each row's service."""
     keys = [*scope, "service_id"]
-    return updates.join(calendar.select(*keys, "saturday", "sunday"), keys, "left")
+    flagged = rows.join(calendar.select(*keys, "saturday", "sunday"), keys, "left")
+    return flagged.withColumn("day_type", service_day_type(F.col("saturday"), F.col("sunday")))
 
 
 def classify_updates(
@@ -98,23 +132,14 @@ def classify_updates(
 ) -> DataFrame:
     """Add the scheduled and observed times, day type and hour bucket to ``usable_updates``.
 
-    A miss in the timetable gives nulls, and a repeated timetable key repeats the row. ``scope``
-    names further columns that a lookup must match.
+    ``scope`` names further columns that a lookup must match.
     """
-    joined = (
-        updates.transform(with_timetable, timetable.stop_times, scope)
-        .transform(with_service, timetable.trips, scope)
-        .transform(with_calendar, timetable.calendar, scope)
-    )
-    scheduled = times.scheduled_arrival(F.col("service_date"), F.col("arrival_seconds"), zone)
-    observed = times.observed_arrival(F.col("reported_time"), scheduled, F.col("delay_seconds"))
-    return joined.withColumns(
-        {
-            "scheduled_arrival_unix": scheduled,
-            "observed_arrival_unix": observed,
-            "day_type": service_day_type(F.col("saturday"), F.col("sunday")),
-            "hour_bucket": hour_bucket(observed, zone),
-        }
+    lookups = _call_times(timetable, scope), timetable.trips, timetable.calendar
+    calls, trips, calendar = map(F.broadcast, lookups) if timetable.is_small else lookups
+    return (
+        updates.transform(with_timetable, calls, zone, scope)
+        .transform(with_service, trips, scope)
+        .transform(with_calendar, calendar, scope)
     )
 
 
@@ -132,6 +157,42 @@ def stop_events(
     return _as_events(classify_updates(usable_updates(entities), timetable, zone), keep)
 
 
+def _pool(updates: DataFrame, subject: Sequence[str]) -> GroupedData:
+    """Group the updates that any timetable classes alike.
+
+    A timed update depends on its call and hour, and an untimed one on its call, date and delay.
+    """
+    reported = F.col("reported_time")
+    stand_ins = {name: F.when(reported.isNull(), F.col(name)) for name in ("service_date", "delay_seconds")}
+    stand_ins["reported_time"] = times.hour_of(reported) * times.HOUR
+    groups = stand_ins | {name: F.col(name) for name in (*subject, *_CALL)}
+    return updates.groupBy(*(value.alias(name) for name, value in groups.items()))
+
+
+def event_totals(entities: DataFrame, timetable: Timetable, keys: Sequence[str], totals: Sequence[Column]) -> DataFrame:
+    """Counts and sums of ``delay_seconds`` over the ``stop_events``, per group of ``keys``.
+
+    A large timetable is joined to pooled updates, and its own repeated rows are folded into a
+    number of copies. The many forecasts of one call are then shuffled as one row, and neither a hot
+    trip nor a heap of copies multiplies anything.
+    """
+    if timetable.is_small:
+        return stop_events(entities, timetable).groupBy(*keys).agg(*totals)
+
+    feed_keys = ["start_date" if key == "service_date" else key for key in keys]
+    subject = [key for key in feed_keys if key not in BUCKET_COLUMNS]
+    pooled = _pool(usable_updates(entities), subject).agg(*totals)
+    names = pooled.columns[-len(totals) :]
+    copies = F.count("*").alias("copies")
+    multiplied = [F.sum(F.col(name) * F.coalesce("copies", F.lit(1))).alias(name) for name in names]
+
+    calls = _call_times(timetable).groupBy(*_CALL, "arrival_seconds").agg(copies)
+    by_trip = with_timetable(pooled, calls).groupBy(*dict.fromkeys([*subject, "trip_id"]), "hour_bucket")
+    days = with_calendar(timetable.trips, timetable.calendar).groupBy("trip_id", "day_type").agg(copies)
+    classed = by_trip.agg(*multiplied).join(days, "trip_id", "left").fillna({"day_type": "weekday"})
+    return classed.groupBy(*feed_keys).agg(*multiplied).toDF(*keys, *names)
+
+
 def _version_at(polled: Column, versions: list[int | None]) -> Column:
     """A binary search of the sorted versions, as an expression."""
     middle = len(versions) // 2

@@ -1,48 +1,56 @@
 """Summaries and rankings of events and scores."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.config import STANDARD_RULES, ScoringRules
 from timepoint.functions import scores
 from timepoint.functions.buckets import BUCKET_COLUMNS, BUCKET_COUNT
 from timepoint.operators.ordering import first_rows, first_rows_per
-from timepoint.operators.scoring import ROUTE_KEY, delay_totals
-
-PERCENTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95}
-
-# Approximate percentiles are off by at most one part in this many, by rank.
-NETWORK_ACCURACY = 10_000
-ROUTE_ACCURACY = 1_000
+from timepoint.operators.scoring import ROUTE_KEY
 
+PERCENTILES = {"p50": 50, "p90": 90, "p95": 95}
 
-def _percentile_sketch(accuracy: int) -> Column:
-    return F.percentile_approx("delay_seconds", list(PERCENTILES.values()), accuracy).alias("percentiles")
 
+def _summarise_delays(histogram: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Each group's size and exact percentiles, from its ``event_count`` per ``delay_seconds``.
 
-def _percentile_columns() -> list[Column]:
-    return [F.get("percentiles", index).alias(name) for index, name in enumerate(PERCENTILES)]
+    Plausible delays are whole seconds within four hours. However many events a group has, its
+    histogram has under 14,400 rows, so no sketch is needed.
+    """
+    group, count = Window.partitionBy(*keys), F.sum("event_count")
+    placed = histogram.withColumn(
+        "percent", scores.quotient(count.over(group.orderBy("delay_seconds")) * 100, count.over(group))
+    )
+    percentiles = (
+        F.min(F.when(F.col("percent") >= percent, F.col("delay_seconds"))).alias(name)
+        for name, percent in PERCENTILES.items()
+    )
+    return placed.groupBy(*keys).agg(F.zeroifnull(count).alias("sample_size"), *percentiles, *more)
 
 
-def delay_distribution(events: DataFrame, accuracy: int = NETWORK_ACCURACY) -> DataFrame:
-    """One row for the network: exact count, mean and deviation, and approximate percentiles."""
-    return events.agg(*scores.delay_totals(), _percentile_sketch(accuracy)).select(
+def delay_distribution(histogram: DataFrame) -> DataFrame:
+    """One row for the network: the count, mean, deviation and percentiles of a histogram of delays."""
+    weighted = F.col("event_count").cast(scores.EXACT) * F.col("delay_seconds")
+    delay_sum = F.sum(weighted).cast("bigint").alias("delay_sum")
+    square_sum = F.sum(weighted * F.col("delay_seconds")).alias("delay_square_sum")
+    return _summarise_delays(histogram, [], delay_sum, square_sum).select(
         F.col("sample_size").alias("n"),
         scores.mean_delay_seconds().alias("mean_delay"),
         scores.delay_stddev_seconds().alias("stddev_delay"),
-        *_percentile_columns(),
+        *PERCENTILES,
     )
 
 
-def route_delay_percentiles(events: DataFrame, accuracy: int = ROUTE_ACCURACY) -> DataFrame:
-    """Typical and bad-day delay per route and bucket, from sketches of bounded size."""
-    sketched = events.groupBy(*ROUTE_KEY).agg(F.count("*").alias("sample_size"), _percentile_sketch(accuracy))
-    return sketched.select(*ROUTE_KEY, "sample_size", *_percentile_columns())
+def route_delay_percentiles(histogram: DataFrame) -> DataFrame:
+    """Typical and bad-day delay per route and bucket, from their histograms of delays."""
+    return _summarise_delays(histogram, ROUTE_KEY)
 
 
-def bucket_coverage(events: DataFrame) -> DataFrame:
-    """How many events back each of the fifteen buckets, in alphabetical order."""
-    counts = events.groupBy(*BUCKET_COLUMNS).agg(F.count("*").alias("event_count"))
+def bucket_coverage(counts: DataFrame) -> DataFrame:
+    """The ``event_count`` of each of the fifteen buckets, numbered in alphabetical order."""
     return first_rows(counts, BUCKET_COLUMNS, BUCKET_COUNT).select(*counts.columns, "row_position")
 
 
@@ -72,12 +80,9 @@ def top_summary(route_scores: DataFrame, count: int = 5) -> DataFrame:
     return most_reliable(route_scores, count).drop("avg_delay_minutes", "delay_stddev_minutes")
 
 
-def worst_stops_per_route(
-    events: DataFrame, count: int = 3, rules: ScoringRules = STANDARD_RULES
-) -> DataFrame:
-    """Each route's least punctual stops, among those with enough events."""
-    totals = delay_totals(events.where(F.isnotnull("stop_id")), ["route_id", "stop_id"], rules)
-    stops = totals.where(F.col("sample_size") >= rules.min_samples).withColumns(
+def worst_stops_per_route(totals: DataFrame, count: int = 3, rules: ScoringRules = STANDARD_RULES) -> DataFrame:
+    """Each route's least punctual stops with enough events, from the totals per route and stop."""
+    stops = totals.where(F.isnotnull("stop_id") & (F.col("sample_size") >= rules.min_samples)).withColumns(
         {"on_time_share": scores.on_time_share(), "avg_delay_seconds": scores.mean_delay_seconds()}
     )
     worst_first = ["on_time_share", F.desc("avg_delay_seconds"), "stop_id"]

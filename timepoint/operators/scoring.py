@@ -14,7 +14,9 @@ from timepoint.config import STANDARD_RULES, ScoringRules
 from timepoint.functions import scores
 from timepoint.functions.buckets import BUCKET_COLUMNS
 from timepoint.functions.times import valid_date, week_start
+from timepoint.operators.events import event_totals
 from timepoint.operators.ordering import least_row
+from timepoint.sources.schedule import Timetable
 
 ROUTE_KEY = ("route_id", *BUCKET_COLUMNS)
 STOP_KEY = ("stop_id", *BUCKET_COLUMNS)
@@ -28,6 +30,13 @@ def delay_totals(
     return events.groupBy(*keys).agg(*scores.delay_totals(rules.on_time_seconds))
 
 
+def feed_totals(
+    trip_entities: DataFrame, timetable: Timetable, keys: Sequence[str], rules: ScoringRules = STANDARD_RULES
+) -> DataFrame:
+    """The ``delay_totals`` of the events in a feed, for when the events themselves are not wanted."""
+    return event_totals(trip_entities, timetable, keys, scores.delay_totals(rules.on_time_seconds))
+
+
 def with_metrics(totals: DataFrame, rules: ScoringRules = STANDARD_RULES) -> DataFrame:
     """Add the score and the published figures to rows of totals."""
     return totals.withColumns(scores.published_metrics(rules.min_samples))
@@ -89,10 +98,10 @@ def stop_scores(
 
 
 def compare_route_scores(
-    events: DataFrame, published_events: DataFrame, rules: ScoringRules = STANDARD_RULES
+    events: DataFrame, published_scores: DataFrame, rules: ScoringRules = STANDARD_RULES
 ) -> DataFrame:
     """Every published route score, beside the score from a part of its events."""
-    published = route_scores(published_events, rules).select(
+    published = published_scores.select(
         *ROUTE_KEY,
         F.col("score_1_to_5").alias("published_score"),
         F.col("sample_size").alias("published_sample_size"),
@@ -110,21 +119,18 @@ def compare_route_scores(
 
 
 def threshold_sensitivity(
-    events: DataFrame, thresholds: Sequence[int], rules: ScoringRules = STANDARD_RULES
+    trip_entities: DataFrame, timetable: Timetable, thresholds: Sequence[int], rules: ScoringRules = STANDARD_RULES
 ) -> DataFrame:
-    """Every route score under other meanings of on time, all from one pass over the events."""
+    """Every route score under other meanings of on time, all from one pass over the feed."""
+    limits = {f"within_{threshold}": threshold for threshold in thresholds}
+    within = [F.count_if(scores.is_on_time(threshold)).alias(name) for name, threshold in limits.items()]
+    totals = event_totals(trip_entities, timetable, ROUTE_KEY, [*scores.delay_totals(rules.on_time_seconds), *within])
     counts = [
-        F.struct(
-            F.lit(threshold).alias("threshold_seconds"),
-            F.count_if(scores.is_on_time(threshold)).alias("within_threshold"),
-        )
-        for threshold in thresholds
+        F.struct(F.lit(threshold).alias("threshold_seconds"), F.col(name).alias("within_threshold"))
+        for name, threshold in limits.items()
     ]
-    totals = events.groupBy(*ROUTE_KEY).agg(
-        *scores.delay_totals(rules.on_time_seconds), F.array(*counts).alias("counts")
-    )
     score = scores.reliability_score(rules.min_samples, "within_threshold")
-    return totals.select("*", F.inline("counts")).select(
+    return totals.select("*", F.inline(F.array(*counts))).select(
         *ROUTE_KEY,
         "threshold_seconds",
         "sample_size",
@@ -134,13 +140,13 @@ def threshold_sensitivity(
     )
 
 
-def operator_scorecard(
-    events: DataFrame, routes: DataFrame, rules: ScoringRules = STANDARD_RULES
-) -> DataFrame:
-    """Punctuality by operator, mode and day type (``detail_level`` 3), rolled up to the network (0)."""
+def operator_scorecard(totals: DataFrame, routes: DataFrame, rules: ScoringRules = STANDARD_RULES) -> DataFrame:
+    """Punctuality by operator, mode and day type (``detail_level`` 3), rolled up to the network (0).
+
+    ``totals`` has one row per route and day type.
+    """
     levels = ["agency_id", "route_type", "day_type"]
-    operators = least_row(routes, ["route_id"], ["agency_id", "route_type"])
-    by_route = delay_totals(events, ["route_id", "day_type"], rules).join(operators, "route_id", "left")
+    by_route = totals.join(least_row(routes, ["route_id"], ["agency_id", "route_type"]), "route_id", "left")
     rolled_up = by_route.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("detail_level"),
         F.count_distinct("route_id").alias("route_count"),
@@ -157,9 +163,8 @@ def operator_scorecard(
     )
 
 
-def weekly_scores(events: DataFrame, rules: ScoringRules = STANDARD_RULES) -> DataFrame:
-    """Each route's score in each week of valid service dates."""
-    daily = delay_totals(events, ["route_id", "service_date"], rules)
+def weekly_scores(daily: DataFrame, rules: ScoringRules = STANDARD_RULES) -> DataFrame:
+    """Each route's score in each week, from its totals per service date. Malformed dates are left out."""
     week = week_start(valid_date(F.col("service_date"))).alias("week_start")
     weekly = daily.groupBy("route_id", week).agg(*scores.summed_totals())
     return with_metrics(weekly.where(F.isnotnull("week_start")), rules).select(

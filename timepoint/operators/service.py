@@ -86,20 +86,23 @@ def missing_runs(
 ) -> DataFrame:
     """Planned runs that the feed never mentions, although it reported their route at their start.
 
-    Polls are reduced to the first and last of every route in each slot of ``watch_seconds``, so a
-    run is compared with at most three rows however often its route is polled.
+    One pass reduces the feed to its runs, and to the first and last poll of every route in each slot
+    of ``watch_seconds``. A run is compared with at most three rows however often its route is polled.
     """
     polled, since, until = F.col("run_timestamp"), F.col("since"), F.col("until")
+    by_slot, by_run = ["route_id", "slot"], ["trip_id", "start_date"]
     reported = materialize(
         trip_reports(trip_entities)
-        .groupBy("route_id", "trip_id", "start_date", floor_to(polled, watch_seconds).alias("slot"))
+        .withColumn("slot", floor_to(polled, watch_seconds))
+        .groupingSets([by_slot, by_run], *by_slot, *by_run)
         .agg((F.min(polled) - watch_seconds).alias("since"), (F.max(polled) + watch_seconds).alias("until"))
     )
-    seen = reported.select("trip_id", valid_date(F.col("start_date")).alias("service_date")).distinct()
-    watched = (
-        reported.groupBy(F.col("route_id").alias("watched_route"), "slot")
-        .agg(F.min(since).alias("since"), F.max(until).alias("until"))
-        .withColumn("slot", F.explode(slots_between(since, until, watch_seconds)))
+    seen = reported.select("trip_id", valid_date(F.col("start_date")).alias("service_date"))
+    watched = reported.where(F.isnotnull("route_id")).select(
+        F.col("route_id").alias("watched_route"),
+        since,
+        until,
+        F.explode(slots_between(since, until, watch_seconds)).alias("slot"),
     )
     start = F.col("planned_start")
     is_watched = (

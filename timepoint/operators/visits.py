@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from timepoint.config import LOCAL_ZONE
 from timepoint.functions import times
 from timepoint.functions.buckets import date_day_type, hour_bucket
-from timepoint.functions.scores import exact_percentile, is_on_time
+from timepoint.functions.scores import exact_percentile, is_on_time, summed_totals
 from timepoint.operators.events import EVENT_FIELDS, classify_updates, usable_updates
-from timepoint.sources.tables import Timetable
+from timepoint.operators.scoring import delay_totals
+from timepoint.sources.schedule import Timetable
 
 RUN_KEY = ("trip_id", "service_date")
 VISIT_KEY = (*RUN_KEY, "stop_sequence")
@@ -77,19 +78,27 @@ def visit_events(reports: DataFrame, timetable: Timetable) -> DataFrame:
     return classify_updates(last_reports(reports, ("route_id", "delay_seconds", "reported_time")), timetable)
 
 
-def local_time_events(reports: DataFrame, calls: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Reports classed by the weekday and hour on a rider's clock; those without any time are left out."""
-    call = ["trip_id", "stop_sequence"]
+def local_time_totals(reports: DataFrame, calls: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The delay totals of each route by the weekday and hour on a rider's clock.
+
+    Only untimed reports need the timetable. The others are first pooled per quarter of an hour, the
+    finest step by which time zones differ. Reports without any time are left out.
+    """
+    observed, call = F.col("observed_time"), ["trip_id", "stop_sequence"]
+    if_untimed = (
+        F.when(observed.isNull(), F.col(name)).alias(name)
+        for name in ("stop_sequence", "service_date", "delay_seconds")
+    )
+    pooled = delay_totals(reports, ["route_id", "trip_id", times.floor_to(observed, 900).alias("quarter"), *if_untimed])
     late_origin = times.day_origin(F.col("service_date"), zone) + F.col("delay_seconds")
-    instant = F.coalesce("observed_time", F.try_add(late_origin, "arrival_seconds"))
-    timed = reports.join(calls.select(*call, "arrival_seconds"), call, "left").where(instant.isNotNull())
-    local = timed.select("route_id", "delay_seconds", times.wall_clock(instant, zone).alias("clock"))
-    clock = F.col("clock")
-    return local.select(
-        "route_id",
-        "delay_seconds",
-        F.coalesce(date_day_type(times.date_of(clock)), F.lit("weekday")).alias("day_type"),
-        hour_bucket(clock).alias("hour_bucket"),
+    instant, clock = F.coalesce("quarter", F.try_add(late_origin, "arrival_seconds")), F.col("clock")
+    return (
+        pooled.join(calls.select(*call, "arrival_seconds"), call, "left")
+        .where(instant.isNotNull())
+        .withColumn("clock", times.wall_clock(instant, zone))
+        .withColumn("day_type", F.coalesce(date_day_type(times.date_of(clock)), F.lit("weekday")))
+        .groupBy("route_id", "day_type", hour_bucket(clock).alias("hour_bucket"))
+        .agg(*summed_totals())
     )
 
 

@@ -8,8 +8,10 @@ from timepoint.jobs.layout import DataFolder, stored_entities
 from timepoint.jobs.nightly import write_stop_events
 from timepoint.operators import decoding
 from timepoint.operators.entities import entity_outline, feed_entities, stack_feeds
+from timepoint.operators.events import named_updates
 from timepoint.plans.network_data import NetworkData
 from timepoint.session import side_by_side
+from timepoint.sources.snapshots import by_poll_date
 
 _ENTITY_COLUMNS = ("source_file", "entity_position", "feed_timestamp", "entity_id")
 
@@ -26,6 +28,11 @@ def vehicle_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_entities(snapshots).select(*_ENTITY_COLUMNS, "vehicle")
 
 
+def stop_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stop update that names its route and trip, before any timetable lookup or delay filter."""
+    return named_updates(NetworkData(spark, data_dir).trip_entities())
+
+
 def land_feed_snapshots(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Decode the fetched messages of both feeds and land one JSON snapshot per poll."""
     return ingest.land_messages(DataFolder(spark, out_dir), NetworkData(spark, data_dir).read("feed_messages"))
@@ -53,7 +60,7 @@ def merge_landed_entities(spark: SparkSession, data_dir: str, *, out_dir: str |
     def merged(feed: str) -> DataFrame:
         table = folder.entity_table(feed)
         if not table.exists():
-            table.overwrite(stored_entities(data.snapshots(feed)))
+            table.overwrite(stored_entities(by_poll_date(data.snapshots(feed))), clustered=True)
         return repair.merge_entities(folder, data.read("landed_files"), feed)
 
     tables = dict(zip(FEEDS, side_by_side(spark, merged, FEEDS)))

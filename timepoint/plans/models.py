@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from timepoint.models import trip_matching
 from timepoint.models.end_delay import forecast_end_delays
 from timepoint.models.late_runs import forecast_late_runs
-from timepoint.models.route_profiles import cluster_profiles, route_profiles
-from timepoint.models.sparse_buckets import estimate_sparse_buckets
+from timepoint.models.route_profiles import PROFILE_KEY, cluster_profiles, route_profiles
+from timepoint.models.sparse_buckets import EVIDENCE_KEY, estimate_sparse_buckets
 from timepoint.operators.vehicles import vehicle_steps
-from timepoint.operators.visits import run_summaries
 from timepoint.plans import defaults
 from timepoint.plans.network_data import NetworkData
 
@@ -27,19 +26,19 @@ def late_run_model(
 ) -> DataFrame:
     """The chance that each later run ends late, from what is known before it departs."""
     data = NetworkData(spark, data_dir)
-    return forecast_late_runs(run_summaries(data.visits()), data.calls(), first_test_date).rows
+    return forecast_late_runs(data.runs(), data.calls(), first_test_date).rows
 
 
 def sparse_bucket_estimates(
     spark: SparkSession, data_dir: str, *, first_test_date: date = defaults.FIRST_TEST_DATE
 ) -> DataFrame:
     """Estimated punctuality for the stop buckets that have too few events for a score."""
-    return estimate_sparse_buckets(NetworkData(spark, data_dir).events(), first_test_date).rows
+    return estimate_sparse_buckets(NetworkData(spark, data_dir).totals(*EVIDENCE_KEY), first_test_date).rows
 
 
 def route_profile_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 4) -> DataFrame:
     """Routes grouped by how their punctuality varies over the day, such as poor only at peaks."""
-    return cluster_profiles(route_profiles(NetworkData(spark, data_dir).events()), clusters)
+    return cluster_profiles(route_profiles(NetworkData(spark, data_dir).totals(*PROFILE_KEY)), clusters)
 
 
 def match_vehicles_to_trips(spark: SparkSession, data_dir: str) -> DataFrame:

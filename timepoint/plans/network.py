@@ -10,7 +10,7 @@ from timepoint.plans.network_data import NetworkData
 
 def better_nearby_stops(spark: SparkSession, data_dir: str, *, walk_metres: float = 400.0) -> DataFrame:
     """For each scored stop, a more reliable one within walking distance at the same time of day."""
-    return nearby.better_nearby_stops(NetworkData(spark, data_dir).stop_scores(), walk_metres)
+    return nearby.better_nearby_stops(NetworkData(spark, data_dir).published_stop_scores(), walk_metres)
 
 
 def delay_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +50,5 @@ def disruption_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents of unusual delays, stalls and cancellations, with the routes that they affect."""
     data = NetworkData(spark, data_dir)
     stalls = vehicle_stalls(vehicle_steps(data.fixes()))
-    return disruptions.incidents(disruptions.sightings(data.visits(), stalls, data.run_states(), data.current("stops")))
+    visits = data.visits("route_id", "stop_id", "observed_time", "reported_at")
+    return disruptions.incidents(disruptions.sightings(visits, stalls, data.run_states(), data.current("stops")))

@@ -1,13 +1,18 @@
 """The derived tables that many queries start from, each reading only the feed fields it needs."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from timepoint.config import STANDARD_RULES, TRIP_UPDATES, VEHICLE_POSITIONS, ScoringRules
+from timepoint.jobs.layout import DataFolder
 from timepoint.operators import events, live, scoring, service, timetable, vehicles, visits
 from timepoint.operators.entities import feed_entities
-from timepoint.sources.tables import InputTables
+from timepoint.sources.inputs import InputTables
+from timepoint.sources.schedule import SCORING_TABLES
+from timepoint.sources.tables import has_table, read_table
 
 
 class NetworkData(InputTables):
@@ -21,14 +26,31 @@ class NetworkData(InputTables):
         """The stop events of all history, against the newest timetable."""
         return events.stop_events(self.trip_entities(), self.timetable())
 
+    def event_counts(self, *keys: str) -> DataFrame:
+        """The ``event_count`` of each group of those events."""
+        return events.event_totals(self.trip_entities(), self.timetable(), keys, [F.count("*").alias("event_count")])
+
+    def totals(self, *keys: str, rules: ScoringRules = STANDARD_RULES) -> DataFrame:
+        """The additive delay totals of each group of those events."""
+        return scoring.feed_totals(self.trip_entities(), self.timetable(), keys, rules)
+
     def route_scores(self, rules: ScoringRules = STANDARD_RULES, as_of: datetime | None = None) -> DataFrame:
         """The route scores of all history."""
-        return scoring.route_scores(self.events(), rules, as_of)
+        return scoring.publish_route_scores(self.totals(*scoring.ROUTE_KEY, rules=rules), rules, as_of)
 
     def stop_scores(self, rules: ScoringRules = STANDARD_RULES, as_of: datetime | None = None) -> DataFrame:
         """The stop scores of all history."""
-        *_, stops = self.all_current("stop_times", "trips", "calendar", "stops")
-        return scoring.stop_scores(self.events(), stops, rules, as_of)
+        self.newest_versions(*SCORING_TABLES, "stops")
+        totals = self.totals(*scoring.STOP_KEY, rules=rules)
+        return scoring.publish_stop_scores(totals, self.current("stops"), rules, as_of)
+
+    def published_route_scores(self) -> DataFrame:
+        """The route scores that a scoring job left in this folder or, failing that, fresh ones."""
+        return self._published("route_scores", self.route_scores)
+
+    def published_stop_scores(self) -> DataFrame:
+        """The stop scores that a scoring job left in this folder or, failing that, fresh ones."""
+        return self._published("stop_scores", self.stop_scores)
 
     def live(self, feed: str) -> DataFrame:
         """Each source's newest snapshot of a feed."""
@@ -42,6 +64,10 @@ class NetworkData(InputTables):
         """One row per stop visit, with its delay and the given columns, or else with all."""
         return visits.stop_visits(self.reports(), (*columns, "delay_seconds") if columns else visits.REPORTED)
 
+    def runs(self) -> DataFrame:
+        """One summary per run of a trip."""
+        return visits.run_summaries(self.visits("route_id", "source_id", "vehicle_id", "observed_time"))
+
     def segments(self) -> DataFrame:
         """The time lost and taken between successive stops."""
         return visits.segment_delays(self.visits("stop_id", "source_id", "observed_time"))
@@ -63,3 +89,7 @@ class NetworkData(InputTables):
         """The trips of the newest timetable, and the dates on which each service runs."""
         trips, calendar, exceptions = self.all_current("trips", "calendar", "calendar_dates")
         return trips, service.active_services(calendar, exceptions)
+
+    def _published(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        path = DataFolder(self.spark, self.folder).table(name)
+        return read_table(self.spark, path) if has_table(self.spark, path) else compute()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.jobs.incremental import StopRunSketches
 from timepoint.jobs.layout import DataFolder
-from timepoint.operators import connections, punctuality, vehicles, visits
+from timepoint.operators import connections, punctuality, vehicles
 from timepoint.plans.network_data import NetworkData
 
 
@@ -15,7 +15,7 @@ def stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of a trip: how late it started and ended, and where it first became late."""
-    return visits.run_summaries(stop_visits(spark, data_dir))
+    return NetworkData(spark, data_dir).runs()
 
 
 def segment_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def stop_distinct_runs(spark: SparkSession, data_dir: str, *, out_dir: str | Non
 
 def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bunching, and the wait that riders can expect, at each stop of a route."""
-    return connections.headway_regularity(stop_visits(spark, data_dir))
+    visits = NetworkData(spark, data_dir).visits("route_id", "direction_id", "stop_id", "observed_time")
+    return connections.headway_regularity(visits)
 
 
 def transfer_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +94,4 @@ def vehicle_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where vehicles run late: a grid of positions, each with the delay at its run's last stop."""
     data = NetworkData(spark, data_dir)
-    return vehicles.delay_heat_map(data.fixes(), data.visits())
+    return vehicles.delay_heat_map(data.fixes(), data.visits("observed_time"))

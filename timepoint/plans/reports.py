@@ -3,46 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.config import VEHICLE_POSITIONS
+from timepoint.functions.buckets import BUCKET_COLUMNS
 from timepoint.jobs.layout import DataFolder
 from timepoint.operators import audits, events, live, reports
 from timepoint.operators.entities import feed_entities, stack_feeds
+from timepoint.operators.scoring import ROUTE_KEY
 from timepoint.plans.network_data import NetworkData
-from timepoint.sources.tables import Timetable, write_table
+from timepoint.sources.tables import write_table
 
 
 def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network-wide delay distribution: count, mean, deviation and approximate percentiles."""
-    return reports.delay_distribution(NetworkData(spark, data_dir).events())
+    """The network-wide delay distribution: count, mean, deviation and percentiles."""
+    return reports.delay_distribution(NetworkData(spark, data_dir).event_counts("delay_seconds"))
 
 
 def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and bad-day delay for every route, day type and time of day, approximately."""
-    return reports.route_delay_percentiles(NetworkData(spark, data_dir).events())
+    """Typical and bad-day delay for every route, day type and time of day."""
+    return reports.route_delay_percentiles(NetworkData(spark, data_dir).event_counts(*ROUTE_KEY, "delay_seconds"))
 
 
 def bucket_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events back each day type and time of day."""
-    return reports.bucket_coverage(NetworkData(spark, data_dir).events())
+    return reports.bucket_coverage(NetworkData(spark, data_dir).event_counts(*BUCKET_COLUMNS))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the route scores spread over the scale."""
-    return reports.score_histogram(NetworkData(spark, data_dir).route_scores())
+    return reports.score_histogram(NetworkData(spark, data_dir).published_route_scores())
 
 
 def most_reliable_routes(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """The most reliable combinations of route, day type and time of day."""
-    return reports.most_reliable(NetworkData(spark, data_dir).route_scores(), count)
+    return reports.most_reliable(NetworkData(spark, data_dir).published_route_scores(), count)
 
 
 def least_reliable_routes(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """The least reliable combinations of route, day type and time of day."""
-    return reports.least_reliable(NetworkData(spark, data_dir).route_scores(), count)
+    return reports.least_reliable(NetworkData(spark, data_dir).published_route_scores(), count)
+
+
+def top_route_summary(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+    """The short list of best routes with which a scoring run signs off."""
+    return reports.top_summary(NetworkData(spark, data_dir).published_route_scores(), count)
 
 
 def worst_stops_per_route(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
     """The least punctual stops of every route."""
-    return reports.worst_stops_per_route(NetworkData(spark, data_dir).events(), count)
+    return reports.worst_stops_per_route(NetworkData(spark, data_dir).totals("route_id", "stop_id"), count)
 
 
 def next_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +88,6 @@ def timetable_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store an audit of scoring: the rows at every stage, and how many scores are confident."""
     data = NetworkData(spark, data_dir)
-    timetable = Timetable(*data.all_current("stop_times", "trips", "calendar"))
     vehicles = feed_entities(data.snapshots(VEHICLE_POSITIONS, ["entity.id"]))
-    counts = audits.scoring_audit(data.trip_entities(), vehicles, timetable)
+    counts = audits.scoring_audit(data.trip_entities(), vehicles, data.timetable(required=False))
     return write_table(counts, DataFolder(spark, out_dir).table("stage_counts"))

@@ -16,8 +16,8 @@ from timepoint.operators.timetable import versions_of
 from timepoint.plans import defaults
 from timepoint.plans.network_data import NetworkData
 from timepoint.sources.exports import export_scores_csv, read_scores_csv
+from timepoint.sources.schedule import SCORING_TABLES, Timetable
 from timepoint.sources.scratch import materialize
-from timepoint.sources.tables import Timetable
 
 
 def stop_events(spark: SparkSession, data_dir: str, *, zone: str = UTC, out_dir: str | None = None) -> DataFrame:
@@ -69,17 +69,18 @@ def incremental_route_scores(
 ) -> DataFrame:
     """The route scores after each load, where ``cutoffs`` divide the snapshots by landing time."""
     data, loads = NetworkData(spark, data_dir), RouteScoreLoads(DataFolder(spark, out_dir))
-    all_events = events.stop_events(data.trip_entities(), data.timetable(), keep=["landed_at"])
+    entities, timetable = data.trip_entities(), data.timetable()
     for number, (since, until) in enumerate(pairwise([None, *cutoffs, None]), 1):
-        load = all_events.where(F.col("landed_at") >= since) if since else all_events
-        loads.apply(number, load.where(F.col("landed_at") < until) if until else load)
+        load = entities.where(F.col("landed_at") >= since) if since else entities
+        load = load.where(F.col("landed_at") < until) if until else load
+        loads.apply(number, scoring.feed_totals(load, timetable, scoring.ROUTE_KEY))
     return loads.history()
 
 
 def events_by_timetable_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop events against the timetable of their day, so that withdrawn trips keep their schedule."""
     data = NetworkData(spark, data_dir)
-    history = Timetable(data.read("stop_times"), data.read("trips"), data.read("calendar"))
+    history = Timetable(*map(data.read, SCORING_TABLES))
     snapshots = data.snapshots(TRIP_UPDATES, events.EVENT_FIELDS)
     return events.events_by_timetable_in_force(snapshots, history, versions_of(history.stop_times))
 
@@ -87,13 +88,13 @@ def events_by_timetable_in_force(spark: SparkSession, data_dir: str) -> DataFram
 def visit_route_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route scores that count each visit once, beside the published ones that count every forecast."""
     data = NetworkData(spark, data_dir)
-    return scoring.compare_route_scores(visits.visit_events(data.reports(), data.timetable()), data.events())
+    return scoring.compare_route_scores(visits.visit_events(data.reports(), data.timetable()), data.route_scores())
 
 
 def local_time_route_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route scores bucketed the way riders look them up: by real weekday and local hour."""
     data = NetworkData(spark, data_dir)
-    scores = scoring.route_scores(visits.local_time_events(data.reports(), data.calls()))
+    scores = scoring.publish_route_scores(visits.local_time_totals(data.reports(), data.calls()))
     return scores.drop("cancellation_rate", "last_updated")
 
 
@@ -101,15 +102,18 @@ def threshold_sensitivity(
     spark: SparkSession, data_dir: str, *, thresholds: Sequence[int] = (60, 180, 300, 600)
 ) -> DataFrame:
     """How every route score would change under a stricter or looser meaning of on time."""
-    return scoring.threshold_sensitivity(NetworkData(spark, data_dir).events(), thresholds)
+    data = NetworkData(spark, data_dir)
+    return scoring.threshold_sensitivity(data.trip_entities(), data.timetable(), thresholds)
 
 
 def operator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuality rolled up from day type to mode, operator and the whole network."""
     data = NetworkData(spark, data_dir)
-    return scoring.operator_scorecard(data.events(), data.current("routes"))
+    data.newest_versions(*SCORING_TABLES, "routes")
+    return scoring.operator_scorecard(data.totals("route_id", "day_type"), data.current("routes"))
 
 
 def weekly_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weekly league table of routes, showing which got better or worse."""
-    return scoring.weekly_league(materialize(scoring.weekly_scores(NetworkData(spark, data_dir).events())))
+    daily = NetworkData(spark, data_dir).totals("route_id", "service_date")
+    return scoring.weekly_league(materialize(scoring.weekly_scores(daily)))

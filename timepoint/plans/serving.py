@@ -1,4 +1,8 @@
-"""Queries for riders: the live feed, the map, the boards, and lookups in the scores."""
+"""Queries for riders: the live feed, the map, the boards, and lookups in the scores.
+
+They read the scores that the last scoring run published in ``data_dir``, and score all history
+themselves only if there are none. Those about stops answer for all at once, or for one ``stop_id``.
+"""
 
 from collections.abc import Sequence
 
@@ -25,12 +29,14 @@ def live_vehicle_map(spark: SparkSession, data_dir: str, *, now: int = defaults.
     """Every vehicle now reporting, coloured by its route's reliability at this time of day."""
     data = NetworkData(spark, data_dir)
     vehicles = live.vehicle_view(data.live(VEHICLE_POSITIONS))
-    return boards.vehicle_map(vehicles, data.route_scores(), clock_bucket(now))
+    return boards.vehicle_map(vehicles, data.published_route_scores(), clock_bucket(now))
 
 
-def upcoming_arrivals(spark: SparkSession, data_dir: str, *, now: int = defaults.NOW) -> DataFrame:
+def upcoming_arrivals(
+    spark: SparkSession, data_dir: str, *, now: int = defaults.NOW, stop_id: str | None = None
+) -> DataFrame:
     """What is arriving at every stop, in board order, with countdown and delay labels."""
-    return boards.upcoming_arrivals(NetworkData(spark, data_dir).live(TRIP_UPDATES), now)
+    return boards.upcoming_arrivals(NetworkData(spark, data_dir).live(TRIP_UPDATES), now, stop_id)
 
 
 def propagated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,27 +45,32 @@ def propagated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.propagated_arrivals(data.live(TRIP_UPDATES), data.calls())
 
 
-def stop_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_profiles(spark: SparkSession, data_dir: str, *, stop_id: str | None = None) -> DataFrame:
     """Each stop with its reliability in every bucket, for when the live feed is not wanted."""
-    return boards.stop_profiles(NetworkData(spark, data_dir).stop_scores())
+    return boards.stop_profiles(boards.at_stop(NetworkData(spark, data_dir).published_stop_scores(), stop_id))
 
 
-def stop_boards(spark: SparkSession, data_dir: str, *, now: int = defaults.NOW) -> DataFrame:
+def stop_boards(
+    spark: SparkSession, data_dir: str, *, now: int = defaults.NOW, stop_id: str | None = None
+) -> DataFrame:
     """One document per stop: its details, its reliability in every bucket and its live arrivals."""
     data = NetworkData(spark, data_dir)
-    return boards.stop_boards(data.stop_scores(), data.live(TRIP_UPDATES), now)
+    return boards.stop_boards(boards.at_stop(data.published_stop_scores(), stop_id), data.live(TRIP_UPDATES), now)
 
 
-def stop_reliability_now(spark: SparkSession, data_dir: str, *, now: int = defaults.NOW) -> DataFrame:
+def stop_reliability_now(
+    spark: SparkSession, data_dir: str, *, now: int = defaults.NOW, stop_id: str | None = None
+) -> DataFrame:
     """Each stop's usual reliability for the local day type and time of day of ``now``."""
-    return boards.stop_reliability_at(NetworkData(spark, data_dir).stop_scores(), clock_bucket(now))
+    scores = boards.at_stop(NetworkData(spark, data_dir).published_stop_scores(), stop_id)
+    return boards.stop_reliability_at(scores, clock_bucket(now))
 
 
 def filter_route_scores(
     spark: SparkSession, data_dir: str, *, requests: Sequence[lookups.ScoreFilter] = defaults.SCORE_FILTERS
 ) -> DataFrame:
     """Answer requests that filter the route scores by route, day type, time of day or confidence."""
-    scores = NetworkData(spark, data_dir).route_scores().drop("cancellation_rate", "last_updated")
+    scores = NetworkData(spark, data_dir).published_route_scores().drop("cancellation_rate", "last_updated")
     return lookups.filter_scores(scores, requests)
 
 
@@ -80,11 +91,11 @@ def reliability_table(
     orders: Sequence[tuple[str, bool]] = lookups.ALL_ORDERS,
 ) -> DataFrame:
     """The sortable route table of one bucket, in every order asked for."""
-    return lookups.reliability_table(NetworkData(spark, data_dir).route_scores(), bucket, route_text, orders)
+    return lookups.reliability_table(NetworkData(spark, data_dir).published_route_scores(), bucket, route_text, orders)
 
 
 def search_stops(
     spark: SparkSession, data_dir: str, *, texts: Sequence[str] = defaults.STOP_SEARCHES, limit: int = 20
 ) -> DataFrame:
     """Find scored stops by a piece of their name."""
-    return lookups.search_stops(NetworkData(spark, data_dir).stop_scores(), texts, limit)
+    return lookups.search_stops(NetworkData(spark, data_dir).published_stop_scores(), texts, limit)

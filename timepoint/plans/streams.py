@@ -1,8 +1,11 @@
-"""Queries that read the snapshot tables as streams until the files at hand are done.
+"""Queries that read the snapshots as streams.
 
-Called again with the same ``out_dir``, each resumes from its checkpoint and reads only new files.
+Each works off the files at hand and returns its result. Called again with the same ``out_dir``, it
+resumes from its checkpoint and reads only new files. With an ``interval`` such as ``"30 seconds"`` it
+keeps running instead, and its ``now`` advances with the clock.
 """
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,90 +24,128 @@ from timepoint.streaming import boards, delays, feeds, scores, vehicle_delays
 from timepoint.streaming.runner import StreamJob
 
 
+def _clock(now: int, interval: str | None) -> Callable[[], float]:
+    started = time.monotonic()
+    return lambda: now + (time.monotonic() - started if interval else 0)
+
+
 def _for_both_feeds(
     data: NetworkData,
     folder: str,
-    start: Callable[[DataFrame, str], StreamJob],
+    interval: str | None,
+    start: Callable[[DataFrame, str, str | None], StreamJob],
     view: Callable[[DataFrame, str], DataFrame],
 ) -> DataFrame:
-    jobs = {feed: start(data.snapshot_stream(feed), f"{folder}/{feed}") for feed in FEEDS}
+    jobs = {feed: start(data.snapshot_stream(feed), f"{folder}/{feed}", interval) for feed in FEEDS}
     queries = [query for job in jobs.values() for query in job.queries]
     return StreamJob(queries, lambda: stack_feeds({feed: job.read() for feed, job in jobs.items()}, view)).wait()
 
 
-def stream_entities(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def stream_entities(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Extend each feed's entity table by every new snapshot, exactly once."""
-    folder = DataFolder(spark, out_dir).stream("entities")
-    return _for_both_feeds(NetworkData(spark, data_dir), folder, feeds.stream_entities, entity_outline)
+    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("entities")
+    return _for_both_feeds(data, folder, interval, feeds.stream_entities, entity_outline)
 
 
-def stream_latest_snapshot(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def stream_latest_snapshot(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Hold the live feed: per feed and source, the newest snapshot wholly replaces the one before."""
-    folder = DataFolder(spark, out_dir).stream("live")
-    return _for_both_feeds(NetworkData(spark, data_dir), folder, feeds.stream_live_snapshots, feeds.describe_live)
+    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("live")
+    return _for_both_feeds(data, folder, interval, feeds.stream_live_snapshots, feeds.describe_live)
 
 
-def stream_feed_outages(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def stream_feed_outages(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Track when a source's feed was not collected; late files withdraw the outages they fill."""
     data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("outages")
     polls = {feed: data.snapshot_stream(feed, fields=()) for feed in FEEDS}
-    return feeds.stream_feed_outages(polls, folder).wait()
+    return feeds.stream_feed_outages(polls, folder, interval).wait()
 
 
 def stream_vehicle_map(
-    spark: SparkSession, data_dir: str, *, now: int = defaults.NOW, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: int = defaults.NOW,
+    out_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Refresh the scored vehicle map whenever vehicle snapshots arrive."""
     data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("vehicle_map")
     snapshots = data.snapshot_stream(VEHICLE_POSITIONS, LIVE_FIELDS)
-    return boards.stream_vehicle_map(snapshots, materialize(data.route_scores()), folder, clock=lambda: now).wait()
+    route_scores = materialize(data.published_route_scores())
+    return boards.stream_vehicle_map(snapshots, route_scores, folder, interval, _clock(now, interval)).wait()
 
 
 def stream_stop_boards(
-    spark: SparkSession, data_dir: str, *, now: int = defaults.NOW, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: int = defaults.NOW,
+    out_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Refresh every stop's arrivals, with its usual reliability, whenever trip snapshots arrive."""
     data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("stop_boards")
     snapshots = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
-    return boards.stream_stop_boards(snapshots, materialize(data.stop_scores()), folder, clock=lambda: now).wait()
+    stop_scores = materialize(data.published_stop_scores())
+    return boards.stream_stop_boards(snapshots, stop_scores, folder, interval, _clock(now, interval)).wait()
 
 
-def stream_route_scores(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def stream_route_scores(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the all-history route scores current as snapshots arrive."""
     data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("route_scores")
     snapshots = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
-    return scores.stream_route_scores(snapshots, data.timetable(), folder).wait().drop("last_updated")
+    return scores.stream_route_scores(snapshots, data.timetable(), folder, interval).wait().drop("last_updated")
 
 
-def stream_stop_scores(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def stream_stop_scores(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the all-history stop scores current as snapshots arrive."""
     data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("stop_scores")
     snapshots = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
-    job = scores.stream_stop_scores(snapshots, data.timetable(), data.current("stops"), folder)
+    job = scores.stream_stop_scores(snapshots, data.timetable(), data.current("stops"), folder, interval)
     return job.wait().drop("last_updated")
 
 
-def stream_stop_visits(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def stream_stop_visits(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Maintain one row per stop visit, each newer report replacing the earlier forecast."""
-    snapshots = NetworkData(spark, data_dir).snapshot_stream(TRIP_UPDATES, VISIT_FIELDS)
-    return delays.stream_stop_visits(snapshots, DataFolder(spark, out_dir).stream("stop_visits")).wait()
+    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("stop_visits")
+    return delays.stream_stop_visits(data.snapshot_stream(TRIP_UPDATES, VISIT_FIELDS), folder, interval).wait()
 
 
-def stream_route_delay_windows(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def stream_route_delay_windows(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Live punctuality per route in quarter-hour windows, with files that land too late set aside."""
-    snapshots = NetworkData(spark, data_dir).snapshot_stream(TRIP_UPDATES)
-    return delays.stream_route_delay_windows(snapshots, DataFolder(spark, out_dir).stream("delay_windows")).wait()
+    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("delay_windows")
+    windows = delays.stream_route_delay_windows(data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS), folder, interval)
+    set_aside = delays.stream_late_snapshots(data.snapshot_stream(TRIP_UPDATES), folder, interval)
+    return StreamJob(windows.queries + set_aside.queries, windows.read).wait()
 
 
-def stream_delay_alerts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def stream_delay_alerts(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Raise one alert per spell of late running on a route, and extend it while lateness continues."""
-    snapshots = NetworkData(spark, data_dir).snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
-    return delays.stream_delay_alerts(snapshots, DataFolder(spark, out_dir).stream("delay_alerts")).wait()
+    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("delay_alerts")
+    return delays.stream_delay_alerts(data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS), folder, interval).wait()
 
 
-def stream_vehicle_delays(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def stream_vehicle_delays(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Join the two feeds, so that each position carries the delay its trip reported at that moment."""
     data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("vehicle_delays")
     vehicles = data.snapshot_stream(VEHICLE_POSITIONS, TRACK_FIELDS)
     trips = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
-    return vehicle_delays.stream_vehicle_delays(vehicles, trips, folder).wait()
+    return vehicle_delays.stream_vehicle_delays(vehicles, trips, folder, interval).wait()

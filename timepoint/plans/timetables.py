@@ -9,7 +9,6 @@ from timepoint.operators import service, timetable
 from timepoint.operators.entities import feed_entities
 from timepoint.plans.network_data import NetworkData
 from timepoint.sources import schedule
-from timepoint.sources.tables import MissingTimetableError
 
 
 def load_schedule_versions(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -23,7 +22,7 @@ def read_newest_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest download's calls, typed, with the names and positions of their stops."""
     data = NetworkData(spark, data_dir)
     if data.newest_versions("schedule_files") == [None]:
-        raise MissingTimetableError(f"There is no timetable download in {data_dir}")
+        raise schedule.MissingTimetableError(f"There is no timetable download in {data_dir}")
     records = schedule.file_records(data.current("schedule_files"))
     stop_times, stops = (
         schedule.with_declared_types(schedule.text_table(records, name), name) for name in ("stop_times", "stops")

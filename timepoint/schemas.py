@@ -78,9 +78,9 @@ PAYLOAD_FIELD = {TRIP_UPDATES: "trip_update", VEHICLE_POSITIONS: "vehicle"}
 PAYLOAD_TYPE = {TRIP_UPDATES: TRIP_UPDATE, VEHICLE_POSITIONS: VEHICLE_POSITION}
 
 
-def document_schema(feed: str) -> T.StructType:
-    """What a publisher sends in one poll of ``feed``."""
-    entity = struct(id=TEXT, **{PAYLOAD_FIELD[feed]: PAYLOAD_TYPE[feed]})
+def document_schema(*feeds: str) -> T.StructType:
+    """What a publisher sends in one poll, with the payloads of these ``feeds``."""
+    entity = struct(id=TEXT, **{PAYLOAD_FIELD[feed]: PAYLOAD_TYPE[feed] for feed in feeds})
     return struct(header=HEADER, entity=T.ArrayType(entity))
 
 

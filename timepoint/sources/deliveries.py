@@ -3,13 +3,16 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timepoint import schemas
 from timepoint.config import FEEDS
 from timepoint.functions.feeds import entity_count, header_epoch, payload_count
+from timepoint.sources import files
+from timepoint.sources.snapshots import POLL_FILE_OPTIONS, poll_from_path
+from timepoint.sources.tables import no_rows
 
 SOUND = ("ok", "empty")
 
@@ -20,6 +23,21 @@ _STRICT_JSON = {
 }
 
 
+def read_delivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files ``<root>/<feed>/[<source_id>/]<run_timestamp>*.json`` as a table of deliveries.
+
+    What follows the poll time in a name, as in ``1700000000-resent.json``, only keeps the
+    deliveries of one file apart.
+    """
+    deliveries = no_rows(spark, schemas.INPUT_TABLES["landed_files"])
+    for feed in FEEDS:
+        if files.exists(spark, f"{root}/{feed}"):
+            bodies = spark.read.options(**POLL_FILE_OPTIONS).text(f"{root}/{feed}", wholetext=True)
+            identity = F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
+            deliveries = deliveries.union(bodies.select(*poll_from_path(feed), identity, F.lit(feed), "value"))
+    return deliveries.withColumn("source_file", F.regexp_replace("source_file", r"(/\d+)[^/]*$", "$1.json"))
+
+
 def parse_deliveries(
     deliveries: DataFrame, feed: str, document: T.StructType | None = None
 ) -> DataFrame:

@@ -22,6 +22,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return store.isDirectory(location)
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    store, location = _locate(spark, path)
+    return store.getContentSummary(location).getLength()
+
+
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a glob pattern."""
     store, location = _locate(spark, pattern)

@@ -5,7 +5,7 @@ does not ship.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -96,55 +96,60 @@ def feed_message_class() -> type:
     return message_factory.GetMessageClass(pool.FindMessageTypeByName("feed.FeedMessage"))
 
 
-def _sent_fields(message) -> dict:
-    """The fields present in a message, in the types of the snapshot schema."""
-    sent = {}
-    for field, value in message.ListFields():
-        name, kind = field.name, field.type
-        if name in REPEATED_FIELDS:
-            value = [_sent_fields(element) for element in value]
-        elif kind == field.TYPE_MESSAGE:
-            value = _sent_fields(value)
-        elif kind == field.TYPE_ENUM:
-            value = field.enum_type.values_by_number[value].name
-        elif kind in (field.TYPE_INT64, field.TYPE_UINT64):
-            value = str(value)
-        elif isinstance(value, bytes):
-            raise UnicodeError(f"{name} is not UTF-8")
-        elif name == "direction_id" and value >= 2**31:
-            value = None
-        sent[name] = value
-    return sent
-
-
-def _decode(payload: bytes | None, message_class: type) -> dict:
+def _text(value: str | bytes) -> str:
+    """The runtime hands over bytes only if they are not UTF-8, which makes the message malformed."""
+    return value if isinstance(value, str) else value.decode()
+
+
+def _converter(field) -> Callable:
+    """What turns a value of ``field`` into its type in the snapshot schema."""
+    if field.message_type:
+        read = _reader(field.message_type)
+        return (lambda elements: list(map(read, elements))) if field.name in REPEATED_FIELDS else read
+    if field.enum_type:
+        return {value.number: value.name for value in field.enum_type.values}.get
+    if field.name == "direction_id":
+        return lambda number: number if number < 2**31 else None
+    plain = {field.TYPE_STRING: _text, field.TYPE_INT64: str, field.TYPE_UINT64: str, field.TYPE_FLOAT: float}
+    return plain.get(field.type, int)
+
+
+def _reader(descriptor) -> Callable[..., dict]:
+    """A function from a message of this kind to the fields that are present in it."""
+    names = {field: field.name for field in descriptor.fields}
+    converters = {field: _converter(field) for field in descriptor.fields}
+    return lambda message: {names[field]: converters[field](value) for field, value in message.ListFields()}
+
+
+def _decode(payload: bytes | None, message_class: type, read: Callable[..., dict]) -> dict:
     from google.protobuf.message import DecodeError
 
     if not payload:
         return {"fault": "no_payload", "rejected_payload": payload}
     try:
-        document = _sent_fields(message_class.FromString(payload))
+        document = read(message_class.FromString(payload))
     except (DecodeError, UnicodeError):
         return {"fault": "malformed", "rejected_payload": payload}
     return document if "header" in document else {"fault": "no_header", "rejected_payload": payload}
 
 
-def decode_messages(messages: DataFrame, feed: str) -> DataFrame:
-    """Replace ``payload`` by the ``header`` and ``entity`` of a snapshot of ``feed``.
+def decode_messages(messages: DataFrame, *feeds: str) -> DataFrame:
+    """Replace ``payload`` by a snapshot's ``header`` and ``entity``, with the payloads of ``feeds``.
 
     A message that cannot be decoded keeps its row, with a ``fault`` and its ``rejected_payload``.
     Absent fields are null, never a default, and unknown field numbers are skipped.
     """
     carried = messages.drop("payload").schema
-    decoded = schemas.extended(schemas.document_schema(feed), fault=schemas.TEXT, rejected_payload=BinaryType())
+    decoded = schemas.extended(schemas.document_schema(*feeds), fault=schemas.TEXT, rejected_payload=BinaryType())
     names, arrow_schema = carried.names + decoded.names, to_arrow_schema(decoded)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         message_class = feed_message_class()
+        read = _reader(message_class.DESCRIPTOR)
         for batch in batches:
             for start in range(0, batch.num_rows, _MESSAGES_PER_BATCH):
                 part = batch.slice(start, _MESSAGES_PER_BATCH)
-                rows = [_decode(payload, message_class) for payload in part["payload"].to_pylist()]
+                rows = [_decode(payload, message_class, read) for payload in part["payload"].to_pylist()]
                 documents = pa.RecordBatch.from_pylist(rows, arrow_schema)
                 columns = part.drop_columns(["payload"]).columns + documents.columns
                 yield pa.RecordBatch.from_arrays(columns, names)

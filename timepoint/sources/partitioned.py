@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from timepoint.sources import files
-from timepoint.sources.tables import no_rows
+from timepoint.sources.tables import broadcast_if_small, no_rows
 
 
 class _Commit(NamedTuple):
@@ -94,8 +94,7 @@ class PartitionedTable:
         Rows that are already ``clustered`` by partition are written without a shuffle.
         """
         revision = files.new_folder(self.spark, self.path, "revision=r")
-        content = rows.select(self.schema.names) if clustered else self._by_partition(rows)
-        named = content.withColumn("revision", F.lit(revision.name.removeprefix("revision=")))
+        named = self._by_partition(rows, clustered).withColumn("revision", F.lit(revision.name.removeprefix("revision=")))
         writer = named.write.options(**self.write_options, partitionOverwriteMode="static")
         writer.save(self.path, self.file_format, "overwrite", ["revision", self.column])
         self._own_revisions, self._own_commits = [revision], []
@@ -107,6 +106,7 @@ class PartitionedTable:
         partitions: Iterable[object],
         progress: Any = None,
         staying: DataFrame | None = None,
+        clustered: bool = False,
     ) -> None:
         """Make ``rows`` the whole content of ``partitions``; one left without rows is dropped.
 
@@ -115,7 +115,9 @@ class PartitionedTable:
         """
         last = self._last_commit()
         revision = files.new_folder(self.spark, self.path, "revision=r")
-        content = self._by_partition(rows) if staying is None else staying.unionByName(self._by_partition(rows))
+        content = self._by_partition(rows, clustered)
+        if staying is not None:
+            content = content.unionByName(staying)
         content.write.options(**self.write_options).save(revision.path, self.file_format, partitionBy=self.column)
         replaced, written = set(map(str, partitions)), self._content(revision)
         kept = {value: name for value, name in last.revisions.items() if value not in replaced}
@@ -126,14 +128,16 @@ class PartitionedTable:
         self._release(in_use=set(last.revisions.values()))
         self._own_revisions.append(revision)
 
-    def upsert(self, changes: DataFrame, keys: list[str]) -> list[str]:
-        """Let ``changes`` take the place of stored rows with the same keys; returns their partitions.
+    def without(self, keys: DataFrame, partitions: Iterable[str]) -> DataFrame:
+        """The rows of ``partitions`` that match no row of ``keys``, which should be a stored table."""
+        filled = set(partitions).intersection(self.partitions())
+        stored = self.read(filled)
+        return stored.join(broadcast_if_small(keys), keys.columns, "left_anti") if filled else stored
 
-        ``changes`` is read several times, so it should be a stored table.
-        """
+    def upsert(self, changes: DataFrame, keys: list[str]) -> None:
+        """Let ``changes``, which should be a stored table, take the place of rows with the same keys."""
         touched = self.partitions_of(changes)
-        self.replace(changes, touched, staying=self.read(touched).join(changes.select(keys), keys, "left_anti"))
-        return touched
+        self.replace(changes, touched, staying=self.without(changes.select(keys), touched))
 
     def superseded_paths(self) -> list[str]:
         """The revisions and commit files that the table no longer needs.
@@ -145,9 +149,10 @@ class PartitionedTable:
         names = sorted(set(files.list_names(self.spark, self.path)) - in_use)
         return [f"{self.path}/{name}" for name in names if name.startswith("revision=")] + self._commit_files()[:-1]
 
-    def _by_partition(self, rows: DataFrame) -> DataFrame:
+    def _by_partition(self, rows: DataFrame, clustered: bool) -> DataFrame:
         """Gather each partition into few files; Spark splits a large one over many tasks."""
-        return rows.select(self.schema.names).hint("rebalance", self.column)
+        content = rows.select(self.schema.names)
+        return content if clustered else content.hint("rebalance", self.column)
 
     def _content(self, revision: files.OwnPath) -> dict[str, str]:
         prefix = f"{self.column}="

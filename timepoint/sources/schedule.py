@@ -7,7 +7,11 @@ it goes through the CSV reader, which splits it over tasks.
 """
 
 import logging
+import math
+import re
+from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +19,12 @@ from pyspark.sql.types import StructField
 
 from timepoint import schemas
 from timepoint.sources import files
-from timepoint.sources.tables import MissingTimetableError, Timetable, no_rows
+from timepoint.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
 WANTED_FILES = [f"{name}.txt" for name in schemas.TIMETABLE]
+SCORING_TABLES = ("stop_times", "trips", "calendar")
 
 # A cell may open with a quoted part, which can hold commas, line breaks and doubled quotes.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -30,6 +35,23 @@ _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
 _PLAIN_NUMBER = r"^[\s\d.eE+-]+$"
 
 
+class MissingTimetableError(LookupError):
+    """No timetable version has been loaded."""
+
+
+class Timetable(NamedTuple):
+    """The tables against which stop updates are classed, and a name for their version.
+
+    It ``is_small`` if its rows were counted and are few enough to broadcast.
+    """
+
+    stop_times: DataFrame
+    trips: DataFrame
+    calendar: DataFrame
+    version: str = "unversioned"
+    is_small: bool = False
+
+
 def _cells(record: Column) -> Column:
     """A record's cells, unquoted. Most records have no quotes and need only a split."""
     raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"((?:{_QUOTED})?[^,]*+),"))
@@ -47,7 +69,7 @@ def _wanted_bodies(schedule_files: DataFrame) -> DataFrame:
         "schedule_version",
         "source_id",
         F.substring_index("file_name", ".", 1).alias("table_name"),
-        F.when(body.startswith("﻿"), F.substr(body, F.lit(2))).otherwise(body).alias("body"),
+        F.when(body.startswith("\ufeff"), F.substr(body, F.lit(2))).otherwise(body).alias("body"),
     )
 
 
@@ -105,19 +127,21 @@ def with_declared_types(table: DataFrame, name: str) -> DataFrame:
 
 
 def read_schedule_files(
-    spark: SparkSession, root: str, version: int | str = "*", file_name: str = "*.txt"
+    spark: SparkSession, root: str, version: int | str = "[0-9]*", file_names: Sequence[str] = WANTED_FILES
 ) -> DataFrame:
-    """The files ``<root>/<version>/<source_id>/<file_name>`` as a table of file bodies."""
-    wanted = "{" + ",".join(WANTED_FILES) + "}"
-    bodies = spark.read.text(f"{root}/{version}/*/{file_name}", wholetext=True, pathGlobFilter=wanted)
-    parts = F.split("_metadata.file_path", "/")
-    return bodies.select(
-        F.col("_metadata.file_path"),
-        F.element_at(parts, -3).cast("bigint").alias("schedule_version"),
-        F.element_at(parts, -2).cast("bigint").alias("source_id"),
-        F.col("_metadata.file_name"),
+    """The files ``<root>/<version>/[<source_id>/]<file_name>`` as a table of file bodies."""
+    options = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "{" + ",".join(file_names) + "}"}
+    path = F.col("_metadata.file_path")
+    below_root = rf"/{re.escape(root.rstrip('/').rpartition('/')[2])}/(\d+)/(?:(\d+)/)?[^/]+$"
+    dated, source_id = (F.regexp_extract(path, below_root, group).try_cast("bigint") for group in (1, 2))
+    bodies = spark.read.text(f"{root}/{version}", **options).select(
+        path,
+        dated.alias("schedule_version"),
+        F.coalesce(source_id, F.lit(0)).alias("source_id"),
+        "_metadata.file_name",
         F.col("value").alias("body"),
     )
+    return bodies.where(F.isnotnull("schedule_version"))
 
 
 def schedule_versions(spark: SparkSession, root: str) -> list[int]:
@@ -143,7 +167,7 @@ def read_schedule_table(spark: SparkSession, root: str, version: int, name: str)
     if files.exists(spark, path):
         text = reader.csv(path)
     elif files.has_match(spark, f"{root}/{version}/*/{name}.txt"):
-        text = text_table(file_records(read_schedule_files(spark, root, version, f"{name}.txt")), name)
+        text = text_table(file_records(read_schedule_files(spark, root, version, [f"{name}.txt"])), name)
     else:
         return no_rows(spark, declared)
     return with_declared_types(text, name).select(declared.names)
@@ -158,24 +182,31 @@ def read_schedule_versions(spark: SparkSession, root: str, name: str) -> DataFra
     return reduce(DataFrame.union, downloads)
 
 
+def newest_with(spark: SparkSession, root: str, name: str, up_to: float = math.inf) -> int | None:
+    """The newest download that has a table, known from the folder names alone."""
+    for version in reversed(schedule_versions(spark, root)):
+        places = (f"{root}/{version}/{name}.txt", f"{root}/{version}/*/{name}.txt")
+        if version <= up_to and any(files.has_match(spark, place) for place in places):
+            return version
+    return None
+
+
 def read_table_in_force(spark: SparkSession, root: str, version: int, name: str) -> DataFrame:
     """A table of one download or, if that lacks it, of the newest earlier download that has it."""
-    for earlier in reversed(schedule_versions(spark, root)):
-        places = (f"{root}/{earlier}/{name}.txt", f"{root}/{earlier}/*/{name}.txt")
-        if earlier <= version and any(files.has_match(spark, place) for place in places):
-            if earlier < version:
-                log.warning("Timetable %d has no %s.txt; using that of %d", version, name, earlier)
-            return read_schedule_table(spark, root, earlier, name)
-    log.warning("No timetable up to %d has a %s.txt", version, name)
-    return no_rows(spark, schemas.TIMETABLE[name])
+    found = newest_with(spark, root, name, up_to=version)
+    if found is None:
+        log.warning("No timetable up to %d has a %s.txt", version, name)
+        return no_rows(spark, schemas.TIMETABLE[name])
+    if found < version:
+        log.warning("Timetable %d has no %s.txt; using that of %d", version, name, found)
+    return read_schedule_table(spark, root, found, name)
 
 
 def read_timetable(spark: SparkSession, root: str, version: int | None = None) -> Timetable:
     """The timetable in one dated folder, by default the newest."""
     if version is None:
         version = schedule_versions(spark, root)[-1]
-    tables = (read_table_in_force(spark, root, version, name) for name in ("stop_times", "trips", "calendar"))
-    return Timetable(*tables, version=str(version))
+    return Timetable(*(read_table_in_force(spark, root, version, name) for name in SCORING_TABLES), str(version))
 
 
 def write_schedule_table(rows: DataFrame, root: str, version: int, name: str) -> None:

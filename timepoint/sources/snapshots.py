@@ -6,21 +6,37 @@ compressed, with one document per line and partitioned by poll date, because bil
 can be neither listed nor scanned.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from timepoint import schemas
-from timepoint.functions.times import date_of
+from timepoint.functions.feeds import poll_date
 from timepoint.sources import files
 from timepoint.sources.partitioned import PartitionedTable
 
+POLL_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+
+# A task writes one file for each date that it holds. Beyond this many the files get too small.
+MAX_DATES_PER_TASK = 5
+
 _POLL_KEY = ["source_id", "run_timestamp"]
-_POLL_PATH = r"(?:^|/)(?:(\d+)/)?(\d+)\.json$"
-_POLL_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+_POLL_PATH = r"(?:^|/)(?:(\d+)/)?(\d+)[^/]*\.json$"
 _ARCHIVE_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
+def by_poll_date(snapshots: DataFrame) -> DataFrame:
+    """Add ``poll_date``, and see to it that every task holds few dates.
+
+    Polls are mostly stored in the order of their arrival, and then need no shuffle. One narrow
+    column tells whether they are.
+    """
+    dated = snapshots.withColumn("poll_date", poll_date())
+    spans = dated.groupBy(F.spark_partition_id()).agg(F.datediff(F.max("poll_date"), F.min("poll_date")).alias("days"))
+    [usual_span] = spans.agg(F.zeroifnull(F.avg("days"))).first()
+    return dated if usual_span < MAX_DATES_PER_TASK else dated.hint("rebalance", "poll_date")
+
+
 def snapshot_archive(
     spark: SparkSession, root: str, feed: str, document: StructType | None = None
 ) -> PartitionedTable:
@@ -30,14 +46,17 @@ def snapshot_archive(
 
 
 def write_snapshots(snapshots: DataFrame, root: str, feed: str) -> DataFrame:
-    """Land snapshots in the archive; one with the same source and poll time is overwritten.
+    """Land snapshots in the archive; one with the same ``source_file`` is overwritten.
 
     Returns the stored snapshots of the poll dates that were touched.
     """
     document = snapshots.select("header", "entity").schema
     archive = snapshot_archive(snapshots.sparkSession, root, feed, document)
-    dated = snapshots.withColumn("poll_date", date_of(F.col("run_timestamp")))
-    return archive.read(archive.upsert(dated, _POLL_KEY))
+    touched = archive.partitions_of(snapshots.select(poll_date()))
+    if touched:
+        others = archive.without(snapshots.select("source_file"), touched)
+        archive.replace(by_poll_date(snapshots), touched, staying=others, clustered=True)
+    return archive.read(touched)
 
 
 def has_poll_files(spark: SparkSession, root: str, feed: str) -> bool:
@@ -45,17 +64,17 @@ def has_poll_files(spark: SparkSession, root: str, feed: str) -> bool:
     return files.exists(spark, f"{root}/{feed}")
 
 
-def _with_poll_from_path(documents: DataFrame, feed: str) -> DataFrame:
+def poll_from_path(feed: str) -> list[Column]:
+    """The facts of a poll, from the path and modification time of its file in a folder ``<feed>``."""
     relative = F.substring_index("_metadata.file_path", f"/{feed}/", -1)
     source_id, polled = (F.regexp_extract(relative, _POLL_PATH, n).try_cast("bigint") for n in (1, 2))
     landed_at = F.col("_metadata.file_modification_time")
-    return documents.select(
+    return [
         F.concat(F.lit(f"raw/{feed}/"), relative).alias("source_file"),
         F.coalesce(source_id, F.lit(0)).alias("source_id"),
         F.coalesce(polled, F.unix_seconds(landed_at)).alias("run_timestamp"),
         landed_at.alias("landed_at"),
-        "*",
-    )
+    ]
 
 
 def read_snapshots(
@@ -69,7 +88,7 @@ def read_snapshots(
     if not has_poll_files(spark, root, feed):
         return archived
     reader = spark.read.schema(document or schemas.document_schema(feed))
-    loose = _with_poll_from_path(reader.options(**_POLL_FILE_OPTIONS).json(f"{root}/{feed}"), feed)
+    loose = reader.options(**POLL_FILE_OPTIONS).json(f"{root}/{feed}").select(*poll_from_path(feed), "*")
     return loose.unionByName(archived.join(loose, _POLL_KEY, "left_anti"))
 
 
@@ -85,6 +104,6 @@ def stream_snapshots(
     A file must be renamed into place once it is complete, with its landing as modification time.
     """
     reader = spark.readStream.schema(document or schemas.document_schema(feed)).options(
-        **_POLL_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch
+        **POLL_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch
     )
-    return _with_poll_from_path(reader.json(f"{root}/{feed}"), feed)
+    return reader.json(f"{root}/{feed}").select(*poll_from_path(feed), "*")

@@ -1,92 +1,23 @@
-"""The input tables of a data folder, and result tables that are rebuilt whole."""
-
-from collections.abc import Collection
-from functools import reduce
-from typing import NamedTuple
+"""Result tables that are rebuilt whole, and the size up to which a table is broadcast."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from timepoint import schemas
-from timepoint.config import FEEDS
 from timepoint.sources import files
 
-# A backlog is worked off in micro-batches of about this much input for every core.
-BATCH_BYTES_PER_CORE = 256 * 2**20
-
-
-class MissingTimetableError(LookupError):
-    """No timetable version has been loaded."""
-
-
-class Timetable(NamedTuple):
-    """The tables against which stop updates are classed, and a name for their version."""
-
-    stop_times: DataFrame
-    trips: DataFrame
-    calendar: DataFrame
-    version: str = "unversioned"
-
-
-class InputTables:
-    """The tables ``<folder>/<name>.parquet``, each a file or a folder of files."""
+# This many rows of an id and a few numbers take about 100 MB on every executor.
+BROADCAST_ROWS = 1_000_000
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self._newest: dict[str, int | None] = {}
 
-    def read(self, name: str, fields: Collection[str] | None = None) -> DataFrame:
-        """A table with its declared schema. ``fields`` narrows the entities of a snapshot table."""
-        schema = schemas.narrowed(schemas.INPUT_TABLES[name], fields)
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+def may_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether a narrow table of this many rows is small, in a session that allows broadcasts."""
+    return row_count <= BROADCAST_ROWS and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
-    def snapshots(self, feed: str, fields: Collection[str] | None = None) -> DataFrame:
-        """All snapshots of one feed."""
-        return self.read(schemas.SNAPSHOT_TABLE[feed], fields)
 
-    def snapshots_by_feed(self, fields: Collection[str] | None = None) -> dict[str, DataFrame]:
-        """The snapshots of both feeds."""
-        return {feed: self.snapshots(feed, fields) for feed in FEEDS}
-
-    def snapshot_stream(self, feed: str, fields: Collection[str] | None = None) -> DataFrame:
-        """The snapshots of one feed as a stream that picks up every new file of the table."""
-        name = schemas.SNAPSHOT_TABLE[feed]
-        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        # A file stream accepts a single file only if its path is a pattern, hence the braces.
-        return (
-            self.spark.readStream.schema(schemas.narrowed(schemas.INPUT_TABLES[name], fields))
-            .option("maxBytesPerTrigger", batch_bytes)
-            .parquet(f"{self.folder}/{{{name}.parquet}}")
-        )
-
-    def newest_versions(self, *names: str) -> list[int | None]:
-        """The greatest ``schedule_version`` of each table, found in one job; None if it is empty."""
-        unknown = [name for name in names if name not in self._newest]
-        if unknown:
-            tagged = (self.read(name).select(F.lit(name).alias("name"), "schedule_version") for name in unknown)
-            newest = reduce(DataFrame.union, tagged).groupBy("name").max("schedule_version")
-            self._newest |= dict.fromkeys(unknown) | dict(newest.collect())
-        return [self._newest[name] for name in names]
-
-    def current(self, name: str) -> DataFrame:
-        """The rows of a table's newest version. The filter is a literal, so it prunes the scan."""
-        [version] = self.newest_versions(name)
-        return self.read(name).where(F.col("schedule_version") == version)
-
-    def all_current(self, *names: str) -> list[DataFrame]:
-        """``current`` for several tables."""
-        self.newest_versions(*names)
-        return [self.current(name) for name in names]
-
-    def timetable(self) -> Timetable:
-        """The newest timetable."""
-        names = ("stop_times", "trips", "calendar")
-        versions = self.newest_versions(*names)
-        if all(version is None for version in versions):
-            raise MissingTimetableError(f"There is no timetable version in {self.folder}")
-        return Timetable(*self.all_current(*names), version="-".join(map(str, versions)))
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Count a stored table of keys and, if they are few, spare the other side of a join its shuffle."""
+    return F.broadcast(keys) if may_broadcast(keys.sparkSession, keys.count()) else keys
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -101,6 +32,11 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Dat
     return read_table(rows.sparkSession, path, rows.schema, file_format)
 
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether ``write_table`` has finished writing to ``path``."""
+    return files.exists(spark, f"{path}/_SUCCESS")
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType | None = None, file_format: str = "parquet"
 ) -> DataFrame:

@@ -36,6 +36,15 @@ def stream_stop_visits(trip_snapshots: DataFrame, folder: str, interval: str | N
     return StreamJob([query], lambda: table.read().select(*visits.VISIT_KEY, *visits.REPORTED, "report_count"))
 
 
+def stream_late_snapshots(
+    snapshots: DataFrame, folder: str, interval: str | None = None, too_late_seconds: int = HOUR
+) -> StreamJob:
+    """Keep, whole, the snapshots that land more than ``too_late_seconds`` after their poll."""
+    late, path = snapshots.where(landed_later_than(too_late_seconds)), f"{folder}/too_late"
+    query = start(late.writeStream.format("parquet").option("path", path), f"{folder}/set_aside", interval)
+    return StreamJob([query], lambda: late.sparkSession.read.schema(late.schema).parquet(path))
+
+
 def stream_route_delay_windows(
     trip_snapshots: DataFrame,
     folder: str,
@@ -46,8 +55,8 @@ def stream_route_delay_windows(
 ) -> StreamJob:
     """Keep each route's punctuality in tumbling windows of poll time.
 
-    A snapshot that lands more than ``too_late_seconds`` after its poll goes to ``<folder>/too_late``
-    instead. That is a fact about the file, unlike a watermark, so reading order does not matter.
+    The snapshots that ``stream_late_snapshots`` sets aside are left out. Landing too late is a fact
+    about the file, unlike being behind a watermark, so reading order does not matter.
     """
     is_too_late, period = landed_later_than(too_late_seconds), floor_to(F.col("window_start"), period_seconds)
 
@@ -68,12 +77,8 @@ def stream_route_delay_windows(
             parts.replace(dated(lateness.combine_window_parts(stacked)), touched, batch_id)
         windows.replace(dated(lateness.delay_windows(parts.read(touched))), touched)
 
-    set_aside = trip_snapshots.where(is_too_late).writeStream.format("parquet").option("path", f"{folder}/too_late")
-    queries = [
-        on_each_batch(trip_snapshots.where(~is_too_late), folder, interval, add, prepare=parts_of),
-        start(set_aside, f"{folder}/set_aside", interval),
-    ]
-    return StreamJob(queries, lambda: windows.read().drop("period"))
+    query = on_each_batch(trip_snapshots.where(~is_too_late), folder, interval, add, prepare=parts_of)
+    return StreamJob([query], lambda: windows.read().drop("period"))
 
 
 def stream_delay_alerts(

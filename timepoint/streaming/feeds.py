@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.functions.feeds import list_length, payload_count
-from timepoint.functions.times import date_of, positive_epoch
+from timepoint.functions.feeds import list_length, payload_count, poll_date
+from timepoint.functions.times import positive_epoch
 from timepoint.operators import entities
 from timepoint.schemas import PAYLOAD_FIELD
 from timepoint.streaming.runner import StreamJob, publish_state, start
@@ -16,7 +16,7 @@ OUTAGE_SECONDS = 600
 
 def stream_entities(snapshots: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Append the entities of every new snapshot of one feed to a table, exactly once."""
-    rows = entities.feed_entities(snapshots.withColumn("poll_date", date_of(F.col("run_timestamp"))))
+    rows = entities.feed_entities(snapshots.select("*", poll_date()))
     path = f"{folder}/entities"
     writer = rows.writeStream.format("parquet").partitionBy("poll_date").option("path", path)
     query = start(writer, folder, interval)

@@ -4,8 +4,8 @@ The state is the additive totals of the batch job, at most fifteen rows per rout
 scores equal the nightly ones exactly. Totals hold for one timetable and one meaning of on time: when
 either changes the job starts afresh in a subfolder of its own and reads all snapshots again.
 
-The totals are kept in a table rather than in a streaming aggregate, because Spark does not split a
-hot trip in the timetable joins of a stateful query.
+The totals are kept in a table rather than in a streaming aggregate, because a stateful query could
+not add up a batch's updates before it joins them to a large timetable.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,8 +16,7 @@ from timepoint.config import STANDARD_RULES, ScoringRules
 from timepoint.functions.scores import summed_totals
 from timepoint.operators import scoring
 from timepoint.operators.entities import feed_entities
-from timepoint.operators.events import stop_events
-from timepoint.sources.tables import Timetable
+from timepoint.sources.schedule import Timetable
 from timepoint.streaming.runner import RefreshedTable, StreamJob, has_batch, on_each_batch
 
 
@@ -31,7 +30,7 @@ def _stream_scores(
     rules: ScoringRules,
 ) -> StreamJob:
     def totals_of(batch: DataFrame) -> DataFrame:
-        return scoring.delay_totals(stop_events(feed_entities(batch), timetable), keys, rules)
+        return scoring.feed_totals(feed_entities(batch), timetable, keys, rules)
 
     spark, shape = snapshots.sparkSession, totals_of(snapshots)
     own_folder = f"{folder}/timetable-{timetable.version}-within-{rules.on_time_seconds}"
