@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import open_tables
 from tests.messy import write_messy_tables
-from timepoint.session import session_builder
+from timepoint.session import local_session_builder
 from timepoint.sources import files
 
 # The tests run thousands of tiny jobs, on which the optimising compiler of the JVM is wasted.
@@ -20,11 +20,9 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 def spark(tmp_path_factory):
     """A session in a time zone far from the network's, on which no result may depend."""
     session = (
-        session_builder("timepoint-tests")
-        .master("local[*]")
+        local_session_builder("timepoint-tests")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_START)
-        .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.ui.showConsoleProgress", "false")

@@ -36,6 +36,33 @@ def test_rows_cannot_slip_into_a_partition_that_stays(spark, table):
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
+def test_new_keys_are_added_without_rewriting_their_partition(spark, table):
+    before = set(table.read().inputFiles())
+    table.upsert(frame(spark, COLUMNS, [("c", 1)]), ["key"])
+    assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", 1)]
+    assert before < set(table.read().inputFiles())
+
+
+def test_settled_rows_are_copied_only_once(spark, table):
+    def rename(old: str, new: str):
+        return table.revise(frame(spark, "key string", [(old,)]), lambda rows: rows.replace(old, new))
+
+    table.replace(frame(spark, COLUMNS, [("settled", 1), ("x", 1)]), [1])
+    assert rows_of(rename("x", "y")) == [("x", 1)]
+    before = set(table.read().inputFiles())
+    rename("y", "z")
+    assert rows_of(table.read()) == [("b", 2), ("settled", 1), ("z", 1)]
+    assert len(before & set(table.read().inputFiles())) == 2
+
+
+def test_a_partition_of_too_many_pieces_is_rewritten_as_one(spark, table, monkeypatch):
+    monkeypatch.setattr("timepoint.sources.partitioned.MAX_PIECES", 3)
+    for key in "xyz":
+        table.upsert(frame(spark, COLUMNS, [(key, 1)]), ["key"])
+    assert rows_of(table.read([1]), "key") == [("a",), ("x",), ("y",), ("z",)]
+    assert len({Path(path).parent for path in table.read([1]).inputFiles()}) == 2
+
+
 def test_a_change_that_dies_before_its_commit_is_invisible(spark, table, monkeypatch):
     def die(*_):
         raise OSError("simulated crash")

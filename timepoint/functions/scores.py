@@ -3,8 +3,12 @@
 A group of delays is summarised by four whole-number *totals*. Totals of parts add up to the totals
 of the whole, and every metric is derived from them in exact arithmetic. A score therefore does not
 depend on partitioning, batch sizes or the order of addition, even on a rounding boundary.
+
+The larger expressions take hundreds of calls into the JVM to build, so they are built once.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +43,7 @@ def is_on_time(threshold: int = ON_TIME_SECONDS) -> Column:
     return F.col("delay_seconds") <= threshold
 
 
+@cache
 def delay_totals(on_time_seconds: int = ON_TIME_SECONDS) -> list[Column]:
     """Aggregates that reduce ``delay_seconds`` to the totals.
 
@@ -83,6 +88,7 @@ def delay_stddev_seconds() -> Column:
     return F.sqrt(numerator.cast("double") / denominator.cast("double"))
 
 
+@cache
 def _deviation_steps() -> Column:
     """The sample deviation in whole steps of 1/200 minute (0.3 s), rounded down."""
     numerator, denominator = _variance_fraction()
@@ -106,12 +112,14 @@ def consistency_bonus() -> Column:
     return F.when(_deviation_steps() < STEADY_MINUTES * 200, STEADY_BONUS).otherwise(0.0)
 
 
+@cache
 def reliability_score(min_samples: int = MIN_SAMPLES, on_time_count: str = "on_time_count") -> Column:
     """The score, from 1.0 to 4.5 in steps of a half; null if there are too few events to tell."""
     earned = on_time_points(F.col(on_time_count)) + consistency_bonus()
     return F.when(F.col("sample_size") >= min_samples, F.greatest(earned, F.lit(LOWEST_SCORE)))
 
 
+@cache
 def published_metrics(min_samples: int = MIN_SAMPLES) -> dict[str, Column]:
     """The score and the rounded figures shown with it, by column name."""
     count = F.col("sample_size")

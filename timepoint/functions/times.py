@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from timepoint.config import LOCAL_ZONE, UTC
 
+MINUTE = 60
 HOUR = 3600
 DAY = 86400
 

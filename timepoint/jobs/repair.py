@@ -42,18 +42,16 @@ def _replace_files(
     ledger = PartitionedTable(table.spark, f"{table.path}/_deliveries", _LEDGER, "poll_date")
     parsed = parse_deliveries(deliveries, feed).where(F.col("status").isin(*SOUND)).drop("body")
     sound = materialize(parsed.select("*", poll_date()))
-    loaded = ledger.read(ledger.partitions_of(sound))
+    loaded = ledger.read(ledger.partitions_of(sound) if ledger.exists() else [])
     latest = latest_deliveries(sound.select(_LEDGER.names).union(loaded))
     newer = latest.select("delivery_id").join(loaded, "delivery_id", "left_anti")
     due = materialize(sound.join(newer, "delivery_id", "left_semi").select(_LEDGER.names))
 
-    due_files = broadcast_if_small(due)
-    added = materialize(rows_of(sound.join(due_files, "delivery_id", "left_semi")).select(table.schema.names))
-    touched = table.partitions_of(added.unionByName(table.read().join(due_files, "source_file", "left_semi")))
-    stored = table.read(touched)
-    table.replace(added, touched, staying=stored.join(due_files, "source_file", "left_anti"))
+    documents = sound.join(broadcast_if_small(due.select("delivery_id")), "delivery_id", "left_semi")
+    added = materialize(rows_of(documents).select(table.schema.names))
+    removed = table.revise(due.select("source_file"), lambda _: added)
     ledger.upsert(due, ["source_file"])
-    return Repair(stored.join(due_files, "source_file", "left_semi"), added)
+    return Repair(removed, added)
 
 
 def merge_entities(folder: DataFolder, deliveries: DataFrame, feed: str) -> DataFrame:

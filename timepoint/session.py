@@ -20,12 +20,29 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Generated code is compiled once for all sessions, and local files get no checksum file beside them.
+LOCAL_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def session_builder(name: str = "timepoint") -> SparkSession.Builder:
     """A builder with the recommended settings; the master and sizes are left to the cluster."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
 
 
+def local_session_builder(name: str = "timepoint", cores: int | str = "*") -> SparkSession.Builder:
+    """A builder for small data on one machine, where starting jobs costs more than running them."""
+    return session_builder(name).master(f"local[{cores}]").config(map=LOCAL_SETTINGS)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -1,17 +1,18 @@
-"""Tables whose partitions are replaced a few at a time, safely, on plain files.
+"""Tables that are changed a part at a time, safely, on plain files.
 
 Overwriting a partition in place loses it if the job dies half way, and cannot tell a replayed
-batch from a new one. So a change is written to a new folder, and a small commit file then points
-the changed partitions at it::
+batch from a new one. So Spark writes every change to a new folder, and a small commit file then
+lists the *pieces* that make up the table::
 
-    <path>/revision=<id>/<column>=<value>/part-*.parquet
+    <path>/revision=<id>/<column>=<value>/     one piece of a partition
     <path>/_commits/<number>.json
 
 Readers see a change whole or not at all. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,22 @@ from pyspark.sql.types import StructType
 from timepoint.sources import files
 from timepoint.sources.tables import broadcast_if_small, no_rows
 
+# A partition that has gathered this many pieces is rewritten as one.
+MAX_PIECES = 64
+
 
 class _Commit(NamedTuple):
     number: int
-    revisions: dict[str, str]
+    pieces: list[str]
     progress: Any
 
 
-_NOTHING = _Commit(0, {}, None)
+def _revision_of(piece: str) -> str:
+    return piece.partition("/")[0]
+
+
+def _partition_of(piece: str) -> str:
+    return piece.rpartition("=")[2]
 
 
 class PartitionedTable:
@@ -36,6 +45,8 @@ class PartitionedTable:
 
     Every change may record its ``progress``, such as a batch number, in the same commit as its
     rows. A job that checks it before writing applies each piece of input exactly once.
+
+    Rows are gathered by partition before they are written, unless they are said to be ``clustered``.
     """
 
     def __init__(
@@ -71,7 +82,7 @@ class PartitionedTable:
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as text."""
-        return sorted(self._last_commit().revisions)
+        return sorted(set(map(_partition_of, self._pieces())))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partition values that occur in ``rows``, as text."""
@@ -80,64 +91,55 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Other partitions are not even listed."""
-        revisions = self._last_commit().revisions
-        wanted = revisions.keys() if partitions is None else revisions.keys() & map(str, partitions)
-        folders = [f"{self.path}/{revisions[value]}/{self.column}={value}" for value in sorted(wanted)]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
-        return rows.select(self.schema.names)
+        return self._load(self._pieces(partitions)).select(self.schema.names)
 
     def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Rebuild the table from ``rows``. Until that has finished the table does not exist.
-
-        Rows that are already ``clustered`` by partition are written without a shuffle.
-        """
-        revision = files.new_folder(self.spark, self.path, "revision=r")
-        named = self._by_partition(rows, clustered).withColumn("revision", F.lit(revision.name.removeprefix("revision=")))
+        """Rebuild the table from ``rows``. Until that has finished the table does not exist."""
+        revision = self._new_revision()
+        named = self._gathered(rows, clustered).withColumn("revision", F.lit(revision.name.removeprefix("revision=")))
         writer = named.write.options(**self.write_options, partitionOverwriteMode="static")
         writer.save(self.path, self.file_format, "overwrite", ["revision", self.column])
         self._own_revisions, self._own_commits = [revision], []
-        self._commit(_Commit(1, self._content(revision), None))
+        self._commit(self._pieces_in(revision), progress=None)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Iterable[object],
-        progress: Any = None,
-        staying: DataFrame | None = None,
-        clustered: bool = False,
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable[object], progress: Any = None) -> None:
         """Make ``rows`` the whole content of ``partitions``; one left without rows is dropped.
 
-        ``rows`` may be computed from this very table, and may start new partitions. Stored rows
-        that are ``staying`` as they are get copied beside them, without a shuffle.
+        ``rows`` may be computed from this very table, and may start new partitions.
         """
-        last = self._last_commit()
-        revision = files.new_folder(self.spark, self.path, "revision=r")
-        content = self._by_partition(rows, clustered)
-        if staying is not None:
-            content = content.unionByName(staying)
-        content.write.options(**self.write_options).save(revision.path, self.file_format, partitionBy=self.column)
-        replaced, written = set(map(str, partitions)), self._content(revision)
-        kept = {value: name for value, name in last.revisions.items() if value not in replaced}
-        if strays := sorted(kept.keys() & written.keys()):
+        kept = set(self.partitions()).difference(map(str, partitions))
+        written = self._write(self._gathered(rows))
+        if strays := sorted(kept.intersection(map(_partition_of, written))):
             raise ValueError(f"Rows fall in partitions that are not being replaced: {strays}")
-        progress = last.progress if progress is None else progress
-        self._commit(_Commit(last.number + 1, kept | written, progress))
-        self._release(in_use=set(last.revisions.values()))
-        self._own_revisions.append(revision)
+        self._commit(self._pieces(kept) + written, progress)
 
-    def without(self, keys: DataFrame, partitions: Iterable[str]) -> DataFrame:
-        """The rows of ``partitions`` that match no row of ``keys``, which should be a stored table."""
-        filled = set(partitions).intersection(self.partitions())
-        stored = self.read(filled)
-        return stored.join(broadcast_if_small(keys), keys.columns, "left_anti") if filled else stored
+    def revise(
+        self,
+        keys: DataFrame,
+        successors: Callable[[DataFrame], DataFrame],
+        progress: Any = None,
+        clustered: bool = False,
+    ) -> DataFrame:
+        """Take out and return the rows that match ``keys``, and add ``successors`` of those rows.
 
-    def upsert(self, changes: DataFrame, keys: list[str]) -> None:
-        """Let ``changes``, which should be a stored table, take the place of rows with the same keys."""
-        touched = self.partitions_of(changes)
-        self.replace(changes, touched, staying=self.without(changes.select(keys), touched))
+        Only pieces with a match are rewritten. Their other rows are kept apart from the added
+        ones, so that what has settled is not copied again by the next change. ``keys`` is read
+        several times; if it has the partition column, only its partitions are searched.
+        """
+        pieces, stale = self._pieces(), []
+        searched = self._pieces(self.partitions_of(keys)) if pieces and self.column in keys.columns else pieces
+        if searched:
+            keys = broadcast_if_small(keys)
+            stale = self._stale(searched, keys)
+        stored = self._load(stale)
+        matched, others = (stored.join(keys, keys.columns, how).select(self.schema.names) for how in ("semi", "anti"))
+        written = self._write(self._gathered(successors(matched), clustered)) + (self._write(others) if stale else [])
+        self._commit(sorted(set(pieces).difference(stale)) + written, progress)
+        return matched
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add ``rows``, in place of any with the same keys in the same partition."""
+        self.revise(rows.select(self.column, *keys), lambda _: rows)
 
     def superseded_paths(self) -> list[str]:
         """The revisions and commit files that the table no longer needs.
@@ -145,28 +147,43 @@ class PartitionedTable:
         A writer removes only what it wrote itself. What earlier runs wrote is left to the store's
         retention policy, which should act while no writer is running.
         """
-        in_use = set(self._last_commit().revisions.values())
-        names = sorted(set(files.list_names(self.spark, self.path)) - in_use)
+        names = sorted(set(files.list_names(self.spark, self.path)).difference(map(_revision_of, self._pieces())))
         return [f"{self.path}/{name}" for name in names if name.startswith("revision=")] + self._commit_files()[:-1]
 
-    def _by_partition(self, rows: DataFrame, clustered: bool) -> DataFrame:
+    def _pieces(self, partitions: Iterable[object] | None = None) -> list[str]:
+        wanted = None if partitions is None else set(map(str, partitions))
+        return [piece for piece in self._last_commit().pieces if wanted is None or _partition_of(piece) in wanted]
+
+    def _load(self, pieces: list[str]) -> DataFrame:
+        if not pieces:
+            return no_rows(self.spark, self.schema)
+        folders = [f"{self.path}/{piece}" for piece in pieces]
+        return self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
+
+    def _stale(self, pieces: list[str], keys: DataFrame) -> list[str]:
+        """The pieces that hold one of the ``keys``, or whose partition has too many."""
+        name = F.concat(F.lit("revision="), "revision", F.lit(f"/{self.column}="), F.col(self.column).cast("string"))
+        found = self._load(pieces).join(keys, keys.columns, "semi").select(name).distinct()
+        matching, sizes = {piece for (piece,) in found.collect()}, Counter(map(_partition_of, pieces))
+        return [piece for piece in pieces if piece in matching or sizes[_partition_of(piece)] >= MAX_PIECES]
+
+    def _gathered(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Gather each partition into few files; Spark splits a large one over many tasks."""
         content = rows.select(self.schema.names)
         return content if clustered else content.hint("rebalance", self.column)
 
-    def _content(self, revision: files.OwnPath) -> dict[str, str]:
-        prefix = f"{self.column}="
-        names = files.list_names(self.spark, revision.path)
-        return {name.removeprefix(prefix): revision.name for name in names if name.startswith(prefix)}
+    def _new_revision(self) -> files.OwnPath:
+        return files.new_folder(self.spark, self.path, "revision=r")
 
-    def _release(self, in_use: set[str]) -> None:
-        """Remove what this writer made, one commit after it was superseded so that readers can finish."""
-        while len(self._own_commits) > 2:
-            self._own_commits.pop(0).remove()
-        for revision in self._own_revisions:
-            if revision.name not in in_use:
-                revision.remove()
-        self._own_revisions = [revision for revision in self._own_revisions if revision.name in in_use]
+    def _pieces_in(self, revision: files.OwnPath) -> list[str]:
+        names = sorted(files.list_names(self.spark, revision.path))
+        return [f"{revision.name}/{name}" for name in names if name.startswith(f"{self.column}=")]
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        revision = self._new_revision()
+        self._own_revisions.append(revision)
+        rows.write.options(**self.write_options).save(revision.path, self.file_format, partitionBy=self.column)
+        return self._pieces_in(revision)
 
     def _commit_files(self) -> list[str]:
         folder = f"{self.path}/_commits"
@@ -174,8 +191,20 @@ class PartitionedTable:
 
     def _last_commit(self) -> _Commit:
         paths = self._commit_files()
-        return _Commit(**json.loads(files.read_text(self.spark, paths[-1]))) if paths else _NOTHING
+        return _Commit(**json.loads(files.read_text(self.spark, paths[-1]))) if paths else _Commit(0, [], None)
 
-    def _commit(self, commit: _Commit) -> None:
+    def _commit(self, pieces: list[str], progress: Any) -> None:
+        last = self._last_commit()
+        commit = _Commit(last.number + 1, pieces, last.progress if progress is None else progress)
         path = f"{self.path}/_commits/{commit.number:012d}.json"
         self._own_commits.append(files.create_text(self.spark, path, json.dumps(commit._asdict())))
+        self._release(in_use=set(map(_revision_of, last.pieces + pieces)))
+
+    def _release(self, in_use: set[str]) -> None:
+        """Remove what this writer made, one commit after it was superseded so that readers can finish."""
+        while len(self._own_commits) > 2:
+            self._own_commits.pop(0).remove()
+        for revision in self._own_revisions:
+            if revision.name not in in_use:
+                revision.remove()
+        self._own_revisions = [revision for revision in self._own_revisions if revision.name in in_use]

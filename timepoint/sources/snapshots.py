@@ -52,10 +52,9 @@ def write_snapshots(snapshots: DataFrame, root: str, feed: str) -> DataFrame:
     """
     document = snapshots.select("header", "entity").schema
     archive = snapshot_archive(snapshots.sparkSession, root, feed, document)
-    touched = archive.partitions_of(snapshots.select(poll_date()))
-    if touched:
-        others = archive.without(snapshots.select("source_file"), touched)
-        archive.replace(by_poll_date(snapshots), touched, staying=others, clustered=True)
+    polls = snapshots.select(poll_date(), "source_file")
+    if touched := archive.partitions_of(polls):
+        archive.revise(polls, lambda _: by_poll_date(snapshots), clustered=True)
     return archive.read(touched)
 
 

@@ -16,7 +16,7 @@ def may_broadcast(spark: SparkSession, row_count: int) -> bool:
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Count a stored table of keys and, if they are few, spare the other side of a join its shuffle."""
+    """Count a cheap table of keys and, if they are few, spare the other side of a join its shuffle."""
     return F.broadcast(keys) if may_broadcast(keys.sparkSession, keys.count()) else keys
 
 

@@ -1,8 +1,8 @@
 """Streams whose results grow with time: visits, delay windows and alerts.
 
-A batch rewrites the stored periods that it falls in. ``period_seconds`` sets their length: a day
-suits one region, while a feed of terabytes a day wants an hour or less. It must stay the same for
-the life of a folder.
+Windows and alerts are stored by period, and a batch rewrites the periods that it falls in.
+``period_seconds`` sets their length: a day suits one region, while a feed of terabytes a day wants an
+hour or less. It must stay the same for the life of a folder.
 """
 
 from pyspark.sql import DataFrame
@@ -25,12 +25,8 @@ def stream_stop_visits(trip_snapshots: DataFrame, folder: str, interval: str | N
     table = PartitionedTable.shaped_like(visits_of(trip_snapshots), f"{folder}/visits", "service_date")
 
     def upsert(new: DataFrame, batch_id: int) -> None:
-        if has_batch(table, batch_id):
-            return
-        touched, key = table.partitions_of(new), list(visits.VISIT_KEY)
-        stored = table.read(touched)
-        revised = visits.last_reports(stored.join(new, key, "left_semi").unionByName(new))
-        table.replace(revised, touched, batch_id, staying=stored.join(new, key, "left_anti"))
+        if not has_batch(table, batch_id):
+            table.revise(new.select(*visits.VISIT_KEY), lambda old: visits.last_reports(old.unionByName(new)), batch_id)
 
     query = on_each_batch(trip_snapshots, folder, interval, upsert, prepare=visits_of)
     return StreamJob([query], lambda: table.read().select(*visits.VISIT_KEY, *visits.REPORTED, "report_count"))

@@ -4,17 +4,19 @@ Spark's stream-stream outer join needs a watermark, which would drop late files
 unmatched position. Here a position is published at once and revised when its trip's poll lands.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.feeds import first_update, update_delay
-from timepoint.functions.times import DAY, HOUR, floor_to, slots_between
+from timepoint.functions.times import DAY, HOUR, MINUTE, floor_to, slots_between
 from timepoint.operators.entities import feed_entities, vehicle_reports
 from timepoint.sources.partitioned import PartitionedTable
+from timepoint.sources.scratch import materialize
+from timepoint.sources.tables import broadcast_if_small
 from timepoint.streaming.runner import StreamJob, has_batch, on_each_batch
 
 _SHOWN = ["source_file", "entity_position", "vehicle_id", "trip_id", "latitude", "longitude"]
-_POSITION = [*_SHOWN, "source_id", "run_timestamp", "period"]
+_POSITION = [*_SHOWN, "source_id", "run_timestamp", "minute", "day"]
 
 
 def _both_feeds(vehicle_snapshots: DataFrame, trip_snapshots: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def _both_feeds(vehicle_snapshots: DataFrame, trip_snapshots: DataFrame) -> Data
 
 def _trip_polls(reports: DataFrame) -> DataFrame:
     """The delay of each trip in each poll; of repeated entities the first counts."""
-    poll = ["period", "source_id", "trip_id", F.col("run_timestamp").alias("matched_at")]
+    poll = ["day", "minute", "source_id", "trip_id", F.col("run_timestamp").alias("matched_at")]
     delay = F.min_by("delay_seconds", "entity_position").alias("delay_seconds")
     return reports.where(~F.col("is_position")).groupBy(*poll).agg(delay)
 
@@ -54,37 +56,47 @@ def _with_delays(positions: DataFrame, polls: DataFrame, within_seconds: int) ->
     return positions.select(_POSITION).join(offers.hint("merge"), is_match, "left").drop("key", "until")
 
 
+def _with_minute(rows: DataFrame, minute: Column) -> DataFrame:
+    return rows.withColumn("minute", minute).withColumn("day", floor_to(F.col("minute"), DAY))
+
+
+def _minutes_around(reports: DataFrame, seconds: int) -> DataFrame:
+    """Each source's minutes that lie within ``seconds`` of one of its polls."""
+    polled = F.col("run_timestamp")
+    minutes = F.explode(slots_between(polled - seconds, polled + seconds, MINUTE))
+    return _with_minute(reports.select("source_id", polled).distinct(), minutes).drop("run_timestamp")
+
+
 def stream_vehicle_delays(
     vehicle_snapshots: DataFrame,
     trip_snapshots: DataFrame,
     folder: str,
     interval: str | None = None,
     within_seconds: int = 90,
-    period_seconds: int = DAY,
 ) -> StreamJob:
     """Give every position the delay from its trip's latest poll within ``within_seconds`` of its own.
 
-    A batch rewrites the stored periods of ``period_seconds`` that it can affect.
+    A batch matches its own positions, and again the stored ones in the minutes around its trip polls.
     """
-    polled = F.col("run_timestamp")
-    reports = _both_feeds(vehicle_snapshots, trip_snapshots).withColumn("period", floor_to(polled, period_seconds))
-    polls = PartitionedTable.shaped_like(_trip_polls(reports), f"{folder}/trip_polls", "period")
+    reports = _with_minute(_both_feeds(vehicle_snapshots, trip_snapshots), floor_to(F.col("run_timestamp"), MINUTE))
+    polls = PartitionedTable.shaped_like(_trip_polls(reports), f"{folder}/trip_polls", "day")
     shape = _with_delays(reports, _trip_polls(reports), within_seconds)
-    delays = PartitionedTable.shaped_like(shape, f"{folder}/vehicle_delays", "period")
-    in_reach = slots_between(polled - within_seconds, polled + within_seconds, period_seconds)
-
-    def is_near(period: str, others: list[str]) -> bool:
-        return any(abs(int(period) - int(other)) < period_seconds + within_seconds for other in others)
+    delays = PartitionedTable.shaped_like(shape, f"{folder}/vehicle_delays", "day")
 
     def join_feeds(new: DataFrame, batch_id: int) -> None:
-        if not has_batch(polls, batch_id):
-            periods = polls.partitions_of(new)
-            polls.replace(_trip_polls(new), periods, batch_id, staying=polls.read(periods))
-        if not has_batch(delays, batch_id):
-            touched = delays.partitions_of(new.select(F.explode(in_reach).alias("period")))
-            nearby = polls.read(period for period in polls.partitions() if is_near(period, touched))
-            positions = delays.read(touched).select(_POSITION).union(new.where("is_position").select(_POSITION))
-            delays.replace(_with_delays(positions, nearby, within_seconds), touched, batch_id)
+        if has_batch(delays, batch_id):
+            return
+        new_positions, new_trips = new.where("is_position").select(_POSITION), new.where("NOT is_position")
+        own_polls = new_trips.select("day", "source_id", F.col("run_timestamp").alias("matched_at")).distinct()
+        polls.revise(own_polls, lambda _: _trip_polls(new))
+
+        wanted = materialize(_minutes_around(new, 2 * within_seconds + MINUTE))
+        nearby = polls.read(polls.partitions_of(wanted)).join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+        delays.revise(
+            _minutes_around(new_trips, within_seconds),
+            lambda stored: _with_delays(stored.select(_POSITION).union(new_positions), nearby, within_seconds),
+            batch_id,
+        )
 
     query = on_each_batch(reports, folder, interval, join_feeds)
     return StreamJob([query], lambda: delays.read().select(*_SHOWN, "matched_at", "delay_seconds"))
