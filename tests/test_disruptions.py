@@ -6,44 +6,66 @@ from timepoint.operators.disruptions import incidents, sightings
 from timepoint.plans import network
 
 NOON = 43200
+PLACES = {"depot": (53.0, -8.02), "bridge": (53.0, -7.98), "town": (53.2, -7.5), "coast": (53.4, -7.0)}
 VISITS = (
-    "trip_id string, route_id string, stop_id string, delay_seconds int, observed_time bigint, "
-    "reported_at bigint, stop_sequence bigint"
+    "source_id bigint, trip_id string, route_id string, stop_sequence bigint, stop_id string, "
+    "delay_seconds int, observed_time bigint, reported_at bigint, service_date date"
 )
 
 
-def test_a_planted_incident_is_found_among_noise(spark):
-    def visit(trip_id, route_id, stop_id, delay, time):
-        return trip_id, route_id, stop_id, delay, time, time, 1
+def run(trip_id: str, start: int, delays=(0, 0, 0, 0), source_id=1) -> list[tuple]:
+    """A run from the depot to the coast, on the route named by the first letter of its trip."""
+    return [
+        (source_id, trip_id, trip_id[0], place, stop_id, delay, start + 300 * place + delay)
+        for place, (stop_id, delay) in enumerate(zip(PLACES, delays))
+    ]
 
-    places = {"west": (53.0, -8.0), "east": (53.0, -7.96), "hub": (53.5, -7.0), "nowhere": (0.0, 0.0)}
-    usual = [visit(f"{route}{n}", route, "west", 60, n * 600) for route in "AB" for n in range(40)]
-    planted = [visit("A50", "A", "west", 1500, NOON), visit("B50", "B", "east", 1200, NOON + 1000)]
-    one_late_bus = [visit("A51", "A", "west", 2000, 2 * NOON + n) for n in range(9)]
-    busy_hub = [visit(f"H{n}", "B", "hub", 1500 if n < 5 else 0, NOON) for n in range(30)]
-    always_late = [visit(f"C{n}", "C", "east", 900, 3 * NOON) for n in range(6)]
-    unplaced = [visit(f"N{n}", "A", "nowhere", 1500, NOON) for n in range(4)]
 
+def find(spark, *runs: list[tuple], stalls=(), states=()) -> list[tuple]:
+    ordinary = [run(f"O{number}", 10 * NOON + 3600 * number) for number in range(20)]
+    stops = [(stop_id, *place) for stop_id, place in PLACES.items()]
     seen = sightings(
-        frame(spark, VISITS, usual + planted + one_late_bus + busy_hub + always_late + unplaced),
-        frame(
-            spark,
-            "trip_id string, latitude double, longitude double, stall_start bigint",
-            [("A52", 53.0, -7.96, NOON + 1900), (None, 53.0, -8.0, NOON)],
-        ),
-        frame(
-            spark,
-            "trip_id string, route_id string, state string, cancelled_at bigint",
-            [("A52", "A", None, None), ("B60", "B", "CANCELED", NOON + 100), ("B61", "B", "SCHEDULED", NOON)],
-        ),
-        frame(
-            spark,
-            "stop_id string, stop_lat double, stop_lon double, stop_name string",
-            [(stop_id, *place, None) for stop_id, place in places.items()],
-        ),
+        frame(spark, VISITS, [visit for one in (*ordinary, *runs) for visit in one]),
+        frame(spark, "source_id bigint, trip_id string, latitude double, longitude double, stall_start bigint", stalls),
+        frame(spark, "source_id bigint, trip_id string, route_id string, state string, cancelled_at bigint", states),
+        frame(spark, "stop_id string, stop_lat double, stop_lon double, stop_name string", stops),
     )
-    whole = (NOON, NOON + 1900, 53.0, -7.98, 4, 2, 1, 1)
-    assert rows_of(incidents(seen).drop("incident_id")) == [(*whole, "A", 2), (*whole, "B", 2)]
+    return rows_of(incidents(seen).drop("incident_id"))
+
+
+def test_a_planted_incident_is_found_where_the_time_was_lost(spark):
+    held_at_bridge = (0, 900, 900, 900)
+    other_network = [run(f"X{number}", NOON + 60 * number, source_id=2) for number in range(40)]
+    found = find(
+        spark,
+        run("A1", NOON, held_at_bridge),
+        run("B1", NOON + 900, held_at_bridge),
+        run("A2", NOON + 1500),
+        *other_network,
+        stalls=[(1, "A2", *PLACES["bridge"], NOON + 1900), (1, None, *PLACES["bridge"], NOON)],
+        states=[(1, "B2", "B", "CANCELED", NOON + 100), (1, "B3", "B", "SCHEDULED", NOON)],
+    )
+    whole = (1, NOON + 100, NOON + 1900, 53.0, -7.99, 4, 2, 1, 1, 1800)
+    assert found == [(*whole, "A", 2), (*whole, "B", 2)]
+
+
+def test_a_steady_loss_at_every_stop_is_found_too(spark):
+    crawling = [run(f"C{number}", NOON, (0, 70, 140, 210)) for number in range(3)]
+    assert find(spark, *crawling) == [(1, NOON + 1040, NOON + 1040, *PLACES["coast"], 3, 3, 0, 0, 210, "C", 3)]
+
+
+def test_ordinary_bad_luck_is_no_incident(spark):
+    one_held_bus = run("A", NOON, (0, 900, 1800, 2700))
+    late_all_along = [run(f"L{n}", 2 * NOON, (1500,) * 4) for n in range(4)]
+    glitches = [run(f"G{n}", 3 * NOON, (0, 3000 * (-1) ** n, 0, 0)) for n in range(8)]
+    a_few_of_many = [run(f"M{n}", 4 * NOON, (0, *[900 * (n < 5)] * 3)) for n in range(30)]
+    waiting_to_start = [run(f"W{n}", 5 * NOON) for n in range(4)]
+    layovers = [(1, f"W{n}", *PLACES["depot"], 5 * NOON - 600) for n in range(4)]
+    assert not find(spark, one_held_bus, *late_all_along, *glitches, *a_few_of_many, *waiting_to_start, stalls=layovers)
+
+
+def test_a_segment_that_is_always_slow_is_no_incident(spark):
+    assert not find(spark, *(run(f"S{number}", NOON, (0, 0, 600, 600)) for number in range(21)))
 
 
 def test_route_counts_add_up_in_a_messy_network(spark, messy_dir):

@@ -21,6 +21,7 @@ ALSO_ON_SAMPLE = [
     "search_stops",
     "weekly_score_changes",
     "missing_runs",
+    "stop_position_audit",
     "unusual_route_days",
     "better_nearby_stops",
     "delay_corridors",

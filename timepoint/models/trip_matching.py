@@ -20,7 +20,7 @@ from timepoint.operators.scoring import stop_details
 from timepoint.operators.spreading import join_in_pieces, look_up, spread
 from timepoint.operators.vehicles import FIX_KEY, MAX_STEP_SECONDS, VEHICLE_KEY
 from timepoint.operators.visits import RUN_KEY
-from timepoint.sources.scratch import materialize
+from timepoint.sources.scratch import materialize, materialize_all
 
 # How far from its line, and from its timetable, a vehicle can be.
 MAX_OFFSET_METRES = 150
@@ -91,15 +91,26 @@ def _legs(calls: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
+def _fleets(legs: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each segment with the sources, as ``fleet``, whose vehicles run along it.
+
+    A source runs the trips that it names, and presumably also those that call at a stop which only
+    its named trips serve.
+    """
+    named = materialize(steps.select("trip_id", F.col("source_id").cast("string").alias("fleet")).distinct())
+    sole_fleet = F.when(F.min("fleet") == F.max("fleet"), F.min("fleet")).alias("fleet")
+    own_stops = named.join(legs, "trip_id").groupBy("stop_id").agg(sole_fleet).dropna()
+    presumed = look_up(legs, own_stops, ["stop_id"]).select(named.columns)
+    return named.union(presumed).distinct().join(legs, "trip_id").select(*_SEGMENT, "fleet").distinct()
+
+
 def _segment_index(legs: DataFrame, steps: DataFrame) -> DataFrame:
-    """The segments by grid ``cube`` and by ``fleet``, a source that has named a trip along them.
+    """The segments by grid ``cube`` and by ``fleet``.
 
-    Fleets keep a shared interchange from matching every region's vehicles with every region's
-    trips. A segment that no source has named is open to all.
+    Fleets keep networks that overlap, or share an interchange, from matching everyone's vehicles
+    with everyone's trips. A segment of no known fleet is open to all.
     """
-    named = steps.select("trip_id", F.col("source_id").cast("string").alias("fleet")).distinct()
-    fleets = named.join(legs, "trip_id").select(*_SEGMENT, "fleet").distinct()
-    segments = legs.select(*_SEGMENT, "start", "end", "length").distinct().join(fleets, _SEGMENT, "left")
+    segments = legs.select(*_SEGMENT, "start", "end", "length").distinct().join(_fleets(legs, steps), _SEGMENT, "left")
     middle = _between(F.col("start"), F.col("end"), (F.col("stretch") - 0.5) / F.col("stretches"))
     return (
         spread(segments.fillna({"fleet": _ANY_FLEET}), *_SEGMENT, "fleet")
@@ -209,7 +220,7 @@ def match_vehicles_to_trips(
     ``confidence`` is that run's share of the odds, among the ``candidate_count`` runs that fit and
     an unscheduled trip.
     """
-    steps, legs = materialize(steps), materialize(_legs(calls, stops))
+    steps, legs = materialize_all(steps, _legs(calls, stops))
     snapped = materialize(_snap(_voters(steps), materialize(_segment_index(legs, steps))))
     candidates = _candidates(_fits(snapped, legs, zone), steps, trips, services)
     chosen = candidates.groupBy(*FIX_KEY).agg(

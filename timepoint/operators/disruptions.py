@@ -1,86 +1,130 @@
 """Incidents: unusual delays, stalled vehicles and cancellations that lie close in place and time.
 
-Place and time are cut into cells. A cell is *troubled* if at least half of the runs seen in it show
-some trouble, so a busy interchange is not an incident merely because some of its many runs are
-late. Touching troubled cells form one incident.
+A delay counts where the time was lost, not wherever the late vehicle goes afterwards. Each source's
+network is cut into cells of place and time. A cell is *troubled* if at least half of the trips seen
+in it show some trouble, so a busy interchange is not an incident merely because a few of its many
+trips are held up. Touching troubled cells form one incident.
 """
 
+from functools import reduce
 from itertools import product
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.functions.geo import is_position
+from timepoint.functions.geo import distance_metres, is_position
 from timepoint.functions.scores import exact_percentile
 from timepoint.operators.graph import connected_components
 from timepoint.operators.scoring import stop_details
 from timepoint.operators.spreading import look_up
-from timepoint.sources.scratch import materialize
+from timepoint.operators.visits import along_run
+from timepoint.sources.scratch import materialize, materialize_all
 
 # Cells are about two kilometres wide and a quarter of an hour long.
 CELLS_PER_LATITUDE = 64
 CELLS_PER_LONGITUDE = 32
 CELL_SECONDS = 900
+TROUBLED_SHARE = 0.5
 
-# A delay is unusual if it exceeds the route's median by this many seconds, and by this many times
-# the distance from the median to the upper quartile.
-UNUSUAL_SECONDS = 300
-UNUSUAL_SPREADS = 3
+# A run is held up at a stop if it lost this much more time than is usual there, both on its last hop
+# and over its last three. The usual loss is the median, once there are enough runs to take it from.
+HELD_UP_SECONDS = {"hop_gain": 60, "recent_gain": 180}
+MIN_RUNS = 5
 
-_CELL = ["slot", "cell_y", "cell_x"]
+# A vehicle that stands this close to an end of its trip is waiting for its next departure.
+TERMINUS_METRES = 150
+
+_AXES = ["slot", "cell_y", "cell_x"]
+_CELL = ["source_id", *_AXES]
+_SEGMENT = ["from_stop_id", "stop_id"]
 _TROUBLE_COUNTS = {"delay": "delayed_visits", "stall": "stalls", "cancellation": "cancellations"}
 
 
-def sightings(visits: DataFrame, stalls: DataFrame, runs: DataFrame, stops: DataFrame) -> DataFrame:
-    """Where and when trips were seen, each time with the kind of ``trouble`` shown, or null.
+def _placed_visits(visits: DataFrame, stops: DataFrame) -> DataFrame:
+    """The visits that have a ``place``, each with the delay that its run gained on the way there.
 
-    A cancellation has no place, so it is put at the first stop that its trip has ever reported, or
-    else at one of its route. A vehicle that stands still without a trip is parked, not stalled.
+    A hop's gain is measured from the two calls before to this call and the next, so that a single
+    glitch of the feed makes none.
     """
-    places = stop_details(stops).where(is_position(F.col("stop_lat"), F.col("stop_lon"))).select(
-        "stop_id", F.struct(F.col("stop_lat").alias("latitude"), F.col("stop_lon").alias("longitude")).alias("place")
+    run, delay = along_run(), F.col("delay_seconds")
+    latitude, longitude = F.col("stop_lat"), F.col("stop_lon")
+    lasting = F.least(delay, F.lead(delay).over(run))
+    moved = visits.withColumns(
+        {
+            "from_stop_id": F.lag("stop_id").over(run),
+            "hop_gain": lasting - F.greatest(F.lag(delay).over(run), F.lag(delay, 2).over(run)),
+            "recent_gain": lasting - F.coalesce(*(F.lag(delay, hops).over(run) for hops in (3, 2, 1))),
+        }
     )
-    placed, runs = materialize(look_up(visits, places, ["stop_id"])), materialize(runs)
+    place = F.struct(latitude.alias("latitude"), longitude.alias("longitude")).alias("place")
+    places = stop_details(stops).where(is_position(latitude, longitude)).select("stop_id", place)
+    return look_up(moved, places, ["stop_id"])
 
-    def seen(rows: DataFrame, at: Column, trouble: Column) -> DataFrame:
-        return rows.select("trip_id", "route_id", "place.*", at.alias("at"), trouble.alias("trouble"))
 
-    median, quartile = exact_percentile("delay_seconds", 0.5), exact_percentile("delay_seconds", 0.75)
-    limits = placed.groupBy("route_id").agg(
-        (median + F.greatest((quartile - median) * UNUSUAL_SPREADS, F.lit(UNUSUAL_SECONDS))).alias("limit")
-    )
-    calls = seen(
-        look_up(placed, limits, ["route_id"]),
-        F.coalesce("observed_time", "reported_at"),
-        F.when(F.col("delay_seconds") > F.col("limit"), "delay"),
+def _seen(rows: DataFrame, at: Column, trouble: Column, lost_seconds: Column | int = 0) -> DataFrame:
+    found = {"at": at, "trouble": trouble, "lost_seconds": F.lit(lost_seconds)}
+    return rows.withColumns(found).select("source_id", "trip_id", "route_id", "place.*", *found)
+
+
+def _calls(placed: DataFrame) -> DataFrame:
+    usual = placed.groupBy(_SEGMENT).agg(
+        *(exact_percentile(gain, 0.5).cast("int").alias(f"usual_{gain}") for gain in HELD_UP_SECONDS),
+        F.count("*").alias("runs"),
     )
+    excess = {gain: F.col(gain) - F.greatest(f"usual_{gain}", F.lit(0)) for gain in HELD_UP_SECONDS}
+    is_held_up = reduce(and_, (excess[gain] >= seconds for gain, seconds in HELD_UP_SECONDS.items()))
+    lost = F.when(is_held_up, excess["hop_gain"]).otherwise(0)
+    compared = look_up(placed, usual.where(F.col("runs") >= MIN_RUNS), _SEGMENT, "left")
+    return _seen(compared, F.coalesce("observed_time", "reported_at") - lost, F.when(lost > 0, "delay"), lost)
+
 
-    first_place = F.min(F.struct("stop_sequence", "place"))["place"]
+def _cancellations(runs: DataFrame, trips: DataFrame) -> DataFrame:
+    """A cancellation has no place, so it is put where its trip starts, or else another of its route."""
+    line = ["source_id", "route_id"]
     cancelled = (
         runs.where(F.col("state") == "CANCELED")
-        .join(placed.groupBy("trip_id").agg(first_place.alias("trip_start")), "trip_id", "left")
-        .transform(look_up, placed.groupBy("route_id").agg(first_place.alias("route_start")), ["route_id"], "left")
-        .withColumn("place", F.coalesce("trip_start", "route_start"))
-        .where(F.isnotnull("place"))
+        .join(trips.select("trip_id", "first"), "trip_id", "left")
+        .join(trips.groupBy(line).agg(F.min("first").alias("route_first")), line, "left")
+        .withColumn("place", F.coalesce("first.place", "route_first.place"))
     )
+    return _seen(cancelled.where(F.isnotnull("place")), F.col("cancelled_at"), F.lit("cancellation"))
 
-    routes = runs.groupBy("trip_id").agg(F.min("route_id").alias("route_id"))
-    stalled = stalls.where(F.isnotnull("trip_id")).join(routes, "trip_id", "left")
-    stalled = stalled.withColumn("place", F.struct("latitude", "longitude"))
-    return calls.union(seen(cancelled, F.col("cancelled_at"), F.lit("cancellation"))).union(
-        seen(stalled, F.col("stall_start"), F.lit("stall"))
+
+def _stalls(stalls: DataFrame, trips: DataFrame) -> DataFrame:
+    """A vehicle that stands still without a trip, or at a terminus, is parked rather than stalled."""
+    here = F.col("latitude"), F.col("longitude")
+    ends = (F.col(f"{end}.place") for end in ("first", "last"))
+    to_terminus = F.least(*(distance_metres(*here, end["latitude"], end["longitude"]) for end in ends))
+    under_way = stalls.where(F.isnotnull("trip_id")).join(trips.drop("source_id"), "trip_id", "left")
+    stalled = under_way.where(F.coalesce(to_terminus > TERMINUS_METRES, F.lit(True)))
+    return _seen(stalled.withColumn("place", F.struct(*here)), F.col("stall_start"), F.lit("stall"))
+
+
+def sightings(visits: DataFrame, stalls: DataFrame, runs: DataFrame, stops: DataFrame) -> DataFrame:
+    """Where and when trips were seen, each time with the kind of ``trouble`` shown, or null."""
+    placed, stalls, runs = materialize_all(_placed_visits(visits, stops), stalls, runs)
+    call = F.struct("stop_sequence", "place")
+    trips = materialize(
+        placed.groupBy("trip_id").agg(
+            F.min("source_id").alias("source_id"),
+            F.min("route_id").alias("route_id"),
+            F.min(call).alias("first"),
+            F.max(call).alias("last"),
+        )
     )
+    return _calls(placed).union(_cancellations(runs, trips)).union(_stalls(stalls, trips))
 
 
 def _label_touching(cells: DataFrame) -> DataFrame:
     """Add ``incident_id``, the name of the first cell among all that a cell is connected to."""
 
     def name(slot: Column, y: Column, x: Column) -> Column:
-        return F.format_string("%d/%d/%d", slot * CELL_SECONDS, y, x)
+        return F.format_string("%d/%d/%d/%d", "source_id", slot * CELL_SECONDS, y, x)
 
-    named = materialize(cells.withColumn("node", name(*map(F.col, _CELL))))
+    named = materialize(cells.withColumn("node", name(*map(F.col, _AXES))))
     steps = F.lit([list(step) for step in product((-1, 0, 1), repeat=3) if step > (0, 0, 0)])
-    neighbour = name(*(F.col(axis) + F.col("step")[index] for index, axis in enumerate(_CELL)))
+    neighbour = name(*(F.col(axis) + F.col("step")[index] for index, axis in enumerate(_AXES)))
     around = named.withColumn("step", F.explode(steps)).select("node", neighbour).toDF("from_node", "node")
     groups = connected_components(around.join(named.select("node"), "node", "left_semi"))
     return named.join(groups, "node", "left").select(*_CELL, F.coalesce("component", "node").alias("incident_id"))
@@ -102,23 +146,24 @@ def incidents(seen: DataFrame, min_trips: int = 3) -> DataFrame:
     )
     has_trouble = F.isnotnull("trouble")
     trips = gridded.groupBy(*_CELL, "trip_id").agg(F.max(has_trouble.cast("int")).alias("troubled"))
-    cells = trips.groupBy(*_CELL).agg(F.avg("troubled").alias("share")).where(F.col("share") >= 0.5)
+    cells = trips.groupBy(*_CELL).agg(F.avg("troubled").alias("share")).where(F.col("share") >= TROUBLED_SHARE)
 
-    counts = list(_TROUBLE_COUNTS.values())
+    counts = [*_TROUBLE_COUNTS.values(), "lost_seconds"]
     by_trip = materialize(
         gridded.where(has_trouble)
         .join(_label_touching(cells.select(_CELL)), _CELL)
-        .groupBy("incident_id", "trip_id")
+        .groupBy("incident_id", "source_id", "trip_id")
         .agg(
             F.min("route_id").alias("route_id"),
             F.min("at").alias("started_at"),
             F.max("at").alias("ended_at"),
             F.avg("latitude").alias("latitude"),
             F.avg("longitude").alias("longitude"),
+            F.sum("lost_seconds").alias("lost_seconds"),
             *(F.count_if(F.col("trouble") == kind).alias(name) for kind, name in _TROUBLE_COUNTS.items()),
         )
     )
-    whole = by_trip.groupBy("incident_id").agg(
+    whole = by_trip.groupBy("incident_id", "source_id").agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.round(F.avg("latitude"), 5).alias("latitude"),

@@ -117,7 +117,7 @@ def missing_runs(
 
 
 def run_states(trip_entities: DataFrame) -> DataFrame:
-    """One row per reported run: its last route and ``state``, and when it was first cancelled."""
+    """One row per reported run: its last route, source and ``state``, and when it was first cancelled."""
     state = F.col("schedule_relationship")
     last = F.struct("run_timestamp", "source_id", "entity_position", "route_id", state.alias("state"))
     runs = trip_reports(trip_entities).groupBy("trip_id", "start_date").agg(
@@ -128,6 +128,7 @@ def run_states(trip_entities: DataFrame) -> DataFrame:
         "trip_id",
         valid_date(F.col("start_date")).alias("service_date"),
         "last.route_id",
+        "last.source_id",
         "last.state",
         "cancelled_at",
     ).dropna(subset=["trip_id", "service_date", "route_id"])

@@ -1,5 +1,7 @@
 """Vehicle tracks, and what they show: distance, standstills and where vehicles run late."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,8 +100,8 @@ def vehicle_stalls(steps: DataFrame, still_metres: float = 30, min_seconds: int
     )
 
 
-def with_recent_delay(fixes: DataFrame, visits: DataFrame, max_age: int = 900) -> DataFrame:
-    """The fixes whose run called at a stop in the last ``max_age`` seconds, with the latest delay.
+def with_recent_visit(fixes: DataFrame, visits: DataFrame, columns: Sequence[str], max_age: int = 900) -> DataFrame:
+    """The fixes whose run called at a stop in the last ``max_age`` seconds, with that visit's ``columns``.
 
     Each visit becomes the period in which it is the latest. The periods of a run do not overlap,
     so a fix finds at most one, by an equi-join on run and time slot.
@@ -107,19 +109,19 @@ def with_recent_delay(fixes: DataFrame, visits: DataFrame, max_age: int = 900) -
     since = F.col("observed_time")
     by_time = Window.partitionBy(*RUN_KEY).orderBy(since, "stop_sequence")
     until = F.least(since + max_age, F.lead(since).over(by_time) - 1)
-    periods = visits.where(since.isNotNull()).select(*RUN_KEY, "delay_seconds", since, until.alias("until"))
+    periods = visits.where(since.isNotNull()).select(*RUN_KEY, *columns, since, until.alias("until"))
     slotted = periods.withColumn("slot", F.explode(slots_between(since, F.col("until"), max_age)))
     return (
         fixes.withColumn("slot", floor_to(F.col("fix_time"), max_age))
         .join(slotted.hint("merge"), [*RUN_KEY, "slot"])
         .where(F.col("fix_time").between(since, F.col("until")))
-        .select(*fixes.columns, "delay_seconds")
+        .select(*fixes.columns, *columns)
     )
 
 
 def delay_heat_map(fixes: DataFrame, visits: DataFrame) -> DataFrame:
     """How late vehicles were in each cell of a grid."""
-    return with_recent_delay(fixes, visits).groupBy(
+    return with_recent_visit(fixes, visits, ["delay_seconds"]).groupBy(
         F.floor(F.col("latitude") * CELLS_PER_LATITUDE).cast("int").alias("cell_y"),
         F.floor(F.col("longitude") * CELLS_PER_LONGITUDE).cast("int").alias("cell_x"),
     ).agg(

@@ -46,9 +46,10 @@ def reliable_journey_planning(
     return journeys.reliable_journeys(risky, start, deadline_seconds)
 
 
-def disruption_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def disruption_detection(spark: SparkSession, data_dir: str, *, min_trips: int = 3) -> DataFrame:
     """Incidents of unusual delays, stalls and cancellations, with the routes that they affect."""
     data = NetworkData(spark, data_dir)
     stalls = vehicle_stalls(vehicle_steps(data.fixes()))
-    visits = data.visits("route_id", "stop_id", "observed_time", "reported_at")
-    return disruptions.incidents(disruptions.sightings(visits, stalls, data.run_states(), data.current("stops")))
+    visits = data.visits("route_id", "stop_id", "source_id", "observed_time", "reported_at")
+    seen = disruptions.sightings(visits, stalls, data.run_states(), data.current("stops"))
+    return disruptions.incidents(seen, min_trips)

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timepoint.config import VEHICLE_POSITIONS
+from timepoint.config import TRIP_UPDATES, VEHICLE_POSITIONS
 from timepoint.functions.buckets import BUCKET_COLUMNS
 from timepoint.jobs.layout import DataFolder
-from timepoint.operators import audits, events, live, reports
+from timepoint.operators import audits, cross_checks, events, live, reports
 from timepoint.operators.entities import feed_entities, stack_feeds
 from timepoint.operators.scoring import ROUTE_KEY
+from timepoint.operators.service import RUN_FIELDS
+from timepoint.operators.vehicles import TRACK_FIELDS
 from timepoint.plans.network_data import NetworkData
 from timepoint.sources.tables import write_table
 
@@ -85,6 +87,27 @@ def timetable_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.timetable_match_audit(data.trip_entities(), *data.all_current("stop_times", "trips"))
 
 
+def timetable_version_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which timetable version knows most of each day's reported trips; scoring always uses the newest."""
+    data = NetworkData(spark, data_dir)
+    entities = feed_entities(data.snapshots(TRIP_UPDATES, ["trip_id"]))
+    return cross_checks.timetable_version_fit(entities, data.read("trips"))
+
+
+def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many runs only one of the two feeds knows, and for how many they name different vehicles."""
+    data = NetworkData(spark, data_dir)
+    trips = feed_entities(data.snapshots(TRIP_UPDATES, [*RUN_FIELDS, "vehicle.id"]))
+    return cross_checks.feed_agreement(trips, feed_entities(data.snapshots(VEHICLE_POSITIONS, TRACK_FIELDS)))
+
+
+def stop_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stop's listed position against where vehicles really call, to repair wrong or missing ones."""
+    data = NetworkData(spark, data_dir)
+    visits = data.visits("stop_id", "observed_time")
+    return cross_checks.stop_position_audit(data.fixes(), visits, data.current("stops"))
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store an audit of scoring: the rows at every stage, and how many scores are confident."""
     data = NetworkData(spark, data_dir)

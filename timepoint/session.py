@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -48,5 +50,5 @@ def side_by_side(
 ) -> list[Result]:
     """Run ``action`` for all items at once, so that small jobs do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in started]

@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from timepoint.session import side_by_side
 from timepoint.sources.files import OwnPath, new_folder
 
 _application_folders: dict[tuple[str, str | None], OwnPath] = {}
@@ -21,7 +22,7 @@ _block_folder: ContextVar[OwnPath | None] = ContextVar("scratch_block_folder", d
 def _application_folder(spark: SparkSession) -> OwnPath:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared and context.master.split("[")[0] != "local":
+    if not shared and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     key = (context.applicationId, shared)
     if key not in _application_folders:
@@ -55,3 +56,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` for independent tables, all at once."""
+    return side_by_side(tables[0].sparkSession, materialize, tables)

@@ -6,8 +6,8 @@ from pyspark.sql.types import StructType
 
 from timepoint.sources import files
 
-# This many rows of an id and a few numbers take about 100 MB on every executor.
-BROADCAST_ROWS = 1_000_000
+# This many rows of an id and a few numbers take about 300 MB on every executor.
+BROADCAST_ROWS = 3_000_000
 
 
 def may_broadcast(spark: SparkSession, row_count: int) -> bool:
