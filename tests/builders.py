@@ -35,11 +35,12 @@ def put(root: Path, name: str, text: str) -> None:
 
 
 def add_rows(folder: Path | str, name: str, rows: list[dict]) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table, so that a running stream sees it whole or not at all."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(rows, to_arrow_schema(INPUT_TABLES[name]))
-    pq.write_table(content, table / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(content, table / "_draft")
+    (table / "_draft").rename(table / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

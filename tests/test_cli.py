@@ -1,13 +1,16 @@
 """Running the named queries from the command line."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
 
+from tests.builders import add_rows, snapshot, trip, update, write_tables
 from timepoint import cli
 from timepoint.operators.journeys import Departure
 from timepoint.operators.lookups import ScoreFilter
+from timepoint.sources.partitioned import PartitionedTable
 
 
 def test_queries_are_listed_and_run_by_name(spark, messy_dir, tmp_path, capsys):
@@ -28,6 +31,7 @@ def test_queries_are_listed_and_run_by_name(spark, messy_dir, tmp_path, capsys):
         ("search_stops", "texts", "cross", ["cross"]),
         ("threshold_sensitivity", "thresholds", "[60, 90]", [60, 90]),
         ("better_nearby_stops", "walk_metres", "250", 250.0),
+        ("incremental_route_scores", "is_final", "false", False),
         ("late_run_model", "first_test_date", "2024-01-31", date(2024, 1, 31)),
         ("reliability_table", "orders", '[["route_id", false]]', [("route_id", False)]),
         ("filter_route_scores", "requests", '{"confident_only": true}', [ScoreFilter(confident_only=True)]),
@@ -48,3 +52,31 @@ def test_the_clock_shows_the_present_and_bad_values_are_refused():
     assert cli.query_arguments(boards, {})["now"] == pytest.approx(time.time(), abs=60)
     with pytest.raises(SystemExit, match="Cannot read now=soon"):
         cli.query_arguments(boards, {"now": "soon"})
+
+
+def test_a_stream_keeps_running_and_its_table_can_be_read_meanwhile(spark, tmp_path, capsys):
+    def wait_for_commit(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not list(visits.glob(f"_commits/*0{number}.json")):
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    data_dir = write_tables(tmp_path, trip_snapshots=[snapshot(trip(update(stop_id="first")))])
+    visits = tmp_path / "streams/stop_visits/visits"
+    command = ["query", "stream_stop_visits", data_dir, "--out-dir", data_dir, "--interval", "1 second"]
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(cli.main, command)
+        try:
+            wait_for_commit(1)
+            add_rows(data_dir, "trip_snapshots", [snapshot(trip(update(stop_id="revised")), source_id=2)])
+            wait_for_commit(2)
+            cli.main(["table", str(visits)])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    shown = capsys.readouterr().out
+    assert "revised" in shown and "first" not in shown
+    cli.main(["table", str(visits), "--superseded"])
+    assert len(capsys.readouterr().out.split()) == 2
+    with pytest.raises(FileNotFoundError, match="Nothing has been committed"):
+        PartitionedTable.open(spark, data_dir)

@@ -1,5 +1,8 @@
 """The building blocks for hot keys give the plain result, with the hot key spread over tasks."""
 
+import math
+import random
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -60,6 +63,27 @@ def test_nearby_stops_across_the_date_line_at_a_pole_and_in_a_heap(spark):
     assert_rows(found.select("stop_id", "alternative_count", "better_stop_id", F.round("distance_metres")), expected)
 
 
+def test_nearby_stops_in_a_crowd_equal_brute_force(spark, monkeypatch):
+    def metres(a: tuple, b: tuple) -> float:
+        lat_a, lon_a, lat_b, lon_b = map(math.radians, (*a[1:3], *b[1:3]))
+        east = math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+        return 2 * 6371000 * math.asin(math.sqrt(math.sin((lat_b - lat_a) / 2) ** 2 + east))
+
+    draw = random.Random(4)
+    crowd = [(f"s{n}", draw.gauss(53, 0.003), draw.gauss(-8, 0.005), draw.randrange(2, 10) / 2) for n in range(900)]
+    crowd += [(f"twin{n}", *stop[1:]) for n, stop in enumerate(crowd[:50])]
+    expected = []
+    for stop in crowd:
+        better = [(-other[3], metres(stop, other), other[0]) for other in crowd if other[3] > stop[3]]
+        if near := sorted(one for one in better if one[1] <= 400):
+            expected.append((stop[0], len(near), near[0][2]))
+
+    monkeypatch.setattr("timepoint.operators.nearby.BLOCK_SITES", 80)
+    stops = frame(spark, "stop_id string, stop_lat double, stop_lon double, score_1_to_5 double", crowd)
+    found = better_nearby_stops(stops.withColumns({"day_type": F.lit("sunday"), "hour_bucket": F.lit("night")}))
+    assert_rows(found.select("stop_id", "alternative_count", "better_stop_id"), expected)
+
+
 def test_a_hot_key_is_split_in_a_look_up(rows, settings):
     adaptive = "spark.sql.adaptive"
     settings(

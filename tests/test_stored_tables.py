@@ -4,12 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import frame
+from tests.builders import add_rows, call, frame, moment, snapshot, trip, update, write_tables
 from tests.compare import rows_of
 from timepoint.jobs.incremental import RouteScoreLoads
 from timepoint.jobs.layout import DataFolder
 from timepoint.jobs.timetables import StopHistory
 from timepoint.operators.scoring import ROUTE_KEY, delay_totals
+from timepoint.plans.scoring import incremental_route_scores
 from timepoint.sources import files
 from timepoint.sources.partitioned import PartitionedTable
 from timepoint.sources.scratch import materialize, scratch_block
@@ -106,6 +107,19 @@ def test_a_load_counts_once_however_often_it_is_offered(spark, tmp_path, crash):
     assert (loads.applied_loads(), rows_of(loads.current(), "sample_size")) == ([1, 2, 3], [(30,)])
 
 
+def test_nightly_loads_leave_what_lands_after_the_cutoff_for_the_next(spark, tmp_path):
+    def load(*cutoffs: int) -> list[tuple]:
+        moments = list(map(moment, cutoffs))
+        scores = incremental_route_scores(spark, tmp_path, cutoffs=moments, is_final=False, out_dir=tmp_path)
+        return rows_of(scores, "load_number", "new_events", "sample_size")
+
+    polls = [snapshot(trip(update()), polled=polled) for polled in (100, 300, 400)]
+    write_tables(tmp_path, trip_snapshots=polls[:2], stop_times=[call()])
+    assert load(200) == [(1, 1, 1)]
+    add_rows(tmp_path, "trip_snapshots", polls[2:])
+    assert load(200, 500) == [(1, 1, 1), (2, 2, 3)]
+
+
 def test_stop_versions_merge_once_and_in_order(spark, tmp_path, crash):
     def stops(*names):
         columns = "stop_id string, stop_name string, stop_lat double, stop_lon double"

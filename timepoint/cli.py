@@ -20,6 +20,7 @@ from timepoint.operators.reports import top_summary
 from timepoint.plans import ingest, models, network, operations, reports, scoring, serving, streams, timetables
 from timepoint.session import session_builder
 from timepoint.sources.messages import read_message_files
+from timepoint.sources.partitioned import PartitionedTable
 from timepoint.sources.schedule import read_schedule_files, schedule_versions
 from timepoint.sources.tables import read_table
 
@@ -55,12 +56,20 @@ def _load_timetable(spark: SparkSession, options: argparse.Namespace) -> None:
     profile_schedules(folder, files).groupBy("table_name").max("row_count").show(truncate=False)
 
 
+def _table(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = PartitionedTable.open(spark, options.path)
+    if options.superseded:
+        print(*table.superseded_paths(), sep="\n")
+    else:
+        table.read().show(truncate=60)
+
+
 def _as_type(kind: Any, value: Any) -> Any:
-    """A command-line value as the annotated type of a parameter. Lists and records come as JSON."""
+    """A command-line value as the annotated type of a parameter. Flags, lists and records are JSON."""
     origin, parts = get_origin(kind), get_args(kind)
     if origin is UnionType:
         return _as_type(parts[0], value)
-    if kind is not str and isinstance(value, str) and value.startswith(("[", "{")):
+    if isinstance(value, str) and kind is not str and (kind is bool or value.startswith(("[", "{"))):
         value = json.loads(value)
     if origin is Sequence:
         return [_as_type(parts[0], element) for element in (value if isinstance(value, list) else [value])]
@@ -125,6 +134,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("root", help="the folder that holds static/<version>/")
     load.add_argument("--version", type=int, help="the download to load; by default the newest")
 
+    table = commands.add_parser("table", help="show a table that a job or stream updates in place")
+    table.set_defaults(run=_table)
+    table.add_argument("path", help="the folder that holds _commits/")
+    table.add_argument("--superseded", action="store_true", help="list the paths that it no longer needs instead")
+
     query = commands.add_parser("query", help="run a named query")
     query.set_defaults(run=_query)
     query.add_argument("name", choices=named_queries(), metavar="name")

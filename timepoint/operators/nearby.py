@@ -1,57 +1,88 @@
-"""More reliable stops within walking distance."""
+"""More reliable stops within walking distance.
 
+Stops with the same position and score, such as all those geocoded to one default point, are folded
+into one *site*, and a site is compared only with those in the grid cubes around it. A quiet cube is
+joined. A crowded one is cut into blocks whose distances are computed as matrices, so that its pairs
+never become rows.
+"""
+
+import math
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions import geo
 from timepoint.functions.buckets import BUCKET_COLUMNS
-from timepoint.operators.spreading import ROWS_PER_PIECE, join_in_pieces, look_up
+from timepoint.operators.spreading import cogroup_in_blocks, look_up, spread
 from timepoint.sources.scratch import materialize
 
+# A cube is crowded beyond the first number of sites. Each side of a block has about the second.
+CROWDED_SITES = 100
+BLOCK_SITES = 4000
+
 _SITE = [*BUCKET_COLUMNS, "stop_lat", "stop_lon", "score_1_to_5"]
+_ALTERNATIVE = [*_SITE, "better_stop_id", "better_score", "lat", "lon", "stop_count"]
+_CUBE = [*BUCKET_COLUMNS, "cube"]
 
 # The search grid is never finer than this, so that cube numbers fit in 64 bits.
 _MIN_REACH_METRES = 10
+_MATRIX_ROWS = 64
 
 
-def better_nearby_stops(
-    stop_scores: DataFrame, walk_metres: float = 400.0, sites_per_piece: int = ROWS_PER_PIECE
-) -> DataFrame:
-    """For each scored stop and bucket with better stops nearby: how many, and the best of them.
+def _best_in_block(searches: pd.DataFrame, offers: pd.DataFrame, chord: float) -> pd.DataFrame:
+    """Each search with its best offer within a straight ``chord``, which stands for all that qualify."""
+    offers = offers.sort_values(["better_score", "better_stop_id"], ascending=[False, True], ignore_index=True)
+    here, there = (side[["x", "y", "z"]].to_numpy() for side in (searches, offers))
+    own, offered = searches["score_1_to_5"].to_numpy(), offers["better_score"].to_numpy()
+    best, counts = np.zeros((2, len(searches)), np.int64)
+    for start in range(0, len(searches) if len(offers) else 0, _MATRIX_ROWS):
+        rows = slice(start, start + _MATRIX_ROWS)
+        squares = sum((here[rows, axis, None] - there[:, axis]) ** 2 for axis in range(3))
+        qualifies = (squares <= chord**2) & (offered > own[rows, None])
+        top_scored = qualifies & (offered == offered[qualifies.argmax(axis=1), None])
+        # Rounding lets the stop id, not arithmetic noise, decide between equal distances.
+        best[rows] = np.where(top_scored, squares.round(4), np.inf).argmin(axis=1)
+        counts[rows] = qualifies @ offers["stop_count"].to_numpy()
+    chosen = offers.reindex(best)[["better_stop_id", "better_score", "lat", "lon"]].set_index(searches.index)
+    return searches.join(chosen).assign(stop_count=counts).loc[counts > 0, _ALTERNATIVE]
 
-    Stops with the same position and score, such as all those geocoded to one default point, are
-    folded into one *site*. A site is compared only with those in the grid cubes around it, and the
-    comparisons are reduced in the task that makes them.
-    """
-    latitude, longitude, score = F.col("stop_lat"), F.col("stop_lon"), F.col("score_1_to_5")
-    usable = stop_scores.where(score.isNotNull() & geo.is_position(latitude, longitude))
-    stops = materialize(usable.select("stop_id", *_SITE))
-    sites = materialize(
-        stops.groupBy(*_SITE)
-        .agg(F.count("*").alias("stop_count"), F.min("stop_id").alias("stop_id"))
-        .withColumn("point", geo.space_point(latitude, longitude))
-    )
-    point, reach = F.col("point"), walk_metres + _MIN_REACH_METRES
-    searches = sites.select(*_SITE, F.explode(geo.cubes_around(point, reach)).alias("cube"))
-    offers = sites.select(
-        *BUCKET_COLUMNS,
-        geo.cube_of(point, reach).alias("cube"),
-        F.struct("stop_id", "stop_count", latitude, longitude, score).alias("other"),
-    )
 
-    other_score = F.col("other.score_1_to_5")
-    distance = geo.distance_metres(latitude, longitude, F.col("other.stop_lat"), F.col("other.stop_lon"))
-    preference = F.struct(
-        -other_score,
-        distance.alias("distance_metres"),
-        F.col("other.stop_id").alias("better_stop_id"),
-        other_score.alias("better_score"),
+def _alternatives(sites: DataFrame, walk_metres: float) -> DataFrame:
+    """Sites with better ones in reach. The ``stop_count`` of a site's rows adds up to all its alternatives."""
+    point, reach = F.struct(*geo.AXES), walk_metres + _MIN_REACH_METRES
+    around = F.explode(geo.cubes_around(point, reach)).alias("cube")
+    searches = spread(sites, "stop_id").select(*_SITE, *geo.AXES, around)
+    offers = sites.withColumn("cube", geo.cube_of(point, reach)).withColumnsRenamed(
+        {"stop_id": "better_stop_id", "score_1_to_5": "better_score", "stop_lat": "lat", "stop_lon": "lon"}
     )
-    best = (
-        join_in_pieces(searches, offers, [*BUCKET_COLUMNS, "cube"], sites_per_piece)
-        .where((other_score > score) & (distance <= walk_metres))
-        .groupBy(*_SITE)
-        .agg(F.sum("other.stop_count").alias("alternative_count"), F.min(preference).alias("best"))
+    distance = geo.distance_metres(*map(F.col, ("stop_lat", "stop_lon", "lat", "lon")))
+    crowded = materialize(offers.groupBy(_CUBE).count().where(F.col("count") > CROWDED_SITES))
+    quiet_offers = offers.join(crowded, _CUBE, "left_anti").drop(*geo.AXES)
+    qualifies = (F.col("better_score") > F.col("score_1_to_5")) & (distance <= walk_metres)
+    found = searches.join(quiet_offers, _CUBE).where(qualifies).select(_ALTERNATIVE)
+    if not crowded.isEmpty():
+        chord = 2 * geo.EARTH_RADIUS_METRES * math.sin(walk_metres / (2 * geo.EARTH_RADIUS_METRES))
+        sides = (side.join(crowded, _CUBE, "left_semi") for side in (searches, offers))
+        blocks, schema = cogroup_in_blocks(*sides, _CUBE, BLOCK_SITES), found.schema.toNullable()
+        found = found.union(blocks.applyInPandas(lambda left, right: _best_in_block(left, right, chord), schema))
+    return found.withColumn("distance_metres", distance)
+
+
+def better_nearby_stops(stop_scores: DataFrame, walk_metres: float = 400.0) -> DataFrame:
+    """For each scored stop and bucket with better stops nearby: how many, and the best of them."""
+    latitude, longitude = F.col("stop_lat"), F.col("stop_lon")
+    usable = stop_scores.where(F.isnotnull("score_1_to_5") & geo.is_position(latitude, longitude))
+    stops = materialize(usable.select("stop_id", *_SITE))
+    folded = stops.groupBy(_SITE).agg(F.count("*").alias("stop_count"), F.min("stop_id").alias("stop_id"))
+    sites = folded.withColumn("point", geo.space_point(latitude, longitude)).select(*folded.columns, "point.*")
+
+    preference = F.struct(-F.col("better_score"), "distance_metres", "better_stop_id", "better_score")
+    best = _alternatives(materialize(sites), walk_metres).groupBy(_SITE).agg(
+        F.sum("stop_count").alias("alternative_count"), F.min(preference).alias("best")
     )
     return look_up(stops, best, _SITE).select(
         "stop_id",
@@ -62,3 +93,7 @@ def better_nearby_stops(
         "best.better_score",
         "best.distance_metres",
     )
+
+
+# The helper travels with its tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

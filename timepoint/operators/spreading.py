@@ -6,7 +6,7 @@ multiplies rows, such as expanding trips to dates or comparing the points of a c
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.sources.scratch import materialize
@@ -48,3 +48,20 @@ def join_in_pieces(
     copied = searches.join(sizes, keys).select(*searches.columns, all_pieces.alias("_piece"))
     piece = [*keys, "_piece"]
     return spread(copied, *piece).join(spread(dealt, *piece).hint("merge"), piece).drop("_piece")
+
+
+def cogroup_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], side_rows: int) -> PandasCogroupedOps:
+    """Cogroup in blocks of about ``side_rows`` rows a side. Two rows of a key meet in exactly one block."""
+    keys, sides = list(keys), {"_left": left, "_right": right}
+    tagged = (rows.select(*keys, F.lit(side).alias("side")) for side, rows in sides.items())
+    pieces = (F.greatest(F.ceil(F.count_if(F.col("side") == side) / side_rows), F.lit(1)).alias(side) for side in sides)
+    sizes = materialize(DataFrame.union(*tagged).groupBy(keys).agg(*pieces))
+
+    def dealt(own: str, other: str) -> GroupedData:
+        rows, all_pieces = sides[own], F.explode(F.sequence(F.lit(1), other)).alias(other)
+        own_piece = (F.pmod(F.xxhash64(*rows.columns), own) + 1).alias(own)
+        copied = rows.join(sizes, keys).select(*rows.columns, own_piece, all_pieces)
+        # Renaming makes the columns distinct, which a cogroup needs if both sides have one source.
+        return spread(copied.toDF(*copied.columns), *keys, *sides).groupBy(*keys, *sides)
+
+    return dealt("_left", "_right").cogroup(dealt("_right", "_left"))

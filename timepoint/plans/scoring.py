@@ -65,12 +65,18 @@ def incremental_route_scores(
     data_dir: str,
     *,
     cutoffs: Sequence[datetime] = defaults.LOAD_CUTOFFS,
+    is_final: bool = True,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """The route scores after each load, where ``cutoffs`` divide the snapshots by landing time."""
+    """The route scores after each load, where ``cutoffs`` divide the snapshots by landing time.
+
+    What landed after the last cutoff is a load too if this run ``is_final``. A nightly run is not:
+    it adds one cutoff each time, and leaves the rest for the next.
+    """
     data, loads = NetworkData(spark, data_dir), RouteScoreLoads(DataFolder(spark, out_dir))
     entities, timetable = data.trip_entities(), data.timetable()
-    for number, (since, until) in enumerate(pairwise([None, *cutoffs, None]), 1):
+    bounds = [None, *cutoffs, None] if is_final else [None, *cutoffs]
+    for number, (since, until) in enumerate(pairwise(bounds), 1):
         load = entities.where(F.col("landed_at") >= since) if since else entities
         load = load.where(F.col("landed_at") < until) if until else load
         loads.apply(number, scoring.feed_totals(load, timetable, scoring.ROUTE_KEY))

@@ -56,6 +56,7 @@ class InputTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._static = f"{self.folder}/static"
         self._newest: dict[str, _Newest] = {}
 
     def read(self, name: str) -> DataFrame:
@@ -64,7 +65,7 @@ class InputTables:
             return self._file_table(name)
         if self._is_parquet(name):
             return self._parquet(name, schemas.INPUT_TABLES[name])
-        return schedule.read_schedule_versions(self.spark, f"{self.folder}/static", name)
+        return schedule.read_schedule_versions(self.spark, self._static, name)
 
     def snapshots(self, feed: str, fields: Collection[str] | None = None) -> DataFrame:
         """All snapshots of one feed. ``fields`` narrows their entities."""
@@ -96,8 +97,8 @@ class InputTables:
         for name in names:
             if name in self._newest:
                 continue
-            if name in schemas.TIMETABLE and not self._is_parquet(name):
-                self._newest[name] = _Newest(schedule.newest_with(self.spark, f"{self.folder}/static", name), None)
+            if self._is_csv(name):
+                self._newest[name] = _Newest(schedule.newest_with(self.spark, self._static, name), None)
             else:
                 self._newest[name] = _Newest(None, 0)
                 counted.append(self.read(name).select(F.lit(name).alias("name"), "schedule_version"))
@@ -109,6 +110,8 @@ class InputTables:
     def current(self, name: str) -> DataFrame:
         """The rows of a table's newest version. The filter is a literal, so it prunes the scan."""
         [version] = self.newest_versions(name)
+        if self._is_csv(name):
+            return schedule.read_schedule_versions(self.spark, self._static, name, only=version)
         return self.read(name).where(F.col("schedule_version") == version)
 
     def all_current(self, *names: str) -> list[DataFrame]:
@@ -121,16 +124,19 @@ class InputTables:
         versions = self.newest_versions(*schedule.SCORING_TABLES)
         if required and all(version is None for version in versions):
             raise MissingTimetableError(f"There is no timetable version in {self.folder}")
-        sizes = [self._newest[name].row_count for name in schedule.SCORING_TABLES]
-        return Timetable(
-            *map(self.current, schedule.SCORING_TABLES),
-            version="-".join(map(str, versions)),
-            is_small=None not in sizes and may_broadcast(self.spark, max(sizes)),
-        )
+        is_small = may_broadcast(self.spark, max(map(self._current_row_count, schedule.SCORING_TABLES)))
+        return Timetable(*map(self.current, schedule.SCORING_TABLES), "-".join(map(str, versions)), is_small)
+
+    def _current_row_count(self, name: str) -> int:
+        counted = self._newest[name].row_count
+        return self.current(name).count() if counted is None else counted
 
     def _is_parquet(self, name: str) -> bool:
         return files.exists(self.spark, f"{self.folder}/{name}.parquet")
 
+    def _is_csv(self, name: str) -> bool:
+        return name in schemas.TIMETABLE and not self._is_parquet(name)
+
     def _parquet(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 

@@ -29,7 +29,18 @@ MAX_PIECES = 64
 class _Commit(NamedTuple):
     number: int
     pieces: list[str]
-    progress: Any
+    progress: Any = None
+    layout: list | None = None
+
+
+def _commit_files(spark: SparkSession, path: str) -> list[str]:
+    folder = f"{path}/_commits"
+    return sorted(f"{folder}/{name}" for name in files.list_names(spark, folder) if name.endswith(".json"))
+
+
+def _last_commit(spark: SparkSession, path: str) -> _Commit:
+    paths = _commit_files(spark, path)
+    return _Commit(**json.loads(files.read_text(spark, paths[-1]))) if paths else _Commit(0, [])
 
 
 def _revision_of(piece: str) -> str:
@@ -72,13 +83,22 @@ class PartitionedTable:
         """The table at ``path`` with the schema of ``rows``, which are not computed."""
         return cls(rows.sparkSession, path, rows.schema, column)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "PartitionedTable":
+        """The table that a job, perhaps one that is still running, keeps at ``path``."""
+        layout = _last_commit(spark, path).layout
+        if layout is None:
+            raise FileNotFoundError(f"Nothing has been committed to {path}")
+        schema, column, file_format = layout
+        return cls(spark, path, StructType.fromJson(schema), column, file_format)
+
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been committed."""
-        return self._last_commit().number > 0
+        return _last_commit(self.spark, self.path).number > 0
 
     def progress(self) -> Any:
         """What the writer last recorded, or None."""
-        return self._last_commit().progress
+        return _last_commit(self.spark, self.path).progress
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as text."""
@@ -148,11 +168,13 @@ class PartitionedTable:
         retention policy, which should act while no writer is running.
         """
         names = sorted(set(files.list_names(self.spark, self.path)).difference(map(_revision_of, self._pieces())))
-        return [f"{self.path}/{name}" for name in names if name.startswith("revision=")] + self._commit_files()[:-1]
+        revisions = [f"{self.path}/{name}" for name in names if name.startswith("revision=")]
+        return revisions + _commit_files(self.spark, self.path)[:-1]
 
     def _pieces(self, partitions: Iterable[object] | None = None) -> list[str]:
         wanted = None if partitions is None else set(map(str, partitions))
-        return [piece for piece in self._last_commit().pieces if wanted is None or _partition_of(piece) in wanted]
+        pieces = _last_commit(self.spark, self.path).pieces
+        return [piece for piece in pieces if wanted is None or _partition_of(piece) in wanted]
 
     def _load(self, pieces: list[str]) -> DataFrame:
         if not pieces:
@@ -185,17 +207,10 @@ class PartitionedTable:
         rows.write.options(**self.write_options).save(revision.path, self.file_format, partitionBy=self.column)
         return self._pieces_in(revision)
 
-    def _commit_files(self) -> list[str]:
-        folder = f"{self.path}/_commits"
-        return sorted(f"{folder}/{name}" for name in files.list_names(self.spark, folder) if name.endswith(".json"))
-
-    def _last_commit(self) -> _Commit:
-        paths = self._commit_files()
-        return _Commit(**json.loads(files.read_text(self.spark, paths[-1]))) if paths else _Commit(0, [], None)
-
     def _commit(self, pieces: list[str], progress: Any) -> None:
-        last = self._last_commit()
-        commit = _Commit(last.number + 1, pieces, last.progress if progress is None else progress)
+        last = _last_commit(self.spark, self.path)
+        layout = [self.schema.jsonValue(), self.column, self.file_format]
+        commit = _Commit(last.number + 1, pieces, last.progress if progress is None else progress, layout)
         path = f"{self.path}/_commits/{commit.number:012d}.json"
         self._own_commits.append(files.create_text(self.spark, path, json.dumps(commit._asdict())))
         self._release(in_use=set(map(_revision_of, last.pieces + pieces)))

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from timepoint import schemas
+from timepoint.session import side_by_side
 from timepoint.sources import files
-from timepoint.sources.tables import no_rows
+from timepoint.sources.tables import may_broadcast, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -173,11 +174,12 @@ def read_schedule_table(spark: SparkSession, root: str, version: int, name: str)
     return with_declared_types(text, name).select(declared.names)
 
 
-def read_schedule_versions(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Every download of one table, told apart by ``schedule_version``."""
+def read_schedule_versions(spark: SparkSession, root: str, name: str, only: int | None = None) -> DataFrame:
+    """Every download of one table, or ``only`` one, told apart by ``schedule_version``."""
     downloads = (
         read_schedule_table(spark, root, version, name).withColumn("schedule_version", F.lit(version).cast("bigint"))
         for version in schedule_versions(spark, root)
+        if only in (None, version)
     )
     return reduce(DataFrame.union, downloads)
 
@@ -206,7 +208,9 @@ def read_timetable(spark: SparkSession, root: str, version: int | None = None) -
     """The timetable in one dated folder, by default the newest."""
     if version is None:
         version = schedule_versions(spark, root)[-1]
-    return Timetable(*(read_table_in_force(spark, root, version, name) for name in SCORING_TABLES), str(version))
+    tables = [read_table_in_force(spark, root, version, name) for name in SCORING_TABLES]
+    row_counts = side_by_side(spark, DataFrame.count, tables)
+    return Timetable(*tables, str(version), is_small=may_broadcast(spark, max(row_counts)))
 
 
 def write_schedule_table(rows: DataFrame, root: str, version: int, name: str) -> None:

@@ -2,7 +2,8 @@
 
 The state is the additive totals of the batch job, at most fifteen rows per route or stop, so the
 scores equal the nightly ones exactly. Totals hold for one timetable and one meaning of on time: when
-either changes the job starts afresh in a subfolder of its own and reads all snapshots again.
+either changes the job starts afresh in a subfolder of its own and reads all snapshots again. Under a
+new timetable it goes on publishing to the same place.
 
 The totals are kept in a table rather than in a streaming aggregate, because a stateful query could
 not add up a batch's updates before it joins them to a large timetable.
@@ -33,9 +34,10 @@ def _stream_scores(
         return scoring.feed_totals(feed_entities(batch), timetable, keys, rules)
 
     spark, shape = snapshots.sparkSession, totals_of(snapshots)
-    own_folder = f"{folder}/timetable-{timetable.version}-within-{rules.on_time_seconds}"
+    rules_folder = f"{folder}/within-{rules.on_time_seconds}"
+    own_folder = f"{rules_folder}/timetable-{timetable.version}"
     totals = RefreshedTable(spark, f"{own_folder}/totals", shape.schema)
-    scores = RefreshedTable(spark, f"{own_folder}/scores", publish(shape).schema)
+    scores = RefreshedTable(spark, f"{rules_folder}/result", publish(shape).schema)
 
     def add(new: DataFrame, batch_id: int) -> None:
         if not has_batch(totals.stored, batch_id):
