@@ -10,11 +10,15 @@ from tests.builders import MONDAY_MIDNIGHT, put, snapshot, trip, update
 from tests.compare import assert_matches_sql, rows_of
 from tests.messy import VERSIONS, messy_tables
 from timepoint import cli
-from timepoint.jobs.nightly import run_nightly
+from timepoint.config import TRIP_UPDATES
+from timepoint.jobs.layout import DataFolder
+from timepoint.jobs.nightly import read_all_scores, run_nightly
 from timepoint.plans import ingest, reports, serving, timetables
+from timepoint.plans.network_data import NetworkData
 from timepoint.plans.sql import statement
 from timepoint.sources.inputs import InputTables
 from timepoint.sources.schedule import write_schedule_table
+from timepoint.streaming.boards import stream_stop_boards
 
 
 def put_poll(root: Path, poll: dict, name: str | None = None) -> None:
@@ -74,6 +78,38 @@ def test_incoming_files_repair_the_tables_of_the_nightly_job(spark, root):
     assert rows_of(ingest.backfill_stop_events(spark, root, out_dir=root)) == [("20240101", 2, 2, 1, 1, 70)]
 
 
+def test_a_nightly_rebuild_keeps_corrected_and_late_polls(spark, root):
+    late = MONDAY_MIDNIGHT + 180
+    put_poll(root, snapshot(trip(update(delay=60))), f"incoming/trip_updates/1/{MONDAY_MIDNIGHT}-2.json")
+    put_poll(root, snapshot(trip(update(delay=180)), polled=late), f"incoming/trip_updates/1/{late}.json")
+    for _ in range(2):
+        run_nightly(spark, root)
+        scores = read_all_scores(DataFolder(spark, root))
+        assert rows_of(scores, "subject_id", "sample_size", "avg_delay_minutes") == [("R1", 2, 2.0), ("S1", 2, 2.0)]
+    repeated = ingest.backfill_stop_events(spark, root, out_dir=root)
+    assert rows_of(repeated, "events_before", "events_after", "delay_sum_after") == [(2, 2, 240)]
+
+
+def test_running_boards_take_up_the_scores_of_a_nightly_run(spark, root):
+    data, morning = NetworkData(spark, root), MONDAY_MIDNIGHT + 8 * 3600
+    polls, scores = data.snapshot_stream(TRIP_UPDATES), data.followed_stop_scores()
+    job = stream_stop_boards(polls, scores, str(root / "boards"), "1 second", clock=lambda: morning)
+
+    def score_after(poll: dict) -> list[tuple]:
+        put_poll(root, poll, "draft")
+        (root / "draft").rename(root / poll["source_file"])
+        for _ in range(2):
+            job.queries[0].processAllAvailable()
+        return rows_of(job.read().where("stop_id = '01'").select("score_1_to_5").distinct())
+
+    try:
+        assert score_after(snapshot(trip(*[update(stop_id="01")] * 30), polled=morning - 180)) == [(None,)]
+        run_nightly(spark, root)
+        assert score_after(snapshot(polled=morning)) == [(4.5,)]
+    finally:
+        job.stop()
+
+
 def test_a_download_without_source_folders_is_source_zero(spark, root):
     calls = timetables.read_newest_schedule(spark, root)
     assert rows_of(calls, "source_id", "arrival_seconds", "stop_name") == [(0, 28800, "Old Cross")]

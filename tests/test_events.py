@@ -69,7 +69,7 @@ def test_the_distribution_of_no_events_is_one_empty_row(spark, tmp_path):
 @pytest.mark.parametrize("keys", [ROUTE_KEY, (*STOP_KEY, "trip_id", "service_date"), ("delay_seconds",)], ids=str)
 def test_pooled_totals_equal_those_of_the_events(spark, messy_dir, keys):
     data = NetworkData(spark, messy_dir)
-    pooled = feed_totals(data.trip_entities(), data.timetable()._replace(is_small=False), keys)
+    pooled = feed_totals(data.trip_entities(), data.timetable()._replace(small_tables=frozenset()), keys)
     direct = delay_totals(data.events(), keys)
     assert pooled.dtypes == direct.dtypes
     assert_rows(pooled, direct)
@@ -92,4 +92,5 @@ def test_only_a_counted_timetable_within_the_limit_is_broadcast(spark, tmp_path,
     data_dir = write_tables(tmp_path, stop_times=[call(version=1)] * 3 + [call(version=2)] * 2)
     assert NetworkData(spark, data_dir).timetable().is_small
     write_tables(tmp_path, stop_times=[call(version=2)])
-    assert not NetworkData(spark, data_dir).timetable().is_small
+    grown = NetworkData(spark, data_dir).timetable()
+    assert not grown.is_small and grown.small_tables == {"trips", "calendar"}

@@ -30,6 +30,14 @@ def test_scoring_is_one_pruned_scan_and_one_shuffle_of_totals(spark, sample_dir,
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_events_are_shuffled_only_to_meet_the_table_that_is_large(spark, sample_dir, final_plan, settings, monkeypatch):
+    data = NetworkData(spark, sample_dir)
+    monkeypatch.setattr("timepoint.sources.tables.BROADCAST_ROWS", data.current("trips").count())
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    plan = final_plan(data.events())
+    assert plan.count("BroadcastHashJoin") == 2 and len(re.findall(r"- Exchange ", plan)) == 2
+
+
 @pytest.mark.parametrize(
     "query", [operations.vehicle_stalls, operations.headway_regularity, operations.knock_on_delays]
 )

@@ -14,6 +14,7 @@ from timepoint.plans.scoring import incremental_route_scores
 from timepoint.sources import files
 from timepoint.sources.partitioned import PartitionedTable
 from timepoint.sources.scratch import materialize, scratch_block
+from timepoint.sources.tables import FollowedTable, write_table
 
 COLUMNS = "key string, day int"
 
@@ -92,6 +93,20 @@ def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_block(spark):
     assert not written.exists()
 
 
+def test_a_followed_table_outlasts_an_overwrite_that_fails(spark, tmp_path):
+    path = str(tmp_path / "scores")
+    followed = FollowedTable(spark, path, stand_in=lambda: spark.range(1))
+    assert rows_of(followed.latest()) == [(0,)]
+    write_table(spark.range(1, 2), path)
+    with scratch_block(spark):
+        copy = followed.latest()
+    with pytest.raises(Exception, match="simulated crash"):
+        write_table(spark.range(1).where("raise_error('simulated crash') IS NULL"), path)
+    assert followed.latest() is copy and rows_of(copy) == [(1,)]
+    write_table(spark.range(2, 3), path)
+    assert rows_of(followed.latest()) == [(2,)]
+
+
 def test_a_load_counts_once_however_often_it_is_offered(spark, tmp_path, crash):
     def events(count: int):
         columns = "route_id string, day_type string, hour_bucket string, delay_seconds int"

@@ -57,7 +57,7 @@ class RouteScoreLoads:
         old = self.table.read(applied[-1:]).withColumn("new_events", F.lit(0)).select(new.columns)
         summed = old.union(new).groupBy(*ROUTE_KEY).agg(F.sum("new_events").alias("new_events"), *summed_totals())
         scores = with_metrics(summed, self.rules).withColumn("load_number", F.lit(load_number))
-        self.table.replace(scores, [load_number], progress=[*applied, load_number])
+        self.table.replace(scores, [load_number], progress=[*applied, load_number], clustered=True)
 
     def history(self) -> DataFrame:
         """The scores after every load."""

@@ -14,7 +14,7 @@ UNDATED = "undated"
 
 
 class DataFolder:
-    """A folder with ``raw`` snapshots, ``static`` timetables, and what the jobs make of them.
+    """A folder of ``raw`` snapshots, ``incoming`` corrections, ``static`` timetables and job output.
 
     Without a ``root`` it lies in scratch space and lasts until the application ends.
     """
@@ -23,6 +23,7 @@ class DataFolder:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "data")
         self.raw = f"{self.root}/raw"
+        self.incoming = f"{self.root}/incoming"
         self.static = f"{self.root}/static"
 
     def table(self, name: str) -> str:

@@ -1,7 +1,7 @@
 """The nightly scoring job: snapshots and timetables in, five tables and two exports out.
 
-It rebuilds everything from all history, which absorbs late files and timetable changes. Each stage
-reads only the table that the stage before it wrote, so any stage can be replayed on its own.
+It rebuilds everything from all history, which absorbs late files, corrections and timetable changes.
+Each stage reads only the table that the stage before it wrote, so any can be replayed on its own.
 """
 
 import logging
@@ -15,11 +15,13 @@ from timepoint.config import FEEDS, STANDARD_RULES, TRIP_UPDATES, UTC, ScoringRu
 from timepoint.functions.buckets import BUCKET_COLUMNS
 from timepoint.functions.scores import METRICS
 from timepoint.jobs.layout import DataFolder, restored_events, stored_entities, stored_events
+from timepoint.jobs.repair import merge_entities
 from timepoint.operators import scoring
 from timepoint.operators.audits import stage_counts
 from timepoint.operators.events import stop_events
 from timepoint.session import side_by_side
 from timepoint.sources import schedule
+from timepoint.sources.deliveries import read_delivered_files
 from timepoint.sources.exports import export_scores_csv
 from timepoint.sources.partitioned import PartitionedTable
 from timepoint.sources.schedule import Timetable
@@ -33,6 +35,16 @@ _STAGE_GROUPS = (FEEDS, ("stop_events",), ("route_scores", "stop_scores"))
 STAGES = tuple(stage for group in _STAGE_GROUPS for stage in group)
 
 
+def _write_entities(folder: DataFolder, feed: str) -> DataFrame:
+    """Overwrite a feed's entity table. Deliveries are merged in, so a rebuild never undoes a repair."""
+    spark, table = folder.spark, folder.entity_table(feed)
+    is_by_date = not has_poll_files(spark, folder.raw, feed)
+    table.overwrite(stored_entities(read_snapshots(spark, folder.raw, feed)), clustered=is_by_date)
+    if has_poll_files(spark, folder.incoming, feed):
+        return merge_entities(folder, read_delivered_files(spark, folder.incoming), feed)
+    return table.read()
+
+
 def write_stop_events(
     folder: DataFolder, trip_entities: DataFrame, timetable: Timetable, zone: str = UTC
 ) -> DataFrame:
@@ -74,10 +86,7 @@ def run_nightly(
 
     def run_stage(stage: str) -> DataFrame:
         if stage in FEEDS:
-            table = folder.entity_table(stage)
-            by_date = not has_poll_files(spark, folder.raw, stage)
-            table.overwrite(stored_entities(read_snapshots(spark, folder.raw, stage)), clustered=by_date)
-            return table.read()
+            return _write_entities(folder, stage)
         if stage == "stop_events":
             timetable = schedule.read_timetable(spark, folder.static, version)
             return write_stop_events(folder, _earlier_stage(folder.entity_table(TRIP_UPDATES)), timetable, zone)

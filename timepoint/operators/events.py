@@ -3,8 +3,8 @@
 Nothing is deduplicated: a stop that is forecast in twenty polls gives twenty events. A miss in the
 timetable gives nulls, and a repeated timetable key repeats the event.
 
-A timetable that was counted and found small is broadcast, so events are never shuffled. With a large
-one, ``event_totals`` adds up alike updates before they meet it.
+Each table of the timetable that was counted and found small is broadcast, so events are shuffled only
+to meet a large one. ``event_totals`` then adds up alike updates first.
 """
 
 from collections.abc import Sequence
@@ -98,7 +98,7 @@ def rejected_updates(entities: DataFrame) -> DataFrame:
 def _call_times(timetable: Timetable, scope: Sequence[str] = ()) -> DataFrame:
     """Each call's ``arrival_seconds``, parsed here once rather than once per event."""
     seconds = times.timetable_seconds(F.col("arrival_time")).alias("arrival_seconds")
-    return timetable.stop_times.select(*scope, *_CALL, seconds)
+    return timetable.for_lookup("stop_times").select(*scope, *_CALL, seconds)
 
 
 def with_timetable(updates: DataFrame, calls: DataFrame, zone: str = UTC, scope: Sequence[str] = ()) -> DataFrame:
@@ -134,12 +134,10 @@ def classify_updates(
 
     ``scope`` names further columns that a lookup must match.
     """
-    lookups = _call_times(timetable, scope), timetable.trips, timetable.calendar
-    calls, trips, calendar = map(F.broadcast, lookups) if timetable.is_small else lookups
     return (
-        updates.transform(with_timetable, calls, zone, scope)
-        .transform(with_service, trips, scope)
-        .transform(with_calendar, calendar, scope)
+        updates.transform(with_timetable, _call_times(timetable, scope), zone, scope)
+        .transform(with_service, timetable.for_lookup("trips"), scope)
+        .transform(with_calendar, timetable.for_lookup("calendar"), scope)
     )
 
 
@@ -188,7 +186,7 @@ def event_totals(entities: DataFrame, timetable: Timetable, keys: Sequence[str],
 
     calls = _call_times(timetable).groupBy(*_CALL, "arrival_seconds").agg(copies)
     by_trip = with_timetable(pooled, calls).groupBy(*dict.fromkeys([*subject, "trip_id"]), "hour_bucket")
-    days = with_calendar(timetable.trips, timetable.calendar).groupBy("trip_id", "day_type").agg(copies)
+    days = with_calendar(timetable.trips, timetable.for_lookup("calendar")).groupBy("trip_id", "day_type").agg(copies)
     classed = by_trip.agg(*multiplied).join(days, "trip_id", "left").fillna({"day_type": "weekday"})
     return classed.groupBy(*feed_keys).agg(*multiplied).toDF(*keys, *names)
 

@@ -12,7 +12,7 @@ from timepoint.operators import events, live, scoring, service, timetable, vehic
 from timepoint.operators.entities import feed_entities
 from timepoint.sources.inputs import InputTables
 from timepoint.sources.schedule import SCORING_TABLES
-from timepoint.sources.tables import has_table, read_table
+from timepoint.sources.tables import FollowedTable, has_table, read_table
 
 
 class NetworkData(InputTables):
@@ -52,6 +52,14 @@ class NetworkData(InputTables):
         """The stop scores that a scoring job left in this folder or, failing that, fresh ones."""
         return self._published("stop_scores", self.stop_scores)
 
+    def followed_route_scores(self) -> Callable[[], DataFrame]:
+        """``published_route_scores`` for a stream: every call gives the latest."""
+        return FollowedTable(self.spark, self._table_path("route_scores"), self.route_scores).latest
+
+    def followed_stop_scores(self) -> Callable[[], DataFrame]:
+        """``published_stop_scores`` for a stream: every call gives the latest."""
+        return FollowedTable(self.spark, self._table_path("stop_scores"), self.stop_scores).latest
+
     def live(self, feed: str) -> DataFrame:
         """Each source's newest snapshot of a feed."""
         return live.live_snapshots(self.snapshots(feed, live.LIVE_FIELDS))
@@ -90,6 +98,9 @@ class NetworkData(InputTables):
         trips, calendar, exceptions = self.all_current("trips", "calendar", "calendar_dates")
         return trips, service.active_services(calendar, exceptions)
 
+    def _table_path(self, name: str) -> str:
+        return DataFolder(self.spark, self.folder).table(name)
+
     def _published(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        path = DataFolder(self.spark, self.folder).table(name)
+        path = self._table_path(name)
         return read_table(self.spark, path) if has_table(self.spark, path) else compute()

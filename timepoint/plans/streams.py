@@ -2,7 +2,8 @@
 
 Each works off the files at hand and returns its result. Called again with the same ``out_dir``, it
 resumes from its checkpoint and reads only new files. With an ``interval`` such as ``"30 seconds"`` it
-keeps running instead, and its ``now`` advances with the clock.
+keeps running instead: its ``now`` advances with the clock, and the map and the boards take up the
+scores of every scoring run that publishes to ``data_dir``.
 """
 
 import time
@@ -19,7 +20,6 @@ from timepoint.operators.vehicles import TRACK_FIELDS
 from timepoint.operators.visits import VISIT_FIELDS
 from timepoint.plans import defaults
 from timepoint.plans.network_data import NetworkData
-from timepoint.sources.scratch import materialize
 from timepoint.streaming import boards, delays, feeds, scores, vehicle_delays
 from timepoint.streaming.runner import StreamJob
 
@@ -77,7 +77,7 @@ def stream_vehicle_map(
     """Refresh the scored vehicle map whenever vehicle snapshots arrive."""
     data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("vehicle_map")
     snapshots = data.snapshot_stream(VEHICLE_POSITIONS, LIVE_FIELDS)
-    route_scores = materialize(data.published_route_scores())
+    route_scores = data.followed_route_scores()
     return boards.stream_vehicle_map(snapshots, route_scores, folder, interval, _clock(now, interval)).wait()
 
 
@@ -92,7 +92,7 @@ def stream_stop_boards(
     """Refresh every stop's arrivals, with its usual reliability, whenever trip snapshots arrive."""
     data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("stop_boards")
     snapshots = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
-    stop_scores = materialize(data.published_stop_scores())
+    stop_scores = data.followed_stop_scores()
     return boards.stream_stop_boards(snapshots, stop_scores, folder, interval, _clock(now, interval)).wait()
 
 

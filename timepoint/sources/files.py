@@ -28,6 +28,13 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was last written, in epoch milliseconds; None if there is none."""
+    store, location = _locate(spark, path)
+    found = store.globStatus(location)
+    return found[0].getModificationTime() if found else None
+
+
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a glob pattern."""
     store, location = _locate(spark, pattern)

@@ -23,7 +23,6 @@ from timepoint.sources.deliveries import read_delivered_files
 from timepoint.sources.messages import read_message_files
 from timepoint.sources.schedule import MissingTimetableError, Timetable
 from timepoint.sources.snapshots import read_snapshots, stream_snapshots
-from timepoint.sources.tables import may_broadcast
 
 # A backlog is worked off in micro-batches of about this much input for every core.
 BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -124,8 +123,8 @@ class InputTables:
         versions = self.newest_versions(*schedule.SCORING_TABLES)
         if required and all(version is None for version in versions):
             raise MissingTimetableError(f"There is no timetable version in {self.folder}")
-        is_small = may_broadcast(self.spark, max(map(self._current_row_count, schedule.SCORING_TABLES)))
-        return Timetable(*map(self.current, schedule.SCORING_TABLES), "-".join(map(str, versions)), is_small)
+        row_counts = map(self._current_row_count, schedule.SCORING_TABLES)
+        return Timetable.counted(self.all_current(*schedule.SCORING_TABLES), row_counts, "-".join(map(str, versions)))
 
     def _current_row_count(self, name: str) -> int:
         counted = self._newest[name].row_count

@@ -122,13 +122,15 @@ class PartitionedTable:
         self._own_revisions, self._own_commits = [revision], []
         self._commit(self._pieces_in(revision), progress=None)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[object], progress: Any = None) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[object], progress: Any = None, clustered: bool = False
+    ) -> None:
         """Make ``rows`` the whole content of ``partitions``; one left without rows is dropped.
 
         ``rows`` may be computed from this very table, and may start new partitions.
         """
         kept = set(self.partitions()).difference(map(str, partitions))
-        written = self._write(self._gathered(rows))
+        written = self._write(self._gathered(rows, clustered))
         if strays := sorted(kept.intersection(map(_partition_of, written))):
             raise ValueError(f"Rows fall in partitions that are not being replaced: {strays}")
         self._commit(self._pieces(kept) + written, progress)

@@ -9,7 +9,7 @@ it goes through the CSV reader, which splits it over tasks.
 import logging
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -43,14 +43,32 @@ class MissingTimetableError(LookupError):
 class Timetable(NamedTuple):
     """The tables against which stop updates are classed, and a name for their version.
 
-    It ``is_small`` if its rows were counted and are few enough to broadcast.
+    ``small_tables`` names those whose rows were counted and are few enough to broadcast. A national
+    timetable has too many calls for that, but seldom too many trips or services.
     """
 
     stop_times: DataFrame
     trips: DataFrame
     calendar: DataFrame
     version: str = "unversioned"
-    is_small: bool = False
+    small_tables: frozenset[str] = frozenset()
+
+    @classmethod
+    def counted(cls, tables: Sequence[DataFrame], row_counts: Iterable[int], version: str) -> "Timetable":
+        """The timetable of the ``SCORING_TABLES``, given with their sizes."""
+        spark = tables[0].sparkSession
+        small = (name for name, count in zip(SCORING_TABLES, row_counts) if may_broadcast(spark, count))
+        return cls(*tables, version, frozenset(small))
+
+    @property
+    def is_small(self) -> bool:
+        """Whether updates can be classed without being shuffled at all."""
+        return self.small_tables.issuperset(SCORING_TABLES)
+
+    def for_lookup(self, name: str) -> DataFrame:
+        """One table as the right side of a join, marked for broadcast if it is small."""
+        table = getattr(self, name)
+        return F.broadcast(table) if name in self.small_tables else table
 
 
 def _cells(record: Column) -> Column:
@@ -209,8 +227,7 @@ def read_timetable(spark: SparkSession, root: str, version: int | None = None) -
     if version is None:
         version = schedule_versions(spark, root)[-1]
     tables = [read_table_in_force(spark, root, version, name) for name in SCORING_TABLES]
-    row_counts = side_by_side(spark, DataFrame.count, tables)
-    return Timetable(*tables, str(version), is_small=may_broadcast(spark, max(row_counts)))
+    return Timetable.counted(tables, side_by_side(spark, DataFrame.count, tables), str(version))
 
 
 def write_schedule_table(rows: DataFrame, root: str, version: int, name: str) -> None:

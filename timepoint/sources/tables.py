@@ -1,10 +1,13 @@
 """Result tables that are rebuilt whole, and the size up to which a table is broadcast."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from timepoint.sources import files
+from timepoint.sources.scratch import scratch_path
 
 # This many rows of an id and a few numbers take about 300 MB on every executor.
 BROADCAST_ROWS = 3_000_000
@@ -44,3 +47,40 @@ def read_table(
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The table {path} has not been written")
     return spark.read.load(path, format=file_format, schema=schema)
+
+
+class FollowedTable:
+    """A table that another job overwrites now and then, for a reader that runs for days.
+
+    The reader works from a copy, which serves while the table is being overwritten and is renewed
+    once that has finished. Until the table is first written, the rows of ``stand_in`` serve.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, stand_in: Callable[[], DataFrame]):
+        self.spark = spark
+        self.path = path
+        self._copies = scratch_path(spark, "copies")
+        self._written_at: int | None = None
+        self._copy: files.OwnPath | None = None
+        if not self._renew():
+            self._keep(stand_in())
+
+    def latest(self) -> DataFrame:
+        """The rows as last published. They can be read until the next call."""
+        self._renew()
+        return self._rows
+
+    def _renew(self) -> bool:
+        written_at = files.modified_at(self.spark, f"{self.path}/_SUCCESS")
+        if written_at in (None, self._written_at):
+            return False
+        self._keep(read_table(self.spark, self.path))
+        self._written_at = written_at
+        return True
+
+    def _keep(self, rows: DataFrame) -> None:
+        copy = files.new_folder(self.spark, self._copies, "copy-")
+        self._rows = write_table(rows, copy.path)
+        if self._copy:
+            self._copy.remove()
+        self._copy = copy

@@ -1,6 +1,7 @@
 """The vehicle map and the stop boards, refreshed whenever snapshots arrive.
 
-The scores are read again for every batch, so they should be a stored table.
+The scores are asked for at every batch, so that new ones are shown without a restart. They should
+come from a stored table, such as a ``FollowedTable``.
 """
 
 import time
@@ -31,7 +32,7 @@ _FLAT_BOARD = schemas.struct(
 
 def stream_vehicle_map(
     vehicle_snapshots: DataFrame,
-    route_scores: DataFrame,
+    route_scores: Callable[[], DataFrame],
     folder: str,
     interval: str | None = None,
     clock: Callable[[], float] = time.time,
@@ -40,14 +41,14 @@ def stream_vehicle_map(
     """Keep a map of the live vehicles, scored for the bucket that ``clock`` is in at each batch."""
 
     def scored(live: DataFrame) -> DataFrame:
-        return vehicle_map(vehicle_view(live), route_scores, clock_bucket(int(clock()), zone))
+        return vehicle_map(vehicle_view(live), route_scores(), clock_bucket(int(clock()), zone))
 
     return publish_state(live_state(vehicle_snapshots), folder, interval, scored)
 
 
 def stream_stop_boards(
     trip_snapshots: DataFrame,
-    stop_scores: DataFrame,
+    stop_scores: Callable[[], DataFrame],
     folder: str,
     interval: str | None = None,
     clock: Callable[[], float] = time.time,
@@ -57,6 +58,6 @@ def stream_stop_boards(
 
     def boards(live: DataFrame) -> DataFrame:
         now = int(clock())
-        return flat_stop_boards(stop_reliability_at(stop_scores, clock_bucket(now, zone)), live, now)
+        return flat_stop_boards(stop_reliability_at(stop_scores(), clock_bucket(now, zone)), live, now)
 
     return publish_state(live_state(trip_snapshots), folder, interval, boards, _FLAT_BOARD)

@@ -92,7 +92,8 @@ class RefreshedTable:
 
     def refresh(self, rows: DataFrame, batch_id: int) -> None:
         """Swap the content for ``rows``, which may be computed from it."""
-        self.stored.replace(rows.withColumn("batch_id", F.lit(batch_id)), self.stored.partitions(), batch_id)
+        numbered = rows.withColumn("batch_id", F.lit(batch_id))
+        self.stored.replace(numbered, self.stored.partitions(), batch_id, clustered=True)
 
 
 def publish_state(
