@@ -20,6 +20,8 @@ ALSO_ON_SAMPLE = [
     "stop_boards",
     "search_stops",
     "weekly_score_changes",
+    "score_backtest",
+    "excess_wait_times",
     "missing_runs",
     "stop_position_audit",
     "unusual_route_days",

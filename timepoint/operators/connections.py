@@ -13,24 +13,23 @@ from timepoint.operators.ordering import first_rows_per, with_previous
 from timepoint.operators.visits import VISIT_KEY
 from timepoint.sources.scratch import materialize
 
+BUNCHED_SECONDS = 120
+
+_LINE = ["route_id", "direction_id", "stop_id"]
+
 
 def _timed_at_stops(visits: DataFrame) -> DataFrame:
     return visits.where(F.isnotnull("stop_id") & F.isnotnull("observed_time"))
 
 
-def headway_regularity(visits: DataFrame, bunched_seconds: int = 120, break_seconds: int = HOUR) -> DataFrame:
-    """Bunching, and the wait of a rider who comes at random, at each stop of a route and direction.
-
-    Gaps longer than ``break_seconds`` are breaks in service or collection, not headways.
-    """
-    line = ["route_id", "direction_id", "stop_id"]
-    moments = _timed_at_stops(visits).groupBy(*line, "observed_time").count()
-    gap = F.col("observed_time") - F.col("previous.observed_time")
+def _headways(arrivals: DataFrame, keys: list[str], time: str, bunched_seconds: int, break_seconds: int) -> DataFrame:
+    moments = arrivals.groupBy(*keys, time).count()
+    gap = F.col(time) - F.col("previous")[time]
     headway = F.when(gap <= break_seconds, gap)
     simultaneous = F.sum(F.col("count") - 1)
     headways = F.count(headway) + simultaneous
     total = F.coalesce(F.sum(headway), F.lit(0))
-    lines = with_previous(moments, line, ["observed_time"], ["observed_time"]).groupBy(*line).agg(
+    lines = with_previous(moments, keys, [time], [time]).groupBy(*keys).agg(
         headways.alias("headway_count"),
         (F.count_if(headway < bunched_seconds) + simultaneous).alias("bunched_count"),
         F.try_divide(total, headways).alias("avg_headway_seconds"),
@@ -39,6 +38,37 @@ def headway_regularity(visits: DataFrame, bunched_seconds: int = 120, break_seco
     return lines.where(F.col("headway_count") > 0)
 
 
+def headway_regularity(
+    visits: DataFrame, bunched_seconds: int = BUNCHED_SECONDS, break_seconds: int = HOUR
+) -> DataFrame:
+    """Bunching, and the wait of a rider who comes at random, at each stop of a route and direction.
+
+    Gaps longer than ``break_seconds`` are breaks in service or collection, not headways.
+    """
+    return _headways(_timed_at_stops(visits), _LINE, "observed_time", bunched_seconds, break_seconds)
+
+
+def excess_wait_times(visits: DataFrame, min_headways: int = 5, break_seconds: int = HOUR) -> DataFrame:
+    """How much longer a rider who comes at random waits than if the same vehicles had kept their times.
+
+    On a frequent route nobody reads the timetable: buses that are all equally late cost nothing, and
+    buses that bunch cost a lot. Both waits must rest on ``min_headways`` headways.
+    """
+    observed, wait = F.col("observed_time"), F.col("expected_wait_seconds")
+    both_times = F.posexplode(F.array(observed - F.col("delay_seconds"), observed)).alias("is_actual", "time")
+    arrivals = _timed_at_stops(visits).select(*_LINE, both_times)
+    waits = _headways(arrivals, [*_LINE, "is_actual"], "time", BUNCHED_SECONDS, break_seconds)
+    is_actual = F.col("is_actual") == 1
+    planned, actual = F.max(F.when(~is_actual, wait)), F.max(F.when(is_actual, wait))
+    lines = waits.where(F.col("headway_count") >= min_headways).groupBy(_LINE).agg(
+        F.max_by("headway_count", is_actual).alias("headway_count"),
+        planned.alias("planned_wait_seconds"),
+        actual.alias("actual_wait_seconds"),
+        (actual - planned).alias("excess_wait_seconds"),
+    )
+    return lines.where(F.isnotnull("excess_wait_seconds"))
+
+
 def _onward_options(planned: DataFrame, min_wait: int, max_wait: int) -> DataFrame:
     """Per stop and planned second: the ``next`` visit at least ``min_wait`` later, and the first
     after that on an ``other`` route than ``next``. One of the two is any rider's connection.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from timepoint.config import LOCAL_ZONE
 from timepoint.functions.buckets import date_day_type, hour_bucket
 from timepoint.functions.scores import EXACT, exact_percentile, is_on_time
-from timepoint.functions.times import date_of
+from timepoint.functions.times import HOUR, date_of, positive_epoch
 from timepoint.operators.visits import RUN_KEY, VISIT_KEY, along_run, hops, last_reports
 from timepoint.sources.scratch import materialize
 
@@ -155,3 +155,41 @@ def running_time_advice(
     change = F.round(F.col("median_gain_seconds") / step_seconds).cast("int") * step_seconds
     advised = measured.where(F.col("is_consistent") & (F.col("hop_count") >= min_hops))
     return advised.drop("is_consistent").withColumn("change_seconds", change)
+
+
+def early_running_rates(visits: DataFrame, early_seconds: int = 60) -> DataFrame:
+    """Per route and day type, how often vehicles were more than ``early_seconds`` ahead of time.
+
+    Scores count every early arrival as on time, although it leaves punctual riders behind.
+    ``on_time_share`` follows that rule, and ``punctual_share`` counts visits neither early nor late.
+    """
+    is_early = F.col("delay_seconds") < -early_seconds
+    runs = visits.groupBy("route_id", *RUN_KEY).agg(
+        F.count("*").alias("visits"), F.count_if(is_early).alias("early"), F.count_if(is_on_time()).alias("on_time")
+    )
+    visit_count, early, on_time = F.sum("visits"), F.sum("early"), F.sum("on_time")
+    return runs.groupBy("route_id", date_day_type(F.col("service_date")).alias("day_type")).agg(
+        F.count("*").alias("run_count"),
+        F.count_if(F.col("early") > 0).alias("early_runs"),
+        visit_count.alias("visit_count"),
+        early.alias("early_visits"),
+        (on_time / visit_count).alias("on_time_share"),
+        ((on_time - early) / visit_count).alias("punctual_share"),
+    )
+
+
+def dwell_times(reports: DataFrame, max_seconds: int = HOUR) -> DataFrame:
+    """How long each route's vehicles stand at each stop, by the last report of every visit.
+
+    A visit counts if that report gives both times, in order and at most ``max_seconds`` apart.
+    """
+    arrives, departs = (positive_epoch(F.col(f"update.{event}.time")) for event in ("arrival", "departure"))
+    timed = reports.withColumn("dwell_seconds", departs - arrives)
+    visits = last_reports(timed, ("route_id", "stop_id", "dwell_seconds"))
+    believable = visits.where(F.isnotnull("stop_id") & F.col("dwell_seconds").between(0, max_seconds))
+    return believable.groupBy("route_id", "stop_id").agg(
+        F.count("*").alias("visit_count"),
+        F.avg("dwell_seconds").alias("avg_dwell_seconds"),
+        exact_percentile("dwell_seconds", 0.5).cast("bigint").alias("median_dwell_seconds"),
+        exact_percentile("dwell_seconds", 0.9).cast("bigint").alias("p90_dwell_seconds"),
+    )

@@ -5,7 +5,7 @@ route costs the shuffle no more than the quietest.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -187,3 +187,28 @@ def weekly_league(weekly: DataFrame) -> DataFrame:
         "score_change", F.col("score_1_to_5") - F.col("previous_score")
     )
     return compared.join(ranks, standing, "left").select(*compared.columns, "week_rank")
+
+
+def score_backtest(daily: DataFrame, first_test_date: date, rules: ScoringRules = STANDARD_RULES) -> DataFrame:
+    """Whether a score foretells anything: per score earned before a date, how its buckets did from then on.
+
+    ``daily`` has the totals per ``ROUTE_KEY`` and service date. Only buckets with a score in both
+    periods count. ``steady_share`` is the share of them whose score moved by half a point at most.
+    """
+    is_later = F.col("is_later")
+    dated = daily.withColumn("is_later", valid_date(F.col("service_date")) >= first_test_date)
+    periods = dated.where(is_later.isNotNull()).groupBy(*ROUTE_KEY, is_later).agg(*scores.summed_totals())
+    score = scores.reliability_score(rules.min_samples)
+    buckets = periods.groupBy(*ROUTE_KEY).agg(
+        F.max(F.when(~is_later, score)).alias("score_1_to_5"),
+        F.max(F.when(is_later, score)).alias("later_score"),
+        *(F.max(F.when(is_later, F.col(name))).alias(name) for name in ("sample_size", "on_time_count")),
+    )
+    is_steady = F.abs(F.col("later_score") - F.col("score_1_to_5")) <= 0.5
+    return buckets.where(is_steady.isNotNull()).groupBy("score_1_to_5").agg(
+        F.count("*").alias("bucket_count"),
+        F.sum("sample_size").alias("later_sample_size"),
+        (F.sum("on_time_count") / F.sum("sample_size")).alias("later_on_time_share"),
+        F.avg("later_score").alias("avg_later_score"),
+        F.avg(is_steady.cast("int")).alias("steady_share"),
+    )

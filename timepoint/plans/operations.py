@@ -28,6 +28,16 @@ def running_time_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.running_time_advice(NetworkData(spark, data_dir).visits("route_id", "stop_id", "observed_time"))
 
 
+def dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each route's vehicles stand at each stop, as opposed to the time they spend moving."""
+    return punctuality.dwell_times(NetworkData(spark, data_dir).reports())
+
+
+def early_running_rates(spark: SparkSession, data_dir: str, *, early_seconds: int = 60) -> DataFrame:
+    """How often each route runs ahead of its timetable, which the scores count as on time."""
+    return punctuality.early_running_rates(NetworkData(spark, data_dir).visits("route_id"), early_seconds)
+
+
 def on_time_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's on-time share with error margins that allow for whole runs being late."""
     return punctuality.on_time_confidence(NetworkData(spark, data_dir).visits("route_id"))
@@ -66,6 +76,12 @@ def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.headway_regularity(visits)
 
 
+def excess_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wait that uneven running adds to the planned wait, at each stop of a route."""
+    visits = NetworkData(spark, data_dir).visits("route_id", "direction_id", "stop_id", "observed_time")
+    return connections.excess_wait_times(visits)
+
+
 def transfer_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the next planned connection to another route at the same stop is really made."""
     return connections.transfer_reliability(NetworkData(spark, data_dir).visits("route_id", "stop_id", "observed_time"))

@@ -1,7 +1,7 @@
 """Queries that produce stop events and reliability scores."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,3 +123,11 @@ def weekly_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weekly league table of routes, showing which got better or worse."""
     daily = NetworkData(spark, data_dir).totals("route_id", "service_date")
     return scoring.weekly_league(materialize(scoring.weekly_scores(daily)))
+
+
+def score_backtest(
+    spark: SparkSession, data_dir: str, *, first_test_date: date = defaults.FIRST_TEST_DATE
+) -> DataFrame:
+    """Whether riders can trust a score: how the routes that earned each one went on to perform."""
+    daily = NetworkData(spark, data_dir).totals(*scoring.ROUTE_KEY, "service_date")
+    return scoring.score_backtest(daily, first_test_date)
