@@ -3,6 +3,8 @@
 import json
 from collections import Counter
 
+import pytest
+
 from tests.builders import MONDAY_MIDNIGHT, call, delivery, snapshot, trip, update, write_tables
 from tests.compare import assert_rows, rows_of
 from tests.messy import messy_tables
@@ -97,6 +99,17 @@ def test_a_backfill_rewrites_only_the_dates_that_change(spark, tmp_path, crash):
     assert sorted(table.read().inputFiles()) == repaired
 
 
+@pytest.mark.parametrize("names", [["latest"], ["latest", "7", "-3", "9" * 30]], ids=len)
+def test_a_file_is_replaced_whatever_its_name_and_poll_time(spark, tmp_path, names):
+    paths = [{"source_file": f"raw/trip_updates/{name}.json"} for name in names]
+    data_dir = write_tables(
+        tmp_path,
+        trip_snapshots=[poll(0, "kept"), *(poll(1, "stale") | path for path in paths)],
+        landed_files=[delivery(number, poll(9000, "fixed") | path) for number, path in enumerate(paths)],
+    )
+    assert rows_of(ingest.merge_landed_entities(spark, data_dir), "trip_id") == [("fixed",)] * len(names) + [("kept",)]
+
+
 def test_a_backfill_equals_a_rebuild_from_the_merged_snapshots(spark, messy_dir, tmp_path):
     tables = messy_tables()
     chosen = rows_of(ingest.validate_landed_files(spark, messy_dir).where("is_chosen"), "delivery_id")

@@ -12,6 +12,11 @@ def poll_date() -> Column:
     return date_of(F.col("run_timestamp")).alias("poll_date")
 
 
+def file_epoch() -> Column:
+    """The epoch after which a ``source_file`` is named, or null. Unlike the path, it grows with time."""
+    return epoch(F.substring_index(F.substring_index("source_file", "/", -1), ".", 1)).alias("file_epoch")
+
+
 def landed_later_than(seconds: int) -> Column:
     """Whether a snapshot's file arrived more than ``seconds`` after its poll."""
     return F.unix_micros("landed_at") > (F.col("run_timestamp") + seconds) * 1_000_000

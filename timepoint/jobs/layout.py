@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint import schemas
-from timepoint.functions.feeds import poll_date
+from timepoint.functions.feeds import file_epoch, poll_date
 from timepoint.operators.entities import feed_entities
 from timepoint.operators.events import EVENT_SCHEMA
 from timepoint.sources.partitioned import PartitionedTable
@@ -46,6 +46,7 @@ class DataFolder:
         """A feed's entities with their whole payloads, by poll date."""
         schema = schemas.extended(
             schemas.POLL,
+            file_epoch=schemas.LONG,
             delivery_id=schemas.LONG,
             feed_timestamp=schemas.LONG,
             entity_position=schemas.INT,
@@ -57,7 +58,9 @@ class DataFolder:
 
     def event_table(self) -> PartitionedTable:
         """The stop events with the file that each came from, by service date."""
-        schema = schemas.extended(EVENT_SCHEMA, source_file=schemas.TEXT, undated_text=schemas.TEXT)
+        schema = schemas.extended(
+            EVENT_SCHEMA, source_file=schemas.TEXT, file_epoch=schemas.LONG, undated_text=schemas.TEXT
+        )
         return PartitionedTable(self.spark, self.table("stop_events"), schema, "service_date")
 
 
@@ -65,7 +68,7 @@ def stored_entities(snapshots: DataFrame) -> DataFrame:
     """Snapshots as rows of an entity table. Only a later delivery has a ``delivery_id``."""
     if "delivery_id" not in snapshots.columns:
         snapshots = snapshots.withColumn("delivery_id", F.lit(None).cast("bigint"))
-    return feed_entities(snapshots.withColumn("poll_date", poll_date()))
+    return feed_entities(snapshots.withColumns({"poll_date": poll_date(), "file_epoch": file_epoch()}))
 
 
 def stored_events(events: DataFrame) -> DataFrame:
@@ -80,6 +83,7 @@ def stored_events(events: DataFrame) -> DataFrame:
         {
             "service_date": F.when(is_datelike, text).otherwise(UNDATED),
             "undated_text": F.when(is_datelike, None).otherwise(text),
+            "file_epoch": file_epoch(),
         }
     )
 
@@ -88,4 +92,4 @@ def restored_events(rows: DataFrame) -> DataFrame:
     """Rows of the event table with ``service_date`` as the feed gave it."""
     partition = F.col("service_date")
     text = F.when(partition == UNDATED, F.col("undated_text")).otherwise(partition)
-    return rows.withColumn("service_date", text).drop("undated_text")
+    return rows.withColumn("service_date", text).drop("undated_text", "file_epoch")

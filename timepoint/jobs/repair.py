@@ -4,12 +4,12 @@ from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint import schemas
 from timepoint.config import TRIP_UPDATES, UTC
-from timepoint.functions.feeds import poll_date
+from timepoint.functions.feeds import file_epoch, poll_date
 from timepoint.jobs.layout import DataFolder, restored_events, stored_entities, stored_events
 from timepoint.operators.entities import feed_entities
 from timepoint.operators.events import stop_events
@@ -31,6 +31,12 @@ class Repair(NamedTuple):
     added: DataFrame
 
 
+def _in_period_of(due: DataFrame) -> Column:
+    """Whether a stored row could come from one of these files. Parquet statistics rule out older history."""
+    first, last = due.agg(F.min(file_epoch()), F.max(file_epoch())).first()
+    return F.isnull("file_epoch") | F.col("file_epoch").between(first, last)
+
+
 def _replace_files(
     table: PartitionedTable, deliveries: DataFrame, feed: str, rows_of: Callable[[DataFrame], DataFrame]
 ) -> Repair:
@@ -49,7 +55,7 @@ def _replace_files(
 
     documents = sound.join(broadcast_if_small(due.select("delivery_id")), "delivery_id", "left_semi")
     added = materialize(rows_of(documents).select(table.schema.names))
-    removed = table.revise(due.select("source_file"), lambda _: added)
+    removed = table.revise(due.select("source_file"), lambda _: added, within=_in_period_of(due))
     ledger.upsert(due, ["source_file"])
     return Repair(removed, added)
 

@@ -15,7 +15,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -141,18 +141,20 @@ class PartitionedTable:
         successors: Callable[[DataFrame], DataFrame],
         progress: Any = None,
         clustered: bool = False,
+        within: Column | None = None,
     ) -> DataFrame:
         """Take out and return the rows that match ``keys``, and add ``successors`` of those rows.
 
         Only pieces with a match are rewritten. Their other rows are kept apart from the added
         ones, so that what has settled is not copied again by the next change. ``keys`` is read
-        several times; if it has the partition column, only its partitions are searched.
+        several times; if it has the partition column, only its partitions are searched. ``within``
+        is a condition that all matching rows meet, by which the search can skip whole files.
         """
         pieces, stale = self._pieces(), []
         searched = self._pieces(self.partitions_of(keys)) if pieces and self.column in keys.columns else pieces
         if searched:
             keys = broadcast_if_small(keys)
-            stale = self._stale(searched, keys)
+            stale = self._stale(searched, keys, F.lit(True) if within is None else within)
         stored = self._load(stale)
         matched, others = (stored.join(keys, keys.columns, how).select(self.schema.names) for how in ("semi", "anti"))
         written = self._write(self._gathered(successors(matched), clustered)) + (self._write(others) if stale else [])
@@ -184,10 +186,10 @@ class PartitionedTable:
         folders = [f"{self.path}/{piece}" for piece in pieces]
         return self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
 
-    def _stale(self, pieces: list[str], keys: DataFrame) -> list[str]:
+    def _stale(self, pieces: list[str], keys: DataFrame, within: Column) -> list[str]:
         """The pieces that hold one of the ``keys``, or whose partition has too many."""
         name = F.concat(F.lit("revision="), "revision", F.lit(f"/{self.column}="), F.col(self.column).cast("string"))
-        found = self._load(pieces).join(keys, keys.columns, "semi").select(name).distinct()
+        found = self._load(pieces).where(within).join(keys, keys.columns, "semi").select(name).distinct()
         matching, sizes = {piece for (piece,) in found.collect()}, Counter(map(_partition_of, pieces))
         return [piece for piece in pieces if piece in matching or sizes[_partition_of(piece)] >= MAX_PIECES]
 

@@ -6,6 +6,8 @@ compressed, with one document per line and partitioned by poll date, because bil
 can be neither listed nor scanned.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,8 @@ from timepoint.functions.feeds import poll_date
 from timepoint.sources import files
 from timepoint.sources.partitioned import PartitionedTable
 
+log = logging.getLogger(__name__)
+
 POLL_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 
 # A task writes one file for each date that it holds. Beyond this many the files get too small.
@@ -102,6 +106,8 @@ def stream_snapshots(
 
     A file must be renamed into place once it is complete, with its landing as modification time.
     """
+    if snapshot_archive(spark, root, feed).exists():
+        log.warning("The polls in %s/archive/%s are not streamed; only batch jobs count them", root, feed)
     reader = spark.readStream.schema(document or schemas.document_schema(feed)).options(
         **POLL_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch
     )
