@@ -129,6 +129,17 @@ def test_collected_files_and_the_archive_are_read_together(spark, root):
     assert rows_of(sizes) == [(180, 1), (360, 0), (720, 0)]
 
 
+def test_a_collectors_files_do_not_make_the_archive_move(spark, root, settings, capsys):
+    tables = InputTables(spark, write_tables(root / "tables", trip_snapshots=[snapshot(source_id=9)]))
+    write_snapshots(tables.snapshots(TRIP_UPDATES), str(root / "raw"), TRIP_UPDATES)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    both = read_snapshots(spark, str(root / "raw"), TRIP_UPDATES, by_date=True)
+    both.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("- Exchange "), plan.count("FileScan json")) == (1, 2)
+    assert rows_of(both, "source_id") == [(0,), (5,), (5,), (9,)]
+
+
 def test_a_table_missing_from_the_newest_download_comes_from_the_one_before(spark, root, caplog):
     put(root, "static/1001/stop_times.txt", "trip_id\nnewest\n")
     timetable = read_timetable(spark, str(root / "static"))

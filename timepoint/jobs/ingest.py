@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from timepoint.config import FEEDS
 from timepoint.functions.feeds import entity_count, header_epoch, poll_date, stop_update_count
 from timepoint.jobs.layout import DataFolder
-from timepoint.session import side_by_side
+from timepoint.session import side_by_side, together
 from timepoint.sources.deliveries import SOUND, check_deliveries, choose_deliveries
 from timepoint.sources.messages import decode_messages
 from timepoint.sources.partitioned import PartitionedTable
@@ -35,10 +35,19 @@ def land_messages(folder: DataFolder, messages: DataFrame) -> DataFrame:
 
     Returns one row per poll, with the size of the document as read back from the archive.
     """
-    decoded, is_decoded = materialize(decode_messages(messages, *FEEDS)), F.isnull("fault")
-    _quarantine(folder, "messages", decoded.where(~is_decoded).drop("header", "entity"), "message_id")
+    decoded = materialize(decode_messages(messages, *FEEDS))
+    rejected = decoded.where(F.isnotnull("fault")).drop("header", "entity")
+    polls, _ = together(
+        folder.spark,
+        lambda: _land_latest(folder, decoded),
+        lambda: _quarantine(folder, "messages", rejected, "message_id"),
+    )
+    return polls
+
 
-    # Attempts are ranked by their ids alone. Few are superseded, so the documents need not move.
+def _land_latest(folder: DataFolder, decoded: DataFrame) -> DataFrame:
+    """Attempts are ranked by their ids alone. Few are superseded, so the documents need not move."""
+    is_decoded = F.isnull("fault")
     latest = F.max(F.when(is_decoded, F.struct("received_at", "message_id")))["message_id"]
     polls = decoded.groupBy(*_POLL).agg(
         F.count("*").alias("attempts"), F.count("fault").alias("rejected"), latest.alias("message_id")

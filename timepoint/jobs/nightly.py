@@ -38,8 +38,7 @@ STAGES = tuple(stage for group in _STAGE_GROUPS for stage in group)
 def _write_entities(folder: DataFolder, feed: str) -> DataFrame:
     """Overwrite a feed's entity table. Deliveries are merged in, so a rebuild never undoes a repair."""
     spark, table = folder.spark, folder.entity_table(feed)
-    is_by_date = not has_poll_files(spark, folder.raw, feed)
-    table.overwrite(stored_entities(read_snapshots(spark, folder.raw, feed)), clustered=is_by_date)
+    table.overwrite(stored_entities(read_snapshots(spark, folder.raw, feed, by_date=True)), clustered=True)
     if has_poll_files(spark, folder.incoming, feed):
         return merge_entities(folder, read_delivered_files(spark, folder.incoming), feed)
     return table.read()

@@ -13,6 +13,7 @@ from timepoint.functions.buckets import Bucket, clock_bucket
 from timepoint.operators import boards, live, lookups
 from timepoint.plans import defaults
 from timepoint.plans.network_data import NetworkData
+from timepoint.session import together
 
 
 def live_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +29,8 @@ def live_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_vehicle_map(spark: SparkSession, data_dir: str, *, now: int = defaults.NOW) -> DataFrame:
     """Every vehicle now reporting, coloured by its route's reliability at this time of day."""
     data = NetworkData(spark, data_dir)
-    vehicles = live.vehicle_view(data.live(VEHICLE_POSITIONS))
-    return boards.vehicle_map(vehicles, data.published_route_scores(), clock_bucket(now))
+    scores, newest = together(spark, data.published_route_scores, lambda: data.live(VEHICLE_POSITIONS))
+    return boards.vehicle_map(live.vehicle_view(newest), scores, clock_bucket(now))
 
 
 def upcoming_arrivals(
@@ -55,7 +56,8 @@ def stop_boards(
 ) -> DataFrame:
     """One document per stop: its details, its reliability in every bucket and its live arrivals."""
     data = NetworkData(spark, data_dir)
-    return boards.stop_boards(boards.at_stop(data.published_stop_scores(), stop_id), data.live(TRIP_UPDATES), now)
+    scores, newest = together(spark, data.published_stop_scores, lambda: data.live(TRIP_UPDATES))
+    return boards.stop_boards(boards.at_stop(scores, stop_id), newest, now)
 
 
 def stop_reliability_now(

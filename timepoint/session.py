@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -52,3 +52,8 @@ def side_by_side(
     with ThreadPoolExecutor(max_workers=8) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in started]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of different steps that do not depend on each other, run ``side_by_side``."""
+    return side_by_side(spark, lambda step: step(), steps)

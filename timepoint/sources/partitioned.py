@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from timepoint.session import side_by_side
 from timepoint.sources import files
 from timepoint.sources.tables import broadcast_if_small, no_rows
 
@@ -157,8 +158,9 @@ class PartitionedTable:
             stale = self._stale(searched, keys, F.lit(True) if within is None else within)
         stored = self._load(stale)
         matched, others = (stored.join(keys, keys.columns, how).select(self.schema.names) for how in ("semi", "anti"))
-        written = self._write(self._gathered(successors(matched), clustered)) + (self._write(others) if stale else [])
-        self._commit(sorted(set(pieces).difference(stale)) + written, progress)
+        added = self._gathered(successors(matched), clustered)
+        written = side_by_side(self.spark, self._write, [added, others] if stale else [added])
+        self._commit(sorted(set(pieces).difference(stale).union(*written)), progress)
         return matched
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:

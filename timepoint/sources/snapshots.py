@@ -16,6 +16,7 @@ from timepoint import schemas
 from timepoint.functions.feeds import poll_date
 from timepoint.sources import files
 from timepoint.sources.partitioned import PartitionedTable
+from timepoint.sources.tables import broadcast_if_small
 
 log = logging.getLogger(__name__)
 
@@ -81,18 +82,26 @@ def poll_from_path(feed: str) -> list[Column]:
 
 
 def read_snapshots(
-    spark: SparkSession, root: str, feed: str, document: StructType | None = None
+    spark: SparkSession, root: str, feed: str, document: StructType | None = None, by_date: bool = False
 ) -> DataFrame:
     """All snapshots of a feed. Where both layouts hold a poll, the collector's file counts.
 
-    Undeclared fields are dropped, unless ``document`` gives a wider schema.
+    Undeclared fields are dropped, unless ``document`` gives a wider schema. With ``by_date`` every
+    task holds few poll dates. The archive is stored that way, so only a collector's files are moved.
     """
-    archived = snapshot_archive(spark, root, feed, document).read().drop("poll_date")
+    archive, path = snapshot_archive(spark, root, feed, document), f"{root}/{feed}"
+    archived = archive.read().drop("poll_date")
     if not has_poll_files(spark, root, feed):
         return archived
     reader = spark.read.schema(document or schemas.document_schema(feed))
-    loose = reader.options(**POLL_FILE_OPTIONS).json(f"{root}/{feed}").select(*poll_from_path(feed), "*")
-    return loose.unionByName(archived.join(loose, _POLL_KEY, "left_anti"))
+    loose = reader.options(**POLL_FILE_OPTIONS).json(path).select(*poll_from_path(feed), "*")
+    if by_date:
+        loose = loose.select("*", poll_date()).hint("rebalance", "poll_date").drop("poll_date")
+    if not archive.exists():
+        return loose
+    # A scan of binary files that asks only for their names opens none of them.
+    listed = spark.read.load(path, "binaryFile", **POLL_FILE_OPTIONS).select(poll_from_path(feed))
+    return loose.unionByName(archived.join(broadcast_if_small(listed.select(_POLL_KEY)), _POLL_KEY, "left_anti"))
 
 
 def stream_snapshots(
