@@ -20,7 +20,7 @@ from timepoint.sources.scratch import materialize
 MAX_BLOCK_LINKS = 500_000
 
 
-def _least_linked(edges: pd.DataFrame) -> pd.DataFrame:
+def least_linked(edges: pd.DataFrame) -> pd.DataFrame:
     """Edges that link the same nodes as the given ones, each straight to the least of its group."""
     codes, nodes = pd.factorize(pd.concat([edges["node"], edges["neighbour"]]), sort=True)
     ends, least = codes.reshape(2, -1), np.arange(len(nodes))
@@ -39,10 +39,10 @@ def _shortcut(edges: DataFrame, max_links: int) -> DataFrame:
         for batch in batches:
             block.append(batch)
             if sum(map(len, block)) >= max_links:
-                yield _least_linked(pd.concat(block))
+                yield least_linked(pd.concat(block))
                 block = []
         if block:
-            yield _least_linked(pd.concat(block))
+            yield least_linked(pd.concat(block))
 
     proper = edges.where(F.col("node") != F.col("neighbour"))
     return proper.hint("rebalance", "node").mapInPandas(in_blocks, edges.schema.toNullable())

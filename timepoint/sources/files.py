@@ -50,16 +50,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [path.getName() for path in paths]
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same on every machine."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    store, location = _locate(spark, path)
+    store.mkdirs(location)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     store, location = _locate(spark, path)
     stream = store.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return read_bytes(spark, path).decode()
+
+
 class OwnPath:
     """A file or folder that this run made. Nothing else can be removed through this module."""
 
@@ -83,15 +100,20 @@ def new_folder(spark: SparkSession, parent: str, prefix: str) -> OwnPath:
     return OwnPath(spark, f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}")
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> OwnPath:
-    """Create a small text file that appears whole or not at all. It must not exist yet."""
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> OwnPath:
+    """Create a small file that appears whole or not at all. It must not exist yet."""
     store, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = store.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if store.exists(location) or not store.rename(draft, location):
         raise FileExistsError(f"{path} was created by another writer")
     return OwnPath(spark, path)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> OwnPath:
+    """``create_bytes`` for a text."""
+    return create_bytes(spark, path, text.encode())
