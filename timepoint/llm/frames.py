@@ -10,9 +10,9 @@ from timepoint.operators.spreading import task_count
 from timepoint.sources.scratch import materialize
 
 
-def attach(rows: DataFrame, results: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Add the columns of ``results``, which has one row per ``key`` at most, in place of any namesakes."""
-    return rows.drop(*(name for name in results.columns if name != key)).join(results, key, "left")
+def column_named(rows: DataFrame, name: str) -> Column:
+    """A column by its exact name, even if that has dots or backticks."""
+    return rows[f"`{name.replace('`', '``')}`"]
 
 
 def sample_documents(docs: DataFrame, count: int) -> DataFrame:

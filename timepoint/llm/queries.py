@@ -5,14 +5,23 @@ from pyspark.sql import functions as F
 
 from timepoint.llm.exact_dedup import DigestIndex
 from timepoint.llm.expressions import whole_text
+from timepoint.llm.language_id import fit_language_model, identify_languages
 from timepoint.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from timepoint.llm.mixing import plan_mix, repeating_weights
+from timepoint.llm.near_dedup import near_duplicate_groups
+from timepoint.llm.pieces import encode_pieces
 from timepoint.llm.quality import BASE_RULES, judge_quality
 from timepoint.llm.secret_scan import RANDOM, SHAPES, find_secrets
+from timepoint.llm.shards import read_vocabulary
+from timepoint.llm.sketches import Likeness
+from timepoint.llm.token_store import read_token_store, write_token_store
+from timepoint.llm.warc import read_archives, resolve_revisits, write_archives
 from timepoint.sources import files
 from timepoint.sources.scratch import scratch_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
+WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 1
+PIECE_MODEL = "piece_bpe_32k.model"
 
 # A table of up to this size may be a single row group, which only one task can scan.
 _ROW_GROUP_BYTES = 128 << 20
@@ -51,6 +60,34 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(whole_text(), 256).alias("kept_sha256"))
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by pairs of words."""
+    return near_duplicate_groups(read_corpus(spark, data_dir), Likeness(shingle_words=2))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language. A fifth of the documents are ``held_out`` of training, to show its accuracy."""
+    docs = read_corpus(spark, data_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def token_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Store every document's token ids, and report their place, number and checksum as read back."""
+    folder = out_dir or scratch_path(spark, "tokens")
+    write_token_store(read_corpus(spark, data_dir), folder, read_vocabulary(spark, WORD_TOKENIZER, tokenizer_dir), END_ID)
+    n_tokens = (F.length("ids") / 4).cast("bigint")
+    return read_token_store(spark, folder).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def web_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive every page, repeated payloads as revisits, and report the records as read back."""
+    folder = out_dir or scratch_path(spark, "archives")
+    write_archives(read_corpus(spark, data_dir, "pages"), folder)
+    records = resolve_revisits(read_archives(spark, folder))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures, whether they fail a base rule, and whether the cascade keeps it."""
     report = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -70,3 +107,10 @@ def exact_dedup(spark: SparkSession, data_dir: str, index_dir: str | None = None
     with DigestIndex(spark, index_dir or scratch_path(spark, "digests")) as index:
         verdicts = index.add(read_corpus(spark, data_dir), loads)
     return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def piece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's piece ids under merge dropout, and whether they decode to its text."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    encoded = encode_pieces(docs, read_vocabulary(spark, PIECE_MODEL, tokenizer_dir))
+    return encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids", "lossless")
