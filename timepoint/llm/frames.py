@@ -15,6 +15,14 @@ def column_named(rows: DataFrame, name: str) -> Column:
     return rows[f"`{name.replace('`', '``')}`"]
 
 
+def beside_texts(results: DataFrame) -> DataFrame:
+    """Narrow rows about documents, as the side of a join whose other side holds the texts.
+
+    They grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    """
+    return results.hint("shuffle_hash")
+
+
 def sample_documents(docs: DataFrame, count: int) -> DataFrame:
     """At most ``count`` documents from all over the table, the same ones on every run."""
     draw = uniform(F.lit("sample"), "doc_id")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.llm.expressions import WORD, count_matches, uniform, whole_text
-from timepoint.llm.frames import with_total_before
+from timepoint.llm.frames import beside_texts, with_total_before
 from timepoint.sources.scratch import materialize
 
 MAX_EPOCHS = 3
@@ -102,5 +102,5 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row of ``docs`` as often as the plan takes its document, with no column added."""
-    taken = materialize(plan.where(F.col("copies") > 0).select("doc_id", F.col("copies").cast("int")))
-    return docs.join(taken.select(F.explode(F.array_repeat("doc_id", "copies")).alias("doc_id")), "doc_id")
+    taken = plan.select(F.explode(F.array_repeat("doc_id", F.col("copies").cast("int"))).alias("doc_id"))
+    return docs.join(beside_texts(taken), "doc_id")

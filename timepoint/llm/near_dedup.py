@@ -15,13 +15,13 @@ Every link is confirmed on the full sets, which are only built for documents tha
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from timepoint.llm.frames import beside_texts
 from timepoint.llm.set_links import BLOCK_SHINGLES, links_between_groups
 from timepoint.llm.sketches import Likeness, shingle_documents, sketch_documents
 from timepoint.operators.graph import connected_components
 from timepoint.operators.ordering import first_rows_per
 from timepoint.operators.spreading import look_up
 from timepoint.sources.scratch import materialize
-from timepoint.sources.tables import broadcast_if_small
 
 _CENTRES_TRIED = 2
 
@@ -78,7 +78,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), bloc
     folded = sketches.join(firsts.drop("copies"), "digest", "left").withColumn("group", F.coalesce("group", "doc_id"))
 
     members = _bucket_members(folded.where((F.col("doc_id") == F.col("group")) & (F.col("size") > 0)), likeness)
-    candidates = broadcast_if_small(materialize(members.select("doc_id").distinct()))
+    candidates = beside_texts(members.select("doc_id").distinct())
     sets = materialize(shingle_documents(texts.join(candidates, "doc_id", "left_semi"), likeness))
     stars = materialize(connected_components(_links_to_centres(members, sets, likeness)))
     grouped = _relabel(folded, stars)
@@ -100,4 +100,4 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), bloc
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows of each group's least id, with no column added. Rows without words or without an id all stay."""
     dropped = materialize(near_duplicate_groups(docs, likeness).where(~F.col("kept")).select("doc_id"))
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
+    return docs.join(beside_texts(dropped), "doc_id", "left_anti")
