@@ -114,12 +114,12 @@ def _class_chi_squared(classes: Column, shares: Column) -> Column:
 
 
 def _runs_score(classes: Column, shares: Column) -> Column:
-    """The normal score of the number of runs of one class."""
+    """The one-sided normal score for too few runs of one class, which is how words differ from keys."""
     steps = F.size(classes) - 1
     repeats = _total(positions(0, steps), lambda at: (classes[at] == classes[at + 1]).cast("int"))
     twice, thrice = _total(shares, lambda share: F.pow(share, 2)), _total(shares, lambda share: F.pow(share, 3))
     variance = steps * twice * (1 - twice) + 2 * (steps - 1) * (thrice - F.pow(twice, 2))
-    return (repeats - steps * twice) / F.sqrt(variance)
+    return F.greatest((repeats - steps * twice) / F.sqrt(variance), F.lit(0.0))
 
 
 def _serial_score(values: Column, symbols: Column) -> Column:
