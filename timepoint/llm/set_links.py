@@ -33,11 +33,16 @@ def _prefixes(sets: DataFrame, likeness: Likeness) -> DataFrame:
     the largest partner for which that suffices.
     """
     rows = sets.select("doc_id", "group", "size", F.explode("shingles").alias("shingle"))
-    spans = rows.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("is_shared"))
+    spans = rows.groupBy("shingle").agg(
+        F.count("*").alias("holders"),
+        F.min("size").alias("smallest"),
+        (F.min("group") < F.max("group")).alias("is_shared"),
+    )
     shared = look_up(rows, spans.where("is_shared").drop("is_shared"), ["shingle"])
     remaining = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle"))
     reach = F.floor(remaining * (100.0 + likeness.percent) / likeness.percent) - F.col("size")
-    return shared.withColumn("reach", reach).where(100 * F.col("reach") >= likeness.percent * F.col("size")).drop("holders")
+    least_partner = F.greatest("smallest", likeness.percent * F.col("size") / 100)
+    return shared.withColumn("reach", reach).where(F.col("reach") >= least_partner).drop("holders", "smallest")
 
 
 def _visits(prefixes: DataFrame) -> DataFrame:
