@@ -10,10 +10,15 @@ from pyspark.sql import SparkSession
 
 Built = TypeVar("Built")
 
+_GATHERED_BYTES = 4 << 20
+
+# What a row is taken to need beside its text, so that a batch of empty texts is bounded too.
+_ROW_BYTES = 256
+
 
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
-    """The offsets and lengths of runs of whole texts of about ``max_bytes``. Even an empty text takes room."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 256
+    """The offsets and lengths of runs of whole texts of about ``max_bytes``."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
     starts = np.flatnonzero(np.diff(starts_of(sizes) // max_bytes, prepend=-1))
     return zip(starts.tolist(), np.diff(starts, append=len(texts)).tolist())
 
@@ -25,13 +30,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator
             yield batch.slice(offset, length)
 
 
-def batches_of(rows: Iterable[dict], schema: pa.Schema, bulk: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Gather rows into batches with about ``max_bytes`` in their ``bulk`` field."""
+def batches_of(rows: Iterable[dict], schema: pa.Schema, bulk: str) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches with a few megabytes in their ``bulk`` field."""
     gathered, size = [], 0
     for row in rows:
         gathered.append(row)
-        size += len(row[bulk] or "") + 256
-        if size >= max_bytes:
+        size += len(row[bulk] or "") + _ROW_BYTES
+        if size >= _GATHERED_BYTES:
             yield pa.RecordBatch.from_pylist(gathered, schema)
             gathered, size = [], 0
     if gathered:

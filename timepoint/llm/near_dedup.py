@@ -26,13 +26,21 @@ from timepoint.sources.scratch import materialize
 _CENTRES_TRIED = 2
 
 
+def _fold_equal_sets(sketches: DataFrame) -> DataFrame:
+    """Add ``group``, the least id that has the same shingles. Empty sets are not folded."""
+    by_set = sketches.where(F.col("size") > 0).groupBy("digest")
+    repeated = by_set.agg(F.min("doc_id").alias("group"), F.count("*").alias("copies")).where(F.col("copies") > 1)
+    folded = look_up(sketches, repeated.drop("copies"), ["digest"], "left")
+    return folded.withColumn("group", F.coalesce("group", "doc_id"))
+
+
 def _bucket_members(distinct: DataFrame, likeness: Likeness) -> DataFrame:
     """The shared buckets of each document that has enough of them, with the ``company`` that it has in all."""
     placed = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = look_up(placed, placed.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
     own = Window.partitionBy("doc_id")
-    counted = shared.select("doc_id", "bucket", F.sum("count").over(own).alias("company"), F.count("*").over(own).alias("bands"))
-    return materialize(counted.where(F.col("bands") >= likeness.min_bands).drop("bands"))
+    counted = shared.withColumns({"company": F.sum("count").over(own), "bands": F.count("*").over(own)})
+    return materialize(counted.where(F.col("bands") >= likeness.min_bands).select("doc_id", "bucket", "company"))
 
 
 def _links_to_centres(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -41,13 +49,13 @@ def _links_to_centres(members: DataFrame, sets: DataFrame, likeness: Likeness) -
     A bucket's centre is its member with the most company. Among edited copies that is the least edited.
     """
     centres = members.groupBy("bucket").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("centre"))
-    votes = look_up(members, centres, ["bucket"]).where(F.col("doc_id") != F.col("centre")).groupBy("doc_id", "centre").count()
-    tried = materialize(first_rows_per(votes, ["doc_id"], [F.desc("count"), "centre"], _CENTRES_TRIED).select("doc_id", "centre"))
-    pairs = tried.join(sets.select("doc_id", "shingles"), "doc_id").join(
-        sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("others")), "centre"
-    )
-    sizes = (F.size(shingles).cast("bigint") for shingles in (F.array_intersect("shingles", "others"), "shingles", "others"))
-    return materialize(pairs.where(likeness.holds(*sizes)).select("doc_id", "centre"))
+    followers = look_up(members, centres, ["bucket"]).where(F.col("doc_id") != F.col("centre"))
+    votes = followers.groupBy("doc_id", "centre").count()
+    tried = materialize(first_rows_per(votes, ["doc_id"], [F.desc("count"), "centre"], _CENTRES_TRIED))
+    pairs = tried.join(sets, "doc_id").join(sets.toDF("centre", "others"), "centre")
+    common = F.array_intersect("shingles", "others")
+    are_alike = likeness.holds(*(F.size(shingles).cast("bigint") for shingles in (common, "shingles", "others")))
+    return materialize(pairs.where(are_alike).select("doc_id", "centre"))
 
 
 def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -64,7 +72,9 @@ def _unsettled(members: DataFrame, likeness: Likeness) -> DataFrame:
     return materialize(counted.where(F.col("bands") >= likeness.min_bands).drop("bands"))
 
 
-def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, likeness: Likeness = Likeness(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles``, the least id linked to it by any path, ``component_id``, and ``kept``.
 
     Two documents are linked if their sets of shingles are alike. A text without words is linked to
@@ -72,11 +82,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), bloc
     out. Rows that share an id but not a text are one document, which is linked by either text.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sketches = materialize(sketch_documents(texts, likeness))
-    with_words = sketches.where(F.col("size") > 0)
-    firsts = materialize(with_words.groupBy("digest").agg(F.min("doc_id").alias("group"), F.count("*").alias("copies")).where("copies > 1"))
-    folded = sketches.join(firsts.drop("copies"), "digest", "left").withColumn("group", F.coalesce("group", "doc_id"))
-
+    folded = _fold_equal_sets(materialize(sketch_documents(texts, likeness)))
     members = _bucket_members(folded.where((F.col("doc_id") == F.col("group")) & (F.col("size") > 0)), likeness)
     candidates = beside_texts(members.select("doc_id").distinct())
     sets = materialize(shingle_documents(texts.join(candidates, "doc_id", "left_semi"), likeness))

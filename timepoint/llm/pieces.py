@@ -106,7 +106,9 @@ class _Agenda:
     mostly words, whose agendas are independent and can therefore advance together as array operations.
     """
 
-    def __init__(self, vocabulary: Vocabulary, characters: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float):
+    def __init__(
+        self, vocabulary: Vocabulary, characters: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float
+    ):
         self.vocabulary, self.end = vocabulary, len(characters)
         self.symbols = np.append(characters.astype(np.int64), vocabulary.size)
         self.skip_below = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
@@ -169,7 +171,9 @@ def _position_of(entries):
     return entries >> _ID_BITS & (1 << _POSITION_BITS) - 1
 
 
-def encode_pieces(docs: DataFrame, model: bytes, dropout: float = DROPOUT, key: Column | None = None, seed: int = 0) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: bytes, dropout: float = DROPOUT, key: Column | None = None, seed: int = 0
+) -> DataFrame:
     """Replace ``text`` with its ``token_ids`` and with ``lossless``, which tells that they were decoded back to it.
 
     The segmentation depends on the text, the ``seed`` and the row's ``key``, by default its ``doc_id``;

@@ -29,18 +29,18 @@ def _repeated_words(text: Column) -> Column:
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(window: Column, rank: Column) -> Column:
-            return (window["hash"] == F.get(ranked, rank - 1)["hash"]) | (window["hash"] == F.get(ranked, rank + 1)["hash"])
+            return window["hash"].isin(F.get(ranked, rank - 1)["hash"], F.get(ranked, rank + 1)["hash"])
 
         return F.sort_array(F.filter(ranked, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        own_words = F.transform(starts, lambda start, rank: F.least(F.get(starts, rank + 1) - start, F.lit(WINDOW_WORDS)))
-        return F.aggregate(own_words, F.lit(0), lambda total, count: total + count)
+        gaps = F.transform(starts, lambda start, rank: F.get(starts, rank + 1) - start)
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(WINDOW_WORDS)))
 
     def count(windows: Column) -> Column:
-        ranked = F.sort_array(F.transform(windows, lambda own, start: F.struct(own.alias("hash"), start.alias("start"))))
+        placed = F.transform(windows, lambda own, start: F.struct(own.alias("hash"), start.alias("start")))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(ranked, repeated_starts), covered))
+        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
 
     return let(let(F.transform(words(text), lambda word: F.xxhash64(word)), windows_of), count)
 
@@ -77,7 +77,7 @@ RULES = (
     *BASE_RULES,
     Rule("repeated_lines", lambda text: 100 * text["n_dup_lines"] > 40 * text["n_lines"]),
     Rule("symbols", lambda text: 100 * text["n_symbols"] > 25 * text["n_words"]),
-    Rule("word_length", lambda text: let(F.try_divide(text["word_chars"], text["n_words"]), lambda n: ~n.between(2, 15))),
+    Rule("word_length", lambda text: ~F.try_divide(text["word_chars"], text["n_words"]).between(2, 15)),
     Rule("capitals", lambda text: 100 * text["n_capitals"] > 50 * text["word_chars"]),
     Rule("digits", lambda text: 100 * text["n_digits"] > 50 * text["word_chars"]),
 )
@@ -104,7 +104,7 @@ def try_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int =
 
     runs = [run(rule.rejects(counts)) for rule in rules]
     scan_seconds, _ = run(whole_text() == "")
-    return [Trial(rule, max(seconds - scan_seconds, seconds / 10), share) for rule, (seconds, share) in zip(rules, runs)]
+    return [Trial(rule, max(taken - scan_seconds, taken / 10), share) for rule, (taken, share) in zip(rules, runs)]
 
 
 def order_rules(trials: Sequence[Trial]) -> list[Rule]:

@@ -72,12 +72,15 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def token_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def token_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Store every document's token ids, and report their place, number and checksum as read back."""
     folder = out_dir or scratch_path(spark, "tokens")
-    write_token_store(read_corpus(spark, data_dir), folder, read_vocabulary(spark, WORD_TOKENIZER, tokenizer_dir), END_ID)
-    n_tokens = (F.length("ids") / 4).cast("bigint")
-    return read_token_store(spark, folder).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    tokenizer = read_vocabulary(spark, WORD_TOKENIZER, tokenizer_dir)
+    write_token_store(read_corpus(spark, data_dir), folder, tokenizer, END_ID)
+    n_tokens = (F.length("ids") / 4).cast("bigint").alias("n_tokens")
+    return read_token_store(spark, folder).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
 def web_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

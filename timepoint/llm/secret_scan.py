@@ -29,8 +29,11 @@ class Shape(NamedTuple):
     group: int = 0
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
+# A value assigned to a telling name, a cloud access key, and a long hexadecimal number.
 SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
+    Shape("assign", _ASSIGNMENT, 12, group=2),
     Shape("access", r"AKIA[A-Z0-9]{14,}", 18),
     Shape("hex", r"[0-9a-f]{16,}", 16),
 )
@@ -169,9 +172,8 @@ def _random_tokens(text: Column, battery: Battery) -> Column:
     def with_parts(tokens: Column) -> Column:
         part = f"[A-Za-z0-9]{{{battery.min_length},}}+"
         parts = _matches(text, f"(?<=[+/_-]){part}|(?<![A-Za-z0-9]){part}(?=[+/_-])")
-        return F.when(F.exists(tokens, lambda token: token["match"].rlike("[+/_-]")), F.concat(tokens, parts)).otherwise(
-            tokens
-        )
+        has_parts = F.exists(tokens, lambda token: token["match"].rlike("[+/_-]"))
+        return F.when(has_parts, F.concat(tokens, parts)).otherwise(tokens)
 
     def with_chance(token: Column) -> Column:
         chance = _chance_of_text(token["match"], battery)

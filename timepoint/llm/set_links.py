@@ -103,7 +103,7 @@ def links_between_groups(sets: DataFrame, likeness: Likeness, block_shingles: in
     blocks = materialize(queued.select("doc_id", F.floor(F.col("before") / block_shingles).alias("block")))
 
     visiting = sets.join(blocks, "doc_id").join(_visits(prefixes.join(blocks, "doc_id")), "doc_id")
-    pair = "block", "other_block"
-    tiles = visiting.select(F.least(*pair).alias("low"), F.greatest(*pair).alias("high"), "block", "group", "size", "shingles")
+    pair = {"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")}
+    tiles = visiting.withColumns(pair).select(*pair, "block", "group", "size", "shingles")
     by_tile = spread(tiles, "low", "high").groupBy("low", "high")
     return materialize(by_tile.applyInArrow(lambda tile: _tile_links(tile, likeness), "node BIGINT, neighbour BIGINT"))

@@ -1,7 +1,8 @@
 """Binary files that tasks write and read on the shared store.
 
 A task writes under a hidden draft name and renames what is complete. The final names depend on the
-partition alone, so a task that is run again replaces the files of its lost attempt.
+partition alone, so a task that is run again, on the same records in the same order, replaces the files
+of its lost attempt with identical ones.
 """
 
 import os
@@ -43,9 +44,9 @@ def open_shard(uri: str) -> pa.NativeFile:
 
 
 class ShardWriter:
-    """Appends records to the numbered files of one task, each of which starts with a ``header``."""
+    """Appends records to the numbered files of one task, each of which starts with the ``header`` for its name."""
 
-    def __init__(self, folder_uri: str, suffix: str, header: Callable[[], bytes], max_bytes: int = SHARD_BYTES):
+    def __init__(self, folder_uri: str, suffix: str, header: Callable[[str], bytes], max_bytes: int = SHARD_BYTES):
         self._store, self._folder = _locate(folder_uri)
         self._suffix, self._header, self._max_bytes = suffix, header, max_bytes
         self._stream: pa.NativeFile | None = None
@@ -75,7 +76,7 @@ class ShardWriter:
         self._name = f"part-{TaskContext.get().partitionId():06d}-{self._count:04d}{self._suffix}"
         self._draft = f"{self._folder}/_draft-{uuid.uuid4().hex}"
         self._stream = self._store.open_output_stream(self._draft, compression=None, buffer_size=_BUFFER_BYTES)
-        self._size = self._stream.write(self._header())
+        self._size = self._stream.write(self._header(self._name))
 
     def _finish(self) -> None:
         self._stream.close()

@@ -107,7 +107,8 @@ def sketch_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:
                 }
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id BIGINT, size BIGINT, digest BINARY, buckets ARRAY<BIGINT>")
+    columns = "doc_id BIGINT, size BIGINT, digest BINARY, buckets ARRAY<BIGINT>"
+    return docs.select("doc_id", "text").mapInArrow(sketch, columns)
 
 
 def shingle_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from timepoint.llm.batches import PerWorker, batches_of, small_batches, starts_of
 from timepoint.llm.expressions import whole_text
@@ -38,11 +39,16 @@ DICTIONARY_BYTES = 32 << 10
 
 _BATCH_BYTES = 6 << 20
 _SKIPPABLE_FRAME = 0x184D2A50
-_PLACES = "doc_id BIGINT, shard STRING, offset BIGINT, length BIGINT, n_tokens BIGINT, start BIGINT"
+_NUMBER = pa.int64()
+_PLACES = pa.schema(
+    dict(doc_id=_NUMBER, shard=pa.string(), offset=_NUMBER, length=_NUMBER, n_tokens=_NUMBER, start=_NUMBER)
+)
+_DOCUMENTS = pa.schema(dict(doc_id=_NUMBER, start=_NUMBER, ids=pa.binary()))
 
 
 def _train_dictionary(texts: DataFrame, encoder: IdEncoder, end: bytes) -> bytes:
-    sample = sample_documents(texts.withColumn("text", F.substring("text", 1, DICTIONARY_CHARACTERS)), DICTIONARY_DOCUMENTS)
+    excerpts = texts.withColumn("text", F.substring("text", 1, DICTIONARY_CHARACTERS))
+    sample = sample_documents(excerpts, DICTIONARY_DOCUMENTS)
     arrays = [ids + end for ids in encoder.encode(pa.array([row.text for row in sample.collect()], pa.string()))]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
@@ -64,7 +70,9 @@ def _with_global_starts(places: DataFrame) -> DataFrame:
     return moved.drop("task", "earlier")
 
 
-def write_token_store(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int, shard_bytes: int = SHARD_BYTES) -> None:
+def write_token_store(
+    docs: DataFrame, folder: str, tokenizer: bytes, end_id: int, shard_bytes: int = SHARD_BYTES
+) -> None:
     """Encode every text with the JSON definition ``tokenizer``, append ``end_id``, and store it in a new ``folder``.
 
     A null or empty text is ``end_id`` alone. Every row is stored: rows that share an id in the order
@@ -81,19 +89,19 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
         written = 0
-        with ShardWriter(shards, ".zst", lambda: _shard_header(dictionary), shard_bytes) as writer:
+        with ShardWriter(shards, ".zst", lambda _: _shard_header(dictionary), shard_bytes) as writer:
             for batch in small_batches(batches, _BATCH_BYTES):
                 arrays = [ids + end for ids in encoder.get().encode(batch["text"])]
                 frames = list(map(compressor.compress, arrays))
                 names, offsets = zip(*map(writer.append, frames))
                 counts = np.array([len(ids) // id_type.itemsize for ids in arrays])
-                places = {"doc_id": batch["doc_id"], "shard": names, "offset": offsets, "length": list(map(len, frames))}
-                yield pa.record_batch(places | {"n_tokens": counts, "start": written + starts_of(counts)})
+                places = batch["doc_id"], names, offsets, list(map(len, frames)), counts, written + starts_of(counts)
+                yield pa.record_batch(dict(zip(_PLACES.names, places)), _PLACES)
                 written += counts.sum()
 
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    places = materialize(in_order.mapInArrow(write, _PLACES).withColumn("task", F.spark_partition_id()))
-    _with_global_starts(places).write.parquet(f"{folder}/index")
+    places = in_order.mapInArrow(write, from_arrow_schema(_PLACES)).withColumn("task", F.spark_partition_id())
+    _with_global_starts(materialize(places)).write.parquet(f"{folder}/index")
     files.create_bytes(spark, f"{folder}/dictionary.zdict", dictionary)
     manifest = {"dictionary_sha256": hashlib.sha256(dictionary).hexdigest(), "id_type": id_type.str, "end_id": end_id}
     files.create_text(spark, f"{folder}/manifest.json", json.dumps(manifest))
@@ -112,7 +120,8 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | None = No
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
-        for name, places in groupby((place for batch in batches for place in batch.to_pylist()), lambda p: p["shard"]):
+        rows = (place for batch in batches for place in batch.to_pylist())
+        for name, places in groupby(rows, lambda place: place["shard"]):
             with open_shard(f"{shards}/{name}") as shard:
                 if shard.read(len(header)) != header:
                     raise ValueError(f"{name} was written with another dictionary")
@@ -121,10 +130,10 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | None = No
                     yield place | {"ids": np.frombuffer(stored, manifest["id_type"]).astype("<u4").tobytes()}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return batches_of(documents(batches), pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()}), "ids")
+        return batches_of(documents(batches), _DOCUMENTS, "ids")
 
-    index = spark.read.schema(_PLACES).parquet(f"{folder}/index")
+    index = spark.read.schema(from_arrow_schema(_PLACES)).parquet(f"{folder}/index")
     wanted = index if where is None else index.where(where)
     # An index row is tiny but stands for a whole document, so tasks are formed from stretches of shards.
     in_stretches = spread(wanted.withColumn("stretch", F.shiftright("offset", 22)), "shard", "stretch")
-    return in_stretches.sortWithinPartitions("shard", "offset").mapInArrow(read, "doc_id BIGINT, start BIGINT, ids BINARY")
+    return in_stretches.sortWithinPartitions("shard", "offset").mapInArrow(read, from_arrow_schema(_DOCUMENTS))

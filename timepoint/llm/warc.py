@@ -44,8 +44,8 @@ _RECORDS = pa.schema(
 )
 
 
-def _record_id(page_id: int | None, url: str | None, digest: str) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {url} {digest}').urn}>"
+def _record_id(*facts: object) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr(facts)).urn}>"
 
 
 def _target(url: str | None) -> str:
@@ -58,8 +58,8 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
     return gzip.compress(head.encode() + block + b"\r\n\r\n", _COMPRESSION_LEVEL, mtime=0)
 
 
-def _info_record(date: str) -> bytes:
-    fields = {"WARC-Type": "warcinfo", "WARC-Record-ID": f"<{uuid.uuid4().urn}>", "WARC-Date": date}
+def _info_record(uri: str, date: str) -> bytes:
+    fields = {"WARC-Type": "warcinfo", "WARC-Record-ID": _record_id(uri, date), "WARC-Date": date}
     about = b"software: timepoint\r\nformat: WARC File Format 1.1\r\n"
     return _record(fields | {"Content-Type": "application/warc-fields"}, about)
 
@@ -68,7 +68,7 @@ def _page_record(page: dict, date: str) -> bytes:
     original, digest = page["original"], page["payload_digest"]
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page["page_id"], page["url"], digest),
+        "WARC-Record-ID": _record_id(page["page_id"], page["url"], digest, date),
         "WARC-Date": date,
         "WARC-Target-URI": _target(page["url"]),
         "WARC-Payload-Digest": f"sha256:{digest}",
@@ -77,7 +77,7 @@ def _page_record(page: dict, date: str) -> bytes:
     }
     if original:
         fields["WARC-Profile"] = _REVISIT_PROFILE
-        fields["WARC-Refers-To"] = _record_id(original["page_id"], original["url"], digest)
+        fields["WARC-Refers-To"] = _record_id(original["page_id"], original["url"], digest, date)
         fields["WARC-Refers-To-Target-URI"] = _target(original["url"])
         fields["WARC-Refers-To-Date"] = date
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['size']}\r\n\r\n"
@@ -110,23 +110,25 @@ def write_archives(
     uri = new_output(pages.sparkSession, folder)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    digested = pages.select(
-        "page_id", "url", payload.alias("payload"), F.length(payload).alias("size"), F.sha2(payload, 256).alias("payload_digest")
-    )
-    headers = digested.where((F.col("size") >= min_revisit_bytes) & F.col("page_id").isNotNull()).drop("payload", "size")
+    sized = pages.select("page_id", "url", payload.alias("payload"), F.length(payload).alias("size"))
+    digested = sized.withColumn("payload_digest", F.sha2("payload", 256))
+    headers = digested.where(F.col("size") >= min_revisit_bytes).dropna(subset="page_id").drop("payload", "size")
     marked = look_up(digested, _revisits(materialize(headers)), ["page_id", "payload_digest"], "left")
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        with ShardWriter(uri, ".warc.gz", lambda: _info_record(date), archive_bytes) as writer:
+        with ShardWriter(uri, ".warc.gz", lambda name: _info_record(f"{uri}/{name}", date), archive_bytes) as writer:
             for batch in batches:
                 for offset in range(0, len(batch), 256):
                     for page in batch.slice(offset, 256).to_pylist():
                         record = _page_record(page, date)
                         yield dict(zip(_PLACES.names, (page["page_id"], *writer.append(record), len(record))))
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batches_of(places(batches), _PLACES, "archive")
+
     needed = marked.withColumn("payload", F.when(F.col("original").isNull(), F.col("payload")))
-    written = needed.mapInArrow(lambda batches: batches_of(places(batches), _PLACES, "archive"), from_arrow_schema(_PLACES))
-    return materialize(written)
+    in_order = needed.sortWithinPartitions("page_id", "payload_digest", "url")
+    return materialize(in_order.mapInArrow(write, from_arrow_schema(_PLACES)))
 
 
 def _parse(stream: BinaryIO, name: str) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -146,18 +148,27 @@ def _parse(stream: BinaryIO, name: str) -> Iterator[tuple[dict[str, str], bytes]
         yield fields, block
 
 
+def _page_row(fields: dict[str, str], block: bytes) -> dict:
+    payload = block.partition(b"\r\n\r\n")[2] if fields["warc-type"] == "response" else None
+    algorithm, _, digest = fields.get("warc-payload-digest", "").rpartition(":")
+    is_checkable = payload is not None and algorithm == "sha256" and len(digest) == 64
+    if is_checkable and hashlib.sha256(payload).hexdigest() != digest.lower():
+        raise ValueError(f"The payload of record {fields.get('warc-record-id')} does not match its digest")
+    return {
+        "page_id": int(fields["warc-page-id"]) if "warc-page-id" in fields else None,
+        "url": fields.get("warc-target-uri"),
+        "record_type": fields["warc-type"],
+        "record_id": fields.get("warc-record-id"),
+        "payload_digest": digest or None,
+        "payload": payload,
+    }
+
+
 def _page_records(uri: str) -> Iterator[dict]:
     with open_shard(uri) as file, gzip.open(file) as stream:
         for fields, block in _parse(stream, uri):
-            if (kind := fields.get("warc-type")) in ("response", "revisit"):
-                payload = block.partition(b"\r\n\r\n")[2] if kind == "response" else None
-                algorithm, _, digest = fields.get("warc-payload-digest", "").rpartition(":")
-                if payload is not None and algorithm == "sha256" and len(digest) == 64:
-                    if hashlib.sha256(payload).hexdigest() != digest.lower():
-                        raise ValueError(f"A payload in {uri} does not match its digest")
-                page_id = int(fields["warc-page-id"]) if "warc-page-id" in fields else None
-                values = page_id, fields.get("warc-target-uri"), kind, fields.get("warc-record-id"), digest or None, payload
-                yield dict(zip(_RECORDS.names, values))
+            if fields.get("warc-type") in ("response", "revisit"):
+                yield _page_row(fields, block)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,5 +209,6 @@ def restore_pages(records: DataFrame) -> DataFrame:
     responses = records.where(F.col("record_type") == "response")
     revisits = materialize(records.where(F.col("record_type") == "revisit").drop("payload"))
     wanted = look_up(responses, revisits.select("payload_digest").distinct(), ["payload_digest"], "left_semi")
-    filled = look_up(revisits, wanted.groupBy("payload_digest").agg(F.first("payload").alias("payload")), ["payload_digest"], "left")
+    payloads = wanted.groupBy("payload_digest").agg(F.first("payload").alias("payload"))
+    filled = look_up(revisits, payloads, ["payload_digest"], "left")
     return responses.unionByName(filled).select("page_id", "url", F.col("payload").alias("html"))
