@@ -1,6 +1,7 @@
 """Building small input tables by hand."""
 
 import json
+import os
 import uuid
 from datetime import datetime, timezone
 from pathlib import Path
@@ -34,6 +35,13 @@ def put(root: Path, name: str, text: str) -> None:
     (root / name).write_bytes(text.encode())
 
 
+def put_poll(root: Path, poll: dict, name: str | None = None) -> None:
+    """Write a snapshot as a collector does."""
+    name = name or poll["source_file"]
+    put(root, name, json.dumps({"header": poll["header"], "entity": poll["entity"]}))
+    os.utime(root / name, (poll["landed_at"].timestamp(),) * 2)
+
+
 def add_rows(folder: Path | str, name: str, rows: list[dict]) -> None:
     """Add one file to an input table, so that a running stream sees it whole or not at all."""
     table = Path(folder, f"{name}.parquet")

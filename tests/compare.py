@@ -27,10 +27,12 @@ def assert_rows(actual: DataFrame, expected: DataFrame | Iterable) -> None:
 
 
 def assert_matches_sql(actual: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """The same columns and rows as a SQL statement gives."""
+    """The same columns and rows as a SQL statement gives. One that gives none could catch no wrong value."""
     result = database.execute(sql)
     assert actual.columns == [column[0] for column in result.description]
-    assert_rows(actual, result.fetchall())
+    expected = result.fetchall()
+    assert expected, "the statement gives no rows"
+    assert_rows(actual, expected)
 
 
 def open_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:

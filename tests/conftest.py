@@ -6,11 +6,11 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import open_tables
 from tests.messy import write_messy_tables
 from timepoint.session import local_session_builder
-from timepoint.sources import files
 
 # The tests run thousands of tiny jobs, on which the optimising compiler of the JVM is wasted.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -56,6 +56,8 @@ def spread_out(settings):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Three weeks of an invented network."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -77,20 +79,19 @@ def messy_sql(messy_dir):
 
 @pytest.fixture
 def crash(monkeypatch):
-    """A block that must die, as a lost process would, right after so many table commits."""
+    """A block that must die, as a lost process would, right after so many writes to tables."""
 
     @contextmanager
-    def dying(after_commits: int):
-        create_text, commits = files.create_text, count(1)
+    def dying(after_writes: int):
+        save, writes = DataFrameWriter.save, count(1)
 
-        def commit_then_die(*arguments) -> files.OwnPath:
-            created = create_text(*arguments)
-            if next(commits) == after_commits:
+        def save_then_die(*arguments, **options) -> None:
+            save(*arguments, **options)
+            if next(writes) == after_writes:
                 raise OSError("simulated crash")
-            return created
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-            patch.setattr(files, "create_text", commit_then_die)
+            patch.setattr(DataFrameWriter, "save", save_then_die)
             yield
 
     return dying

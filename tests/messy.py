@@ -10,7 +10,7 @@ from pathlib import Path
 
 from tests.builders import delivery, moment, snapshot, write_tables
 from timepoint.config import TRIP_UPDATES, VEHICLE_POSITIONS
-from timepoint.plans.defaults import NOW
+from timepoint.plans.examples import NOW
 from timepoint.schemas import WEEKDAYS
 
 DAY = 86400

@@ -7,10 +7,10 @@ from datetime import date
 import pytest
 
 from tests.builders import add_rows, snapshot, trip, update, write_tables
+from tests.compare import rows_of
 from timepoint import cli
 from timepoint.operators.journeys import Departure
 from timepoint.operators.lookups import ScoreFilter
-from timepoint.sources.partitioned import PartitionedTable
 
 
 def test_queries_are_listed_and_run_by_name(spark, messy_dir, tmp_path, capsys):
@@ -47,36 +47,33 @@ def test_parameters_take_their_declared_types(query, name, text, value):
     assert cli.query_arguments(cli.named_queries()[query], {name: text}) == {name: value}
 
 
-def test_the_clock_shows_the_present_and_bad_values_are_refused():
-    boards = cli.named_queries()["stop_boards"]
-    assert cli.query_arguments(boards, {})["now"] == pytest.approx(time.time(), abs=60)
+def test_the_clock_shows_the_present_and_bad_or_missing_values_are_refused(spark, messy_dir):
+    queries = cli.named_queries()
+    [dated] = queries["route_scores"](spark, messy_dir).selectExpr("unix_seconds(last_updated)").first()
+    assert dated == pytest.approx(time.time(), abs=600)
     with pytest.raises(SystemExit, match="Cannot read now=soon"):
-        cli.query_arguments(boards, {"now": "soon"})
+        cli.query_arguments(queries["stop_boards"], {"now": "soon"})
+    with pytest.raises(SystemExit, match="needs --set for texts"):
+        cli.query_arguments(queries["search_stops"], {})
 
 
-def test_a_stream_keeps_running_and_its_table_can_be_read_meanwhile(spark, tmp_path, capsys):
-    def wait_for_commit(number: int) -> None:
+def test_a_stream_keeps_running_and_its_table_can_be_read_meanwhile(spark, tmp_path):
+    def stops_after_batch(number: int) -> list[tuple]:
         deadline = time.monotonic() + 120
-        while not list(visits.glob(f"_commits/*0{number}.json")):
+        while not (folder / f"checkpoint/commits/{number}").exists():
             assert time.monotonic() < deadline and not job.done()
             time.sleep(0.2)
+        return rows_of(spark.read.parquet(str(folder / "visits")), "stop_id")
 
     data_dir = write_tables(tmp_path, trip_snapshots=[snapshot(trip(update(stop_id="first")))])
-    visits = tmp_path / "streams/stop_visits/visits"
+    folder = tmp_path / "streams/stop_visits"
     command = ["query", "stream_stop_visits", data_dir, "--out-dir", data_dir, "--interval", "1 second"]
     with ThreadPoolExecutor() as pool:
         job = pool.submit(cli.main, command)
         try:
-            wait_for_commit(1)
+            assert stops_after_batch(0) == [("first",)]
             add_rows(data_dir, "trip_snapshots", [snapshot(trip(update(stop_id="revised")), source_id=2)])
-            wait_for_commit(2)
-            cli.main(["table", str(visits)])
+            assert stops_after_batch(1) == [("revised",)]
         finally:
             for query in spark.streams.active:
                 query.stop()
-    shown = capsys.readouterr().out
-    assert "revised" in shown and "first" not in shown
-    cli.main(["table", str(visits), "--superseded"])
-    assert len(capsys.readouterr().out.split()) == 2
-    with pytest.raises(FileNotFoundError, match="Nothing has been committed"):
-        PartitionedTable.open(spark, data_dir)

@@ -1,32 +1,26 @@
 """The named queries on the files that a collector and a publisher leave, with no loading step."""
 
 import json
-import os
 from pathlib import Path
 
 import pytest
 
-from tests.builders import MONDAY_MIDNIGHT, put, snapshot, trip, update
+from tests.builders import MONDAY_MIDNIGHT, put, put_poll, snapshot, trip, update, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.messy import VERSIONS, messy_tables
 from timepoint import cli
 from timepoint.config import TRIP_UPDATES
 from timepoint.jobs.layout import DataFolder
 from timepoint.jobs.nightly import read_all_scores, run_nightly
-from timepoint.plans import ingest, reports, serving, timetables
+from timepoint.plans import examples, ingest, reports, serving, timetables
 from timepoint.plans.network_data import NetworkData
 from timepoint.plans.sql import statement
 from timepoint.sources.inputs import InputTables
 from timepoint.sources.schedule import write_schedule_table
+from timepoint.sources.snapshots import write_snapshots
 from timepoint.streaming.boards import stream_stop_boards
 
 
-def put_poll(root: Path, poll: dict, name: str | None = None) -> None:
-    name = name or poll["source_file"]
-    put(root, name, json.dumps({"header": poll["header"], "entity": poll["entity"]}))
-    os.utime(root / name, (poll["landed_at"].timestamp(),) * 2)
-
-
 @pytest.fixture(scope="module")
 def messy_files(spark, messy_dir, tmp_path_factory) -> Path:
     root, tables = tmp_path_factory.mktemp("collected"), messy_tables()
@@ -44,6 +38,8 @@ def root(tmp_path) -> Path:
     put_poll(tmp_path, snapshot(trip(update(stop_id="01"), update(stop_id="1"))))
     put(tmp_path, "static/1/stop_times.txt", "trip_id,stop_sequence,arrival_time,stop_id\nT1,1,8:00:00,01\n")
     put(tmp_path, "static/1/stops.txt", "stop_id,stop_name\n01,Old Cross\n1,Mill\n")
+    put(tmp_path, "static/1/trips.txt", "trip_id,service_id\n")
+    put(tmp_path, "static/1/calendar.txt", "service_id\n")
     return tmp_path
 
 
@@ -51,7 +47,8 @@ def root(tmp_path) -> Path:
     "name", ["stop_boards", "feed_health", "vehicle_tracks", "events_by_timetable_in_force", "stream_route_scores"]
 )
 def test_files_give_the_same_results_as_tables(spark, messy_files, messy_sql, name):
-    assert_matches_sql(cli.named_queries()[name](spark, messy_files), messy_sql, statement(name))
+    query = getattr(examples, name, cli.named_queries()[name])
+    assert_matches_sql(query(spark, messy_files), messy_sql, statement(name))
 
 
 def test_lookups_serve_the_published_scores_without_reading_the_feed(spark, root):
@@ -110,6 +107,27 @@ def test_running_boards_take_up_the_scores_of_a_nightly_run(spark, root):
         job.stop()
 
 
+def test_broken_files_are_no_polls_and_the_last_sound_one_stays_live(spark, root):
+    document = {"entity": [trip(update(), trip_id="sound")]}
+    put(root, f"raw/trip_updates/1/{MONDAY_MIDNIGHT + 1}.json", json.dumps(document, indent=2))
+    # Made up for the test: files that were cut off, left empty or hold something else.
+    for seconds, body in enumerate([json.dumps(document)[:-2], "", "<html>", '{"entity": {"id": "E"}}'] * 3, 2):
+        put(root, f"raw/trip_updates/1/{MONDAY_MIDNIGHT + seconds}.json", body)
+    assert rows_of(serving.live_trip_updates(spark, root), "trip_id") == [("sound",)]
+    assert rows_of(reports.snapshot_inventory(spark, root), "entity_count") == [(1,), (1,)]
+
+
+def test_live_views_read_only_the_last_dates_of_an_archive(spark, tmp_path):
+    polls = [snapshot(trip(trip_id=f"day {day}"), polled=day * 86400) for day in range(4)]
+    polls.append(snapshot(trip(trip_id="retired"), polled=0, source_id=2))
+    tables = InputTables(spark, write_tables(tmp_path / "tables", trip_snapshots=polls))
+    write_snapshots(tables.snapshots(TRIP_UPDATES), f"{tmp_path}/raw", TRIP_UPDATES)
+    live = serving.live_trip_updates(spark, tmp_path)
+    assert rows_of(live, "trip_id") == [("day 3",), ("retired",)]
+    dates = {Path(path).parent.name for path in live.inputFiles() if "poll_date" in path}
+    assert dates == {"poll_date=1970-01-01", "poll_date=1970-01-04"}
+
+
 def test_a_download_without_source_folders_is_source_zero(spark, root):
     calls = timetables.read_newest_schedule(spark, root)
     assert rows_of(calls, "source_id", "arrival_seconds", "stop_name") == [(0, 28800, "Old Cross")]

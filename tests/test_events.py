@@ -75,7 +75,9 @@ def test_pooled_totals_equal_those_of_the_events(spark, messy_dir, keys):
     assert_rows(pooled, direct)
 
 
-def test_heaps_of_copies_are_multiplied_without_being_paired(spark, tmp_path, spread_out):
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_heaps_of_copies_are_multiplied_without_being_paired(spark, tmp_path, settings, threshold):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
     copies = 3000
     data_dir = write_tables(
         tmp_path,
@@ -87,8 +89,8 @@ def test_heaps_of_copies_are_multiplied_without_being_paired(spark, tmp_path, sp
     assert rows_of(scores, "sample_size", "avg_delay_minutes", "score_1_to_5") == [(copies**3, 1.0, 4.5)]
 
 
-def test_only_a_counted_timetable_within_the_limit_is_broadcast(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("timepoint.sources.tables.BROADCAST_ROWS", 2)
+def test_only_a_measured_timetable_within_the_limit_is_broadcast(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "30"})
     data_dir = write_tables(tmp_path, stop_times=[call(version=1)] * 3 + [call(version=2)] * 2)
     assert NetworkData(spark, data_dir).timetable().is_small
     write_tables(tmp_path, stop_times=[call(version=2)])

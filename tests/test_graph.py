@@ -9,7 +9,7 @@ import pytest
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
 from timepoint.operators.graph import connected_components, shortest_paths
-from timepoint.plans import network
+from timepoint.plans import examples
 from timepoint.plans.sql import statement
 
 LINK_COLUMNS = "tail string, head string, region int, weight bigint"
@@ -58,4 +58,4 @@ def test_travel_times_on_the_sample(spark, sample_dir, sample_sql):
     typical, cautious = (dijkstra([(*row[:2], row[column]) for row in segments], "0001") for column in (5, 6))
     fewest = dijkstra([(*row[:2], 1) for row in segments], "0001")
     expected = [(stop, typical[stop], cautious[stop], fewest[stop]) for stop in typical]
-    assert_rows(network.travel_times_from_hub(spark, sample_dir), expected)
+    assert_rows(examples.travel_times_from_hub(spark, sample_dir), expected)

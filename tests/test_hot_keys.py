@@ -84,6 +84,15 @@ def test_nearby_stops_in_a_crowd_equal_brute_force(spark, monkeypatch):
     assert_rows(found.select("stop_id", "alternative_count", "better_stop_id"), expected)
 
 
+@pytest.mark.parametrize("crowd", [0, 120])
+def test_a_crowd_does_not_change_which_stop_is_nearest(spark, crowd):
+    rows = [("here", 53.0, -8.0, 2.0), ("z near", 53 + 1e-8, -8.0, 4.0), ("a far", 53 + 5e-8, -8.0, 4.0)]
+    rows += [(f"worse{number}", 53.0, -8 + 1e-7 * (number + 1), 1.0) for number in range(crowd)]
+    stops = frame(spark, "stop_id string, stop_lat double, stop_lon double, score_1_to_5 double", rows)
+    found = better_nearby_stops(stops.withColumns({"day_type": F.lit("sunday"), "hour_bucket": F.lit("night")}))
+    assert rows_of(found.where("stop_id = 'here'"), "alternative_count", "better_stop_id") == [(2, "z near")]
+
+
 def test_a_hot_key_is_split_in_a_look_up(rows, settings):
     adaptive = "spark.sql.adaptive"
     settings(

@@ -10,7 +10,7 @@ import pytest
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
 from timepoint.operators import journeys
-from timepoint.plans import network
+from timepoint.plans import examples
 from timepoint.plans.sql import with_definitions
 
 CALL_COLUMNS = "trip_id string, stop_sequence int, stop_id string, arrival_seconds bigint, departure_seconds bigint"
@@ -60,7 +60,7 @@ def test_earliest_arrivals_on_the_sample(spark, sample_dir, sample_sql):
           AND trip_id IN (SELECT trip_id FROM planned_runs WHERE service_date = '2026-04-01')"""
     )
     expected = earliest_by_brute_force(sample_sql.execute(usable).fetchall(), "0001", 57600)
-    assert_rows(network.earliest_arrivals(spark, sample_dir), expected)
+    assert_rows(examples.earliest_arrivals(spark, sample_dir), expected)
 
 
 def likeliest_by_brute_force(calls: list[tuple], deadline: int) -> dict[str, float]:

@@ -3,16 +3,16 @@
 Payloads are encoded by hand, so that the field numbers are checked too. The broken ones are made up.
 """
 
-import gzip
 import json
 import struct
 
-from tests.builders import MONDAY_MIDNIGHT, moment, write_tables
+from tests.builders import MONDAY_MIDNIGHT, moment, put, put_poll, snapshot, trip, update, write_tables
 from tests.compare import rows_of
 from timepoint import cli
 from timepoint.config import TRIP_UPDATES, VEHICLE_POSITIONS
-from timepoint.plans import ingest
-from timepoint.sources.snapshots import read_snapshots
+from timepoint.plans import ingest, scoring, streams
+from timepoint.sources.inputs import InputTables
+from timepoint.sources.snapshots import read_snapshots, write_snapshots
 
 
 def varint(number: int) -> bytes:
@@ -94,9 +94,7 @@ def test_the_latest_decodable_attempt_lands_and_landing_again_overwrites(spark,
         (TRIP_UPDATES, 1, failed, 5, 5, None, None, None, None),
         (TRIP_UPDATES, 1, failed + 180, 1, 0, 5, 1000, 0, 0),
     ]
-    parts = out_dir.glob("raw/archive/trip_updates/*/*/*.json.gz")
-    lines = [line for part in parts for line in gzip.decompress(part.read_bytes()).splitlines()]
-    [landed] = [poll for poll in map(json.loads, lines) if "entity" in poll]
+    landed = json.loads((out_dir / f"raw/trip_updates/1/{MONDAY_MIDNIGHT}.json").read_text())
     assert landed["header"] == {"gtfs_realtime_version": "2.0", "timestamp": "1000"}
     assert landed["entity"][0] == {"id": "bare"}
     assert landed["entity"][1]["trip_update"]["trip"]["schedule_relationship"] == "CANCELED"
@@ -116,3 +114,53 @@ def test_fetched_files_are_landed_from_the_command_line(spark, tmp_path):
     cli.main(["land", str(tmp_path / "fetched"), str(tmp_path)])
     archive = read_snapshots(spark, str(tmp_path / "raw"), TRIP_UPDATES)
     assert rows_of(archive, "source_file") == [(f"raw/trip_updates/7/{MONDAY_MIDNIGHT}.json",)]
+
+
+def test_every_public_field_is_landed_and_listed(spark, tmp_path):
+    alert = field(5, field(6, 4), field(10, field(1, field(1, "Strike")), field(1, field(1, "Stailc"))))
+    duplicated = field(3, field(1, field(4, 6)), field(2, field(2, field(3, 0))), field(3), field(4, 7), field(5, -1))
+    rich = field(1, field(2, 0)) + field(2, field(2, 0), alert) + field(2, field(2, 0), duplicated)
+    other_use = HEADER + field(2, field(1, ""), field(5, "no alert"))
+    messages = [
+        message(1, rich), message(2, rich, polled=5), message(3, other_use, VEHICLE_POSITIONS), message(4, b"x")
+    ]
+    inventory = ingest.feed_field_inventory(spark, write_tables(tmp_path, feed_messages=messages), out_dir=tmp_path)
+    twice, once = (2, 5, MONDAY_MIDNIGHT), (1, MONDAY_MIDNIGHT, MONDAY_MIDNIGHT)
+    assert rows_of(inventory.drop("source_id")) == [
+        (TRIP_UPDATES, "entity.alert.cause", False, 2, 1, *twice),
+        (TRIP_UPDATES, "entity.alert.header_text.translation.text", False, 4, 2, *twice),
+        (TRIP_UPDATES, "entity.is_deleted", False, 4, 1, *twice),
+        (TRIP_UPDATES, "entity.trip_update.delay", False, 2, 1, *twice),
+        (TRIP_UPDATES, "entity.trip_update.stop_time_update.arrival.uncertainty", False, 2, 1, *twice),
+        (TRIP_UPDATES, "entity.trip_update.timestamp", False, 2, 1, *twice),
+        (TRIP_UPDATES, "entity.trip_update.trip.schedule_relationship", True, 2, 1, *twice),
+        (TRIP_UPDATES, "header.incrementality", False, 2, 1, *twice),
+        (VEHICLE_POSITIONS, "entity.id", True, 1, 1, *once),
+        (VEHICLE_POSITIONS, "header.gtfs_realtime_version", True, 1, 1, *once),
+        (VEHICLE_POSITIONS, "header.timestamp", True, 1, 1, *once),
+    ]
+    first, second = json.loads((tmp_path / "raw/trip_updates/1/5.json").read_text())["entity"]
+    assert (first["is_deleted"], first["alert"]["cause"]) == (False, "STRIKE")
+    assert (second["trip_update"]["trip"], second["trip_update"]["timestamp"]) == (
+        {"schedule_relationship": "DUPLICATED"}, "7"
+    )
+
+
+def test_streams_equal_batch_over_landed_collected_and_archived_polls(spark, tmp_path):
+    def scores_after_landing(name: str, delay: int) -> list[tuple]:
+        late = field(3, field(1, field(1, "T1"), field(5, "R1")), field(2, field(2, field(1, delay))))
+        fetched = write_tables(tmp_path / name, feed_messages=[message(1, HEADER + field(2, late))])
+        ingest.land_feed_snapshots(spark, fetched, out_dir=tmp_path)
+        streamed = rows_of(streams.stream_route_scores(spark, tmp_path, out_dir=tmp_path))
+        assert streamed == rows_of(scoring.route_scores(spark, tmp_path).drop("last_updated"))
+        return [(row[5], row[-1]) for row in streamed]
+
+    put(tmp_path, "static/1/stop_times.txt", "trip_id\n")
+    assert scores_after_landing("first", 60) == [(1.0, 1)]
+    put_poll(tmp_path, snapshot(trip(update()), polled=7))
+    assert scores_after_landing("repeated", 60) == [(0.5, 2)]
+    assert len(list(tmp_path.glob("streams/*"))) == 1
+    assert scores_after_landing("corrected", 180) == [(1.5, 2)]
+    history = write_tables(tmp_path / "history", trip_snapshots=[snapshot(trip(update()), polled=n) for n in (6, 7)])
+    write_snapshots(InputTables(spark, history).snapshots(TRIP_UPDATES), f"{tmp_path}/raw", TRIP_UPDATES)
+    assert scores_after_landing("with history", 180) == [(1.0, 3)]

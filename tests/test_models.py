@@ -16,7 +16,7 @@ from timepoint.models.trip_matching import match_vehicles_to_trips
 from timepoint.operators.scoring import delay_totals
 from timepoint.operators.vehicles import FIX_KEY, vehicle_steps
 from timepoint.operators.visits import RUN_KEY, along_run, run_summaries
-from timepoint.plans.defaults import FIRST_TEST_DATE
+from timepoint.plans.examples import FIRST_TEST_DATE
 from timepoint.plans.network_data import NetworkData
 from timepoint.plans.sql import with_definitions
 from timepoint.sources.scratch import materialize

@@ -15,7 +15,7 @@ from timepoint.jobs.layout import DataFolder
 from timepoint.jobs.nightly import read_all_scores, run_nightly
 from timepoint.sources.exports import export_scores_csv, read_scores_csv
 from timepoint.sources.inputs import InputTables
-from timepoint.sources.schedule import MissingTimetableError, read_timetable
+from timepoint.sources.schedule import MissingTimetableError
 from timepoint.sources.snapshots import read_snapshots, stream_snapshots, write_snapshots
 from timepoint.streaming.feeds import stream_entities
 
@@ -56,9 +56,11 @@ def test_a_run_writes_five_tables_and_two_exports(spark, root):
         ("vehicle_positions", 0, None),
     ]
     assert_rows(read_all_scores(DataFolder(spark, root)), SCORES)
-    assert [path.name for path in root.glob("tables/stop_events/*/service_date=*")] == [f"service_date={MONDAY}"]
-    [_] = root.glob("exports/route_scores.csv/*.csv")
-    [export] = root.glob("exports/stop_scores.csv/*.csv")
+    quarantined = spark.read.parquet(str(root / "quarantine/trip_updates"))
+    assert rows_of(quarantined, "run_timestamp", "reason") == [(MONDAY_MIDNIGHT + 360, "corrupt")]
+    assert [path.name for path in root.glob("tables/stop_events/service_date=*")] == [f"service_date={MONDAY}"]
+    [_, export] = sorted(root.glob("exports/[!.]*"))
+    assert export.name == "stop_scores.csv"
     exported = {row["stop_id"]: row for row in csv.DictReader(export.read_text().splitlines())}
     assert (exported["01"]["stop_name"], exported["01"]["stop_lon"]) == ('Mill, "Old"', "")
 
@@ -104,11 +106,13 @@ def test_a_collectors_files_can_be_streamed_continuously(spark, root):
         job.stop()
 
 
-def test_a_large_export_is_split_and_blank_lines_are_skipped(spark, tmp_path):
-    scores = frame(spark, "day_type string, sample_size bigint", [("weekday", size) for size in range(10)])
-    export_scores_csv(scores, str(tmp_path / "split"), rows_per_file=4)
-    assert len(list(tmp_path.glob("split/*.csv"))) == 3
-    assert_rows(read_scores_csv(spark, str(tmp_path / "split"), scores.schema), scores)
+def test_an_export_is_one_file_that_replaces_the_last_and_blank_lines_are_skipped(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "4"})
+    for count in (20, 10):
+        scores = frame(spark, "day_type string, sample_size bigint", [("weekday", size) for size in range(count)])
+        export_scores_csv(scores.repartition(3), str(tmp_path / "scores.csv"))
+    assert len((tmp_path / "scores.csv").read_text().splitlines()) == 11
+    assert_rows(read_scores_csv(spark, str(tmp_path / "scores.csv"), scores.schema), scores)
     put(tmp_path, "edited.csv", "day_type,sample_size\n\nweekday,\n\n")
     assert rows_of(read_scores_csv(spark, str(tmp_path / "edited.csv"), scores.schema)) == [("weekday", None)]
 
@@ -126,23 +130,25 @@ def test_collected_files_and_the_archive_are_read_together(spark, root):
     write_snapshots(tables.snapshots(TRIP_UPDATES), str(root / "raw"), TRIP_UPDATES)
     both = read_snapshots(spark, str(root / "raw"), TRIP_UPDATES).where("source_id = 5")
     sizes = both.select(both.run_timestamp - MONDAY_MIDNIGHT, entity_count())
-    assert rows_of(sizes) == [(180, 1), (360, 0), (720, 0)]
+    assert rows_of(sizes) == [(180, 1), (720, 0)]
 
 
 def test_a_collectors_files_do_not_make_the_archive_move(spark, root, settings, capsys):
     tables = InputTables(spark, write_tables(root / "tables", trip_snapshots=[snapshot(source_id=9)]))
     write_snapshots(tables.snapshots(TRIP_UPDATES), str(root / "raw"), TRIP_UPDATES)
-    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20"})
     both = read_snapshots(spark, str(root / "raw"), TRIP_UPDATES, by_date=True)
     both.explain()
     plan = capsys.readouterr().out
-    assert (plan.count("- Exchange "), plan.count("FileScan json")) == (1, 2)
-    assert rows_of(both, "source_id") == [(0,), (5,), (5,), (9,)]
-
-
-def test_a_table_missing_from_the_newest_download_comes_from_the_one_before(spark, root, caplog):
-    put(root, "static/1001/stop_times.txt", "trip_id\nnewest\n")
-    timetable = read_timetable(spark, str(root / "static"))
-    assert rows_of(timetable.stop_times, "trip_id") == [("newest",)]
-    assert rows_of(timetable.trips, "trip_id") == [("007",), ("7",)]
-    assert "has no trips.txt" in caplog.text
+    assert (plan.count("- Exchange "), plan.count("FileScan json")) == (1, 1)
+    assert rows_of(both, "source_id") == [(0,), (5,), (9,)]
+
+
+@pytest.mark.parametrize("names", [[], ["stop_times", "trips", "calendar"]], ids=len)
+def test_a_newest_download_that_lacks_a_table_fails_before_any_write(spark, root, names):
+    (root / "static/1001").mkdir()
+    for name in names:
+        put(root, f"static/1001/{name}.txt", "trip_id\n")
+    with pytest.raises(MissingTimetableError, match="1001, has no .*stops.txt"):
+        run_nightly(spark, root)
+    assert not (root / "tables").exists()

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from tests.builders import snapshot, write_tables
+from timepoint.config import TRIP_UPDATES
 from timepoint.plans import operations, reports
 from timepoint.plans.network_data import NetworkData
+from timepoint.sources.tables import size_in_memory
 
 
 @pytest.fixture
@@ -21,18 +24,19 @@ def final_plan(settings, capsys):
     return run
 
 
-def test_scoring_is_one_pruned_scan_and_one_shuffle_of_totals(spark, sample_dir, final_plan):
+def test_scoring_is_one_pruned_scan_and_shuffles_only_totals(spark, sample_dir, final_plan):
     plan = final_plan(NetworkData(spark, sample_dir).route_scores())
     [feed_scan] = [line for line in plan.splitlines() if "trip_snapshots" in line]
     assert not re.search("source_file|start_time|schedule_relationship|vehicle", feed_scan)
     assert plan.count("EqualTo(schedule_version") == 3
-    assert len(re.findall(r"- Exchange ", plan)) == 1 and "partial_count" in plan
+    assert all("partial_" in shuffled for shuffled in re.findall(r"- Exchange .*\n(.*)", plan))
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
 def test_events_are_shuffled_only_to_meet_the_table_that_is_large(spark, sample_dir, final_plan, settings, monkeypatch):
     data = NetworkData(spark, sample_dir)
-    monkeypatch.setattr("timepoint.sources.tables.BROADCAST_ROWS", data.current("trips").count())
+    monkeypatch.setattr("timepoint.sources.tables.COMPRESSION_ALLOWANCE", size_in_memory(data.current("trips")))
     settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
     plan = final_plan(data.events())
     assert plan.count("BroadcastHashJoin") == 2 and len(re.findall(r"- Exchange ", plan)) == 2
@@ -48,3 +52,10 @@ def test_sliced_windows_read_their_feed_once(spark, sample_dir, final_plan, quer
 
 def test_feed_health_does_not_read_payloads(spark, sample_dir, final_plan):
     assert not re.search("stop_time_update|latitude", final_plan(reports.feed_health(spark, sample_dir)))
+
+
+def test_a_retired_source_does_not_widen_the_scan_for_live_snapshots(spark, tmp_path, final_plan):
+    polls = [snapshot(polled=day * 86400) for day in range(1, 6)] + [snapshot(polled=7, source_id=2)]
+    plan = final_plan(NetworkData(spark, write_tables(tmp_path, trip_snapshots=polls)).live(TRIP_UPDATES))
+    spans = re.findall(r"GreaterThanOrEqual\(run_timestamp,(\d+)\),LessThanOrEqual\(run_timestamp,(\d+)\)", plan)
+    assert spans == [("7", "7"), ("432000", "432000")]

@@ -12,7 +12,7 @@ from timepoint import schemas
 from timepoint.config import TRIP_UPDATES
 from timepoint.jobs.layout import DataFolder, restored_events, stored_entities
 from timepoint.jobs.repair import merge_entities
-from timepoint.plans import ingest
+from timepoint.plans import ingest, scoring
 from timepoint.plans.network_data import NetworkData
 from timepoint.sources.deliveries import parse_deliveries
 
@@ -63,7 +63,7 @@ def test_loads_can_come_in_any_order_twice_and_be_interrupted(spark, tmp_path, c
     folder, landed = DataFolder(spark, tmp_path / "out"), data.read("landed_files")
     folder.entity_table(TRIP_UPDATES).overwrite(stored_entities(data.snapshots(TRIP_UPDATES)))
 
-    with crash(after_commits=1):
+    with crash(after_writes=1):
         merge_entities(folder, landed.where("delivery_id > 2"), TRIP_UPDATES)
     for load in ["delivery_id > 2", "delivery_id <= 2", "true"]:
         merged = merge_entities(folder, landed.where(load), TRIP_UPDATES)
@@ -79,8 +79,7 @@ def test_a_backfill_rewrites_only_the_dates_that_change(spark, tmp_path, crash):
         stop_times=[call()],
     )
     out_dir = tmp_path / "out"
-    with crash(after_commits=1):
-        ingest.backfill_stop_events(spark, data_dir, out_dir=out_dir)
+    scoring.stop_events(spark, data_dir, out_dir=out_dir)
     table = DataFolder(spark, out_dir).event_table()
     untouched = table.read(["20240101"]).inputFiles()
 
@@ -91,13 +90,22 @@ def test_a_backfill_rewrites_only_the_dates_that_change(spark, tmp_path, crash):
         ("20240103", 0, 0, 2, 2, 20),
         (None, 1, 0, 0, 1, 10),
     ]
-    assert table.partitions() == ["20240101", "20240103", "undated"]
+    assert rows_of(spark.read.parquet(table.path), "service_date") == [
+        ("20240101",), *[("20240103",)] * 2, ("undated",)
+    ]
     assert table.read(["20240101"]).inputFiles() == untouched
 
     repaired = sorted(table.read().inputFiles())
     ingest.backfill_stop_events(spark, data_dir, out_dir=out_dir)
     assert sorted(table.read().inputFiles()) == repaired
 
+    expected = rows_of(table.read())
+    for writes in (1, 2):
+        with crash(after_writes=writes):
+            ingest.backfill_stop_events(spark, data_dir, out_dir=tmp_path / "interrupted")
+    ingest.backfill_stop_events(spark, data_dir, out_dir=tmp_path / "interrupted")
+    assert rows_of(DataFolder(spark, tmp_path / "interrupted").event_table().read()) == expected
+
 
 @pytest.mark.parametrize("names", [["latest"], ["latest", "7", "-3", "9" * 30]], ids=len)
 def test_a_file_is_replaced_whatever_its_name_and_poll_time(spark, tmp_path, names):

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import write_tables
+from tests.builders import put, snapshot, trip, update, write_tables
 from tests.compare import assert_rows, rows_of
 from timepoint import cli
 from timepoint.jobs.layout import DataFolder
@@ -63,6 +63,45 @@ def test_profile_of_odd_files(spark, tmp_path):
     assert_rows(timetables.load_schedule_versions(spark, data_dir), expected_profile(ODD_FILES))
 
 
+def test_files_on_disk_give_the_same_profile(spark, tmp_path):
+    for one in ODD_FILES:
+        put(tmp_path, one["file_path"], one["body"] or "")
+    assert_rows(timetables.load_schedule_versions(spark, tmp_path), expected_profile(ODD_FILES))
+
+
+def test_one_file_is_read_by_several_tasks(spark, tmp_path, settings):
+    put(tmp_path, "static/1/stop_times.txt", "stop_id,trip_id\r\n" + "".join(f'"S,1",{n}\r\n' for n in range(5000)))
+    settings({"spark.sql.files.maxPartitionBytes": "8k"})
+    records = schedule.read_schedule_records(spark, f"{tmp_path}/static")
+    assert len(records.inputFiles()) > 5
+    assert rows_of(schedule.text_table(records, "stop_times"), "stop_id", "trip_id") == sorted(
+        ("S,1", str(n)) for n in range(5000)
+    )
+
+
+def test_a_rollover_scores_each_source_by_its_own_files_of_that_week(spark, tmp_path):
+    calls = "trip_id,stop_sequence,arrival_time\n"
+    files = [
+        file("stop_times.txt", calls + "T1,1,8:00:00\n", version=1),
+        file("stop_times.txt", calls + "T1, 1 ,8:00:00\n", 2, version=1),
+        file("trips.txt", "trip_id,service_id\nT1,007\n", 2, version=1),
+        file("calendar.txt", "service_id,saturday\n007,1\n7,0\n", 2, version=1),
+        file("stop_times.txt", calls + "T1,1,12:00:00\n" * 2, version=2),
+        file("stop_times.txt", calls + "T1,1,8:00:00\n", 2, version=2),
+    ]
+    polls = [snapshot(trip(*[update()] * 30)), snapshot(trip(*[update(delay=600)] * 30), source_id=2)]
+    write_tables(tmp_path, schedule_files=files, trip_snapshots=polls)
+    for _ in range(2):
+        assert rows_of(timetables.weekly_timetable_rollover(spark, tmp_path, out_dir=tmp_path)) == [
+            (1, "R1", "saturday", "am_peak", 30, 0.0, 1.0, None, None, None),
+            (1, "R1", "weekday", "am_peak", 30, 100.0, 4.5, None, None, None),
+            (2, "R1", "saturday", "am_peak", 0, None, None, 30, 1.0, None),
+            (2, "R1", "weekday", "am_peak", 30, 0.0, 1.0, 30, 4.5, -3.5),
+            (2, "R1", "weekday", "midday", 60, 100.0, 4.5, 0, None, None),
+        ]
+    assert "midday" in (tmp_path / "exports/route_scores.csv").read_text()
+
+
 def test_profile_of_the_sample(spark, sample_dir):
     files = pq.read_table(f"{sample_dir}/schedule_files.parquet").to_pylist()
     assert_rows(timetables.load_schedule_versions(spark, sample_dir), expected_profile(files))
@@ -91,9 +130,10 @@ def test_a_very_long_quoted_cell_is_read_whole(spark, tmp_path):
     assert rows_of(calls, "stop_name") == [(name,)]
 
 
-def test_no_download_fails_clearly(spark, tmp_path):
+@pytest.mark.parametrize("query", [timetables.read_newest_schedule, timetables.weekly_timetable_rollover])
+def test_no_download_fails_clearly(spark, tmp_path, query):
     with pytest.raises(schedule.MissingTimetableError):
-        timetables.read_newest_schedule(spark, write_tables(tmp_path))
+        query(spark, write_tables(tmp_path))
 
 
 def test_reloading_a_version_replaces_only_that_version(spark, tmp_path):

@@ -6,12 +6,15 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from timepoint.cli import named_queries
-from timepoint.plans import sql
+from timepoint.plans import examples, sql
 
-QUERIES = named_queries()
+QUERIES = {name: getattr(examples, name, query) for name, query in named_queries().items()}
 STATED = [name for name in QUERIES if resources.files(sql).joinpath(f"{name}.sql").is_file()]
 BATCH_QUERIES = [name for name in STATED if not name.startswith("stream_")]
 
+# The messy network has too few runs for any advice.
+ON_MESSY = [name for name in BATCH_QUERIES if name != "running_time_advice"]
+
 # The messy network is too small or too dense to put these to a real test, or they are the core.
 ALSO_ON_SAMPLE = [
     "stop_events",
@@ -27,10 +30,11 @@ ALSO_ON_SAMPLE = [
     "unusual_route_days",
     "better_nearby_stops",
     "delay_corridors",
+    "running_time_advice",
 ]
 
 
-@pytest.mark.parametrize("name", BATCH_QUERIES)
+@pytest.mark.parametrize("name", ON_MESSY)
 def test_messy_network(spark, messy_dir, messy_sql, name):
     assert_matches_sql(QUERIES[name](spark, messy_dir), messy_sql, sql.statement(name))
 

@@ -9,12 +9,10 @@ from tests.compare import rows_of
 from timepoint.jobs.incremental import RouteScoreLoads
 from timepoint.jobs.layout import DataFolder
 from timepoint.jobs.timetables import StopHistory
-from timepoint.operators.scoring import ROUTE_KEY, delay_totals
 from timepoint.plans.scoring import incremental_route_scores
-from timepoint.sources import files
 from timepoint.sources.partitioned import PartitionedTable
 from timepoint.sources.scratch import materialize, scratch_block
-from timepoint.sources.tables import FollowedTable, write_table
+from timepoint.sources.tables import FollowedTable, broadcast_if_small, write_table
 
 COLUMNS = "key string, day int"
 
@@ -26,64 +24,58 @@ def table(spark, tmp_path) -> PartitionedTable:
     return PartitionedTable.shaped_like(rows, str(tmp_path / "table"), "day")
 
 
-def test_replacing_changes_adds_and_drops_partitions(spark, table):
-    table.replace(frame(spark, COLUMNS, [("c", 3)]), [2], progress=7)
-    assert (rows_of(table.read()), table.progress()) == ([("a", 1), ("c", 3)], 7)
-    assert rows_of(table.read([2, 3])) == [("c", 3)]
-
-
-def test_rows_cannot_slip_into_a_partition_that_stays(spark, table):
-    with pytest.raises(ValueError, match="not being replaced"):
-        table.replace(frame(spark, COLUMNS, [("c", 1)]), [2])
-    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
-
+def plain_rows(table: PartitionedTable) -> list[tuple]:
+    """The table as any reader of Parquet sees it."""
+    rows = rows_of(table.spark.read.parquet(table.path))
+    assert rows == rows_of(table.read())
+    return rows
 
-def test_new_keys_are_added_without_rewriting_their_partition(spark, table):
-    before = set(table.read().inputFiles())
-    table.upsert(frame(spark, COLUMNS, [("c", 1)]), ["key"])
-    assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", 1)]
-    assert before < set(table.read().inputFiles())
 
+def test_replacing_changes_adds_and_drops_partitions(spark, table):
+    table.replace(frame(spark, COLUMNS, [("c", 3)]), [2])
+    assert plain_rows(table) == [("a", 1), ("c", 3)]
+    assert rows_of(table.read([2, 3])) == [("c", 3)]
+    table.overwrite(frame(spark, COLUMNS, [("d", 2)]))
+    assert plain_rows(table) == [("d", 2)]
+    table.overwrite(frame(spark, COLUMNS, []))
+    assert plain_rows(table) == []
 
-def test_settled_rows_are_copied_only_once(spark, table):
-    def rename(old: str, new: str):
-        return table.revise(frame(spark, "key string", [(old,)]), lambda rows: rows.replace(old, new))
 
-    table.replace(frame(spark, COLUMNS, [("settled", 1), ("x", 1)]), [1])
-    assert rows_of(rename("x", "y")) == [("x", 1)]
-    before = set(table.read().inputFiles())
-    rename("y", "z")
-    assert rows_of(table.read()) == [("b", 2), ("settled", 1), ("z", 1)]
-    assert len(before & set(table.read().inputFiles())) == 2
+def test_a_revision_leaves_the_files_of_other_partitions_alone(spark, table):
+    untouched = table.read([2]).inputFiles()
+    table.upsert(frame(spark, COLUMNS, [("a", 1), ("c", 1)]), ["key"])
+    table.revise(frame(spark, "key string", [("a",)]), lambda rows: rows.replace(1, 3))
+    assert plain_rows(table) == [("a", 3), ("b", 2), ("c", 1)]
+    assert table.read([2]).inputFiles() == untouched
 
 
-def test_a_partition_of_too_many_pieces_is_rewritten_as_one(spark, table, monkeypatch):
-    monkeypatch.setattr("timepoint.sources.partitioned.MAX_PIECES", 3)
-    for key in "xyz":
-        table.upsert(frame(spark, COLUMNS, [(key, 1)]), ["key"])
-    assert rows_of(table.read([1]), "key") == [("a",), ("x",), ("y",), ("z",)]
-    assert len({Path(path).parent for path in table.read([1]).inputFiles()}) == 2
+def test_a_rebuild_that_fails_leaves_the_old_table(spark, table, tmp_path):
+    failing = frame(spark, COLUMNS, [("c", 1)]).repartition(1).where(
+        "raise_error('simulated crash') IS NULL OR rand() < 0"
+    )
+    whole = str(tmp_path / "whole")
+    write_table(table.read(), whole)
+    for rebuild in (table.overwrite, lambda rows: write_table(rows, whole)):
+        with pytest.raises(Exception, match="simulated crash"):
+            rebuild(failing)
+    assert plain_rows(table) == rows_of(spark.read.parquet(whole)) == [("a", 1), ("b", 2)]
 
 
-def test_a_change_that_dies_before_its_commit_is_invisible(spark, table, monkeypatch):
-    def die(*_):
-        raise OSError("simulated crash")
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_a_step_that_is_replayed_takes_effect_once(table, crash, writes):
+    def postpone() -> None:
+        table.replace_once(7, table.read().selectExpr("key", "day + 1 AS day"), table.partitions())
 
-    monkeypatch.setattr(files, "create_text", die)
-    with pytest.raises(OSError):
-        table.replace(frame(spark, COLUMNS, [("c", 1)]), [1, 2], progress=1)
-    assert (rows_of(table.read()), table.progress()) == ([("a", 1), ("b", 2)], None)
-    assert len(table.superseded_paths()) == 1
+    with crash(after_writes=writes):
+        postpone()
+    postpone()
+    assert plain_rows(table) == [("a", 2), ("b", 3)]
 
 
-def test_a_writer_removes_only_its_own_old_revisions(spark, table):
-    [from_an_earlier_run] = Path(table.path).glob("revision=*")
-    for key in "wxyz":
-        before = table.read()
-        table.replace(frame(spark, COLUMNS, [(key, 1)]), [1, 2])
-    assert rows_of(before) == [("y", 1)]
-    assert len(list(Path(table.path).glob("revision=*"))) == 3
-    assert str(from_an_earlier_run) in table.superseded_paths()
+def test_a_few_wide_rows_are_not_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    narrow, wide = (frame(spark, "key string", [("x" * width,)] * 10) for width in (10, 1000))
+    assert broadcast_if_small(narrow) is not narrow and broadcast_if_small(wide) is wide
 
 
 def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_block(spark):
@@ -107,19 +99,24 @@ def test_a_followed_table_outlasts_an_overwrite_that_fails(spark, tmp_path):
     assert rows_of(followed.latest()) == [(2,)]
 
 
-def test_a_load_counts_once_however_often_it_is_offered(spark, tmp_path, crash):
-    def events(count: int):
-        columns = "route_id string, day_type string, hour_bucket string, delay_seconds int"
-        return delay_totals(frame(spark, columns, [("R", "weekday", "night", 60)] * count), ROUTE_KEY)
+def test_loads_go_on_from_the_last_landing_and_refuse_contradictions(spark, tmp_path, crash):
+    def load(*cutoffs: int) -> list[tuple]:
+        scores = incremental_route_scores(spark, tmp_path, cutoffs=list(map(moment, cutoffs)), out_dir=tmp_path)
+        return rows_of(scores, "load_number", "new_events", "sample_size", "score_1_to_5")
+
+    write_tables(tmp_path, trip_snapshots=[snapshot(trip(*[update()] * 29), polled=100)], stop_times=[call()])
+    with crash(after_writes=1):
+        load(200)
+    assert load(200) == load(200) == [(1, 29, 29, None), (2, 0, 29, None)]
+    add_rows(tmp_path, "trip_snapshots", [snapshot(trip(update()), polled=300)])
+    assert load(200)[1:] == [(2, 0, 29, None), (3, 1, 30, 4.5)]
+    assert rows_of(RouteScoreLoads(DataFolder(spark, tmp_path)).current(), "sample_size") == [(30,)]
 
-    with crash(after_commits=1):
-        RouteScoreLoads(DataFolder(spark, tmp_path)).apply(1, events(29))
-    loads = RouteScoreLoads(DataFolder(spark, tmp_path))
-    for number, count in [(1, 29), (2, 0), (3, 1), (2, 50)]:
-        loads.apply(number, events(count))
-    history = rows_of(loads.history(), "load_number", "new_events", "sample_size", "score_1_to_5")
-    assert history == [(1, 29, 29, None), (2, 0, 29, None), (3, 1, 30, 4.5)]
-    assert (loads.applied_loads(), rows_of(loads.current(), "sample_size")) == ([1, 2, 3], [(30,)])
+    with pytest.raises(ValueError, match="cutoff lies inside"):
+        load(200, 250)
+    add_rows(tmp_path, "trip_snapshots", [snapshot(trip(update()), polled=150)])
+    with pytest.raises(ValueError, match="come or gone"):
+        load(200)
 
 
 def test_nightly_loads_leave_what_lands_after_the_cutoff_for_the_next(spark, tmp_path):
@@ -141,7 +138,7 @@ def test_stop_versions_merge_once_and_in_order(spark, tmp_path, crash):
         return frame(spark, columns, [("1", name, None, None) for name in names])
 
     history = StopHistory(DataFolder(spark, tmp_path))
-    with crash(after_commits=2):
+    with crash(after_writes=2):
         history.merge(10, stops("Mill"))
         history.merge(20, stops())
     for version, listed in [(10, stops("Mill")), (20, stops()), (30, stops("Mill")), (40, stops(None, "Mill"))]:

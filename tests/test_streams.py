@@ -7,7 +7,7 @@ import pytest
 from tests.builders import add_rows, call, snapshot, trip, update, write_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.messy import messy_tables
-from timepoint.plans import streams
+from timepoint.plans import examples, streams
 from timepoint.plans.sql import statement
 
 FEED_TABLES = ("trip_snapshots", "vehicle_snapshots")
@@ -27,6 +27,14 @@ STREAMS = {
     "stream_vehicle_delays": "stream_vehicle_delays",
 }
 
+# The write of a batch after which it has been added to the stream's state, where that is not the first.
+LAST_STATE_WRITE = {
+    "stream_stop_visits": 2,
+    "stream_route_delay_windows": 2,
+    "stream_delay_alerts": 2,
+    "stream_vehicle_delays": 3,
+}
+
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_arrivals_with_a_crash_between(spark, messy_sql, tmp_path, crash, name):
@@ -37,13 +45,13 @@ def test_shuffled_arrivals_with_a_crash_between(spark, messy_sql, tmp_path, cras
     def run_with(part: int):
         for table, rows in shuffled.items():
             add_rows(data_dir, table, rows[part::3])
-        return getattr(streams, name)(spark, data_dir, out_dir=tmp_path / "out")
+        return getattr(examples, name, getattr(streams, name))(spark, data_dir, out_dir=tmp_path / "out")
 
     run_with(0)
     if name == "stream_entities":
         run_with(1)
     else:
-        with crash(after_commits=1):
+        with crash(after_writes=LAST_STATE_WRITE.get(name, 1)):
             run_with(1)
     assert_matches_sql(run_with(2), messy_sql, statement(STREAMS[name]))
 
@@ -74,6 +82,31 @@ def test_scores_start_afresh_with_a_new_timetable(spark, tmp_path):
     assert buckets() == [("midday", 1)]
 
 
+def test_a_restart_without_new_polls_shows_new_stop_names(spark, tmp_path):
+    write_tables(tmp_path, trip_snapshots=[snapshot(trip(update()))], stop_times=[call()])
+    for version, name in enumerate(["Old Mill", "New Mill"]):
+        add_rows(tmp_path, "stops", [{"schedule_version": version, "stop_id": "S1", "stop_name": name}])
+        scores = streams.stream_stop_scores(spark, tmp_path, out_dir=tmp_path)
+        assert rows_of(scores, "stop_name", "sample_size") == [(name, 1)]
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "later"),
+    [
+        (streams.stream_route_delay_windows, "delay_windows/windows", 900),
+        (streams.stream_delay_alerts, "delay_alerts/alerts", 3600),
+    ],
+)
+def test_a_batch_leaves_the_files_of_settled_rows_alone(spark, tmp_path, query, table, later):
+    def files_after(polled: int) -> set:
+        add_rows(tmp_path, "trip_snapshots", [snapshot(trip(update(delay=400)), polled=polled)])
+        query(spark, tmp_path, out_dir=tmp_path)
+        return set(tmp_path.glob(f"streams/{table}/*/*.parquet"))
+
+    assert set() < files_after(0) < files_after(later)
+    assert spark.read.parquet(f"{tmp_path}/streams/{table}").count() == 2
+
+
 def test_snapshots_that_land_too_late_are_set_aside_whole(spark, messy_dir, messy_sql, tmp_path):
     streams.stream_route_delay_windows(spark, messy_dir, out_dir=tmp_path)
     too_late = "SELECT source_file, entity FROM trip_snapshots WHERE epoch(landed_at) > run_timestamp + 3600"

@@ -5,7 +5,8 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime
+from pathlib import Path
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -20,8 +21,7 @@ from timepoint.operators.reports import top_summary
 from timepoint.plans import ingest, models, network, operations, reports, scoring, serving, streams, timetables
 from timepoint.session import session_builder
 from timepoint.sources.messages import read_message_files
-from timepoint.sources.partitioned import PartitionedTable
-from timepoint.sources.schedule import read_schedule_files, schedule_versions
+from timepoint.sources.schedule import read_schedule_records, schedule_versions
 from timepoint.sources.tables import read_table
 
 _PLAN_MODULES = (ingest, timetables, scoring, serving, reports, operations, network, models, streams)
@@ -45,23 +45,16 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
-    polls = land_messages(DataFolder(spark, options.root), read_message_files(spark, options.messages))
-    polls.groupBy("feed").sum("attempts", "rejected", "entity_count").show(truncate=False)
+    descriptors = options.descriptors and options.descriptors.read_bytes()
+    landing = land_messages(DataFolder(spark, options.root), read_message_files(spark, options.messages), descriptors)
+    landing.report().groupBy("feed").sum("attempts", "rejected", "entity_count").show(truncate=False)
 
 
 def _load_timetable(spark: SparkSession, options: argparse.Namespace) -> None:
     folder = DataFolder(spark, options.root)
-    files = read_schedule_files(spark, folder.static, options.version or schedule_versions(spark, folder.static)[-1])
-    load_schedules(folder, files)
-    profile_schedules(folder, files).groupBy("table_name").max("row_count").show(truncate=False)
-
-
-def _table(spark: SparkSession, options: argparse.Namespace) -> None:
-    table = PartitionedTable.open(spark, options.path)
-    if options.superseded:
-        print(*table.superseded_paths(), sep="\n")
-    else:
-        table.read().show(truncate=60)
+    version = options.version or schedule_versions(spark, folder.static)[-1]
+    columns = load_schedules(folder, read_schedule_records(spark, folder.static, version), [version])
+    profile_schedules(folder, columns, [version]).groupBy("table_name").max("row_count").show(truncate=False)
 
 
 def _as_type(kind: Any, value: Any) -> Any:
@@ -79,17 +72,14 @@ def _as_type(kind: Any, value: Any) -> Any:
 
 
 def query_arguments(query: Callable[..., DataFrame], given: dict[str, Any]) -> dict[str, Any]:
-    """The keyword arguments for a named query. Its clocks show the present unless they are given."""
-    kinds = {
-        name: parameter.annotation
-        for name, parameter in inspect.signature(query).parameters.items()
-        if parameter.kind is parameter.KEYWORD_ONLY
-    }
+    """The keyword arguments for a named query."""
+    keywords = [one for one in inspect.signature(query).parameters.values() if one.kind is one.KEYWORD_ONLY]
+    kinds = {parameter.name: parameter.annotation for parameter in keywords}
     if unknown := given.keys() - kinds.keys():
         raise SystemExit(f"{query.__name__} does not take {', '.join(sorted(unknown))}; it takes {list(kinds)}")
-    present = datetime.now(timezone.utc)
-    clocks = {"now": int(present.timestamp()), "as_of": present}
-    arguments = {name: value for name, value in clocks.items() if name in kinds}
+    if missing := [one.name for one in keywords if one.default is one.empty and one.name not in given]:
+        raise SystemExit(f"{query.__name__} needs --set for {', '.join(missing)}")
+    arguments = {}
     for name, value in given.items():
         try:
             arguments[name] = _as_type(kinds[name], value)
@@ -128,17 +118,13 @@ def _parser() -> argparse.ArgumentParser:
     land.set_defaults(run=_land)
     land.add_argument("messages", help="a folder of <feed>/<source_id>/<run_timestamp>.pb files")
     land.add_argument("root", help="the data folder")
+    land.add_argument("--descriptors", type=Path, help="a descriptor set of the format with a publisher's extensions")
 
     load = commands.add_parser("load-timetable", help="load a download's CSV files as tables")
     load.set_defaults(run=_load_timetable)
     load.add_argument("root", help="the folder that holds static/<version>/")
     load.add_argument("--version", type=int, help="the download to load; by default the newest")
 
-    table = commands.add_parser("table", help="show a table that a job or stream updates in place")
-    table.set_defaults(run=_table)
-    table.add_argument("path", help="the folder that holds _commits/")
-    table.add_argument("--superseded", action="store_true", help="list the paths that it no longer needs instead")
-
     query = commands.add_parser("query", help="run a named query")
     query.set_defaults(run=_query)
     query.add_argument("name", choices=named_queries(), metavar="name")

@@ -1,5 +1,8 @@
 """Tables that are brought up to date from new input alone."""
 
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +15,6 @@ from timepoint.jobs.layout import DataFolder
 from timepoint.operators.scoring import ROUTE_KEY, with_metrics
 from timepoint.operators.visits import RUN_KEY
 from timepoint.sources.partitioned import PartitionedTable
-from timepoint.sources.scratch import materialize
 
 _LOAD_SCORES = schemas.struct(
     load_number=schemas.INT,
@@ -25,6 +27,10 @@ _LOAD_SCORES = schemas.struct(
     delay_square_sum=T.DecimalType(38, 0),
 )
 
+_APPLIED_LOADS = schemas.struct(until_micros=schemas.LONG, snapshot_count=schemas.LONG, load_number=schemas.INT)
+_EPOCH = datetime.fromtimestamp(0, timezone.utc)
+_EARLIEST_MICROS = -(2**62)
+
 _DAILY_SKETCHES = schemas.struct(
     stop_id=schemas.TEXT,
     service_date=schemas.DATE,
@@ -38,30 +44,67 @@ SKETCH_BITS = 14
 
 
 class RouteScoreLoads:
-    """All-history route scores as they stood after each load of events."""
+    """All-history route scores as they stood after each load of snapshots.
+
+    A load takes what landed from the end of the one before it until its own end. Its scores are a
+    partition of their own, and its end is recorded after them, so a load that stops is simply done again.
+    """
 
     def __init__(self, folder: DataFolder, rules: ScoringRules = STANDARD_RULES):
         self.rules = rules
         self.table = PartitionedTable(folder.spark, folder.table("route_score_loads"), _LOAD_SCORES, "load_number")
-
-    def applied_loads(self) -> list[int]:
-        """The loads that are counted, in the order in which they were applied."""
-        return self.table.progress() or []
-
-    def apply(self, load_number: int, totals: DataFrame) -> None:
-        """Add a load's totals per route and bucket to the latest. One that is already applied is ignored."""
-        applied = self.applied_loads()
-        if load_number in applied:
-            return
+        self.applied = PartitionedTable(folder.spark, folder.table("applied_loads"), _APPLIED_LOADS, "load_number")
+
+    def catch_up(
+        self,
+        snapshots: DataFrame,
+        totals_of: Callable[[DataFrame], DataFrame],
+        cutoffs: Sequence[datetime] = (),
+        with_rest: bool = True,
+    ) -> None:
+        """Apply a load up to each cutoff that is new, and ``with_rest`` one of all that has landed since.
+
+        Raises ValueError if the cutoffs or the landing times contradict the loads that are already applied.
+        """
+        applied = self.applied.read().orderBy("load_number").collect()
+        ends = [_EARLIEST_MICROS, *(load.until_micros for load in applied)]
+        due = sorted({(cutoff.astimezone() - _EPOCH) // timedelta(microseconds=1) for cutoff in cutoffs} - set(ends))
+        if due and due[0] < ends[-1]:
+            raise ValueError("A cutoff lies inside a load that is already applied")
+
+        def landed(since: int, until: int) -> DataFrame:
+            first, last = (F.timestamp_micros(F.lit(micros)) for micros in (since, until - 1))
+            return snapshots.where(F.col("landed_at").between(first, last))
+
+        if applied and landed(ends[0], ends[-1]).count() != sum(load.snapshot_count for load in applied):
+            raise ValueError("Snapshots have come or gone inside loads that are already applied; start in a new folder")
+        ends += due
+        if with_rest:
+            [last_landing] = snapshots.agg(F.unix_micros(F.max("landed_at"))).first()
+            rest_end = ends[-1] if last_landing is None else max(last_landing + 1, ends[-1])
+            if due or rest_end > ends[-1]:
+                ends.append(rest_end)
+        for number in range(len(applied) + 1, len(ends)):
+            load = landed(ends[number - 1], ends[number])
+            self._add(number, totals_of(load))
+            record = load.agg(F.lit(ends[number]).cast("bigint"), F.count("*"), F.lit(number))
+            self.applied.replace(record.toDF(*_APPLIED_LOADS.names), clustered=True)
+
+    def _add(self, load_number: int, totals: DataFrame) -> None:
         new = totals.withColumn("new_events", F.col("sample_size"))
-        old = self.table.read(applied[-1:]).withColumn("new_events", F.lit(0)).select(new.columns)
+        old = self.table.read([load_number - 1]).withColumn("new_events", F.lit(0)).select(new.columns)
         summed = old.union(new).groupBy(*ROUTE_KEY).agg(F.sum("new_events").alias("new_events"), *summed_totals())
         scores = with_metrics(summed, self.rules).withColumn("load_number", F.lit(load_number))
-        self.table.replace(scores, [load_number], progress=[*applied, load_number], clustered=True)
+        self.table.replace(scores, [load_number], clustered=True)
+
+    def applied_loads(self) -> list[int]:
+        """The numbers of the loads that are counted."""
+        return sorted(map(int, self.applied.partitions()))
 
     def history(self) -> DataFrame:
         """The scores after every load."""
-        return self.table.read().select("load_number", *ROUTE_KEY, "new_events", *METRICS, "sample_size")
+        scores = self.table.read(self.applied_loads())
+        return scores.select("load_number", *ROUTE_KEY, "new_events", *METRICS, "sample_size")
 
     def current(self) -> DataFrame:
         """The scores after the latest load."""
@@ -82,8 +125,7 @@ class StopRunSketches:
             F.hll_sketch_agg(F.xxhash64(*RUN_KEY), SKETCH_BITS).alias("runs"),
             F.hll_sketch_agg(F.xxhash64("trip_id"), SKETCH_BITS).alias("trips"),
         )
-        stored = materialize(daily)
-        self.table.replace(stored, self.table.partitions_of(stored))
+        self.table.replace(daily)
 
     def distinct_runs(self) -> DataFrame:
         """Estimated different runs and trips per stop and week; a null week stands for all weeks."""

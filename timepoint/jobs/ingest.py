@@ -1,26 +1,29 @@
 """Getting polls in: decoding fetched messages, and checking delivered JSON files."""
 
 from collections.abc import Mapping
-from functools import reduce
+from contextlib import nullcontext
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from timepoint import schemas
 from timepoint.config import FEEDS
 from timepoint.functions.feeds import entity_count, header_epoch, poll_date, stop_update_count
 from timepoint.jobs.layout import DataFolder
-from timepoint.session import side_by_side, together
+from timepoint.session import together
 from timepoint.sources.deliveries import SOUND, check_deliveries, choose_deliveries
-from timepoint.sources.messages import decode_messages
+from timepoint.sources.landing import land_documents, with_present_content
+from timepoint.sources.messages import messages_as_json
 from timepoint.sources.partitioned import PartitionedTable
 from timepoint.sources.scratch import materialize
-from timepoint.sources.snapshots import write_snapshots
+from timepoint.sources.snapshots import POLL_KEY, has_poll_files, replacing_polls, snapshot_archive
 from timepoint.sources.tables import broadcast_if_small
 
-_POLL = ["feed", "source_id", "run_timestamp"]
+_POLL = ["feed", *POLL_KEY]
 
-# A name from the data must not become a path, so all unknown feeds share this archive.
+# A name from the data must not become a path, so an unknown feed lands in this folder under its hash.
 OTHER_FEEDS = "other"
 
 
@@ -30,46 +33,67 @@ def _quarantine(folder: DataFolder, name: str, rows: DataFrame, key: str) -> Non
     PartitionedTable.shaped_like(dated, folder.quarantine(name), "poll_date").upsert(dated, [key])
 
 
-def land_messages(folder: DataFolder, messages: DataFrame) -> DataFrame:
-    """Land the latest decodable attempt of every poll as a JSON snapshot; quarantine the undecodable.
+class Landing(NamedTuple):
+    """Every poll with its attempts and the ``message_id`` that landed, and the ``body`` of each file as read back."""
 
-    Returns one row per poll, with the size of the document as read back from the archive.
+    polls: DataFrame
+    documents: DataFrame
+
+    def report(self) -> DataFrame:
+        """The polls, each with the time and size of its document by the declared schema."""
+        parsed = F.inline(F.array(F.from_json("body", schemas.document_schema(*FEEDS))))
+        sizes = self.documents.select(*_POLL, parsed).select(
+            *_POLL,
+            header_epoch().alias("feed_timestamp"),
+            entity_count().alias("entity_count"),
+            stop_update_count().alias("stop_update_count"),
+        )
+        return self.polls.join(sizes, _POLL, "left")
+
+
+def land_messages(folder: DataFolder, messages: DataFrame, descriptors: bytes | None = None) -> Landing:
+    """Land the latest decodable attempt of every poll, whole, as a JSON file; quarantine the undecodable.
+
+    The files lie where a collector would put them, so batch jobs and streams read them like any other.
     """
-    decoded = materialize(decode_messages(messages, *FEEDS))
-    rejected = decoded.where(F.isnotnull("fault")).drop("header", "entity")
-    polls, _ = together(
+    decoded = materialize(messages_as_json(messages, descriptors))
+    rejected = decoded.where(F.isnotnull("fault")).drop("document")
+    landing, _ = together(
         folder.spark,
         lambda: _land_latest(folder, decoded),
         lambda: _quarantine(folder, "messages", rejected, "message_id"),
     )
-    return polls
+    return landing
 
 
-def _land_latest(folder: DataFolder, decoded: DataFrame) -> DataFrame:
+def _land_latest(folder: DataFolder, decoded: DataFrame) -> Landing:
     """Attempts are ranked by their ids alone. Few are superseded, so the documents need not move."""
-    is_decoded = F.isnull("fault")
+    is_decoded, feed = F.isnull("fault"), F.col("feed")
     latest = F.max(F.when(is_decoded, F.struct("received_at", "message_id")))["message_id"]
     polls = decoded.groupBy(*_POLL).agg(
         F.count("*").alias("attempts"), F.count("fault").alias("rejected"), latest.alias("message_id")
     )
-    sound, source_file = decoded.where(is_decoded), F.format_string("raw/%s/%d/%d.json", *_POLL)
+    sound = decoded.where(is_decoded)
     superseded = materialize(sound.select("message_id").join(polls, "message_id", "left_anti"))
-    snapshots = sound.join(broadcast_if_small(superseded), "message_id", "left_anti").withColumns(
-        {"source_file": source_file, "landed_at": F.col("received_at")}
-    )
-
-    def land(archive: str) -> DataFrame:
-        belongs = ~F.col("feed").isin(*FEEDS) if archive == OTHER_FEEDS else F.col("feed") == archive
-        return write_snapshots(snapshots.where(belongs), folder.raw, archive)
-
-    read_back = reduce(DataFrame.union, side_by_side(folder.spark, land, [*FEEDS, OTHER_FEEDS])).select(
-        "source_file",
-        header_epoch().alias("feed_timestamp"),
-        entity_count().alias("entity_count"),
-        stop_update_count().alias("stop_update_count"),
+    feed_folder = F.when(feed.isin(*FEEDS), feed).otherwise(F.concat(F.lit(f"{OTHER_FEEDS}/"), F.md5(feed)))
+    documents = sound.join(broadcast_if_small(superseded), "message_id", "left_anti").select(
+        *_POLL,
+        F.format_string("%s/%d/%d.json", feed_folder, *POLL_KEY).alias("path"),
+        F.col("received_at").alias("landed_at"),
+        "document",
     )
-    landed_file = F.when(F.isnotnull("message_id"), source_file)
-    return polls.withColumn("source_file", landed_file).join(read_back, "source_file", "left").drop("source_file")
+    replaces = any(_replaces_a_poll(folder, documents.where(feed == name), name) for name in FEEDS)
+    with replacing_polls(folder.spark, folder.raw) if replaces else nullcontext():
+        return Landing(polls, materialize(land_documents(documents, folder.raw).select(*_POLL, "body")))
+
+
+def _replaces_a_poll(folder: DataFolder, documents: DataFrame, feed: str) -> bool:
+    archive, polls = snapshot_archive(folder.spark, folder.raw, feed), documents.select(*POLL_KEY, poll_date())
+    if archive.exists() and not archive.read(archive.partitions_of(polls)).join(polls, POLL_KEY, "left_semi").isEmpty():
+        return True
+    if not has_poll_files(folder.spark, folder.raw, feed):
+        return False
+    return not with_present_content(documents, folder.raw).where(F.col("body") != F.col("document")).isEmpty()
 
 
 def validate_deliveries(

@@ -38,9 +38,9 @@ class DataFolder:
         """The path of input that was set aside for review."""
         return f"{self.root}/quarantine/{name}"
 
-    def stream(self, name: str) -> str:
-        """The folder in which a stream keeps its checkpoint together with its tables."""
-        return f"{self.root}/streams/{name}"
+    def stream(self, name: str, revision: int = 0) -> str:
+        """The folder in which a stream keeps its checkpoint and its tables, for one revision of the polls."""
+        return f"{self.root}/streams/{name}" + (f"-revision-{revision}" if revision else "")
 
     def entity_table(self, feed: str) -> PartitionedTable:
         """A feed's entities with their whole payloads, by poll date."""

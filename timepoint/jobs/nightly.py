@@ -15,17 +15,17 @@ from timepoint.config import FEEDS, STANDARD_RULES, TRIP_UPDATES, UTC, ScoringRu
 from timepoint.functions.buckets import BUCKET_COLUMNS
 from timepoint.functions.scores import METRICS
 from timepoint.jobs.layout import DataFolder, restored_events, stored_entities, stored_events
-from timepoint.jobs.repair import merge_entities
+from timepoint.jobs.repair import merge_entities, rebuild
 from timepoint.operators import scoring
 from timepoint.operators.audits import stage_counts
 from timepoint.operators.events import stop_events
-from timepoint.session import side_by_side
+from timepoint.session import side_by_side, together
 from timepoint.sources import schedule
 from timepoint.sources.deliveries import read_delivered_files
 from timepoint.sources.exports import export_scores_csv
 from timepoint.sources.partitioned import PartitionedTable
 from timepoint.sources.schedule import Timetable
-from timepoint.sources.snapshots import has_poll_files, read_snapshots
+from timepoint.sources.snapshots import broken_polls, has_poll_files, read_snapshots
 from timepoint.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -36,9 +36,11 @@ STAGES = tuple(stage for group in _STAGE_GROUPS for stage in group)
 
 
 def _write_entities(folder: DataFolder, feed: str) -> DataFrame:
-    """Overwrite a feed's entity table. Deliveries are merged in, so a rebuild never undoes a repair."""
+    """Overwrite a feed's entity table, and quarantine its broken files. A rebuild never undoes a repair."""
     spark, table = folder.spark, folder.entity_table(feed)
-    table.overwrite(stored_entities(read_snapshots(spark, folder.raw, feed, by_date=True)), clustered=True)
+    rebuild(table, stored_entities(read_snapshots(spark, folder.raw, feed, by_date=True)), clustered=True)
+    if has_poll_files(spark, folder.raw, feed):
+        write_table(broken_polls(spark, folder.raw, feed), folder.quarantine(feed))
     if has_poll_files(spark, folder.incoming, feed):
         return merge_entities(folder, read_delivered_files(spark, folder.incoming), feed)
     return table.read()
@@ -49,15 +51,15 @@ def write_stop_events(
 ) -> DataFrame:
     """Overwrite the event table and return its stored events."""
     table = folder.event_table()
-    table.overwrite(stored_events(stop_events(trip_entities, timetable, zone, keep=["source_file"])))
+    rebuild(table, stored_events(stop_events(trip_entities, timetable, zone, keep=["source_file"])))
     return restored_events(table.read()).drop("source_file")
 
 
 def publish_scores(folder: DataFolder, name: str, scores: DataFrame) -> DataFrame:
     """Overwrite a score table and its CSV export, and return the stored scores."""
     stored = write_table(scores, folder.table(name))
-    row_count, scored = stored.agg(F.count("*"), F.count("score_1_to_5")).first()
-    export_scores_csv(stored, folder.export(name), row_count)
+    counts, export = stored.agg(F.count("*"), F.count("score_1_to_5")), folder.export(name)
+    (row_count, scored), _ = together(folder.spark, counts.first, lambda: export_scores_csv(stored, export))
     log.info("%s: %d of %d rows have a score", name, scored, row_count)
     return stored
 
@@ -81,24 +83,29 @@ def run_nightly(
         raise ValueError(f"Choose one or more stages from {STAGES}, not {stages}")
     folder = DataFolder(spark, root)
     as_of = as_of or datetime.now(timezone.utc)
-    version = None if set(stages) <= set(FEEDS) else schedule.schedule_versions(spark, folder.static)[-1]
+    version = None if set(stages) <= set(FEEDS) else schedule.newest_whole_version(spark, folder.static)
 
     def run_stage(stage: str) -> DataFrame:
         if stage in FEEDS:
             return _write_entities(folder, stage)
         if stage == "stop_events":
-            timetable = schedule.read_timetable(spark, folder.static, version)
             return write_stop_events(folder, _earlier_stage(folder.entity_table(TRIP_UPDATES)), timetable, zone)
         events = _earlier_stage(folder.event_table())
         if stage == "route_scores":
             return publish_scores(folder, stage, scoring.route_scores(events, rules, as_of))
-        stops = schedule.read_table_in_force(spark, folder.static, version, "stops")
+        stops = schedule.read_schedule_table(spark, folder.static, version, "stops")
         return publish_scores(folder, stage, scoring.stop_scores(events, stops, rules, as_of))
 
-    written = {}
-    for group in _STAGE_GROUPS:
+    def run_group(group: Collection[str]) -> dict[str, DataFrame]:
         due = [stage for stage in group if stage in stages]
-        written |= zip(due, side_by_side(spark, run_stage, due))
+        return dict(zip(due, side_by_side(spark, run_stage, due)))
+
+    def measure_timetable() -> Timetable | None:
+        return schedule.read_timetable(spark, folder.static, version) if "stop_events" in stages else None
+
+    written, timetable = together(spark, lambda: run_group(FEEDS), measure_timetable)
+    for group in _STAGE_GROUPS[1:]:
+        written |= run_group(group)
     audit = write_table(stage_counts(written), folder.table("stage_counts"))
     for stage, row_count, _ in audit.take(len(STAGES)):
         log.info("%s: %d rows", stage, row_count)

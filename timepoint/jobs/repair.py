@@ -1,8 +1,6 @@
 """Merging late and corrected snapshot files into stored tables, without reprocessing history."""
 
 from collections.abc import Callable
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,28 +22,36 @@ _LEDGER = schemas.struct(
 )
 
 
-class Repair(NamedTuple):
-    """The rows that a repair took out of a table, and those it put in."""
-
-    removed: DataFrame
-    added: DataFrame
-
-
 def _in_period_of(due: DataFrame) -> Column:
     """Whether a stored row could come from one of these files. Parquet statistics rule out older history."""
     first, last = due.agg(F.min(file_epoch()), F.max(file_epoch())).first()
     return F.isnull("file_epoch") | F.col("file_epoch").between(first, last)
 
 
+def _ledger(table: PartitionedTable) -> PartitionedTable:
+    return PartitionedTable(table.spark, f"{table.path}/_deliveries", _LEDGER, "poll_date")
+
+
+def rebuild(table: PartitionedTable, rows: DataFrame, clustered: bool = False) -> None:
+    """Overwrite a table that repairs apply to. Its earlier repairs are forgotten, so that they can be made again."""
+    if (ledger := _ledger(table)).exists():
+        ledger.overwrite(ledger.read([]))
+    table.overwrite(rows, clustered)
+
+
 def _replace_files(
-    table: PartitionedTable, deliveries: DataFrame, feed: str, rows_of: Callable[[DataFrame], DataFrame]
-) -> Repair:
+    table: PartitionedTable,
+    deliveries: DataFrame,
+    feed: str,
+    rows_of: Callable[[DataFrame], DataFrame],
+    before_writing: Callable[[DataFrame, DataFrame], None] = lambda removed, added: None,
+) -> None:
     """Replace the rows of every file for which a newer sound delivery has come.
 
     A ledger beside the table remembers each file's loaded delivery, even an empty one, so loads
     may come in any order. It is written last: a run that stops earlier is simply done again.
     """
-    ledger = PartitionedTable(table.spark, f"{table.path}/_deliveries", _LEDGER, "poll_date")
+    ledger = _ledger(table)
     parsed = parse_deliveries(deliveries, feed).where(F.col("status").isin(*SOUND)).drop("body")
     sound = materialize(parsed.select("*", poll_date()))
     loaded = ledger.read(ledger.partitions_of(sound) if ledger.exists() else [])
@@ -55,9 +61,13 @@ def _replace_files(
 
     documents = sound.join(broadcast_if_small(due.select("delivery_id")), "delivery_id", "left_semi")
     added = materialize(rows_of(documents).select(table.schema.names))
-    removed = table.revise(due.select("source_file"), lambda _: added, within=_in_period_of(due))
+
+    def successors(removed: DataFrame) -> DataFrame:
+        before_writing(removed, added)
+        return added
+
+    table.revise(due.select("source_file"), successors, within=_in_period_of(due))
     ledger.upsert(due, ["source_file"])
-    return Repair(removed, added)
 
 
 def merge_entities(folder: DataFolder, deliveries: DataFrame, feed: str) -> DataFrame:
@@ -81,16 +91,19 @@ def backfill_events(
     def events_of(snapshots: DataFrame) -> DataFrame:
         return stored_events(stop_events(feed_entities(snapshots), timetable, zone, keep=["source_file"]))
 
-    table = folder.event_table()
-    before = table.read()
-    repair = _replace_files(table, deliveries, TRIP_UPDATES, events_of)
+    def tally(rows: DataFrame, tag: str) -> DataFrame:
+        by_date = restored_events(rows).groupBy("service_date", F.lit(tag).alias("tag"))
+        return by_date.agg(F.count("*").alias("events"), F.sum("delay_seconds").alias("delay_sum"))
+
+    def take_stock(removed: DataFrame, added: DataFrame) -> None:
+        changes = tally(removed, "removed").union(tally(added, "added"))
+        tallies.append(materialize(tally(table.read(), "before").union(changes)))
 
-    def tagged(rows: DataFrame, tag: str) -> DataFrame:
-        return restored_events(rows).select("service_date", "delay_seconds", F.lit(tag).alias("tag"))
+    def total(name: str, tag: str) -> Column:
+        return F.sum(F.when(F.col("tag") == tag, F.col(name)).otherwise(0)).alias(f"{name}_{tag}")
 
-    tags = ("before", "removed", "added", "after")
-    parts = map(tagged, (before, repair.removed, repair.added, table.read()), tags)
-    return reduce(DataFrame.union, parts).groupBy("service_date").agg(
-        *(F.count_if(F.col("tag") == tag).alias(f"events_{tag}") for tag in tags),
-        F.sum(F.when(F.col("tag") == "after", F.col("delay_seconds")).otherwise(0)).alias("delay_sum_after"),
-    )
+    table, tallies = folder.event_table(), []
+    _replace_files(table, deliveries, TRIP_UPDATES, events_of, take_stock)
+    counts = (total("events", tag) for tag in ("before", "removed", "added", "after"))
+    stacked = tally(table.read(), "after").union(*tallies)
+    return stacked.groupBy("service_date").agg(*counts, total("delay_sum", "after"))

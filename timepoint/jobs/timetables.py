@@ -1,5 +1,7 @@
-"""The weekly timetable jobs: loading each download, and keeping the history of the stops."""
+"""The weekly timetable jobs: loading each download, rescoring against it, and keeping the history of the stops."""
 
+from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,15 +10,19 @@ from pyspark.sql.types import MapType
 
 from timepoint import schemas
 from timepoint.jobs.layout import DataFolder
-from timepoint.operators.scoring import STOP_DETAILS, stop_details
-from timepoint.operators.timetable import VERSION, versions_of
+from timepoint.jobs.nightly import publish_scores
+from timepoint.operators.scoring import ROUTE_KEY, STOP_DETAILS, feed_totals, publish_route_scores, stop_details
+from timepoint.operators.timetable import VERSION
 from timepoint.session import side_by_side
 from timepoint.sources import schedule
 from timepoint.sources.partitioned import PartitionedTable
+from timepoint.sources.schedule import SCORING_TABLES, MissingTimetableError, Timetable
 from timepoint.sources.scratch import materialize
+from timepoint.sources.tables import size_in_memory
 
 _OPEN = "open"
 _STOP_HISTORY = schemas.extended(schemas.TIMETABLE["stops"], valid_from=schemas.LONG, closed_by=schemas.TEXT)
+_MERGED_VERSIONS = schemas.struct(open_periods=schemas.LONG, schedule_version=schemas.LONG)
 
 
 def schedule_table(folder: DataFolder, name: str) -> PartitionedTable:
@@ -30,18 +36,21 @@ def schedule_table(folder: DataFolder, name: str) -> PartitionedTable:
     return PartitionedTable(folder.spark, folder.table(f"schedule/{name}"), schema, VERSION)
 
 
-def load_schedules(folder: DataFolder, schedule_files: DataFrame) -> None:
-    """Load the wanted files into their tables, replacing the versions given and no others."""
-    versions = versions_of(schedule_files)
-    records = materialize(schedule.file_records(schedule_files))
+def load_schedules(folder: DataFolder, records: DataFrame, versions: Sequence[int]) -> DataFrame:
+    """Make the CSV ``records`` the content of these ``versions`` in the stored tables, and leave the others.
+
+    Returns the ``file_columns`` that were loaded.
+    """
+    records = materialize(records)
 
     def load(name: str) -> None:
         schedule_table(folder, name).replace(schedule.text_table(records, name), versions)
 
     side_by_side(folder.spark, load, schemas.TIMETABLE)
+    return schedule.file_columns(records)
 
 
-def profile_schedules(folder: DataFolder, schedule_files: DataFrame) -> DataFrame:
+def profile_schedules(folder: DataFolder, file_columns: DataFrame, versions: Sequence[int]) -> DataFrame:
     """For every column that a loaded header names: its files, and its filled and distinct cells."""
 
     def cells(name: str) -> DataFrame:
@@ -49,7 +58,7 @@ def profile_schedules(folder: DataFolder, schedule_files: DataFrame) -> DataFram
         declared = schemas.TIMETABLE[name].names
         names = F.concat(F.lit([None, *declared]), F.map_keys("other_columns")).alias("column_name")
         values = F.concat(F.array(F.lit(""), *declared), F.map_values("other_columns")).alias("value")
-        stored = schedule_table(folder, name).read()
+        stored = schedule_table(folder, name).read(versions)
         return stored.select(VERSION, F.lit(name).alias("table_name"), F.inline(F.arrays_zip(names, values)))
 
     table, column = [VERSION, "table_name"], [VERSION, "table_name", "column_name"]
@@ -59,11 +68,34 @@ def profile_schedules(folder: DataFolder, schedule_files: DataFrame) -> DataFram
         .agg(F.count("value").alias("filled_count"), F.count_distinct("value").alias("distinct_count"))
     )
     records = counts.where(F.isnull("column_name")).select(*table, F.col("filled_count").alias("row_count"))
-    headers = schedule.file_columns(schedule_files).groupBy(*column).agg(F.count("*").alias("file_count"))
+    headers = file_columns.groupBy(*column).agg(F.count("*").alias("file_count"))
     profile = headers.join(records, table, "left").join(counts, column, "left")
     return profile.fillna(0, ["row_count", "filled_count", "distinct_count"])
 
 
+def stored_timetable(folder: DataFolder, version: int) -> Timetable:
+    """One loaded download, typed. A snapshot finds in it only the files of its own source."""
+    stored = {name: schedule_table(folder, name) for name in SCORING_TABLES}
+    if not all(table.exists() for table in stored.values()):
+        raise MissingTimetableError(f"No timetable has been loaded into {folder.root}")
+    tables = [
+        schedule.with_declared_types(table.read([version]), name).drop("other_columns", VERSION)
+        for name, table in stored.items()
+    ]
+    sizes = side_by_side(folder.spark, size_in_memory, tables)
+    return Timetable.measured(tables, sizes, str(version))._replace(scope=("source_id",))
+
+
+def rescore_routes(
+    folder: DataFolder, trip_entities: DataFrame, version: int, as_of: datetime | None = None
+) -> DataFrame:
+    """Score all history against a stored download and publish that. Returns a copy that outlasts the next run."""
+    totals = feed_totals(trip_entities, stored_timetable(folder, version), ROUTE_KEY)
+    scores = materialize(publish_route_scores(totals, as_of=as_of))
+    publish_scores(folder, "route_scores", scores)
+    return scores
+
+
 class StopHistory:
     """When each stop had which name and position.
 
@@ -73,10 +105,11 @@ class StopHistory:
 
     def __init__(self, folder: DataFolder):
         self.table = PartitionedTable(folder.spark, folder.table("stop_history"), _STOP_HISTORY, "closed_by")
+        self.merged = PartitionedTable(folder.spark, folder.table("stop_history_versions"), _MERGED_VERSIONS, VERSION)
 
     def merge(self, version: int, stops: DataFrame) -> None:
         """Merge one version's stop list. Versions come in order; a repeated one is ignored."""
-        merged = self.table.progress() or []
+        merged = sorted(map(int, self.merged.partitions()))
         if version in merged:
             return
         if merged and version < merged[-1]:
@@ -87,7 +120,9 @@ class StopHistory:
             F.min("valid_from").alias("valid_from"),
             F.when(F.max("valid_from") == version, _OPEN).otherwise(str(version)).alias("closed_by"),
         )
-        self.table.replace(periods, [_OPEN], progress=[*merged, version])
+        written = self.table.replace_once(version, periods, [_OPEN])
+        record = written.agg(F.count_if(F.col("closed_by") == _OPEN), F.lit(version))
+        self.merged.replace(record.toDF(*_MERGED_VERSIONS.names), clustered=True)
 
     def periods(self) -> DataFrame:
         """One row per stop and stretch of equal details; ``valid_to`` is exclusive, null if open."""

@@ -1,7 +1,5 @@
 """Grouping routes by how their punctuality varies over the day."""
 
-from itertools import count, islice
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -16,6 +14,8 @@ from timepoint.sources.scratch import materialize
 PROFILE_KEY = ("route_id", "hour_bucket")
 SHARES = [f"{bucket}_share" for bucket in HOUR_BUCKETS]
 
+MAX_ATTEMPTS = 5
+
 
 def route_profiles(totals: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
     """Each route's on-time share at the five times of day; its overall share stands in for a gap.
@@ -48,11 +48,12 @@ def _centres(points: DataFrame, clusters: int, starts: int) -> list[list[float]]
     def is_full(model: KMeansModel) -> bool:
         return len(model.clusterCenters()) == clusters and all(model.summary.clusterSizes)
 
-    seeds, full = count(), []
-    while not full:
-        full = list(filter(is_full, side_by_side(points.sparkSession, fit, islice(seeds, starts))))
-    best = min(full, key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+    for attempt in range(MAX_ATTEMPTS):
+        seeds = range(attempt * starts, (attempt + 1) * starts)
+        if full := list(filter(is_full, side_by_side(points.sparkSession, fit, seeds))):
+            best = min(full, key=lambda model: model.summary.trainingCost)
+            return [centre.tolist() for centre in best.clusterCenters()]
+    raise ValueError(f"The profiles are too alike to fill {clusters} clusters; ask for fewer")
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:

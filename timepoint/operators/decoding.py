@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.config import TRIP_UPDATES, VEHICLE_POSITIONS
+from timepoint import schemas
+from timepoint.config import FEEDS, TRIP_UPDATES, VEHICLE_POSITIONS
 from timepoint.functions.times import epoch
 from timepoint.operators import entities
 from timepoint.sources.messages import decode_messages
 
+# The deepest value of the public format lies below this many objects and lists.
+MAX_NESTING = 8
+
 
 def _decoded_entities(messages: DataFrame, feed: str) -> DataFrame:
     own = messages.where(F.col("feed") == feed).select("message_id", "payload")
@@ -51,3 +55,29 @@ def decoded_vehicles(messages: DataFrame) -> DataFrame:
         "speed",
         "fix_time",
     )
+
+
+def field_inventory(documents: DataFrame, max_nesting: int = MAX_NESTING) -> DataFrame:
+    """Per feed and source, every path to a value in the JSON ``body`` of its polls, and how it is used.
+
+    No schema is involved: objects and lists are opened level by level, and single values are passed on.
+    """
+    poll = ["feed", "source_id", "run_timestamp"]
+    values = documents.select(*poll, F.lit(None).cast("string").alias("field_path"), F.parse_json("body").alias("node"))
+    for _ in range(max_nesting):
+        members = documents.sparkSession.tvf.variant_explode_outer(F.col("node").outer())
+        path, node = F.concat_ws(".", "field_path", "key"), F.coalesce("value", "node")
+        values = values.lateralJoin(members).select(*poll, path.alias("field_path"), node.alias("node"))
+    is_empty_object = F.schema_of_variant("node") == "OBJECT<>"
+    paths = values.where(~is_empty_object).groupBy("feed", "source_id", "field_path").agg(
+        F.count("*").alias("value_count"),
+        F.count_distinct(F.col("node").cast("string")).alias("distinct_count"),
+        F.count_distinct("run_timestamp").alias("snapshot_count"),
+        F.min("run_timestamp").alias("first_poll"),
+        F.max("run_timestamp").alias("last_poll"),
+    )
+    declared = (
+        (F.col("feed") == feed) & F.col("field_path").isin(schemas.leaf_paths(schemas.document_schema(feed)))
+        for feed in FEEDS
+    )
+    return paths.select(*paths.columns[:3], F.greatest(*declared).alias("is_declared"), *paths.columns[3:])

@@ -3,7 +3,7 @@
 Nothing is deduplicated: a stop that is forecast in twenty polls gives twenty events. A miss in the
 timetable gives nulls, and a repeated timetable key repeats the event.
 
-Each table of the timetable that was counted and found small is broadcast, so events are shuffled only
+Each table of the timetable that was measured and found small is broadcast, so events are shuffled only
 to meet a large one. ``event_totals`` then adds up alike updates first.
 """
 
@@ -95,10 +95,10 @@ def rejected_updates(entities: DataFrame) -> DataFrame:
     )
 
 
-def _call_times(timetable: Timetable, scope: Sequence[str] = ()) -> DataFrame:
+def _call_times(timetable: Timetable) -> DataFrame:
     """Each call's ``arrival_seconds``, parsed here once rather than once per event."""
     seconds = times.timetable_seconds(F.col("arrival_time")).alias("arrival_seconds")
-    return timetable.for_lookup("stop_times").select(*scope, *_CALL, seconds)
+    return timetable.for_lookup("stop_times").select(*timetable.scope, *_CALL, seconds)
 
 
 def with_timetable(updates: DataFrame, calls: DataFrame, zone: str = UTC, scope: Sequence[str] = ()) -> DataFrame:
@@ -127,17 +127,12 @@ def with_calendar(rows: DataFrame, calendar: DataFrame, scope: Sequence[str] = (
     return flagged.withColumn("day_type", service_day_type(F.col("saturday"), F.col("sunday")))
 
 
-def classify_updates(
-    updates: DataFrame, timetable: Timetable, zone: str = UTC, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Add the scheduled and observed times, day type and hour bucket to ``usable_updates``.
-
-    ``scope`` names further columns that a lookup must match.
-    """
+def classify_updates(updates: DataFrame, timetable: Timetable, zone: str = UTC) -> DataFrame:
+    """Add the scheduled and observed times, day type and hour bucket to ``usable_updates``."""
     return (
-        updates.transform(with_timetable, _call_times(timetable, scope), zone, scope)
-        .transform(with_service, timetable.for_lookup("trips"), scope)
-        .transform(with_calendar, timetable.for_lookup("calendar"), scope)
+        updates.transform(with_timetable, _call_times(timetable), zone, timetable.scope)
+        .transform(with_service, timetable.for_lookup("trips"), timetable.scope)
+        .transform(with_calendar, timetable.for_lookup("calendar"), timetable.scope)
     )
 
 
@@ -170,24 +165,29 @@ def _pool(updates: DataFrame, subject: Sequence[str]) -> GroupedData:
 def event_totals(entities: DataFrame, timetable: Timetable, keys: Sequence[str], totals: Sequence[Column]) -> DataFrame:
     """Counts and sums of ``delay_seconds`` over the ``stop_events``, per group of ``keys``.
 
-    A large timetable is joined to pooled updates, and its own repeated rows are folded into a
-    number of copies. The many forecasts of one call are then shuffled as one row, and neither a hot
-    trip nor a heap of copies multiplies anything.
+    The timetable's repeated rows are folded into a number of copies, so a heap of them multiplies no
+    rows. A large timetable is joined to pooled updates: the many forecasts of one call are then shuffled
+    as one row, however hot its trip.
     """
-    if timetable.is_small:
-        return stop_events(entities, timetable).groupBy(*keys).agg(*totals)
-
-    feed_keys = ["start_date" if key == "service_date" else key for key in keys]
-    subject = [key for key in feed_keys if key not in BUCKET_COLUMNS]
-    pooled = _pool(usable_updates(entities), subject).agg(*totals)
-    names = pooled.columns[-len(totals) :]
-    copies = F.count("*").alias("copies")
+    scope, copies = timetable.scope, F.count("*").alias("copies")
+    trip = [*scope, "trip_id"]
+    calls = _call_times(timetable).groupBy(*scope, *_CALL, "arrival_seconds").agg(copies)
+    services = with_calendar(timetable.trips, timetable.for_lookup("calendar"), scope)
+    days = services.groupBy(*trip, "day_type").agg(copies)
+
+    feed_keys, updates = ["start_date" if key == "service_date" else key for key in keys], usable_updates(entities)
+    names = updates.agg(*totals).columns
     multiplied = [F.sum(F.col(name) * F.coalesce("copies", F.lit(1))).alias(name) for name in names]
-
-    calls = _call_times(timetable).groupBy(*_CALL, "arrival_seconds").agg(copies)
-    by_trip = with_timetable(pooled, calls).groupBy(*dict.fromkeys([*subject, "trip_id"]), "hour_bucket")
-    days = with_calendar(timetable.trips, timetable.for_lookup("calendar")).groupBy("trip_id", "day_type").agg(copies)
-    classed = by_trip.agg(*multiplied).join(days, "trip_id", "left").fillna({"day_type": "weekday"})
+    if timetable.is_small:
+        timed = with_timetable(updates, F.broadcast(calls), scope=scope).withColumnRenamed("copies", "call_copies")
+        both = (F.coalesce("call_copies", F.lit(1)) * F.coalesce("copies", F.lit(1))).alias("copies")
+        dated = timed.join(F.broadcast(days), trip, "left").fillna({"day_type": "weekday"})
+        classed = dated.groupBy(*feed_keys, both).agg(*totals)
+    else:
+        subject = [*scope, *(key for key in feed_keys if key not in BUCKET_COLUMNS)]
+        timed = with_timetable(_pool(updates, subject).agg(*totals), calls, scope=scope)
+        by_trip = timed.groupBy(*dict.fromkeys([*subject, "trip_id"]), "hour_bucket").agg(*multiplied)
+        classed = by_trip.join(days, trip, "left").fillna({"day_type": "weekday"})
     return classed.groupBy(*feed_keys).agg(*multiplied).toDF(*keys, *names)
 
 
@@ -209,5 +209,5 @@ def events_by_timetable_in_force(
     """
     in_force = _version_at(F.col("run_timestamp"), sorted(versions) or [None]).cast("bigint")
     updates = usable_updates(feed_entities(snapshots.withColumn("schedule_version", in_force)))
-    scope = ["schedule_version"]
-    return _as_events(classify_updates(updates, all_versions, zone, scope), scope)
+    scope = ("schedule_version",)
+    return _as_events(classify_updates(updates, all_versions._replace(scope=scope), zone), scope)

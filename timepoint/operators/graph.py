@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.operators.spreading import look_up, task_count
-from timepoint.sources.scratch import materialize
+from timepoint.sources.scratch import Passes, materialize, scratch_block
 
 MAX_BLOCK_LINKS = 500_000
 
@@ -78,9 +78,11 @@ def connected_components(edges: DataFrame, max_block_links: int = MAX_BLOCK_LINK
     """
     ends = edges.columns
     oriented = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
-    stars = materialize(_shortcut(oriented, max_block_links))
+    passes = Passes(edges.sparkSession)
+    stars = passes.keep(_shortcut(oriented, max_block_links))
     while not _is_star_forest(stars):
-        stars = materialize(_shortcut(_contract(stars), max_block_links))
+        with scratch_block(edges.sparkSession):
+            stars = passes.keep(_shortcut(_contract(stars), max_block_links))
     members = F.explode(F.array("node", "neighbour")).alias("node")
     return stars.select(members, F.col("neighbour").alias("component")).distinct()
 
@@ -126,12 +128,13 @@ def shortest_paths(
     least = [F.min(name).alias(name) for name in weights]
 
     known = news = links.sparkSession.range(1, numPartitions=1).select(F.lit(origin).alias("node"), *zeros)
+    passes = Passes(links.sparkSession)
     while not news.isEmpty():
         seeds = news.join(entrances, "node")
         busy = blocks.join(seeds, "block", "left_semi").groupBy("block").cogroup(seeds.groupBy("block"))
         offers = busy.applyInPandas(lambda inside, entering: _settle(inside, entering, weights), known.schema)
         stacked = known.withColumn("old", F.struct(*weights)).unionByName(offers, allowMissingColumns=True)
-        state = materialize(stacked.groupBy("node").agg(*least, F.max("old").alias("old")))
+        state = passes.keep(stacked.groupBy("node").agg(*least, F.max("old").alias("old")))
         known, news = state.drop("old"), state.where(~F.col("old").eqNullSafe(F.struct(*weights))).drop("old")
     return known
 

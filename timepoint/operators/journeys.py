@@ -1,8 +1,8 @@
 """Journeys from one stop to all others: the fastest by the timetable, and the most dependable.
 
 Both searches add one ride per pass, after Delling, Pajor and Werneck's RAPTOR. A pass joins the
-newly reached stops to the day's calls and sweeps along every trip; arrivals are never paired with
-departures. Times are timetable seconds of the service date.
+newly reached stops to the day's calls and sweeps along the trips that call there; arrivals are never
+paired with departures. Times are timetable seconds of the service date.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from timepoint.operators.ordering import least_row
 from timepoint.operators.spreading import look_up
-from timepoint.sources.scratch import materialize
+from timepoint.sources.scratch import Passes, materialize
 
 # An arrival is described by the delays that it stays within with these probabilities.
 CONFIDENCES = (0.1, 0.25, 0.5, 0.7, 0.8, 0.9, 0.95, 0.99)
@@ -57,6 +57,11 @@ def _at_origin(calls: DataFrame, start: Departure, *columns: Column) -> DataFram
     return one_row.select(F.lit(start.stop_id).alias("stop_id"), arrived, *columns)
 
 
+def _calling_at(calls: DataFrame, stops: DataFrame) -> DataFrame:
+    """All calls of the trips that serve one of the ``stops``."""
+    return calls.join(calls.join(stops, "stop_id", "left_semi").select("trip_id"), "trip_id", "left_semi")
+
+
 def earliest_arrivals(calls: DataFrame, start: Departure) -> DataFrame:
     """The earliest arrival at each stop over the ``usable_calls``, and the fewest rides that make it."""
     calls = materialize(calls.drop("route_id", "direction_id"))
@@ -66,10 +71,11 @@ def earliest_arrivals(calls: DataFrame, start: Departure) -> DataFrame:
     best = F.min(F.struct("arrived", "ride_count")).alias("best")
 
     known = news = _at_origin(calls, start, F.lit(0).alias("ride_count"))
+    passes = Passes(calls.sparkSession)
     for rides in count(1):
-        aboard = calls.join(news, "stop_id", "left").withColumn("boarded_at", boarded_at)
+        aboard = _calling_at(calls, news).join(news, "stop_id", "left").withColumn("boarded_at", boarded_at)
         reached = aboard.where(arrival >= F.col("boarded_at")).select("stop_id", arrival, F.lit(rides))
-        known = materialize(known.union(reached).groupBy("stop_id").agg(best).select("stop_id", "best.*"))
+        known = passes.keep(known.union(reached).groupBy("stop_id").agg(best).select("stop_id", "best.*"))
         news = known.where(F.col("ride_count") == rides)
         if news.isEmpty():
             return known.where(F.col("ride_count") > 0).withColumnRenamed("arrived", "arrival_seconds")
@@ -166,9 +172,10 @@ def reliable_journeys(calls: DataFrame, start: Departure, deadline_seconds: int)
 
     nothing = F.lit(None)
     known = news = _at_origin(calls, start, _journey(F.lit(1.0), F.lit(0), nothing, nothing, nothing))
+    passes = Passes(calls.sparkSession)
     for rides in count(1):
-        reached = _ride_once_more(calls, news, start).where(F.col("arrived") <= deadline_seconds)
-        known = materialize(_worthwhile(known.union(reached)))
+        reached = _ride_once_more(_calling_at(calls, news), news, start).where(F.col("arrived") <= deadline_seconds)
+        known = passes.keep(_worthwhile(known.union(reached)))
         news = known.where(F.col("journey.rides") == rides)
         if news.isEmpty():
             break

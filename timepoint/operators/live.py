@@ -1,11 +1,14 @@
 """Views of the live feed: each source's newest snapshot, which wholly replaces its older ones."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.config import LOCAL_ZONE
 from timepoint.functions import labels
-from timepoint.functions.feeds import first_update, update_delay
+from timepoint.functions.feeds import first_update, poll_date, update_delay
 from timepoint.functions.times import day_origin, positive_epoch, valid_date
 from timepoint.operators.entities import feed_entities, stop_observations, trip_reports, vehicle_reports
 from timepoint.operators.events import EVENT_FIELDS, is_plausible
@@ -18,16 +21,25 @@ GRACE_SECONDS = 60
 LIVE_FIELDS = (*EVENT_FIELDS, "id", "latitude", "longitude", "bearing", "speed", "timestamp")
 
 
+def _around(polls: DataFrame, max_spans: int = 64) -> Column:
+    """Whether a poll time lies in one of a few short spans that cover ``polls``. Parquet skips the other row groups."""
+    polled = F.col("run_timestamp")
+    spans = sorted(polls.groupBy(poll_date()).agg(F.min(polled), F.max(polled)).drop("poll_date").collect())
+    by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
+    cuts = [0, *sorted(by_gap[: max_spans - 1]), len(spans)] if spans else []
+    groups = (spans[first:last] for first, last in zip(cuts, cuts[1:]))
+    return reduce(or_, (polled.between(group[0][0], max(end for _, end in group)) for group in groups), F.lit(False))
+
+
 def live_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each source's snapshot with the greatest poll time, however old or empty it is.
 
-    The winners are found from three narrow columns. The oldest of them bounds the scan of the
-    payloads, so history is neither sorted nor shuffled.
+    The winners are found from three narrow columns, and payloads are read only around their poll times.
+    So a source that was retired years ago adds its last moment to the scan, not the years since.
     """
     newest = F.max(F.struct("run_timestamp", "source_file")).alias("poll")
     winners = materialize(snapshots.groupBy("source_id").agg(newest).select("poll.*"))
-    recent = snapshots.where(F.col("run_timestamp") >= winners.agg(F.min("run_timestamp")).scalar())
-    return recent.join(winners, "source_file", "left_semi")
+    return snapshots.where(_around(winners)).join(winners, "source_file", "left_semi")
 
 
 def _live_entities(live: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Stops with the same position and score, such as all those geocoded to one default point, are folded
 into one *site*, and a site is compared only with those in the grid cubes around it. A quiet cube is
 joined. A crowded one is cut into blocks whose distances are computed as matrices, so that its pairs
-never become rows.
+never become rows. A block decides no close call: it passes those on, to meet the same rule as all others.
 """
 
 import math
@@ -32,23 +32,32 @@ _CUBE = [*BUCKET_COLUMNS, "cube"]
 _MIN_REACH_METRES = 10
 _MATRIX_ROWS = 64
 
+# Two ways of computing a distance differ by far less than this.
+_DOUBT_METRES = 1e-6
 
-def _best_in_block(searches: pd.DataFrame, offers: pd.DataFrame, chord: float) -> pd.DataFrame:
-    """Each search with its best offer within a straight ``chord``, which stands for all that qualify."""
-    offers = offers.sort_values(["better_score", "better_stop_id"], ascending=[False, True], ignore_index=True)
+
+def _shortlist(searches: pd.DataFrame, offers: pd.DataFrame, chord: float) -> pd.DataFrame:
+    """Each search with the offers that may be its best, or that lie on the edge of its reach, a straight ``chord``.
+
+    One of them also counts the stops of all the offers that surely qualify and surely are not the best.
+    """
     here, there = (side[["x", "y", "z"]].to_numpy() for side in (searches, offers))
     own, offered = searches["score_1_to_5"].to_numpy(), offers["better_score"].to_numpy()
-    best, counts = np.zeros((2, len(searches)), np.int64)
+    stop_counts, listed = offers["stop_count"].to_numpy(), [np.empty((3, 0), np.int64)]
     for start in range(0, len(searches) if len(offers) else 0, _MATRIX_ROWS):
         rows = slice(start, start + _MATRIX_ROWS)
-        squares = sum((here[rows, axis, None] - there[:, axis]) ** 2 for axis in range(3))
-        qualifies = (squares <= chord**2) & (offered > own[rows, None])
-        top_scored = qualifies & (offered == offered[qualifies.argmax(axis=1), None])
-        # Rounding lets the stop id, not arithmetic noise, decide between equal distances.
-        best[rows] = np.where(top_scored, squares.round(4), np.inf).argmin(axis=1)
-        counts[rows] = qualifies @ offers["stop_count"].to_numpy()
-    chosen = offers.reindex(best)[["better_stop_id", "better_score", "lat", "lon"]].set_index(searches.index)
-    return searches.join(chosen).assign(stop_count=counts).loc[counts > 0, _ALTERNATIVE]
+        lengths = np.sqrt(sum((here[rows, axis, None] - there[:, axis]) ** 2 for axis in range(3)))
+        lengths[offered <= own[rows, None]] = np.inf
+        is_sure = lengths < chord - _DOUBT_METRES
+        is_top = is_sure & (offered == np.where(is_sure, offered, -np.inf).max(axis=1, keepdims=True))
+        nearest = np.where(is_top, lengths, np.inf).argmin(axis=1)
+        is_tied = is_top & (lengths <= np.take_along_axis(lengths, nearest[:, None], 1) + _DOUBT_METRES)
+        search, offer = np.nonzero(is_tied | ~is_sure & (lengths <= chord + _DOUBT_METRES))
+        unlisted = ((is_sure & ~is_tied) @ stop_counts)[search] * (offer == nearest[search])
+        listed.append(np.stack([start + search, offer, stop_counts[offer] + unlisted]))
+    search, offer, counts = np.hstack(listed)
+    chosen = offers.iloc[offer][["better_stop_id", "better_score", "lat", "lon"]].reset_index(drop=True)
+    return searches.iloc[search].reset_index(drop=True).join(chosen).assign(stop_count=counts)[_ALTERNATIVE]
 
 
 def _alternatives(sites: DataFrame, walk_metres: float) -> DataFrame:
@@ -63,13 +72,13 @@ def _alternatives(sites: DataFrame, walk_metres: float) -> DataFrame:
     crowded = materialize(offers.groupBy(_CUBE).count().where(F.col("count") > CROWDED_SITES))
     quiet_offers = offers.join(crowded, _CUBE, "left_anti").drop(*geo.AXES)
     qualifies = (F.col("better_score") > F.col("score_1_to_5")) & (distance <= walk_metres)
-    found = searches.join(quiet_offers, _CUBE).where(qualifies).select(_ALTERNATIVE)
+    found = searches.join(quiet_offers, _CUBE).select(_ALTERNATIVE)
     if not crowded.isEmpty():
         chord = 2 * geo.EARTH_RADIUS_METRES * math.sin(walk_metres / (2 * geo.EARTH_RADIUS_METRES))
         sides = (side.join(crowded, _CUBE, "left_semi") for side in (searches, offers))
         blocks, schema = cogroup_in_blocks(*sides, _CUBE, BLOCK_SITES), found.schema.toNullable()
-        found = found.union(blocks.applyInPandas(lambda left, right: _best_in_block(left, right, chord), schema))
-    return found.withColumn("distance_metres", distance)
+        found = found.union(blocks.applyInPandas(lambda left, right: _shortlist(left, right, chord), schema))
+    return found.where(qualifies).withColumn("distance_metres", distance)
 
 
 def better_nearby_stops(stop_scores: DataFrame, walk_metres: float = 400.0) -> DataFrame:

@@ -118,6 +118,17 @@ def compare_route_scores(
     )
 
 
+def score_changes(scores: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Every route bucket of either score table, with its figures in both. Without a ``previous`` those are null."""
+    now = scores.select(*ROUTE_KEY, "sample_size", "pct_on_time", "score_1_to_5")
+    before = (scores.limit(0) if previous is None else previous).select(
+        *ROUTE_KEY, F.col("sample_size").alias("previous_sample_size"), F.col("score_1_to_5").alias("previous_score")
+    )
+    counts = ["sample_size"] if previous is None else ["sample_size", "previous_sample_size"]
+    both = now.join(before, list(ROUTE_KEY), "full").fillna(0, counts)
+    return both.withColumn("score_change", F.col("score_1_to_5") - F.col("previous_score"))
+
+
 def threshold_sensitivity(
     trip_entities: DataFrame, timetable: Timetable, thresholds: Sequence[int], rules: ScoringRules = STANDARD_RULES
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Named queries over a folder of input tables.
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame; further parameters are
-keywords with defaults. Queries that store tables put them under ``out_dir``, or else in scratch
+keywords. Queries that store tables put them under ``out_dir``, or else in scratch
 space that lasts until the application ends.
 """

@@ -35,7 +35,14 @@ def stop_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_feed_snapshots(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Decode the fetched messages of both feeds and land one JSON snapshot per poll."""
-    return ingest.land_messages(DataFolder(spark, out_dir), NetworkData(spark, data_dir).read("feed_messages"))
+    messages = NetworkData(spark, data_dir).read("feed_messages")
+    return ingest.land_messages(DataFolder(spark, out_dir), messages).report()
+
+
+def feed_field_inventory(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Land the fetched messages, and list every field that each source sends, declared or not."""
+    messages = NetworkData(spark, data_dir).read("feed_messages")
+    return decoding.field_inventory(ingest.land_messages(DataFolder(spark, out_dir), messages).documents)
 
 
 def decode_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:

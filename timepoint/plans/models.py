@@ -10,28 +10,21 @@ from timepoint.models.late_runs import forecast_late_runs
 from timepoint.models.route_profiles import PROFILE_KEY, cluster_profiles, route_profiles
 from timepoint.models.sparse_buckets import EVIDENCE_KEY, estimate_sparse_buckets
 from timepoint.operators.vehicles import vehicle_steps
-from timepoint.plans import defaults
 from timepoint.plans.network_data import NetworkData
 
 
-def end_delay_model(
-    spark: SparkSession, data_dir: str, *, first_test_date: date = defaults.FIRST_TEST_DATE
-) -> DataFrame:
+def end_delay_model(spark: SparkSession, data_dir: str, *, first_test_date: date) -> DataFrame:
     """Forecast each later run's delay at its last stop from its first three stops."""
     return forecast_end_delays(NetworkData(spark, data_dir).visits("route_id", "stop_id"), first_test_date).rows
 
 
-def late_run_model(
-    spark: SparkSession, data_dir: str, *, first_test_date: date = defaults.FIRST_TEST_DATE
-) -> DataFrame:
+def late_run_model(spark: SparkSession, data_dir: str, *, first_test_date: date) -> DataFrame:
     """The chance that each later run ends late, from what is known before it departs."""
     data = NetworkData(spark, data_dir)
     return forecast_late_runs(data.runs(), data.calls(), first_test_date).rows
 
 
-def sparse_bucket_estimates(
-    spark: SparkSession, data_dir: str, *, first_test_date: date = defaults.FIRST_TEST_DATE
-) -> DataFrame:
+def sparse_bucket_estimates(spark: SparkSession, data_dir: str, *, first_test_date: date) -> DataFrame:
     """Estimated punctuality for the stop buckets that have too few events for a score."""
     return estimate_sparse_buckets(NetworkData(spark, data_dir).totals(*EVIDENCE_KEY), first_test_date).rows
 

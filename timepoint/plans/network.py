@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.operators import disruptions, journeys, nearby, network
 from timepoint.operators.vehicles import vehicle_stalls, vehicle_steps
-from timepoint.plans import defaults
 from timepoint.plans.network_data import NetworkData
 
 
@@ -18,14 +17,12 @@ def delay_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.delay_corridors(NetworkData(spark, data_dir).segments())
 
 
-def travel_times_from_hub(spark: SparkSession, data_dir: str, *, origin: str = defaults.CENTRAL_STOP) -> DataFrame:
+def travel_times_from_hub(spark: SparkSession, data_dir: str, *, origin: str) -> DataFrame:
     """Typical and cautious riding time from ``origin`` to every stop, by observed travel times."""
     return network.travel_times(NetworkData(spark, data_dir).segments(), origin)
 
 
-def earliest_arrivals(
-    spark: SparkSession, data_dir: str, *, start: journeys.Departure = defaults.DEPARTURE
-) -> DataFrame:
+def earliest_arrivals(spark: SparkSession, data_dir: str, *, start: journeys.Departure) -> DataFrame:
     """The earliest timetabled arrival at every stop, with any number of changes."""
     data = NetworkData(spark, data_dir)
     calls = journeys.usable_calls(data.calls(), *data.planned(), start)
@@ -33,11 +30,7 @@ def earliest_arrivals(
 
 
 def reliable_journey_planning(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    start: journeys.Departure = defaults.DEPARTURE,
-    deadline_seconds: int = defaults.DEADLINE_SECONDS,
+    spark: SparkSession, data_dir: str, *, start: journeys.Departure, deadline_seconds: int
 ) -> DataFrame:
     """For every stop, the journey likeliest to arrive by the deadline, given how trips really ran."""
     data = NetworkData(spark, data_dir)

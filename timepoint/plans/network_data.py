@@ -62,7 +62,7 @@ class NetworkData(InputTables):
 
     def live(self, feed: str) -> DataFrame:
         """Each source's newest snapshot of a feed."""
-        return live.live_snapshots(self.snapshots(feed, live.LIVE_FIELDS))
+        return live.live_snapshots(self.latest_snapshots(feed, live.LIVE_FIELDS))
 
     def reports(self) -> DataFrame:
         """Every report of a stop visit."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.jobs.incremental import StopRunSketches
 from timepoint.jobs.layout import DataFolder
-from timepoint.operators import connections, punctuality, vehicles
+from timepoint.operators import connections, passages, punctuality, vehicles
 from timepoint.plans.network_data import NetworkData
 
 
@@ -107,6 +107,13 @@ def vehicle_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.vehicle_stalls(vehicles.vehicle_steps(NetworkData(spark, data_dir).fixes()))
 
 
+def arrivals_from_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each tracked run reached each stop by its vehicle's positions, beside what the trip feed reported."""
+    data = NetworkData(spark, data_dir)
+    arrivals = passages.inferred_arrivals(data.fixes(), data.calls(), data.current("stops"))
+    return passages.with_reported_times(arrivals, data.visits("observed_time", "reported_at"))
+
+
 def delay_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where vehicles run late: a grid of positions, each with the delay at its run's last stop."""
     data = NetworkData(spark, data_dir)

@@ -1,19 +1,17 @@
-"""Queries that produce stop events and reliability scores."""
+"""Queries that produce stop events and reliability scores. Scores are dated ``as_of`` the present by default."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from timepoint.config import STANDARD_RULES, TRIP_UPDATES, UTC, ScoringRules
 from timepoint.jobs.incremental import RouteScoreLoads
 from timepoint.jobs.layout import DataFolder
 from timepoint.jobs.nightly import publish_scores, write_stop_events
 from timepoint.operators import events, scoring, visits
+from timepoint.operators.entities import feed_entities
 from timepoint.operators.timetable import versions_of
-from timepoint.plans import defaults
 from timepoint.plans.network_data import NetworkData
 from timepoint.sources.exports import export_scores_csv, read_scores_csv
 from timepoint.sources.schedule import SCORING_TABLES, Timetable
@@ -31,7 +29,7 @@ def route_scores(
     data_dir: str,
     *,
     rules: ScoringRules = STANDARD_RULES,
-    as_of: datetime | None = defaults.AS_OF,
+    as_of: datetime | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Score every route by day type and time of day; overwrites the table and its CSV export."""
@@ -44,7 +42,7 @@ def stop_scores(
     data_dir: str,
     *,
     rules: ScoringRules = STANDARD_RULES,
-    as_of: datetime | None = defaults.AS_OF,
+    as_of: datetime | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Score every stop by day type and time of day; overwrites the table and its CSV export."""
@@ -64,22 +62,22 @@ def incremental_route_scores(
     spark: SparkSession,
     data_dir: str,
     *,
-    cutoffs: Sequence[datetime] = defaults.LOAD_CUTOFFS,
+    cutoffs: Sequence[datetime] = (),
     is_final: bool = True,
     out_dir: str | None = None,
 ) -> DataFrame:
     """The route scores after each load, where ``cutoffs`` divide the snapshots by landing time.
 
-    What landed after the last cutoff is a load too if this run ``is_final``. A nightly run is not:
-    it adds one cutoff each time, and leaves the rest for the next.
+    What landed after the last cutoff is a load too if this run ``is_final``. A later run with the same
+    ``out_dir`` goes on from the last landing that was counted.
     """
     data, loads = NetworkData(spark, data_dir), RouteScoreLoads(DataFolder(spark, out_dir))
-    entities, timetable = data.trip_entities(), data.timetable()
-    bounds = [None, *cutoffs, None] if is_final else [None, *cutoffs]
-    for number, (since, until) in enumerate(pairwise(bounds), 1):
-        load = entities.where(F.col("landed_at") >= since) if since else entities
-        load = load.where(F.col("landed_at") < until) if until else load
-        loads.apply(number, scoring.feed_totals(load, timetable, scoring.ROUTE_KEY))
+    timetable = data.timetable()
+
+    def totals_of(snapshots: DataFrame) -> DataFrame:
+        return scoring.feed_totals(feed_entities(snapshots), timetable, scoring.ROUTE_KEY)
+
+    loads.catch_up(data.snapshots(TRIP_UPDATES, events.EVENT_FIELDS), totals_of, cutoffs, is_final)
     return loads.history()
 
 
@@ -125,9 +123,7 @@ def weekly_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.weekly_league(materialize(scoring.weekly_scores(daily)))
 
 
-def score_backtest(
-    spark: SparkSession, data_dir: str, *, first_test_date: date = defaults.FIRST_TEST_DATE
-) -> DataFrame:
+def score_backtest(spark: SparkSession, data_dir: str, *, first_test_date: date) -> DataFrame:
     """Whether riders can trust a score: how the routes that earned each one went on to perform."""
     daily = NetworkData(spark, data_dir).totals(*scoring.ROUTE_KEY, "service_date")
     return scoring.score_backtest(daily, first_test_date)

@@ -2,20 +2,26 @@
 
 They read the scores that the last scoring run published in ``data_dir``, and score all history
 themselves only if there are none. Those about stops answer for all at once, or for one ``stop_id``.
+Live views are drawn for the present, unless the epoch ``now`` is given.
 """
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.config import TRIP_UPDATES, VEHICLE_POSITIONS
 from timepoint.functions.buckets import Bucket, clock_bucket
+from timepoint.functions.labels import contains_text
 from timepoint.operators import boards, live, lookups
-from timepoint.plans import defaults
 from timepoint.plans.network_data import NetworkData
 from timepoint.session import together
 
 
+def _or_present(now: int | None) -> int:
+    return int(time.time()) if now is None else now
+
+
 def live_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles in each source's newest snapshot."""
     return live.vehicle_view(NetworkData(spark, data_dir).live(VEHICLE_POSITIONS))
@@ -26,18 +32,25 @@ def live_trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.trip_update_view(NetworkData(spark, data_dir).live(TRIP_UPDATES))
 
 
-def live_vehicle_map(spark: SparkSession, data_dir: str, *, now: int = defaults.NOW) -> DataFrame:
-    """Every vehicle now reporting, coloured by its route's reliability at this time of day."""
+def live_vehicle_map(
+    spark: SparkSession, data_dir: str, *, now: int | None = None, bucket: Bucket | None = None, route_text: str = ""
+) -> DataFrame:
+    """Every vehicle now reporting, coloured by its route's reliability at this time of day.
+
+    A rider may choose another ``bucket``, and narrow the map to routes whose id contains ``route_text``.
+    """
     data = NetworkData(spark, data_dir)
     scores, newest = together(spark, data.published_route_scores, lambda: data.live(VEHICLE_POSITIONS))
-    return boards.vehicle_map(live.vehicle_view(newest), scores, clock_bucket(now))
+    vehicles = live.vehicle_view(newest)
+    wanted = vehicles.where(contains_text(vehicles["route_id"], route_text))
+    return boards.vehicle_map(wanted, scores, bucket or clock_bucket(_or_present(now)))
 
 
 def upcoming_arrivals(
-    spark: SparkSession, data_dir: str, *, now: int = defaults.NOW, stop_id: str | None = None
+    spark: SparkSession, data_dir: str, *, now: int | None = None, stop_id: str | None = None
 ) -> DataFrame:
     """What is arriving at every stop, in board order, with countdown and delay labels."""
-    return boards.upcoming_arrivals(NetworkData(spark, data_dir).live(TRIP_UPDATES), now, stop_id)
+    return boards.upcoming_arrivals(NetworkData(spark, data_dir).live(TRIP_UPDATES), _or_present(now), stop_id)
 
 
 def propagated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,33 +65,29 @@ def stop_profiles(spark: SparkSession, data_dir: str, *, stop_id: str | None = N
 
 
 def stop_boards(
-    spark: SparkSession, data_dir: str, *, now: int = defaults.NOW, stop_id: str | None = None
+    spark: SparkSession, data_dir: str, *, now: int | None = None, stop_id: str | None = None
 ) -> DataFrame:
     """One document per stop: its details, its reliability in every bucket and its live arrivals."""
     data = NetworkData(spark, data_dir)
     scores, newest = together(spark, data.published_stop_scores, lambda: data.live(TRIP_UPDATES))
-    return boards.stop_boards(boards.at_stop(scores, stop_id), newest, now)
+    return boards.stop_boards(boards.at_stop(scores, stop_id), newest, _or_present(now))
 
 
 def stop_reliability_now(
-    spark: SparkSession, data_dir: str, *, now: int = defaults.NOW, stop_id: str | None = None
+    spark: SparkSession, data_dir: str, *, now: int | None = None, stop_id: str | None = None
 ) -> DataFrame:
     """Each stop's usual reliability for the local day type and time of day of ``now``."""
     scores = boards.at_stop(NetworkData(spark, data_dir).published_stop_scores(), stop_id)
-    return boards.stop_reliability_at(scores, clock_bucket(now))
+    return boards.stop_reliability_at(scores, clock_bucket(_or_present(now)))
 
 
-def filter_route_scores(
-    spark: SparkSession, data_dir: str, *, requests: Sequence[lookups.ScoreFilter] = defaults.SCORE_FILTERS
-) -> DataFrame:
+def filter_route_scores(spark: SparkSession, data_dir: str, *, requests: Sequence[lookups.ScoreFilter]) -> DataFrame:
     """Answer requests that filter the route scores by route, day type, time of day or confidence."""
     scores = NetworkData(spark, data_dir).published_route_scores().drop("cancellation_rate", "last_updated")
     return lookups.filter_scores(scores, requests)
 
 
-def match_live_vehicles(
-    spark: SparkSession, data_dir: str, *, texts: Sequence[str] = defaults.ROUTE_SEARCHES
-) -> DataFrame:
+def match_live_vehicles(spark: SparkSession, data_dir: str, *, texts: Sequence[str]) -> DataFrame:
     """The live vehicles on routes whose id contains each text, and how many there are."""
     vehicles = live_vehicles(spark, data_dir).select("source_id", "entity_position", "vehicle_id", "route_id")
     return lookups.match_routes(vehicles, texts)
@@ -88,16 +97,15 @@ def reliability_table(
     spark: SparkSession,
     data_dir: str,
     *,
-    bucket: Bucket = defaults.TABLE_BUCKET,
-    route_text: str = defaults.TABLE_ROUTE_SEARCH,
+    bucket: Bucket | None = None,
+    route_text: str = "",
     orders: Sequence[tuple[str, bool]] = lookups.ALL_ORDERS,
 ) -> DataFrame:
-    """The sortable route table of one bucket, in every order asked for."""
-    return lookups.reliability_table(NetworkData(spark, data_dir).published_route_scores(), bucket, route_text, orders)
+    """The sortable route table of one bucket, by default the present one, in every order asked for."""
+    scores = NetworkData(spark, data_dir).published_route_scores()
+    return lookups.reliability_table(scores, bucket or clock_bucket(_or_present(None)), route_text, orders)
 
 
-def search_stops(
-    spark: SparkSession, data_dir: str, *, texts: Sequence[str] = defaults.STOP_SEARCHES, limit: int = 20
-) -> DataFrame:
+def search_stops(spark: SparkSession, data_dir: str, *, texts: Sequence[str], limit: int = 20) -> DataFrame:
     """Find scored stops by a piece of their name."""
     return lookups.search_stops(NetworkData(spark, data_dir).published_stop_scores(), texts, limit)

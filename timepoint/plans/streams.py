@@ -2,8 +2,8 @@
 
 Each works off the files at hand and returns its result. Called again with the same ``out_dir``, it
 resumes from its checkpoint and reads only new files. With an ``interval`` such as ``"30 seconds"`` it
-keeps running instead: its ``now`` advances with the clock, and the map and the boards take up the
-scores of every scoring run that publishes to ``data_dir``.
+keeps running instead, and the map and the boards take up the scores of every scoring run that publishes
+to ``data_dir``. When a poll is landed again with other content, a stream starts afresh in a new folder.
 """
 
 import time
@@ -12,140 +12,193 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.config import FEEDS, TRIP_UPDATES, VEHICLE_POSITIONS
+from timepoint.functions.times import HOUR
 from timepoint.jobs.layout import DataFolder
 from timepoint.operators.entities import entity_outline, stack_feeds
 from timepoint.operators.events import EVENT_FIELDS
 from timepoint.operators.live import LIVE_FIELDS
 from timepoint.operators.vehicles import TRACK_FIELDS
 from timepoint.operators.visits import VISIT_FIELDS
-from timepoint.plans import defaults
 from timepoint.plans.network_data import NetworkData
 from timepoint.streaming import boards, delays, feeds, scores, vehicle_delays
 from timepoint.streaming.runner import StreamJob
 
 
-def _clock(now: int, interval: str | None) -> Callable[[], float]:
-    started = time.monotonic()
-    return lambda: now + (time.monotonic() - started if interval else 0)
+def _clock(now: int | None) -> Callable[[], float]:
+    return time.time if now is None else lambda: now
+
+
+def _run(
+    spark: SparkSession, data_dir: str, out_dir: str | None, name: str, start: Callable[[NetworkData, str], StreamJob]
+) -> DataFrame:
+    folder = DataFolder(spark, out_dir)
+    while True:
+        data = NetworkData(spark, data_dir)
+        revision = data.revision()
+        result = start(data, folder.stream(name, revision)).wait(give_up=lambda: data.revision() != revision)
+        if data.revision() == revision:
+            return result
 
 
 def _for_both_feeds(
-    data: NetworkData,
-    folder: str,
-    interval: str | None,
     start: Callable[[DataFrame, str, str | None], StreamJob],
     view: Callable[[DataFrame, str], DataFrame],
-) -> DataFrame:
-    jobs = {feed: start(data.snapshot_stream(feed), f"{folder}/{feed}", interval) for feed in FEEDS}
-    queries = [query for job in jobs.values() for query in job.queries]
-    return StreamJob(queries, lambda: stack_feeds({feed: job.read() for feed, job in jobs.items()}, view)).wait()
+    interval: str | None,
+) -> Callable[[NetworkData, str], StreamJob]:
+    def start_both(data: NetworkData, folder: str) -> StreamJob:
+        jobs = {feed: start(data.snapshot_stream(feed), f"{folder}/{feed}", interval) for feed in FEEDS}
+        queries = [query for job in jobs.values() for query in job.queries]
+        return StreamJob(queries, lambda: stack_feeds({feed: job.read() for feed, job in jobs.items()}, view))
+
+    return start_both
 
 
 def stream_entities(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Extend each feed's entity table by every new snapshot, exactly once."""
-    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("entities")
-    return _for_both_feeds(data, folder, interval, feeds.stream_entities, entity_outline)
+    return _run(spark, data_dir, out_dir, "entities", _for_both_feeds(feeds.stream_entities, entity_outline, interval))
 
 
 def stream_latest_snapshot(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Hold the live feed: per feed and source, the newest snapshot wholly replaces the one before."""
-    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("live")
-    return _for_both_feeds(data, folder, interval, feeds.stream_live_snapshots, feeds.describe_live)
+    start = _for_both_feeds(feeds.stream_live_snapshots, feeds.describe_live, interval)
+    return _run(spark, data_dir, out_dir, "live", start)
 
 
 def stream_feed_outages(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Track when a source's feed was not collected; late files withdraw the outages they fill."""
-    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("outages")
-    polls = {feed: data.snapshot_stream(feed, fields=()) for feed in FEEDS}
-    return feeds.stream_feed_outages(polls, folder, interval).wait()
+
+    def start(data: NetworkData, folder: str) -> StreamJob:
+        polls = {feed: data.snapshot_stream(feed, fields=()) for feed in FEEDS}
+        return feeds.stream_feed_outages(polls, folder, interval)
+
+    return _run(spark, data_dir, out_dir, "outages", start)
 
 
 def stream_vehicle_map(
     spark: SparkSession,
     data_dir: str,
     *,
-    now: int = defaults.NOW,
+    now: int | None = None,
     out_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Refresh the scored vehicle map whenever vehicle snapshots arrive."""
-    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("vehicle_map")
-    snapshots = data.snapshot_stream(VEHICLE_POSITIONS, LIVE_FIELDS)
-    route_scores = data.followed_route_scores()
-    return boards.stream_vehicle_map(snapshots, route_scores, folder, interval, _clock(now, interval)).wait()
+
+    def start(data: NetworkData, folder: str) -> StreamJob:
+        snapshots = data.snapshot_stream(VEHICLE_POSITIONS, LIVE_FIELDS)
+        return boards.stream_vehicle_map(snapshots, data.followed_route_scores(), folder, interval, _clock(now))
+
+    return _run(spark, data_dir, out_dir, "vehicle_map", start)
 
 
 def stream_stop_boards(
     spark: SparkSession,
     data_dir: str,
     *,
-    now: int = defaults.NOW,
+    now: int | None = None,
     out_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Refresh every stop's arrivals, with its usual reliability, whenever trip snapshots arrive."""
-    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("stop_boards")
-    snapshots = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
-    stop_scores = data.followed_stop_scores()
-    return boards.stream_stop_boards(snapshots, stop_scores, folder, interval, _clock(now, interval)).wait()
+
+    def start(data: NetworkData, folder: str) -> StreamJob:
+        snapshots = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
+        return boards.stream_stop_boards(snapshots, data.followed_stop_scores(), folder, interval, _clock(now))
+
+    return _run(spark, data_dir, out_dir, "stop_boards", start)
 
 
 def stream_route_scores(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the all-history route scores current as snapshots arrive."""
-    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("route_scores")
-    snapshots = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
-    return scores.stream_route_scores(snapshots, data.timetable(), folder, interval).wait().drop("last_updated")
+
+    def start(data: NetworkData, folder: str) -> StreamJob:
+        snapshots = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
+        return scores.stream_route_scores(snapshots, data.timetable(), folder, interval)
+
+    return _run(spark, data_dir, out_dir, "route_scores", start).drop("last_updated")
 
 
 def stream_stop_scores(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the all-history stop scores current as snapshots arrive."""
-    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("stop_scores")
-    snapshots = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
-    job = scores.stream_stop_scores(snapshots, data.timetable(), data.current("stops"), folder, interval)
-    return job.wait().drop("last_updated")
+
+    def start(data: NetworkData, folder: str) -> StreamJob:
+        snapshots = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
+        return scores.stream_stop_scores(snapshots, data.timetable(), data.current("stops"), folder, interval)
+
+    return _run(spark, data_dir, out_dir, "stop_scores", start).drop("last_updated")
 
 
 def stream_stop_visits(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period_seconds: int = HOUR,
+    out_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Maintain one row per stop visit, each newer report replacing the earlier forecast."""
-    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("stop_visits")
-    return delays.stream_stop_visits(data.snapshot_stream(TRIP_UPDATES, VISIT_FIELDS), folder, interval).wait()
+
+    def start(data: NetworkData, folder: str) -> StreamJob:
+        snapshots = data.snapshot_stream(TRIP_UPDATES, VISIT_FIELDS)
+        return delays.stream_stop_visits(snapshots, folder, interval, period_seconds)
+
+    return _run(spark, data_dir, out_dir, "stop_visits", start)
 
 
 def stream_route_delay_windows(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window_seconds: int = 900,
+    out_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Live punctuality per route in quarter-hour windows, with files that land too late set aside."""
-    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("delay_windows")
-    windows = delays.stream_route_delay_windows(data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS), folder, interval)
-    set_aside = delays.stream_late_snapshots(data.snapshot_stream(TRIP_UPDATES), folder, interval)
-    return StreamJob(windows.queries + set_aside.queries, windows.read).wait()
+
+    def start(data: NetworkData, folder: str) -> StreamJob:
+        snapshots = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
+        windows = delays.stream_route_delay_windows(snapshots, folder, interval, window_seconds)
+        set_aside = delays.stream_late_snapshots(data.snapshot_stream(TRIP_UPDATES), folder, interval)
+        return StreamJob(windows.queries + set_aside.queries, windows.read)
+
+    return _run(spark, data_dir, out_dir, "delay_windows", start)
 
 
 def stream_delay_alerts(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period_seconds: int = HOUR,
+    out_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Raise one alert per spell of late running on a route, and extend it while lateness continues."""
-    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("delay_alerts")
-    return delays.stream_delay_alerts(data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS), folder, interval).wait()
+
+    def start(data: NetworkData, folder: str) -> StreamJob:
+        snapshots = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
+        return delays.stream_delay_alerts(snapshots, folder, interval, period_seconds=period_seconds)
+
+    return _run(spark, data_dir, out_dir, "delay_alerts", start)
 
 
 def stream_vehicle_delays(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Join the two feeds, so that each position carries the delay its trip reported at that moment."""
-    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir).stream("vehicle_delays")
-    vehicles = data.snapshot_stream(VEHICLE_POSITIONS, TRACK_FIELDS)
-    trips = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
-    return vehicle_delays.stream_vehicle_delays(vehicles, trips, folder, interval).wait()
+
+    def start(data: NetworkData, folder: str) -> StreamJob:
+        vehicles = data.snapshot_stream(VEHICLE_POSITIONS, TRACK_FIELDS)
+        trips = data.snapshot_stream(TRIP_UPDATES, EVENT_FIELDS)
+        return vehicle_delays.stream_vehicle_delays(vehicles, trips, folder, interval)
+
+    return _run(spark, data_dir, out_dir, "vehicle_delays", start)

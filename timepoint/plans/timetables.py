@@ -1,29 +1,53 @@
 """Queries that load, check and compare timetables, and hold the feed against the planned service."""
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from timepoint.config import TRIP_UPDATES
 from timepoint.jobs.layout import DataFolder
-from timepoint.jobs.timetables import StopHistory, load_schedules, profile_schedules
+from timepoint.jobs.timetables import StopHistory, load_schedules, profile_schedules, rescore_routes
 from timepoint.operators import service, timetable
 from timepoint.operators.entities import feed_entities
+from timepoint.operators.scoring import score_changes
 from timepoint.plans.network_data import NetworkData
 from timepoint.sources import schedule
 
 
+def _downloads(data: NetworkData) -> list[int]:
+    if not (versions := data.downloads()):
+        raise schedule.MissingTimetableError(f"There is no timetable download in {data.folder}")
+    return versions
+
+
 def load_schedule_versions(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Load the eight wanted CSV files of every download as versioned tables, and profile them."""
-    files, folder = NetworkData(spark, data_dir).read("schedule_files"), DataFolder(spark, out_dir)
-    load_schedules(folder, files)
-    return profile_schedules(folder, files)
+    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir)
+    versions = data.downloads()
+    return profile_schedules(folder, load_schedules(folder, data.schedule_records(), versions), versions)
+
+
+def weekly_timetable_rollover(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Store each download in turn, rescore all history from it, publish, and show which route scores moved."""
+    data, folder = NetworkData(spark, data_dir), DataFolder(spark, out_dir)
+    previous, reports = None, []
+    for version in _downloads(data):
+        load_schedules(folder, data.schedule_records(version), [version])
+        scores = rescore_routes(folder, data.trip_entities(), version, as_of)
+        dated = F.lit(version).cast("bigint").alias(timetable.VERSION)
+        reports.append(score_changes(scores, previous).select(dated, "*"))
+        previous = scores
+    return reduce(DataFrame.union, reports)
 
 
 def read_newest_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest download's calls, typed, with the names and positions of their stops."""
     data = NetworkData(spark, data_dir)
-    if data.newest_versions("schedule_files") == [None]:
-        raise schedule.MissingTimetableError(f"There is no timetable download in {data_dir}")
-    records = schedule.file_records(data.current("schedule_files"))
+    records = data.schedule_records(_downloads(data)[-1])
     stop_times, stops = (
         schedule.with_declared_types(schedule.text_table(records, name), name) for name in ("stop_times", "stops")
     )

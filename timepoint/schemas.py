@@ -49,6 +49,15 @@ def narrowed(snapshots: T.StructType, fields: Collection[str] | None) -> T.Struc
     return snapshots if fields is None else _pruned(snapshots, fields, "")
 
 
+def leaf_paths(kind: T.DataType, path: str = "") -> list[str]:
+    """The dotted names of all single values in a schema, without list positions."""
+    if isinstance(kind, T.ArrayType):
+        return leaf_paths(kind.elementType, path)
+    if isinstance(kind, T.StructType):
+        return [leaf for field in kind for leaf in leaf_paths(field.dataType, f"{path}.{field.name}")]
+    return [path.removeprefix(".")]
+
+
 HEADER = struct(gtfs_realtime_version=TEXT, timestamp=TEXT)
 TRIP = struct(
     trip_id=TEXT,

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,17 +11,11 @@ from timepoint import schemas
 from timepoint.config import FEEDS
 from timepoint.functions.feeds import entity_count, header_epoch, payload_count
 from timepoint.sources import files
-from timepoint.sources.snapshots import POLL_FILE_OPTIONS, poll_from_path
+from timepoint.sources.poll_files import POLL_FILE_OPTIONS, fault, parse_bodies, poll_from_path
 from timepoint.sources.tables import no_rows
 
 SOUND = ("ok", "empty")
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
-
 
 def read_delivered_files(spark: SparkSession, root: str) -> DataFrame:
     """The files ``<root>/<feed>/[<source_id>/]<run_timestamp>*.json`` as a table of deliveries.
@@ -45,31 +39,12 @@ def parse_deliveries(
 
     ``document`` may be wider than the declared schema, to keep further feed fields.
     """
-    document = document or schemas.document_schema(feed)
-    # Spark stops reading after the first JSON value. Inside an envelope, whatever follows the
-    # document, or is missing from it, becomes a syntax error.
-    envelope = schemas.struct(
-        documents=T.ArrayType(document), closed=T.BooleanType(), unreadable=schemas.TEXT
-    )
-    wrapped = F.concat(F.lit('{"documents":['), "body", F.lit('],"closed":true}'))
-    # As the output of a generator the text is parsed once, however many expressions use it.
-    parsed = deliveries.where(F.col("feed") == feed).select(
-        "*", F.inline(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)))
-    )
-    is_whole = F.col("unreadable").isNull() & F.col("closed") & (F.size("documents") == 1)
-    read = parsed.select(*deliveries.columns, F.when(is_whole, F.get("documents", 0)).alias("document"))
-    status = (
-        F.when(F.col("document").isNull(), _fault())
-        .when(F.size("document.entity") > 0, "ok")
-        .otherwise("empty")
-    )
+    parsed = parse_bodies(deliveries.where(F.col("feed") == feed), document or schemas.document_schema(feed))
+    read = parsed.withColumn("document", F.when(F.col("have_their_types"), F.col("document")))
+    status = F.when(F.col("document").isNull(), fault()).when(F.size("document.entity") > 0, "ok").otherwise("empty")
     return read.select(*deliveries.columns, status.alias("status"), "document.*")
 
 
-def _fault() -> Column:
-    return F.when(F.col("body").rlike(r"(?U)\S"), "corrupt").otherwise("missing")
-
-
 def check_deliveries(
     deliveries: DataFrame, documents: Mapping[str, T.StructType] | None = None
 ) -> DataFrame:
@@ -87,7 +62,7 @@ def check_deliveries(
         )
         for feed in FEEDS
     ]
-    foreign = deliveries.where(~F.col("feed").isin(*FEEDS)).select(*identity, _fault().alias("status"), "body")
+    foreign = deliveries.where(~F.col("feed").isin(*FEEDS)).select(*identity, fault().alias("status"), "body")
     return reduce(DataFrame.union, checked).unionByName(foreign, allowMissingColumns=True)
 
 

@@ -1,16 +1,11 @@
 """Score tables as CSV, the form in which the serving side takes them."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from timepoint.sources import files
 
-# About a gigabyte of scores. A larger export is split, so that no one task writes it all.
-ROWS_PER_FILE = 10_000_000
-
 _DIALECT = {
     "header": "true",
     "escape": '"',
@@ -21,16 +16,20 @@ _DIALECT = {
 }
 
 
-def export_scores_csv(
-    scores: DataFrame, path: str, row_count: int | None = None, rows_per_file: int = ROWS_PER_FILE
-) -> None:
-    """Replace the export folder at ``path`` with one CSV file that has a header.
+def export_scores_csv(scores: DataFrame, path: str) -> None:
+    """Replace the file ``path`` with all the scores under one header. Nulls become empty cells.
 
-    Nulls become empty cells. Without a ``row_count`` the scores are counted first.
+    One file means one writing task, so ``scores`` should be a stored table. The file is written beside
+    its place and then renamed, so a server that opens it by name never sees part of an export.
     """
-    file_count = math.ceil((scores.count() if row_count is None else row_count) / rows_per_file)
-    shaped = scores.repartition(file_count) if file_count > 1 else scores.coalesce(1)
-    shaped.write.mode("overwrite").options(**_DIALECT).csv(path)
+    spark = scores.sparkSession
+    draft = files.new_folder(spark, path.rpartition("/")[0] or ".", "_draft-")
+    try:
+        scores.coalesce(1).write.options(**_DIALECT, maxRecordsPerFile=0).csv(draft.path)
+        [part] = (name for name in files.list_names(spark, draft.path) if name.startswith("part-"))
+        draft.publish(part, path)
+    finally:
+        draft.remove()
 
 
 def read_scores_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -42,12 +42,12 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it does not exist."""
+    """The names directly inside ``folder``, in order; none if it does not exist."""
     store, location = _locate(spark, folder)
     if not store.exists(location):
         return []
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(store.listStatus(location))
-    return [path.getName() for path in paths]
+    return sorted(path.getName() for path in paths)
 
 
 def uri_of(spark: SparkSession, path: str) -> str:
@@ -82,13 +82,21 @@ class OwnPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.name = path.rpartition("/")[2]
+        self._spark = spark
         self._store, self._location = _locate(spark, path)
 
     def remove(self) -> None:
         """Remove it, with its content."""
         self._store.delete(self._location, True)
 
+    def publish(self, name: str, path: str) -> None:
+        """Move the file ``name`` of this folder to ``path``, where readers see the old content or the new."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        store = hadoop.FileContext.getFileContext(self._store.getUri(), self._store.getConf())
+        store.rename(hadoop.Path(self._location, name), hadoop.Path(path), options)
+
     def remove_at_exit(self) -> None:
         """Create the folder now, and remove it when the application ends."""
         self._store.mkdirs(self._location)

@@ -22,7 +22,8 @@ from timepoint.sources import files, schedule
 from timepoint.sources.deliveries import read_delivered_files
 from timepoint.sources.messages import read_message_files
 from timepoint.sources.schedule import MissingTimetableError, Timetable
-from timepoint.sources.snapshots import read_snapshots, stream_snapshots
+from timepoint.sources.snapshots import file_stream, read_latest_snapshots, read_snapshots, revision, stream_snapshots
+from timepoint.sources.tables import measured_bytes, size_in_memory
 
 # A backlog is worked off in micro-batches of about this much input for every core.
 BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -34,15 +35,14 @@ _BODY_BYTES_PER_TASK = 256 * 2**10
 _FILE_TABLES = {
     "landed_files": ("incoming", read_delivered_files),
     "feed_messages": ("fetched", read_message_files),
-    "schedule_files": ("static", schedule.read_schedule_files),
 }
 
 
 class _Newest(NamedTuple):
-    """A table's greatest version and, if they were counted, its rows."""
+    """A table's greatest version and, if it was measured, its size in memory."""
 
     version: int | None
-    row_count: int | None
+    size: int | None
 
 
 def _document(feed: str, fields: Collection[str] | None) -> StructType:
@@ -77,18 +77,40 @@ class InputTables:
         """The snapshots of both feeds."""
         return {feed: self.snapshots(feed, fields) for feed in FEEDS}
 
+    def latest_snapshots(self, feed: str, fields: Collection[str] | None = None) -> DataFrame:
+        """Snapshots among which each source's newest can be found without parsing all history."""
+        name = schemas.SNAPSHOT_TABLE[feed]
+        if self._is_parquet(name):
+            return self.snapshots(feed, fields)
+        return read_latest_snapshots(self.spark, self._collected(name, "raw"), feed, _document(feed, fields))
+
+    def revision(self) -> int:
+        """A number that rises whenever a collected poll is replaced."""
+        return revision(self.spark, f"{self.folder}/raw")
+
     def snapshot_stream(self, feed: str, fields: Collection[str] | None = None) -> DataFrame:
         """The snapshots of one feed as a stream that picks up every new file."""
         name, document = schemas.SNAPSHOT_TABLE[feed], _document(feed, fields)
-        if not self._is_parquet(name):
-            return stream_snapshots(self.spark, self._collected(name, "raw"), feed, document)
         batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        if not self._is_parquet(name):
+            return stream_snapshots(self.spark, self._collected(name, "raw"), feed, document, batch_bytes)
         # A file stream accepts a single file only if its path is a pattern, hence the braces.
-        return (
-            self.spark.readStream.schema(schemas.snapshot_schema(feed, document))
-            .option("maxBytesPerTrigger", batch_bytes)
-            .parquet(f"{self.folder}/{{{name}.parquet}}")
-        )
+        reader = file_stream(self.spark, batch_bytes).schema(schemas.snapshot_schema(feed, document))
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+
+    def downloads(self) -> list[int]:
+        """The versions of the timetable that are at hand as CSV, oldest first."""
+        if not self._is_parquet("schedule_files"):
+            return schedule.schedule_versions(self.spark, self._static)
+        stored = self._parquet("schedule_files", schemas.struct(schedule_version=schemas.LONG))
+        return sorted(version for (version,) in stored.distinct().collect())
+
+    def schedule_records(self, version: int | None = None) -> DataFrame:
+        """The CSV records of one download, or of all."""
+        if not self._is_parquet("schedule_files"):
+            return schedule.read_schedule_records(self.spark, self._collected("schedule_files", "static"), version)
+        bodies = self.read("schedule_files")
+        return schedule.file_records(bodies if version is None else bodies.where(F.col("schedule_version") == version))
 
     def newest_versions(self, *names: str) -> list[int | None]:
         """The greatest ``schedule_version`` of each table, found in one job; None if it is empty."""
@@ -100,9 +122,10 @@ class InputTables:
                 self._newest[name] = _Newest(schedule.newest_with(self.spark, self._static, name), None)
             else:
                 self._newest[name] = _Newest(None, 0)
-                counted.append(self.read(name).select(F.lit(name).alias("name"), "schedule_version"))
+                rows = self.read(name)
+                counted.append(rows.groupBy(F.lit(name), "schedule_version").agg(measured_bytes(rows)))
         if counted:
-            one_row_per_download = reduce(DataFrame.union, counted).groupBy("name", "schedule_version").count()
+            one_row_per_download = reduce(DataFrame.union, counted)
             self._newest |= {name: _Newest(*found) for name, *found in sorted(one_row_per_download.collect())}
         return [self._newest[name].version for name in names]
 
@@ -123,12 +146,12 @@ class InputTables:
         versions = self.newest_versions(*schedule.SCORING_TABLES)
         if required and all(version is None for version in versions):
             raise MissingTimetableError(f"There is no timetable version in {self.folder}")
-        row_counts = map(self._current_row_count, schedule.SCORING_TABLES)
-        return Timetable.counted(self.all_current(*schedule.SCORING_TABLES), row_counts, "-".join(map(str, versions)))
+        sizes = map(self._current_size, schedule.SCORING_TABLES)
+        return Timetable.measured(self.all_current(*schedule.SCORING_TABLES), sizes, "-".join(map(str, versions)))
 
-    def _current_row_count(self, name: str) -> int:
-        counted = self._newest[name].row_count
-        return self.current(name).count() if counted is None else counted
+    def _current_size(self, name: str) -> int:
+        size = self._newest[name].size
+        return size_in_memory(self.current(name)) if size is None else size
 
     def _is_parquet(self, name: str) -> bool:
         return files.exists(self.spark, f"{self.folder}/{name}.parquet")

@@ -4,6 +4,8 @@ The ``protobuf`` runtime does the parsing. Spark's own ``from_protobuf`` needs a
 does not ship.
 """
 
+import json
+import math
 import sys
 from collections.abc import Callable, Iterator
 
@@ -15,85 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
 from timepoint import schemas
-
-# The part of the public GTFS-Realtime specification that is decoded: number and type by field.
-MESSAGES = {
-    "FeedMessage": {"header": (1, "FeedHeader"), "entity": (2, "FeedEntity")},
-    "FeedHeader": {"gtfs_realtime_version": (1, "string"), "timestamp": (3, "uint64")},
-    "FeedEntity": {
-        "id": (1, "string"),
-        "trip_update": (3, "TripUpdate"),
-        "vehicle": (4, "VehiclePosition"),
-    },
-    "TripUpdate": {
-        "trip": (1, "TripDescriptor"),
-        "stop_time_update": (2, "StopTimeUpdate"),
-        "vehicle": (3, "VehicleDescriptor"),
-    },
-    "StopTimeUpdate": {
-        "stop_sequence": (1, "uint32"),
-        "arrival": (2, "StopTimeEvent"),
-        "departure": (3, "StopTimeEvent"),
-        "stop_id": (4, "string"),
-        "schedule_relationship": (5, "StopTimeUpdate.ScheduleRelationship"),
-    },
-    "StopTimeEvent": {"delay": (1, "int32"), "time": (2, "int64")},
-    "VehiclePosition": {
-        "trip": (1, "TripDescriptor"),
-        "position": (2, "Position"),
-        "timestamp": (5, "uint64"),
-        "vehicle": (8, "VehicleDescriptor"),
-    },
-    "Position": {
-        "latitude": (1, "float"),
-        "longitude": (2, "float"),
-        "bearing": (3, "float"),
-        "speed": (5, "float"),
-    },
-    "TripDescriptor": {
-        "trip_id": (1, "string"),
-        "start_time": (2, "string"),
-        "start_date": (3, "string"),
-        "schedule_relationship": (4, "TripDescriptor.ScheduleRelationship"),
-        "route_id": (5, "string"),
-        "direction_id": (6, "uint32"),
-    },
-    "VehicleDescriptor": {"id": (1, "string")},
-}
-REPEATED_FIELDS = ("entity", "stop_time_update")
-SCHEDULE_RELATIONSHIPS = {
-    "StopTimeUpdate": ("SCHEDULED", "SKIPPED", "NO_DATA"),
-    "TripDescriptor": ("SCHEDULED", "ADDED", "UNSCHEDULED", "CANCELED"),
-}
+from timepoint.config import FEEDS
+from timepoint.sources.feed_format import descriptor_set
 
 # Decoded messages are far larger than their payloads, so a task holds only this many at a time.
 _MESSAGES_PER_BATCH = 128
 
-
-def feed_message_class() -> type:
-    """The generated class of a feed message, with every field optional."""
-    try:
-        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
-    except ImportError as error:
-        raise ImportError("Decoding binary feeds needs the 'protobuf' package") from error
-
-    proto = descriptor_pb2.FileDescriptorProto(name="feed.proto", package="feed", syntax="proto2")
-    for message_name, fields in MESSAGES.items():
-        message = proto.message_type.add(name=message_name)
-        if states := SCHEDULE_RELATIONSHIPS.get(message_name):
-            values = [{"name": state, "number": number} for number, state in enumerate(states)]
-            message.enum_type.add(name="ScheduleRelationship", value=values)
-        for name, (number, kind) in fields.items():
-            label = "LABEL_REPEATED" if name in REPEATED_FIELDS else "LABEL_OPTIONAL"
-            if kind.islower():
-                typed = {"type": f"TYPE_{kind.upper()}"}
-            else:
-                named = "TYPE_MESSAGE" if kind in MESSAGES else "TYPE_ENUM"
-                typed = {"type": named, "type_name": f".feed.{kind}"}
-            message.field.add(name=name, number=number, label=label, **typed)
-    pool = descriptor_pool.DescriptorPool()
-    pool.Add(proto)
-    return message_factory.GetMessageClass(pool.FindMessageTypeByName("feed.FeedMessage"))
+Parser = Callable[[bytes], dict | None]
 
 
 def _text(value: str | bytes) -> str:
@@ -101,62 +31,117 @@ def _text(value: str | bytes) -> str:
     return value if isinstance(value, str) else value.decode()
 
 
-def _converter(field) -> Callable:
-    """What turns a value of ``field`` into its type in the snapshot schema."""
+def _converter(field, as_json: bool) -> Callable:
+    """What turns one value of ``field`` into its JSON form, or else into its type in the snapshot schema."""
     if field.message_type:
-        read = _reader(field.message_type)
-        return (lambda elements: list(map(read, elements))) if field.name in REPEATED_FIELDS else read
+        return _reader(as_json)
     if field.enum_type:
         return {value.number: value.name for value in field.enum_type.values}.get
-    if field.name == "direction_id":
+    if field.name == "direction_id" and not as_json:
         return lambda number: number if number < 2**31 else None
-    plain = {field.TYPE_STRING: _text, field.TYPE_INT64: str, field.TYPE_UINT64: str, field.TYPE_FLOAT: float}
-    return plain.get(field.type, int)
+    if field.cpp_type in (field.CPPTYPE_FLOAT, field.CPPTYPE_DOUBLE):
+        return lambda number: json.dumps(number) if as_json and not math.isfinite(number) else number
+    if field.cpp_type in (field.CPPTYPE_INT64, field.CPPTYPE_UINT64):
+        return str
+    return {field.TYPE_STRING: _text, field.TYPE_BYTES: bytes.hex, field.TYPE_BOOL: bool}.get(field.type, int)
+
+
+def _reader(as_json: bool) -> Callable[..., dict]:
+    """A function from a message to the fields that are present in it."""
+    converters = {}
 
+    def learn(field) -> tuple:
+        convert = _converter(field, as_json)
+        converters[field] = field.name, (lambda values: list(map(convert, values))) if field.is_repeated else convert
+        return converters[field]
 
-def _reader(descriptor) -> Callable[..., dict]:
-    """A function from a message of this kind to the fields that are present in it."""
-    names = {field: field.name for field in descriptor.fields}
-    converters = {field: _converter(field) for field in descriptor.fields}
-    return lambda message: {names[field]: converters[field](value) for field, value in message.ListFields()}
+    def read(message) -> dict:
+        document = {}
+        for field, value in message.ListFields():
+            name, convert = converters.get(field) or learn(field)
+            document[name] = convert(value)
+        return document
 
+    return read
 
-def _decode(payload: bytes | None, message_class: type, read: Callable[..., dict]) -> dict:
+
+def _parser(descriptors: bytes, as_json: bool) -> Parser:
+    """A function from a payload to its document, or to None if it is malformed."""
+    from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
     from google.protobuf.message import DecodeError
 
-    if not payload:
-        return {"fault": "no_payload", "rejected_payload": payload}
-    try:
-        document = read(message_class.FromString(payload))
-    except (DecodeError, UnicodeError):
-        return {"fault": "malformed", "rejected_payload": payload}
-    return document if "header" in document else {"fault": "no_header", "rejected_payload": payload}
+    protos = descriptor_pb2.FileDescriptorSet.FromString(descriptors).file
+    classes = message_factory.GetMessages(protos, descriptor_pool.DescriptorPool())
+    message_class, read = classes["transit_realtime.FeedMessage"], _reader(as_json)
 
+    def parse(payload: bytes) -> dict | None:
+        try:
+            return read(message_class.FromString(payload))
+        except (DecodeError, UnicodeError):
+            return None
 
-def decode_messages(messages: DataFrame, *feeds: str) -> DataFrame:
-    """Replace ``payload`` by a snapshot's ``header`` and ``entity``, with the payloads of ``feeds``.
+    return parse
 
-    A message that cannot be decoded keeps its row, with a ``fault`` and its ``rejected_payload``.
-    Absent fields are null, never a default, and unknown field numbers are skipped.
-    """
+
+def _declared_format() -> bytes:
+    """The fields of the snapshot schema. These alone decide whether a message can be decoded."""
+    return descriptor_set(schemas.leaf_paths(schemas.document_schema(*FEEDS)))
+
+
+def _decode(
+    messages: DataFrame, new_parser: Callable[[], Parser], columns: StructType, row_of: Callable[[dict], dict]
+) -> DataFrame:
     carried = messages.drop("payload").schema
-    decoded = schemas.extended(schemas.document_schema(*feeds), fault=schemas.TEXT, rejected_payload=BinaryType())
+    decoded = schemas.extended(columns, fault=schemas.TEXT, rejected_payload=BinaryType())
     names, arrow_schema = carried.names + decoded.names, to_arrow_schema(decoded)
 
+    def decode(payload: bytes | None, parse: Parser) -> dict:
+        document = parse(payload) if payload else None
+        if document and "header" in document:
+            return row_of(document)
+        fault = "no_payload" if not payload else "malformed" if document is None else "no_header"
+        return {"fault": fault, "rejected_payload": payload}
+
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        message_class = feed_message_class()
-        read = _reader(message_class.DESCRIPTOR)
+        parse = new_parser()
         for batch in batches:
             for start in range(0, batch.num_rows, _MESSAGES_PER_BATCH):
                 part = batch.slice(start, _MESSAGES_PER_BATCH)
-                rows = [_decode(payload, message_class, read) for payload in part["payload"].to_pylist()]
+                rows = [decode(payload, parse) for payload in part["payload"].to_pylist()]
                 documents = pa.RecordBatch.from_pylist(rows, arrow_schema)
-                columns = part.drop_columns(["payload"]).columns + documents.columns
-                yield pa.RecordBatch.from_arrays(columns, names)
+                yield pa.RecordBatch.from_arrays(part.drop_columns(["payload"]).columns + documents.columns, names)
 
     return messages.mapInArrow(decode_batches, StructType(carried.fields + decoded.fields))
 
 
+def decode_messages(messages: DataFrame, *feeds: str) -> DataFrame:
+    """Replace ``payload`` by a snapshot's ``header`` and ``entity``, with the payloads of ``feeds``.
+
+    A message that cannot be decoded keeps its row, with a ``fault`` and its ``rejected_payload``.
+    Absent fields are null, never a default, and undeclared field numbers are skipped.
+    """
+    declared = _declared_format()
+    return _decode(messages, lambda: _parser(declared, as_json=False), schemas.document_schema(*feeds), dict)
+
+
+def messages_as_json(messages: DataFrame, descriptors: bytes | None = None) -> DataFrame:
+    """Like ``decode_messages``, but with a JSON ``document`` that holds every field of the public format.
+
+    ``descriptors`` may be a descriptor set with a publisher's extensions. A message that uses the numbers
+    of further fields for something else keeps its declared fields.
+    """
+    declared, whole = _declared_format(), descriptors or descriptor_set()
+
+    def new_parser() -> Parser:
+        parse_whole, parse_declared = _parser(whole, as_json=True), _parser(declared, as_json=True)
+        return lambda payload: parse_whole(payload) or parse_declared(payload)
+
+    def row_of(document: dict) -> dict:
+        return {"document": json.dumps(document, ensure_ascii=False, separators=(",", ":"))}
+
+    return _decode(messages, new_parser, schemas.struct(document=schemas.TEXT), row_of)
+
+
 def read_message_files(spark: SparkSession, root: str) -> DataFrame:
     """Fetched files ``<root>/<feed>/<source_id>/<run_timestamp>*.pb`` as a table of messages."""
     feed, source_id, polled = (

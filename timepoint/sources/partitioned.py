@@ -1,231 +1,129 @@
-"""Tables that are changed a part at a time, safely, on plain files.
+"""Partitioned tables that are changed a few partitions at a time.
 
-Overwriting a partition in place loses it if the job dies half way, and cannot tell a replayed
-batch from a new one. So Spark writes every change to a new folder, and a small commit file then
-lists the *pieces* that make up the table::
-
-    <path>/revision=<id>/<column>=<value>/     one piece of a partition
-    <path>/_commits/<number>.json
-
-Readers see a change whole or not at all. A table has one writer at a time.
+They are ordinary folders of ``<column>=<value>/`` that any Spark reader can open. Every change is a
+dynamic partition overwrite: Spark writes to a staging folder and swaps the partitions in only when all
+tasks have succeeded, so a job that fails leaves the table as it was. A table has one writer at a time.
 """
 
-import json
-from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import Any, NamedTuple
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from timepoint.session import side_by_side
 from timepoint.sources import files
-from timepoint.sources.tables import broadcast_if_small, no_rows
-
-# A partition that has gathered this many pieces is rewritten as one.
-MAX_PIECES = 64
-
-
-class _Commit(NamedTuple):
-    number: int
-    pieces: list[str]
-    progress: Any = None
-    layout: list | None = None
-
-
-def _commit_files(spark: SparkSession, path: str) -> list[str]:
-    folder = f"{path}/_commits"
-    return sorted(f"{folder}/{name}" for name in files.list_names(spark, folder) if name.endswith(".json"))
-
-
-def _last_commit(spark: SparkSession, path: str) -> _Commit:
-    paths = _commit_files(spark, path)
-    return _Commit(**json.loads(files.read_text(spark, paths[-1]))) if paths else _Commit(0, [])
-
-
-def _revision_of(piece: str) -> str:
-    return piece.partition("/")[0]
-
-
-def _partition_of(piece: str) -> str:
-    return piece.rpartition("=")[2]
+from timepoint.sources.tables import broadcast_if_small, has_table, no_rows, save
 
 
+@dataclass(frozen=True)
 class PartitionedTable:
-    """A stored table partitioned by one column of non-null dates, numbers or plain words.
-
-    Every change may record its ``progress``, such as a batch number, in the same commit as its
-    rows. A job that checks it before writing applies each piece of input exactly once.
+    """A folder partitioned by one ``column`` of non-null dates, numbers or plain words.
 
     Rows are gathered by partition before they are written, unless they are said to be ``clustered``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        column: str,
-        file_format: str = "parquet",
-        write_options: Mapping[str, str] | None = None,
-    ):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.column = column
-        self.file_format = file_format
-        self.write_options = write_options or {}
-        self._own_revisions: list[files.OwnPath] = []
-        self._own_commits: list[files.OwnPath] = []
+    spark: SparkSession
+    path: str
+    schema: StructType
+    column: str
+    file_format: str = "parquet"
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def shaped_like(cls, rows: DataFrame, path: str, column: str) -> "PartitionedTable":
         """The table at ``path`` with the schema of ``rows``, which are not computed."""
         return cls(rows.sparkSession, path, rows.schema, column)
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "PartitionedTable":
-        """The table that a job, perhaps one that is still running, keeps at ``path``."""
-        layout = _last_commit(spark, path).layout
-        if layout is None:
-            raise FileNotFoundError(f"Nothing has been committed to {path}")
-        schema, column, file_format = layout
-        return cls(spark, path, StructType.fromJson(schema), column, file_format)
-
     def exists(self) -> bool:
-        """Whether anything, even an empty table, has been committed."""
-        return _last_commit(self.spark, self.path).number > 0
-
-    def progress(self) -> Any:
-        """What the writer last recorded, or None."""
-        return _last_commit(self.spark, self.path).progress
+        """Whether a write, even of no rows, has ever finished."""
+        return has_table(self.spark, self.path)
 
     def partitions(self) -> list[str]:
-        """The partition values that hold rows, as text."""
-        return sorted(set(map(_partition_of, self._pieces())))
+        """The values of the partition folders, as text. One that lost all its rows keeps an empty file."""
+        names, prefix = files.list_names(self.spark, self.path), f"{self.column}="
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partition values that occur in ``rows``, as text."""
-        values = rows.select(F.col(self.column).cast("string")).distinct()
-        return [value for (value,) in values.collect()]
+        return [value for (value,) in rows.select(F.col(self.column).cast("string")).distinct().collect()]
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all. Other partitions are not even listed."""
-        return self._load(self._pieces(partitions)).select(self.schema.names)
+        """The rows of the given partitions, or of all. They can be read until those are next written."""
+        folders = self._folders(partitions)
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        paths = self.path if partitions is None else folders
+        return self.spark.read.load(paths, self.file_format, self.schema, basePath=self.path).select(self.schema.names)
+
+    def replace(self, rows: DataFrame, partitions: Iterable[object] = (), clustered: bool = False) -> None:
+        """Make ``rows`` the whole content of their own partitions and of ``partitions``, which may end up empty.
+
+        ``rows`` may be computed from this very table.
+        """
+        before = {folder: files.list_names(self.spark, folder) for folder in self._folders(partitions)}
+        content = rows.select(self.schema.names)
+        gathered = content if clustered else content.hint("rebalance", self.column)
+        options = {"partitionBy": self.column, "partitionOverwriteMode": "dynamic", **self.write_options}
+        save(gathered, self.path, self.file_format, **options)
+        for folder, names in before.items():
+            if files.list_names(self.spark, folder) == names and not has_table(self.spark, folder):
+                save(no_rows(self.spark, self.schema).drop(self.column), folder, self.file_format)
+        if not self.exists():
+            files.create_text(self.spark, f"{self.path}/_SUCCESS", "")
 
     def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Rebuild the table from ``rows``. Until that has finished the table does not exist."""
-        revision = self._new_revision()
-        named = self._gathered(rows, clustered).withColumn("revision", F.lit(revision.name.removeprefix("revision=")))
-        writer = named.write.options(**self.write_options, partitionOverwriteMode="static")
-        writer.save(self.path, self.file_format, "overwrite", ["revision", self.column])
-        self._own_revisions, self._own_commits = [revision], []
-        self._commit(self._pieces_in(revision), progress=None)
-
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[object], progress: Any = None, clustered: bool = False
-    ) -> None:
-        """Make ``rows`` the whole content of ``partitions``; one left without rows is dropped.
+        """Make ``rows`` the whole table."""
+        self.replace(rows, self.partitions(), clustered)
 
-        ``rows`` may be computed from this very table, and may start new partitions.
+    def replace_once(self, step: int, rows: DataFrame, partitions: Iterable[object] = ()) -> DataFrame:
+        """``replace`` for rows that add to the table's own, and so must not be computed from it twice.
+
+        They are first written aside under the number of their ``step``, such as a batch. When that step
+        is replayed after a failure, the same rows are simply copied in again. Returns the rows.
         """
-        kept = set(self.partitions()).difference(map(str, partitions))
-        written = self._write(self._gathered(rows, clustered))
-        if strays := sorted(kept.intersection(map(_partition_of, written))):
-            raise ValueError(f"Rows fall in partitions that are not being replaced: {strays}")
-        self._commit(self._pieces(kept) + written, progress)
+        staged, content = f"{self.path}/_staged", rows.select(self.schema.names)
+        if not (has_table(self.spark, staged) and files.exists(self.spark, f"{staged}/step={step}")):
+            save(content.hint("rebalance", self.column).withColumn("step", F.lit(step)), staged, partitionBy="step")
+        content = self.spark.read.schema(content.schema).parquet(staged).select(self.schema.names)
+        self.replace(content, partitions, clustered=True)
+        return content
 
     def revise(
         self,
         keys: DataFrame,
         successors: Callable[[DataFrame], DataFrame],
-        progress: Any = None,
-        clustered: bool = False,
         within: Column | None = None,
-    ) -> DataFrame:
-        """Take out and return the rows that match ``keys``, and add ``successors`` of those rows.
+        step: int | None = None,
+    ) -> None:
+        """Take out the rows that match ``keys``, and put in the ``successors`` of those rows.
 
-        Only pieces with a match are rewritten. Their other rows are kept apart from the added
-        ones, so that what has settled is not copied again by the next change. ``keys`` is read
-        several times; if it has the partition column, only its partitions are searched. ``within``
-        is a condition that all matching rows meet, by which the search can skip whole files.
+        Only the partitions that lose or gain rows are rewritten. ``keys`` is read several times; if it has
+        the partition column, the successors must lie in its partitions. Otherwise the table is searched, and
+        ``within`` is a condition that all matches meet, by which the search can skip whole files. Give a
+        ``step`` unless doing the same twice is harmless.
         """
-        pieces, stale = self._pieces(), []
-        searched = self._pieces(self.partitions_of(keys)) if pieces and self.column in keys.columns else pieces
-        if searched:
-            keys = broadcast_if_small(keys)
-            stale = self._stale(searched, keys, F.lit(True) if within is None else within)
-        stored = self._load(stale)
-        matched, others = (stored.join(keys, keys.columns, how).select(self.schema.names) for how in ("semi", "anti"))
-        added = self._gathered(successors(matched), clustered)
-        written = side_by_side(self.spark, self._write, [added, others] if stale else [added])
-        self._commit(sorted(set(pieces).difference(stale).union(*written)), progress)
-        return matched
+        lookup = broadcast_if_small(keys) if self.partitions() else keys
+        if self.column in keys.columns:
+            touched = self.partitions_of(keys)
+            added = successors(self.read(touched).join(lookup, keys.columns, "left_semi"))
+        else:
+            searched = self.read() if within is None else self.read().where(within)
+            losing = self.partitions_of(searched.join(lookup, keys.columns, "left_semi"))
+            added = successors(self.read(losing).join(lookup, keys.columns, "left_semi"))
+            touched = {*losing, *self.partitions_of(added)}
+        others = self.read(touched).join(lookup, keys.columns, "left_anti")
+        revised = others.unionByName(added.select(self.schema.names))
+        if step is not None:
+            self.replace_once(step, revised, touched)
+        elif touched:
+            self.replace(revised, touched)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows``, in place of any with the same keys in the same partition."""
         self.revise(rows.select(self.column, *keys), lambda _: rows)
 
-    def superseded_paths(self) -> list[str]:
-        """The revisions and commit files that the table no longer needs.
-
-        A writer removes only what it wrote itself. What earlier runs wrote is left to the store's
-        retention policy, which should act while no writer is running.
-        """
-        names = sorted(set(files.list_names(self.spark, self.path)).difference(map(_revision_of, self._pieces())))
-        revisions = [f"{self.path}/{name}" for name in names if name.startswith("revision=")]
-        return revisions + _commit_files(self.spark, self.path)[:-1]
-
-    def _pieces(self, partitions: Iterable[object] | None = None) -> list[str]:
-        wanted = None if partitions is None else set(map(str, partitions))
-        pieces = _last_commit(self.spark, self.path).pieces
-        return [piece for piece in pieces if wanted is None or _partition_of(piece) in wanted]
-
-    def _load(self, pieces: list[str]) -> DataFrame:
-        if not pieces:
-            return no_rows(self.spark, self.schema)
-        folders = [f"{self.path}/{piece}" for piece in pieces]
-        return self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
-
-    def _stale(self, pieces: list[str], keys: DataFrame, within: Column) -> list[str]:
-        """The pieces that hold one of the ``keys``, or whose partition has too many."""
-        name = F.concat(F.lit("revision="), "revision", F.lit(f"/{self.column}="), F.col(self.column).cast("string"))
-        found = self._load(pieces).where(within).join(keys, keys.columns, "semi").select(name).distinct()
-        matching, sizes = {piece for (piece,) in found.collect()}, Counter(map(_partition_of, pieces))
-        return [piece for piece in pieces if piece in matching or sizes[_partition_of(piece)] >= MAX_PIECES]
-
-    def _gathered(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
-        """Gather each partition into few files; Spark splits a large one over many tasks."""
-        content = rows.select(self.schema.names)
-        return content if clustered else content.hint("rebalance", self.column)
-
-    def _new_revision(self) -> files.OwnPath:
-        return files.new_folder(self.spark, self.path, "revision=r")
-
-    def _pieces_in(self, revision: files.OwnPath) -> list[str]:
-        names = sorted(files.list_names(self.spark, revision.path))
-        return [f"{revision.name}/{name}" for name in names if name.startswith(f"{self.column}=")]
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        revision = self._new_revision()
-        self._own_revisions.append(revision)
-        rows.write.options(**self.write_options).save(revision.path, self.file_format, partitionBy=self.column)
-        return self._pieces_in(revision)
-
-    def _commit(self, pieces: list[str], progress: Any) -> None:
-        last = _last_commit(self.spark, self.path)
-        layout = [self.schema.jsonValue(), self.column, self.file_format]
-        commit = _Commit(last.number + 1, pieces, last.progress if progress is None else progress, layout)
-        path = f"{self.path}/_commits/{commit.number:012d}.json"
-        self._own_commits.append(files.create_text(self.spark, path, json.dumps(commit._asdict())))
-        self._release(in_use=set(map(_revision_of, last.pieces + pieces)))
-
-    def _release(self, in_use: set[str]) -> None:
-        """Remove what this writer made, one commit after it was superseded so that readers can finish."""
-        while len(self._own_commits) > 2:
-            self._own_commits.pop(0).remove()
-        for revision in self._own_revisions:
-            if revision.name not in in_use:
-                revision.remove()
-        self._own_revisions = [revision for revision in self._own_revisions if revision.name in in_use]
+    def _folders(self, partitions: Iterable[object] | None) -> list[str]:
+        present = set(self.partitions())
+        wanted = present if partitions is None else present.intersection(map(str, partitions))
+        return [f"{self.path}/{self.column}={value}" for value in sorted(wanted)]

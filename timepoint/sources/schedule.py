@@ -1,17 +1,16 @@
 """GTFS timetables as CSV.
 
 Every publisher orders its columns differently, while Spark's CSV reader binds all files of a scan
-by position. So the many small per-source files are held as a table of file bodies and split by
-column expressions, each against its own header. A network-wide file is large and has one header:
-it goes through the CSV reader, which splits it over tasks.
+by position. So files are read as lines, which splits a large one over tasks, and column expressions cut
+each line against its own file's header. Only a network-wide file that is read alone goes through the
+CSV reader.
 """
 
-import logging
-import math
 import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +19,8 @@ from pyspark.sql.types import StructField
 from timepoint import schemas
 from timepoint.session import side_by_side
 from timepoint.sources import files
-from timepoint.sources.tables import may_broadcast, no_rows
-
-log = logging.getLogger(__name__)
+from timepoint.sources.scratch import materialize
+from timepoint.sources.tables import may_broadcast, no_rows, size_in_memory
 
 WANTED_FILES = [f"{name}.txt" for name in schemas.TIMETABLE]
 SCORING_TABLES = ("stop_times", "trips", "calendar")
@@ -31,6 +29,9 @@ SCORING_TABLES = ("stop_times", "trips", "calendar")
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
+_ENDS_INSIDE_QUOTES = rf'^(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+(?!{_QUOTED})"'
+
+_FILE = ["schedule_version", "source_id", "table_name"]
 
 # A cast alone would also accept words such as "NaN" and "inf", and "5d".
 _PLAIN_NUMBER = r"^[\s\d.eE+-]+$"
@@ -43,8 +44,9 @@ class MissingTimetableError(LookupError):
 class Timetable(NamedTuple):
     """The tables against which stop updates are classed, and a name for their version.
 
-    ``small_tables`` names those whose rows were counted and are few enough to broadcast. A national
-    timetable has too many calls for that, but seldom too many trips or services.
+    ``small_tables`` names those that were measured and are small enough to broadcast. A national
+    timetable has too many calls for that, but seldom too many trips or services. ``scope`` names further
+    columns of all three tables that a lookup must match.
     """
 
     stop_times: DataFrame
@@ -52,12 +54,13 @@ class Timetable(NamedTuple):
     calendar: DataFrame
     version: str = "unversioned"
     small_tables: frozenset[str] = frozenset()
+    scope: tuple[str, ...] = ()
 
     @classmethod
-    def counted(cls, tables: Sequence[DataFrame], row_counts: Iterable[int], version: str) -> "Timetable":
-        """The timetable of the ``SCORING_TABLES``, given with their sizes."""
+    def measured(cls, tables: Sequence[DataFrame], sizes: Iterable[int], version: str) -> "Timetable":
+        """The timetable of the ``SCORING_TABLES``, given with their sizes in memory."""
         spark = tables[0].sparkSession
-        small = (name for name, count in zip(SCORING_TABLES, row_counts) if may_broadcast(spark, count))
+        small = (name for name, size in zip(SCORING_TABLES, sizes) if may_broadcast(spark, size))
         return cls(*tables, version, frozenset(small))
 
     @property
@@ -96,14 +99,8 @@ def _header() -> Column:
     return _cells(F.regexp_extract("body", _RECORD, 0))
 
 
-def file_columns(schedule_files: DataFrame) -> DataFrame:
-    """One row for each wanted file and each ``column_name`` in its header."""
-    names = F.array_remove(F.array_distinct(_header()), "")
-    return _wanted_bodies(schedule_files).withColumn("column_name", F.explode(names)).drop("body")
-
-
 def file_records(schedule_files: DataFrame) -> DataFrame:
-    """One row per record of the wanted files, with its ``cells`` and its file's ``header``.
+    """One row per record of a table of file bodies, with its file's ``header``. The header's own has no ``cells``.
 
     Records are spread over the cluster before they are cut into cells, because one source's file
     may dwarf all others.
@@ -111,8 +108,14 @@ def file_records(schedule_files: DataFrame) -> DataFrame:
     lines = _wanted_bodies(schedule_files).withColumn("header", _header()).select(
         "*", F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD), 0)).alias("line", "record")
     )
-    spread = lines.where(F.col("line") > 0).drop("body").hint("rebalance", "table_name", "source_id", "line")
-    return spread.withColumn("cells", _cells(F.col("record"))).drop("line", "record")
+    spread = lines.drop("body").hint("rebalance", "table_name", "source_id", "line")
+    return spread.select(*_FILE, "header", F.when(F.col("line") > 0, _cells(F.col("record"))).alias("cells"))
+
+
+def file_columns(records: DataFrame) -> DataFrame:
+    """One row for each file and each ``column_name`` in its header."""
+    names = F.array_remove(F.array_distinct("header"), "")
+    return records.where(F.isnull("cells")).select(*_FILE, F.explode(names).alias("column_name"))
 
 
 def _cell(name: Column | str) -> Column:
@@ -125,7 +128,7 @@ def text_table(records: DataFrame, name: str) -> DataFrame:
     """One table's records as text: the declared columns, and the rest in ``other_columns``."""
     declared = schemas.TIMETABLE[name].names
     others = F.array_except("header", F.lit([*declared, ""]))
-    return records.where(F.col("table_name") == name).select(
+    return records.where((F.col("table_name") == name) & F.isnotnull("cells")).select(
         "schedule_version",
         "source_id",
         *(_cell(column).alias(column) for column in declared),
@@ -145,22 +148,39 @@ def with_declared_types(table: DataFrame, name: str) -> DataFrame:
     return table.withColumns({field.name: typed(field) for field in schemas.TIMETABLE[name]})
 
 
-def read_schedule_files(
-    spark: SparkSession, root: str, version: int | str = "[0-9]*", file_names: Sequence[str] = WANTED_FILES
+def read_schedule_records(
+    spark: SparkSession, root: str, version: int | None = None, file_names: Sequence[str] = WANTED_FILES
 ) -> DataFrame:
-    """The files ``<root>/<version>/[<source_id>/]<file_name>`` as a table of file bodies."""
-    options = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "{" + ",".join(file_names) + "}"}
-    path = F.col("_metadata.file_path")
+    """The ``file_records`` of ``<root>/<version>/[<source_id>/]<file_name>``, for one version or for all.
+
+    GTFS forbids line breaks inside cells. A file that has them anyway cannot be split, and is read whole.
+    """
     below_root = rf"/{re.escape(root.rstrip('/').rpartition('/')[2])}/(\d+)/(?:(\d+)/)?[^/]+$"
-    dated, source_id = (F.regexp_extract(path, below_root, group).try_cast("bigint") for group in (1, 2))
-    bodies = spark.read.text(f"{root}/{version}", **options).select(
-        path,
-        dated.alias("schedule_version"),
-        F.coalesce(source_id, F.lit(0)).alias("source_id"),
-        "_metadata.file_name",
-        F.col("value").alias("body"),
+    dated, source_id = (F.regexp_extract("_metadata.file_path", below_root, n).try_cast("bigint") for n in (1, 2))
+    facts = dated.alias("schedule_version"), F.coalesce(source_id, F.lit(0)).alias("source_id"), "_metadata.file_name"
+    line, options = F.col("value"), {"recursiveFileLookup": True, "pathGlobFilter": "{" + ",".join(file_names) + "}"}
+    scanned = spark.read.text(f"{root}/{'[0-9]*' if version is None else version}", lineSep="\n", **options).select(
+        *facts,
+        "_metadata.file_path",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
     )
-    return bodies.where(F.isnotnull("schedule_version"))
+    lines = materialize(scanned.where(F.isnotnull("schedule_version") & (F.col("line") != "")))
+    is_open = F.col("line").contains('"') & F.col("line").rlike(_ENDS_INSIDE_QUOTES)
+    first = F.min(F.struct("place", "line")).alias("first")
+    by_file = lines.groupBy("file_path").agg(first, F.bool_or(is_open).alias("wraps"))
+    headers = materialize(by_file.withColumn("header", _cells(F.col("first.line"))))
+    records = lines.join(headers.where("NOT wraps"), "file_path").select(
+        "schedule_version",
+        "source_id",
+        F.substring_index("file_name", ".", 1).alias("table_name"),
+        "header",
+        F.when(F.col("place") != F.col("first.place"), _cells(F.col("line"))).alias("cells"),
+    )
+    if wrapping := [unquote(path) for (path,) in headers.where("wraps").select("file_path").collect()]:
+        bodies = spark.read.text(wrapping, wholetext=True).select(*facts, line.alias("body"))
+        records = records.union(file_records(bodies))
+    return records
 
 
 def schedule_versions(spark: SparkSession, root: str) -> list[int]:
@@ -186,7 +206,7 @@ def read_schedule_table(spark: SparkSession, root: str, version: int, name: str)
     if files.exists(spark, path):
         text = reader.csv(path)
     elif files.has_match(spark, f"{root}/{version}/*/{name}.txt"):
-        text = text_table(file_records(read_schedule_files(spark, root, version, [f"{name}.txt"])), name)
+        text = text_table(read_schedule_records(spark, root, version, [f"{name}.txt"]), name)
     else:
         return no_rows(spark, declared)
     return with_declared_types(text, name).select(declared.names)
@@ -202,32 +222,30 @@ def read_schedule_versions(spark: SparkSession, root: str, name: str, only: int
     return reduce(DataFrame.union, downloads)
 
 
-def newest_with(spark: SparkSession, root: str, name: str, up_to: float = math.inf) -> int | None:
+def _has_table(spark: SparkSession, root: str, version: int, name: str) -> bool:
+    return any(files.has_match(spark, f"{root}/{version}/{folder}{name}.txt") for folder in ("", "*/"))
+
+
+def newest_with(spark: SparkSession, root: str, name: str) -> int | None:
     """The newest download that has a table, known from the folder names alone."""
-    for version in reversed(schedule_versions(spark, root)):
-        places = (f"{root}/{version}/{name}.txt", f"{root}/{version}/*/{name}.txt")
-        if version <= up_to and any(files.has_match(spark, place) for place in places):
-            return version
-    return None
+    versions = reversed(schedule_versions(spark, root))
+    return next((version for version in versions if _has_table(spark, root, version, name)), None)
 
 
-def read_table_in_force(spark: SparkSession, root: str, version: int, name: str) -> DataFrame:
-    """A table of one download or, if that lacks it, of the newest earlier download that has it."""
-    found = newest_with(spark, root, name, up_to=version)
-    if found is None:
-        log.warning("No timetable up to %d has a %s.txt", version, name)
-        return no_rows(spark, schemas.TIMETABLE[name])
-    if found < version:
-        log.warning("Timetable %d has no %s.txt; using that of %d", version, name, found)
-    return read_schedule_table(spark, root, found, name)
+def newest_whole_version(spark: SparkSession, root: str, names: Sequence[str] = (*SCORING_TABLES, "stops")) -> int:
+    """The newest download. That it lacks one of the tables is an error, because scores would be quietly wrong."""
+    version = schedule_versions(spark, root)[-1]
+    if missing := [f"{name}.txt" for name in names if not _has_table(spark, root, version, name)]:
+        raise MissingTimetableError(f"The newest timetable, {root}/{version}, has no {', '.join(missing)}")
+    return version
 
 
 def read_timetable(spark: SparkSession, root: str, version: int | None = None) -> Timetable:
     """The timetable in one dated folder, by default the newest."""
     if version is None:
-        version = schedule_versions(spark, root)[-1]
-    tables = [read_table_in_force(spark, root, version, name) for name in SCORING_TABLES]
-    return Timetable.counted(tables, side_by_side(spark, DataFrame.count, tables), str(version))
+        version = newest_whole_version(spark, root, SCORING_TABLES)
+    tables = [read_schedule_table(spark, root, version, name) for name in SCORING_TABLES]
+    return Timetable.measured(tables, side_by_side(spark, size_in_memory, tables), str(version))
 
 
 def write_schedule_table(rows: DataFrame, root: str, version: int, name: str) -> None:

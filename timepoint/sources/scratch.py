@@ -61,3 +61,21 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` for independent tables, all at once."""
     return side_by_side(tables[0].sparkSession, materialize, tables)
+
+
+class Passes:
+    """``materialize`` for the state of a loop, of which only the latest pass stays on disk."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = scratch_path(spark, "passes")
+        self._latest: OwnPath | None = None
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may be computed from the pass before, and then remove that one."""
+        spark = rows.sparkSession
+        folder = new_folder(spark, self._parent, "pass-")
+        rows.write.parquet(folder.path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return spark.read.schema(rows.schema).parquet(folder.path)

@@ -1,32 +1,35 @@
-"""Feed snapshots as JSON documents, in two layouts under one root.
+"""Feed snapshots as JSON documents under one root, read alike by batch jobs and streams.
 
-A collector drops one file per poll, at ``<feed>/<run_timestamp>.json`` or
-``<feed>/<source_id>/<run_timestamp>.json``. ``write_snapshots`` keeps ``archive/<feed>`` instead,
-compressed, with one document per line and partitioned by poll date, because billions of tiny files
-can be neither listed nor scanned.
+A collector, or ``land_messages``, drops one file per poll at ``<feed>/[<source_id>/]<run_timestamp>.json``.
+History that is brought in by bulk goes to ``archive/<feed>`` instead, compressed, with one document per
+line and partitioned by poll date, because billions of tiny files can be neither listed nor scanned.
+Where both hold a poll, its own file counts. A broken file is no poll at all.
 """
 
-import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from timepoint import schemas
 from timepoint.functions.feeds import poll_date
+from timepoint.operators.ordering import first_rows_per
+from timepoint.session import together
 from timepoint.sources import files
 from timepoint.sources.partitioned import PartitionedTable
-from timepoint.sources.tables import broadcast_if_small
-
-log = logging.getLogger(__name__)
-
-POLL_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+from timepoint.sources.poll_files import POLL_FILE_OPTIONS, fault, parse_bodies, poll_from_path
+from timepoint.sources.scratch import materialize
+from timepoint.sources.tables import broadcast_if_small, no_rows
 
 # A task writes one file for each date that it holds. Beyond this many the files get too small.
 MAX_DATES_PER_TASK = 5
 
-_POLL_KEY = ["source_id", "run_timestamp"]
-_POLL_PATH = r"(?:^|/)(?:(\d+)/)?(\d+)[^/]*\.json$"
+POLL_KEY = ["source_id", "run_timestamp"]
 _ARCHIVE_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
@@ -42,6 +45,19 @@ def by_poll_date(snapshots: DataFrame) -> DataFrame:
     return dated if usual_span < MAX_DATES_PER_TASK else dated.hint("rebalance", "poll_date")
 
 
+def revision(spark: SparkSession, root: str) -> int:
+    """A number that rises whenever a poll is replaced. A stream cannot take back what it read, and starts afresh."""
+    return len(files.list_names(spark, f"{root}/_replacements"))
+
+
+@contextmanager
+def replacing_polls(spark: SparkSession, root: str) -> Iterator[None]:
+    """Raise the ``revision`` before the block, in case it fails half way, and after, for streams begun meanwhile."""
+    files.make_folder(spark, f"{root}/_replacements/{uuid.uuid4().hex}")
+    yield
+    files.make_folder(spark, f"{root}/_replacements/{uuid.uuid4().hex}")
+
+
 def snapshot_archive(
     spark: SparkSession, root: str, feed: str, document: StructType | None = None
 ) -> PartitionedTable:
@@ -50,74 +66,134 @@ def snapshot_archive(
     return PartitionedTable(spark, f"{root}/archive/{feed}", schema, "poll_date", "json", _ARCHIVE_OPTIONS)
 
 
-def write_snapshots(snapshots: DataFrame, root: str, feed: str) -> DataFrame:
-    """Land snapshots in the archive; one with the same ``source_file`` is overwritten.
+def _last_polls(polls: DataFrame) -> DataFrame:
+    return polls.groupBy("source_id").agg(F.max("run_timestamp").alias("run_timestamp"))
+
 
-    Returns the stored snapshots of the poll dates that were touched.
+def write_snapshots(snapshots: DataFrame, root: str, feed: str) -> None:
+    """Bring a table of snapshots into the archive; one with the same source and poll time is overwritten.
+
+    Each source's last poll is noted beside the archive, so that live views need not search it.
     """
-    document = snapshots.select("header", "entity").schema
-    archive = snapshot_archive(snapshots.sparkSession, root, feed, document)
-    polls = snapshots.select(poll_date(), "source_file")
-    if touched := archive.partitions_of(polls):
-        archive.revise(polls, lambda _: by_poll_date(snapshots), clustered=True)
-    return archive.read(touched)
+    spark = snapshots.sparkSession
+    archive = snapshot_archive(spark, root, feed, snapshots.select("header", "entity").schema)
+    polls = snapshots.select(poll_date(), *POLL_KEY)
+
+    def write() -> None:
+        if archive.partitions() and set(archive.partitions()).intersection(archive.partitions_of(polls)):
+            with replacing_polls(spark, root):
+                archive.revise(polls, lambda _: snapshots.withColumn("poll_date", poll_date()))
+        else:
+            with replacing_polls(spark, root) if has_poll_files(spark, root, feed) else nullcontext():
+                archive.replace(by_poll_date(snapshots), clustered=True)
+
+    together(spark, write, lambda: _last_polls(polls).write.parquet(f"{archive.path}/_last_polls", "append"))
 
 
 def has_poll_files(spark: SparkSession, root: str, feed: str) -> bool:
-    """Whether a collector keeps a folder for this feed."""
+    """Whether there is a folder of single polls for this feed."""
     return files.exists(spark, f"{root}/{feed}")
 
 
-def poll_from_path(feed: str) -> list[Column]:
-    """The facts of a poll, from the path and modification time of its file in a folder ``<feed>``."""
-    relative = F.substring_index("_metadata.file_path", f"/{feed}/", -1)
-    source_id, polled = (F.regexp_extract(relative, _POLL_PATH, n).try_cast("bigint") for n in (1, 2))
-    landed_at = F.col("_metadata.file_modification_time")
-    return [
-        F.concat(F.lit(f"raw/{feed}/"), relative).alias("source_file"),
-        F.coalesce(source_id, F.lit(0)).alias("source_id"),
-        F.coalesce(polled, F.unix_seconds(landed_at)).alias("run_timestamp"),
-        landed_at.alias("landed_at"),
-    ]
+def listed_polls(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """The facts and ``path`` of every single poll. A scan of binary files that asks only for names opens none."""
+    if not has_poll_files(spark, root, feed):
+        return no_rows(spark, schemas.extended(schemas.POLL, path=schemas.TEXT))
+    return spark.read.load(f"{root}/{feed}", "binaryFile", **POLL_FILE_OPTIONS).select(*poll_from_path(feed), "path")
+
+
+def _is_sound() -> Column:
+    """A value of the wrong type reads as null, but must not make a poll look empty."""
+    is_usable = F.col("have_their_types") | (F.array_size("document.entity") > 0)
+    return F.coalesce(F.isnotnull("document") & is_usable, F.lit(False))
+
+
+def _parse(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], feed: str, document: StructType
+) -> DataFrame:
+    if "entity" not in document.names:
+        document = StructType([*document, schemas.narrowed(schemas.document_schema(feed), ["entity.id"])["entity"]])
+    bodies = reader.text(paths, wholetext=True).select(*poll_from_path(feed), F.col("value").alias("body"))
+    return parse_bodies(bodies, document, allow_nan=True)
+
+
+def _sound(parsed: DataFrame, document: StructType) -> DataFrame:
+    return parsed.where(_is_sound()).select(*schemas.POLL.names, *(f"document.{name}" for name in document.names))
+
+
+def _beside_files(archived: DataFrame, root: str, feed: str) -> DataFrame:
+    """The archived polls that have no file of their own."""
+    own_files = listed_polls(archived.sparkSession, root, feed).select(POLL_KEY)
+    return archived.join(broadcast_if_small(own_files), POLL_KEY, "left_anti")
+
+
+def broken_polls(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """The files that the readers pass over, with their ``body`` and the ``reason``."""
+    outline = schemas.struct(header=schemas.HEADER)
+    parsed = _parse(spark.read.options(**POLL_FILE_OPTIONS), f"{root}/{feed}", feed, outline)
+    return parsed.where(~_is_sound()).select(*schemas.POLL.names, "body", fault().alias("reason"))
 
 
 def read_snapshots(
     spark: SparkSession, root: str, feed: str, document: StructType | None = None, by_date: bool = False
 ) -> DataFrame:
-    """All snapshots of a feed. Where both layouts hold a poll, the collector's file counts.
+    """All snapshots of a feed.
 
     Undeclared fields are dropped, unless ``document`` gives a wider schema. With ``by_date`` every
-    task holds few poll dates. The archive is stored that way, so only a collector's files are moved.
+    task holds few poll dates. The archive is stored that way, so only single polls are moved.
     """
-    archive, path = snapshot_archive(spark, root, feed, document), f"{root}/{feed}"
+    document = document or schemas.document_schema(feed)
+    archive = snapshot_archive(spark, root, feed, document)
     archived = archive.read().drop("poll_date")
     if not has_poll_files(spark, root, feed):
         return archived
-    reader = spark.read.schema(document or schemas.document_schema(feed))
-    loose = reader.options(**POLL_FILE_OPTIONS).json(path).select(*poll_from_path(feed), "*")
+    single = _sound(_parse(spark.read.options(**POLL_FILE_OPTIONS), f"{root}/{feed}", feed, document), document)
     if by_date:
-        loose = loose.select("*", poll_date()).hint("rebalance", "poll_date").drop("poll_date")
-    if not archive.exists():
-        return loose
-    # A scan of binary files that asks only for their names opens none of them.
-    listed = spark.read.load(path, "binaryFile", **POLL_FILE_OPTIONS).select(poll_from_path(feed))
-    return loose.unionByName(archived.join(broadcast_if_small(listed.select(_POLL_KEY)), _POLL_KEY, "left_anti"))
+        single = single.select("*", poll_date()).hint("rebalance", "poll_date").drop("poll_date")
+    return single.unionByName(_beside_files(archived, root, feed)) if archive.exists() else single
+
+
+def read_latest_snapshots(spark: SparkSession, root: str, feed: str, document: StructType) -> DataFrame:
+    """A few snapshots among which is every source's newest. They are chosen by name before anything is parsed.
+
+    A source whose newest file is broken has more of its files opened, until one is sound.
+    """
+    archive = snapshot_archive(spark, root, feed, document)
+    found = archive.read([]).drop("poll_date")
+    if archive.exists():
+        last = _last_polls(spark.read.parquet(f"{archive.path}/_last_polls")).select("*", poll_date())
+        on_last_dates = archive.read(archive.partitions_of(last)).drop("poll_date")
+        found = _beside_files(on_last_dates.join(last, POLL_KEY, "left_semi"), root, feed)
+    untried, depth = listed_polls(spark, root, feed), 1
+    newest_first = [F.desc("run_timestamp"), F.desc("source_file")]
+    while True:
+        tried = materialize(first_rows_per(untried, ["source_id"], newest_first, depth).select("path"))
+        if not (paths := [path for (path,) in tried.collect()]):
+            return found
+        sound = materialize(_sound(_parse(spark.read, paths, feed, document), document))
+        found = found.unionByName(sound)
+        untried = untried.join(tried, "path", "left_anti").join(sound, "source_id", "left_anti")
+        depth *= 8
+
+
+def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader of new files of any age. Spark would pass over those a week older than the newest."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="100000d")
 
 
 def stream_snapshots(
-    spark: SparkSession,
-    root: str,
-    feed: str,
-    document: StructType | None = None,
-    files_per_batch: int = 100_000,
+    spark: SparkSession, root: str, feed: str, document: StructType | None = None, batch_bytes: int = 2**30
 ) -> DataFrame:
-    """A collector's files as a stream.
+    """All snapshots of a feed as a stream, which holds for one ``revision``.
 
-    A file must be renamed into place once it is complete, with its landing as modification time.
+    A file must be renamed into place once it is complete, with its landing as modification time, and
+    must not change afterwards.
     """
+    document = document or schemas.document_schema(feed)
+    single = file_stream(spark, batch_bytes).options(**POLL_FILE_OPTIONS)
+    bulk = file_stream(spark, batch_bytes).options(recursiveFileLookup=True)
+    # A path may be missing at first only if it is a pattern, hence the braces.
+    archived = bulk.json(f"{root}/archive/{{{feed}}}", schemas.snapshot_schema(feed, document))
     if snapshot_archive(spark, root, feed).exists():
-        log.warning("The polls in %s/archive/%s are not streamed; only batch jobs count them", root, feed)
-    reader = spark.readStream.schema(document or schemas.document_schema(feed)).options(
-        **POLL_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch
-    )
-    return reader.json(f"{root}/{feed}").select(*poll_from_path(feed), "*")
+        archived = _beside_files(archived, root, feed)
+    return _sound(_parse(single, f"{root}/{{{feed}}}", feed, document), document).unionByName(archived)

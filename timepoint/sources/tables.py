@@ -2,25 +2,39 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from timepoint.sources import files
-from timepoint.sources.scratch import scratch_path
+from timepoint.sources.scratch import materialize, scratch_block, scratch_path
 
-# This many rows of an id and a few numbers take about 300 MB on every executor.
-BROADCAST_ROWS = 3_000_000
+# Spark holds compressed files against its broadcast threshold. Measured rows may take so many times that.
+COMPRESSION_ALLOWANCE = 8
 
+# What a row and each of its fields take in the hash table of a join, apart from any text.
+_ROW_BYTES, _FIELD_BYTES = 32, 8
 
-def may_broadcast(spark: SparkSession, row_count: int) -> bool:
-    """Whether a narrow table of this many rows is small, in a session that allows broadcasts."""
-    return row_count <= BROADCAST_ROWS and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+def measured_bytes(rows: DataFrame) -> Column:
+    """The aggregate that gives the size of a flat table in an executor's memory."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    return F.zeroifnull(F.sum(sum(texts, F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint"))))
+
+
+def size_in_memory(rows: DataFrame) -> int:
+    """The ``measured_bytes`` of a table."""
+    return rows.agg(measured_bytes(rows)).first()[0]
+
+
+def may_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether so many ``measured_bytes`` are within what the session's broadcast threshold allows."""
+    return size <= COMPRESSION_ALLOWANCE * spark._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Count a cheap table of keys and, if they are few, spare the other side of a join its shuffle."""
-    return F.broadcast(keys) if may_broadcast(keys.sparkSession, keys.count()) else keys
+    """Measure a cheap table of keys and, if it is small, spare the other side of a join its shuffle."""
+    return F.broadcast(keys) if may_broadcast(keys.sparkSession, size_in_memory(keys)) else keys
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -29,14 +43,24 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(columns).limit(0)
 
 
+def save(rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> None:
+    """Let Spark overwrite ``path``."""
+    rows.write.save(path, file_format, "overwrite", **options)
+
+
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Overwrite the table at ``path`` and return its stored rows."""
-    rows.write.mode("overwrite").format(file_format).save(path)
-    return read_table(rows.sparkSession, path, rows.schema, file_format)
+    """Overwrite the table at ``path`` and return its stored rows.
+
+    An earlier table stays until the new rows have all been computed, and is gone only while they are copied in.
+    """
+    spark = rows.sparkSession
+    with scratch_block(spark):
+        save(materialize(rows) if has_table(spark, path) else rows, path, file_format)
+    return read_table(spark, path, rows.schema, file_format)
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
-    """Whether ``write_table`` has finished writing to ``path``."""
+    """Whether a table has been written whole to ``path``."""
     return files.exists(spark, f"{path}/_SUCCESS")
 
 

@@ -1,32 +1,43 @@
 """Streams whose results grow with time: visits, delay windows and alerts.
 
-Windows and alerts are stored by period, and a batch rewrites the periods that it falls in.
-``period_seconds`` sets their length: a day suits one region, while a feed of terabytes a day wants an
-hour or less. It must stay the same for the life of a folder.
+All are stored by short periods of poll time, and a batch rewrites only those in which it changes a row.
+``period_seconds`` and ``window_seconds`` must stay the same for the life of a folder.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.feeds import landed_later_than
-from timepoint.functions.times import DAY, HOUR, floor_to
+from timepoint.functions.times import HOUR, floor_to
 from timepoint.operators import lateness, visits
 from timepoint.operators.entities import feed_entities
 from timepoint.sources.partitioned import PartitionedTable
-from timepoint.streaming.runner import StreamJob, has_batch, on_each_batch, start
+from timepoint.sources.scratch import materialize
+from timepoint.streaming.runner import StreamJob, on_each_batch, start
 
 
-def stream_stop_visits(trip_snapshots: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
-    """Keep one row per stop visit. A later report replaces it; an earlier one only adds to its count."""
+def stream_stop_visits(
+    trip_snapshots: DataFrame, folder: str, interval: str | None = None, period_seconds: int = HOUR
+) -> StreamJob:
+    """Keep one row per stop visit. A later report replaces it; an earlier one only adds to its count.
+
+    A visit lies in the period of its last report, so it is left alone once its vehicle has passed.
+    """
 
     def visits_of(snapshots: DataFrame) -> DataFrame:
         return visits.last_reports(visits.visit_reports(feed_entities(snapshots)))
 
-    table = PartitionedTable.shaped_like(visits_of(trip_snapshots), f"{folder}/visits", "service_date")
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("period", floor_to(F.col("reported_at"), period_seconds))
+
+    table = PartitionedTable.shaped_like(dated(visits_of(trip_snapshots)), f"{folder}/visits", "period")
 
     def upsert(new: DataFrame, batch_id: int) -> None:
-        if not has_batch(table, batch_id):
-            table.revise(new.select(*visits.VISIT_KEY), lambda old: visits.last_reports(old.unionByName(new)), batch_id)
+        def merged(old: DataFrame) -> DataFrame:
+            return materialize(dated(visits.last_reports(old.select(new.columns).union(new))))
+
+        on_its_dates = F.col("service_date").between(*new.agg(F.min("service_date"), F.max("service_date")).first())
+        table.revise(new.select(*visits.VISIT_KEY), merged, on_its_dates, batch_id)
 
     query = on_each_batch(trip_snapshots, folder, interval, upsert, prepare=visits_of)
     return StreamJob([query], lambda: table.read().select(*visits.VISIT_KEY, *visits.REPORTED, "report_count"))
@@ -47,34 +58,26 @@ def stream_route_delay_windows(
     interval: str | None = None,
     window_seconds: int = 900,
     too_late_seconds: int = HOUR,
-    period_seconds: int = DAY,
 ) -> StreamJob:
-    """Keep each route's punctuality in tumbling windows of poll time.
+    """Keep each route's punctuality in tumbling windows of poll time, each a partition of its own.
 
     The snapshots that ``stream_late_snapshots`` sets aside are left out. Landing too late is a fact
     about the file, unlike being behind a watermark, so reading order does not matter.
     """
-    is_too_late, period = landed_later_than(too_late_seconds), floor_to(F.col("window_start"), period_seconds)
 
     def parts_of(snapshots: DataFrame) -> DataFrame:
         return lateness.window_parts(feed_entities(snapshots), window_seconds)
 
-    def dated(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("period", period)
-
     shape = parts_of(trip_snapshots)
-    parts = PartitionedTable.shaped_like(dated(shape), f"{folder}/window_parts", "period")
-    windows = PartitionedTable.shaped_like(dated(lateness.delay_windows(shape)), f"{folder}/windows", "period")
+    parts = PartitionedTable.shaped_like(shape, f"{folder}/window_parts", "window_start")
+    windows = PartitionedTable.shaped_like(lateness.delay_windows(shape), f"{folder}/windows", "window_start")
 
     def add(new: DataFrame, batch_id: int) -> None:
-        touched = parts.partitions_of(dated(new))
-        if not has_batch(parts, batch_id):
-            stacked = parts.read(touched).unionByName(dated(new))
-            parts.replace(dated(lateness.combine_window_parts(stacked)), touched, batch_id)
-        windows.replace(dated(lateness.delay_windows(parts.read(touched))), touched)
+        stacked = parts.read(parts.partitions_of(new)).unionByName(new)
+        windows.replace(lateness.delay_windows(parts.replace_once(batch_id, lateness.combine_window_parts(stacked))))
 
-    query = on_each_batch(trip_snapshots.where(~is_too_late), folder, interval, add, prepare=parts_of)
-    return StreamJob([query], lambda: windows.read().drop("period"))
+    in_time = trip_snapshots.where(~landed_later_than(too_late_seconds))
+    return StreamJob([on_each_batch(in_time, folder, interval, add, prepare=parts_of)], windows.read)
 
 
 def stream_delay_alerts(
@@ -82,7 +85,7 @@ def stream_delay_alerts(
     folder: str,
     interval: str | None = None,
     quiet_seconds: int = 600,
-    period_seconds: int = DAY,
+    period_seconds: int = HOUR,
 ) -> StreamJob:
     """Keep one alert per spell of late running on a route; ``quiet_seconds`` without one ends it.
 
@@ -100,17 +103,18 @@ def stream_delay_alerts(
     alerts = PartitionedTable.shaped_like(dated(lateness.delay_alerts(shape)), f"{folder}/alerts", "period")
 
     def extend(new: DataFrame, batch_id: int) -> None:
-        [reach] = new.agg(floor_to(F.min("alert_start") - quiet_seconds, period_seconds)).first()
-        if reach is None:
+        since, until = new.agg(F.min("alert_start") - quiet_seconds, F.max("alert_end") + quiet_seconds).first()
+        if since is None:
             return
 
         def in_reach(table: PartitionedTable) -> list[str]:
-            return [period for period in table.partitions() if int(period) >= reach]
+            later = table.read(period for period in table.partitions() if int(period) + period_seconds > since)
+            return table.partitions_of(later.where((F.col("alert_end") > since) & (F.col("alert_start") < until)))
 
-        if not has_batch(parts, batch_id):
-            stacked = parts.read(in_reach(parts)).unionByName(dated(new))
-            parts.replace(dated(lateness.combine_alert_parts(stacked, quiet_seconds)), in_reach(parts), batch_id)
-        alerts.replace(dated(lateness.delay_alerts(parts.read(in_reach(parts)))), in_reach(alerts))
+        # After a failure, either table may still hold an alert that the other has already moved on.
+        touched = {*in_reach(parts), *in_reach(alerts), *parts.partitions_of(dated(new))}
+        combined = lateness.combine_alert_parts(parts.read(touched).unionByName(dated(new)), quiet_seconds)
+        alerts.replace(dated(lateness.delay_alerts(parts.replace_once(batch_id, dated(combined), touched))), touched)
 
     query = on_each_batch(trip_snapshots, folder, interval, extend, prepare=parts_of)
     return StreamJob([query], lambda: alerts.read().drop("period"))

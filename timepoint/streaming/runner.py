@@ -13,13 +13,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from timepoint import schemas
-from timepoint.sources.partitioned import PartitionedTable
 from timepoint.sources.scratch import materialize, scratch_block
+from timepoint.sources.tables import has_table, no_rows, read_table, write_table
 
 
 @dataclass
@@ -29,10 +27,10 @@ class StreamJob:
     queries: list[StreamingQuery]
     read: Callable[[], DataFrame]
 
-    def wait(self) -> DataFrame:
-        """Wait until the job ends and return its result. If one query fails, all are stopped."""
+    def wait(self, give_up: Callable[[], bool] = lambda: False) -> DataFrame:
+        """Wait until the job ends, or is to ``give_up``, and return its result. If one query fails, all are stopped."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
+            while not all([query.awaitTermination(1) for query in self.queries]) and not give_up():
                 pass
         finally:
             self.stop()
@@ -72,28 +70,9 @@ def on_each_batch(
     return start(stream.writeStream.outputMode(output_mode).foreachBatch(run), folder, interval)
 
 
-def has_batch(table: PartitionedTable, batch_id: int) -> bool:
-    """Whether a batch, replayed after a failure, had already reached ``table``."""
-    last = table.progress()
-    if last is not None and batch_id < last:
-        raise RuntimeError(f"{table.path} is ahead of its checkpoint; start the job in a new folder")
-    return last == batch_id
-
-
-class RefreshedTable:
-    """A table that every batch replaces whole. Readers see the old rows until the new are complete."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.stored = PartitionedTable(spark, path, schemas.extended(schema, batch_id=schemas.LONG), "batch_id")
-
-    def read(self) -> DataFrame:
-        """The rows as of the last refresh."""
-        return self.stored.read().drop("batch_id")
-
-    def refresh(self, rows: DataFrame, batch_id: int) -> None:
-        """Swap the content for ``rows``, which may be computed from it."""
-        numbered = rows.withColumn("batch_id", F.lit(batch_id))
-        self.stored.replace(numbered, self.stored.partitions(), batch_id, clustered=True)
+def read_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that every batch overwrites, which has no rows before the first."""
+    return read_table(spark, path, schema) if has_table(spark, path) else no_rows(spark, schema)
 
 
 def publish_state(
@@ -103,13 +82,14 @@ def publish_state(
     view: Callable[[DataFrame], DataFrame],
     schema: StructType | None = None,
 ) -> StreamJob:
-    """After each batch, swap the stored result for ``view`` of a streaming aggregate's whole state.
+    """After each batch, overwrite the stored result with ``view`` of a streaming aggregate's whole state.
 
     ``schema`` is that of the view, and is needed if the view cannot be applied to a stream.
     """
-    result = RefreshedTable(state.sparkSession, f"{folder}/result", schema or view(state).schema)
+    path, schema = f"{folder}/result", schema or view(state).schema
 
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        result.refresh(view(rows), batch_id)
+    def publish(rows: DataFrame, _: int) -> None:
+        write_table(view(rows), path)
 
-    return StreamJob([on_each_batch(state, folder, interval, publish, output_mode="complete")], result.read)
+    query = on_each_batch(state, folder, interval, publish, output_mode="complete")
+    return StreamJob([query], lambda: read_result(state.sparkSession, path, schema))

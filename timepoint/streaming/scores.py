@@ -6,19 +6,23 @@ either changes the job starts afresh in a subfolder of its own and reads all sna
 new timetable it goes on publishing to the same place.
 
 The totals are kept in a table rather than in a streaming aggregate, because a stateful query could
-not add up a batch's updates before it joins them to a large timetable.
+not add up a batch's updates before it joins them to a large timetable. Even and odd batches take turns at
+its two partitions, so a batch that is replayed still finds the totals of the one before it.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from timepoint.config import STANDARD_RULES, ScoringRules
 from timepoint.functions.scores import summed_totals
 from timepoint.operators import scoring
 from timepoint.operators.entities import feed_entities
+from timepoint.sources.partitioned import PartitionedTable
 from timepoint.sources.schedule import Timetable
-from timepoint.streaming.runner import RefreshedTable, StreamJob, has_batch, on_each_batch
+from timepoint.sources.tables import write_table
+from timepoint.streaming.runner import StreamJob, on_each_batch, read_result
 
 
 def _stream_scores(
@@ -36,15 +40,25 @@ def _stream_scores(
     spark, shape = snapshots.sparkSession, totals_of(snapshots)
     rules_folder = f"{folder}/within-{rules.on_time_seconds}"
     own_folder = f"{rules_folder}/timetable-{timetable.version}"
-    totals = RefreshedTable(spark, f"{own_folder}/totals", shape.schema)
-    scores = RefreshedTable(spark, f"{rules_folder}/result", publish(shape).schema)
+    result = f"{rules_folder}/result"
 
-    def add(new: DataFrame, batch_id: int) -> None:
-        if not has_batch(totals.stored, batch_id):
-            totals.refresh(totals.read().unionByName(new).groupBy(*keys).agg(*summed_totals()), batch_id)
-        scores.refresh(publish(totals.read()), batch_id)
+    def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "turn": F.lit(batch_id % 2)})
+
+    totals = PartitionedTable.shaped_like(stamped(shape, 0), f"{own_folder}/totals", "turn")
 
-    return StreamJob([on_each_batch(snapshots, own_folder, interval, add, prepare=totals_of)], scores.read)
+    def add(new: DataFrame, batch_id: int) -> None:
+        before = totals.read([(batch_id - 1) % 2] if batch_id else []).select(new.columns)
+        summed = before.union(new).groupBy(*keys).agg(*summed_totals())
+        totals.replace(stamped(summed, batch_id), [batch_id % 2], clustered=True)
+        write_table(publish(totals.read([batch_id % 2])), result)
+
+    if totals.exists():
+        # What is published beside the totals, such as the names of stops, may have changed since the last batch.
+        stored = totals.read()
+        write_table(publish(stored.where(F.col("batch_id") == stored.agg(F.max("batch_id")).scalar())), result)
+    query = on_each_batch(snapshots, own_folder, interval, add, prepare=totals_of)
+    return StreamJob([query], lambda: read_result(spark, result, publish(shape).schema))
 
 
 def stream_route_scores(

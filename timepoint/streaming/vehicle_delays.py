@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.feeds import first_update, update_delay
-from timepoint.functions.times import DAY, HOUR, MINUTE, floor_to, slots_between
+from timepoint.functions.times import HOUR, MINUTE, floor_to, slots_between
 from timepoint.operators.entities import feed_entities, vehicle_reports
 from timepoint.sources.partitioned import PartitionedTable
 from timepoint.sources.scratch import materialize
 from timepoint.sources.tables import broadcast_if_small
-from timepoint.streaming.runner import StreamJob, has_batch, on_each_batch
+from timepoint.streaming.runner import StreamJob, on_each_batch
 
 _SHOWN = ["source_file", "entity_position", "vehicle_id", "trip_id", "latitude", "longitude"]
-_POSITION = [*_SHOWN, "source_id", "run_timestamp", "minute", "day"]
+_POSITION = [*_SHOWN, "source_id", "run_timestamp", "minute", "period"]
 
 
 def _both_feeds(vehicle_snapshots: DataFrame, trip_snapshots: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def _both_feeds(vehicle_snapshots: DataFrame, trip_snapshots: DataFrame) -> Data
 
 def _trip_polls(reports: DataFrame) -> DataFrame:
     """The delay of each trip in each poll; of repeated entities the first counts."""
-    poll = ["day", "minute", "source_id", "trip_id", F.col("run_timestamp").alias("matched_at")]
+    poll = ["period", "minute", "source_id", "trip_id", F.col("run_timestamp").alias("matched_at")]
     delay = F.min_by("delay_seconds", "entity_position").alias("delay_seconds")
     return reports.where(~F.col("is_position")).groupBy(*poll).agg(delay)
 
@@ -57,7 +57,7 @@ def _with_delays(positions: DataFrame, polls: DataFrame, within_seconds: int) ->
 
 
 def _with_minute(rows: DataFrame, minute: Column) -> DataFrame:
-    return rows.withColumn("minute", minute).withColumn("day", floor_to(F.col("minute"), DAY))
+    return rows.withColumn("minute", minute).withColumn("period", floor_to(F.col("minute"), HOUR))
 
 
 def _minutes_around(reports: DataFrame, seconds: int) -> DataFrame:
@@ -79,23 +79,21 @@ def stream_vehicle_delays(
     A batch matches its own positions, and again the stored ones in the minutes around its trip polls.
     """
     reports = _with_minute(_both_feeds(vehicle_snapshots, trip_snapshots), floor_to(F.col("run_timestamp"), MINUTE))
-    polls = PartitionedTable.shaped_like(_trip_polls(reports), f"{folder}/trip_polls", "day")
+    polls = PartitionedTable.shaped_like(_trip_polls(reports), f"{folder}/trip_polls", "period")
     shape = _with_delays(reports, _trip_polls(reports), within_seconds)
-    delays = PartitionedTable.shaped_like(shape, f"{folder}/vehicle_delays", "day")
+    delays = PartitionedTable.shaped_like(shape, f"{folder}/vehicle_delays", "period")
 
     def join_feeds(new: DataFrame, batch_id: int) -> None:
-        if has_batch(delays, batch_id):
-            return
         new_positions, new_trips = new.where("is_position").select(_POSITION), new.where("NOT is_position")
-        own_polls = new_trips.select("day", "source_id", F.col("run_timestamp").alias("matched_at")).distinct()
+        own_polls = new_trips.select("period", "source_id", F.col("run_timestamp").alias("matched_at")).distinct()
         polls.revise(own_polls, lambda _: _trip_polls(new))
 
         wanted = materialize(_minutes_around(new, 2 * within_seconds + MINUTE))
         nearby = polls.read(polls.partitions_of(wanted)).join(broadcast_if_small(wanted), wanted.columns, "left_semi")
         delays.revise(
-            _minutes_around(new_trips, within_seconds),
+            materialize(_minutes_around(new_trips, within_seconds).union(_minutes_around(new_positions, 0))),
             lambda stored: _with_delays(stored.select(_POSITION).union(new_positions), nearby, within_seconds),
-            batch_id,
+            step=batch_id,
         )
 
     query = on_each_batch(reports, folder, interval, join_feeds)
