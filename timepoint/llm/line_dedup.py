@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.llm.expressions import WHITE_SPACE, ascii_lower, let, positions, uniform, whole_text
-from timepoint.llm.frames import column_named
+from timepoint.llm.frames import beside_texts, column_named
 from timepoint.operators.spreading import task_count
 from timepoint.sources.scratch import materialize
 
@@ -107,5 +107,5 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, with_counts: bool = False
         changed["n_dropped"] = F.coalesce(bitmaps["n_dropped"], F.lit(0)).cast("bigint")
         docs = docs.drop("n_lines", "n_dropped")
     columns = {name: column_named(docs, name) for name in docs.columns} | changed
-    joined = docs.join(bitmaps, docs["doc_id"] == bitmaps["doc_id"], "left")
+    joined = docs.join(beside_texts(bitmaps), docs["doc_id"] == bitmaps["doc_id"], "left")
     return joined.select(*(column.alias(name) for name, column in columns.items()))
