@@ -44,6 +44,12 @@ def test_remembered_words_give_the_ids_of_whole_texts(spark, name, monkeypatch):
         ] == plain_ids(definition, texts)
 
 
+def test_any_character_may_end_a_word(tokenizer):
+    texts = [f"A{chr(point)}. {chr(point)}Z!" for point in range(0x3000)]
+    encoded = IdEncoder(tokenizer).encode(pa.array(texts))
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == plain_ids(tokenizer, texts)
+
+
 def test_odd_rows_round_trip_in_order_across_shards(spark, tokenizer, tmp_path, spread_out):
     texts = [
         "no id", "twice", "twice", *ODD_TEXTS, " ".join(prose(0, 50_000)), *(" ".join(prose(n, 20)) for n in range(200))

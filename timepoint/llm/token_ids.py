@@ -79,10 +79,11 @@ def _stems_and_marks(words: pa.Array) -> pa.Array:
     """The stem of every word, with A to Z in lower case, and then the marks after each stem.
 
     A word that is not just letters and closing marks is its own stem, unchanged. So is one whose last
-    letter lies beyond U+07FF, where normalising may split off an accent that then clings to the marks.
+    letter may, when normalised, shed an accent that then clings to the marks: İ, and any beyond U+07FF.
     """
     trimmed = pc.ascii_rtrim(words, _CLOSING_MARKS)
-    is_simple = pc.and_(pc.utf8_is_alpha(trimmed), pc.less(pc.utf8_slice_codeunits(trimmed, -1), "\u0800"))
+    last = pc.utf8_slice_codeunits(trimmed, -1)
+    is_simple = pc.and_(pc.utf8_is_alpha(trimmed), pc.and_(pc.less(last, "\u0800"), pc.not_equal(last, "İ")))
     stems = pc.if_else(is_simple, pc.ascii_lower(trimmed), words)
     (data, lengths), stem_lengths = flat_bytes(words), pc.binary_length(stems).to_numpy()
     marks = as_lists(data[ranges(starts_of(lengths) + stem_lengths, lengths - stem_lengths)], lengths - stem_lengths)
