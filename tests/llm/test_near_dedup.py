@@ -71,6 +71,13 @@ def test_documents_that_only_share_a_passage_are_never_compared(spark):
     assert set_links._prefixes(frame(spark, SETS, rows), Likeness()).isEmpty()
 
 
+def test_a_large_group_travels_only_to_the_blocks_of_outsiders(spark):
+    columns = "shingle bigint, doc_id bigint, group bigint, size bigint, reach bigint, block bigint"
+    rows = [(shingle, number, 0, 10, 12, number // 10) for shingle in (1, 2) for number in range(100)]
+    visits = set_links._visits(set_links._contested(frame(spark, columns, [*rows, (1, 100, 100, 10, 12, 10)])))
+    assert rows_of(visits) == [(number, 10) for number in range(100)] + [(100, block) for block in range(10)]
+
+
 @pytest.mark.parametrize("union", [5, 50, 5000])
 def test_sketches_are_full_and_concentrate_around_the_similarity(union):
     likeness, trials = Likeness(), 400

@@ -45,15 +45,29 @@ def _prefixes(sets: DataFrame, likeness: Likeness) -> DataFrame:
     return shared.withColumn("reach", reach).where(F.col("reach") >= least_partner).drop("holders", "smallest")
 
 
+def _contested(prefixes: DataFrame) -> DataFrame:
+    """The prefix shingles that several groups have. ``leads`` marks the rows of the group that has one most often."""
+    by_group = prefixes.groupBy("shingle", "group").count()
+    leader = F.max(F.struct("count", "group"))["group"].alias("leader")
+    leaders = by_group.groupBy("shingle").agg(leader, F.count("*").alias("groups")).where(F.col("groups") > 1)
+    leads = (F.col("group") == F.col("leader")).alias("leads")
+    return look_up(prefixes, leaders, ["shingle"]).select(*prefixes.columns, leads)
+
+
 def _visits(prefixes: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with every ``other_block`` in which it may have a partner. A true partner asks in return."""
-    offers = prefixes.groupBy("shingle", F.col("block").alias("other_block")).agg(
+    """Each ``doc_id`` with every ``other_block`` in which it may have a partner. A true partner asks in return.
+
+    The leading group's blocks are not offered to its own documents, so a huge group never meets itself.
+    """
+    blocks = prefixes.groupBy("shingle", "leads", F.col("block").alias("other_block")).agg(
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
         F.when(F.min("group") == F.max("group"), F.min("group")).alias("only_group"),
     )
+    offers = blocks.withColumn("leads", F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("leads")))))
     may_link = (F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("most_reach"))
-    wanted = look_up(prefixes, offers, ["shingle"]).where(may_link & ~F.col("only_group").eqNullSafe(F.col("group")))
+    has_others = ~F.col("only_group").eqNullSafe(F.col("group"))
+    wanted = look_up(prefixes, offers, ["shingle", "leads"]).where(may_link & has_others)
     return wanted.select("doc_id", "other_block").distinct()
 
 
@@ -94,7 +108,7 @@ def links_between_groups(sets: DataFrame, likeness: Likeness, block_shingles: in
     ``sets`` is read several times. It has ``doc_id``, ``group``, ``shingles``, their ``size``, and an
     ``anchor`` that documents likely to be alike share. Anchors save work, and any choice gives the same result.
     """
-    prefixes = materialize(_prefixes(sets, likeness))
+    prefixes = materialize(_contested(materialize(_prefixes(sets, likeness))))
     if prefixes.isEmpty():
         return prefixes.select("doc_id", "group")
     hopeful = materialize(sets.drop("shingles").join(prefixes.select("doc_id").distinct(), "doc_id"))
