@@ -41,6 +41,7 @@ def test_each_rule_has_its_junk_and_the_order_does_not_change_what_is_kept(spark
         " ".join(words[:51] + words[:9]): None,
         " ".join(words[:50] + words[:9]): "repeated_passages",
         " ".join(words) + "\nmenu" * 4: "repeated_lines",
+        " ".join(sorted(words * 2)): "echoes",
         " | ".join(words): "symbols",
         " ".join("".join(words)): "word_length",
         " ".join(words).upper(): "capitals",

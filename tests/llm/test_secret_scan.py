@@ -66,8 +66,9 @@ def test_random_keys_are_found_in_every_encoding_and_words_are_left_alone(spark)
 
 
 def test_a_short_token_needs_more_evidence_among_many(spark):
+    long_key = "".join(random.Random(3).choices(string.ascii_letters + string.digits, k=64))
     words = " AbstractSingletonProxyFactoryBean" * 30
-    texts = [KEY[:20], KEY[:20] + words, KEY + KEY.swapcase()[::-1] + words, "downloads/" * 5 + KEY, f"token={KEY}"]
+    texts = [KEY[:20], KEY[:20] + words, long_key + words, "downloads/" * 5 + KEY, f"token={KEY}"]
     alone, crowded, longer, in_path, assigned = scan(spark, texts)
     assert (alone, crowded, longer) == ([("random", 0, 20)], [], [("random", 0, 64)])
     assert (in_path, assigned) == ([("random", 50, 82)], [("assign", 0, 38)])

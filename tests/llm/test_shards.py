@@ -11,7 +11,7 @@ def test_a_second_attempt_replaces_the_files_of_the_first(tmp_path, monkeypatch)
     monkeypatch.setattr("pyspark.TaskContext.get", lambda: SimpleNamespace(partitionId=lambda: 7))
 
     def attempt(records) -> list[tuple]:
-        with ShardWriter(tmp_path.as_uri(), ".bin", lambda: b">", max_bytes=3) as writer:
+        with ShardWriter(tmp_path.as_uri(), ".bin", lambda _: b">", max_bytes=3) as writer:
             return [writer.append(record) for record in records]
 
     with pytest.raises(TypeError):

@@ -25,10 +25,17 @@ TRAINING_DOCUMENTS = 8000
 EXCERPT_CHARACTERS = 1024
 
 _LETTER = r"\p{L}"
+_SPACE_UNLESS_LETTER = np.uint8([byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)])
 _BATCH_BYTES = 1 << 20
 _BATCH_WINDOWS = 32
 
 
+def _letters_only(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ``flat_bytes`` of texts in lower case, with spaces for ASCII digits and signs, which tell no language."""
+    data, lengths = flat_bytes(pc.utf8_lower(texts))
+    return _SPACE_UNLESS_LETTER[data], lengths
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A network of a few kilobytes and the names of its classes. Without labelled text there are none."""
@@ -53,14 +60,14 @@ class LanguageModel:
 
     def _probabilities(self, texts: pa.Array) -> np.ndarray:
         width = self.network.design.window_bytes
-        data, lengths = flat_bytes(pc.utf8_lower(texts))
+        data, lengths = _letters_only(texts)
         window_counts = np.maximum(-(-lengths // width), 1)
         firsts = starts_of(window_counts)
         windows = np.full((window_counts.sum(), width), PADDING, np.uint8)
         windows.reshape(-1)[ranges(firsts * width, lengths)] = data
         batches = np.split(windows, range(_BATCH_WINDOWS, len(windows), _BATCH_WINDOWS))
         chances = np.concatenate([self.network.probabilities(batch) for batch in batches])
-        is_letter = (windows >= ord("a")) & (windows <= ord("z")) | (windows > 127) & (windows != PADDING)
+        is_letter = (windows != ord(" ")) & (windows != PADDING)
         weights = is_letter.sum(axis=1, keepdims=True) + 1e-6
         return np.add.reduceat(chances * weights, firsts) / np.add.reduceat(weights, firsts)
 
@@ -84,7 +91,7 @@ def fit_language_model(
     drawn = rows.where(place <= max_documents / len(counts)).select(place.alias("place"), "lang", excerpt.alias("text"))
     sample = drawn.orderBy("place", "lang", "text").limit(max_documents).collect()
     languages, labels = np.unique(np.array([row.lang for row in sample], object), return_inverse=True)
-    data, lengths = flat_bytes(pc.utf8_lower(pa.array([row.text for row in sample], pa.string())))
+    data, lengths = _letters_only(pa.array([row.text for row in sample], pa.string()))
     return LanguageModel(tuple(languages), train(data, lengths, labels, design, seed) if sample else None)
 
 

@@ -60,7 +60,8 @@ def _dropped_lines(occurrences: DataFrame, min_documents: int) -> DataFrame:
     )
     is_cut = F.col("stretch").isNotNull()
     repeated = materialize(streamed.where(is_cut | (F.col("documents") >= min_documents)))
-    whole = repeated.where(is_cut).groupBy("hash").agg(F.max("keeper").alias("top"), F.count_if("is_first").alias("all"))
+    crowded = repeated.where(is_cut).groupBy("hash")
+    whole = crowded.agg(F.max("keeper").alias("top"), F.count_if("is_first").alias("all"))
     is_dropped = (F.coalesce("all", "documents") >= min_documents) & (F.col("doc_id") != F.coalesce("top", "keeper"))
     return repeated.join(F.broadcast(whole), "hash", "left").where(is_dropped)
 

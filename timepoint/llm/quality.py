@@ -46,7 +46,10 @@ def _repeated_words(text: Column) -> Column:
 
 
 def measures(text: Column) -> dict[str, Column]:
-    """The counts that rules can ask for. Lines count only if they have a word."""
+    """The counts that rules can ask for.
+
+    Lines count only if they have a word; a word is echoed by an equal next one.
+    """
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
     counts = {
@@ -55,6 +58,7 @@ def measures(text: Column) -> dict[str, Column]:
         "n_symbols": count_matches(text, "[#*$%&|<>]"),
         "n_capitals": count_matches(text, r"\p{Lu}"),
         "n_digits": count_matches(text, "[0-9]"),
+        "n_echoed_words": count_matches(text, r"(?<!\S)(\S++)\s++(?=\1(?!\S))"),
         "n_lines": F.size(lines),
         "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
         "n_repeat_words": _repeated_words(text),
@@ -76,6 +80,7 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     Rule("repeated_lines", lambda text: 100 * text["n_dup_lines"] > 40 * text["n_lines"]),
+    Rule("echoes", lambda text: 100 * text["n_echoed_words"] > 40 * text["n_words"]),
     Rule("symbols", lambda text: 100 * text["n_symbols"] > 25 * text["n_words"]),
     Rule("word_length", lambda text: ~F.try_divide(text["word_chars"], text["n_words"]).between(2, 15)),
     Rule("capitals", lambda text: 100 * text["n_capitals"] > 50 * text["word_chars"]),
