@@ -82,10 +82,11 @@ class PartitionedTable:
         They are first written aside under the number of their ``step``, such as a batch. When that step
         is replayed after a failure, the same rows are simply copied in again. Returns the rows.
         """
-        staged, content = f"{self.path}/_staged", rows.select(self.schema.names)
-        if not (has_table(self.spark, staged) and files.exists(self.spark, f"{staged}/step={step}")):
-            save(content.hint("rebalance", self.column).withColumn("step", F.lit(step)), staged, partitionBy="step")
-        content = self.spark.read.schema(content.schema).parquet(staged).select(self.schema.names)
+        aside, content = f"{self.path}/_staged", rows.select(self.schema.names)
+        staged = PartitionedTable.shaped_like(content.withColumn("step", F.lit(step)), aside, "step")
+        if not (staged.exists() and str(step) in staged.partitions()):
+            save(content.hint("rebalance", self.column).withColumn("step", F.lit(step)), aside, partitionBy="step")
+        content = staged.read([step]).drop("step")
         self.replace(content, partitions, clustered=True)
         return content
 

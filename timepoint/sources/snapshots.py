@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from timepoint import schemas
 from timepoint.functions.feeds import poll_date
 from timepoint.operators.ordering import first_rows_per
-from timepoint.session import together
 from timepoint.sources import files
 from timepoint.sources.partitioned import PartitionedTable
 from timepoint.sources.poll_files import POLL_FILE_OPTIONS, fault, parse_bodies, poll_from_path
@@ -30,6 +29,7 @@ from timepoint.sources.tables import broadcast_if_small, no_rows
 MAX_DATES_PER_TASK = 5
 
 POLL_KEY = ["source_id", "run_timestamp"]
+_LAST_POLLS = "_summary/last_polls"
 _ARCHIVE_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
@@ -78,16 +78,13 @@ def write_snapshots(snapshots: DataFrame, root: str, feed: str) -> None:
     spark = snapshots.sparkSession
     archive = snapshot_archive(spark, root, feed, snapshots.select("header", "entity").schema)
     polls = snapshots.select(poll_date(), *POLL_KEY)
-
-    def write() -> None:
-        if archive.partitions() and set(archive.partitions()).intersection(archive.partitions_of(polls)):
-            with replacing_polls(spark, root):
-                archive.revise(polls, lambda _: snapshots.withColumn("poll_date", poll_date()))
-        else:
-            with replacing_polls(spark, root) if has_poll_files(spark, root, feed) else nullcontext():
-                archive.replace(by_poll_date(snapshots), clustered=True)
-
-    together(spark, write, lambda: _last_polls(polls).write.parquet(f"{archive.path}/_last_polls", "append"))
+    if archive.partitions() and set(archive.partitions()).intersection(archive.partitions_of(polls)):
+        with replacing_polls(spark, root):
+            archive.revise(polls, lambda _: snapshots.withColumn("poll_date", poll_date()))
+    else:
+        with replacing_polls(spark, root) if has_poll_files(spark, root, feed) else nullcontext():
+            archive.replace(by_poll_date(snapshots), clustered=True)
+    _last_polls(polls).write.parquet(f"{archive.path}/{_LAST_POLLS}", "append")
 
 
 def has_poll_files(spark: SparkSession, root: str, feed: str) -> bool:
@@ -161,7 +158,7 @@ def read_latest_snapshots(spark: SparkSession, root: str, feed: str, document: S
     archive = snapshot_archive(spark, root, feed, document)
     found = archive.read([]).drop("poll_date")
     if archive.exists():
-        last = _last_polls(spark.read.parquet(f"{archive.path}/_last_polls")).select("*", poll_date())
+        last = _last_polls(spark.read.parquet(f"{archive.path}/{_LAST_POLLS}")).select("*", poll_date())
         on_last_dates = archive.read(archive.partitions_of(last)).drop("poll_date")
         found = _beside_files(on_last_dates.join(last, POLL_KEY, "left_semi"), root, feed)
     untried, depth = listed_polls(spark, root, feed), 1
