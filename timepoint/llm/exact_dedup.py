@@ -58,7 +58,9 @@ class DigestIndex:
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The entries that ``digests`` would add: each new digest with its greatest id."""
         offered = digests.where(F.col("doc_id").isNotNull()).groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-        return offered.join(self.entries(), "digest", "left_anti")
+        known = self.entries()
+        # Naming the aggregate keeps the optimizer from joining first, which would send all copies to one task.
+        return offered.join(known, (offered["digest"] == known["digest"]) & offered["keep_id"].isNotNull(), "left_anti")
 
     def append(self, digests: DataFrame) -> None:
         """Add what is ``unseen``. A load that is repeated, whole or after a failure, adds nothing twice."""
