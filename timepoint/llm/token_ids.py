@@ -1,5 +1,6 @@
 """Encoding batches of texts with the ``tokenizers`` library, asking it only once about each word."""
 
+import os
 import re
 import struct
 from collections.abc import Iterable
@@ -28,6 +29,8 @@ class IdEncoder:
     """
 
     def __init__(self, definition: bytes):
+        # A task has one core, and every further thread of the library would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

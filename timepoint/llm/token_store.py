@@ -37,7 +37,7 @@ DICTIONARY_DOCUMENTS = 1000
 DICTIONARY_CHARACTERS = 1500
 DICTIONARY_BYTES = 32 << 10
 
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 3 << 20
 _SKIPPABLE_FRAME = 0x184D2A50
 _NUMBER = pa.int64()
 _PLACES = pa.schema(
