@@ -40,6 +40,12 @@ def test_held_out_documents_are_identified(spark, sample_dir, sample_docs):
     assert all(0 <= row[3] <= 1 for row in rows)
 
 
+def test_texts_in_unknown_scripts_are_rejected(spark, sample_dir):
+    model = fit_language_model(queries.read_corpus(spark, sample_dir))
+    strangers = documents(spark, [greek(0, 50), "Все люди рождаются свободными и равными. " * 5, "すべての人間は自由である" * 9])
+    assert keep_identified(strangers, model).collect() == []
+
+
 def test_a_rare_language_is_sampled_and_the_order_of_rows_does_not_matter(labelled, model):
     again = fit_language_model(labelled.repartition(7), max_documents=20, design=QUICK)
     assert model.languages == again.languages == ("el", "la")
@@ -72,7 +78,7 @@ def test_gradients_equal_finite_differences():
     def loss() -> float:
         return -np.log(network.probabilities(windows)[np.arange(4), labels]).mean()
 
-    for name, gradient in network.gradients(windows, labels).items():
+    for name, gradient in network.gradients(windows, np.eye(3)[labels]).items():
         step, before = 1e-7 * random.normal(size=gradient.shape) * (gradient != 0), loss()
         network.weights[name] += step
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-3)

@@ -47,12 +47,11 @@ class ByteNetwork:
         """Each window's class probabilities."""
         return self._classify(self._convolve(windows)[2].max(axis=0))[1]
 
-    def gradients(self, windows: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
-        """The slope of the mean cross-entropy by every weight. Only a filter's strongest position takes part."""
+    def gradients(self, windows: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
+        """The slope by every weight of the mean cross-entropy with the ``targets`` probabilities."""
         grams, inputs, responses = self._convolve(windows)
-        pooled, errors = self._classify(responses.max(axis=0))
-        errors[np.arange(len(labels)), labels] -= 1
-        errors /= len(labels)
+        pooled, chances = self._classify(responses.max(axis=0))
+        errors = (chances - targets) / len(windows)
         pooled_errors = errors @ self.weights["output"].T * (pooled > 0)
         strongest = responses.argmax(axis=0), np.arange(len(windows))[:, None]
         input_errors = pooled_errors[:, :, None] * self.weights["filters"].T
@@ -79,13 +78,22 @@ class ByteNetwork:
         return pooled, odds / odds.sum(axis=1, keepdims=True)
 
 
+def _gibberish(size: int, random: np.random.Generator) -> np.ndarray:
+    """So many bytes of words in a random alphabet beyond the Latin ones."""
+    first_letter = int(np.exp(random.uniform(np.log(0x370), np.log(0xD000))))
+    is_space = random.random(size) < random.random() / 4
+    letters = np.where(is_space, ord(" "), first_letter + random.integers(64, size=size))
+    return np.frombuffer("".join(map(chr, letters)).encode(), np.uint8, size)
+
+
 def train(data: np.ndarray, lengths: np.ndarray, labels: np.ndarray, design: Design, seed: int = 0) -> ByteNetwork:
     """Fit a network by Adam to random windows of texts, which lie end to end in ``data``.
 
-    Half of the windows are cut short, so that the network also learns from little evidence.
+    Half of the windows are cut short, so that the network also learns from little evidence. A few are
+    gibberish of no class, so that it stays unsure about scripts that it has never seen.
     """
-    random = np.random.default_rng(seed)
-    network = ByteNetwork(labels.max() + 1, design, random)
+    random, class_count = np.random.default_rng(seed), labels.max() + 1
+    network = ByteNetwork(class_count, design, random)
     starts, width, count = np.cumsum(lengths) - lengths, design.window_bytes, design.batch_windows
     means, squares = ({name: np.zeros_like(values) for name, values in network.weights.items()} for _ in range(2))
     for step in range(1, design.steps + 1):
@@ -93,9 +101,12 @@ def train(data: np.ndarray, lengths: np.ndarray, labels: np.ndarray, design: Des
         sizes = np.minimum(random.integers(width // 16, 2 * width, size=count), np.minimum(lengths[chosen], width))
         firsts = starts[chosen] + random.integers(lengths[chosen] - sizes + 1)
         windows = data.take(firsts[:, None] + np.arange(width), mode="clip")
+        targets = np.float32(labels[chosen, None] == np.arange(class_count))
+        for row in range(count // 16):
+            windows[row], targets[row] = _gibberish(width, random), 1 / class_count
         windows[np.arange(width) >= sizes[:, None]] = PADDING
         rate = design.learning_rate * min(1, 2 * (1 - step / design.steps))
-        for name, gradient in network.gradients(windows, labels[chosen]).items():
+        for name, gradient in network.gradients(windows, targets).items():
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.01 * (gradient**2 - squares[name])
             spread = np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-8

@@ -18,7 +18,9 @@ from timepoint.llm.byte_network import PADDING, ByteNetwork, Design, train
 from timepoint.llm.expressions import uniform
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.5
+
+# Just under a half, so that a text in two known languages is not rejected.
+MIN_SCORE = 0.45
 
 # Training sees one excerpt of this many characters from each of at most this many documents.
 TRAINING_DOCUMENTS = 8000

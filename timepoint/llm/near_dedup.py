@@ -9,7 +9,8 @@ One group of copies may be a third of a corpus, so the documents of a bucket are
 4. The documents of buckets that still hold several groups go to an exact search (``set_links``), so
    no link within a bucket is lost.
 
-Every link is confirmed on the full sets, which are only built for documents that share buckets.
+Every link is confirmed on the full sets, of 64-bit hashes, which are stored only for documents that
+share buckets.
 """
 
 from pyspark.sql import DataFrame, Window
