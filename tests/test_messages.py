@@ -6,12 +6,16 @@ Payloads are encoded by hand, so that the field numbers are checked too. The bro
 import json
 import struct
 
-from tests.builders import MONDAY_MIDNIGHT, moment, put, put_poll, snapshot, trip, update, write_tables
+from google.protobuf.descriptor_pb2 import FileDescriptorSet
+
+from tests.builders import MONDAY_MIDNIGHT, frame, moment, put, put_poll, snapshot, trip, update, write_tables
 from tests.compare import rows_of
 from timepoint import cli
 from timepoint.config import TRIP_UPDATES, VEHICLE_POSITIONS
 from timepoint.plans import ingest, scoring, streams
+from timepoint.sources.feed_format import descriptor_set
 from timepoint.sources.inputs import InputTables
+from timepoint.sources.messages import messages_as_json
 from timepoint.sources.snapshots import read_snapshots, write_snapshots
 
 
@@ -116,6 +120,16 @@ def test_fetched_files_are_landed_from_the_command_line(spark, tmp_path):
     assert rows_of(archive, "source_file") == [(f"raw/trip_updates/7/{MONDAY_MIDNIGHT}.json",)]
 
 
+def test_a_publishers_own_fields_are_landed_with_its_descriptor_set(spark, tmp_path):
+    extended = FileDescriptorSet.FromString(descriptor_set())
+    [header] = (kind for kind in extended.file[0].message_type if kind.name == "FeedHeader")
+    header.field.add(name="depot", number=1001, label="LABEL_OPTIONAL", type="TYPE_STRING")
+    messages = frame(spark, "payload binary", [(field(1, field(1001, "north")),)])
+    assert rows_of(messages_as_json(messages), "document") == [('{"header":{}}',)]
+    landed = messages_as_json(messages, extended.SerializeToString())
+    assert rows_of(landed, "document") == [('{"header":{"depot":"north"}}',)]
+
+
 def test_every_public_field_is_landed_and_listed(spark, tmp_path):
     alert = field(5, field(6, 4), field(10, field(1, field(1, "Strike")), field(1, field(1, "Stailc"))))
     duplicated = field(3, field(1, field(4, 6)), field(2, field(2, field(3, 0))), field(3), field(4, 7), field(5, -1))

@@ -93,4 +93,4 @@ def reliability_table(
     listed = shown.select(F.inline(F.array(*(sort_keys(*order) for order in orders))), *TABLE_COLUMNS)
     keys = ["sort_column", "is_ascending"]
     order = [F.asc_nulls_last("rising"), F.desc("falling"), "route_id"]
-    return number_rows(listed, keys, order, "row_position").select(*keys, "row_position", *TABLE_COLUMNS)
+    return number_rows(materialize(listed), keys, order, "row_position").select(*keys, "row_position", *TABLE_COLUMNS)

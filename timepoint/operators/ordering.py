@@ -44,9 +44,9 @@ def number_rows(
     """Number each key's rows from 1. Keys must not be null, and ``order`` must leave no ties.
 
     The rows are sorted into balanced ranges, so a large group spans many tasks. A row's number is
-    its place in its range plus the size of the group's earlier ranges.
+    its place in its range plus the size of the group's earlier ranges. ``rows`` is read twice.
     """
-    in_order = materialize(rows).repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     placed = materialize(
         in_order.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
