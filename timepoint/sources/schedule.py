@@ -95,44 +95,60 @@ def _wanted_bodies(schedule_files: DataFrame) -> DataFrame:
     )
 
 
-def _header() -> Column:
-    return _cells(F.regexp_extract("body", _RECORD, 0))
+def _layout(header: Column) -> Column:
+    """Where a file has its table's ``declared`` columns, and the ``names`` and ``places`` of its others.
+
+    Of a repeated name the first counts, and an absent column has the place -1.
+    """
+
+    def place(name: Column) -> Column:
+        return F.array_position(header, name).cast("int") - 1
+
+    tables = schemas.TIMETABLE.items()
+    declared = F.coalesce(*(F.when(F.col("table_name") == name, F.lit(schema.names)) for name, schema in tables))
+    others = F.array_remove(F.array_except(header, declared), "")
+    return F.struct(
+        F.transform(declared, place).alias("declared"),
+        others.alias("names"),
+        F.transform(others, place).alias("places"),
+    )
+
+
+def _as_records(lines: DataFrame, is_header: Column) -> DataFrame:
+    return lines.select(*_FILE, "layout", is_header.alias("is_header"), _cells(F.col("line")).alias("cells"))
 
 
 def file_records(schedule_files: DataFrame) -> DataFrame:
-    """One row per record of a table of file bodies, with its file's ``header``. The header's own has no ``cells``.
+    """The ``cells`` of every record in a table of file bodies, its file's ``layout``, and whether it ``is_header``.
 
     Records are spread over the cluster before they are cut into cells, because one source's file
     may dwarf all others.
     """
-    lines = _wanted_bodies(schedule_files).withColumn("header", _header()).select(
-        "*", F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD), 0)).alias("line", "record")
+    headed = _wanted_bodies(schedule_files).withColumn("header", _cells(F.regexp_extract("body", _RECORD, 0)))
+    lines = headed.withColumn("layout", _layout(F.col("header"))).select(
+        *_FILE, "layout", F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD), 0)).alias("place", "line")
     )
-    spread = lines.drop("body").hint("rebalance", "table_name", "source_id", "line")
-    return spread.select(*_FILE, "header", F.when(F.col("line") > 0, _cells(F.col("record"))).alias("cells"))
+    return _as_records(lines.hint("rebalance", "table_name", "source_id", "place"), F.col("place") == 0)
 
 
 def file_columns(records: DataFrame) -> DataFrame:
     """One row for each file and each ``column_name`` in its header."""
-    names = F.array_remove(F.array_distinct("header"), "")
-    return records.where(F.isnull("cells")).select(*_FILE, F.explode(names).alias("column_name"))
+    names = F.array_remove(F.array_distinct("cells"), "")
+    return records.where("is_header").select(*_FILE, F.explode(names).alias("column_name"))
 
 
-def _cell(name: Column | str) -> Column:
-    """The cell under the first column of this name; null if it is empty or absent."""
-    index = F.array_position("header", name).cast("int") - 1
-    return F.nullif(F.get("cells", index), F.lit(""))
+def text_table(records: DataFrame, name: str) -> DataFrame:
+    """One table's records as text: the declared columns, and the rest in ``other_columns``. Empty cells are null."""
 
+    def cell(place: Column) -> Column:
+        return F.nullif(F.get("cells", place), F.lit(""))
 
-def text_table(records: DataFrame, name: str) -> DataFrame:
-    """One table's records as text: the declared columns, and the rest in ``other_columns``."""
-    declared = schemas.TIMETABLE[name].names
-    others = F.array_except("header", F.lit([*declared, ""]))
-    return records.where((F.col("table_name") == name) & F.isnotnull("cells")).select(
+    declared, places = schemas.TIMETABLE[name].names, F.col("layout.declared")
+    return records.where((F.col("table_name") == name) & ~F.col("is_header")).select(
         "schedule_version",
         "source_id",
-        *(_cell(column).alias(column) for column in declared),
-        F.map_from_arrays(others, F.transform(others, _cell)).alias("other_columns"),
+        *(cell(F.get(places, number)).alias(column) for number, column in enumerate(declared)),
+        F.map_from_arrays("layout.names", F.transform("layout.places", cell)).alias("other_columns"),
     )
 
 
@@ -167,16 +183,10 @@ def read_schedule_records(
     )
     lines = materialize(scanned.where(F.isnotnull("schedule_version") & (F.col("line") != "")))
     is_open = F.col("line").contains('"') & F.col("line").rlike(_ENDS_INSIDE_QUOTES)
-    first = F.min(F.struct("place", "line")).alias("first")
-    by_file = lines.groupBy("file_path").agg(first, F.bool_or(is_open).alias("wraps"))
-    headers = materialize(by_file.withColumn("header", _cells(F.col("first.line"))))
-    records = lines.join(headers.where("NOT wraps"), "file_path").select(
-        "schedule_version",
-        "source_id",
-        F.substring_index("file_name", ".", 1).alias("table_name"),
-        "header",
-        F.when(F.col("place") != F.col("first.place"), _cells(F.col("line"))).alias("cells"),
-    )
+    first, wraps = F.min(F.struct("place", "line")).alias("first"), F.bool_or(is_open).alias("wraps")
+    by_file = lines.groupBy("file_path", F.substring_index("file_name", ".", 1).alias("table_name")).agg(first, wraps)
+    headers = materialize(by_file.withColumn("layout", _layout(_cells(F.col("first.line")))))
+    records = _as_records(lines.join(headers.where("NOT wraps"), "file_path"), F.col("place") == F.col("first.place"))
     if wrapping := [unquote(path) for (path,) in headers.where("wraps").select("file_path").collect()]:
         bodies = spark.read.text(wrapping, wholetext=True).select(*facts, line.alias("body"))
         records = records.union(file_records(bodies))
