@@ -42,7 +42,9 @@ def test_every_segmentation_decodes_to_its_text(vocabulary, library, texts, drop
     assert vocabulary.decode(ids) == [library.decode(own) for own in ids.to_pylist()] == texts
 
 
-def test_without_dropout_the_ids_are_the_librarys(vocabulary, library, sample_docs):
+@pytest.mark.parametrize("part_characters", [10, 100_000])
+def test_without_dropout_the_ids_are_the_librarys(vocabulary, library, sample_docs, monkeypatch, part_characters):
+    monkeypatch.setattr("timepoint.llm.pieces._PART_CHARACTERS", part_characters)
     texts = [doc["text"] for doc in sample_docs[:200]] + ODD_TEXTS[1:] + [" " * 500 + "a", "".join(prose(0, 300))]
     assert encode(vocabulary, texts, 0) == library.encode(texts)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from timepoint.llm.batches import PerWorker, as_lists, flat_bytes, ranges, scramble, small_batches, starts_of
+from timepoint.llm.batches import PerWorker, as_lists, flat_bytes, ranges, scramble, slices, small_batches, starts_of
 from timepoint.llm.expressions import whole_text
 from timepoint.llm.frames import column_named
 
@@ -27,6 +27,7 @@ DROPOUT = 0.1
 
 _SPACE_MARK = "▁"
 _BATCH_BYTES = 1 << 18
+_PART_CHARACTERS = 1 << 16
 
 # Segments up to this length are merged side by side, one step at a time. Longer ones get a heap each.
 _LOCKSTEP_CHARACTERS = 128
@@ -76,11 +77,32 @@ class Vocabulary:
 
     def encode(self, texts: list[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The piece ids of each text. Without dropout they are those of the ``sentencepiece`` library."""
-        texts = [self.prefix + text if text else "" for text in texts]
-        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        code_points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        parts, part_keys, firsts = [], [], []
+        for text, key in zip(texts, scramble(keys.view(np.uint64))):
+            firsts.append(len(parts))
+            parts += self._cut(self.prefix + text if text else "")
+            part_keys += (key ^ np.uint64(number) for number in range(len(parts) - firsts[-1]))
+        runs = (slice(start, start + count) for start, count in slices(pa.array(parts, pa.string()), 2 * _BATCH_BYTES))
+        encoded = [self._encode_parts(parts[run], np.array(part_keys[run]), dropout) for run in runs]
+        by_part = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+        return pa.ListArray.from_arrays(by_part.offsets.take([*firsts, len(parts)]), by_part.values)
+
+    def _cut(self, text: str) -> Iterator[str]:
+        """Parts of a text that no piece can span. Merging takes a hundred bytes a character, so they are kept short."""
+        start, end = 0, _PART_CHARACTERS
+        while end < len(text):
+            if self.pair(*self.character_ids[[ord(text[end - 1]), ord(text[end])]].tolist()) in self.inner_pairs:
+                end += 1
+            else:
+                yield text[start:end]
+                start, end = end, end + _PART_CHARACTERS
+        yield text[start:]
+
+    def _encode_parts(self, parts: list[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        code_points = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
         if len(code_points) >> _POSITION_BITS:
-            raise ValueError(f"A text must have fewer than {1 << _POSITION_BITS:,} characters")
+            raise ValueError(f"A single word must have fewer than {1 << _POSITION_BITS:,} characters")
         symbols = _Agenda(self, self.character_ids[code_points], lengths, keys, dropout).run()
 
         foreign = np.flatnonzero(symbols == self.size)
