@@ -44,7 +44,16 @@ def root(tmp_path) -> Path:
 
 
 @pytest.mark.parametrize(
-    "name", ["stop_boards", "feed_health", "vehicle_tracks", "events_by_timetable_in_force", "stream_route_scores"]
+    "name",
+    [
+        "stop_boards",
+        "feed_health",
+        "vehicle_tracks",
+        "events_by_timetable_in_force",
+        "incremental_route_scores",
+        "stream_route_scores",
+        "stream_feed_outages",
+    ],
 )
 def test_files_give_the_same_results_as_tables(spark, messy_files, messy_sql, name):
     query = getattr(examples, name, cli.named_queries()[name])

@@ -70,6 +70,8 @@ def test_a_step_that_is_replayed_takes_effect_once(table, crash, writes):
         postpone()
     postpone()
     assert plain_rows(table) == [("a", 2), ("b", 3)]
+    with pytest.raises(RuntimeError, match="ahead of step 0"):
+        table.replace_once(0, table.read())
 
 
 def test_a_few_wide_rows_are_not_broadcast(spark, settings):

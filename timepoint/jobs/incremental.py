@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,13 +58,15 @@ class RouteScoreLoads:
     def catch_up(
         self,
         snapshots: DataFrame,
+        landings: DataFrame,
         totals_of: Callable[[DataFrame], DataFrame],
         cutoffs: Sequence[datetime] = (),
         with_rest: bool = True,
     ) -> None:
         """Apply a load up to each cutoff that is new, and ``with_rest`` one of all that has landed since.
 
-        Raises ValueError if the cutoffs or the landing times contradict the loads that are already applied.
+        ``landings`` has just the ``landed_at`` of every snapshot; nothing else is read of earlier loads.
+        Raises ValueError if these times or the cutoffs contradict the loads that are already applied.
         """
         applied = self.applied.read().orderBy("load_number").collect()
         ends = [_EARLIEST_MICROS, *(load.until_micros for load in applied)]
@@ -72,22 +74,22 @@ class RouteScoreLoads:
         if due and due[0] < ends[-1]:
             raise ValueError("A cutoff lies inside a load that is already applied")
 
-        def landed(since: int, until: int) -> DataFrame:
-            first, last = (F.timestamp_micros(F.lit(micros)) for micros in (since, until - 1))
-            return snapshots.where(F.col("landed_at").between(first, last))
+        def landed(since: int, until: int) -> Column:
+            return F.col("landed_at").between(*(F.timestamp_micros(F.lit(micros)) for micros in (since, until - 1)))
 
-        if applied and landed(ends[0], ends[-1]).count() != sum(load.snapshot_count for load in applied):
+        counted = sum(load.snapshot_count for load in applied)
+        if applied and landings.where(landed(ends[0], ends[-1])).count() != counted:
             raise ValueError("Snapshots have come or gone inside loads that are already applied; start in a new folder")
         ends += due
         if with_rest:
-            [last_landing] = snapshots.agg(F.unix_micros(F.max("landed_at"))).first()
+            [last_landing] = landings.agg(F.unix_micros(F.max("landed_at"))).first()
             rest_end = ends[-1] if last_landing is None else max(last_landing + 1, ends[-1])
             if due or rest_end > ends[-1]:
                 ends.append(rest_end)
         for number in range(len(applied) + 1, len(ends)):
-            load = landed(ends[number - 1], ends[number])
-            self._add(number, totals_of(load))
-            record = load.agg(F.lit(ends[number]).cast("bigint"), F.count("*"), F.lit(number))
+            in_load = landed(ends[number - 1], ends[number])
+            self._add(number, totals_of(snapshots.where(in_load)))
+            record = landings.where(in_load).agg(F.lit(ends[number]).cast("bigint"), F.count("*"), F.lit(number))
             self.applied.replace(record.toDF(*_APPLIED_LOADS.names), clustered=True)
 
     def _add(self, load_number: int, totals: DataFrame) -> None:

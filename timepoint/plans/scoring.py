@@ -77,7 +77,9 @@ def incremental_route_scores(
     def totals_of(snapshots: DataFrame) -> DataFrame:
         return scoring.feed_totals(feed_entities(snapshots), timetable, scoring.ROUTE_KEY)
 
-    loads.catch_up(data.snapshots(TRIP_UPDATES, events.EVENT_FIELDS), totals_of, cutoffs, is_final)
+    # Listed in this order, a file that lands meanwhile is left for the next run.
+    landings, snapshots = data.landings(TRIP_UPDATES), data.snapshots(TRIP_UPDATES, events.EVENT_FIELDS)
+    loads.catch_up(snapshots, landings, totals_of, cutoffs, is_final)
     return loads.history()
 
 

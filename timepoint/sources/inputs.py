@@ -22,7 +22,14 @@ from timepoint.sources import files, schedule
 from timepoint.sources.deliveries import read_delivered_files
 from timepoint.sources.messages import read_message_files
 from timepoint.sources.schedule import MissingTimetableError, Timetable
-from timepoint.sources.snapshots import file_stream, read_latest_snapshots, read_snapshots, revision, stream_snapshots
+from timepoint.sources.snapshots import (
+    file_stream,
+    read_landings,
+    read_latest_snapshots,
+    read_snapshots,
+    revision,
+    stream_snapshots,
+)
 from timepoint.sources.tables import measured_bytes, size_in_memory
 
 # A backlog is worked off in micro-batches of about this much input for every core.
@@ -84,6 +91,13 @@ class InputTables:
             return self.snapshots(feed, fields)
         return read_latest_snapshots(self.spark, self._collected(name, "raw"), feed, _document(feed, fields))
 
+    def landings(self, feed: str) -> DataFrame:
+        """When each snapshot ``landed_at``. The files of single polls are not opened."""
+        name = schemas.SNAPSHOT_TABLE[feed]
+        if self._is_parquet(name):
+            return self._parquet(name, schemas.POLL).select("landed_at")
+        return read_landings(self.spark, self._collected(name, "raw"), feed)
+
     def revision(self) -> int:
         """A number that rises whenever a collected poll is replaced."""
         return revision(self.spark, f"{self.folder}/raw")

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from timepoint.sources import files
 from timepoint.sources.tables import broadcast_if_small, has_table, no_rows, save
 
+# Up to this many partitions are looked up one by one, so that a batch need not list years of them.
+_MAX_PROBES = 16
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -84,7 +87,10 @@ class PartitionedTable:
         """
         aside, content = f"{self.path}/_staged", rows.select(self.schema.names)
         staged = PartitionedTable.shaped_like(content.withColumn("step", F.lit(step)), aside, "step")
-        if not (staged.exists() and str(step) in staged.partitions()):
+        last_step = max(map(int, staged.partitions()), default=None) if staged.exists() else None
+        if last_step is not None and last_step > step:
+            raise RuntimeError(f"{self.path} is ahead of step {step}; start the job in a new folder")
+        if last_step != step:
             save(content.hint("rebalance", self.column).withColumn("step", F.lit(step)), aside, partitionBy="step")
         content = staged.read([step]).drop("step")
         self.replace(content, partitions, clustered=True)
@@ -125,6 +131,10 @@ class PartitionedTable:
         self.revise(rows.select(self.column, *keys), lambda _: rows)
 
     def _folders(self, partitions: Iterable[object] | None) -> list[str]:
-        present = set(self.partitions())
-        wanted = present if partitions is None else present.intersection(map(str, partitions))
-        return [f"{self.path}/{self.column}={value}" for value in sorted(wanted)]
+        prefix = f"{self.path}/{self.column}="
+        if partitions is None:
+            return [prefix + value for value in self.partitions()]
+        wanted = set(map(str, partitions))
+        if len(wanted) > _MAX_PROBES:
+            return [prefix + value for value in self.partitions() if value in wanted]
+        return [prefix + value for value in sorted(wanted) if files.exists(self.spark, prefix + value)]

@@ -99,6 +99,12 @@ def listed_polls(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return spark.read.load(f"{root}/{feed}", "binaryFile", **POLL_FILE_OPTIONS).select(*poll_from_path(feed), "path")
 
 
+def read_landings(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """The ``landed_at`` of every file of a single poll, sound or not, and of every archived poll."""
+    archived = snapshot_archive(spark, root, feed).read()
+    return listed_polls(spark, root, feed).select("landed_at").union(archived.select("landed_at"))
+
+
 def _is_sound() -> Column:
     """A value of the wrong type reads as null, but must not make a poll look empty."""
     is_usable = F.col("have_their_types") | (F.array_size("document.entity") > 0)
