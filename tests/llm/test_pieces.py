@@ -55,11 +55,19 @@ def test_dropout_splits_as_much_as_the_librarys_sampling(vocabulary, library, sa
     assert sum(map(len, encode(vocabulary, texts, 0.1))) == pytest.approx(sum(map(len, sampled)), rel=0.005)
 
 
-def test_the_heap_and_the_lockstep_agree(vocabulary, monkeypatch):
-    texts = [" ".join(prose(1, 200)), "theretherethe" * 9]
-    in_lockstep = encode(vocabulary, texts, 0.3)
+@pytest.mark.parametrize("dropout", [0, 0.3, 1])
+def test_the_heap_and_the_lockstep_agree(vocabulary, monkeypatch, dropout):
+    texts = [" ".join(prose(1, 200)), "theretherethe" * 9, "-" * 300 + "\n" + " " * 300 + "end", *ODD_TEXTS[1:]]
+    monkeypatch.setattr("timepoint.llm.pieces._LOCKSTEP_CHARACTERS", 10_000)
+    in_lockstep = encode(vocabulary, texts, dropout)
     monkeypatch.setattr("timepoint.llm.pieces._LOCKSTEP_CHARACTERS", 0)
-    assert encode(vocabulary, texts, 0.3) == in_lockstep
+    assert encode(vocabulary, texts, dropout) == in_lockstep
+
+
+def test_long_runs_that_cannot_be_cut_get_the_librarys_ids(vocabulary, library):
+    texts = ["a" * 150_000 + " then words", ("=" * 200 + "\n") * 400, " " * 70_000]
+    assert encode(vocabulary, texts, 0) == library.encode(texts)
+    assert library.decode(encode(vocabulary, texts, 0.1)) == texts
 
 
 def test_the_key_and_the_seed_alone_decide(spark, model):

@@ -15,6 +15,10 @@ _GATHERED_BYTES = 4 << 20
 # What a row is taken to need beside its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 256
 
+# The increment and the two multipliers of SplitMix64.
+_INCREMENT, _FIRST_FACTOR, _SECOND_FACTOR = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+_LOW_64_BITS = (1 << 64) - 1
+
 
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
     """The offsets and lengths of runs of whole texts of about ``max_bytes``."""
@@ -83,16 +87,24 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def scramble(keys: np.ndarray) -> np.ndarray:
-    """A well-mixed hash of unsigned 64-bit keys that never collides; the constants are those of SplitMix64."""
-    mixed = keys + np.uint64(0x9E3779B97F4A7C15)
+    """A well-mixed hash of unsigned 64-bit keys that never collides."""
+    mixed = keys + np.uint64(_INCREMENT)
     mixed ^= mixed >> np.uint64(30)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed *= np.uint64(_FIRST_FACTOR)
     mixed ^= mixed >> np.uint64(27)
-    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed *= np.uint64(_SECOND_FACTOR)
     mixed ^= mixed >> np.uint64(31)
     return mixed
 
 
+def scramble_one(key: int) -> int:
+    """``scramble`` for the low 64 bits of a single number, without the overhead of an array."""
+    mixed = (key + _INCREMENT) & _LOW_64_BITS
+    mixed = (mixed ^ mixed >> 30) * _FIRST_FACTOR & _LOW_64_BITS
+    mixed = (mixed ^ mixed >> 27) * _SECOND_FACTOR & _LOW_64_BITS
+    return mixed ^ mixed >> 31
+
+
 class PerWorker(Generic[Built]):
     """An object that every Python worker builds once from the broadcast content of a small file."""
 

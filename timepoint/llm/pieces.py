@@ -19,7 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from timepoint.llm.batches import PerWorker, as_lists, flat_bytes, ranges, scramble, slices, small_batches, starts_of
+from timepoint.llm.batches import (
+    PerWorker,
+    as_lists,
+    flat_bytes,
+    ranges,
+    scramble,
+    scramble_one,
+    slices,
+    small_batches,
+    starts_of,
+)
 from timepoint.llm.expressions import whole_text
 from timepoint.llm.frames import column_named
 
@@ -28,6 +38,7 @@ DROPOUT = 0.1
 _SPACE_MARK = "▁"
 _BATCH_BYTES = 1 << 18
 _PART_CHARACTERS = 1 << 16
+_LOOK_AHEAD_CHARACTERS = 1 << 10
 
 # Segments up to this length are merged side by side, one step at a time. Longer ones get a heap each.
 _LOCKSTEP_CHARACTERS = 128
@@ -69,12 +80,17 @@ class Vocabulary:
         merged = np.fromiter(merges.values(), np.int64)
         self.pairs = pd.Index(list(merges))
         self.entries = np.append(ranks[merged] << (_POSITION_BITS + _ID_BITS) | merged, _NO_ENTRY)
+        self.entry_of_pair = dict(zip(merges, self.entries.tolist()))
         self.inner_pairs = pd.Index({self.pair(ids.get(a[-1], -1), ids.get(b[0], -1)) for a, b in splits})
 
     def pair(self, left, right):
         """One number for two piece ids."""
         return left * (self.size + 1) + right
 
+    def breaks(self, characters: np.ndarray) -> np.ndarray:
+        """For each character id but the last, whether no piece has it and the next one side by side."""
+        return self.inner_pairs.get_indexer(self.pair(characters[:-1].astype(np.int64), characters[1:])) < 0
+
     def encode(self, texts: list[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The piece ids of each text. Without dropout they are those of the ``sentencepiece`` library."""
         parts, part_keys, firsts = [], [], []
@@ -91,16 +107,18 @@ class Vocabulary:
         """Parts of a text that no piece can span. Merging takes a hundred bytes a character, so they are kept short."""
         start, end = 0, _PART_CHARACTERS
         while end < len(text):
-            if self.pair(*self.character_ids[[ord(text[end - 1]), ord(text[end])]].tolist()) in self.inner_pairs:
-                end += 1
-            else:
+            breaks = self.breaks(self.character_ids[_code_points(text[end - 1 : end + _LOOK_AHEAD_CHARACTERS])])
+            if breaks.any():
+                end += int(breaks.argmax())
                 yield text[start:end]
                 start, end = end, end + _PART_CHARACTERS
+            else:
+                end += _LOOK_AHEAD_CHARACTERS
         yield text[start:]
 
     def _encode_parts(self, parts: list[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
         lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-        code_points = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
+        code_points = _code_points("".join(parts))
         if len(code_points) >> _POSITION_BITS:
             raise ValueError(f"A single word must have fewer than {1 << _POSITION_BITS:,} characters")
         symbols = _Agenda(self, self.character_ids[code_points], lengths, keys, dropout).run()
@@ -137,7 +155,7 @@ class _Agenda:
         self.keys = np.repeat(scramble(keys.view(np.uint64)).view(np.int64) - (starts_of(lengths) << _ID_BITS), lengths)
 
         is_first = np.ones(self.end + 1, bool)
-        is_first[1:] = vocabulary.inner_pairs.get_indexer(vocabulary.pair(self.symbols[:-1], self.symbols[1:])) < 0
+        is_first[1:] = vocabulary.breaks(self.symbols)
         is_first[starts_of(lengths)] = True
         self.bounds = np.flatnonzero(is_first)
         # The ends of every segment are linked to one extra symbol that merges with nothing.
@@ -161,11 +179,28 @@ class _Agenda:
         return self.symbols[:-1]
 
     def _run_alone(self, start: int, end: int) -> None:
-        heap = sorted(self.entries[start:end].tolist())
+        """``_merge`` and ``_propose`` for one long segment, such as a ruled line, on single numbers."""
+        words, key, skip_below = self.vocabulary, int(self.keys[start]), int(self.skip_below)
+        symbols, entries, following, preceding = map(memoryview, (self.symbols, self.entries, self.next, self.previous))
+        heap = sorted(entries[start:end])
+
+        def propose(left: int, right: int) -> None:
+            entry = words.entry_of_pair.get(words.pair(symbols[left], symbols[right]), _NO_ENTRY) | left << _ID_BITS
+            if entry == _NO_ENTRY or scramble_one(key + entry) < skip_below:
+                entries[left] = _NO_ENTRY
+            else:
+                entries[left] = entry
+                heapq.heappush(heap, entry)
+
         while heap and (best := heapq.heappop(heap)) != _NO_ENTRY:
-            if self.entries[_position_of(best)] == best:
-                for entry in self.entries[self._merge(np.array([best]))].tolist():
-                    heapq.heappush(heap, entry)
+            left = _position_of(best)
+            if entries[left] == best:
+                right = following[left]
+                after = following[right]
+                symbols[left], symbols[right] = best & (1 << _ID_BITS) - 1, -1
+                following[left], preceding[after], entries[right] = after, left, _NO_ENTRY
+                propose(preceding[left], left)
+                propose(left, after)
 
     def _merge(self, best: np.ndarray) -> np.ndarray:
         """Carry out one candidate per segment, and return the positions that have a new one."""
@@ -189,6 +224,10 @@ class _Agenda:
         self.entries[left] = entries
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
 def _position_of(entries):
     return entries >> _ID_BITS & (1 << _POSITION_BITS) - 1
 
