@@ -49,7 +49,8 @@ def test_bitmaps_are_runs_and_repeated_rows_count_once(spark, capsys):
     texts = [f"a\nb\n{NOTICE}\n{NOTICE}\n{other}"] * 3 + [f"{NOTICE}\n{other}"] * 4 + [f"{NOTICE}\n{NOTICE}"]
     docs = with_namesakes(documents(spark, texts, ids=[1, 1, 1, None, 2, 3, 4, 5]), "n_lines", "keep_runs", "hash")
     bitmaps = keep_bitmaps(docs)
-    assert rows_of(bitmaps) == [(1, 5, 2, ((0, 2), (4, 5))), *((doc_id, 2, 1, ((1, 2),)) for doc_id in (2, 3, 4))]
+    runs = rows_of(bitmaps.drop("text_hash"))
+    assert runs == [(1, 5, 2, ((0, 2), (4, 5))), *((doc_id, 2, 1, ((1, 2),)) for doc_id in (2, 3, 4))]
     cleaned = apply_bitmaps(docs, bitmaps)
     assert cleaned.columns == docs.columns and stays_in_the_jvm(cleaned, capsys)
     assert rows_of(cleaned.where("doc_id = 1 OR doc_id IS NULL"), "doc_id", "text", "keep_runs") == [
@@ -58,6 +59,20 @@ def test_bitmaps_are_runs_and_repeated_rows_count_once(spark, capsys):
     ]
 
 
+def test_a_bitmap_never_cuts_another_text_with_the_same_id(spark):
+    texts = [f"{NOTICE}\nx", "first\nsecond\nthird", f"y\nz\n{NOTICE}", None, *[NOTICE] * 4]
+    docs = with_namesakes(documents(spark, texts, ids=[1, 1, 1, 1, 2, 3, 4, 5]), "text_hash")
+    bitmaps = keep_bitmaps(docs)
+    cleaned = apply_bitmaps(docs, bitmaps, with_counts=True).where("doc_id = 1")
+    assert rows_of(cleaned, "text", "n_lines", "n_dropped") == [
+        (texts[1], 3, 0),
+        ("x", 2, 1),
+        ("y\nz", 3, 1),
+        (None, 1, 0),
+    ]
+    assert rows_of(apply_bitmaps(documents(spark, ["edited since"], ids=[2]), bitmaps), "text") == [("edited since",)]
+
+
 def test_a_line_that_a_third_of_all_documents_hold_is_cut_into_stretches(spark):
     number = F.col("id")
     occurrences = spark.range(30_000).select(

@@ -20,18 +20,22 @@ MIN_DOCUMENTS = 5
 # A hash is crowded if it would fill a quarter of a task, judged by about this many sampled lines.
 _CROWDED_SAMPLE = 100
 
+# The text to which a line or a bitmap belongs.
+_OWNER = ("doc_id", "text_hash", "n_lines")
+
 
 def _lines() -> Column:
     return F.split(whole_text(), "\n")
 
 
 def _occurrences(docs: DataFrame, min_length: int) -> DataFrame:
-    split = docs.where(F.col("doc_id").isNotNull()).select("doc_id", _lines().alias("lines"))
-    lines = split.select("doc_id", F.size("lines").alias("n_lines"), "lines").select(
-        "doc_id", "n_lines", F.posexplode_outer("lines").alias("position", "line")
+    named = docs.where(F.col("doc_id").isNotNull())
+    split = named.select("doc_id", F.xxhash64("text").alias("text_hash"), _lines().alias("lines"))
+    lines = split.withColumn("n_lines", F.size("lines")).select(
+        *_OWNER, F.posexplode_outer("lines").alias("position", "line")
     )
     keys = lines.withColumn("key", F.btrim("line", F.lit(WHITE_SPACE))).where(F.length("key") >= min_length)
-    return keys.select(F.unhex(F.md5(ascii_lower(F.col("key")))).alias("hash"), "doc_id", "position", "n_lines")
+    return keys.select(F.unhex(F.md5(ascii_lower(F.col("key")))).alias("hash"), *_OWNER, "position")
 
 
 def _with_stretches(occurrences: DataFrame) -> DataFrame:
@@ -67,18 +71,18 @@ def _dropped_lines(occurrences: DataFrame, min_documents: int) -> DataFrame:
 
 
 def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Which lines each document keeps: ``doc_id``, ``n_lines``, ``n_dropped`` and ``keep_runs``.
+    """Which lines each document keeps: ``doc_id``, ``text_hash``, ``n_lines``, ``n_dropped`` and ``keep_runs``.
 
     Lines end at a line feed, and are compared without surrounding white space and with A to Z in
     lower case. A line of ``min_length`` code points that ``min_documents`` hold is dropped everywhere
     but in the one with the greatest id, which keeps all its copies.
 
     ``keep_runs`` lists the runs of ones in the bitmap by ``start`` and exclusive ``end``. A document
-    that keeps everything has no row. Rows that share an id are one document, and count once; rows
-    without an id neither count nor lose lines.
+    that keeps everything has no row. Rows that share an id count as one document, but each of their
+    texts has its own bitmap. Rows without an id neither count nor lose lines.
     """
     dropped = _dropped_lines(materialize(_occurrences(docs, min_length)), min_documents)
-    zeros = dropped.groupBy("doc_id").agg(F.max("n_lines").alias("n_lines"), F.collect_set("position").alias("zeros"))
+    zeros = dropped.groupBy(*_OWNER).agg(F.collect_set("position").alias("zeros"))
 
     def between(edges: Column) -> Column:
         def run(after: Column) -> Column:
@@ -87,14 +91,15 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: i
         return F.filter(F.transform(positions(1, F.size(edges)), run), lambda ones: ones["start"] < ones["end"])
 
     runs = let(F.concat(F.array(F.lit(-1)), F.sort_array("zeros"), F.array("n_lines")), between)
-    return materialize(zeros.select("doc_id", "n_lines", F.size("zeros").alias("n_dropped"), runs.alias("keep_runs")))
+    return materialize(zeros.select(*_OWNER, F.size("zeros").alias("n_dropped"), runs.alias("keep_runs")))
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, with_counts: bool = False) -> DataFrame:
     """``docs`` with only the kept lines in ``text``, and perhaps with ``n_lines`` before and ``n_dropped``.
 
     A text that loses nothing stays as it is, even if null, which counts as one line. One that loses
-    all its lines becomes empty.
+    all its lines becomes empty. A bitmap fits only the text that it was made from, so one that has
+    been edited since is left alone.
     """
 
     def kept_of(lines: Column) -> Column:
@@ -108,5 +113,6 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, with_counts: bool = False
         changed["n_dropped"] = F.coalesce(bitmaps["n_dropped"], F.lit(0)).cast("bigint")
         docs = docs.drop("n_lines", "n_dropped")
     columns = {name: column_named(docs, name) for name in docs.columns} | changed
-    joined = docs.join(beside_texts(bitmaps), docs["doc_id"] == bitmaps["doc_id"], "left")
+    is_owner = (docs["doc_id"] == bitmaps["doc_id"]) & (F.xxhash64(docs["text"]) == bitmaps["text_hash"])
+    joined = docs.join(beside_texts(bitmaps), is_owner, "left")
     return joined.select(*(column.alias(name) for name, column in columns.items()))
