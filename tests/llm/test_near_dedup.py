@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import rows_of
@@ -99,6 +100,20 @@ def test_dropping_keeps_the_columns_and_handles_odd_rows(spark):
     assert rows_of(kept, "doc_id", "kept") == [(doc_id, "mine") for doc_id in (-1, -1, 3, 4, None)]
 
 
+def test_rows_that_share_an_id_join_the_groups_of_all_their_texts(spark):
+    first, second, third = (" ".join(prose(seed, 50)) for seed in range(3))
+    docs = documents(spark, [first, first, second, second, second + " more", third], ids=[1, 5, 5, 7, 8, 9])
+    groups = rows_of(near_duplicate_groups(docs), "doc_id", "component_id")
+    assert groups == [(1, 1), (5, 1), (5, 1), (7, 1), (8, 1), (9, 9)]
+
+
+def test_heaps_of_repeated_rows_are_not_paired_up(spark):
+    text = " ".join(prose(0, 50))
+    docs = documents(spark, [text, text + " more"]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+    groups = near_duplicate_groups(docs).groupBy("doc_id", "component_id").count()
+    assert rows_of(groups) == [(0, 0, 20_000), (1, 0, 20_000)]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 

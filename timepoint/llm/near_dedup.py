@@ -35,6 +35,14 @@ def _fold_equal_sets(sketches: DataFrame) -> DataFrame:
     return folded.withColumn("group", F.coalesce("group", "doc_id"))
 
 
+def _each_once(rows: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+    """``rows`` without repeats, which every join by id would multiply. Only those of ``repeated_ids`` are compared."""
+    if repeated_ids.isEmpty():
+        return rows
+    single, repeated = (rows.join(repeated_ids, "doc_id", how) for how in ("left_anti", "left_semi"))
+    return materialize(single.union(repeated.distinct()))
+
+
 def _bucket_members(distinct: DataFrame, likeness: Likeness) -> DataFrame:
     """The shared buckets of each document that has enough of them, with the ``company`` that it has in all."""
     placed = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
@@ -83,11 +91,15 @@ def near_duplicate_groups(
     out. Rows that share an id but not a text are one document, which is linked by either text.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    folded = _fold_equal_sets(materialize(sketch_documents(texts, likeness)))
-    members = _bucket_members(folded.where((F.col("doc_id") == F.col("group")) & (F.col("size") > 0)), likeness)
-    candidates = beside_texts(members.select("doc_id").distinct())
-    sets = materialize(shingle_documents(texts.join(candidates, "doc_id", "left_semi"), likeness))
-    stars = materialize(connected_components(_links_to_centres(members, sets, likeness)))
+    sketches = materialize(sketch_documents(texts, likeness))
+    repeated_ids = materialize(sketches.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    folded = _fold_equal_sets(sketches)
+    firsts = folded.where((F.col("doc_id") == F.col("group")) & (F.col("size") > 0)).select("doc_id", "buckets")
+    members = _bucket_members(_each_once(firsts, repeated_ids), likeness)
+    candidates = texts.join(beside_texts(members.select("doc_id").distinct()), "doc_id", "left_semi")
+    sets = _each_once(materialize(shingle_documents(candidates, likeness)), repeated_ids)
+    links_by_id = folded.select("doc_id", "group").join(repeated_ids, "doc_id", "left_semi").distinct()
+    stars = materialize(connected_components(_links_to_centres(members, sets, likeness).union(links_by_id)))
     grouped = _relabel(folded, stars)
 
     unsettled = _unsettled(materialize(_relabel(members.withColumn("group", F.col("doc_id")), stars)), likeness)
