@@ -33,6 +33,17 @@ def test_the_index_outlasts_its_session_and_a_repeated_load_adds_nothing(spark,
     assert rows_of(spark.read.parquet(path), "keep_id") == [(0,), (6,)]
 
 
+def test_compacting_leaves_one_file_per_bucket_and_the_same_verdicts(spark, tmp_path):
+    texts = [f"text {number}" for number in range(200)]
+    with DigestIndex(spark, str(tmp_path / "grown"), buckets=2) as index:
+        index.add(documents(spark, texts), loads=3)
+        compact = index.compact_into(str(tmp_path / "compact"), buckets=4)
+    assert [len(list(tmp_path.glob(f"{name}/*.parquet"))) for name in ("grown", "compact")] == [6, 4]
+    with compact:
+        verdicts = compact.add(documents(spark, [*texts, "new"], ids=range(200, 401)))
+        assert rows_of(verdicts, "keep_id") == [(number,) for number in (*range(200), 400)]
+
+
 def test_the_index_is_merged_without_being_shuffled(spark, tmp_path, capsys):
     with DigestIndex(spark, str(tmp_path)) as index:
         index.add(documents(spark, list("abcdef")))

@@ -28,7 +28,7 @@ class DigestIndex:
 
     The index lives in the folder ``path``, and is known to the session's catalog inside a ``with``
     block. ``buckets`` is fixed when the index is first made; allow a bucket for every ten million
-    texts or so. An index has one writer at a time.
+    texts or so, and see ``compact_into`` for an index that outgrows them. It has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
@@ -66,6 +66,15 @@ class DigestIndex:
         """Add what is ``unseen``. A load that is repeated, whole or after a failure, adds nothing twice."""
         self.unseen(digests).repartition(self.buckets, "digest").write.insertInto(self.table)
 
+    def compact_into(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in the new folder ``path``, with one sorted file per bucket. This index is left as it is.
+
+        Every load adds a file to each bucket, and after many loads the merge is spent on opening them.
+        """
+        with DigestIndex(self.spark, path, buckets or self.buckets) as copy:
+            copy.append(self.entries().withColumnRenamed("keep_id", "doc_id"))
+        return copy
+
     def verdicts(self, digests: DataFrame) -> DataFrame:
         """For each appended row: ``doc_id``, ``keep_id``, ``group_size`` among these rows, ``kept``, ``digest``."""
         sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
