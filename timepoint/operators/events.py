@@ -38,6 +38,9 @@ EVENT_FIELDS = ("trip_id", "route_id", "start_date", "stop_sequence", "stop_id",
 
 _CALL = ("trip_id", "stop_sequence")
 
+# Repeated calls are made known to every task as hash slots, of which no timetable can fill more than this.
+_CALL_SLOTS = 2**21
+
 
 def has_trip_keys() -> Column:
     """Whether a row names both its route and its trip. Empty text is a name."""
@@ -101,11 +104,26 @@ def _call_times(timetable: Timetable) -> DataFrame:
     return timetable.for_lookup("stop_times").select(*timetable.scope, *_CALL, seconds)
 
 
-def with_timetable(updates: DataFrame, calls: DataFrame, zone: str = UTC, scope: Sequence[str] = ()) -> DataFrame:
-    """Add the scheduled and observed times and the ``hour_bucket``, by the calls' ``arrival_seconds``."""
+def _join_by_trip(updates: DataFrame, calls: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """A left join by call that is shuffled by trip alone, because the sequence is matched as a range."""
+    renamed = {name: f"_{name}" for name in (*scope, *_CALL)}
+    same_trip = [F.col(name) == F.col(renamed[name]) for name in (*scope, "trip_id")]
+    sequence = F.col(renamed["stop_sequence"])
+    same_call = [*same_trip, F.col("stop_sequence").between(sequence, sequence)]
+    return updates.join(calls.withColumnsRenamed(renamed), same_call, "left").drop(*renamed.values())
+
+
+def with_timetable(
+    updates: DataFrame, calls: DataFrame, zone: str = UTC, scope: Sequence[str] = (), by_trip: bool = False
+) -> DataFrame:
+    """Add the scheduled and observed times and the ``hour_bucket``, by the calls' ``arrival_seconds``.
+
+    With ``by_trip`` the rows can go on to meet their trips without another shuffle.
+    """
     scheduled = times.scheduled_arrival(F.col("service_date"), F.col("arrival_seconds"), zone)
     observed = times.observed_arrival(F.col("reported_time"), scheduled, F.col("delay_seconds"))
-    return updates.join(calls, [*scope, *_CALL], "left").withColumns(
+    joined = _join_by_trip(updates, calls, scope) if by_trip else updates.join(calls, [*scope, *_CALL], "left")
+    return joined.withColumns(
         {
             "scheduled_arrival_unix": scheduled,
             "observed_arrival_unix": observed,
@@ -150,45 +168,56 @@ def stop_events(
     return _as_events(classify_updates(usable_updates(entities), timetable, zone), keep)
 
 
-def _pool(updates: DataFrame, subject: Sequence[str]) -> GroupedData:
-    """Group the updates that any timetable classes alike.
+def _pool(timed: DataFrame, subject: Sequence[str], timetable: Timetable) -> GroupedData:
+    """Group the updates with a reported time that the timetable classes alike.
 
-    A timed update depends on its call and hour, and an untimed one on its call, date and delay.
+    Such an update depends on its trip and hour, and on its call only if the timetable repeats that.
+    Sharing a slot with a repeated call merely makes a group finer.
     """
-    reported = F.col("reported_time")
-    stand_ins = {name: F.when(reported.isNull(), F.col(name)) for name in ("service_date", "delay_seconds")}
-    stand_ins["reported_time"] = times.hour_of(reported) * times.HOUR
-    groups = stand_ins | {name: F.col(name) for name in (*subject, *_CALL)}
-    return updates.groupBy(*(value.alias(name) for name, value in groups.items()))
+    call = [*timetable.scope, *_CALL]
+    slot = F.pmod(F.xxhash64(*(F.col(name).cast(timed.schema[name].dataType) for name in call)), F.lit(_CALL_SLOTS))
+    repeated = timetable.stop_times.groupBy(*call).count().where(F.col("count") > 1)
+    slots = repeated.select(slot.alias("_slot")).distinct()
+    marked = timed.join(F.broadcast(slots), slot == F.col("_slot"), "left")
+
+    stand_ins = {name: F.lit(None).cast(timed.schema[name].dataType) for name in ("service_date", "delay_seconds")}
+    stand_ins["reported_time"] = times.hour_of(F.col("reported_time")) * times.HOUR
+    stand_ins["stop_sequence"] = F.when(F.isnotnull("_slot"), F.col("stop_sequence"))
+    groups = stand_ins | {name: F.col(name) for name in (*subject, "trip_id")}
+    return marked.groupBy(*(value.alias(name) for name, value in groups.items()))
 
 
 def event_totals(entities: DataFrame, timetable: Timetable, keys: Sequence[str], totals: Sequence[Column]) -> DataFrame:
     """Counts and sums of ``delay_seconds`` over the ``stop_events``, per group of ``keys``.
 
     The timetable's repeated rows are folded into a number of copies, so a heap of them multiplies no
-    rows. A large timetable is joined to pooled updates: the many forecasts of one call are then shuffled
-    as one row, however hot its trip.
+    rows. For a large timetable the feed is read twice. Its timed updates are pooled, so that the many of one
+    trip and hour are shuffled as one row. Untimed ones are seldom alike, and are shuffled once as they are.
     """
     scope, copies = timetable.scope, F.count("*").alias("copies")
     trip = [*scope, "trip_id"]
     calls = _call_times(timetable).groupBy(*scope, *_CALL, "arrival_seconds").agg(copies)
     services = with_calendar(timetable.trips, timetable.for_lookup("calendar"), scope)
     days = services.groupBy(*trip, "day_type").agg(copies)
+    if timetable.is_small:
+        calls, days = F.broadcast(calls), F.broadcast(days)
+
+    def classed(rows: DataFrame) -> DataFrame:
+        timed = with_timetable(rows, calls, scope=scope, by_trip=not timetable.is_small)
+        dated = timed.withColumnRenamed("copies", "call_copies").join(days, trip, "left")
+        both = F.coalesce("call_copies", F.lit(1)) * F.coalesce("copies", F.lit(1))
+        return dated.fillna({"day_type": "weekday"}).withColumn("copies", both)
 
     feed_keys, updates = ["start_date" if key == "service_date" else key for key in keys], usable_updates(entities)
     names = updates.agg(*totals).columns
-    multiplied = [F.sum(F.col(name) * F.coalesce("copies", F.lit(1))).alias(name) for name in names]
-    if timetable.is_small:
-        timed = with_timetable(updates, F.broadcast(calls), scope=scope).withColumnRenamed("copies", "call_copies")
-        both = (F.coalesce("call_copies", F.lit(1)) * F.coalesce("copies", F.lit(1))).alias("copies")
-        dated = timed.join(F.broadcast(days), trip, "left").fillna({"day_type": "weekday"})
-        classed = dated.groupBy(*feed_keys, both).agg(*totals)
-    else:
+    unpooled = updates if timetable.is_small else updates.where(F.isnull("reported_time"))
+    counted = classed(unpooled).groupBy(*feed_keys, "copies").agg(*totals)
+    if not timetable.is_small:
         subject = [*scope, *(key for key in feed_keys if key not in BUCKET_COLUMNS)]
-        timed = with_timetable(_pool(updates, subject).agg(*totals), calls, scope=scope)
-        by_trip = timed.groupBy(*dict.fromkeys([*subject, "trip_id"]), "hour_bucket").agg(*multiplied)
-        classed = by_trip.join(days, trip, "left").fillna({"day_type": "weekday"})
-    return classed.groupBy(*feed_keys).agg(*multiplied).toDF(*keys, *names)
+        pooled = _pool(updates.where(F.isnotnull("reported_time")), subject, timetable).agg(*totals)
+        counted = counted.union(classed(pooled).select(counted.columns))
+    multiplied = (F.sum(F.col(name) * F.col("copies")) for name in names)
+    return counted.groupBy(*feed_keys).agg(*multiplied).toDF(*keys, *names)
 
 
 def _version_at(polled: Column, versions: list[int | None]) -> Column:
