@@ -1,13 +1,22 @@
 """The large jobs shuffle, sort and compute no more than they must."""
 
+import re
+
+import pytest
 from pyspark.sql import DataFrame
 
 from tests.builders import MONDAY_MIDNIGHT, call, snapshot, trip, update, write_tables
 from tests.compare import assert_rows, rows_of
-from timepoint.functions.times import HOUR
+from timepoint.config import TRIP_UPDATES
+from timepoint.functions.times import DAY, HOUR
+from timepoint.jobs.layout import DataFolder
+from timepoint.jobs.nightly import write_stop_events
 from timepoint.operators import events
 from timepoint.operators.scoring import ROUTE_KEY, delay_totals, feed_totals
 from timepoint.plans.network_data import NetworkData
+from timepoint.session import default_setting
+from timepoint.sources import partitioned
+from timepoint.sources.snapshots import by_poll_date, read_snapshots, write_snapshots
 
 
 def test_timed_updates_are_pooled_by_trip_unless_their_call_is_repeated(spark, tmp_path, monkeypatch):
@@ -31,3 +40,75 @@ def test_calls_that_share_a_slot_keep_their_totals(spark, messy_dir, monkeypatch
     data = NetworkData(spark, messy_dir)
     pooled = feed_totals(data.trip_entities(), data.timetable()._replace(small_tables=frozenset()), ROUTE_KEY)
     assert_rows(pooled, delay_totals(data.events(), ROUTE_KEY))
+
+
+@pytest.fixture
+def plan_of(capsys):
+    """The physical plan of a table, as text."""
+
+    def explained(rows: DataFrame) -> str:
+        capsys.readouterr()
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explained
+
+
+@pytest.fixture
+def writes(monkeypatch) -> dict[str, list[DataFrame]]:
+    """What is written to each partitioned table, by the name of its folder."""
+    written, save = {}, partitioned.save
+
+    def watched(rows: DataFrame, path: str, *arguments, **options) -> None:
+        written.setdefault(path.rpartition("/")[2], []).append(rows)
+        save(rows, path, *arguments, **options)
+
+    monkeypatch.setattr(partitioned, "save", watched)
+    return written
+
+
+def shuffle_keys(plan: str) -> list[str]:
+    return [re.sub(r"#\w+", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\), [A-Z]", plan)]
+
+
+def daily_polls(days: int) -> list[dict]:
+    return [snapshot(trip(update()), polled=MONDAY_MIDNIGHT + day * DAY) for day in range(days)]
+
+
+def test_polls_are_gathered_by_date_only_if_a_task_cannot_write_them_side_by_side(spark, tmp_path, writes, plan_of):
+    polls = NetworkData(spark, write_tables(tmp_path, trip_snapshots=daily_polls(60))).snapshots(TRIP_UPDATES)
+    assert shuffle_keys(plan_of(by_poll_date(polls))) == ["poll_date"]
+    first_week = polls.where(polls.run_timestamp < MONDAY_MIDNIGHT + 7 * DAY)
+    write_snapshots(first_week, str(tmp_path / "raw"), TRIP_UPDATES)
+    assert shuffle_keys(plan_of(writes[TRIP_UPDATES][0])) == []
+    assert_rows(read_snapshots(spark, str(tmp_path / "raw"), TRIP_UPDATES), first_week)
+
+
+def test_events_are_shuffled_once_for_a_large_timetable(spark, messy_dir, tmp_path, settings, writes, plan_of):
+    data = NetworkData(spark, messy_dir)
+    expected = rows_of(data.events())
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    large = data.timetable()._replace(small_tables=frozenset({"calendar"}))
+    assert rows_of(write_stop_events(DataFolder(spark, tmp_path), data.trip_entities(), large)) == expected
+    assert shuffle_keys(plan_of(writes["stop_events"][0])) == ["trip_id", "_trip_id", "trip_id"]
+
+
+def test_events_of_many_dates_are_gathered_by_date(spark, tmp_path, settings, writes, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    trips = [trip(update(), start_date=f"{year}0101") for year in range(1980, 2020)]
+    data = NetworkData(spark, write_tables(tmp_path, trip_snapshots=[snapshot(*trips)], stop_times=[call()]))
+    assert write_stop_events(DataFolder(spark, tmp_path), data.trip_entities(), data.timetable()).count() == 40
+    assert shuffle_keys(plan_of(writes["stop_events"][0]))[0] == "service_date"
+
+
+def test_a_default_setting_ends_with_its_last_block_and_yields_to_the_session(spark, settings):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with default_setting(spark, key, "5"):
+        with default_setting(spark, key, "5"):
+            assert spark.conf.get(key) == "5"
+        assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key, None) is None
+    settings({key: "9"})
+    with default_setting(spark, key, "5"):
+        assert spark.conf.get(key) == "9"
+    assert spark.conf.get(key) == "9"

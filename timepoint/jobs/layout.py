@@ -1,6 +1,6 @@
 """Where the jobs keep their input and output inside a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint import schemas
@@ -71,6 +71,15 @@ def stored_entities(snapshots: DataFrame) -> DataFrame:
     return feed_entities(snapshots.withColumns({"poll_date": poll_date(), "file_epoch": file_epoch()}))
 
 
+def _is_datelike(text: Column) -> Column:
+    return (F.length(text) == 8) & text.try_cast("int").between(19700101, 20991231)
+
+
+def event_partition(service_date: Column) -> Column:
+    """The partition of the event table that takes a service date as the feed gave it."""
+    return F.when(_is_datelike(service_date), service_date).otherwise(UNDATED)
+
+
 def stored_events(events: DataFrame) -> DataFrame:
     """Events as rows of the event table.
 
@@ -78,11 +87,10 @@ def stored_events(events: DataFrame) -> DataFrame:
     So whatever does not look like a date shares one partition and keeps its text in a column.
     """
     text = F.col("service_date")
-    is_datelike = (F.length(text) == 8) & text.try_cast("int").between(19700101, 20991231)
     return events.withColumns(
         {
-            "service_date": F.when(is_datelike, text).otherwise(UNDATED),
-            "undated_text": F.when(is_datelike, None).otherwise(text),
+            "service_date": event_partition(text),
+            "undated_text": F.when(_is_datelike(text), None).otherwise(text),
             "file_epoch": file_epoch(),
         }
     )

@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from timepoint.config import FEEDS, STANDARD_RULES, TRIP_UPDATES, UTC, ScoringRules
 from timepoint.functions.buckets import BUCKET_COLUMNS
 from timepoint.functions.scores import METRICS
-from timepoint.jobs.layout import DataFolder, restored_events, stored_entities, stored_events
+from timepoint.jobs.layout import DataFolder, event_partition, restored_events, stored_entities, stored_events
 from timepoint.jobs.repair import merge_entities, rebuild
 from timepoint.operators import scoring
 from timepoint.operators.audits import stage_counts
+from timepoint.operators.entities import trip_reports
 from timepoint.operators.events import stop_events
 from timepoint.session import side_by_side, together
 from timepoint.sources import schedule
 from timepoint.sources.deliveries import read_delivered_files
 from timepoint.sources.exports import export_scores_csv
-from timepoint.sources.partitioned import PartitionedTable
+from timepoint.sources.partitioned import MAX_OPEN_FILES, PartitionedTable
 from timepoint.sources.schedule import Timetable
 from timepoint.sources.snapshots import broken_polls, has_poll_files, read_snapshots
 from timepoint.sources.tables import read_table, write_table
@@ -46,12 +47,22 @@ def _write_entities(folder: DataFolder, feed: str) -> DataFrame:
     return table.read()
 
 
+def _has_few_dates(trip_entities: DataFrame) -> bool:
+    """Whether any task could write all partitions of these entities' events side by side."""
+    partitions = trip_reports(trip_entities).select(event_partition(F.col("start_date")))
+    return partitions.distinct().count() <= MAX_OPEN_FILES
+
+
 def write_stop_events(
     folder: DataFolder, trip_entities: DataFrame, timetable: Timetable, zone: str = UTC
 ) -> DataFrame:
-    """Overwrite the event table and return its stored events."""
+    """Overwrite the event table and return its stored events.
+
+    Events that were shuffled to meet a large timetable are written from there, unless they have too many dates.
+    """
     table = folder.event_table()
-    rebuild(table, stored_events(stop_events(trip_entities, timetable, zone, keep=["source_file"])))
+    events = stored_events(stop_events(trip_entities, timetable, zone, keep=["source_file"]))
+    rebuild(table, events, clustered=not timetable.is_small and _has_few_dates(trip_entities))
     return restored_events(table.read()).drop("source_file")
 
 

@@ -4,7 +4,7 @@ Nothing is deduplicated: a stop that is forecast in twenty polls gives twenty ev
 timetable gives nulls, and a repeated timetable key repeats the event.
 
 Each table of the timetable that was measured and found small is broadcast, so events are shuffled only
-to meet a large one. ``event_totals`` then adds up alike updates first.
+to meet a large one, and once for calls and trips together. ``event_totals`` then adds up alike updates first.
 """
 
 from collections.abc import Sequence
@@ -147,8 +147,9 @@ def with_calendar(rows: DataFrame, calendar: DataFrame, scope: Sequence[str] = (
 
 def classify_updates(updates: DataFrame, timetable: Timetable, zone: str = UTC) -> DataFrame:
     """Add the scheduled and observed times, day type and hour bucket to ``usable_updates``."""
+    by_trip = timetable.small_tables.isdisjoint({"stop_times", "trips"})
     return (
-        updates.transform(with_timetable, _call_times(timetable), zone, timetable.scope)
+        updates.transform(with_timetable, _call_times(timetable), zone, timetable.scope, by_trip)
         .transform(with_service, timetable.for_lookup("trips"), timetable.scope)
         .transform(with_calendar, timetable.for_lookup("calendar"), timetable.scope)
     )

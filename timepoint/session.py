@@ -1,8 +1,11 @@
 """Starting a session, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +37,9 @@ LOCAL_SETTINGS = {
     ),
 }
 
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_settings_lock = Lock()
+
 
 def session_builder(name: str = "timepoint") -> SparkSession.Builder:
     """A builder with the recommended settings; the master and sizes are left to the cluster."""
@@ -45,6 +51,24 @@ def local_session_builder(name: str = "timepoint", cores: int | str = "*") -> Sp
     return session_builder(name).master(f"local[{cores}]").config(map=LOCAL_SETTINGS)
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting that the session leaves open a ``value``, until the last such block of any thread ends."""
+    with _settings_lock:
+        if is_ours := (spark, key) in _open_blocks or spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            _open_blocks[spark, key] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _settings_lock:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    spark.conf.unset(key)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from timepoint.session import default_setting
 from timepoint.sources import files
 from timepoint.sources.tables import broadcast_if_small, has_table, no_rows, save
 
 # Up to this many partitions are looked up one by one, so that a batch need not list years of them.
 _MAX_PROBES = 16
 
+# A task writes up to this many partitions side by side. Only beyond that must it sort, and so spill, its rows.
+MAX_OPEN_FILES = 32
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -68,7 +72,8 @@ class PartitionedTable:
         content = rows.select(self.schema.names)
         gathered = content if clustered else content.hint("rebalance", self.column)
         options = {"partitionBy": self.column, "partitionOverwriteMode": "dynamic", **self.write_options}
-        save(gathered, self.path, self.file_format, **options)
+        with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_FILES)):
+            save(gathered, self.path, self.file_format, **options)
         for folder, names in before.items():
             if files.list_names(self.spark, folder) == names and not has_table(self.spark, folder):
                 save(no_rows(self.spark, self.schema).drop(self.column), folder, self.file_format)

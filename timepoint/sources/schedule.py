@@ -258,11 +258,12 @@ def read_timetable(spark: SparkSession, root: str, version: int | None = None) -
     return Timetable.measured(tables, side_by_side(spark, size_in_memory, tables), str(version))
 
 
-def write_schedule_table(rows: DataFrame, root: str, version: int, name: str) -> None:
+def write_schedule_table(rows: DataFrame, root: str, version: int, name: str, compression: str = "none") -> None:
     """Write one table of one version as CSV parts with headers, keeping every value as it is."""
     rows.select(schemas.TIMETABLE[name].names).write.csv(
         f"{root}/{version}/{name}.txt",
         mode="overwrite",
+        compression=compression,
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,

@@ -20,21 +20,18 @@ from timepoint import schemas
 from timepoint.functions.feeds import poll_date
 from timepoint.operators.ordering import first_rows_per
 from timepoint.sources import files
-from timepoint.sources.partitioned import PartitionedTable
+from timepoint.sources.partitioned import MAX_OPEN_FILES, PartitionedTable
 from timepoint.sources.poll_files import POLL_FILE_OPTIONS, fault, parse_bodies, poll_from_path
 from timepoint.sources.scratch import materialize
 from timepoint.sources.tables import broadcast_if_small, no_rows
 
-# A task writes one file for each date that it holds. Beyond this many the files get too small.
-MAX_DATES_PER_TASK = 5
-
 POLL_KEY = ["source_id", "run_timestamp"]
 _LAST_POLLS = "_summary/last_polls"
 _ARCHIVE_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def by_poll_date(snapshots: DataFrame) -> DataFrame:
-    """Add ``poll_date``, and see to it that every task holds few dates.
+    """Add ``poll_date``, and see to it that a task holds no more dates than it can write side by side.
 
     Polls are mostly stored in the order of their arrival, and then need no shuffle. One narrow
     column tells whether they are.
@@ -42,7 +39,7 @@ def by_poll_date(snapshots: DataFrame) -> DataFrame:
     dated = snapshots.withColumn("poll_date", poll_date())
     spans = dated.groupBy(F.spark_partition_id()).agg(F.datediff(F.max("poll_date"), F.min("poll_date")).alias("days"))
     [usual_span] = spans.agg(F.zeroifnull(F.avg("days"))).first()
-    return dated if usual_span < MAX_DATES_PER_TASK else dated.hint("rebalance", "poll_date")
+    return dated if usual_span < MAX_OPEN_FILES else dated.hint("rebalance", "poll_date")
 
 
 def revision(spark: SparkSession, root: str) -> int:
