@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.builders import MONDAY_MIDNIGHT, call, snapshot, trip, update, write_tables
+from tests.builders import MONDAY_MIDNIGHT, call, delivery, snapshot, trip, update, write_tables
 from tests.compare import assert_rows, rows_of
 from timepoint.config import TRIP_UPDATES
 from timepoint.functions.times import DAY, HOUR
@@ -13,6 +13,7 @@ from timepoint.jobs.layout import DataFolder
 from timepoint.jobs.nightly import write_stop_events
 from timepoint.operators import events
 from timepoint.operators.scoring import ROUTE_KEY, delay_totals, feed_totals
+from timepoint.plans import ingest
 from timepoint.plans.network_data import NetworkData
 from timepoint.session import default_setting
 from timepoint.sources import partitioned
@@ -112,3 +113,11 @@ def test_a_default_setting_ends_with_its_last_block_and_yields_to_the_session(sp
     with default_setting(spark, key, "5"):
         assert spark.conf.get(key) == "9"
     assert spark.conf.get(key) == "9"
+
+
+def test_a_backfill_shuffles_only_the_new_events(spark, tmp_path, writes, plan_of):
+    polls = daily_polls(2)
+    write_tables(tmp_path, trip_snapshots=polls, landed_files=[delivery(1, polls[0])], stop_times=[call()])
+    assert rows_of(ingest.backfill_stop_events(spark, tmp_path)) == [("20240101", 2, 1, 1, 2, 0)]
+    both, each = plan_of(writes["stop_events"][-1]).split("Union")
+    assert shuffle_keys(both) == [] and shuffle_keys(each) == ["service_date"]

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from timepoint.session import default_setting
 from timepoint.sources import files
-from timepoint.sources.tables import broadcast_if_small, has_table, no_rows, save
+from timepoint.sources.tables import has_table, may_broadcast, no_rows, save, size_in_memory
 
 # Up to this many partitions are looked up one by one, so that a batch need not list years of them.
 _MAX_PROBES = 16
@@ -114,8 +114,12 @@ class PartitionedTable:
         the partition column, the successors must lie in its partitions. Otherwise the table is searched, and
         ``within`` is a condition that all matches meet, by which the search can skip whole files. Give a
         ``step`` unless doing the same twice is harmless.
+
+        The rows that stay are read partition by partition. If the keys can be broadcast and there is no
+        ``step``, they are written straight back and only the successors are shuffled.
         """
-        lookup = broadcast_if_small(keys) if self.partitions() else keys
+        has_few_keys = bool(self.partitions()) and may_broadcast(keys.sparkSession, size_in_memory(keys))
+        lookup = F.broadcast(keys) if has_few_keys else keys
         if self.column in keys.columns:
             touched = self.partitions_of(keys)
             added = successors(self.read(touched).join(lookup, keys.columns, "left_semi"))
@@ -125,11 +129,13 @@ class PartitionedTable:
             added = successors(self.read(losing).join(lookup, keys.columns, "left_semi"))
             touched = {*losing, *self.partitions_of(added)}
         others = self.read(touched).join(lookup, keys.columns, "left_anti")
-        revised = others.unionByName(added.select(self.schema.names))
+        added = added.select(self.schema.names)
         if step is not None:
-            self.replace_once(step, revised, touched)
+            self.replace_once(step, others.unionByName(added), touched)
+        elif touched and has_few_keys:
+            self.replace(others.unionByName(added.hint("rebalance", self.column)), touched, clustered=True)
         elif touched:
-            self.replace(revised, touched)
+            self.replace(others.unionByName(added), touched)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows``, in place of any with the same keys in the same partition."""
