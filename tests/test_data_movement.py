@@ -13,7 +13,7 @@ from timepoint.jobs.layout import DataFolder
 from timepoint.jobs.nightly import write_stop_events
 from timepoint.operators import events
 from timepoint.operators.scoring import ROUTE_KEY, delay_totals, feed_totals
-from timepoint.plans import ingest
+from timepoint.plans import ingest, operations
 from timepoint.plans.network_data import NetworkData
 from timepoint.session import default_setting
 from timepoint.sources import partitioned
@@ -121,3 +121,9 @@ def test_a_backfill_shuffles_only_the_new_events(spark, tmp_path, writes, plan_o
     assert rows_of(ingest.backfill_stop_events(spark, tmp_path)) == [("20240101", 2, 1, 1, 2, 0)]
     both, each = plan_of(writes["stop_events"][-1]).split("Union")
     assert shuffle_keys(both) == [] and shuffle_keys(each) == ["service_date"]
+
+
+def test_the_costly_terms_of_a_fit_are_computed_once(spark, messy_dir, settings, plan_of):
+    settings({"spark.sql.debug.maxToStringFields": "1000"})
+    plan = plan_of(operations.arrivals_from_positions(spark, messy_dir))
+    assert (plan.count("COS("), plan.count("HYPOT(")) == (1, 1)

@@ -31,45 +31,74 @@ MAX_CARRIED_SECONDS = 180
 _METRES_PER_DEGREE = math.radians(EARTH_RADIUS_METRES)
 
 
+def _degrees_east(longitude: Column, origin: Column) -> Column:
+    return F.pmod(longitude - origin + 180, F.lit(360)) - 180
+
+
 def _legs(calls: DataFrame, stops: DataFrame) -> DataFrame:
-    """Each trip's ``legs`` between the calls that have a time and a position."""
+    """Each trip's ``legs`` between the calls that have a time and a position, with all that holds for any fix."""
     placed = look_up(calls.dropna(subset="due"), stop_details(stops), ["stop_id"])
     leaves = F.greatest("due", F.col("departure_seconds").cast("double")).alias("leaves")
-    end = F.struct("stop_sequence", "stop_lat", "stop_lon", "due", leaves)
-    start = F.lag(end).over(Window.partitionBy("trip_id").orderBy("stop_sequence"))
-    legs = placed.where(is_position(F.col("stop_lat"), F.col("stop_lon"))).select(
-        "trip_id", F.struct(start.alias("start"), end.alias("end")).alias("leg")
+    call = F.struct("stop_sequence", "stop_lat", "stop_lon", "due", leaves)
+    start = F.lag(call).over(Window.partitionBy("trip_id").orderBy("stop_sequence"))
+    ends = placed.where(is_position(F.col("stop_lat"), F.col("stop_lon"))).withColumn("start", start)
+    leg = F.struct(
+        "start.stop_sequence",
+        "start.stop_lat",
+        "start.stop_lon",
+        _degrees_east(F.col("stop_lon"), F.col("start.stop_lon")).alias("degrees_east"),
+        ((F.col("stop_lat") - F.col("start.stop_lat")) * _METRES_PER_DEGREE).alias("metres_north"),
+        F.least("start.leaves", "due").alias("leaves"),
+        "due",
     )
-    forwards = legs.where(F.col("leg.start.due") <= F.col("leg.end.due"))
+    forwards = ends.where(F.col("start.due") <= F.col("due")).select("trip_id", leg.alias("leg"))
     return forwards.groupBy("trip_id").agg(F.collect_list("leg").alias("legs"))
 
 
-def _fit(leg: Column) -> Column:
-    """How well a fix fits a leg, best least, with its progress if it is on that leg."""
-    start, end = leg["start"], leg["end"]
-
-    def from_start(latitude: Column, longitude: Column) -> tuple[Column, Column]:
-        east = F.pmod(longitude - start["stop_lon"] + 180, F.lit(360)) - 180
-        north = latitude - start["stop_lat"]
-        return east * F.cos(F.radians("latitude")) * _METRES_PER_DEGREE, north * _METRES_PER_DEGREE
-
-    x, y = from_start(F.col("latitude"), F.col("longitude"))
-    end_x, end_y = from_start(end["stop_lat"], end["stop_lon"])
-    share = F.least(F.greatest(F.try_divide(x * end_x + y * end_y, end_x * end_x + end_y * end_y), F.lit(0)), F.lit(1))
-    offset = F.hypot(x - share * end_x, y - share * end_y)
-    leaves = F.least(start["leaves"], end["due"])
-    return F.struct(
-        (offset + F.abs(F.col("clock") - end["due"]) * (METRES_PER_HOUR_OFF / 3600)).alias("cost"),
-        offset.alias("offset"),
-        start["stop_sequence"].alias("leg"),
-        (leaves + share * (end["due"] - leaves)).alias("progress"),
-    )
+def _best_fit(legs: Column) -> Column:
+    """The leg that a fix fits best, with its offset from that leg and its progress if it is on it.
+
+    Inside a function over an array Spark computes a term anew wherever it is used. So each step is a
+    pass of its own, which hands its results on as fields.
+    """
+
+    def on_plane(leg: Column) -> Column:
+        east, scale = _degrees_east(F.col("longitude"), leg["stop_lon"]), F.col("east_scale")
+        return F.struct(
+            (east * scale * _METRES_PER_DEGREE).alias("x"),
+            ((F.col("latitude") - leg["stop_lat"]) * _METRES_PER_DEGREE).alias("y"),
+            (leg["degrees_east"] * scale * _METRES_PER_DEGREE).alias("end_x"),
+            leg["metres_north"].alias("end_y"),
+        )
+
+    def along(plane: Column) -> Column:
+        x, y, end_x, end_y = plane["x"], plane["y"], plane["end_x"], plane["end_y"]
+        share = F.try_divide(x * end_x + y * end_y, end_x * end_x + end_y * end_y)
+        return F.struct(plane.alias("plane"), F.least(F.greatest(share, F.lit(0)), F.lit(1)).alias("share"))
+
+    def across(foot: Column, leg: Column) -> Column:
+        plane, share = foot["plane"], foot["share"]
+        offset = F.hypot(plane["x"] - share * plane["end_x"], plane["y"] - share * plane["end_y"])
+        return F.struct(leg.alias("leg"), share.alias("share"), offset.alias("offset"))
+
+    def rated(fit: Column) -> Column:
+        leg, offset = fit["leg"], fit["offset"]
+        return F.struct(
+            (offset + F.abs(F.col("clock") - leg["due"]) * (METRES_PER_HOUR_OFF / 3600)).alias("cost"),
+            offset.alias("offset"),
+            leg["stop_sequence"].alias("leg"),
+            (leg["leaves"] + fit["share"] * (leg["due"] - leg["leaves"])).alias("progress"),
+        )
+
+    feet = F.transform(F.transform(legs, on_plane), along)
+    return F.array_min(F.transform(F.zip_with(feet, legs, across), rated))
 
 
 def _sightings(fixes: DataFrame, legs: DataFrame, zone: str) -> DataFrame:
     """The least and the most advanced fix of each run on each leg, as ``seen``."""
     clocked = fixes.withColumn("clock", F.col("fix_time") - day_origin(F.col("service_date"), zone))
-    fitted = look_up(clocked, legs, ["trip_id"]).select("*", F.inline(F.array(F.array_min(F.transform("legs", _fit)))))
+    with_legs = look_up(clocked, legs, ["trip_id"]).withColumn("east_scale", F.cos(F.radians("latitude")))
+    fitted = with_legs.select("*", F.inline(F.array(_best_fit(F.col("legs")))))
     on_route, seen = fitted.where(F.col("offset") <= MAX_OFFSET_METRES), F.struct("progress", "fix_time")
     ends = on_route.groupBy(*RUN_KEY, "leg").agg(F.array(F.min(seen), F.max(seen)).alias("ends"))
     return ends.select(*RUN_KEY, F.explode("ends").alias("seen"))
