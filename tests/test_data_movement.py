@@ -127,3 +127,13 @@ def test_the_costly_terms_of_a_fit_are_computed_once(spark, messy_dir, settings,
     settings({"spark.sql.debug.maxToStringFields": "1000"})
     plan = plan_of(operations.arrivals_from_positions(spark, messy_dir))
     assert (plan.count("COS("), plan.count("HYPOT(")) == (1, 1)
+
+
+def test_a_merge_shuffles_only_the_delivered_entities(spark, tmp_path, writes, plan_of):
+    polls = daily_polls(7)
+    write_tables(tmp_path, trip_snapshots=polls, landed_files=[delivery(1, polls[0])])
+    assert rows_of(ingest.merge_landed_entities(spark, tmp_path), "delivery_id") == [(1,)] + [(None,)] * 6
+    built, merged = map(plan_of, writes[TRIP_UPDATES])
+    assert shuffle_keys(built) == []
+    both, each = merged.split("Union")
+    assert shuffle_keys(both) == [] and shuffle_keys(each) == ["poll_date"]
