@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.builders import MONDAY_MIDNIGHT, call, delivery, snapshot, trip, update, write_tables
+from tests.builders import MONDAY_MIDNIGHT, call, delivery, frame, snapshot, trip, update, write_tables
 from tests.compare import assert_rows, rows_of
 from timepoint.config import TRIP_UPDATES
 from timepoint.functions.times import DAY, HOUR
@@ -16,7 +16,7 @@ from timepoint.operators.scoring import ROUTE_KEY, delay_totals, feed_totals
 from timepoint.plans import ingest, operations
 from timepoint.plans.network_data import NetworkData
 from timepoint.session import default_setting
-from timepoint.sources import partitioned
+from timepoint.sources import partitioned, sieve
 from timepoint.sources.snapshots import by_poll_date, read_snapshots, write_snapshots
 
 
@@ -137,3 +137,36 @@ def test_a_merge_shuffles_only_the_delivered_entities(spark, tmp_path, writes, p
     assert shuffle_keys(built) == []
     both, each = merged.split("Union")
     assert shuffle_keys(both) == [] and shuffle_keys(each) == ["poll_date"]
+
+
+def test_a_merge_of_more_files_than_can_be_broadcast_writes_the_others_straight_back(
+    spark, tmp_path, settings, writes, plan_of
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    polls = daily_polls(7)
+    write_tables(tmp_path, trip_snapshots=polls, landed_files=[delivery(1, polls[0])])
+    assert rows_of(ingest.merge_landed_entities(spark, tmp_path), "delivery_id") == [(1,)] + [(None,)] * 6
+    whole, unmoved, *moved = plan_of(writes[TRIP_UPDATES][-1]).split("Union")
+    assert shuffle_keys(whole) == [] and "source_file" not in shuffle_keys(unmoved)
+    assert list(map(shuffle_keys, moved)) == [["source_file", "_groupingexpression", "source_file"]]
+
+
+def test_a_sieve_suspects_every_match_and_few_other_rows(spark):
+    rows = spark.range(100_000)
+    keys = sieve.KeySieve(rows.where("id % 20 = 0").selectExpr("int(id) AS id"), rows.schema)
+    suspects = keys.suspects(rows)
+    assert suspects.where("id % 20 = 0").count() == 5_000
+    assert suspects.count() == 100_000 - keys.cleared(rows).count() < 6_000
+
+
+@pytest.mark.parametrize("max_words, step", [(1, None), (1, 3), (100, None)])
+def test_a_revision_is_exact_however_full_its_sieve(spark, tmp_path, spread_out, monkeypatch, max_words, step):
+    monkeypatch.setattr(sieve, "_MAX_WORDS", max_words)
+    stored = [(key, day) for key in (*range(300), None, 0, 1) for day in (1, 2)] + [(4, 3)]
+    rows = frame(spark, "key bigint, day int", stored)
+    table = partitioned.PartitionedTable.shaped_like(rows, str(tmp_path / "table"), "day")
+    table.overwrite(rows)
+    listed = range(0, 400, 2)
+    keys = frame(spark, "key int", [(key,) for key in (*listed, None, 0)])
+    table.revise(keys, lambda removed: removed.selectExpr("key", "9 AS day"), step=step)
+    assert_rows(table.read(), [(key, 9 if key in listed else day) for key, day in stored])

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from timepoint.session import default_setting
 from timepoint.sources import files
+from timepoint.sources.sieve import KeySieve
 from timepoint.sources.tables import has_table, may_broadcast, no_rows, save, size_in_memory
 
 # Up to this many partitions are looked up one by one, so that a batch need not list years of them.
@@ -115,27 +116,35 @@ class PartitionedTable:
         ``within`` is a condition that all matches meet, by which the search can skip whole files. Give a
         ``step`` unless doing the same twice is harmless.
 
-        The rows that stay are read partition by partition. If the keys can be broadcast and there is no
-        ``step``, they are written straight back and only the successors are shuffled.
+        The rows that stay are read partition by partition and, if there is no ``step``, written straight back.
+        Only the successors are shuffled and, if the keys cannot be broadcast, the rows that a sieve suspects.
         """
-        has_few_keys = bool(self.partitions()) and may_broadcast(keys.sparkSession, size_in_memory(keys))
-        lookup = F.broadcast(keys) if has_few_keys else keys
+        has_many_keys = bool(self.partitions()) and not may_broadcast(keys.sparkSession, size_in_memory(keys))
+        sieve = KeySieve(keys, self.schema) if has_many_keys else None
+
+        def matching(rows: DataFrame) -> DataFrame:
+            if sieve:
+                return sieve.suspects(rows).join(keys, keys.columns, "left_semi")
+            return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
         if self.column in keys.columns:
             touched = self.partitions_of(keys)
-            added = successors(self.read(touched).join(lookup, keys.columns, "left_semi"))
+            added = successors(matching(self.read(touched)))
         else:
             searched = self.read() if within is None else self.read().where(within)
-            losing = self.partitions_of(searched.join(lookup, keys.columns, "left_semi"))
-            added = successors(self.read(losing).join(lookup, keys.columns, "left_semi"))
+            losing = self.partitions_of(matching(searched))
+            added = successors(matching(self.read(losing)))
             touched = {*losing, *self.partitions_of(added)}
-        others = self.read(touched).join(lookup, keys.columns, "left_anti")
-        added = added.select(self.schema.names)
+        stored, moved = self.read(touched), added.select(self.schema.names)
+        if sieve:
+            unmoved = sieve.cleared(stored)
+            moved = sieve.suspects(stored).join(keys, keys.columns, "left_anti").unionByName(moved)
+        else:
+            unmoved = stored.join(F.broadcast(keys), keys.columns, "left_anti")
         if step is not None:
-            self.replace_once(step, others.unionByName(added), touched)
-        elif touched and has_few_keys:
-            self.replace(others.unionByName(added.hint("rebalance", self.column)), touched, clustered=True)
+            self.replace_once(step, unmoved.unionByName(moved), touched)
         elif touched:
-            self.replace(others.unionByName(added), touched)
+            self.replace(unmoved.unionByName(moved.hint("rebalance", self.column)), touched, clustered=True)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows``, in place of any with the same keys in the same partition."""
